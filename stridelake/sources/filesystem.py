@@ -1,0 +1,29 @@
+"""The few folder operations that Spark's readers and writers do not offer."""
+
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop filesystem that holds a path, and the path as that filesystem knows it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, as the session resolves it."""
+    return hadoop_path(spark, path)[1].toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern. Meant for partition folders, whose number stays small."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.exists(location)

@@ -1,0 +1,54 @@
+"""Working space in the cluster's shared checkpoint folder.
+
+Intermediate results are written there as Parquet. Unlike cached blocks they survive the loss of an
+executor, and reading them back gives the optimizer true sizes and lets it prune columns.
+"""
+
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stridelake.sources.filesystem import hadoop_path
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
+    return context.getCheckpointDir()
+
+
+class Scratch:
+    """A new, uniquely named folder. It goes when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._filesystem, self._folder = hadoop_path(
+            spark, f"{_shared_folder(spark)}/stridelake-{label}-{uuid.uuid4().hex}"
+        )
+        self._filesystem.mkdirs(self._folder)
+        self._filesystem.deleteOnExit(self._folder)
+        self.path: str = self._folder.toString()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._filesystem.delete(self._folder, True)
+        self._filesystem.cancelDeleteOnExit(self._folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, and return them without their lineage."""
+        target = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(target)
+        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them until the application ends."""
+    return Scratch(rows.sparkSession, "rows").materialize(rows)
