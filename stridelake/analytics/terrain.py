@@ -5,6 +5,7 @@ task, each chunk is walked on its own and reduced to the little that a neighbour
 change. A second, much shorter walk over those remains then gives the exact result.
 """
 
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import partial
 
@@ -106,19 +107,25 @@ def _heights(timeline: Timeline) -> DataFrame:
 def _mark_outcomes(noise: int, second: np.ndarray, height: np.ndarray) -> dict[str, list]:
     """The final mark and the ascent of a chunk for every mark that it could start with.
 
-    After the first sample the mark lies within ``noise`` of it, whatever came before.
+    After the first sample the mark lies within ``noise`` of it, whatever came before. All those
+    marks are followed together, as they soon merge, and then traced back from where they ended.
     """
-    marks = height[0] + np.arange(1 - noise, noise)
-    ascents = np.zeros_like(marks)
-    floor = ceiling = int(height[0])
-    for level in height.tolist():
-        if not floor <= level <= ceiling:
-            steps = level - marks
-            steps[np.abs(steps) < noise] = 0
-            marks += steps
-            ascents += np.maximum(steps, 0)
-            floor, ceiling = int(marks.max()) - noise + 1, int(marks.min()) + noise - 1
-    return {"samples": [len(second)], "first": [height[0]], "marks": [marks], "ascents": [ascents]}
+    levels = height.tolist()
+    outsets = range(levels[0] - noise + 1, levels[0] + noise)
+    marks, moves = list(outsets), []
+    for level in levels:
+        if marks[0] <= level - noise or marks[-1] >= level + noise:
+            low, high = bisect_right(marks, level - noise), bisect_left(marks, level + noise)
+            moves.append((level, marks[:low] + marks[high:]))
+            marks = marks[low:high]
+            insort(marks, level)
+    outcomes = {mark: (mark, 0) for mark in marks}
+    for level, moved in reversed(moves):
+        end, ascent = outcomes[level]
+        for mark in moved:
+            outcomes[mark] = end, ascent + max(level - mark, 0)
+    ends, ascents = zip(*(outcomes[mark] for mark in outsets))
+    return {"samples": [len(second)], "first": levels[:1], "marks": [ends], "ascents": [ascents]}
 
 
 def _legs(dip: int, heights: list[int], breaks: frozenset[int]) -> Iterator[tuple[int, int]]:

@@ -3,19 +3,19 @@
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.analytics.timeline import IN_TIME, Timeline
 from stridelake.functions.geo import great_circle_m
 from stridelake.functions.numbers import total
-from stridelake.operators.blocks import apply_to_blocks
+from stridelake.operators.blocks import map_block_batches
 from stridelake.operators.ordered import following, previous
-from stridelake.schemas import DOUBLE, SAMPLE_KEY, TIME, struct_of
+from stridelake.schemas import SAMPLE_KEY
 from stridelake.sources.scratch import materialize
 
 _POSITION = ["position_lat", "position_lon"]
-_KEPT = struct_of(timestamp=TIME, position_lat=DOUBLE, position_lon=DOUBLE)
 
 
 def track_geometry(
@@ -74,14 +74,12 @@ def simplify_tracks(
         .withColumn("piece", F.floor(F.sum("count").over(earlier) / piece_points))
         .where(F.col("piece") > 0)
     )
-    pieces = points.join(later_pieces, ["activity_id", "chunk"], "left")
-    return apply_to_blocks(
-        pieces.select(*SAMPLE_KEY, *_POSITION, "piece"),
-        ["activity_id", "piece"],
-        "timestamp",
-        partial(_thin, tolerance_deg),
-        _KEPT,
-    ).drop("piece")
+    pieces = points.join(later_pieces, ["activity_id", "chunk"], "left").select(
+        *SAMPLE_KEY, *_POSITION, F.zeroifnull("piece").alias("piece")
+    )
+    thin = partial(_thin, tolerance_deg)
+    kept = map_block_batches(pieces, ["activity_id", "piece"], "timestamp", thin, pieces.schema)
+    return kept.drop("piece")
 
 
 def _distance_to(side: str) -> Column:
@@ -89,13 +87,11 @@ def _distance_to(side: str) -> Column:
     return great_circle_m(*map(F.col, names))
 
 
-def _thin(
-    tolerance: float, timestamp: np.ndarray, position_lat: np.ndarray, position_lon: np.ndarray
-) -> dict[str, np.ndarray]:
-    """Split all segments at once, each at its farthest point, until every point is near one."""
-    points = position_lon + 1j * position_lat
-    kept = np.unique([0, len(points) - 1])
-    pending = np.arange(1, len(points) - 1)
+def _thin(tolerance: float, tracks: pa.Table, bounds: np.ndarray) -> pa.Table:
+    """Split all segments of all tracks at once, each at its farthest point, until none is too far."""
+    points = tracks["position_lon"].to_numpy() + 1j * tracks["position_lat"].to_numpy()
+    kept = np.union1d(bounds[:-1], bounds[1:] - 1)
+    pending = np.delete(np.arange(len(points)), kept)
     while len(pending):
         segment = kept.searchsorted(pending)
         start = points[kept[segment - 1]]
@@ -110,8 +106,4 @@ def _thin(
         kept = np.sort(np.concatenate([kept, pending[chosen]]))
         unsettled[chosen] = False
         pending = pending[unsettled]
-    return {
-        "timestamp": timestamp[kept],
-        "position_lat": position_lat[kept],
-        "position_lon": position_lon[kept],
-    }
+    return tracks.take(kept)

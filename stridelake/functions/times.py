@@ -40,12 +40,14 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, cut toward zero."""
-    return (time - _epoch()).cast("long")
+    return F.to_unix_timestamp(time)
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970, exactly."""
-    return ((time - _epoch()).cast("decimal(20, 6)") * MICROS_PER_SECOND).cast("long")
+    seconds = epoch_seconds(time)
+    fraction = time - from_epoch_seconds(seconds)
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
 
 
 def minute_start(time: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import clamp, positive
-from stridelake.learning.fitting import Predictions, fit_linear, optional, ramps, split_off_training
+from stridelake.learning.fitting import Predictions, fit_linear, ramps, split_off_training
 from stridelake.operators.quantiles import exact_quantiles
 from stridelake.sources.scratch import materialize
 
@@ -35,11 +35,11 @@ def predict_calories(activities: DataFrame) -> Predictions:
     speed = positive("distance_m") / duration
     features = [
         sport,
-        *optional(F.when(heart_rate.isNotNull(), sport)),
+        F.when(heart_rate.isNull(), sport).otherwise(0.0),
         *ramps(heart_rate, _HEART_RATE_KNOTS),
         *ramps(speed, _SPEED_KNOTS),
     ]
-    fitted = fit_linear(with_sport_rate(training), label, features)
+    fitted = fit_linear(with_sport_rate(training), label, features, weight=F.lit(1.0))
     rated = with_sport_rate(others).withColumn("fitted", fitted)
     estimates = rated.select(
         "activity_id",

@@ -2,8 +2,10 @@
 
 import logging
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -38,17 +40,21 @@ class Predictions:
         return cls(rows.drop("baseline"), metric, score, baseline)
 
 
-def split_off_training(rows: DataFrame, has_label: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows to learn from and all the others.
+def is_for_training(has_label: Column) -> Column:
+    """Whether a model may learn from a row; it predicts all the others.
 
     Every fifth activity is held out whole, so that a model is judged on activities it never saw.
     """
     held_out = F.col("activity_id") % _HELD_OUT_EVERY == 0
-    trains = F.coalesce(has_label, F.lit(False)) & ~held_out
-    training, others = rows.where(trains), rows.where(~trains)
-    if training.isEmpty():
+    return F.coalesce(has_label, F.lit(False)) & ~held_out
+
+
+def split_off_training(rows: DataFrame, has_label: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows to learn from, of which there must be some, and the rows to predict."""
+    trains = is_for_training(has_label)
+    if rows.where(trains).isEmpty():
         raise ValueError("there is no labelled row to learn from")
-    return training, others
+    return rows.where(trains), rows.where(~trains)
 
 
 def in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
@@ -71,17 +77,20 @@ def ramps(value: Column, knots: Sequence[float]) -> list[Column]:
     """Features from which a linear model can draw any curve that bends only at ``knots``.
 
     The curve stays level beyond the outer knots, so a wild value cannot cause a wild prediction.
+    A last feature gives null a level of its own.
     """
-    return [
-        F.least(F.greatest((value - low) / (high - low), F.lit(0.0)), F.lit(1.0))
-        for low, high in zip(knots, knots[1:])
-    ]
-
-
-def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
-    """Fit a ridge regression in one pass over the rows, and return it as a column expression."""
-    examples = training.select(label.alias("label"), as_vector(features).alias("features"))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
-    weights = model.coefficients.toArray().tolist()
-    terms = [feature * weight for feature, weight in zip(features, weights)]
-    return sum(terms, F.lit(model.intercept))
+    zero, one = F.lit(0.0), F.lit(1.0)
+    slopes = [(value - low) / (high - low) for low, high in pairwise(knots)]
+    return [*(F.least(F.greatest(s, zero), one) for s in slopes), value.isNull().cast("double")]
+
+
+def fit_linear(
+    training: DataFrame, label: Column, features: Sequence[Column], weight: Column
+) -> Column:
+    """Fit a weighted ridge regression by its normal equations, and return it as an expression."""
+    examples = training.select(
+        label.alias("label"), weight.alias("weight"), as_vector(features).alias("features")
+    )
+    model = LinearRegression(solver="normal", regParam=0.001, weightCol="weight").fit(examples)
+    factors = model.coefficients.toArray().tolist()
+    return sum(map(operator.mul, features, factors), F.lit(model.intercept))

@@ -5,13 +5,24 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.timeline import IN_TIME, Timeline, trailing_sum
 from stridelake.functions.numbers import clamp, positive
-from stridelake.learning.fitting import Predictions, fit_linear, optional, ramps, split_off_training
+from stridelake.functions.times import epoch_seconds, from_epoch_seconds
+from stridelake.learning.fitting import (
+    Predictions,
+    fit_linear,
+    is_for_training,
+    optional,
+    ramps,
+    split_off_training,
+)
 from stridelake.schemas import SAMPLE_KEY
 from stridelake.sources.scratch import materialize
 
 _SIGNALS = ("speed", "cadence", "power")
 _POSSIBLE_BPM = (30.0, 230.0)
 
+# Samples are averaged over steps of this length, which smooths them and leaves far fewer rows.
+_STEP_SEC = 15
+
 # The heart follows a change of effort with a delay of about this long.
 _RESPONSE_SEC = 60
 
@@ -28,7 +39,8 @@ def predict_heart_rate(timeline: Timeline) -> Predictions:
     an input. The baseline always predicts the mean of the training samples.
     """
     bpm = F.col("heart_rate")
-    training, others = split_off_training(materialize(_movement(timeline)), bpm > 0)
+    steps = materialize(_movement(_in_steps(timeline)))
+    training, _ = split_off_training(steps, bpm > 0)
     features = [
         *ramps(F.col("usual_speed"), _SPEED_KNOTS),
         *ramps(F.col("usual_cadence"), _CADENCE_KNOTS),
@@ -36,12 +48,15 @@ def predict_heart_rate(timeline: Timeline) -> Predictions:
     ]
     for signal in _SIGNALS:
         features += optional(clamp(F.col(f"relative_{signal}"), -1.0, 1.0))
-    fitted = F.rint(fit_linear(training, bpm, features) * 10) / 10
-    estimates = others.withColumn("fitted", fitted).select(
+    fitted = fit_linear(training, bpm, features, weight=F.col("readings"))
+    levels = steps.select(*SAMPLE_KEY, F.round(fitted, 1)).toDF("activity_id", "step", "fitted")
+    mean = training.agg(F.sum(bpm * F.col("readings")) / F.sum("readings")).first()[0]
+    wanted = timeline.where(~is_for_training(bpm > 0)).chunked().withColumn("step", _step_start())
+    estimates = wanted.join(materialize(levels), ["activity_id", "step"]).select(
         *SAMPLE_KEY,
         bpm.alias("actual_heart_rate"),
         clamp(F.col("fitted"), *_POSSIBLE_BPM).alias("predicted_heart_rate"),
-        F.lit(training.agg(F.avg(bpm)).first()[0]).alias("baseline"),
+        F.lit(mean).alias("baseline"),
     )
 
     def error(guess: Column) -> Column:
@@ -50,8 +65,23 @@ def predict_heart_rate(timeline: Timeline) -> Predictions:
     return Predictions.assess(estimates, "predicted_heart_rate", "mean absolute error", error)
 
 
+def _step_start() -> Column:
+    return from_epoch_seconds(F.floor(epoch_seconds(F.col("timestamp")) / _STEP_SEC) * _STEP_SEC)
+
+
+def _in_steps(timeline: Timeline) -> Timeline:
+    """The mean signals of each step, with its number of heart rate ``readings``."""
+    steps = timeline.chunked().groupBy("activity_id", _step_start().alias("timestamp"))
+    means = steps.agg(
+        F.avg(positive("heart_rate")).alias("heart_rate"),
+        F.count(positive("heart_rate")).alias("readings"),
+        *(F.avg(signal).alias(signal) for signal in _SIGNALS),
+    )
+    return Timeline(materialize(means), timeline.chunk_sec)
+
+
 def _movement(timeline: Timeline) -> DataFrame:
-    """Each sample with its recording's usual signals, and its last minute relative to those."""
+    """Each step with its recording's usual signals, and its last minute relative to those."""
     own = ~F.col("is_margin")
     totals = {"first_second": (F.min, F.col("second"))}
     for signal in _SIGNALS:
@@ -69,4 +99,4 @@ def _movement(timeline: Timeline) -> DataFrame:
         )
         described[f"usual_{signal}"] = usual
         described[f"relative_{signal}"] = recent / usual - 1
-    return samples.withColumns(described).where(own).select(*SAMPLE_KEY, "heart_rate", *described)
+    return samples.withColumns(described).where(own).select(*timeline.samples.columns, *described)

@@ -1,13 +1,41 @@
-"""Run an array function over blocks of rows, for steps that are sequential by nature."""
+"""Run array functions over blocks of rows, for steps that are sequential by nature.
 
-from collections.abc import Callable, Mapping, Sequence
+``applyInArrow`` pays a round trip to Python for every group, which dwarfs the work when there are
+millions of short recordings. Here many whole blocks travel in one batch. A block is held in memory,
+so the caller must bound its size, and the columns that identify it must not be null.
+"""
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def map_block_batches(
+    rows: DataFrame,
+    block: Sequence[str],
+    order: str,
+    function: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Call ``function(table, bounds)`` on tables of whole blocks, each sorted by ``order``.
+
+    Block ``i`` spans the rows from ``bounds[i]`` up to ``bounds[i + 1]``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in _whole_blocks(batches, block):
+            yield from function(table, bounds).to_batches()
+
+    return rows.repartition(*block).sortWithinPartitions(*block, order).mapInArrow(run, schema)
+
+
 def apply_to_blocks(
     rows: DataFrame,
     block: Sequence[str],
@@ -18,17 +46,39 @@ def apply_to_blocks(
     """Call ``function`` once per block, and return its rows beside the block's columns.
 
     It gets every other column as a keyword argument, a NumPy array sorted by ``order``, and returns
-    the columns of ``result`` by name. A block is held in memory, so the caller must bound its size.
+    the columns of ``result`` by name.
     """
-    schema = StructType([*rows.select(*block).schema, *result]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    fields = to_arrow_schema(result)
     arguments = [name for name in rows.columns if name not in block]
 
-    def run(table: pa.Table) -> pa.Table:
-        ordered = table.sort_by(order)
-        columns = function(**{name: ordered[name].to_numpy() for name in arguments})
-        length = len(columns[result.names[0]])
-        labels = {name: pa.repeat(table[name][0], length) for name in block}
-        return pa.table({**labels, **columns}, schema=arrow_schema)
+    def run(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        arrays = {name: table[name].to_numpy() for name in arguments}
+        answers = [
+            function(**{name: array[start:end] for name, array in arrays.items()})
+            for start, end in pairwise(bounds)
+        ]
+        lengths = [len(answer[fields.names[0]]) for answer in answers]
+        labelled = table.select(block).take(np.repeat(bounds[:-1], lengths))
+        for field in fields:
+            parts = [pa.array(answer[field.name], field.type) for answer in answers]
+            labelled = labelled.append_column(field, pa.concat_arrays(parts))
+        return labelled
+
+    schema = StructType([*rows.select(*block).schema, *result])
+    return map_block_batches(rows, block, order, run, schema)
+
 
-    return rows.groupBy(*block).applyInArrow(run, schema)
+def _whole_blocks(
+    batches: Iterator[pa.RecordBatch], block: Sequence[str]
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        changes = [pc.not_equal(table[name][1:], table[name][:-1]) for name in block]
+        bounds = np.append(0, np.flatnonzero(reduce(pc.or_, changes).to_numpy()) + 1)
+        if len(bounds) > 1:
+            yield table.slice(0, bounds[-1]), bounds
+        unfinished = table.slice(bounds[-1]).to_batches()
+    if unfinished:
+        table = pa.Table.from_batches(unfinished)
+        yield table, np.array([0, len(table)])

@@ -1,43 +1,46 @@
-"""Parse JSON text into rows.
+"""Parse JSON text into rows, accepting nothing but well-formed JSON."""
 
-Spark's JSON parsers stop after the first value and overlook whatever follows it. Both operators
-therefore embed the text in a larger document, whose end is reached only if the text is one value.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from stridelake.operators.shape import evaluate_once
-from stridelake.schemas import TEXT, struct_of
+from stridelake.schemas import FLAG, JSON, TEXT, struct_of
 
-_END_MARK = "end of text"
+_STRICT = {
+    "columnNameOfCorruptRecord": "damage",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
-def parse_objects(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the variant ``into``: the object that ``text`` holds, or null if it holds no object."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    parsed = evaluate_once(rows, into, F.when(F.col(text).rlike(r"\A\s*\{"), wrapped))
-    complete = F.try_variant_get(into, "$[1]", "string") == _END_MARK
-    return evaluate_once(parsed, into, F.when(complete, F.try_variant_get(into, "$[0]", "variant")))
+def parse_objects(rows: DataFrame, schema: DataType = JSON) -> DataFrame:
+    """Add ``record``: the object in ``payload`` read against ``schema``, or null if there is none."""
+    payload = F.col("payload")
+    return _parse(rows, F.when(payload.rlike(r"\A\s*\{"), payload), schema, into="record")
 
 
-def explode_json_arrays(files: DataFrame, element_type: DataType) -> DataFrame:
+def explode_json_arrays(files: DataFrame, schema: DataType = JSON) -> DataFrame:
     """One row per element of the JSON array in each file's ``content``.
 
-    Elements come as ``record``, read against ``element_type``, with their ``position`` from 0.
-    A file that is not such an array fails the job with its ``path``.
+    Elements come as ``record``, read against ``schema``, with their ``position`` from 0. A file
+    that is not such an array fails the job with its ``path``.
     """
-    layout = struct_of(elements=ArrayType(element_type), complete=BooleanType(), damage=TEXT)
-    wrapped = F.concat(F.lit('{"elements":'), "content", F.lit(',"complete":true}'))
-    options = {
-        "columnNameOfCorruptRecord": "damage",
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": "false",
-    }
-    parsed = evaluate_once(files, "content", F.from_json(wrapped, layout, options))
-    content = F.col("content")
-    intact = content["complete"] & content["damage"].isNull() & content["elements"].isNotNull()
+    parsed = _parse(files, F.col("content"), ArrayType(schema), into="content")
     failure = F.raise_error(F.concat(F.lit("malformed JSON array in "), "path"))
-    elements = F.when(intact, content["elements"]).otherwise(failure)
-    return parsed.select("*", F.posexplode(elements).alias("position", "record")).drop("content")
+    elements = F.posexplode(F.coalesce("content", failure)).alias("position", "record")
+    return parsed.select("*", elements).drop("content")
+
+
+def _parse(rows: DataFrame, text: Column, schema: DataType, into: str) -> DataFrame:
+    """Set ``into`` to the value of ``text``, or to null unless that is one value of this schema.
+
+    Spark stops after the first value and overlooks whatever follows it. So the text is embedded in
+    a larger document, whose end is reached intact only if nothing does.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    layout = struct_of(values=ArrayType(schema), complete=FLAG, damage=TEXT)
+    parsed = evaluate_once(rows, into, F.from_json(wrapped, layout, _STRICT))
+    document = F.col(into)
+    intact = document["complete"] & document["damage"].isNull() & (F.size(document["values"]) == 1)
+    return parsed.withColumn(into, F.when(intact, F.get(document["values"], 0)))

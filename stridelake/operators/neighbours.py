@@ -5,21 +5,23 @@ point searches its own block first. That gives it a radius, and it then visits o
 blocks that come within the radius.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.blocks import apply_to_blocks
 from stridelake.operators.dedup import top_ranked
+from stridelake.schemas import DOUBLE, INT, LONG, struct_of
 from stridelake.sources.scratch import materialize
 
 _QUANTILES = 256
 _PASSES_OVER_AXES = 3
-_DISTANCES_IN_MEMORY = 1 << 18
-_RESULT = ["id", "place", "neighbour_id", "separation"]
+_DISTANCES_IN_MEMORY = 1 << 16
+_RESULT = struct_of(id=LONG, place=INT, neighbour_id=LONG, separation=DOUBLE)
 
 Cuts = list[tuple[str, DataFrame]]
 
@@ -38,28 +40,33 @@ def nearest_neighbours(
     first_copies = leading.where(F.col("place") <= count).withColumnRenamed("id", "neighbour_id")
     surplus = points.join(leading, "id", "left_anti").join(first_copies, site)
     found = _search_blocks(leading.drop("place"), axes, count, block_rows)
-    return found.union(surplus.withColumn("separation", F.lit(0.0)).select(*_RESULT))
+    return found.union(surplus.withColumn("separation", F.lit(0.0)).select(*_RESULT.names))
 
 
-def _search_blocks(points: DataFrame, axes: Sequence[str], count: int, block_rows: int) -> DataFrame:
-    placed, cuts = _cut_into_blocks(points, axes, block_rows)
-
-    def search(seekers: DataFrame) -> DataFrame:
-        sides = [rows.toDF(*rows.columns).groupBy("block") for rows in (seekers, placed)]
-        schema = "id long, place int, neighbour_id long, separation double"
-        return sides[0].cogroup(sides[1]).applyInArrow(partial(_nearest, axes, count), schema)
+def _search_blocks(
+    points: DataFrame, axes: Sequence[str], count: int, block_rows: int
+) -> DataFrame:
+    def search(rows: DataFrame) -> DataFrame:
+        return apply_to_blocks(rows, ["block"], "id", partial(_nearest, count), _RESULT).drop("block")
 
+    placed, cuts = _cut_into_blocks(points, axes, block_rows)
+    at_home = search(_in_role(placed, seeks=True, resides=True))
     if not cuts:
-        return search(placed)
-    at_home = materialize(search(placed))
+        return at_home
+    at_home = materialize(at_home)
     radii = at_home.where(F.col("place") == count).select("id", F.col("separation").alias("radius"))
-    visitors = points.join(placed.select("id", F.col("block").alias("home")), "id")
-    visitors = visitors.join(radii, "id", "left").fillna({"radius": float("inf")})
+    homes = placed.select("id", F.col("block").alias("home"))
+    is_away = F.col("block") != F.col("home")
+    visitors = points.join(homes, "id").where(is_away).join(radii, "id", "left")
     for axis, bounds in cuts:
-        visitors = _descend(visitors, axis, bounds, F.col("radius"))
-    elsewhere = search(visitors.where(F.col("block") != F.col("home")).select(*placed.columns))
-    candidates = at_home.union(elsewhere)
-    return top_ranked(candidates, ["id"], ["separation", "neighbour_id"], count, "place")
+        visitors = _descend(visitors, axis, bounds, F.coalesce("radius", F.lit(math.inf)))
+    visitors = _in_role(visitors.where(is_away).select(*placed.columns), seeks=True, resides=False)
+    elsewhere = search(visitors.union(_in_role(placed, seeks=False, resides=True)))
+    return top_ranked(at_home.union(elsewhere), ["id"], ["separation", "neighbour_id"], count, "place")
+
+
+def _in_role(points: DataFrame, seeks: bool, resides: bool) -> DataFrame:
+    return points.withColumns({"seeks": F.lit(seeks), "resides": F.lit(resides)})
 
 
 def _cut_into_blocks(
@@ -103,29 +110,27 @@ def _descend(points: DataFrame, axis: str, bounds: DataFrame, reach: Column) ->
     )
 
 
-def _nearest(axes: Sequence[str], count: int, seekers: pa.Table, block: pa.Table) -> pa.Table:
-    """The nearest points of one block for each seeker."""
-    block = block.sort_by("id")
-    ids, own_ids = block["id"].to_numpy(), seekers["id"].to_numpy()
-    width = min(count, len(ids))
-    picks = np.zeros((len(own_ids), width), dtype=np.int64)
+def _nearest(
+    count: int, id: np.ndarray, seeks: np.ndarray, resides: np.ndarray, **axes: np.ndarray
+) -> dict[str, np.ndarray]:
+    """For each seeker in a block, the nearest of its residents; the lower id among equals."""
+    seekers, residents = np.flatnonzero(seeks), id[resides]
+    picks = np.zeros((len(seekers), min(count, len(residents))), dtype=np.int64)
     squares = np.zeros(picks.shape)
-    stride = _DISTANCES_IN_MEMORY // max(len(ids), 1) + 1
-    for start in range(0, len(own_ids) if width else 0, stride):
-        rows = slice(start, start + stride)
-        apart = sum(
-            np.subtract.outer(seekers[axis][rows].to_numpy(), block[axis].to_numpy()) ** 2
-            for axis in axes
-        )
-        apart[own_ids[rows, None] == ids] = np.inf
-        picks[rows] = np.argpartition(apart, range(width), axis=1)[:, :width]
-        squares[rows] = np.take_along_axis(apart, picks[rows], axis=1)
+    stride = _DISTANCES_IN_MEMORY // (len(residents) + 1) + 1
+    for start in range(0, len(seekers), stride):
+        part = slice(start, start + stride)
+        rows = seekers[part]
+        apart = sum((axis[rows, None] - axis[resides]) ** 2 for axis in axes.values())
+        apart[id[rows, None] == residents] = np.inf
+        for place in range(picks.shape[1]):
+            nearest = np.arange(len(rows)), apart.argmin(axis=1)
+            picks[part, place], squares[part, place] = nearest[1], apart[nearest]
+            apart[nearest] = np.inf
     seeker, place = np.nonzero(np.isfinite(squares))
-    return pa.table(
-        {
-            "id": own_ids[seeker],
-            "place": (place + 1).astype(np.int32),
-            "neighbour_id": ids[picks[seeker, place]],
-            "separation": np.sqrt(squares[seeker, place]),
-        }
-    )
+    return {
+        "id": id[seekers[seeker]],
+        "place": place + 1,
+        "neighbour_id": residents[picks[seeker, place]],
+        "separation": np.sqrt(squares[seeker, place]),
+    }

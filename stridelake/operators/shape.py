@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -10,13 +11,11 @@ from pyspark.sql.types import StringType, StructType
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast the columns of ``schema`` in its order. A missing one is a typed null."""
-    present = set(rows.columns)
-    return rows.select(
+    sources = {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
         *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
+            f"CAST({sources.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in schema
         )
     )
 
@@ -26,6 +25,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).limit(0).drop("id"), schema)
 
 
+def report_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few computed figures as a frame. Going through Arrow spares starting Python workers."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    if not named:
+        return empty_frame(spark, schema)
+    return spark.createDataFrame(pa.Table.from_pylist(named), schema)
+
+
 def union_relaxed(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Missing columns are null, numbers widen, and text absorbs any type."""
     frames = list(frames)

@@ -18,6 +18,7 @@ from stridelake.sources.scratch import materialize
 
 _SHARD_BITS = 16
 _ROWS_PER_WINDOW = 10_000
+_HOLDERS_PER_SALT = 200
 
 
 @dataclass(frozen=True)
@@ -45,11 +46,7 @@ class SetIndex:
 
     def pairs(self) -> DataFrame:
         """Every pair ``a < b`` at or above the threshold, with ``shared`` and ``similarity``."""
-        in_order = F.struct("size_a", F.col("a").alias("id")) < F.struct(
-            F.col("size_b").alias("size_a"), F.col("b").alias("id")
-        )
-        met = _side(self.prefixes, "a").join(_side(self.prefixes, "b"), "item")
-        unequal = self._verify(met.where(in_order & self._may_match()), self.shards)
+        unequal = self._verify(self._sharing_a_prefix_item(), self.shards)
         equal = self.sets.where(F.col("id") == F.col("twin")).select(
             "id", "id", "size", "size", "size"
         )
@@ -101,6 +98,19 @@ class SetIndex:
             .where(self._reaches(F.col("shared")))
         )
 
+    def _sharing_a_prefix_item(self) -> DataFrame:
+        """Candidates with ``a`` the smaller set. An item with many holders is shared among tasks."""
+        above, below = self.threshold.as_integer_ratio()
+        # Against sets of at least its own size, a set needs a shorter prefix still.
+        is_early = F.col("remaining") * (above + below) >= F.col("size") * 2 * above
+        salts = F.ceil(F.col("holders") / _HOLDERS_PER_SALT)
+        smaller = self.prefixes.where(is_early).withColumn("salt", F.pmod(F.xxhash64("id"), salts))
+        larger = self.prefixes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+        met = _side(smaller, "a").hint("merge").join(_side(larger, "b"), ["item", "salt"])
+        return met.where(in_order & self._may_match())
+
     def _next_in_size(self) -> DataFrame:
         """Under each prefix item, pair every set with the next smaller one."""
         salt = F.pmod(F.xxhash64("id", "item"), F.ceil(F.col("holders") / _ROWS_PER_WINDOW))
@@ -150,7 +160,7 @@ class SetIndex:
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     """Name the columns for one side of a pair."""
-    kept = {"id": side, "item": "item", "shard": "shard"}
+    kept = {"id": side, "item": "item", "salt": "salt", "shard": "shard"}
     return rows.toDF(*(kept.get(name, f"{name}_{side}") for name in rows.columns))
 
 

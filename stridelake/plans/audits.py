@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.json_values import json_kind, members, value_digest
+from stridelake.functions.json_values import json_kind, members
 from stridelake.operators.dedup import keep_first, keep_last
 from stridelake.operators.ordered import ChunkedOrder, following, previous, sum_before
 from stridelake.operators.shape import union_relaxed
@@ -45,9 +45,8 @@ def distinct_listings(feed: DataFrame) -> DataFrame:
 def changed_days(feed: DataFrame, summaries: DataFrame) -> DataFrame:
     """A dry run of landing a feed on stored summaries: what would change on each account day."""
     listings = materialize(accepted(check_feed(feed)).select(*RAW_KEY, "seq", "digest"))
-    comparison = compare_records(keep_last(listings, RAW_KEY, ["seq"]), summaries)
-    feed_rows = listings.groupBy(*ACCOUNT_DAY).agg(F.count("*").alias("feed_rows"))
-    return feed_rows.join(day_changes(comparison), ACCOUNT_DAY)
+    changes = day_changes(compare_records(listings, summaries))
+    return changes.withColumnRenamed("offered", "feed_rows")
 
 
 def missing_payloads(logs: ServiceLogs, stored: Mapping[str, DataFrame]) -> DataFrame:
@@ -161,7 +160,7 @@ def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame
     A version starts whenever a listing differs from the one before, also by going back to an
     earlier value.
     """
-    fields = F.transform_values(members(F.col("record")), lambda _, value: value_digest(value))
+    fields = F.transform_values(members(F.col("record")), lambda _, value: F.to_json(value))
     listings = accepted(check_feed(feed)).select(
         "activity_id", "seq", "fetched_at", F.map_entries(fields).alias("fields")
     )
@@ -170,8 +169,7 @@ def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame
 
     by_seq = ChunkedOrder(["activity_id"], ["seq"])
     now, before = F.col("fields"), F.col("before")
-    edits = F.array_union(F.array_except(now, before)["key"], F.array_except(before, now)["key"])
-    changed = F.when(now != before, F.array_sort(edits)).otherwise(F.array().cast("array<string>"))
+    changed = F.when(now != before, _changed_keys(now, before)).otherwise(F.array())
     versions = by_seq.collapse_runs(
         by_seq.scan(distinct, before=previous("fields")),
         starts=~now.eqNullSafe(before),
@@ -188,3 +186,13 @@ def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame
         "listings",
         "changed_fields",
     )
+
+
+def _changed_keys(entries: Column, other_entries: Column) -> Column:
+    """The sorted keys that only one of two objects has, or under which their values differ."""
+    agrees = F.map_zip_with(
+        F.map_from_entries(entries),
+        F.map_from_entries(other_entries),
+        lambda _, value, other: value.eqNullSafe(other),
+    )
+    return F.sort_array(F.map_keys(F.map_filter(agrees, lambda _, same: ~same)))

@@ -13,8 +13,9 @@ from stridelake.operators.dedup import keep_last
 from stridelake.operators.json_rows import explode_json_arrays
 from stridelake.operators.shape import union_relaxed
 from stridelake.plans.validation import record_id
-from stridelake.schemas import CATEGORIES, JSON, RAW_KEY, RECORDINGS
-from stridelake.sources.tree import list_tree, read_files
+from stridelake.schemas import CATEGORIES, RAW_KEY, RECORDINGS
+from stridelake.sources.filesystem import exists, touch
+from stridelake.sources.tree import has_tree, list_tree, read_files
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ def file_records(files: DataFrame, category: str) -> DataFrame:
             }
         )
     record = F.col("record")
-    return explode_json_arrays(files, JSON).withColumns(
+    return explode_json_arrays(files).withColumns(
         {
             "activity_id": record_id(record),
             "digest": value_digest(record),
@@ -61,9 +62,28 @@ def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int
         pending = list_tree(lake.spark, lake.file_root, category).join(held, "path", "left_anti")
         files = read_files(pending, lake.file_root, category)
         counts[category] = store_files(lake, category, files)
+        touch(lake.spark, _marker(lake, category))
     return counts
 
 
+def lives_in_files(lake: Lake, category: str) -> bool:
+    """Whether a category's raw layer is still its file tree, as no compaction has finished."""
+    return has_tree(lake.spark, lake.file_root) and not exists(lake.spark, _marker(lake, category))
+
+
+def take_over_files(lake: Lake, categories: Sequence[str]) -> None:
+    """Make the raw tables the raw layer, before anything is landed in them."""
+    for category in categories:
+        if lives_in_files(lake, category):
+            compact(lake, [category])
+        else:
+            touch(lake.spark, _marker(lake, category))
+
+
+def _marker(lake: Lake, category: str) -> str:
+    return f"{lake.raw(category).path}/_COMPACTED"
+
+
 def current_records(lake: Lake, category: str) -> DataFrame:
     """The last stored record of each account, day and id in one raw table."""
     identified = lake.raw(category).read().where(F.col("activity_id").isNotNull())

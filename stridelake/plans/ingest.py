@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.json_values import value_digest
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_first, keep_last
-from stridelake.plans.compaction import compact, stored_keys
+from stridelake.operators.shape import report_frame
+from stridelake.plans.compaction import stored_keys, take_over_files
 from stridelake.plans.merging import MergeCounts, merge_records, with_raw_path
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.schemas import (
@@ -30,7 +32,6 @@ from stridelake.schemas import (
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.partitioned import MonthTable
 from stridelake.sources.scratch import Scratch
-from stridelake.sources.tree import has_tree
 
 logger = logging.getLogger(__name__)
 
@@ -61,15 +62,14 @@ def ingest(
     if unknown := set(categories) - set(CATEGORIES):
         raise ValueError(f"unknown categories {sorted(unknown)}; choose from {CATEGORIES}")
     run = f"{first}_to_{last}"
-    _take_over_files(lake, categories)
+    take_over_files(lake, categories)
     counts = {}
     with Scratch(lake.spark, "ingest") as scratch:
         checked = scratch.materialize(select_date_range(logs.feed, first, last))
         lake.quarantine("listings", rejected(checked), run)
         listings = accepted(checked)
         if SUMMARIES in categories:
-            land_summaries(lake, listings)
-            counts[SUMMARIES] = listings.count()
+            counts[SUMMARIES] = land_summaries(lake, listings).offered
         if DETAILS in categories:
             counts[DETAILS] = land_details(lake, listings, logs.responses, run).days_changed
         if RECORDINGS in categories:
@@ -80,7 +80,7 @@ def ingest(
 
 def ingest_by_month(lake: Lake, feed: DataFrame) -> DataFrame:
     """Land summaries one month of syncs at a time, and return a ledger of what each changed."""
-    _take_over_files(lake, [SUMMARIES])
+    take_over_files(lake, [SUMMARIES])
     keys = stored_keys(lake, [SUMMARIES]).count()
     ledger = []
     with Scratch(lake.spark, "syncs") as scratch:
@@ -94,8 +94,8 @@ def ingest_by_month(lake: Lake, feed: DataFrame) -> DataFrame:
             merged = land_summaries(lake, accepted(batch))
             keys += merged.inserted
             outcomes = merged.inserted, merged.updated, merged.unchanged
-            ledger.append((month, accepted(batch).count(), rejects, *outcomes, keys))
-    return lake.spark.createDataFrame(ledger, LEDGER)
+            ledger.append((month, merged.offered, rejects, *outcomes, keys))
+    return report_frame(lake.spark, ledger, LEDGER)
 
 
 def select_date_range(feed: DataFrame, first: date, last: date) -> DataFrame:
@@ -107,8 +107,7 @@ def select_date_range(feed: DataFrame, first: date, last: date) -> DataFrame:
 
 def land_summaries(lake: Lake, listings: DataFrame) -> MergeCounts:
     """Store the latest listing of each account, day and id in place of the whole stored summary."""
-    latest = with_raw_path(keep_last(listings, RAW_KEY, ["seq"]), SUMMARIES)
-    counts = merge_records(lake.raw(SUMMARIES), latest)
+    counts = merge_records(lake.raw(SUMMARIES), with_raw_path(listings, SUMMARIES))
     logger.info("%s: %s", SUMMARIES, counts)
     return counts
 
@@ -119,9 +118,10 @@ def land_details(lake: Lake, listings: DataFrame, responses: DataFrame, run: str
     Without a usable response the request is reported, and a stored document stays.
     """
     answers = accepted(check_responses(responses)).withColumnRenamed("response_id", "seq")
-    latest = keep_last(answers, ["activity_id"], ["seq"])
+    requested = attach_payloads(_requests(listings), keep_last(answers, ["activity_id"], ["seq"]))
     with Scratch(lake.spark, "details") as scratch:
-        documents = scratch.materialize(attach_payloads(_requests(listings), latest))
+        digest = value_digest(F.parse_json("payload"))
+        documents = scratch.materialize(requested.withColumn("digest", digest))
         lake.quarantine("detail_requests", _unanswered(documents, "no_usable_response"), run)
         counts = merge_records(lake.raw(DETAILS), with_raw_path(documents, DETAILS))
     logger.info("%s: %s", DETAILS, counts)
@@ -165,9 +165,3 @@ def _as_date(value: date | str) -> date:
         return value if isinstance(value, date) else date.fromisoformat(value)
     except ValueError:
         raise ValueError(f"not a date of the form YYYY-MM-DD: {value!r}") from None
-
-
-def _take_over_files(lake: Lake, categories: Sequence[str]) -> None:
-    """Start each raw table from the lake's files, which it hides from rebuilds from then on."""
-    if has_tree(lake.spark, lake.file_root):
-        compact(lake, [name for name in categories if not lake.raw(name).partitions()])

@@ -1,16 +1,17 @@
 """Upsert whole JSON records into a raw table, rewriting only the days that change.
 
-Records are compared by digest, so finding out what changes reads no stored payload, and landing the
-same input a second time writes nothing.
+Records are compared by digest, so finding out what changes moves no payload, and landing the same
+input a second time writes nothing.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import total
 from stridelake.functions.paths import raw_path
+from stridelake.operators.dedup import keep_last
 from stridelake.operators.shape import conform
 from stridelake.schemas import ACCOUNT_DAY, RAW_KEY
 from stridelake.sources.partitioned import DayTable
@@ -21,8 +22,9 @@ _OUTCOMES = ("inserted", "updated", "unchanged")
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """What a merge did to records, and how many account days that changed."""
+    """The rows that a merge was offered, what it did to records, and the account days changed."""
 
+    offered: int
     inserted: int
     updated: int
     unchanged: int
@@ -39,47 +41,39 @@ def with_raw_path(records: DataFrame, category: str) -> DataFrame:
 def compare_records(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """What would become of each key on the account days that ``incoming`` touches.
 
-    ``incoming`` has one row per key; a null ``digest`` touches the day without bringing a record.
-    ``outcome`` is inserted, updated or unchanged, and null where nothing comes in. ``dropped``
-    counts stored records that go regardless: those without id, and all but the last copy of an id.
+    A key's incoming row with the highest ``seq`` counts; one with a null ``seq`` touches the day
+    without bringing a record. ``outcome`` is inserted, updated or unchanged, and null where no
+    record comes in. ``dropped`` counts stored records that go regardless: those without id, and all
+    but the last copy of an id.
     """
-    held = (
-        stored.groupBy(*RAW_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("position").alias("last_position"),
-            F.max_by("digest", "position").alias("stored_digest"),
-        )
-        .join(incoming.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
+    versions = incoming.select(*RAW_KEY, "seq", "digest").unionByName(
+        stored.select(*RAW_KEY, "position", "digest"), allowMissingColumns=True
     )
+    new, old = F.max_by("digest", "seq"), F.max_by("digest", "position")
     outcome = (
-        F.when(F.col("digest").isNull(), None)
-        .when(F.col("copies").isNull(), "inserted")
-        .when(F.col("digest") != F.col("stored_digest"), "updated")
-        .otherwise("unchanged")
+        F.when(new.isNotNull() & old.isNull(), "inserted")
+        .when(new != old, "updated")
+        .when(new == old, "unchanged")
     )
-    surplus = F.col("copies") - F.col("activity_id").isNotNull().cast("long")
-    return (
-        incoming.select(*RAW_KEY, "digest")
-        .join(held, RAW_KEY, "full")
-        .select(
-            *RAW_KEY,
-            "last_position",
-            outcome.alias("outcome"),
-            F.coalesce(surplus, F.lit(0)).alias("dropped"),
-        )
+    copies = F.count("position")
+    survivors = (F.col("activity_id").isNotNull() & (copies > 0)).cast("long")
+    per_key = versions.groupBy(*RAW_KEY).agg(
+        F.max("seq").alias("seq"),
+        F.max("position").alias("last_position"),
+        (F.count("*") - copies).alias("offered"),
+        outcome.alias("outcome"),
+        (copies - survivors).alias("dropped"),
     )
+    return per_key.join(incoming.select(*ACCOUNT_DAY).distinct(), ACCOUNT_DAY, "left_semi")
 
 
 def day_changes(comparison: DataFrame) -> DataFrame:
     """Total a comparison by account and day, and tell whether each day ``needs_write``."""
-    return (
-        comparison.groupBy(*ACCOUNT_DAY)
-        .agg(
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
-            F.sum("dropped").alias("dropped"),
-        )
-        .withColumn("needs_write", F.col("inserted") + F.col("updated") + F.col("dropped") > 0)
+    return comparison.groupBy(*ACCOUNT_DAY).agg(
+        F.sum("offered").alias("offered"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES),
+        F.sum("dropped").alias("dropped"),
+        F.bool_or(_is_edited()).alias("needs_write"),
     )
 
 
@@ -92,25 +86,32 @@ def merge_records(table: DayTable, incoming: DataFrame) -> MergeCounts:
         touched = table.read(table.partitions_of(incoming))
         comparison = scratch.materialize(compare_records(incoming, touched))
         figures = day_changes(comparison).agg(
-            *(total(name) for name in (*_OUTCOMES, "dropped")), F.count_if("needs_write")
+            *map(total, ("offered", *_OUTCOMES, "dropped")), F.count_if("needs_write")
         )
         counts = MergeCounts(*figures.first())
         if counts.days_changed:
-            _rewrite_changed_days(table, incoming, comparison)
+            _rewrite_days(table, incoming, comparison.where(_is_edited()))
         return counts
 
 
-def _rewrite_changed_days(table: DayTable, incoming: DataFrame, comparison: DataFrame) -> None:
-    is_fresh = F.coalesce(F.col("outcome").isin("inserted", "updated"), F.lit(False))
-    edits = comparison.where(is_fresh | (F.col("dropped") > 0))
+def _is_fresh() -> Column:
+    return F.coalesce(F.col("outcome") != "unchanged", F.lit(False))
+
+
+def _is_edited() -> Column:
+    return _is_fresh() | (F.col("dropped") > 0)
+
+
+def _rewrite_days(table: DayTable, incoming: DataFrame, edits: DataFrame) -> None:
     days = table.partitions_of(edits)
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"edit.{name}")) for name in RAW_KEY]
     is_obsolete = (
-        is_fresh
+        _is_fresh()
         | F.col("edit.activity_id").isNull()
         | (F.col("old.position") != F.col("edit.last_position"))
     )
     old = table.read(days).alias("old")
     kept = old.join(edits.alias("edit"), [*same_key, is_obsolete], "left_anti")
-    fresh = incoming.join(edits.where(is_fresh), RAW_KEY, "left_semi")
-    table.replace_partitions(kept.unionByName(conform(fresh, table.schema)), days)
+    winners = incoming.join(edits.where(_is_fresh()), [*RAW_KEY, "seq"], "left_semi")
+    fresh = keep_last(conform(winners, table.schema), RAW_KEY, ["seq"])
+    table.replace_partitions(kept.unionByName(fresh), days)

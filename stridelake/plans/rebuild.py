@@ -1,7 +1,7 @@
 """Rebuild the typed tables from the raw layer.
 
-A category is read from its raw table once it has one, and from the file tree until then. Raw data
-is never changed, and a table stays as it was if its rebuild fails.
+A category is read from the file tree until that is compacted, and from its raw table afterwards.
+Raw data is never changed, and a table stays as it was if its rebuild fails.
 """
 
 import logging
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from stridelake import schemas
 from stridelake.lake import Lake
 from stridelake.plans import transforms
-from stridelake.plans.compaction import file_records
+from stridelake.plans.compaction import file_records, lives_in_files
 from stridelake.sources.recordings import bad_files, decode_recordings
 from stridelake.sources.scratch import Scratch, materialize
 from stridelake.sources.tree import list_tree, read_files
@@ -72,10 +72,9 @@ def _tree_files(lake: Lake, category: str) -> DataFrame:
 
 
 def _json_records(lake: Lake, category: str, schema: StructType) -> DataFrame:
-    table = lake.raw(category)
-    if table.partitions():
-        return transforms.parse_payloads(table.read(), schema)
-    return transforms.parse_files(_tree_files(lake, category), schema)
+    if lives_in_files(lake, category):
+        return transforms.parse_files(_tree_files(lake, category), schema)
+    return transforms.parse_payloads(lake.raw(category).read(), schema)
 
 
 def _activities(lake: Lake, _: Scratch) -> DataFrame:
@@ -83,11 +82,10 @@ def _activities(lake: Lake, _: Scratch) -> DataFrame:
 
 
 def _fit_records(lake: Lake, scratch: Scratch) -> DataFrame:
-    table = lake.raw(schemas.RECORDINGS)
-    if table.partitions():
-        recordings = table.read()
-    else:
+    if lives_in_files(lake, schemas.RECORDINGS):
         recordings = file_records(_tree_files(lake, schemas.RECORDINGS), schemas.RECORDINGS)
+    else:
+        recordings = lake.raw(schemas.RECORDINGS).read()
     decoded = scratch.materialize(decode_recordings(recordings))
     lake.quarantine("recordings", bad_files(decoded), _RUN)
     return transforms.typed_fit_records(decoded)

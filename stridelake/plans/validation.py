@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.json_values import as_integer, as_text, member, value_digest
 from stridelake.functions.times import local_day
 from stridelake.operators.json_rows import parse_objects
+from stridelake.schemas import ID_JSON
 
 
 def record_id(record: Column) -> Column:
@@ -24,7 +25,7 @@ def check_feed(feed: DataFrame) -> DataFrame:
         .when(F.col("activity_id").isNull(), "no_id")
         .when(F.col("day").isNull(), "bad_day")
     )
-    described = parse_objects(feed, "payload", into="record").withColumns(
+    described = parse_objects(feed).withColumns(
         {
             "digest": value_digest(record),
             "activity_id": record_id(record),
@@ -35,20 +36,18 @@ def check_feed(feed: DataFrame) -> DataFrame:
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
-    """Add each response's ``digest`` and ``reject_reason``.
+    """Add each response's ``reject_reason``.
 
     A response is usable if it is a JSON object about the activity that was asked for. Otherwise
     the reason is ``bad_json``, ``no_id`` or ``wrong_id``.
     """
-    record = F.col("record")
+    stated_id = as_integer(F.col("record.activityId"))
     reason = (
-        F.when(record.isNull(), "bad_json")
-        .when(record_id(record).isNull(), "no_id")
-        .when(record_id(record) != F.col("activity_id"), "wrong_id")
+        F.when(F.col("record").isNull(), "bad_json")
+        .when(stated_id.isNull(), "no_id")
+        .when(stated_id != F.col("activity_id"), "wrong_id")
     )
-    parsed = parse_objects(responses, "payload", into="record")
-    checked = parsed.withColumns({"digest": value_digest(record), "reject_reason": reason})
-    return checked.drop("record")
+    return parse_objects(responses, ID_JSON).withColumn("reject_reason", reason).drop("record")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -7,12 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.json_values import as_number, as_text, member, members
-from stridelake.operators.shape import evaluate_once, union_relaxed
+from stridelake.operators.shape import evaluate_once, report_frame, union_relaxed
 from stridelake.plans.compaction import compact, current_records, daily_record_counts, stored_keys
 from stridelake.plans.ingest import ingest, ingest_by_month
 from stridelake.plans.transforms import parse_payloads
 from stridelake.queries.lakes import lake_with_raw_tables, lake_with_tree
-from stridelake.schemas import CATEGORIES, DETAIL_JSON, DETAILS, RAW_KEY, RECORDINGS, SUMMARIES
+from stridelake.schemas import (
+    CATEGORIES,
+    DETAIL_JSON,
+    DETAILS,
+    LONG,
+    RAW_KEY,
+    RECORDINGS,
+    SUMMARIES,
+    TEXT,
+    struct_of,
+)
 from stridelake.sources.datasets import load, load_logs
 from stridelake.sources.scratch import materialize
 
@@ -65,7 +75,7 @@ def ingest_range(
     """Land a date range, and return each category's reported count beside the keys it holds."""
     lake = lake_with_raw_tables(spark, folder)
     counts = ingest(lake, load_logs(spark, folder), since, until)
-    reported = spark.createDataFrame(list(counts.items()), "category string, reported long")
+    reported = report_frame(spark, counts.items(), struct_of(category=TEXT, reported=LONG))
     held = stored_keys(lake).groupBy("category").agg(F.count("*").alias("stored_keys"))
     return reported.join(held, "category", "left").fillna(0)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.lake import Lake
 from stridelake.queries.landing import describe_summaries
-from stridelake.schemas import RAW_KEY
+from stridelake.schemas import RAW_KEY, SAMPLE_KEY
 from stridelake.sources.datasets import load
 from stridelake.streaming.feed import DailyTotals, DetailMatches, SyncSessions
 from stridelake.streaming.replay import replay
@@ -63,13 +63,13 @@ def stream_match_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_sample_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Device samples summarised over five-minute windows that start every minute."""
-    samples = load(spark, folder, "fit_records")
+    samples = load(spark, folder, "fit_records").select(*SAMPLE_KEY, "heart_rate", "power", "speed")
     return replay(SampleWindows(Lake.temporary(spark)), samples, arrival="timestamp")
 
 
 def stream_heart_rate_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Spells of at least a minute at 160 beats per minute or more."""
-    samples = load(spark, folder, "fit_records")
+    samples = load(spark, folder, "fit_records").select(*SAMPLE_KEY, "heart_rate")
     return replay(HeartRateEpisodes(Lake.temporary(spark)), samples, arrival="timestamp")
 
 

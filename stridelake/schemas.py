@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 BYTES = BinaryType()
 DATE = DateType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 INT = IntegerType()
 JSON = VariantType()
 LONG = LongType()
@@ -93,6 +95,7 @@ SUMMARY_JSON = struct_of(
     startTimeGMT=JSON,
     **dict.fromkeys(SUMMARY_MEASURES, JSON),
 )
+ID_JSON = struct_of(activityId=JSON)
 _DESCRIPTORS = ArrayType(struct_of(metricsIndex=LONG, key=TEXT))
 DESCRIPTORS_JSON = struct_of(activityId=JSON, metricDescriptors=_DESCRIPTORS)
 DETAIL_JSON = struct_of(

@@ -6,6 +6,7 @@ reported as damaged. Here the listing is itself a DataFrame, widened one folder
 """
 
 import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
@@ -66,7 +67,7 @@ def read_files(paths: DataFrame, root: str, category: str) -> DataFrame:
 def write_tree(files: DataFrame, root: str) -> int:
     """Write each row's ``content`` to its ``path`` under a root, and return the number of files.
 
-    A retried task writes the same bytes to the same places again.
+    A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     spark = files.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -130,12 +131,13 @@ def _read(location: str, batches: Batches) -> Batches:
 
 
 def _write(location: str, batches: Batches) -> Batches:
-    tree = _open(location)
+    tree, unfinished = _open(location), f".{uuid.uuid4().hex}.tmp"
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             if posixpath.isabs(path) or ".." in path.split("/"):
                 raise ValueError(f"path leads out of the tree: {path}")
             tree.create_dir(posixpath.dirname(path))
-            with tree.open_output_stream(path, compression=None) as sink:
+            with tree.open_output_stream(path + unfinished) as sink:
                 sink.write(content.as_buffer())
+            tree.move(path + unfinished, path)
         yield batch.select(["path"])

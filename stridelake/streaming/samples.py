@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType
+from pyspark.sql.types import ArrayType
 
 from stridelake.analytics.timeline import IN_TIME, PAUSE_SEC, Timeline
 from stridelake.functions.numbers import positive
 from stridelake.functions.times import from_epoch_seconds
 from stridelake.lake import Lake
-from stridelake.schemas import DOUBLE, INT, LONG, TIME, struct_of
+from stridelake.schemas import DOUBLE, FLAG, INT, LONG, TIME, struct_of
 from stridelake.streaming.job import StreamJob
 from stridelake.streaming.sinks import ChangeLog
 
@@ -69,8 +69,7 @@ class HeartRateEpisodes(StreamJob):
             raise ValueError(f"a chunk must be longer than a pause of {PAUSE_SEC} seconds")
         super().__init__(lake)
         self.min_bpm, self.min_sec, self.chunk_sec = min_bpm, min_sec, chunk_sec
-        edge = BooleanType()
-        run = struct_of(start=LONG, end=LONG, samples=LONG, peak=INT, is_head=edge, is_tail=edge)
+        run = struct_of(start=LONG, end=LONG, samples=LONG, peak=INT, is_head=FLAG, is_tail=FLAG)
         chunk = struct_of(activity_id=LONG, chunk=LONG, runs=ArrayType(run))
         self.chunks = ChangeLog(lake.spark, f"{self.folder}/chunks", chunk)
 

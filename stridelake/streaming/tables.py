@@ -8,7 +8,7 @@ from stridelake import schemas
 from stridelake.functions.paths import ENDINGS
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
-from stridelake.plans.compaction import file_records
+from stridelake.plans.compaction import file_records, take_over_files
 from stridelake.plans.merging import with_raw_path
 from stridelake.plans.transforms import STORED_ORDER, parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
@@ -25,6 +25,10 @@ class SummaryLanding(StreamJob):
 
     name = "summary_landing"
 
+    def __init__(self, lake: Lake):
+        super().__init__(lake)
+        take_over_files(lake, [schemas.SUMMARIES])
+
     def transform(self, feed: DataFrame) -> DataFrame:
         return check_feed(feed).drop("record")
 
@@ -86,7 +90,7 @@ class LiveActivityMetrics(StreamJob):
         )
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return check_responses(responses).drop("digest")
+        return check_responses(responses)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         taken = self.documents.read().where(F.col("batch") < batch_id)
