@@ -10,9 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import positive, total
+from stridelake.functions.times import epoch_seconds, from_epoch_seconds
 from stridelake.operators.shape import union_relaxed
 from stridelake.schemas import METRICS, SAMPLE_KEY
 
+# Device columns, and the chart columns that measure the same thing in the same unit.
+_CHART_NAMES = {
+    "speed": "speed_mps",
+    "power": "power_w",
+    "distance": "distance_m",
+    "altitude": "elevation_m",
+}
+
 
 def table_totals(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Rows, activities, time range and highest heart rate of each table, or of its groups."""
@@ -66,22 +75,44 @@ def sample_coverage(activities: DataFrame, fit_records: DataFrame, metrics: Data
 
 
 def sample_key_overlap(fit_records: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per activity, the sizes of the intersection, differences and union of its two sets of times."""
-    fit, charted = F.col("fit"), F.col("charted")
-    moments = (
-        fit_records.select(*SAMPLE_KEY, F.lit(True).alias("fit"))
-        .union(metrics.select(*SAMPLE_KEY, F.lit(False)))
-        .groupBy(*SAMPLE_KEY)
-        .agg(F.bool_or(fit).alias("fit"), F.bool_or(~fit).alias("charted"))
+    """Per activity, the sizes of the intersection, differences and union of its two sets of times.
+
+    Device times are whole seconds, so only such chart times can match. Both are packed into bitmaps
+    of 64 seconds before the shuffle, and the null time has a bitmap of its own.
+    """
+    time = F.col("timestamp")
+    second = epoch_seconds(time)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(second % 64).cast("int"))
+
+    def packed(samples: DataFrame, side: str) -> DataFrame:
+        whole = F.when(time != from_epoch_seconds(second), 0).otherwise(bit)
+        return samples.select("activity_id", F.shiftright(second, 6).alias("word"), whole.alias(side))
+
+    words = (
+        union_relaxed([packed(fit_records, "fit"), packed(metrics, "chart")])
+        .groupBy("activity_id", "word")
+        .agg(
+            F.count("fit").alias("fit"),
+            F.count("chart").alias("chart"),
+            F.bit_count(F.bit_or("fit").bitwiseAND(F.bit_or("chart"))).alias("shared"),
+        )
     )
-    return moments.groupBy("activity_id").agg(
-        F.count_if(fit & charted).alias("in_both"),
-        F.count_if(~charted).alias("only_fit"),
-        F.count_if(~fit).alias("only_metrics"),
-        F.count("*").alias("in_either"),
+    fit, chart, shared = map(total, ("fit", "chart", "shared"))
+    return words.groupBy("activity_id").agg(
+        shared.alias("in_both"),
+        (fit - shared).alias("only_fit"),
+        (chart - shared).alias("only_metrics"),
+        (fit + chart - shared).alias("in_either"),
     )
 
 
+def unified_samples(fit_records: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Both sample tables as one, under the chart's column names, with each row's ``source``."""
+    device = fit_records.withColumnsRenamed(_CHART_NAMES).withColumn("source", F.lit("device"))
+    shared = [name for name in device.columns if name in metrics.columns]
+    return union_relaxed([device, metrics.select(*shared, F.lit("chart").alias("source"))])
+
+
 def with_sport(per_activity: DataFrame, activities: DataFrame, *more: str) -> DataFrame:
     """Add ``activity_type`` to figures already reduced per activity; null if it is unknown."""
     sports = activities.select("activity_id", "activity_type", *more)

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.json_values import json_kind, members
 from stridelake.operators.dedup import keep_first, keep_last
 from stridelake.operators.ordered import ChunkedOrder, following, previous, sum_before
 from stridelake.operators.shape import union_relaxed
+from stridelake.plans.ingest import attach_documents, attach_recordings, requested_keys
 from stridelake.plans.merging import compare_records, day_changes
 from stridelake.plans.transforms import STORED_ORDER
 from stridelake.plans.validation import accepted, check_feed, check_responses
-from stridelake.schemas import ACCOUNT_DAY, DETAILS, RAW_KEY, RECORDINGS, SUMMARIES
+from stridelake.schemas import DETAILS, RAW_KEY, RECORDINGS, SUMMARIES
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.recordings import describe_members
 from stridelake.sources.scratch import materialize
@@ -42,6 +43,35 @@ def distinct_listings(feed: DataFrame) -> DataFrame:
     return check_feed(feed.groupBy(*feed.columns).agg(F.count("*").alias("deliveries")))
 
 
+def distinct_responses(responses: DataFrame) -> DataFrame:
+    """Each detail response once, with its ``reject_reason`` and number of ``deliveries``."""
+    verdicts = check_responses(responses).groupBy("response_id", "activity_id", "reject_reason")
+    return verdicts.agg(F.count("*").alias("deliveries"))
+
+
+def listing_delays(feed: DataFrame) -> DataFrame:
+    """How many days after their local day activities were first listed, with a running share.
+
+    The share tells how far back ``since`` must reach for an ingest to catch late uploads.
+    """
+    first_seen = accepted(check_feed(feed)).groupBy(*RAW_KEY).agg(F.min("fetched_at").alias("at"))
+    delays = first_seen.groupBy(F.datediff(F.to_date("at"), "day").alias("delay_days")).agg(
+        F.count("*").alias("activity_count")
+    )
+    # There is one row per length of delay, so the calendar bounds these windows.
+    count = F.sum("activity_count")
+    share = count.over(Window.orderBy("delay_days")) / count.over(Window.partitionBy())
+    return delays.withColumn("share_listed", share)
+
+
+def attached_payloads(logs: ServiceLogs) -> DataFrame:
+    """For each listed key, the response and the download that an ingest would take for it."""
+    keys = requested_keys(accepted(check_feed(logs.feed)))
+    answered = attach_documents(keys, logs.responses).select(*RAW_KEY, F.col("seq").alias("answer"))
+    fetched = attach_recordings(answered, logs.downloads).select(*RAW_KEY, "answer", "seq")
+    return fetched.toDF(*RAW_KEY, "response_id", "download_id")
+
+
 def changed_days(feed: DataFrame, summaries: DataFrame) -> DataFrame:
     """A dry run of landing a feed on stored summaries: what would change on each account day."""
     listings = materialize(accepted(check_feed(feed)).select(*RAW_KEY, "seq", "digest"))

@@ -117,8 +117,7 @@ def land_details(lake: Lake, listings: DataFrame, responses: DataFrame, run: str
 
     Without a usable response the request is reported, and a stored document stays.
     """
-    answers = accepted(check_responses(responses)).withColumnRenamed("response_id", "seq")
-    requested = attach_payloads(_requests(listings), keep_last(answers, ["activity_id"], ["seq"]))
+    requested = attach_documents(requested_keys(listings), responses)
     with Scratch(lake.spark, "details") as scratch:
         digest = value_digest(F.parse_json("payload"))
         documents = scratch.materialize(requested.withColumn("digest", digest))
@@ -135,11 +134,9 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     """
     table = lake.raw(RECORDINGS)
     stored = table.read(table.partitions_of(listings))
-    missing = _requests(listings).join(stored, RAW_KEY, "left_anti")
-    answers = downloads.where(F.col("content").isNotNull()).withColumnRenamed("download_id", "seq")
-    earliest = keep_first(answers, ["activity_id"], ["seq"])
+    missing = requested_keys(listings).join(stored, RAW_KEY, "left_anti")
     with Scratch(lake.spark, "recordings") as scratch:
-        fetched = scratch.materialize(attach_payloads(missing, earliest))
+        fetched = scratch.materialize(attach_recordings(missing, downloads))
         lake.quarantine("recording_requests", _unanswered(fetched, "no_download"), run)
         new = fetched.where(F.col("seq").isNotNull()).withColumn("digest", F.sha2("content", 256))
         count = table.append(with_raw_path(new, RECORDINGS))
@@ -147,13 +144,21 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     return count
 
 
-def attach_payloads(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give each requested key its activity's one answer. Unanswered keys have a null ``seq``."""
-    return requests.join(answers, "activity_id", "left")
+def requested_keys(listings: DataFrame) -> DataFrame:
+    """The accounts, days and ids for which listings ask for a document and a recording."""
+    return listings.select(*RAW_KEY).distinct()
 
 
-def _requests(listings: DataFrame) -> DataFrame:
-    return listings.select(*RAW_KEY).distinct()
+def attach_documents(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each key its activity's latest usable response, whose id is ``seq``; null if none."""
+    answers = accepted(check_responses(responses)).withColumnRenamed("response_id", "seq")
+    return keys.join(keep_last(answers, ["activity_id"], ["seq"]), "activity_id", "left")
+
+
+def attach_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Give each key its activity's first download with content, whose id is ``seq``; null if none."""
+    answers = downloads.where(F.col("content").isNotNull()).withColumnRenamed("download_id", "seq")
+    return keys.join(keep_first(answers, ["activity_id"], ["seq"]), "activity_id", "left")
 
 
 def _unanswered(requests: DataFrame, reason: str) -> DataFrame:

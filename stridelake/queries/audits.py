@@ -25,6 +25,21 @@ def validate_activities(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("seq", "account_id", "activity_id", "day", "reject_reason", "deliveries")
 
 
+def validate_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on each distinct detail response."""
+    return audits.distinct_responses(load(spark, folder, "detail_responses"))
+
+
+def listing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late activities are first listed, to choose how far back an ingest should look."""
+    return audits.listing_delays(load(spark, folder, "activity_feed"))
+
+
+def attach_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The response and the download that belong to each listed activity."""
+    return audits.attached_payloads(load_logs(spark, folder))
+
+
 def changed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Which stored days the feed would change, and how."""
     feed = load(spark, folder, "activity_feed")

@@ -24,6 +24,12 @@ def sample_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.sample_key_overlap(load(spark, folder, "fit_records"), metrics)
 
 
+def unified_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Device and chart samples as one table, for work that can use either."""
+    metrics = load(spark, folder, "activity_metrics")
+    return inventory.unified_samples(load(spark, folder, "fit_records"), metrics)
+
+
 def metric_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which chart metrics each sport records, and in what range."""
     metrics = load(spark, folder, "activity_metrics")

@@ -5,6 +5,7 @@ import pytest
 
 from stridelake.lake import Lake
 from stridelake.session import build_session
+from tests.odd_dataset import write_odd_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -29,3 +32,16 @@ def data_dir():
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_dataset(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sf0.01", "odd rows"])
+def folder(request, data_dir, odd_folder):
+    """A dataset of ordinary rows, and then one of odd rows."""
+    return odd_folder if request.param == "odd rows" else str(data_dir / request.param)

@@ -20,6 +20,5 @@ def find_query(name):
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_statement(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
+def test_query_matches_its_statement(spark, folder, name):
     assert_matches_sql(find_query(name)(spark, folder), STATEMENTS[name], folder)
