@@ -5,6 +5,7 @@ and swaps partitions in only once all tasks have succeeded. A failed job leaves
 The swap is one rename per partition, not a transaction, and a table has one writer at a time.
 """
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -113,7 +114,12 @@ class MonthTable:
             F.count("*").alias("rows"),
             F.collect_set(F.concat_ws("/", *self.levels)).alias("partitions"),
         )
-        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer = (
+            observed.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            # Under the default number, a commit would publish what a killed append left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        )
         with session_defaults(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(*self.levels).parquet(self.path)
         figures = written.get

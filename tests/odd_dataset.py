@@ -61,6 +61,9 @@ def _feed():
         first,
         summary(1, "2025-02-28T23:59:59", distance=7, duration=" 7"),
         summary(2, "2025-1-5", activityName=5, distance=True),
+        summary(1, "2025-03-02 00:00:00", activityType={"typeKey": "running"}),
+        summary(2, "2025-03-02 00:00:00"),
+        summary(2, "2025-1-5", distance=[1]),
         summary(3, "2025-03-01 25:00:00", distance="1e3", duration=12.5),
         summary(3, "2024-12-31 23:59:59", distance=None),
         summary(4, "2025-01-06 08:00:00"),
@@ -211,6 +214,7 @@ def _activities(chance):
             start_time_utc=start if chance.random() > 0.05 else None,
             duration_sec=chance.choice([None, -0.5, 0.0, 299.2, 300.0, 3000.0, 3600.0, 90_000.7]),
             distance_m=chance.choice([None, 0.0, 10_000.0, 10_000.0, chance.uniform(1, 30_000)]),
+            calories=chance.choice([None, 0.0, 1.0, 500.0]),
             avg_hr=chance.choice([None, 0.0, 130.0, 150.0]),
             start_lat=lat and lat - chance.choice([0, chance.uniform(0, 0.02)]),
             start_lon=lon,
