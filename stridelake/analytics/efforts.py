@@ -35,7 +35,7 @@ def recording_segments(timeline: Timeline, moving_mps: float = 0.5) -> DataFrame
 
 
 def kilometre_splits(timeline: Timeline, split_m: int = 1000) -> DataFrame:
-    """Time, distance, pace and heart rate per kilometre. An odometer that restarts loses nothing."""
+    """Time, distance, pace and heart rate per kilometre. Progress never goes back."""
     distance = F.col("distance")
     scanned = IN_TIME.scan(timeline.having("distance").chunked(), reached=max_before(distance))
     progress = F.greatest(distance, "reached")

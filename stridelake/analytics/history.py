@@ -1,6 +1,6 @@
 """Each account's activities in the order in which they happened.
 
-An account may be a whole club, so its history is scanned in chunks of one UTC day.
+An account may be a whole club, so its history is scanned in chunks.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros
 from stridelake.operators.ordered import ChunkedOrder, following, max_before
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _START_ORDER = ["start_time_utc", "activity_id"]
 
@@ -20,9 +20,10 @@ def personal_records(activities: DataFrame) -> DataFrame:
     """The activities that beat an account's longest distance in their sport, and what beat them."""
     columns = ["activity_id", "account_id", "activity_type", "start_time_utc", "distance_m"]
     distance = F.col("distance_m")
-    efforts = activities.where(F.col("activity_type").isNotNull() & (distance > 0))
+    efforts = _started(activities).where(F.col("activity_type").isNotNull() & (distance > 0))
     by_sport = ChunkedOrder(["account_id", "activity_type"], _START_ORDER)
-    compared = by_sport.scan(_by_day(efforts.select(*columns)), previous_best_m=max_before(distance))
+    chunked = by_sport.in_even_chunks(efforts.select(*columns))
+    compared = by_sport.scan(chunked, previous_best_m=max_before(distance))
     records = materialize(compared.where(distance > F.coalesce("previous_best_m", F.lit(0))))
     return by_sport.scan(records, beaten_by=following("activity_id")).drop("chunk")
 
@@ -30,12 +31,12 @@ def personal_records(activities: DataFrame) -> DataFrame:
 def overlapping_activities(activities: DataFrame) -> DataFrame:
     """Groups of an account's activities that overlap in time; the longest of each is primary."""
     start, duration = F.col("start"), F.col("duration_sec")
-    timed = activities.where(duration > 0).select("account_id", *_START_ORDER, duration)
-    spans = _by_day(timed).withColumn("start", epoch_micros(F.col("start_time_utc")))
+    timed = _started(activities).where(duration > 0).select("account_id", *_START_ORDER, duration)
+    spans = timed.withColumn("start", epoch_micros(F.col("start_time_utc")))
     end = start + F.ceil(F.least(duration, F.lit(_FOREVER_SEC))) * MICROS_PER_SECOND
 
     by_start = ChunkedOrder(["account_id"], _START_ORDER)
-    swept = materialize(by_start.scan(spans, busy_until=max_before(end)))
+    swept = materialize(by_start.scan(by_start.in_even_chunks(spans), busy_until=max_before(end)))
     opening = F.when(F.col("busy_until").isNull() | (start >= F.col("busy_until")), start)
     grouped = materialize(
         by_start.scan(swept, opened=max_before(opening)).select(
@@ -84,6 +85,5 @@ def speed_trend(activities: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def _by_day(activities: DataFrame) -> DataFrame:
-    started = activities.where(F.col("start_time_utc").isNotNull())
-    return started.withColumn("chunk", F.to_date("start_time_utc"))
+def _started(activities: DataFrame) -> DataFrame:
+    return activities.where(F.col("start_time_utc").isNotNull())

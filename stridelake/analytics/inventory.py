@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.numbers import positive, total
 from stridelake.functions.times import epoch_seconds, from_epoch_seconds
 from stridelake.operators.shape import union_relaxed
-from stridelake.schemas import METRICS, SAMPLE_KEY
+from stridelake.schemas import METRICS
 
 # Device columns, and the chart columns that measure the same thing in the same unit.
 _CHART_NAMES = {
@@ -82,11 +82,12 @@ def sample_key_overlap(fit_records: DataFrame, metrics: DataFrame) -> DataFrame:
     """
     time = F.col("timestamp")
     second = epoch_seconds(time)
+    word = F.shiftright(second, 6).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(second % 64).cast("int"))
 
     def packed(samples: DataFrame, side: str) -> DataFrame:
         whole = F.when(time != from_epoch_seconds(second), 0).otherwise(bit)
-        return samples.select("activity_id", F.shiftright(second, 6).alias("word"), whole.alias(side))
+        return samples.select("activity_id", word, whole.alias(side))
 
     words = (
         union_relaxed([packed(fit_records, "fit"), packed(metrics, "chart")])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.timeline import IN_TIME, Timeline
 from stridelake.operators.ordered import Aggregate, previous
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 # What a relative change in each signal says about effort. For the same change in effort, heart
 # rate moves about half as much as speed, and power about twice as much.
@@ -28,7 +28,8 @@ def workout_phases(
     steps = _rated_steps(timeline, step_sec).withColumn("easy", effort < 0)
     swings = _merge_alike(steps)
     lasted = (F.col("end_time") - F.col("start_time")).cast("long")
-    phases = _merge_alike(swings.withColumn("easy", (effort <= -contrast) & (lasted >= min_easy_sec)))
+    is_rest = (effort <= -contrast) & (lasted >= min_easy_sec)
+    phases = _merge_alike(swings.withColumn("easy", is_rest))
     name = (
         F.when(~easy, "work")
         .when(F.col("run_no") == 1, "warm_up")

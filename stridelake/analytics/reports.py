@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import divide_whole, positive
 from stridelake.operators.quantiles import exact_quantiles
+from stridelake.scratch import materialize
 
 _WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -82,8 +83,9 @@ def longest_activities(activities: DataFrame, limit: int = 10, offset: int = 0)
 def longer_than_type_mean(activities: DataFrame, margin_m: float = 0.001) -> DataFrame:
     """Activities whose distance exceeds the mean of their sport by more than a rounding error."""
     means = activities.groupBy("activity_type").agg(F.avg("distance_m").alias("type_mean_m"))
+    # Written out, the means have a known size, and if it is small no activity is shuffled.
     return (
-        activities.join(means, "activity_type")
+        activities.join(materialize(means), "activity_type")
         .where(F.col("distance_m") - F.col("type_mean_m") > margin_m)
         .select("activity_id", "activity_type", "distance_m", "type_mean_m")
     )

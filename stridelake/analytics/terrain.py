@@ -10,16 +10,16 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stridelake.analytics.timeline import Timeline
+from stridelake.analytics.timeline import IN_TIME, Timeline
 from stridelake.functions.numbers import nearest_whole
 from stridelake.functions.times import from_epoch_seconds
 from stridelake.operators.blocks import apply_to_blocks
 from stridelake.schemas import LONG, TEXT, struct_of
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _DM_PER_M = 10
 _CHUNK = ["activity_id", "chunk"]
@@ -30,7 +30,11 @@ _CLIMBS = struct_of(start=LONG, end=LONG, sample_count=LONG, gain=LONG)
 
 
 def elevation_gain(timeline: Timeline, noise_m: int = 3) -> DataFrame:
-    """Each recording's ascent and descent, counting only moves of ``noise_m`` from the last mark."""
+    """Each recording's ascent and descent, ignoring noise.
+
+    A mark starts at the first altitude. Whenever a sample lies ``noise_m`` or more from it, the
+    whole difference counts and the mark moves there.
+    """
     noise = noise_m * _DM_PER_M
     chunks = apply_to_blocks(
         _heights(timeline), _CHUNK, "second", partial(_mark_outcomes, noise), _OUTCOMES
@@ -80,10 +84,7 @@ def detect_climbs(timeline: Timeline, min_gain_m: int = 20, dip_m: int = 10) ->
             (F.max("height") - F.min("height")).alias("gain"),
         )
     )
-    earlier_chunks = (
-        Window.partitionBy("activity_id").orderBy("chunk").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    skipped = F.coalesce(F.sum("samples").over(earlier_chunks), F.lit(0))
+    skipped = F.zeroifnull(F.sum("samples").over(IN_TIME.earlier_chunks()))
     edges = turns.where(F.col("part") != "inner").select(
         "activity_id", "second", "height", "part", (F.col("index") + skipped).alias("index")
     )

@@ -4,7 +4,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.analytics.timeline import IN_TIME, Timeline
@@ -13,7 +13,7 @@ from stridelake.functions.numbers import total
 from stridelake.operators.blocks import map_block_batches
 from stridelake.operators.ordered import following, previous
 from stridelake.schemas import SAMPLE_KEY
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _POSITION = ["position_lat", "position_lon"]
 
@@ -65,13 +65,10 @@ def simplify_tracks(
     both ends of each piece, and the tolerance holds all the same.
     """
     points = timeline.having(*_POSITION).chunked()
-    earlier = (
-        Window.partitionBy("activity_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
     later_pieces = materialize(
         points.groupBy("activity_id", "chunk")
         .count()
-        .withColumn("piece", F.floor(F.sum("count").over(earlier) / piece_points))
+        .withColumn("piece", F.floor(F.sum("count").over(IN_TIME.earlier_chunks()) / piece_points))
         .where(F.col("piece") > 0)
     )
     pieces = points.join(later_pieces, ["activity_id", "chunk"], "left").select(
@@ -88,7 +85,7 @@ def _distance_to(side: str) -> Column:
 
 
 def _thin(tolerance: float, tracks: pa.Table, bounds: np.ndarray) -> pa.Table:
-    """Split all segments of all tracks at once, each at its farthest point, until none is too far."""
+    """Split all segments of all tracks at once, each at its farthest point, until all are near."""
     points = tracks["position_lon"].to_numpy() + 1j * tracks["position_lat"].to_numpy()
     kept = np.union1d(bounds[:-1], bounds[1:] - 1)
     pending = np.delete(np.arange(len(points)), kept)

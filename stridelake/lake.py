@@ -14,10 +14,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.filesystem import qualified
 from stridelake.schemas import RAW_TABLES, SAMPLE_KEY, TYPED_TABLES
-from stridelake.sources.filesystem import qualified
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import DayTable, MonthTable
-from stridelake.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 

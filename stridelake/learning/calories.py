@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.numbers import clamp, positive
 from stridelake.learning.fitting import Predictions, fit_linear, ramps, split_off_training
 from stridelake.operators.quantiles import exact_quantiles
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _HEART_RATE_KNOTS = (60, 90, 110, 130, 150, 190)
 _SPEED_KNOTS = (0.3, 0.9, 1.6, 2.5, 4.0, 7.0, 12.0)

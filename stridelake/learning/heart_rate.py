@@ -15,7 +15,7 @@ from stridelake.learning.fitting import (
     split_off_training,
 )
 from stridelake.schemas import SAMPLE_KEY
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _SIGNALS = ("speed", "cadence", "power")
 _POSSIBLE_BPM = (30.0, 230.0)

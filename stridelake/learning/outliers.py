@@ -61,8 +61,8 @@ def flag_unusual_activities(
 
 def _norms(figures: DataFrame, keys: list[str], prefix: str, min_history: int) -> DataFrame:
     def quartiles(name: str) -> Column:
-        enough = F.count(name) >= min_history
-        return F.when(enough, F.percentile_approx(name, [0.25, 0.5, 0.75])).alias(f"{prefix}_{name}")
+        estimates = F.percentile_approx(name, [0.25, 0.5, 0.75])
+        return F.when(F.count(name) >= min_history, estimates).alias(f"{prefix}_{name}")
 
     return figures.groupBy(*keys).agg(*map(quartiles, _FIGURES))
 

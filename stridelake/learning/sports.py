@@ -14,7 +14,7 @@ from stridelake.learning.fitting import (
     in_fixed_order,
     split_off_training,
 )
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 # Every feature is at least 0 when it is known, so a tree can split the unknown ones off.
 _UNKNOWN = -1.0

@@ -8,7 +8,7 @@ from stridelake.learning.fitting import SEED, as_vector, in_fixed_order
 from stridelake.operators.neighbours import nearest_neighbours
 from stridelake.operators.shape import empty_frame
 from stridelake.schemas import INT, LONG, struct_of
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 # Heart rate is first because it has the most ties, and cuts on later axes can even those out.
 _FIGURES = ("avg_hr", "distance_m", "duration_sec")

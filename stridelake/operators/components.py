@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.shape import empty_frame
 from stridelake.schemas import LONG, struct_of
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _LEADERS = struct_of(node=LONG, leader=LONG)
 _BATCHES_IN_MEMORY = 200

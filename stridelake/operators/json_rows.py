@@ -15,7 +15,7 @@ _STRICT = {
 
 
 def parse_objects(rows: DataFrame, schema: DataType = JSON) -> DataFrame:
-    """Add ``record``: the object in ``payload`` read against ``schema``, or null if there is none."""
+    """Add ``record``: the object in ``payload`` read against ``schema``; null if there is none."""
     payload = F.col("payload")
     return _parse(rows, F.when(payload.rlike(r"\A\s*\{"), payload), schema, into="record")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.blocks import apply_to_blocks
 from stridelake.operators.dedup import top_ranked
 from stridelake.schemas import DOUBLE, INT, LONG, struct_of
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _QUANTILES = 256
 _PASSES_OVER_AXES = 3
@@ -47,7 +47,8 @@ def _search_blocks(
     points: DataFrame, axes: Sequence[str], count: int, block_rows: int
 ) -> DataFrame:
     def search(rows: DataFrame) -> DataFrame:
-        return apply_to_blocks(rows, ["block"], "id", partial(_nearest, count), _RESULT).drop("block")
+        found = apply_to_blocks(rows, ["block"], "id", partial(_nearest, count), _RESULT)
+        return found.drop("block")
 
     placed, cuts = _cut_into_blocks(points, axes, block_rows)
     at_home = search(_in_role(placed, seeks=True, resides=True))
@@ -62,7 +63,8 @@ def _search_blocks(
         visitors = _descend(visitors, axis, bounds, F.coalesce("radius", F.lit(math.inf)))
     visitors = _in_role(visitors.where(is_away).select(*placed.columns), seeks=True, resides=False)
     elsewhere = search(visitors.union(_in_role(placed, seeks=False, resides=True)))
-    return top_ranked(at_home.union(elsewhere), ["id"], ["separation", "neighbour_id"], count, "place")
+    nearest_first = ["separation", "neighbour_id"]
+    return top_ranked(at_home.union(elsewhere), ["id"], nearest_first, count, "place")
 
 
 def _in_role(points: DataFrame, seeks: bool, resides: bool) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 Aggregate = Callable[[Column], Column]
 
@@ -108,10 +108,24 @@ class ChunkedOrder:
     order: Sequence[str]
     chunk: str = "chunk"
 
+    def in_even_chunks(self, rows: DataFrame) -> DataFrame:
+        """Add the chunk column where the order itself puts no bound on a range's rows.
+
+        Chunks are Spark's range partitions, which are even however the rows crowd together. Their
+        bounds come from a random sample, so the result is written down to keep them fixed.
+        """
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranged.withColumn(self.chunk, F.spark_partition_id()))
+
     def within_chunk(self) -> WindowSpec:
         """The window over one chunk. After a scan it needs no further shuffle."""
         return Window.partitionBy(*self.keys, self.chunk).orderBy(*self.order)
 
+    def earlier_chunks(self) -> WindowSpec:
+        """The window over a key's earlier chunks, for rows that are already chunk summaries."""
+        by_chunk = Window.partitionBy(*self.keys).orderBy(self.chunk)
+        return by_chunk.rangeBetween(Window.unboundedPreceding, -1)
+
     def scan(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add a column per carry, exactly as a window over each whole key would compute it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.components import label_groups
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _AXES = ("x", "y", "z")
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.ordered import ChunkedOrder, sum_after, sum_before
 
-_CHUNKS_PER_E_FOLD = 256
-
 
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
@@ -17,13 +15,13 @@ def exact_quantiles(
 
     A quantile lies at ``fraction * (count - 1)`` in the sorted values, between two neighbours if
     need be. Spark's ``percentile`` holds all distinct values of a group in one buffer; here they
-    are counted, then ranked in narrow bands of magnitude.
+    are counted, then ranked chunk by chunk.
     """
     number, copies = F.col(value), F.col("count")
     counted = rows.where(number.isNotNull()).groupBy(*keys, value).count()
-    banded = counted.withColumn("chunk", F.floor(F.asinh(number) * _CHUNKS_PER_E_FOLD))
-    ranked = ChunkedOrder(keys, [value]).scan(
-        banded, below=sum_before(copies), above=sum_after(copies)
+    by_value = ChunkedOrder(keys, [value])
+    ranked = by_value.scan(
+        by_value.in_even_chunks(counted), below=sum_before(copies), above=sum_after(copies)
     )
     last_rank = F.col("below") + copies + F.col("above") - 1
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components, label_groups
 from stridelake.operators.ordered import ChunkedOrder, sum_before
-from stridelake.sources.scratch import materialize
+from stridelake.scratch import materialize
 
 _SHARD_BITS = 16
 _ROWS_PER_WINDOW = 10_000
@@ -99,7 +99,7 @@ class SetIndex:
         )
 
     def _sharing_a_prefix_item(self) -> DataFrame:
-        """Candidates with ``a`` the smaller set. An item with many holders is shared among tasks."""
+        """Candidates with ``a`` the smaller set. Items with many holders are salted."""
         above, below = self.threshold.as_integer_ratio()
         # Against sets of at least its own size, a set needs a shorter prefix still.
         is_early = F.col("remaining") * (above + below) >= F.col("size") * 2 * above
@@ -184,13 +184,9 @@ def _find_twins(shards: DataFrame, min_size: int) -> DataFrame:
 def _prefixes(shards: DataFrame, threshold: Fraction) -> DataFrame:
     items = shards.select("id", "size", F.explode("items").alias("item"))
     holders = items.groupBy("item").agg(F.count("*").alias("holders"))
-    # Rarity counts in steps, each with 64 slots by hash, so that a huge set is ranked in parts.
-    rarity = F.floor(F.log2("holders") * 4) * 64 + F.pmod(F.xxhash64("item"), F.lit(64))
-    chunk = F.when(F.col("size") > _ROWS_PER_WINDOW, rarity).otherwise(0)
-    ordered = items.join(holders, "item").withColumns({"rarity": rarity, "chunk": chunk})
-    ranked = ChunkedOrder(["id"], ["rarity", "item"]).scan(
-        materialize(ordered), rarer=sum_before(F.lit(1))
-    )
+    by_rarity = ChunkedOrder(["id"], ["holders", "item"])
+    chunked = by_rarity.in_even_chunks(items.join(holders, "item"))
+    ranked = by_rarity.scan(chunked, rarer=sum_before(F.lit(1)))
     remaining = F.col("size") - F.col("rarer")
     in_prefix = remaining * threshold.denominator >= F.col("size") * threshold.numerator
     return ranked.where(in_prefix & (F.col("holders") > 1)).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.json_values import json_kind, members
-from stridelake.operators.dedup import keep_first, keep_last
+from stridelake.operators.dedup import keep_last
 from stridelake.operators.ordered import ChunkedOrder, following, previous, sum_before
 from stridelake.operators.shape import union_relaxed
 from stridelake.plans.ingest import attach_documents, attach_recordings, requested_keys
@@ -14,9 +14,9 @@ from stridelake.plans.merging import compare_records, day_changes
 from stridelake.plans.transforms import STORED_ORDER
 from stridelake.plans.validation import accepted, check_feed, check_responses
 from stridelake.schemas import DETAILS, RAW_KEY, RECORDINGS, SUMMARIES
+from stridelake.scratch import materialize
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.recordings import describe_members
-from stridelake.sources.scratch import materialize
 
 _VALUE_KINDS = ("array", "boolean", "number", "object", "string")
 
@@ -33,8 +33,9 @@ def file_manifest(files: Mapping[str, DataFrame]) -> DataFrame:
         )
         for category, rows in files.items()
     )
-    by_path = ChunkedOrder(["account_id", "category"], ["path"], chunk="day")
-    ranked = by_path.scan(materialize(listed), file_rank=sum_before(F.lit(1)))
+    by_path = ChunkedOrder(["account_id", "category"], ["path"])
+    chunked = by_path.in_even_chunks(materialize(listed))
+    ranked = by_path.scan(chunked, file_rank=sum_before(F.lit(1))).drop("chunk")
     return ranked.withColumn("file_rank", F.col("file_rank") + 1)
 
 
@@ -82,7 +83,7 @@ def changed_days(feed: DataFrame, summaries: DataFrame) -> DataFrame:
 def missing_payloads(logs: ServiceLogs, stored: Mapping[str, DataFrame]) -> DataFrame:
     """The backfill list: known activities whose document or recording is not stored on their day.
 
-    ``stored`` has the raw records of each category. ``available`` tells whether the logs could
+    ``stored`` has the keys held in each category. ``available`` tells whether the logs could
     fill the gap.
     """
     category = F.col("category")
@@ -116,7 +117,7 @@ def missing_payloads(logs: ServiceLogs, stored: Mapping[str, DataFrame]) -> Data
 
 
 def archive_members(downloads: DataFrame) -> DataFrame:
-    """What each distinct download holds. Repeats are dropped after unpacking, when they are small."""
+    """What each distinct download holds. Repeats are dropped once their content is gone."""
     return describe_members(downloads.select("download_id", "activity_id", "content")).distinct()
 
 
@@ -184,7 +185,7 @@ def superseded_records(records: DataFrame) -> DataFrame:
     )
 
 
-def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame:
+def summary_history(feed: DataFrame) -> DataFrame:
     """Each activity's versions, as overlapping syncs revealed them, with the fields that changed.
 
     A version starts whenever a listing differs from the one before, also by going back to an
@@ -194,10 +195,9 @@ def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame
     listings = accepted(check_feed(feed)).select(
         "activity_id", "seq", "fetched_at", F.map_entries(fields).alias("fields")
     )
-    chunk = F.floor(F.col("seq") / seqs_per_chunk)
-    distinct = materialize(keep_first(listings, ["seq"], ["seq"]).withColumn("chunk", chunk))
-
     by_seq = ChunkedOrder(["activity_id"], ["seq"])
+    distinct = by_seq.in_even_chunks(listings.dropDuplicates(["seq"]))
+
     now, before = F.col("fields"), F.col("before")
     changed = F.when(now != before, _changed_keys(now, before)).otherwise(F.array())
     versions = by_seq.collapse_runs(
@@ -205,8 +205,9 @@ def summary_history(feed: DataFrame, seqs_per_chunk: int = 100_000) -> DataFrame
         starts=~now.eqNullSafe(before),
         opening=(F.min, F.struct("seq", "fetched_at", changed.alias("changed_fields"))),
         listings=(F.sum, F.lit(1)),
+        chunk=(F.min, F.col("chunk")),
     ).select("*", "opening.*")
-    closed = by_seq.scan(versions.withColumn("chunk", chunk), valid_to=following("fetched_at"))
+    closed = by_seq.scan(versions, valid_to=following("fetched_at"))
     return closed.select(
         "activity_id",
         F.col("run_no").cast("int").alias("version_no"),

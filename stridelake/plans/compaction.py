@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.json_values import value_digest
+from stridelake.filesystem import exists, touch
+from stridelake.functions.json_values import as_integer, value_digest
 from stridelake.functions.paths import id_from_path
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.json_rows import explode_json_arrays
 from stridelake.operators.shape import union_relaxed
 from stridelake.plans.validation import record_id
-from stridelake.schemas import CATEGORIES, RAW_KEY, RECORDINGS
-from stridelake.sources.filesystem import exists, touch
+from stridelake.schemas import ACCOUNT_DAY, CATEGORIES, ID_JSON, RAW_KEY, RECORDINGS
 from stridelake.sources.tree import has_tree, list_tree, read_files
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,14 @@ def file_records(files: DataFrame, category: str) -> DataFrame:
     )
 
 
+def file_keys(files: DataFrame, category: str) -> DataFrame:
+    """Just the account, day and id of each record in raw files, which needs far less parsing."""
+    if category == RECORDINGS:
+        return file_records(files, category).select(*RAW_KEY)
+    records = explode_json_arrays(files, ID_JSON)
+    return records.select(*ACCOUNT_DAY, as_integer(F.col("record.activityId")).alias("activity_id"))
+
+
 def store_files(lake: Lake, category: str, files: DataFrame) -> int:
     """Append the records of raw files to their raw table, and return their number."""
     count = lake.raw(category).append(file_records(files, category))

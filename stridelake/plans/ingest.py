@@ -29,9 +29,9 @@ from stridelake.schemas import (
     SUMMARIES,
     struct_of,
 )
+from stridelake.scratch import Scratch
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.partitioned import MonthTable
-from stridelake.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -156,7 +156,7 @@ def attach_documents(keys: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def attach_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Give each key its activity's first download with content, whose id is ``seq``; null if none."""
+    """Give each key its activity's first successful download, whose id is ``seq``; null if none."""
     answers = downloads.where(F.col("content").isNotNull()).withColumnRenamed("download_id", "seq")
     return keys.join(keep_first(answers, ["activity_id"], ["seq"]), "activity_id", "left")
 

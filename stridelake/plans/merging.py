@@ -14,8 +14,8 @@ from stridelake.functions.paths import raw_path
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.shape import conform
 from stridelake.schemas import ACCOUNT_DAY, RAW_KEY
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import DayTable
-from stridelake.sources.scratch import Scratch
 
 _OUTCOMES = ("inserted", "updated", "unchanged")
 

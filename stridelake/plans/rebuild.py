@@ -15,8 +15,8 @@ from stridelake import schemas
 from stridelake.lake import Lake
 from stridelake.plans import transforms
 from stridelake.plans.compaction import file_records, lives_in_files
+from stridelake.scratch import Scratch, materialize
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.scratch import Scratch, materialize
 from stridelake.sources.tree import list_tree, read_files
 
 logger = logging.getLogger(__name__)

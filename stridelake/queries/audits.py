@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.lake import Lake
 from stridelake.plans import audits, transforms
-from stridelake.plans.compaction import file_records
+from stridelake.plans.compaction import file_keys, file_records
 from stridelake.plans.validation import rejected
 from stridelake.schemas import CATEGORIES, DESCRIPTORS_JSON, DETAILS, RECORDINGS, SUMMARIES
+from stridelake.scratch import materialize
 from stridelake.sources.datasets import load, load_files, load_logs
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.scratch import materialize
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def changed_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Known activities whose detail document or recording is not stored yet."""
-    stored = {name: _records(spark, folder, name) for name in CATEGORIES}
+    stored = {name: file_keys(load_files(spark, folder, name), name) for name in CATEGORIES}
     return audits.missing_payloads(load_logs(spark, folder), stored)
 
 

@@ -23,8 +23,8 @@ from stridelake.schemas import (
     TEXT,
     struct_of,
 )
+from stridelake.scratch import materialize
 from stridelake.sources.datasets import load, load_logs
-from stridelake.sources.scratch import materialize
 
 
 def describe_summaries(summaries: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def ingest_range(
 
 
 def ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the whole feed twice, and count from the stored state what each run added or replaced."""
+    """Land the whole feed twice, and count from the stored state what each run changed."""
     lake, logs = lake_with_raw_tables(spark, folder), load_logs(spark, folder)
     states = [materialize(stored_keys(lake))]
     for _ in range(2):

@@ -10,7 +10,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.sources.filesystem import hadoop_path
+from stridelake.filesystem import hadoop_path
 
 
 def _shared_folder(spark: SparkSession) -> str:

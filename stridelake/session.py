@@ -1,4 +1,4 @@
-"""Session set-up. The library works with any session; these helpers are for its own entry points."""
+"""Session set-up. The library assumes no setting, and works with any session it is given."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

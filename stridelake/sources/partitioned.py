@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.filesystem import glob
 from stridelake.operators.shape import conform, empty_frame
 from stridelake.session import session_defaults
-from stridelake.sources.filesystem import glob
 
 # The values in one partition's folder names, such as ("2025", "01").
 Partition = tuple[str, ...]

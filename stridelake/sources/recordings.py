@@ -1,4 +1,4 @@
-"""Unpack and decode binary recordings on the executors. A bad file yields a reason, not an error."""
+"""Unpack and decode recordings on the executors. A bad file yields a reason, not an error."""
 
 import hashlib
 import io
@@ -179,9 +179,8 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _to_batch(files: pa.RecordBatch, slices: list[_Slice]) -> pa.RecordBatch:
     indexes, reasons, counts, firsts, parts = zip(*slices)
     filled = [part for part in parts if len(part)]
-    fields = [
-        np.concatenate([np.empty(0, np.int64), *(part[name] for part in filled)]) for name in MISSING
-    ]
+    no_values = np.empty(0, np.int64)
+    fields = [np.concatenate([no_values, *(part[name] for part in filled)]) for name in MISSING]
     offsets = pa.array(np.cumsum([0, *map(len, parts)]), pa.int32())
     columns = [
         *files.select(_FILE.names).take(list(indexes)).columns,

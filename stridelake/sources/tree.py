@@ -17,9 +17,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.filesystem import exists, qualified
 from stridelake.functions.paths import ENDINGS, account_from_path, day_from_path
 from stridelake.schemas import RECORDINGS
-from stridelake.sources.filesystem import exists, qualified
 
 _PATHS_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20

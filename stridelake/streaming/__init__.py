@@ -1,5 +1,5 @@
 """Jobs that keep tables current from streams.
 
 Devices upload weeks late, so no job has a watermark and no row is dropped for lateness. A result
-depends only on which rows have arrived: not on their order, on repeats, on batch cuts or on restarts.
+depends only on which rows have arrived, not on their order, on batch cuts or on restarts.
 """

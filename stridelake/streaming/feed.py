@@ -9,8 +9,8 @@ from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros, year_mon
 from stridelake.lake import Lake
 from stridelake.plans.validation import accepted, check_feed, check_responses
 from stridelake.schemas import ACCOUNT_DAY, DATE, DOUBLE, INT, LONG, TIME, struct_of
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import MonthTable
-from stridelake.sources.scratch import Scratch
 from stridelake.streaming.job import StreamJob
 from stridelake.streaming.sinks import ChangeLog
 

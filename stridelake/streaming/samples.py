@@ -14,6 +14,9 @@ from stridelake.streaming.sinks import ChangeLog
 
 _CHUNK = ["activity_id", "chunk"]
 
+# To keep the state small, a reading is one number: its second, then a byte of heart rate.
+_BPM_BITS = 8
+
 
 class SampleWindows(StreamJob):
     """Sensor figures over sliding windows of sample time. A late sample updates its windows."""
@@ -74,8 +77,9 @@ class HeartRateEpisodes(StreamJob):
         self.chunks = ChangeLog(lake.spark, f"{self.folder}/chunks", chunk)
 
     def transform(self, samples: DataFrame) -> DataFrame:
-        readings = F.collect_set(F.struct("second", "heart_rate")).alias("readings")
-        return Timeline(samples, self.chunk_sec).chunked().groupBy(*_CHUNK).agg(readings)
+        reading = F.shiftleft("second", _BPM_BITS) + F.zeroifnull("heart_rate")
+        chunks = Timeline(samples, self.chunk_sec).chunked().groupBy(*_CHUNK)
+        return chunks.agg(F.collect_set(reading).alias("readings"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         in_time, second, is_high = IN_TIME.within_chunk(), F.col("second"), F.col("is_high")
@@ -94,8 +98,10 @@ class HeartRateEpisodes(StreamJob):
             F.bool_or("is_tail").alias("is_tail"),
         )
         chunks = (
-            batch.select(*_CHUNK, F.inline("readings"))
-            .withColumn("is_high", F.zeroifnull("heart_rate") >= self.min_bpm)
+            batch.select(*_CHUNK, F.explode("readings").alias("reading"))
+            .withColumn("second", F.shiftright("reading", _BPM_BITS))
+            .withColumn("heart_rate", F.pmod("reading", F.lit(2**_BPM_BITS)))
+            .withColumn("is_high", F.col("heart_rate") >= self.min_bpm)
             .withColumns(marks)
             .withColumn("run_no", F.count_if("opens").over(in_time))
             .where(is_high)

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.filesystem import exists
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.shape import conform, empty_frame
 from stridelake.schemas import LONG, struct_of
-from stridelake.sources.filesystem import exists
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import MonthTable, Partition
-from stridelake.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)

@@ -13,15 +13,15 @@ from stridelake.plans.merging import with_raw_path
 from stridelake.plans.transforms import STORED_ORDER, parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.schemas import INT, LONG, RAW_KEY, SAMPLE_KEY, TEXT, struct_of
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import MonthTable
 from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
-from stridelake.sources.scratch import Scratch
 from stridelake.streaming.job import StreamJob
 from stridelake.streaming.sinks import ChangeLog, replace_keys, upsert_latest
 
 
 class SummaryLanding(StreamJob):
-    """Upsert a feed into the lake's raw summaries. The highest ``seq`` wins, whenever it arrives."""
+    """Upsert a feed into the raw summaries. The highest ``seq`` wins, whenever it arrives."""
 
     name = "summary_landing"
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from stridelake.lake import Lake
-from stridelake.session import build_session
+from stridelake.session import build_session, session_defaults
 from tests.odd_dataset import write_odd_dataset
 
 
@@ -24,6 +24,13 @@ def spark():
     return session
 
 
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

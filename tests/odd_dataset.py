@@ -126,12 +126,11 @@ def _summary_files():
         distance="12.5",
         duration=7,
     )
-    odd_times = [
-        summary(30 + at, start, activityType={"typeKey": at})
-        for at, start in enumerate(["2025-01-05T08:00:00", "2025-01-05 24:00:00", "2025-1-5 8:00:00"])
-    ]
+    starts = ["2025-01-05T08:00:00", "2025-01-05 24:00:00", "2025-1-5 8:00:00"]
+    odd_times = [summary(30 + at, t, activityType={"typeKey": at}) for at, t in enumerate(starts)]
+    untidy = [summary(1, calories=3), {"a": 1}, full, summary(7.0)]
     return [
-        raw_file("activities", "2025-01-05", [summary(1, calories=3), {"a": 1}, full, summary(7.0)]),
+        raw_file("activities", "2025-01-05", untidy),
         raw_file("activities", "2025-01-06", [summary(4, "2025-01-06 08:00:00")]),
         raw_file("activities", "2025-02-01", [summary(4, distance=None), summary(11), summary(11)]),
         raw_file("activities", "2025-02-02", []),

@@ -49,7 +49,9 @@ def member_of(content):
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         names = [name for name in archive.namelist() if name.lower().endswith(".fit")]
-        return ("extracted", names[0], archive.read(names[0])) if names else ("no_member", None, None)
+        if not names:
+            return "no_member", None, None
+        return "extracted", names[0], archive.read(names[0])
     except (zipfile.BadZipFile, zlib.error):
         return "bad_archive", None, None
 

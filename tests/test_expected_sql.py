@@ -22,3 +22,10 @@ def find_query(name):
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_its_statement(spark, folder, name):
     assert_matches_sql(find_query(name)(spark, folder), STATEMENTS[name], folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["file_manifest", "overlapping_activities", "personal_records", "summary_history"]
+)
+def test_a_history_may_be_cut_anywhere(spark, odd_folder, many_tasks, name):
+    assert_matches_sql(find_query(name)(spark, odd_folder), STATEMENTS[name], odd_folder)

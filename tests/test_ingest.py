@@ -109,9 +109,10 @@ def test_a_run_that_fails_half_way_is_completed_by_the_next(spark, lake):
 
 
 def test_leftovers_of_a_killed_write_never_become_data(lake):
+    table = local_path(lake.raw(RECORDINGS).path)
     # Made-up remains of tasks that finished in an application that then died.
     for staging in (".spark-staging-1", "_temporary/0/task_202501050000_0001_m_000000"):
-        folder = local_path(lake.raw(RECORDINGS).path) / staging / "year=2025/month=01/day=2025-01-05"
+        folder = table / staging / "year=2025/month=01/day=2025-01-05"
         folder.mkdir(parents=True)
         (folder / "part-00000.parquet").write_bytes(b"PAR1 cut off")
     assert land(lake, RECORDINGS, [summary(1)], [], [download(1, 1, b"bytes")]) == 1

@@ -85,6 +85,13 @@ def test_a_chunked_scan_equals_a_window_over_the_whole_key(series, width):
     assert_rows(scanned.drop("chunk"), rows_of(expected))
 
 
+def test_even_chunks_split_a_crowded_key_in_order(spark, many_tasks):
+    rows = spark.range(8000).withColumns({"key": F.col("id") < 7000, "day": F.lit(1)})
+    chunked = ordered.ChunkedOrder(["key"], ["day", "id"]).in_even_chunks(rows)
+    chunks = chunked.sort("key", "id").toPandas().chunk
+    assert chunks.is_monotonic_increasing and chunks.value_counts().max() < 2000
+
+
 def test_runs_are_numbered_and_totalled_across_chunks(series):
     starts = F.lag("at").over(whole_key()).isNull() | F.col("value").eqNullSafe(0)
     marked = series.withColumns({"starts": starts, "chunk": F.floor(F.col("at") / 7)})
@@ -98,7 +105,8 @@ def test_runs_are_numbered_and_totalled_across_chunks(series):
 @pytest.mark.parametrize("reach", [20, -3])
 def test_margins_complete_the_windows_at_chunk_edges(series, reach):
     def totals(rows, window):
-        return rows.withColumn("total", F.sum("value").over(window.rangeBetween(*sorted([-reach, 0]))))
+        within_reach = window.rangeBetween(*sorted([-reach, 0]))
+        return rows.withColumn("total", F.sum("value").over(within_reach))
 
     chunked = ordered.with_margins(series, "at", 7, reach)
     summed = totals(chunked, ordered.ChunkedOrder(["key"], ["at"]).within_chunk())
@@ -124,7 +132,7 @@ def test_joining_across_owners_skips_a_crowd_of_one_owner(spark):
     assert join_across_owners(*sides, ["cell"], "owner_a", "owner_b").count() == 199_999
 
 
-def test_exact_quantiles_interpolate_and_count_ties(spark):
+def test_exact_quantiles_interpolate_and_count_ties(spark, many_tasks):
     chance = random.Random(2)
     groups = {
         "mixed": [chance.choice([0.0, 5.0, chance.uniform(-1e6, 1e6)]) for _ in range(500)],
@@ -177,7 +185,9 @@ def test_nearby_points_link_exactly_also_between_crowds(spark):
         places += crowd(scope, 0) + crowd(scope, 13.2) + facing * 70
     points = [(at, *place) for at, place in enumerate(places)]
     edges = [
-        (a[0], b[0]) for a, b in combinations(points, 2) if a[1] == b[1] and math.dist(a[2:], b[2:]) <= 10
+        (a[0], b[0])
+        for a, b in combinations(points, 2)
+        if a[1] == b[1] and math.dist(a[2:], b[2:]) <= 10
     ]
     rows = frame(spark, "id long, scope long, x double, y double, z double", points)
     found = link_nearby_points(rows, "scope", "id", hop=10).drop("scope")
@@ -205,7 +215,8 @@ def test_nearest_neighbours_are_exact_across_blocks_ties_and_copies(spark):
     chance = random.Random(6)
     places = [("big", chance.randrange(4) / 9, chance.gauss(0, 1) ** 3) for _ in range(900)]
     places += [("big", 0.0, 0.0)] * 40 + [("pair", 0.0, 0.0), ("pair", 3.0, 4.0), ("one", 0.0, 0.0)]
-    rows = frame(spark, "id long, g string, x double, y double", [(i, *p) for i, p in enumerate(places)])
+    points = [(at, *place) for at, place in enumerate(places)]
+    rows = frame(spark, "id long, g string, x double, y double", points)
     found = nearest_neighbours(rows, ["g"], ["x", "y"], count=3, block_rows=25)
 
     def apart(a, b):

@@ -36,8 +36,9 @@ def test_one_month_is_read_from_its_partition_alone(spark, odd_folder, plan_of):
         (schemas.DETAILS, schemas.DETAIL_JSON, transforms.typed_metrics),
     ],
 )
-def test_json_is_parsed_once_and_shuffled_once(spark, odd_folder, plan_of, category, schema, transform):
-    plan = plan_of(transform(transforms.parse_files(load_files(spark, odd_folder, category), schema)))
+def test_json_is_parsed_and_shuffled_once(spark, odd_folder, plan_of, category, schema, transform):
+    files = load_files(spark, odd_folder, category)
+    plan = plan_of(transform(transforms.parse_files(files, schema)))
     assert plan.count("from_json(") == plan.count("hashpartitioning(") == 1
     assert "row_number(), 1, Partial" in plan
     assert not re.search("Python|InArrow|InPandas", plan)

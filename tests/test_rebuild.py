@@ -30,7 +30,8 @@ def test_a_hidden_copy_returns_when_the_later_file_is_deleted(lake):
 
     later.unlink()
     rebuild(lake, ["activities"])
-    assert (rows_of(table.read(), "distance_m"), table.partitions()) == ([(5000,)], {("2025", "01")})
+    assert rows_of(table.read(), "distance_m") == [(5000,)]
+    assert table.partitions() == {("2025", "01")}
     earlier.unlink()
     assert (rebuild(lake, ["activities"]), data_files(table)) == ({"activities": 0}, {})
 

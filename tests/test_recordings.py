@@ -10,7 +10,7 @@ from stridelake.queries import audits, expected_sql, rebuilds, streams
 from stridelake.sources.recordings import decode_recordings, decoded_samples
 from tests import plain
 from tests.builders import frame, recording
-from tests.compare import assert_rows, duckdb_over, rows_of
+from tests.compare import assert_rows, duckdb_over
 
 
 def checked_files(folder):
@@ -52,7 +52,8 @@ def test_rebuilt_fit_records(spark, folder):
 
 def test_quarantined_files(spark, folder):
     expected = [file for file, _, _ in checked_files(folder) if file[2]]
-    assert {file[2] for file in expected} == {"bad_name", "bad_archive", "no_member", "bad_recording"}
+    reasons = {file[2] for file in expected}
+    assert reasons == {"bad_name", "bad_archive", "no_member", "bad_recording"}
     assert_rows(audits.quarantine_fit_files(spark, folder), expected)
 
 
@@ -106,7 +107,8 @@ def with_current_metrics(folder):
     connection, statements = duckdb_over(folder), expected_sql()
     connection.execute(f"""
         CREATE TABLE current AS
-        SELECT activity_id, max(response_id) AS response_id, arg_max(payload, response_id) AS payload
+        SELECT activity_id, max(response_id) AS response_id,
+               arg_max(payload, response_id) AS payload
         FROM ({statements["validate_responses"]})
         JOIN detail_responses USING (response_id, activity_id)
         WHERE reject_reason IS NULL GROUP BY activity_id;
@@ -133,8 +135,20 @@ def test_whole_path_stops_at_a_listed_measure_that_is_no_number(spark, odd_folde
         rebuilds.feed_to_sql(spark, odd_folder)
 
 
-def test_whole_path_from_logs_to_sql(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+@pytest.fixture
+def numeric_folder(folder, tmp_path):
+    """The dataset without the listings whose distance or duration must fail a rebuild."""
+    connection = duckdb_over(folder)
+    for name in ("detail_responses", "fit_downloads", "summary_files", "detail_files"):
+        connection.table(name).write_parquet(str(tmp_path / f"{name}.parquet"))
+    not_a_number = """regexp_matches(payload, '"(distance|duration)": (true|" |[[])')"""
+    feed = connection.table("activity_feed").filter(f"{not_a_number} IS NOT TRUE")
+    feed.write_parquet(str(tmp_path / "activity_feed.parquet"))
+    return str(tmp_path)
+
+
+def test_whole_path_from_logs_to_sql(spark, numeric_folder):
+    folder = numeric_folder
     activities = with_current_metrics(folder).sql(f"""
         SELECT summary ->> '$.activityType.typeKey', (summary ->> 'distance')::DOUBLE,
                (SELECT count(*) FROM metrics WHERE activity_id = id),
@@ -163,4 +177,4 @@ def test_a_long_recording_keeps_its_order_across_slices(spark):
     schema = "path string, account_id long, activity_id long, content binary"
     decoded = decode_recordings(frame(spark, schema, [("1.zip", 1, 1, recording(*rates))]))
     assert decoded.count() == 3
-    assert sorted(rows_of(decoded_samples(decoded), "position", "heart_rate")) == [*enumerate(rates)]
+    assert_rows(decoded_samples(decoded).select("position", "heart_rate"), enumerate(rates))

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.schemas import DATE, INT, LONG, struct_of
+from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import DayTable, MonthTable
-from stridelake.sources.scratch import Scratch
 from stridelake.sources.tree import list_tree, read_files, write_tree
 from tests.builders import data_files, frame, local_path
 from tests.compare import assert_rows
@@ -56,7 +56,8 @@ def test_a_failed_write_changes_nothing(table):
 
 def test_replacing_partitions_leaves_the_others_alone(spark, table):
     others = {name: time for name, time in data_files(table).items() if "year=202" not in name}
-    table.replace_partitions(frame(spark, MONTHLY, [(9, 2025, 1)]), [("2025", "01"), ("2026", "12")])
+    months = [("2025", "01"), ("2026", "12")]
+    table.replace_partitions(frame(spark, MONTHLY, [(9, 2025, 1)]), months)
     assert_rows(table.read(), [(9, 2025, 1), ROWS[3]])
     assert others.items() < data_files(table).items()
 
@@ -91,8 +92,9 @@ def test_no_file_is_written_outside_its_tree(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
+    named = spark.conf.get("spark.checkpoint.dir", None)
     with Scratch(spark, "test") as scratch:
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = named or spark.sparkContext.getCheckpointDir()
         assert local_path(scratch.path).parent == local_path(shared)
         assert scratch.materialize(spark.range(3)).count() == 3
     assert not local_path(scratch.path).exists()

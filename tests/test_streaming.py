@@ -65,7 +65,8 @@ def test_a_late_listing_with_a_lower_seq_does_not_win(spark, lake):
     job = SummaryLanding(lake)
     deliver(job, frame(spark, schemas.FEED, [listing(5, summary(1)), listing(6, summary(2))]))
     late = [listing(4, summary(1, name="stale")), listing(7, summary(2)), listing(8, "[]")]
-    deliver(job, frame(spark, schemas.FEED, late + [listing(3, summary(1, "2025-1-9"))]), fail_once=True)
+    moved = listing(3, summary(1, "2025-1-9"))
+    deliver(job, frame(spark, schemas.FEED, [*late, moved]), fail_once=True)
     assert rows_of(job.result(), "activity_id", "seq") == [(1, 3), (1, 5), (2, 7)]
     assert rows_of(lake.quarantined("listings"), "seq", "reject_reason") == [(8, "bad_json")]
 
@@ -94,7 +95,10 @@ def test_recordings_win_by_path_and_not_by_arrival(spark, lake):
 
 def test_a_newer_document_replaces_all_samples_in_any_month(spark, lake):
     def responses(*answers):
-        rows = [response(no, id, document(id, TIME_AND_RATE, *samples)) for no, id, samples in answers]
+        rows = [
+            response(response_id, activity_id, document(activity_id, TIME_AND_RATE, *samples))
+            for response_id, activity_id, samples in answers
+        ]
         return frame(spark, schemas.RESPONSES, [*rows, response(99, 1, {})])
 
     job = LiveActivityMetrics(lake)

@@ -100,9 +100,11 @@ def assert_thinned(folder, thinned):
     position = "if(position_lon + position_lat IS NULL, NULL, [position_lon, position_lat])"
     for activity_id, times, points in series_of(folder, position):
         indexes = [at for at, time in enumerate(times) if kept[activity_id].get(time) == points[at]]
-        assert (indexes[0], indexes[-1], len(indexes)) == (0, len(times) - 1, len(kept[activity_id]))
+        assert len(indexes) == len(kept[activity_id])
+        assert (indexes[0], indexes[-1]) == (0, len(times) - 1)
         for a, b in pairwise(indexes):
-            assert max(plain.distance_to_segment(p, points[a], points[b]) for p in points[a:b]) <= 1e-4
+            for point in points[a:b]:
+                assert plain.distance_to_segment(point, points[a], points[b]) <= 1e-4
         budget += plain.douglas_peucker_count(points, 1e-4)
     assert sum(map(len, kept.values())) <= 1.5 * budget
 
