@@ -42,12 +42,17 @@ def distance_rollup(activities: DataFrame) -> DataFrame:
     levels = ["activity_type", "year", "month"]
     sums = [F.sum(name).alias(name) for name in ("distance_m", "duration_sec")]
     per_account = activities.groupBy(*levels, "account_id").agg(F.count("*").alias("rows"), *sums)
-    totals = per_account.rollup(*levels).agg(
-        F.bit_count(F.grouping_id()).alias("rollup_level"),
-        F.sum("rows").alias("activity_count"),
+    figures = [
+        F.zeroifnull(F.sum("rows")).alias("activity_count"),
         F.count_distinct("account_id").alias("account_count"),
         *sums,
+    ]
+    subtotals = per_account.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
+        F.bit_count(F.grouping_id()).alias("rollup_level"), *figures
     )
+    # Unlike a grouping set, a plain aggregate has a row even if the table has none.
+    overall = per_account.agg(F.lit(len(levels)).alias("rollup_level"), *figures)
+    totals = subtotals.unionByName(overall, allowMissingColumns=True)
     return totals.select("rollup_level", *totals.drop("rollup_level").columns)
 
 

@@ -21,7 +21,7 @@ _SIGNALS = ("speed", "cadence", "power")
 _POSSIBLE_BPM = (30.0, 230.0)
 
 # Samples are averaged over steps of this length, which smooths them and leaves far fewer rows.
-_STEP_SEC = 15
+_STEP_SEC = 30
 
 # The heart follows a change of effort with a delay of about this long.
 _RESPONSE_SEC = 60

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros
+from stridelake.functions.times import epoch_seconds
 from stridelake.operators.ordered import ChunkedOrder, latest_before
 
 
@@ -24,17 +24,13 @@ def asof_join(
     Both sides are merged into one sequence, so the work is linear in their size.
     """
     attached = [name for name in right.columns if name not in keys]
-    # Doubling leaves room to put a left row just behind a right row of the same time.
-    before_all = F.lit(-(2**63))
-    probes = left.withColumn("_at", F.coalesce(epoch_micros(F.col(left_time)) * 2 + 1, before_all))
-    targets = right.dropna(subset=[*keys, right_time])
-    merged = probes.unionByName(
-        targets.withColumn("_at", epoch_micros(F.col(right_time)) * 2), allowMissingColumns=True
-    ).withColumn("_chunk", F.floor(F.col("_at") / (2 * chunk_sec * MICROS_PER_SECOND)))
-    is_target = F.col(right_time).isNotNull()
-    order = ChunkedOrder(keys, ["_at"], "_chunk")
-    matched = order.scan(merged, _match=latest_before(is_target, attached))
-    return matched.where(~is_target).select(*left.columns, "_match.*")
+    probes = left.withColumns({"_time": F.col(left_time), "_is_probe": F.lit(True)})
+    targets = right.withColumns({"_time": F.col(right_time), "_is_probe": F.lit(False)})
+    merged = probes.unionByName(targets.dropna(subset=[*keys, "_time"]), allowMissingColumns=True)
+    chunked = merged.withColumn("_chunk", F.floor(epoch_seconds(F.col("_time")) / chunk_sec))
+    in_time = ChunkedOrder(keys, ["_time", "_is_probe"], "_chunk")
+    matched = in_time.scan(chunked, _match=latest_before(~F.col("_is_probe"), attached, "_time"))
+    return matched.where("_is_probe").select(*left.columns, "_match.*")
 
 
 def join_across_owners(

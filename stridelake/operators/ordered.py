@@ -84,12 +84,15 @@ def sum_after(column: Column) -> Carry:
     return Carry(F.coalesce(column, F.lit(0)), lambda value, _: F.sum(value), look)
 
 
-def latest_before(condition: Column, names: Sequence[str]) -> Carry:
-    """A struct of columns from the latest earlier row that meets ``condition``; else null."""
+def latest_before(condition: Column, names: Sequence[str], by: str) -> Carry:
+    """A struct of columns from the latest earlier row that meets ``condition``; else null.
 
-    def reduce(value: Column, position: Column) -> Column:
-        # Field by field: aggregating the struct itself would make Spark sort its input.
-        met = F.when(value.isNotNull(), position)
+    ``by`` is one column that, among the rows that meet it, gives their order.
+    """
+
+    def reduce(value: Column, _: Column) -> Column:
+        # Field by field: aggregating any struct would make Spark sort its input.
+        met = F.when(value.isNotNull(), F.col(by))
         fields = [F.max_by(value[name], met).alias(name) for name in names]
         return F.when(F.count(met) > 0, F.struct(*fields))
 

@@ -24,17 +24,15 @@ def pivot_by_descriptor(documents: DataFrame, columns: Mapping[str, str]) -> Dat
         lambda entry, at: F.array_position(descriptors["index"], entry["index"]) == at + 1,
     )
     indexes = [
-        F.get("_indexes", (F.array_position("_keys", key) - 1).cast("int"))
-        .try_cast("int")
-        .alias(name)
+        f"try_cast(get(_indexes, int(array_position(_keys, {key!r})) - 1) AS int) AS `{name}`"
         for key, name in columns.items()
     ]
-    values = [F.get("_values", F.col(name)).alias(name) for name in columns.values()]
+    values = [f"get(_values, `{name}`) AS `{name}`" for name in columns.values()]
     return (
         documents.withColumn("descriptors", latest_first)
         .withColumn("descriptors", index_owners)
         .withColumns({"_keys": descriptors["key"], "_indexes": descriptors["index"]})
-        .select(*passed, *indexes, "samples")
-        .select(*passed, *columns.values(), F.posexplode("samples").alias("sample_no", "_values"))
-        .select(*passed, "sample_no", *values)
+        .selectExpr(*passed, *indexes, "samples")
+        .select("*", F.posexplode("samples").alias("sample_no", "_values"))
+        .selectExpr(*passed, "sample_no", *values)
     )

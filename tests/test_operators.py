@@ -71,7 +71,7 @@ def test_a_chunked_scan_equals_a_window_over_the_whole_key(series, width):
         highest=ordered.max_before(value),
         before=ordered.sum_before(value),
         after=ordered.sum_after(value),
-        latest=ordered.latest_before(F.col("at") % 9 == 0, ["at", "value"]),
+        latest=ordered.latest_before(F.col("at") % 9 == 0, ["at", "value"], by="at"),
     )
     expected = series.select(
         "*",
