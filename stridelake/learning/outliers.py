@@ -4,17 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import positive
+from stridelake.scratch import materialize
 
-# For each figure: what it suggests when it is far too low, and far too high, and the least spread
-# that is assumed, so that an account of very regular habits is not flagged for a trifle.
-_FIGURES = {
-    "duration": ("too_short", "left_running", 0.25),
-    "speed": ("too_slow", "too_fast", 0.10),
-    "heart_rate": ("heart_rate_too_low", "heart_rate_too_high", 0.05),
-}
+# The least spread assumed for each figure, so that very regular habits are not flagged for trifles.
+_MIN_SPREADS = {"duration": 0.25, "speed": 0.10, "heart_rate": 0.05}
 
-# Half of a normal distribution lies within this many standard deviations.
+# The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
+
 _MAX_BPM = 220
 
 # This share of impossible heart rates in a recording counts as one standard deviation.
@@ -24,7 +21,7 @@ _FAULTY_SHARE_STEP = 0.01
 def flag_unusual_activities(
     activities: DataFrame, fit_records: DataFrame, threshold: float = 4.0, min_history: int = 20
 ) -> DataFrame:
-    """Score every activity by its worst figure, and give a ``reason`` from ``threshold`` upward.
+    """Score every activity by its worst finding, and give a ``reason`` from ``threshold`` upward.
 
     Duration, speed and heart rate are compared on a log scale with the median and quartiles of the
     account's own activities of that sport, or of everybody's if it has fewer than ``min_history``.
@@ -41,13 +38,15 @@ def flag_unusual_activities(
     )
     own = ["account_id", "sport"]
     compared = (
-        figures.join(_norms(figures, own, "own", min_history), own)
-        .join(_norms(figures, ["sport"], "common", min_history), "sport")
+        figures.join(materialize(_norms(figures, ["sport"], "common", min_history)), "sport")
+        .join(_norms(figures, own, "own", min_history), own)
+        .withColumns({name: _deviation(name) for name in _MIN_SPREADS})
         .join(_faulty_shares(fit_records), "activity_id", "left")
     )
-    findings = [_finding(name) for name in _FIGURES]
-    fault = F.zeroifnull("faulty_share") / _FAULTY_SHARE_STEP
-    findings.append(F.struct(fault.alias("score"), F.lit("faulty_sensor").alias("reason")))
+    findings = [
+        F.struct(F.zeroifnull(score).alias("score"), F.lit(reason).alias("reason"))
+        for reason, score in _findings().items()
+    ]
     score = F.col("worst.score")
     return compared.withColumn("worst", F.greatest(*findings)).select(
         "activity_id",
@@ -59,24 +58,36 @@ def flag_unusual_activities(
     )
 
 
+def _findings() -> dict[str, Column]:
+    """Each reason's score, from the deviations of the figures."""
+    duration, speed, heart_rate = map(F.col, _MIN_SPREADS)
+    is_long = duration >= 2
+    return {
+        "left_running": F.when(is_long, F.greatest(duration, -speed)).otherwise(duration),
+        # People cut sessions short far more often than they overrun.
+        "too_short": -duration / 2,
+        "too_fast": speed,
+        "too_slow": F.when(~is_long, -speed),
+        "odd_heart_rate": F.abs(heart_rate),
+        "faulty_sensor": F.col("faulty_share") / _FAULTY_SHARE_STEP,
+    }
+
+
 def _norms(figures: DataFrame, keys: list[str], prefix: str, min_history: int) -> DataFrame:
     def quartiles(name: str) -> Column:
         estimates = F.percentile_approx(name, [0.25, 0.5, 0.75])
         return F.when(F.count(name) >= min_history, estimates).alias(f"{prefix}_{name}")
 
-    return figures.groupBy(*keys).agg(*map(quartiles, _FIGURES))
+    return figures.groupBy(*keys).agg(*map(quartiles, _MIN_SPREADS))
+
+
+def _deviation(name: str) -> Column:
+    quartiles = F.coalesce(f"own_{name}", f"common_{name}")
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_MIN_SPREADS[name]))
+    return (F.col(name) - quartiles[1]) / spread
 
 
 def _faulty_shares(fit_records: DataFrame) -> DataFrame:
     impossible = ~F.col("heart_rate").between(1, _MAX_BPM)
     share = F.avg(impossible.cast("double")).alias("faulty_share")
     return fit_records.groupBy("activity_id").agg(share)
-
-
-def _finding(name: str) -> Column:
-    too_low, too_high, min_spread = _FIGURES[name]
-    quartiles = F.coalesce(f"own_{name}", f"common_{name}")
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(min_spread))
-    deviation = (F.col(name) - quartiles[1]) / spread
-    reason = F.when(deviation < 0, too_low).otherwise(too_high)
-    return F.struct(F.zeroifnull(F.abs(deviation)).alias("score"), reason.alias("reason"))

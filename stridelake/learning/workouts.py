@@ -27,8 +27,8 @@ def comparable_workouts(activities: DataFrame, count: int = 5) -> DataFrame:
     return nearest_neighbours(points, group, _FIGURES, count).withColumnRenamed("id", "activity_id")
 
 
-def cluster_workouts(activities: DataFrame, clusters: int = 6, attempts: int = 3) -> DataFrame:
-    """Group activities by length, speed and heart rate, keeping the best of a few k-means runs."""
+def cluster_workouts(activities: DataFrame, clusters: int = 6) -> DataFrame:
+    """Group activities by length, speed and heart rate, each scaled to unit variance, by k-means."""
     features = [
         F.log("duration_sec"),
         F.log(F.col("distance_m") / F.col("duration_sec")),
@@ -42,14 +42,11 @@ def cluster_workouts(activities: DataFrame, clusters: int = 6, attempts: int = 3
     scaled = [(value - mean) / (spread or 1.0) for value, (mean, spread) in zip(features, scales)]
     points = measured.select("activity_id", as_vector(scaled).alias("features"))
 
-    examples = in_fixed_order(points, row_count)
-    models = [
-        KMeans(k=clusters, seed=SEED + attempt, maxIter=100, tol=0.01).fit(examples)
-        for attempt in range(attempts)
-    ]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    model = KMeans(k=clusters, seed=SEED, maxIter=100, tol=0.01).fit(
+        in_fixed_order(points, row_count)
+    )
     members = materialize(
-        best.transform(points).select("activity_id", F.col("prediction").alias("cluster_id"))
+        model.transform(points).select("activity_id", F.col("prediction").alias("cluster_id"))
     )
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return members.join(sizes, "cluster_id").select(*_CLUSTERED.names)
