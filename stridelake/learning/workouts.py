@@ -28,7 +28,7 @@ def comparable_workouts(activities: DataFrame, count: int = 5) -> DataFrame:
 
 
 def cluster_workouts(activities: DataFrame, clusters: int = 6) -> DataFrame:
-    """Group activities by length, speed and heart rate, each scaled to unit variance, by k-means."""
+    """Group activities by k-means on length, speed and heart rate, each scaled to variance 1."""
     features = [
         F.log("duration_sec"),
         F.log(F.col("distance_m") / F.col("duration_sec")),

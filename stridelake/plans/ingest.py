@@ -107,7 +107,8 @@ def select_date_range(feed: DataFrame, first: date, last: date) -> DataFrame:
 
 def land_summaries(lake: Lake, listings: DataFrame) -> MergeCounts:
     """Store the latest listing of each account, day and id in place of the whole stored summary."""
-    counts = merge_records(lake.raw(SUMMARIES), with_raw_path(listings, SUMMARIES))
+    records = with_raw_path(listings, SUMMARIES)
+    counts = merge_records(lake.raw(SUMMARIES), records, redelivered=True)
     logger.info("%s: %s", SUMMARIES, counts)
     return counts
 
@@ -121,7 +122,9 @@ def land_details(lake: Lake, listings: DataFrame, responses: DataFrame, run: str
     with Scratch(lake.spark, "details") as scratch:
         digest = value_digest(F.parse_json("payload"))
         documents = scratch.materialize(requested.withColumn("digest", digest))
-        lake.quarantine("detail_requests", _unanswered(documents, "no_usable_response"), run)
+        reason = F.lit("no_usable_response").alias("reason")
+        unanswered = documents.where(F.col("seq").isNull()).select(*RAW_KEY, reason)
+        lake.quarantine("detail_requests", unanswered, run)
         counts = merge_records(lake.raw(DETAILS), with_raw_path(documents, DETAILS))
     logger.info("%s: %s", DETAILS, counts)
     return counts
@@ -133,13 +136,15 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     A recording is written once: the table is only ever appended to.
     """
     table = lake.raw(RECORDINGS)
-    stored = table.read(table.partitions_of(listings))
-    missing = requested_keys(listings).join(stored, RAW_KEY, "left_anti")
-    with Scratch(lake.spark, "recordings") as scratch:
-        fetched = scratch.materialize(attach_recordings(missing, downloads))
-        lake.quarantine("recording_requests", _unanswered(fetched, "no_download"), run)
-        new = fetched.where(F.col("seq").isNotNull()).withColumn("digest", F.sha2("content", 256))
-        count = table.append(with_raw_path(new, RECORDINGS))
+    days = table.partitions_of(listings)
+
+    def missing() -> DataFrame:
+        return requested_keys(listings).join(table.read(days), RAW_KEY, "left_anti")
+
+    fetched = attach_recordings(missing(), downloads).where(F.col("seq").isNotNull())
+    records = with_raw_path(fetched, RECORDINGS).withColumn("digest", F.sha2("content", 256))
+    count = table.append(records)
+    lake.quarantine("recording_requests", missing().withColumn("reason", F.lit("no_download")), run)
     logger.info("%s: %d recordings added", RECORDINGS, count)
     return count
 
@@ -161,10 +166,6 @@ def attach_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
     return keys.join(keep_first(answers, ["activity_id"], ["seq"]), "activity_id", "left")
 
 
-def _unanswered(requests: DataFrame, reason: str) -> DataFrame:
-    return requests.where(F.col("seq").isNull()).select(*RAW_KEY, F.lit(reason).alias("reason"))
-
-
 def _as_date(value: date | str) -> date:
     try:
         return value if isinstance(value, date) else date.fromisoformat(value)

@@ -77,21 +77,30 @@ def day_changes(comparison: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(table: DayTable, incoming: DataFrame) -> MergeCounts:
+def merge_records(table: DayTable, incoming: DataFrame, redelivered: bool = False) -> MergeCounts:
     """Apply ``incoming``, as :func:`compare_records` describes it, to a raw table.
 
     Days are independent of each other: an activity that moved to another day stands on both.
+    Set ``redelivered`` if a row may come more than once, which costs a shuffle of the new records.
     """
     with Scratch(table.spark, "merge") as scratch:
         touched = table.read(table.partitions_of(incoming))
         comparison = scratch.materialize(compare_records(incoming, touched))
+        needs_write = F.col("needs_write")
         figures = day_changes(comparison).agg(
-            *map(total, ("offered", *_OUTCOMES, "dropped")), F.count_if("needs_write")
+            table.partitions_where(needs_write),
+            *map(total, ("offered", *_OUTCOMES, "dropped")),
+            F.count_if(needs_write),
         )
-        counts = MergeCounts(*figures.first())
-        if counts.days_changed:
-            _rewrite_days(table, incoming, comparison.where(_is_edited()))
-        return counts
+        days, *counts = figures.first()
+        if days:
+            edits = comparison.where(_is_edited())
+            kept = _surviving(table.read(days), edits)
+            fresh = incoming.join(edits.where(_is_fresh()), [*RAW_KEY, "seq"], "left_semi")
+            if redelivered:
+                fresh = keep_last(fresh, RAW_KEY, ["seq"])
+            table.replace_partitions(kept.unionByName(conform(fresh, table.schema)), days)
+        return MergeCounts(*counts)
 
 
 def _is_fresh() -> Column:
@@ -102,16 +111,11 @@ def _is_edited() -> Column:
     return _is_fresh() | (F.col("dropped") > 0)
 
 
-def _rewrite_days(table: DayTable, incoming: DataFrame, edits: DataFrame) -> None:
-    days = table.partitions_of(edits)
+def _surviving(stored: DataFrame, edits: DataFrame) -> DataFrame:
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"edit.{name}")) for name in RAW_KEY]
     is_obsolete = (
         _is_fresh()
         | F.col("edit.activity_id").isNull()
         | (F.col("old.position") != F.col("edit.last_position"))
     )
-    old = table.read(days).alias("old")
-    kept = old.join(edits.alias("edit"), [*same_key, is_obsolete], "left_anti")
-    winners = incoming.join(edits.where(_is_fresh()), [*RAW_KEY, "seq"], "left_semi")
-    fresh = keep_last(conform(winners, table.schema), RAW_KEY, ["seq"])
-    table.replace_partitions(kept.unionByName(fresh), days)
+    return stored.alias("old").join(edits.alias("edit"), [*same_key, is_obsolete], "left_anti")

@@ -4,6 +4,8 @@ Records carry the ``path`` and ``position`` at which they are stored. Among copi
 order wins whole, even if it is the stale one, which makes every rebuild repeatable.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +19,7 @@ from stridelake.operators.pivot import pivot_by_descriptor
 from stridelake.operators.shape import conform, evaluate_once
 from stridelake.sources.recordings import decoded_samples
 
-STORED_ORDER = ["path", "position"]
+STORED_ORDER = ("path", "position")
 
 
 def parse_files(files: DataFrame, schema: StructType) -> DataFrame:
@@ -62,7 +64,7 @@ def typed_activities(summaries: DataFrame) -> DataFrame:
     return conform(latest.withColumns(year_month(F.col("start_time_local"))), schemas.ACTIVITIES)
 
 
-def typed_metrics(documents: DataFrame, order: list[str] = STORED_ORDER) -> DataFrame:
+def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """One row per activity and millisecond, from detail documents. Values are not rescaled."""
     descriptors = F.transform(
         "record.metricDescriptors",
@@ -81,14 +83,18 @@ def typed_metrics(documents: DataFrame, order: list[str] = STORED_ORDER) -> Data
 
 
 def typed_fit_records(decoded: DataFrame) -> DataFrame:
-    """One row per activity and second, from decoded recordings."""
-    latest = keep_last(decoded_samples(decoded), schemas.SAMPLE_KEY, STORED_ORDER)
-    return conform(latest, schemas.FIT_RECORDS)
+    """One row per activity and second, from decoded recordings.
+
+    Decoding leaves one sample per time and file, and an activity has at most one file per day, so
+    no key is hot. A single shuffle into the table's own order then serves the write as well.
+    """
+    place = ["year", "month", *schemas.SAMPLE_KEY]
+    ranged = decoded_samples(decoded).repartitionByRange(*place)
+    return conform(keep_last(ranged, place, ["path"]), schemas.FIT_RECORDS)
 
 
 def unknown_metric_keys(documents: DataFrame) -> DataFrame:
-    """Descriptor keys that have no column, with the number of each activity's documents that
-    name them. A new key usually means a new sensor."""
+    """Descriptor keys that have no column, as new sensors do, with the documents that name them."""
     known = F.lit(list(schemas.DESCRIPTOR_COLUMNS))
     unknown = F.array_except(F.col("record.metricDescriptors.key"), known)
     return (

@@ -24,9 +24,12 @@ Partition = tuple[str, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# A write's cost lies in its number of files as much as in its bytes, so a small write over many
-# partitions should not be folded into one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_SETTINGS = {
+    # Files cost time however small they are, so a write to many partitions should not be one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task of a large write meets only a few partitions, and then need not sort its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,12 @@ class MonthTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in. The calendar bounds their number."""
-        return {tuple(row) for row in rows.select(*self._folder_names()).distinct().collect()}
+        places = rows.select(*self._partition_columns()).distinct()
+        return set(places.select(*self._folder_names()).collect())
+
+    def partitions_where(self, condition: Column) -> Column:
+        """An aggregate that lists the partitions of the rows that meet a condition."""
+        return F.collect_set(F.when(condition, F.struct(*self._folder_names())))
 
     def belongs_in(self, partitions: Collection[Partition]) -> Column:
         """A filter for the rows that belong in one of ``partitions``."""
@@ -91,6 +99,9 @@ class MonthTable:
         names = [f"{level}={value}" for level, value in zip(self.levels, partition)]
         return "/".join([self.path, *names])
 
+    def _partition_columns(self) -> list[str]:
+        return [name for name in self.levels if name in self.schema.names]
+
     def _level_values(self) -> list[Column]:
         return [F.col("year"), F.lpad("month", 2, "0")]
 
@@ -101,13 +112,13 @@ class MonthTable:
         ]
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[Partition]]:
-        data = [name for name in self.schema.names if name not in self.levels]
-        placed = conform(rows, self.schema).select(*data, *self._folder_names())
+        spread, levels = conform(rows, self.schema), self._partition_columns()
         # Either way a large partition is shared among tasks and a small one makes few files.
         if self.sort_by:
-            placed = placed.orderBy(*self.levels, *self.sort_by)
+            spread = spread.orderBy(*levels, *self.sort_by)
         else:
-            placed = placed.hint("rebalance", *self.levels)
+            spread = spread.hint("rebalance", *levels)
+        placed = spread.select(*spread.drop(*levels).columns, *self._folder_names())
         written = Observation()
         observed = placed.observe(
             written,

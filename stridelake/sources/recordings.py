@@ -42,7 +42,6 @@ _FILE = struct_of(path=TEXT, account_id=LONG, activity_id=LONG, size_bytes=LONG)
 _SLICE = struct_of(
     reason=TEXT,
     message_counts=MapType(INT, LONG),
-    first_position=LONG,
     samples=ArrayType(struct_of(**dict.fromkeys(MISSING, LONG))),
 )
 _MEMBER = struct_of(status=TEXT, member_name=TEXT, size_bytes=LONG, sha256=TEXT)
@@ -60,7 +59,6 @@ class _Slice(NamedTuple):
     file_index: int
     reason: str | None
     message_counts: list[tuple[int, int]]
-    first_position: int
     samples: np.ndarray
 
 
@@ -90,8 +88,8 @@ def decode_recordings(files: DataFrame) -> DataFrame:
     """Decode files given as ``path``, ``account_id``, ``activity_id`` and ``content``.
 
     A bad file gives one row with its ``reason`` and nothing else, not even the samples before the
-    damage. A good one gives its raw ``samples`` in slices of bounded length, the first of which
-    has the file's ``message_counts``. See :func:`bad_files` and :func:`decoded_samples`.
+    damage. A good one gives its raw ``samples``, only the last for each time, in slices of bounded
+    length. The first slice has the file's ``message_counts``, in which repeated times do count.
     """
     sized = files.withColumn("size_bytes", F.octet_length("content").cast("long"))
     return sized.select(*_FILE.names, "content").mapInArrow(_decode, StructType([*_FILE, *_SLICE]))
@@ -104,17 +102,14 @@ def bad_files(decoded: DataFrame) -> DataFrame:
 
 
 def decoded_samples(decoded: DataFrame) -> DataFrame:
-    """One row per sample in real units, with its ``path`` and ``position`` in the recording."""
+    """One row per sample in real units, with the ``path`` of its recording."""
 
     def raw(name: str) -> Column:
         return F.nullif(F.col("sample")[name], F.lit(MISSING[name]))
 
-    exploded = decoded.select(
-        "path", "activity_id", "first_position", F.posexplode("samples").alias("offset", "sample")
-    )
+    exploded = decoded.select("path", "activity_id", F.explode("samples").alias("sample"))
     return exploded.select(
         "path",
-        (F.col("first_position") + F.col("offset")).alias("position"),
         "activity_id",
         from_epoch_seconds(raw("timestamp") + FIT_EPOCH_SECONDS).alias("timestamp"),
         raw("heart_rate").cast("int").alias("heart_rate"),
@@ -154,9 +149,11 @@ def _decode_file(
     if member.data is None:
         return member.status, *nothing
     try:
-        return None, *read_recording(member.data)
+        samples, counts = read_recording(member.data)
     except DamagedRecording:
         return "bad_recording", *nothing
+    _, from_end = np.unique(samples["timestamp"][::-1], return_index=True)
+    return None, samples[::-1][from_end], counts
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +164,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first in range(0, max(len(samples), 1), _SAMPLES_PER_SLICE):
                 counted = [] if first else list(counts.items())
                 part = samples[first : first + _SAMPLES_PER_SLICE]
-                slices.append(_Slice(index, reason, counted, first, part))
+                slices.append(_Slice(index, reason, counted, part))
                 held += len(part)
                 if held >= _SAMPLES_PER_BATCH:
                     yield _to_batch(batch, slices)
@@ -177,7 +174,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _to_batch(files: pa.RecordBatch, slices: list[_Slice]) -> pa.RecordBatch:
-    indexes, reasons, counts, firsts, parts = zip(*slices)
+    indexes, reasons, counts, parts = zip(*slices)
     filled = [part for part in parts if len(part)]
     no_values = np.empty(0, np.int64)
     fields = [np.concatenate([no_values, *(part[name] for part in filled)]) for name in MISSING]
@@ -186,7 +183,6 @@ def _to_batch(files: pa.RecordBatch, slices: list[_Slice]) -> pa.RecordBatch:
         *files.select(_FILE.names).take(list(indexes)).columns,
         pa.array(reasons, pa.string()),
         pa.array(counts, pa.map_(pa.int32(), pa.int64())),
-        pa.array(firsts, pa.int64()),
         pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, list(MISSING))),
     ]
     return pa.record_batch(columns, names=[*_FILE.names, *_SLICE.names])

@@ -10,7 +10,7 @@ from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.plans.compaction import file_records, take_over_files
 from stridelake.plans.merging import with_raw_path
-from stridelake.plans.transforms import STORED_ORDER, parse_payloads, typed_metrics
+from stridelake.plans.transforms import parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.schemas import INT, LONG, RAW_KEY, SAMPLE_KEY, TEXT, struct_of
 from stridelake.scratch import Scratch
@@ -46,14 +46,14 @@ class SummaryLanding(StreamJob):
 class LiveFitRecords(StreamJob):
     """Decode arriving recordings into a table that always equals a rebuild from those so far.
 
-    Each stored sample remembers its path and position, so a late file wins only where it should.
+    Each stored sample remembers the path of its file, so a late file wins only where it should.
     """
 
     name = "fit_records"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        schema = StructType([*schemas.FIT_RECORDS, *struct_of(path=TEXT, position=LONG)])
+        schema = StructType([*schemas.FIT_RECORDS, *struct_of(path=TEXT)])
         self.table = MonthTable(lake.spark, f"{self.folder}/table", schema, sort_by=SAMPLE_KEY)
 
     def transform(self, files: DataFrame) -> DataFrame:
@@ -64,10 +64,10 @@ class LiveFitRecords(StreamJob):
         with Scratch(self.lake.spark, self.name) as scratch:
             decoded = scratch.materialize(batch)
             self.lake.quarantine("recordings", bad_files(decoded), f"{self.name}_{batch_id}")
-            upsert_latest(self.table, decoded_samples(decoded), SAMPLE_KEY, STORED_ORDER)
+            upsert_latest(self.table, decoded_samples(decoded), SAMPLE_KEY, ["path"])
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(*STORED_ORDER)
+        return self.table.read().drop("path")
 
 
 class LiveActivityMetrics(StreamJob):

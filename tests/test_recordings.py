@@ -172,9 +172,11 @@ def test_whole_path_from_logs_to_sql(spark, numeric_folder):
     assert_rows(rebuilds.feed_to_sql(spark, folder), expected)
 
 
-def test_a_long_recording_keeps_its_order_across_slices(spark):
+def test_a_repeated_time_is_resolved_across_the_slices_of_a_long_recording(spark):
     rates = [second % 250 for second in range(9000)]
+    content = recording(*rates) + recording(255)
     schema = "path string, account_id long, activity_id long, content binary"
-    decoded = decode_recordings(frame(spark, schema, [("1.zip", 1, 1, recording(*rates))]))
+    decoded = decode_recordings(frame(spark, schema, [("1.zip", 1, 1, content)]))
     assert decoded.count() == 3
-    assert_rows(decoded_samples(decoded).select("position", "heart_rate"), enumerate(rates))
+    samples = decoded_samples(decoded).sort("timestamp").toArrow()
+    assert samples["heart_rate"].to_pylist() == [None, *rates[1:]]
