@@ -20,7 +20,7 @@ def predict_calories(activities: DataFrame) -> Predictions:
     """
     duration, calories = F.col("duration_sec"), F.col("calories")
     training, others = split_off_training(activities.where(duration > 0), calories > 0)
-    rate = F.log(calories / duration)
+    rate = F.log(F.try_divide(calories, duration))
     fractions = {"low": 0.02, "usual": 0.5, "high": 0.999}
     spread = exact_quantiles(training.select(rate.alias("rate")), [], "rate", fractions)
     low, usual, high = spread.select(*fractions).first()

@@ -7,6 +7,7 @@ The swap is one rename per partition, not a transaction, and a table has one wri
 
 import secrets
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -24,19 +25,15 @@ Partition = tuple[str, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-_WRITE_SETTINGS = {
-    # Files cost time however small they are, so a write to many partitions should not be one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # A task of a large write meets only a few partitions, and then need not sort its rows by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-}
+# Files cost time however small they are, so a write to many partitions should not be one task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
-class MonthTable:
-    """A table under ``year=YYYY/month=MM`` folders. Its schema has integer ``year`` and ``month``.
+class CalendarTable(ABC):
+    """A table whose folders start with ``year=YYYY/month=MM``.
 
-    With ``sort_by``, rows are written in that order within a month, which keeps an activity's
+    With ``sort_by``, rows are written in that order within a partition, which keeps an activity's
     samples together for compression, data skipping and map-side aggregation.
     """
 
@@ -45,7 +42,7 @@ class MonthTable:
     schema: StructType
     sort_by: Sequence[str] = ()
 
-    levels: ClassVar[tuple[str, ...]] = ("year", "month")
+    levels: ClassVar[tuple[str, ...]]
 
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
@@ -87,8 +84,8 @@ class MonthTable:
         ``rows`` may be computed from those same partitions. All others stay untouched.
         """
         count, written = self._write(rows, "overwrite")
-        for partition in set(partitions) - written:
-            self._overwrite_with_nothing(partition)
+        if emptied := set(partitions) - written:
+            self._overwrite_with_nothing(emptied)
         return count
 
     def replace(self, rows: DataFrame) -> int:
@@ -102,8 +99,9 @@ class MonthTable:
     def _partition_columns(self) -> list[str]:
         return [name for name in self.levels if name in self.schema.names]
 
+    @abstractmethod
     def _level_values(self) -> list[Column]:
-        return [F.col("year"), F.lpad("month", 2, "0")]
+        """A row's value for each level of folders."""
 
     def _folder_names(self) -> list[Column]:
         return [
@@ -136,23 +134,31 @@ class MonthTable:
         figures = written.get
         return figures["rows"], {tuple(name.split("/")) for name in figures["partitions"]}
 
-    def _overwrite_with_nothing(self, partition: Partition) -> None:
-        """Overwrite a partition by name, since a dynamic overwrite skips those without rows."""
+    def _overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
+        """Overwrite partitions by name, since a dynamic overwrite skips those without rows."""
         view = f"partitions_{uuid.uuid4().hex}"
         columns = ", ".join(f"{name} string" for name in ("unused", *self.levels))
         reader = self.spark.read.schema(columns).option("partitionOverwriteMode", "static")
         reader.parquet(self.path).createTempView(view)
         named = ", ".join(f"{level} = :{level}" for level in self.levels)
+        statement = f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT '' WHERE false"
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT '' WHERE false",
-                args=dict(zip(self.levels, partition)),
-            )
+            for partition in partitions:
+                self.spark.sql(statement, args=dict(zip(self.levels, partition)))
         finally:
             self.spark.catalog.dropTempView(view)
 
 
-class DayTable(MonthTable):
+class MonthTable(CalendarTable):
+    """A table partitioned by its integer columns ``year`` and ``month``, which may be null."""
+
+    levels = ("year", "month")
+
+    def _level_values(self) -> list[Column]:
+        return [F.col("year"), F.lpad("month", 2, "0")]
+
+
+class DayTable(CalendarTable):
     """A table under ``year=YYYY/month=MM/day=YYYY-MM-DD`` folders, by its date column ``day``."""
 
     levels = ("year", "month", "day")

@@ -12,7 +12,7 @@ from stridelake.operators.dedup import keep_last
 from stridelake.operators.shape import conform, empty_frame
 from stridelake.schemas import LONG, struct_of
 from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import MonthTable, Partition
+from stridelake.sources.partitioned import CalendarTable, Partition
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class ChangeLog:
 
 
 def upsert_latest(
-    table: MonthTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    table: CalendarTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> None:
     """Keep for each key the last row in ``order``, whether that is a stored or a new one.
 
@@ -57,7 +57,7 @@ def upsert_latest(
 
 
 def replace_keys(
-    table: MonthTable, keys: DataFrame, rows: DataFrame, within: Collection[Partition]
+    table: CalendarTable, keys: DataFrame, rows: DataFrame, within: Collection[Partition]
 ) -> None:
     """Put ``rows`` in the place of whatever the partitions ``within`` hold under ``keys``.
 

@@ -15,9 +15,10 @@ def spark():
         # A zone with daylight saving, so that any dependence on the session zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,7 +49,7 @@ def odd_folder(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sf0.01", "odd rows"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd rows"])
 def folder(request, data_dir, odd_folder):
     """A dataset of ordinary rows, and then one of odd rows."""
     return odd_folder if request.param == "odd rows" else str(data_dir / request.param)

@@ -1,6 +1,8 @@
 """Every query that has a plain SQL statement returns just what that statement does."""
 
 import pkgutil
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -19,9 +21,29 @@ def find_query(name):
     raise LookupError(name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, run side by side because each is too small to fill a machine."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    }
+    thread = threading.local()
+
+    def open_session():
+        thread.session = spark.newSession()
+
+    def compare(name):
+        assert_matches_sql(find_query(name)(thread.session, folder), STATEMENTS[name], folder)
+
+    with ThreadPoolExecutor(max_workers=5, initializer=open_session) as pool:
+        yield {name: pool.submit(compare, name) for name in sorted(selected, reverse=True)}
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_sql(find_query(name)(spark, folder), STATEMENTS[name], folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
