@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.analytics.inventory import with_sport
-from stridelake.analytics.timeline import CHUNK_SEC, IN_TIME, Timeline
+from stridelake.analytics.timeline import IN_TIME, Timeline
 from stridelake.functions.numbers import divide_whole, mean_parts, merged_mean, positive
 from stridelake.functions.times import epoch_micros, minute_start
 from stridelake.operators.joins import asof_join
@@ -149,15 +149,13 @@ def downsample_metrics(metrics: DataFrame) -> DataFrame:
     )
 
 
-def align_with_device(
-    metrics: DataFrame, fit_records: DataFrame, chunk_sec: int = CHUNK_SEC
-) -> DataFrame:
+def align_with_device(metrics: DataFrame, fit_records: DataFrame) -> DataFrame:
     """Each chart sample beside the latest device sample at or before it, and the lag between."""
     device = fit_records.select(
         "activity_id",
         *(F.col(name).alias(f"fit_{name}") for name in ("timestamp", "heart_rate", "power")),
     )
     charted = metrics.select(*SAMPLE_KEY, "heart_rate")
-    aligned = asof_join(charted, device, ["activity_id"], "timestamp", "fit_timestamp", chunk_sec)
+    aligned = asof_join(charted, device, ["activity_id"], "timestamp", "fit_timestamp")
     lag = epoch_micros(F.col("timestamp")) - epoch_micros(F.col("fit_timestamp"))
     return aligned.withColumn("lag_ms", divide_whole(lag, 1000))

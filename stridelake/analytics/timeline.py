@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.times import epoch_seconds
 from stridelake.operators.ordered import ChunkedOrder, with_margins
 
-CHUNK_SEC = 6 * 3600
+CHUNK_SEC = 2 * 3600
 
 # A longer silence between two samples is a pause in the recording.
 PAUSE_SEC = 30

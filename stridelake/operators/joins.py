@@ -15,7 +15,7 @@ def asof_join(
     keys: Sequence[str],
     left_time: str,
     right_time: str,
-    chunk_sec: int = 21_600,
+    chunk_sec: int = 900,
 ) -> DataFrame:
     """Give each left row the columns of the latest right row of its key at or before its time.
 

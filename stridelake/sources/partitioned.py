@@ -46,11 +46,7 @@ class CalendarTable(ABC):
 
     def partitions(self) -> set[Partition]:
         """The partitions that are stored."""
-        pattern = self._folder(("*",) * len(self.levels))
-        return {
-            tuple(name.partition("=")[2] for name in folder.split("/")[-len(self.levels) :])
-            for folder in glob(self.spark, pattern)
-        }
+        return self._stored(len(self.levels))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in. The calendar bounds their number."""
@@ -67,12 +63,13 @@ class CalendarTable(ABC):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        wanted = self.partitions() if partitions is None else self.partitions() & set(partitions)
-        if not wanted:
+        months = self._stored(depth=2)
+        if partitions is not None:
+            months &= {partition[:2] for partition in partitions}
+        if not months:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        months = sorted({self._folder(partition[:2]) for partition in wanted})
-        return reader.parquet(*months).select(*self.schema.names)
+        return reader.parquet(*map(self._folder, sorted(months))).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file, and return their number."""
@@ -92,6 +89,12 @@ class CalendarTable(ABC):
         """Make ``rows`` the whole table, and return their number."""
         return self.replace_partitions(rows, self.partitions())
 
+    def _stored(self, depth: int) -> set[Partition]:
+        return {
+            tuple(name.partition("=")[2] for name in folder.split("/")[-depth:])
+            for folder in glob(self.spark, self._folder(("*",) * depth))
+        }
+
     def _folder(self, partition: Partition) -> str:
         names = [f"{level}={value}" for level, value in zip(self.levels, partition)]
         return "/".join([self.path, *names])
