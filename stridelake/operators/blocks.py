@@ -1,8 +1,8 @@
 """Run array functions over blocks of rows, for steps that are sequential by nature.
 
-``applyInArrow`` crosses to Python separately for every group, which dwarfs the work on
-millions of short recordings. Here many whole blocks travel in one batch. A block is held in memory,
-so the caller must bound its size, and the columns that identify it must not be null.
+``applyInArrow`` crosses to Python separately for every group, which dwarfs the work on millions of
+short recordings. Here many whole blocks travel in one batch. A block is held in memory, so the
+caller must bound its size, and the columns that identify it must not be null.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence

@@ -103,7 +103,7 @@ def latest_before(condition: Column, names: Sequence[str], by: str) -> Carry:
 class ChunkedOrder:
     """The rows of each key in ``order``, cut up by the column ``chunk``.
 
-    ``order`` must be unique and not null within a key, and ``chunk`` must never fall along it.
+    ``order`` must be unique within a key, and ``chunk`` must never fall along it.
     A task holds one chunk's rows, or one summary row for each chunk of a key.
     """
 
@@ -132,7 +132,9 @@ class ChunkedOrder:
     def scan(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add a column per carry, exactly as a window over each whole key would compute it.
 
-        The input is read twice, once for the map-side chunk summaries, and shuffled once.
+        Each chunk gets two extra rows, its bookends, that stand in for everything before and after
+        it. A plain window over the chunk then sees all that it needs. The input is read twice, once
+        for the map-side summaries behind the bookends, and shuffled once.
         """
 
         def look(window: WindowSpec) -> dict[str, Column]:

@@ -1 +1 @@
-"""Readers and writers: file trees, binary recordings, partitioned tables and scratch space."""
+"""Readers and writers: file trees, binary recordings, partitioned tables and datasets."""
