@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.shape import empty_frame
 from stridelake.schemas import LONG, struct_of
-from stridelake.scratch import materialize
+from stridelake.scratch import Scratch, materialize
 
 _LEADERS = struct_of(node=LONG, leader=LONG)
 _BATCHES_IN_MEMORY = 200
@@ -27,18 +27,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes share a leader, which is one of them, exactly if a chain of edges connects them.
     """
-    steps: list[DataFrame] = []
-    edges = materialize(edges.select("a", "b"))
-    while not edges.isEmpty():
-        steps.append(materialize(_choose_leaders(edges, salt=len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
-
-    components = steps.pop() if steps else empty_frame(edges.sparkSession, _LEADERS)
-    for leaders in reversed(steps):
-        components = leaders.join(components.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    return components
+    with Scratch(edges.sparkSession, "components") as scratch:
+        steps: list[DataFrame] = []
+        edges = scratch.materialize(edges.select("a", "b"), slot="edges")
+        while not edges.isEmpty():
+            steps.append(scratch.materialize(_choose_leaders(edges, salt=len(steps))))
+            edges = scratch.materialize(_contract(edges, steps[-1]), slot="edges")
+        if not steps:
+            return empty_frame(edges.sparkSession, _LEADERS)
+
+        components = steps.pop()
+        for leaders in reversed(steps):
+            components = leaders.join(components.toDF("leader", "final"), "leader", "left").select(
+                "node", F.coalesce("final", "leader").alias("leader")
+            )
+        return materialize(components)
 
 
 def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -4,11 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stridelake.functions.times import epoch_seconds
 from stridelake.operators.ordered import ChunkedOrder, latest_before
 
 
+def broadcast_if_small(rows: DataFrame, max_values: int = 1_000_000) -> DataFrame:
+    """Hint a broadcast if stored rows of whole numbers hold at most ``max_values`` values.
+
+    That spares the other side of a join its shuffle, which matters when it carries payloads.
+    Beyond the bound the rows come back as they are, and the join shuffles both sides.
+    """
+    if not all(isinstance(field.dataType, IntegralType) for field in rows.schema):
+        raise TypeError("only a count of whole numbers bounds their size")
+    return F.broadcast(rows) if rows.count() * len(rows.columns) <= max_values else rows
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,

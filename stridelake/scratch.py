@@ -1,4 +1,4 @@
-"""Working space in the cluster's shared checkpoint folder.
+"""Working space in a folder that all executors share.
 
 Intermediate results are written there as Parquet. Unlike cached blocks they survive the loss of an
 executor, and reading them back gives the optimizer true sizes and lets it prune columns.
@@ -6,33 +6,46 @@ executor, and reading them back gives the optimizer true sizes and lets it prune
 
 import tempfile
 import uuid
+from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.filesystem import hadoop_path
+from stridelake.session import session_defaults
 
+# Once a result is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="stridelake-")
 
 
 class Scratch:
-    """A new, uniquely named folder. It goes when its ``with`` block or the application ends."""
+    """A new, uniquely named folder. It goes when its ``with`` block or the application ends.
 
-    def __init__(self, spark: SparkSession, label: str):
+    It lies in ``parent``, by default the session's checkpoint folder.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
         self._filesystem, self._folder = hadoop_path(
-            spark, f"{_shared_folder(spark)}/stridelake-{label}-{uuid.uuid4().hex}"
+            spark, f"{parent or _checkpoint_folder(spark)}/stridelake-{label}-{uuid.uuid4().hex}"
         )
         self._filesystem.mkdirs(self._folder)
         self._filesystem.deleteOnExit(self._folder)
+        self._slots: dict[str, str] = {}
         self.path: str = self._folder.toString()
 
     def __enter__(self) -> Self:
@@ -42,11 +55,19 @@ class Scratch:
         self._filesystem.delete(self._folder, True)
         self._filesystem.cancelDeleteOnExit(self._folder)
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, and return them without their lineage."""
-        target = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(target)
-        return rows.sparkSession.read.schema(rows.schema).parquet(target)
+    def materialize(self, rows: DataFrame, slot: str | None = None) -> DataFrame:
+        """Compute ``rows`` now, and return them without their lineage.
+
+        A loop names a ``slot``: the files of the slot's previous result go once this one is safe.
+        """
+        spark, target = rows.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
+        with session_defaults(spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(target)
+        if slot in self._slots:
+            self._filesystem.delete(hadoop_path(spark, self._slots[slot])[1], True)
+        if slot:
+            self._slots[slot] = target
+        return spark.read.schema(rows.schema).parquet(target)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
