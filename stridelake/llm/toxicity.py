@@ -1,9 +1,9 @@
 """Toxicity categories by a classifier chain.
 
-Each category has a linear model over the terms of a text and the probabilities of the categories
-before it; see Read et al., "Classifier chains for multi-label classification" (2011). A later model
-learns from out-of-fold probabilities, so it trusts an earlier one only as far as that deserves on
-unseen texts. Terms are chosen within the folds too.
+Each category has a linear model over the rates of terms in a text and the probabilities of the
+categories before it; see Read et al., "Classifier chains for multi-label classification" (2011). A
+later model learns from out-of-fold probabilities, so it trusts an earlier one only as far as that
+deserves on unseen texts. Terms are chosen within the folds too.
 
 Spark extracts and ranks the terms of the training sample, the small models are fitted on the chosen
 terms, and scoring is one pass over the texts without a shuffle.
@@ -12,6 +12,7 @@ terms, and scoring is one pass over the texts without a shuffle.
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,19 @@ from stridelake.operators.dedup import top_ranked
 from stridelake.operators.joins import broadcast_if_small
 from stridelake.scratch import Scratch
 
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(3, 8)
 _RUN_LENGTH = 4
+# A rate is a count per so many words, damped for short texts, and levels off at the highest.
+_PER_WORDS, _EXTRA_WORDS, _HIGHEST_RATE = 600, 300, 4
+
+
+class _Terms(NamedTuple):
+    """The distinct terms of several texts, as ``numbers`` into ``names``, with their ``rates``."""
+
+    names: pa.StringArray
+    numbers: np.ndarray
+    rates: np.ndarray
+    bounds: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -60,7 +72,7 @@ def fit_chain(
     categories: Sequence[str],
     folds: int = 3,
     max_terms: int = 400,
-    max_training_rows: int = 40_000,
+    max_training_rows: int = 20_000,
 ) -> Chain:
     """Learn from ``labels``, which have ``doc_id`` and a column of 0 or 1 for each category.
 
@@ -77,7 +89,7 @@ def fit_chain(
         sample = scratch.materialize(sample.withColumn("fold", fold))
         examples = scratch.materialize(
             texts.join(id_list(sample), "doc_id", "left_semi")
-            .mapInArrow(_list_terms, "doc_id long, terms array<string>")
+            .mapInArrow(_list_terms, "doc_id long, terms array<string>, rates array<float>")
             .join(broadcast_if_small(sample), "doc_id")
         )
         chosen = _telling_terms(examples, names, folds, max_terms).toArrow().sort_by("rank")
@@ -85,11 +97,9 @@ def fit_chain(
         rows = _with_term_numbers(examples, terms).toArrow().sort_by("doc_id")
 
     numbers, bounds = flat(rows["terms"])
-    holders = np.split(
-        row_numbers(bounds)[numbers.argsort(kind="stable")],
-        np.cumsum(np.bincount(numbers, minlength=len(terms))),
-    )
-    columns = [(holder, np.ones(len(holder), np.float32)) for holder in holders[:-1]]
+    by_term, cuts = numbers.argsort(kind="stable"), np.bincount(numbers, None, len(terms)).cumsum()
+    entries = row_numbers(bounds), flat(rows["rates"])[0]
+    columns = list(zip(*(np.split(values[by_term], cuts)[:-1] for values in entries)))
     fold_of, links = rows["fold"].to_numpy(), []
     for category, name in zip(categories, names):
         label = rows[name].cast(pa.float64()).to_numpy()
@@ -114,10 +124,10 @@ def score_chain(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
-            numbers, bounds, _ = _terms(part["text"], chain.terms)
+            _, numbers, rates, bounds = _terms(part["text"], chain.terms)
             rows, earlier, result = row_numbers(bounds), [], {"doc_id": part["doc_id"]}
             for link in chain.links:
-                from_terms = np.bincount(rows, link.weights[numbers], minlength=len(part))
+                from_terms = np.bincount(rows, link.weights[numbers] * rates, len(part))
                 from_earlier = sum(map(np.multiply, link.weights[len(chain.terms) :], earlier))
                 probability = sigmoid(link.bias + from_terms + from_earlier)
                 earlier += [probability, 1 - probability]
@@ -129,56 +139,63 @@ def score_chain(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFr
     return texts_of(docs).mapInArrow(score, ", ".join(["doc_id long", *fields]))
 
 
-def _terms(
-    texts: pa.Array, only: pa.StringArray | None = None
-) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
-    """Each text's distinct terms, as numbers into a list of terms, with bounds and that list.
+def _terms(texts: pa.Array, only: pa.StringArray | None = None) -> _Terms:
+    """All terms of each text, or ``only`` some.
 
-    A word gives itself without case and punctuation, its stems, and its last two characters as
-    written. One more term marks a word that comes several times in a row.
+    A word gives itself without case and punctuation, its shorter stems, and its last two characters
+    as written. One more term marks a word that comes several times in a row.
     """
     words = Words.of(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation)
-    stems = [pc.utf8_slice_codeunits(bare, 0, length) for length in _STEM_LENGTHS]
-    kinds = [
-        bare,
-        *(pc.binary_join_element_wise("starts", stem, " ") for stem in stems),
-        pc.binary_join_element_wise("ends", pc.utf8_slice_codeunits(words.vocabulary, -2), " "),
-    ]
+
+    def stem(length: int) -> pa.StringArray:
+        longer = pc.if_else(pc.greater(pc.utf8_length(bare), length), bare, None)
+        return pc.binary_join_element_wise("starts", pc.utf8_slice_codeunits(longer, 0, length), " ")
+
+    ending = pc.binary_join_element_wise("ends", pc.utf8_slice_codeunits(words.vocabulary, -2), " ")
+    kinds = [bare, *map(stem, _STEM_LENGTHS), ending]
     spelled = pa.concat_arrays([*kinds, pa.array(["word in a row"])])
-    terms = spelled.unique() if only is None else only
-    numbers = pc.index_in(spelled, terms).fill_null(-1).to_numpy().astype(np.int64)
+    names = spelled.drop_null().unique() if only is None else only
+    numbers = pc.index_in(spelled, names).fill_null(-1).to_numpy()
 
     rows = row_numbers(words.bounds) << 32
-    run_starts = np.flatnonzero(np.diff(rows | words.codes, prepend=-1, append=-1))
-    long_runs = run_starts[:-1][np.diff(run_starts) >= _RUN_LENGTH]
-    by_kind = numbers[:-1].reshape(len(kinds), -1)[:, words.codes]
-    found = np.append(rows | by_kind, rows[long_runs] | numbers[-1])
-    found = np.sort(found[found >= 0])
-    found = found[np.diff(found, prepend=-1) != 0]
-    return found & 0xFFFFFFFF, bounds_of(np.bincount(found >> 32, minlength=len(texts))), terms
+    runs = np.diff(np.flatnonzero(np.diff(rows | words.codes, prepend=-1, append=-1)))
+    found = [rows | kind[words.codes] for kind in numbers[:-1].reshape(len(kinds), -1)]
+    found.append(rows[np.repeat(runs >= _RUN_LENGTH, runs)] | numbers[-1])
+    found = np.sort(np.concatenate([entries[entries >= 0] for entries in found]))
+    firsts = np.flatnonzero(np.diff(found, prepend=-1))
+    row, counts = found[firsts] >> 32, np.diff(firsts, append=len(found))
+    rates = counts * _PER_WORDS / (np.diff(words.bounds)[row] + _EXTRA_WORDS)
+    return _Terms(
+        names,
+        found[firsts] & 0xFFFFFFFF,
+        np.minimum(rates, _HIGHEST_RATE).astype(np.float32),
+        bounds_of(np.bincount(row, minlength=len(texts))),
+    )
 
 
 def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in in_parts(batches):
-        numbers, bounds, terms = _terms(part["text"])
-        lists = as_lists(terms.take(numbers), bounds)
-        yield pa.record_batch({"doc_id": part["doc_id"], "terms": lists})
+        names, numbers, rates, bounds = _terms(part["text"])
+        lists = {"terms": as_lists(names.take(numbers), bounds), "rates": as_lists(rates, bounds)}
+        yield pa.record_batch({"doc_id": part["doc_id"], **lists})
 
 
 def _with_term_numbers(examples: DataFrame, terms: pa.StringArray) -> DataFrame:
-    """Keep only the given terms of each example, by their number. That bounds the size of a row."""
+    """Keep only the given terms of each example, by number. That bounds the size of a row."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, "terms"):
             numbers = pc.index_in(part["terms"].flatten(), terms)
-            kept = bounds_of(numbers.is_valid().to_numpy(zero_copy_only=False))
-            bounds = kept[bounds_of(part["terms"].value_lengths().to_numpy())]
-            lists = as_lists(numbers.drop_null(), bounds)
-            yield part.drop_columns("terms").append_column("terms", lists)
-
-    schema = f"{examples.drop('terms').schema.toDDL()}, terms array<int>"
-    return examples.mapInArrow(number, schema)
+            rates, bounds = flat(part["rates"])
+            kept = numbers.is_valid().to_numpy(zero_copy_only=False)
+            for name, values in (("terms", numbers.drop_null()), ("rates", rates[kept])):
+                lists = as_lists(values, bounds_of(kept)[bounds])
+                part = part.drop_columns(name).append_column(name, lists)
+            yield part
+
+    others = examples.drop("terms", "rates").schema.toDDL()
+    return examples.mapInArrow(number, f"{others}, terms array<int>, rates array<float>")
 
 
 def _telling_terms(examples: DataFrame, names: list[str], folds: int, limit: int) -> DataFrame:
