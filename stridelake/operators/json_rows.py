@@ -1,11 +1,14 @@
 """Parse JSON text into rows, accepting nothing but well-formed JSON."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from stridelake.functions.json_values import as_text, member
 from stridelake.operators.shape import evaluate_once
-from stridelake.schemas import FLAG, JSON, TEXT, struct_of
+from stridelake.schemas import JSON, TEXT, struct_of
 
 _STRICT = {
     "columnNameOfCorruptRecord": "damage",
@@ -17,7 +20,8 @@ _STRICT = {
 def parse_objects(rows: DataFrame, schema: DataType = JSON) -> DataFrame:
     """Add ``record``: the object in ``payload`` read against ``schema``; null if there is none."""
     payload = F.col("payload")
-    return _parse(rows, F.when(payload.rlike(r"\A\s*\{"), payload), schema, into="record")
+    text = F.when(payload.rlike(r"\A\s*\{"), payload)
+    return _unsealed(_parse(rows, text, schema, into="record"), schema)
 
 
 def explode_json_arrays(files: DataFrame, schema: DataType = JSON) -> DataFrame:
@@ -29,18 +33,36 @@ def explode_json_arrays(files: DataFrame, schema: DataType = JSON) -> DataFrame:
     parsed = _parse(files, F.col("content"), ArrayType(schema), into="content")
     failure = F.raise_error(F.concat(F.lit("malformed JSON array in "), "path"))
     elements = F.posexplode(F.coalesce("content", failure)).alias("position", "record")
-    return parsed.select("*", elements).drop("content")
+    return _unsealed(parsed.select("*", elements).drop("content"), schema)
 
 
 def _parse(rows: DataFrame, text: Column, schema: DataType, into: str) -> DataFrame:
     """Set ``into`` to the value of ``text``, or to null unless that is one value of this schema.
 
-    Spark stops after the first value and overlooks whatever follows it. So the text is embedded in
-    a larger document, whose end is reached intact only if nothing does.
+    Spark stops after the first value and overlooks whatever follows it. So the text becomes the
+    first element of an array, and the second is a seal. No text can know the seal or the array's
+    name, so the seal is found in second place only if exactly one value came before it.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    layout = struct_of(values=ArrayType(schema), complete=FLAG, damage=TEXT)
+    is_array = isinstance(schema, ArrayType)
+    element = schema.elementType if is_array else schema
+    is_struct = isinstance(element, StructType)
+    sealed = StructType([*element, *struct_of(_seal=JSON)]) if is_struct else element
+    secret = f"s{uuid.uuid4().hex}"
+    pair = ArrayType(ArrayType(sealed) if is_array else sealed)
+    layout = struct_of(**{secret: pair}, damage=TEXT)
+    seal = f'{{"_seal":"{secret}"}}'
+    ending = f",[{seal}]]}}" if is_array else f",{seal}]}}"
+    wrapped = F.concat(F.lit(f'{{"{secret}":['), text, F.lit(ending))
     parsed = evaluate_once(rows, into, F.from_json(wrapped, layout, _STRICT))
-    document = F.col(into)
-    intact = document["complete"] & document["damage"].isNull() & (F.size(document["values"]) == 1)
-    return parsed.withColumn(into, F.when(intact, F.get(document["values"], 0)))
+
+    values = F.col(into)[secret]
+    second = F.get(F.get(values, 1), 0) if is_array else F.get(values, 1)
+    found = as_text(second["_seal"] if is_struct else member(second, "_seal"))
+    intact = F.col(into)["damage"].isNull() & (found == secret)
+    return parsed.withColumn(into, F.when(intact, F.get(values, 0)))
+
+
+def _unsealed(rows: DataFrame, schema: DataType) -> DataFrame:
+    if not isinstance(schema, StructType):
+        return rows
+    return rows.withColumn("record", F.col("record").dropFields("_seal"))
