@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.analytics.timeline import IN_TIME, Timeline
-from stridelake.operators.ordered import Aggregate, previous
+from stridelake.analytics.timeline import IN_TIME, PAUSE_SEC, Timeline
+from stridelake.operators.ordered import Aggregate, ChunkedOrder, previous, sum_before
 from stridelake.scratch import materialize
 
 # What a relative change in each signal says about effort. For the same change in effort, heart
@@ -12,28 +12,39 @@ from stridelake.scratch import materialize
 _SENSITIVITY = {"speed": 1.0, "power": 0.5, "heart_rate": 2.0}
 _PLAUSIBLE_BPM = (30, 220)
 
+_IN_SESSION = ChunkedOrder(["activity_id", "session_no"], ["second"])
+
 
 def workout_phases(
-    timeline: Timeline, step_sec: int = 30, contrast: float = 0.15, min_easy_sec: int = 45
+    timeline: Timeline,
+    step_sec: int = 30,
+    contrast: float = 0.15,
+    min_easy_sec: int = 45,
+    session_gap_sec: int = 600,
 ) -> DataFrame:
     """Each recording's phases in order, with their times and means. Every sample lies in one.
 
-    Effort is measured per step of time, as how far speed, power and heart rate stand from their
-    means over the recording. A stretch below the mean is easy if it lasts ``min_easy_sec`` and
-    somewhere falls short by ``contrast``; everything else is work, so a steady outing is a single
-    phase. An easy stretch is the warm-up if it comes first, the cool-down if it comes last, and
-    otherwise a recovery.
+    A silence of more than ``session_gap_sec`` starts a new session, and no phase spans it. Effort
+    is measured per step of time, as how far speed, power and heart rate stand from their means over
+    the session. A stretch below the mean is easy if it has ``min_easy_sec`` of recording, pauses
+    not counted, and somewhere falls short by ``contrast``. An easy stretch is the warm-up if it
+    comes first in its session, the cool-down if it comes last, and otherwise a recovery. A stretch
+    without readings is ``no_signal``, and so is a session in which no sensor ever reads above 0.
+    Everything else is work, so a steady outing is a single phase.
     """
-    effort, easy = F.col("effort"), F.col("easy")
-    steps = _rated_steps(timeline, step_sec).withColumn("easy", effort < 0)
-    swings = _merge_alike(steps)
-    lasted = (F.col("end_time") - F.col("start_time")).cast("long")
-    is_rest = (effort <= -contrast) & (lasted >= min_easy_sec)
-    phases = _merge_alike(swings.withColumn("easy", is_rest))
+    effort, kind = F.col("effort"), F.col("kind")
+
+    def kind_if(is_easy: Column) -> Column:
+        return F.when(effort.isNull(), "no_signal").when(is_easy, "easy").otherwise("work")
+
+    steps = _rated(_steps(timeline, step_sec, session_gap_sec))
+    swings = _merge_alike(steps.withColumn("kind", kind_if(effort < 0)))
+    is_rest = (effort <= -contrast) & (F.col("active_sec") >= min_easy_sec)
+    phases = _merge_alike(swings.withColumn("kind", kind_if(is_rest)))
     name = (
-        F.when(~easy, "work")
-        .when(F.col("run_no") == 1, "warm_up")
-        .when(F.col("end_time") == F.col("finish"), "cool_down")
+        F.when(kind != "easy", kind)
+        .when(F.col("start_time") == F.col("first_signal"), "warm_up")
+        .when(F.col("end_time") == F.col("last_signal"), "cool_down")
         .otherwise("recovery")
     )
     return phases.select(
@@ -43,6 +54,8 @@ def workout_phases(
         "start_time",
         "end_time",
         "sample_count",
+        "active_sec",
+        F.col("session_no").cast("int"),
         *(_mean(signal).alias(f"avg_{signal}") for signal in _SENSITIVITY),
     )
 
@@ -56,8 +69,8 @@ def _sums(prefix: str = "") -> dict[str, tuple[Aggregate, Column]]:
     return {prefix + name: (F.sum, F.col(name)) for name in parts}
 
 
-def _rated_steps(timeline: Timeline, step_sec: int) -> DataFrame:
-    """One row per step of time, with its ``effort``, 0 at the recording's own average."""
+def _steps(timeline: Timeline, step_sec: int, session_gap_sec: int) -> DataFrame:
+    """One row per step of time, with its sums, its ``active_sec`` and its ``session_no`` from 1."""
     bpm = F.col("heart_rate")
     steps = materialize(
         timeline.chunked()
@@ -66,6 +79,7 @@ def _rated_steps(timeline: Timeline, step_sec: int) -> DataFrame:
         .agg(
             F.min("chunk").alias("chunk"),
             F.min("second").alias("second"),
+            F.max("second").alias("last_second"),
             F.min("timestamp").alias("start_time"),
             F.max("timestamp").alias("end_time"),
             F.count("*").alias("sample_count"),
@@ -73,25 +87,46 @@ def _rated_steps(timeline: Timeline, step_sec: int) -> DataFrame:
             *(F.count(signal).alias(f"{signal}_count") for signal in _SENSITIVITY),
         )
     )
-    compared = IN_TIME.with_totals(steps, finish=(F.max, F.col("end_time")), **_sums("whole_"))
+    gap = F.col("second") - F.col("before")
+    bridged = F.when(gap <= PAUSE_SEC, gap).otherwise(0)
+    steps = IN_TIME.scan(steps, before=previous("last_second")).withColumns(
+        {
+            "opens": F.when(gap <= session_gap_sec, 0).otherwise(1),
+            "active_sec": F.col("last_second") - F.col("second") + bridged,
+        }
+    )
+    numbered = IN_TIME.scan(materialize(steps), session_no=sum_before(F.col("opens")))
+    return numbered.withColumn("session_no", F.col("session_no") + F.col("opens"))
+
+
+def _rated(steps: DataFrame) -> DataFrame:
+    """Add each step's ``effort``: 0 at its session's own average, and null without a signal."""
+    has_signal = sum(F.col(f"{signal}_count") for signal in _SENSITIVITY) > 0
+    compared = _IN_SESSION.with_totals(
+        steps,
+        first_signal=(F.min, F.when(has_signal, F.col("start_time"))),
+        last_signal=(F.max, F.when(has_signal, F.col("end_time"))),
+        **_sums("whole_"),
+    )
     deviations = [
         (F.try_divide(_mean(signal), _mean(f"whole_{signal}")) - 1) * sensitivity
         for signal, sensitivity in _SENSITIVITY.items()
     ]
     heard = sum(deviation.isNotNull().cast("int") for deviation in deviations)
-    effort = F.zeroifnull(F.try_divide(sum(map(F.zeroifnull, deviations)), heard))
+    effort = F.try_divide(sum(map(F.zeroifnull, deviations)), heard)
     return compared.withColumn("effort", F.round(effort, 6)).drop(*_sums("whole_"))
 
 
 def _merge_alike(stretches: DataFrame) -> DataFrame:
-    """Join neighbouring stretches that agree on ``easy``, keeping their lowest ``effort``."""
-    lowest = {name: (F.min, F.col(name)) for name in ("chunk", "second", "start_time", "effort")}
-    highest = {name: (F.max, F.col(name)) for name in ("end_time", "finish", "easy")}
+    """Join a session's neighbouring stretches of one ``kind``, keeping their lowest ``effort``."""
+    lowest = "chunk", "second", "start_time", "effort", "kind", "session_no", "first_signal"
+    marked = materialize(stretches)
+    scanned = IN_TIME.scan(marked, kind_before=previous("kind"), in_session=previous("session_no"))
     return IN_TIME.collapse_runs(
-        IN_TIME.scan(materialize(stretches), easy_before=previous("easy")),
-        starts=~F.col("easy").eqNullSafe(F.col("easy_before")),
-        sample_count=(F.sum, F.col("sample_count")),
-        **lowest,
-        **highest,
+        scanned,
+        starts=F.expr("NOT (kind <=> kind_before AND session_no <=> in_session)"),
+        **{name: (F.min, F.col(name)) for name in lowest},
+        **{name: (F.max, F.col(name)) for name in ("end_time", "last_signal")},
+        **{name: (F.sum, F.col(name)) for name in ("sample_count", "active_sec")},
         **_sums(),
     )

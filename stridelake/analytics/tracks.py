@@ -1,6 +1,7 @@
 """The geometry of each recorded track. A point is a sample with a time and both coordinates."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from stridelake.functions.numbers import total
 from stridelake.operators.blocks import map_block_batches
 from stridelake.operators.ordered import following, previous
 from stridelake.schemas import SAMPLE_KEY
-from stridelake.scratch import materialize
+from stridelake.scratch import Scratch
 
 _POSITION = ["position_lat", "position_lon"]
 
@@ -57,26 +58,68 @@ def position_spikes(timeline: Timeline, limit_mps: float = 50) -> DataFrame:
 
 
 def simplify_tracks(
-    timeline: Timeline, tolerance_deg: float = 0.0001, piece_points: int = 10_000
+    timeline: Timeline, tolerance_deg: float = 0.0001, task_points: int = 30_000
 ) -> DataFrame:
     """Thin each track by the Douglas-Peucker method, in plane degrees.
 
-    A track of more than ``piece_points`` is thinned in pieces, cut between its chunks. That keeps
-    both ends of each piece, and the tolerance holds all the same.
+    A segment of more than ``task_points`` finds its farthest point by a distributed aggregate, and
+    is split there until its parts are small enough to finish within a task. These are the very
+    splits that the method makes, so the result does not depend on ``task_points``.
     """
-    points = timeline.having(*_POSITION).chunked()
-    later_pieces = materialize(
-        points.groupBy("activity_id", "chunk")
-        .count()
-        .withColumn("piece", F.floor(F.sum("count").over(IN_TIME.earlier_chunks()) / piece_points))
-        .where(F.col("piece") > 0)
-    )
-    pieces = points.join(later_pieces, ["activity_id", "chunk"], "left").select(
-        *SAMPLE_KEY, *_POSITION, F.zeroifnull("piece").alias("piece")
-    )
+    points = timeline.having(*_POSITION).chunked().select(*SAMPLE_KEY, *_POSITION, "second")
+    segments = _split_long_tracks(points, tolerance_deg, task_points)
     thin = partial(_thin, tolerance_deg)
-    kept = map_block_batches(pieces, ["activity_id", "piece"], "timestamp", thin, pieces.schema)
-    return kept.drop("piece")
+    kept = map_block_batches(segments, ["activity_id", "segment"], "second", thin, segments.schema)
+    return kept.where(~F.col("is_copy")).select(*SAMPLE_KEY, *_POSITION)
+
+
+def _split_long_tracks(points: DataFrame, tolerance: float, task_points: int) -> DataFrame:
+    """Give each point its ``segment``. A split point ends one and, as a copy, opens the next."""
+    scratch, second = Scratch(points.sparkSession, "tracks"), F.col("second")
+    here = F.struct(second, F.col("position_lon").alias("x"), F.col("position_lat").alias("y"))
+    ends = F.min(here).alias("head"), F.max(here).alias("tail")
+    sizes = points.groupBy("activity_id").count()
+    long = scratch.materialize(sizes.where(F.col("count") > task_points))
+    points = points.withColumn("is_copy", F.lit(False))
+    settled = [points.join(long, "activity_id", "left_anti").withColumn("segment", F.lit(0))]
+    if long.isEmpty():
+        return settled[0]
+
+    pending = points.join(long, "activity_id", "left_semi")
+    extents = scratch.materialize(pending.groupBy("activity_id").agg(*ends))
+    pending = pending.join(extents, "activity_id").withColumn("segment", F.col("head.second"))
+    head, tail, far = F.col("head"), F.col("tail"), F.col("far.point")
+    offset, course = ([end[axis] - head[axis] for axis in "xy"] for end in (here, tail))
+    share = F.zeroifnull(F.try_divide(_dot(offset, course), _dot(course, course)))
+    miss = _squared_miss(offset, course, F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+    farthest = F.max(F.struct(miss.alias("miss"), -second, here.alias("point"))).alias("far")
+    is_small, is_straight = F.col("size") <= task_points, F.col("far.miss") <= tolerance**2
+    halves = F.array(
+        F.struct(head.alias("head"), far.alias("tail"), F.col("is_copy")),
+        F.struct(far.alias("head"), tail.alias("tail"), (second == far.second).alias("is_copy")),
+    )
+    key = ["activity_id", "segment"]
+    while not pending.isEmpty():
+        verdicts = pending.groupBy(*key).agg(F.count("*").alias("size"), farthest)
+        judged = pending.join(scratch.materialize(verdicts, slot="verdicts"), key)
+        done = judged.where(is_small | is_straight & second.isin(head.second, tail.second))
+        settled.append(scratch.materialize(done.select(*points.columns, "segment")))
+        split = judged.where(~is_small & ~is_straight).select(
+            *points.columns[:-1], F.inline(halves)
+        )
+        split = split.where(second.between(head.second, tail.second))
+        pending = scratch.materialize(split.withColumn("segment", head.second), slot="pending")
+    return reduce(DataFrame.unionByName, settled)
+
+
+def _dot[T: (Column, np.ndarray)](left: Sequence[T], right: Sequence[T]) -> T:
+    return left[0] * right[0] + left[1] * right[1]
+
+
+def _squared_miss[T: (Column, np.ndarray)](offset: Sequence[T], course: Sequence[T], share: T) -> T:
+    """From a point to the place at ``share`` of its segment, rounded alike in Spark and NumPy."""
+    miss = [offset[axis] - share * course[axis] for axis in (0, 1)]
+    return _dot(miss, miss)
 
 
 def _distance_to(side: str) -> Column:
@@ -86,18 +129,21 @@ def _distance_to(side: str) -> Column:
 
 def _thin(tolerance: float, tracks: pa.Table, bounds: np.ndarray) -> pa.Table:
     """Split all segments of all tracks at once, each at its farthest point, until all are near."""
-    points = tracks["position_lon"].to_numpy() + 1j * tracks["position_lat"].to_numpy()
+    points = np.stack([tracks["position_lon"].to_numpy(), tracks["position_lat"].to_numpy()])
     kept = np.union1d(bounds[:-1], bounds[1:] - 1)
-    pending = np.delete(np.arange(len(points)), kept)
+    pending = np.delete(np.arange(len(tracks)), kept)
     while len(pending):
         segment = kept.searchsorted(pending)
-        start = points[kept[segment - 1]]
-        offset, course = points[pending] - start, points[kept[segment]] - start
-        share = np.divide(offset, course, out=np.zeros_like(offset), where=course != 0).real
-        distance = np.abs(offset - share.clip(0, 1) * course)
+        start = points[:, kept[segment - 1]]
+        offset, course = points[:, pending] - start, points[:, kept[segment]] - start
+        length = _dot(course, course)
+        share = np.divide(
+            _dot(offset, course), length, out=np.zeros_like(length), where=length != 0
+        )
+        distance = _squared_miss(offset, course, share.clip(0, 1))
         worst = np.zeros(len(kept))
         np.maximum.at(worst, segment, distance)
-        unsettled = worst[segment] > tolerance
+        unsettled = worst[segment] > tolerance**2
         farthest = np.flatnonzero(unsettled & (distance == worst[segment]))
         chosen = farthest[np.diff(segment[farthest], prepend=-1) > 0]
         kept = np.sort(np.concatenate([kept, pending[chosen]]))

@@ -113,8 +113,24 @@ def test_thinned_tracks_stay_close_with_few_points(spark, folder):
     assert_thinned(folder, recordings.simplify_tracks(spark, folder))
 
 
-def test_long_tracks_are_thinned_in_pieces(finely_chunked, odd_folder):
-    assert_thinned(odd_folder, tracks.simplify_tracks(finely_chunked, piece_points=150))
+def test_thinning_does_not_depend_on_how_much_a_task_may_hold(spark):
+    chance = random.Random(3)
+    latitudes = {
+        1: [at * 1e-5 for at in range(40_000)],
+        2: [abs(at - 400) * 1e-5 + at**2 * 2e-8 + chance.gauss(0, 4e-5) for at in range(1200)],
+    }
+    rows = [
+        (activity_id, NOON + timedelta(seconds=at), latitude, at * 1e-5)
+        for activity_id, series in latitudes.items()
+        for at, latitude in enumerate(series)
+    ]
+    schema = "activity_id long, timestamp timestamp_ntz, position_lat double, position_lon double"
+    timeline = Timeline(frame(spark, schema, rows))
+    spread = rows_of(tracks.simplify_tracks(timeline, task_points=400))
+    assert spread == rows_of(tracks.simplify_tracks(timeline, task_points=10**6))
+    winding = [[lon, lat] for activity_id, _, lat, lon in rows if activity_id == 2]
+    kept = [row[0] for row in spread]
+    assert (kept.count(1), kept.count(2)) == (2, plain.douglas_peucker_count(winding, 1e-4))
 
 
 def test_phases_of_an_interval_session_and_of_a_steady_run(spark):
@@ -136,15 +152,37 @@ def test_phases_of_an_interval_session_and_of_a_steady_run(spark):
     names = ["warm_up", "work", "recovery", "work", "recovery", "work", "cool_down"]
     expected = [(1, at + 1, names[at], seconds) for at, (seconds, _) in enumerate(plan)]
     found = phases.select("activity_id", "phase_no", "phase", "sample_count")
-    assert_rows(found, [*expected, (2, 1, "work", 900), (3, 1, "work", 1)])
+    assert_rows(found, [*expected, (2, 1, "work", 900), (3, 1, "no_signal", 1)])
+
+
+def test_each_session_of_a_tracker_has_its_own_phases_and_a_pause_is_no_rest(spark):
+    def stretch(start, seconds, speed):
+        times = (NOON + timedelta(seconds=start + second) for second in range(seconds))
+        return [dict(activity_id=1, timestamp=time, speed=speed) for time in times]
+
+    walk = [*stretch(0, 120, 0.8), *stretch(120, 300, 1.6), *stretch(420, 120, 0.8)]
+    later = 40 * 86_400
+    ride = [*stretch(later, 120, 4.0), *stretch(later + 120, 300, 9.0)]
+    around_a_pause = [*stretch(later + 420, 10, 2.0), *stretch(later + 710, 10, 2.0)]
+    ride += [*around_a_pause, *stretch(later + 720, 300, 9.0), *stretch(later + 1020, 120, 4.0)]
+    phases = workout_phases(Timeline(frame(spark, FIT_RECORDS, walk + ride)))
+    assert rows_of(phases, "phase_no", "session_no", "phase", "active_sec") == [
+        (1, 1, "warm_up", 119),
+        (2, 1, "work", 300),
+        (3, 1, "cool_down", 120),
+        (4, 2, "warm_up", 119),
+        (5, 2, "work", 619),
+        (6, 2, "cool_down", 120),
+    ]
 
 
-def test_phases_cover_every_timed_sample_once(spark, folder):
+def test_phases_cover_every_timed_sample_once_and_span_no_long_gap(spark, folder):
     phases = defaultdict(list)
     for row in sorted(rows_of(recordings.detect_workout_intervals(spark, folder))):
         phases[row[0]].append(row[3:6])
     for activity_id, times, _ in series_of(folder, "1"):
         for start, end, count in phases[activity_id]:
             assert (times[0], times[count - 1]) == (start, end)
+            assert all(b - a <= timedelta(minutes=10) for a, b in pairwise(times[:count]))
             times = times[count:]
         assert not times
