@@ -1,6 +1,5 @@
 """What the models share: the hold-out rule, repeatable training input and a linear fit."""
 
-import logging
 import math
 import operator
 from collections.abc import Callable, Sequence
@@ -12,8 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
 SEED = 7
 
 _HELD_OUT_EVERY = 5
@@ -34,11 +31,14 @@ class Predictions:
     def assess(
         cls, rows: DataFrame, predicted: str, metric: str, measure: Callable[[Column], Column]
     ) -> "Predictions":
-        """Apply one aggregate to the ``predicted`` and the ``baseline`` column, and report both."""
+        """Apply one aggregate to the ``predicted`` and the ``baseline`` column."""
         score, baseline = rows.agg(measure(F.col(predicted)), measure(F.col("baseline"))).first()
-        logger.info("%s: held-out %s %s, baseline %s", predicted, metric, score, baseline)
         return cls(rows.drop("baseline"), metric, score, baseline)
 
+    def report(self) -> str:
+        """The held-out scores in one line."""
+        return f"held-out {self.metric}: {self.score}, against a baseline of {self.baseline}"
+
 
 def is_for_training(has_label: Column) -> Column:
     """Whether a model may learn from a row; it predicts all the others.

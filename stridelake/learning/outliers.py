@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.analytics.timeline import Timeline
+from stridelake.analytics.tracks import position_spikes
 from stridelake.functions.numbers import positive
 from stridelake.scratch import materialize
 
@@ -14,18 +16,20 @@ _QUARTILE_SPAN = 1.349
 
 _MAX_BPM = 220
 
-# This share of impossible heart rates in a recording counts as one standard deviation.
-_FAULTY_SHARE_STEP = 0.01
+# For each fault of a sensor, the share of a recording's samples that counts as one deviation.
+_FAULT_STEPS = {"heart_rate_spikes": 0.01, "heart_rate_dropouts": 0.05, "position_spikes": 0.005}
 
 
 def flag_unusual_activities(
-    activities: DataFrame, fit_records: DataFrame, threshold: float = 4.0, min_history: int = 20
+    activities: DataFrame, fit_records: DataFrame, threshold: float = 4.0, prior_rows: float = 3.0
 ) -> DataFrame:
     """Score every activity by its worst finding, and give a ``reason`` from ``threshold`` upward.
 
-    Duration, speed and heart rate are compared on a log scale with the median and quartiles of the
-    account's own activities of that sport, or of everybody's if it has fewer than ``min_history``.
-    A recording adds its share of impossible heart rates. The score reads as standard deviations.
+    Duration, speed and heart rate are compared on a log scale with a median and quartiles. Those
+    are a blend: the account's own for that sport lean on the sport's, and the sport's on those of
+    all activities, the wider norm counting like ``prior_rows`` activities each time. A recording
+    adds its shares of impossible heart rates, of dropouts (null or 0) of a strap that was worn, and
+    of position spikes. The score reads as standard deviations.
     """
     figures = activities.select(
         "activity_id",
@@ -37,11 +41,12 @@ def flag_unusual_activities(
         F.log(positive("avg_hr")).alias("heart_rate"),
     )
     own = ["account_id", "sport"]
+    overall = _norms(figures, [], "all").first()
     compared = (
-        figures.join(materialize(_norms(figures, ["sport"], "common", min_history)), "sport")
-        .join(_norms(figures, own, "own", min_history), own)
-        .withColumns({name: _deviation(name) for name in _MIN_SPREADS})
-        .join(_faulty_shares(fit_records), "activity_id", "left")
+        figures.join(materialize(_norms(figures, ["sport"], "sport")), "sport")
+        .join(materialize(_norms(figures, own, "own")), own)
+        .withColumns({n: _deviation(n, overall[f"all_{n}"], prior_rows) for n in _MIN_SPREADS})
+        .join(_fault_shares(fit_records), "activity_id", "left")
     )
     findings = [
         F.struct(F.zeroifnull(score).alias("score"), F.lit(reason).alias("reason"))
@@ -69,25 +74,36 @@ def _findings() -> dict[str, Column]:
         "too_fast": speed,
         "too_slow": F.when(~is_long, -speed),
         "odd_heart_rate": F.abs(heart_rate),
-        "faulty_sensor": F.col("faulty_share") / _FAULTY_SHARE_STEP,
+        **{fault: F.col(fault) / step for fault, step in _FAULT_STEPS.items()},
     }
 
 
-def _norms(figures: DataFrame, keys: list[str], prefix: str, min_history: int) -> DataFrame:
-    def quartiles(name: str) -> Column:
-        estimates = F.percentile_approx(name, [0.25, 0.5, 0.75])
-        return F.when(F.count(name) >= min_history, estimates).alias(f"{prefix}_{name}")
-
-    return figures.groupBy(*keys).agg(*map(quartiles, _MIN_SPREADS))
+def _norms(figures: DataFrame, keys: list[str], level: str) -> DataFrame:
+    return figures.groupBy(*keys).agg(
+        *(F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(f"{level}_{n}") for n in _MIN_SPREADS),
+        *(F.count(name).alias(f"{level}_{name}_count") for name in _MIN_SPREADS),
+    )
 
 
-def _deviation(name: str) -> Column:
-    quartiles = F.coalesce(f"own_{name}", f"common_{name}")
+def _deviation(name: str, overall: list[float] | None, prior_rows: float) -> Column:
+    quartiles = [F.lit(value) for value in overall or (0.0, 0.0, 0.0)]
+    for level in ("sport", "own"):
+        count, measured = F.col(f"{level}_{name}_count"), F.col(f"{level}_{name}")
+        quartiles = [
+            (count * measured[place] + prior_rows * wider) / (count + prior_rows)
+            for place, wider in enumerate(quartiles)
+        ]
     spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(_MIN_SPREADS[name]))
     return (F.col(name) - quartiles[1]) / spread
 
 
-def _faulty_shares(fit_records: DataFrame) -> DataFrame:
-    impossible = ~F.col("heart_rate").between(1, _MAX_BPM)
-    share = F.avg(impossible.cast("double")).alias("faulty_share")
-    return fit_records.groupBy("activity_id").agg(share)
+def _fault_shares(fit_records: DataFrame) -> DataFrame:
+    samples, readings = F.count("*"), F.count(positive("heart_rate"))
+    shares = fit_records.groupBy("activity_id").agg(
+        samples.alias("samples"),
+        (F.count_if(F.col("heart_rate") > _MAX_BPM) / samples).alias("heart_rate_spikes"),
+        F.when(readings > 0, 1 - readings / samples).alias("heart_rate_dropouts"),
+    )
+    jumps = position_spikes(Timeline(fit_records)).groupBy("activity_id").count()
+    with_jumps = shares.join(jumps, "activity_id", "left")
+    return with_jumps.withColumn("position_spikes", F.col("count") / F.col("samples"))

@@ -1,7 +1,7 @@
 """Tell an activity's sport from its figures, to fill missing types and question wrong ones."""
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +20,20 @@ from stridelake.scratch import materialize
 _UNKNOWN = -1.0
 
 
-def classify_sport(activities: DataFrame, trees: int = 20, depth: int = 7) -> Predictions:
+def classify_sport(
+    activities: DataFrame, trees: int = 20, depth: int = 7, max_sports: int = 100
+) -> Predictions:
     """A random forest's verdict on the held-out and the untyped activities, with its confidence.
 
+    Types are free text, so the forest learns to tell only the ``max_sports`` most common apart.
     The baseline always names the sport that is most common in training.
     """
     described = activities.select("activity_id", "activity_type", _features().alias("features"))
     training, others = split_off_training(described, F.col("activity_type").isNotNull())
-    sports = StringIndexer(inputCol="activity_type", outputCol="label").fit(training)
-    examples = sports.transform(in_fixed_order(training, training.count()))
+    by_count = training.groupBy("activity_type").count().orderBy(F.desc("count"), "activity_type")
+    names, counts = zip(*by_count.take(max_sports))
+    sports = StringIndexerModel.from_labels(list(names), "activity_type", "label", "skip")
+    examples = sports.transform(in_fixed_order(training, sum(counts)))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED).fit(examples)
     verdicts = forest.transform(others).select(
         "activity_id",

@@ -1,25 +1,29 @@
-"""Models fitted to a dataset's typed tables. Held-out scores go to the log."""
+"""Models fitted to a dataset's typed tables. Held-out scores are printed to standard error."""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.analytics.timeline import Timeline
 from stridelake.learning import calories, heart_rate, outliers, sports, workouts
+from stridelake.learning.fitting import Predictions
 from stridelake.sources.datasets import load
 
 
 def classify_activity_type(spark: SparkSession, folder: str) -> DataFrame:
     """The likely sport of each held-out or untyped activity."""
-    return sports.classify_sport(load(spark, folder, "activities")).rows
+    return _reported("sport", sports.classify_sport(load(spark, folder, "activities")))
 
 
 def predict_calories(spark: SparkSession, folder: str) -> DataFrame:
     """The likely energy use of each activity that is held out or has none."""
-    return calories.predict_calories(load(spark, folder, "activities")).rows
+    return _reported("calories", calories.predict_calories(load(spark, folder, "activities")))
 
 
 def predict_heart_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The likely heart rate of each sample that is held out or has none."""
-    return heart_rate.predict_heart_rate(Timeline(load(spark, folder, "fit_records"))).rows
+    timeline = Timeline(load(spark, folder, "fit_records"))
+    return _reported("heart rate", heart_rate.predict_heart_rate(timeline))
 
 
 def cluster_workouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +40,8 @@ def flag_unusual_activities(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each activity is for its account and sport, and why."""
     activities = load(spark, folder, "activities")
     return outliers.flag_unusual_activities(activities, load(spark, folder, "fit_records"))
+
+
+def _reported(model: str, predictions: Predictions) -> DataFrame:
+    print(f"{model}, {predictions.report()}", file=sys.stderr)
+    return predictions.rows

@@ -1,5 +1,7 @@
 """Models and sketches, judged by held-out accuracy or against exact figures."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from stridelake.learning import calories, heart_rate, outliers, sports, workouts
 from stridelake.queries import models, places
 from stridelake.schemas import ACTIVITIES, FIT_RECORDS
 from stridelake.sources.datasets import load
-from tests.builders import frame
+from tests.builders import NOON, frame
 from tests.compare import assert_rows, duckdb_over, rows_of
 
 HELD_OUT = "activity_id % 5 = 0"
@@ -61,8 +63,9 @@ def test_heart_rates_beat_the_mean_and_ignore_held_out_labels(spark, data_dir):
 @pytest.mark.parametrize(
     "query", [models.classify_activity_type, models.predict_calories, models.predict_heart_rate]
 )
-def test_odd_rows_get_a_finite_prediction(spark, odd_folder, query):
+def test_odd_rows_get_a_finite_prediction(spark, odd_folder, query, capsys):
     predicted = query(spark, odd_folder).toPandas().iloc[:, -1]
+    assert "held-out" in capsys.readouterr().err
     assert len(predicted) and np.isfinite(predicted).all() and (predicted >= 0).all()
 
 
@@ -136,4 +139,47 @@ def test_planted_oddities_are_flagged_and_habits_are_not(spark):
     scored = outliers.flag_unusual_activities(rows, samples)
     assert scored.where("score >= 0").count() == rows.count()
     reasons = rows_of(scored.where("is_unusual"), "activity_id", "reason")
-    assert reasons == [(1, "left_running"), (2, "too_fast"), (3, "faulty_sensor"), (4, "too_slow")]
+    assert dict(reasons) == {
+        1: "left_running", 2: "too_fast", 3: "heart_rate_spikes", 4: "too_slow"
+    }
+
+
+def test_rare_sports_are_scored_and_each_sensor_fault_is_named(spark):
+    def activity(activity_id, sport, seconds):
+        return dict(
+            activity_id=activity_id, account_id=1, activity_type=sport, duration_sec=seconds
+        )
+
+    def samples(activity_id, heart_rates, jump_at=()):
+        return [
+            dict(
+                activity_id=activity_id,
+                timestamp=NOON + timedelta(seconds=at),
+                heart_rate=heart_rate,
+                position_lat=1.0 if at in jump_at else 0.0,
+                position_lon=at * 1e-5,
+            )
+            for at, heart_rate in enumerate(heart_rates)
+        ]
+
+    runs = [activity(at, "run", 3000.0 + at) for at in range(1, 50)]
+    rare = [activity(50 + at, "curling", s) for at, s in enumerate([4e5, 3e3, 4e3, 5e3, 6e3])]
+    worn = [150] * 60
+    recorded = [
+        *samples(1, worn + [None] * 40),
+        *samples(2, worn + [0] * 40),
+        *samples(3, worn, jump_at=(10, 30)),
+        *samples(4, [None] * 100),
+        *samples(5, worn + [0]),
+    ]
+    scored = outliers.flag_unusual_activities(
+        frame(spark, ACTIVITIES, runs + rare), frame(spark, FIT_RECORDS, recorded)
+    )
+    unusual = rows_of(scored.where("is_unusual"), "activity_id", "reason", "score")
+    assert [row[:2] for row in unusual] == [
+        (1, "heart_rate_dropouts"),
+        (2, "heart_rate_dropouts"),
+        (3, "position_spikes"),
+        (50, "left_running"),
+    ]
+    assert unusual[0][2] == unusual[1][2]
