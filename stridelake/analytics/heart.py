@@ -7,16 +7,15 @@ from stridelake.analytics.timeline import IN_TIME, PAUSE_SEC, Timeline, trailing
 from stridelake.operators.ordered import previous
 from stridelake.schemas import SAMPLE_KEY
 
-# Devices store heart rate in one byte.
-_HIGHEST_BPM = 255
-
 
 def time_in_zones(timeline: Timeline, zones: DataFrame) -> DataFrame:
     """Samples and seconds per activity and zone. Zones may overlap; a null zone takes the rest.
 
-    A sample lasts until the next one, unless a pause follows it. Zones are spelled out beat by
-    beat, which turns the range match into a plain join on heart rate.
+    A sample lasts until the next one, unless a pause follows it. The bounds of the few hand-kept
+    zones cut all heart rates into bands, which turns the range match into a plain join on the band.
     """
+    edges = zones.select(F.explode(F.array("low_bpm", "high_bpm"))).dropna().distinct()
+    bounds = F.lit([edge for (edge,) in edges.collect()]).cast("array<int>")
     gap = F.lead("second").over(IN_TIME.within_chunk()) - F.col("second")
     beats = (
         timeline.with_margins(-PAUSE_SEC)
@@ -25,13 +24,13 @@ def time_in_zones(timeline: Timeline, zones: DataFrame) -> DataFrame:
         .groupBy("activity_id", "heart_rate")
         .agg(F.count("*").alias("samples"), F.sum("lasts").alias("seconds"))
     )
-    bpm, high = F.col("heart_rate"), F.col("high_bpm")
-    every_beat = F.explode(F.sequence(F.lit(1), F.lit(_HIGHEST_BPM)))
-    zone_beats = zones.withColumn("heart_rate", every_beat).where(
-        (bpm >= F.col("low_bpm")) & (high.isNull() | (bpm < high))
+    band, high = F.col("band"), F.col("high_bpm")
+    zone_bands = zones.withColumn("band", F.explode(bounds)).where(
+        (band >= F.col("low_bpm")) & (high.isNull() | (band < high))
     )
     return (
-        beats.join(zone_beats, "heart_rate", "left")
+        beats.withColumn("band", F.array_max(F.filter(bounds, lambda b: b <= F.col("heart_rate"))))
+        .join(zone_bands, "band", "left")
         .groupBy("activity_id", "zone_id", "zone_name")
         .agg(F.sum("samples").alias("sample_count"), F.sum("seconds").alias("seconds_in_zone"))
     )

@@ -65,21 +65,19 @@ def sensor_quantiles(
     """Percentiles of heart rate, speed and power above 0, per sport.
 
     Devices store these in at most 16 bits, so a histogram of the values is a mergeable summary of
-    bounded size, like a sketch but without its error.
+    bounded size, like a sketch but without its error. Each activity's values are packed, a day at
+    most to a row, before they meet its sport.
     """
-    readings = F.array(*(F.col(name).cast("double") for name in _SENSORS))
-    per_activity = (
-        fit_records.select("activity_id", F.posexplode(readings).alias("sensor", "value"))
-        .where(F.col("value") > 0)
-        .groupBy("activity_id", "sensor", "value")
-        .count()
-    )
+    readings = F.array(*(F.collect_list(positive(name).cast("double")) for name in _SENSORS))
+    packed = fit_records.groupBy("activity_id", F.to_date("timestamp")).agg(readings.alias("lists"))
     series = ["activity_type", "sensor"]
     whole = Window.partitionBy(*series)
     histogram = (
-        with_sport(per_activity, activities)
+        with_sport(packed, activities)
+        .select("activity_type", F.posexplode("lists").alias("sensor", "values"))
+        .withColumn("value", F.explode("values"))
         .groupBy(*series, "value")
-        .agg(F.sum("count").alias("count"))
+        .count()
         .withColumn("up_to", F.sum("count").over(whole.orderBy("value")))
         .withColumn("value_count", F.sum("count").over(whole))
     )

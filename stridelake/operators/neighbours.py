@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.blocks import apply_to_blocks
 from stridelake.operators.dedup import top_ranked
 from stridelake.schemas import DOUBLE, INT, LONG, struct_of
-from stridelake.scratch import materialize
+from stridelake.scratch import Scratch, materialize
 
 _QUANTILES = 256
 _PASSES_OVER_AXES = 3
@@ -76,9 +76,11 @@ def _cut_into_blocks(
 ) -> tuple[DataFrame, Cuts]:
     """The points in their final blocks, and the bounds at which blocks were cut in each step."""
     cuts: Cuts = []
+    scratch = Scratch(points.sparkSession, "blocks")
     fractions = [step / _QUANTILES for step in range(_QUANTILES)]
     for step, axis in enumerate(list(axes) * _PASSES_OVER_AXES):
-        oversize = materialize(points.groupBy("block").count().where(F.col("count") > block_rows))
+        oversize = points.groupBy("block").count().where(F.col("count") > block_rows)
+        oversize = scratch.materialize(oversize, slot="oversize")
         if oversize.isEmpty():
             break
         axes_left = len(axes) - step % len(axes)
@@ -93,7 +95,7 @@ def _cut_into_blocks(
             F.percentile_approx(axis, fractions).alias("quantiles"),
         )
         cuts.append((axis, materialize(measured.select("block", bounds.alias("bounds")))))
-        points = materialize(_descend(points, *cuts[-1], reach=F.lit(0.0)))
+        points = scratch.materialize(_descend(points, *cuts[-1], reach=F.lit(0.0)), slot="points")
     return points, cuts
 
 

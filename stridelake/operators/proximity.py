@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.components import label_groups
-from stridelake.scratch import materialize
+from stridelake.scratch import Scratch, materialize
 
 _AXES = ("x", "y", "z")
 
@@ -96,27 +96,30 @@ def _linked_cubes(pairs: DataFrame, members: DataFrame) -> DataFrame:
     ]
     proven = _within_hop([a["witness"][axis] - b["witness"][axis] for axis in _AXES])
     links = pairs.select("cubes").limit(0)
-    bits = _CUBE_BITS
+    bits, scratch = _CUBE_BITS, Scratch(pairs.sparkSession, "cubes")
     while True:
-        possible = materialize(pairs.where(_within_hop(gaps)))
-        links = links.union(possible.where(proven).select("cubes"))
+        possible = scratch.materialize(pairs.where(_within_hop(gaps)), slot="possible")
+        links = links.union(possible.where(proven).select("cubes")).distinct()
         undecided = possible.where(~proven).join(links, "cubes", "left_anti")
         # Once parts are single points, possible and proven are the same test.
         if undecided.isEmpty():
-            return links.distinct().select("cubes.*")
+            return links.select("cubes.*")
         bits -= _BITS_PER_CUT
-        members, pairs = _cut_finer(members, undecided, bits)
+        undecided = scratch.materialize(undecided, slot="undecided")
+        links = scratch.materialize(links, slot="links")
+        members, pairs = _cut_finer(members, undecided, bits, scratch)
 
 
-def _cut_finer(members: DataFrame, undecided: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+def _cut_finer(
+    members: DataFrame, undecided: DataFrame, bits: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Split the parts of undecided pairs, small ones straight into points, and pair the pieces."""
     sides = undecided.select("scope", F.inline(F.array("a", "b"))).select("scope", "part", "size")
     finer = F.when(F.col("size") <= _FEW_POINTS, _part(0)).otherwise(_part(bits))
-    members = materialize(
-        members.join(sides.distinct(), ["scope", "part"]).select(
-            "scope", "id", *_AXES, F.col("part").alias("parent"), finer.alias("part")
-        )
+    members = members.join(sides.distinct(), ["scope", "part"]).select(
+        "scope", "id", *_AXES, F.col("part").alias("parent"), finer.alias("part")
     )
+    members = scratch.materialize(members, slot="members")
     pieces = _boxes(members, "parent")
     pairs = undecided.select("scope", "cubes", *(F.col(f"{s}.part").alias(f"of_{s}") for s in "ab"))
     for side in "ab":
