@@ -8,17 +8,49 @@ from pyspark.sql.types import IntegralType
 
 from stridelake.functions.times import epoch_seconds
 from stridelake.operators.ordered import ChunkedOrder, latest_before
+from stridelake.scratch import materialize
 
 
-def broadcast_if_small(rows: DataFrame, max_values: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast if stored rows of whole numbers hold at most ``max_values`` values.
+def broadcast_if_small(
+    rows: DataFrame, count: int | None = None, max_values: int = 1_000_000
+) -> DataFrame:
+    """Hint a broadcast if rows of whole numbers hold at most ``max_values`` values.
 
     That spares the other side of a join its shuffle, which matters when it carries payloads.
-    Beyond the bound the rows come back as they are, and the join shuffles both sides.
+    Beyond the bound the rows come back as they are, and the join shuffles both sides. The rows are
+    counted unless their ``count`` is given.
     """
     if not all(isinstance(field.dataType, IntegralType) for field in rows.schema):
         raise TypeError("only a count of whole numbers bounds their size")
-    return F.broadcast(rows) if rows.count() * len(rows.columns) <= max_values else rows
+    values = len(rows.columns) * (rows.count() if count is None else count)
+    return F.broadcast(rows) if values <= max_values else rows
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], rows_per_salt: int = 100
+) -> DataFrame:
+    """An inner join whose output is spread over tasks, even if one key has many rows on both sides.
+
+    Adaptive execution splits and merges partitions by their input, and so misses a small input that
+    multiplies. Here a crowded key's left rows are dealt into salts and its right rows copied to
+    each.
+    """
+    left = materialize(left)
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    crowded = materialize(left.groupBy(*on).agg(salts).where(F.col("_salts") > 1))
+    if crowded.isEmpty():
+        return left.join(right, list(on))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = F.pmod(F.xxhash64(*left.columns), salts)
+    copied = F.explode(F.sequence(F.lit(0), salts - 1))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        side.join(crowded, list(on), "left")
+        .select(*side.columns, salt.alias("_salt"))
+        .repartition(tasks, *on, "_salt")
+        for side, salt in ((left, dealt), (right, copied))
+    )
+    return left.hint("merge").join(right, [*on, "_salt"]).drop("_salt")
 
 
 def asof_join(
@@ -53,6 +85,7 @@ def join_across_owners(
     Filtering after a plain join would first build every pair within one owner's rows. Here a left
     row meets the list of owners under its key, and only then the rows of those that qualify.
     """
+    right = materialize(right)
     owners = right.select(*on, right_owner).distinct()
-    addressed = left.join(owners, list(on)).where(F.col(left_owner) < F.col(right_owner))
+    addressed = spread_join(left, owners, on).where(F.col(left_owner) < F.col(right_owner))
     return addressed.join(right, [*on, right_owner])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.components import connected_components, label_groups
+from stridelake.operators.joins import spread_join
 from stridelake.operators.ordered import ChunkedOrder, sum_before
 from stridelake.scratch import materialize
 
@@ -53,7 +54,7 @@ class SetIndex:
         twins = unequal.union(equal).toDF("twin_a", "twin_b", "size_a", "size_b", "shared")
         for side in "ab":
             copies = self.sets.select(F.col("id").alias(side), F.col("twin").alias(f"twin_{side}"))
-            twins = twins.join(copies, f"twin_{side}")
+            twins = spread_join(copies, twins, [f"twin_{side}"])
         either = F.col("size_a") + F.col("size_b") - F.col("shared")
         return twins.where((F.col("twin_a") != F.col("twin_b")) | (F.col("a") < F.col("b"))).select(
             F.least("a", "b").alias("a"),
@@ -143,19 +144,15 @@ class SetIndex:
             )
         )
         meetings = (
-            _side(prefixes, "a")
-            .join(_side(best_cases, "b"), "item")
+            spread_join(_side(prefixes, "a"), _side(best_cases, "b"), ["item"])
             .where((F.col("cluster_a") < F.col("b")) & self._may_match())
             .groupBy("a", "b", "size_a")
             .agg(F.min("size_b").alias("size_b"))
         )
         promising = self._verify(meetings, unions).select("a", F.col("b").alias("cluster_b"))
-        candidates = (
-            promising.join(_side(prefixes, "a"), "a")
-            .join(_side(prefixes, "b"), ["item", "cluster_b"])
-            .where(self._may_match())
-        )
-        return self._verify(candidates, self.shards)
+        askers = promising.join(_side(prefixes, "a"), "a")
+        candidates = spread_join(_side(prefixes, "b"), askers, ["item", "cluster_b"])
+        return self._verify(candidates.where(self._may_match()), self.shards)
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
