@@ -33,6 +33,17 @@ def month_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return table_totals(tables, ["year", "month"]).drop("untimed_rows", "max_heart_rate")
 
 
+def checksums(name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows and the sums of distance and heart rate per group, for comparing two builds."""
+    distance = "distance" if name == "fit_records" else "distance_m"
+    heart_rate = "avg_hr" if name == "activities" else "heart_rate"
+    return rows.groupBy(F.lit(name).alias("table_name"), *by).agg(
+        F.count("*").alias("row_count"),
+        F.sum(distance).alias("distance_sum"),
+        F.sum(heart_rate).cast("double").alias("heart_rate_sum"),
+    )
+
+
 def _totals(name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
     time, heart_rate = "timestamp", "heart_rate"
     if name == "activities":

@@ -1,9 +1,10 @@
-"""Keep a lake of fitness activities: compact, ingest, rebuild and query."""
+"""Keep a lake of fitness activities: compact, ingest, sync, rebuild and query."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -14,6 +15,7 @@ from stridelake.plans.compaction import compact
 from stridelake.plans.ingest import ingest
 from stridelake.plans.rebuild import rebuild, refresh
 from stridelake.plans.sql import run_sql
+from stridelake.plans.sync import sync
 from stridelake.schemas import TYPED_TABLES
 from stridelake.session import build_session
 from stridelake.sources.datasets import load_logs
@@ -39,6 +41,10 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     _print_counts(ingest(lake, load_logs(lake.spark, options.logs), options.since, options.until))
 
 
+def _sync(lake: Lake, options: argparse.Namespace) -> None:
+    _print_counts(asdict(sync(lake, load_logs(lake.spark, options.logs))))
+
+
 def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
     for name in options.table or TYPED_TABLES:
         if options.changed_months:
@@ -77,6 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--until", type=date.fromisoformat, help="YYYY-MM-DD, by default today")
     command.set_defaults(command=_ingest)
 
+    command = commands.add_parser(
+        "sync", help="land what is new in the logs and refresh the tables"
+    )
+    command.add_argument("--logs", required=True, help="the folder that holds the three logs")
+    command.set_defaults(command=_sync)
+
     command = commands.add_parser("rebuild", help="rebuild typed tables from the raw layer")
     command.add_argument("--table", action="append", choices=TYPED_TABLES, help="by default all")
     command.add_argument("--changed-months", action="store_true", help="leave equal months alone")

@@ -27,9 +27,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = hadoop_path(spark, path)
     return filesystem.exists(location)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, unless it is there already."""
-    filesystem, location = hadoop_path(spark, path)
-    filesystem.createNewFile(location)

@@ -17,7 +17,10 @@ from stridelake.schemas import DETAILS, RECORDINGS, SUMMARIES
 ENDINGS = {SUMMARIES: ".json", DETAILS: ".json", RECORDINGS: ".zip"}
 SOLE_ACCOUNT = 0
 
-_DAY_FOLDERS = r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
+_DAY_FOLDERS = (
+    r"\A(?:accounts/[^/]+/)?bronze/(?:fit(?=(?:/[^/]+){4}\z)|[^/]+(?=(?:/[^/]+){2}/day=..\.json\z))"
+    r"/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})[./]"
+)
 
 
 def account_from_path(path: Column) -> Column:
@@ -27,7 +30,7 @@ def account_from_path(path: Column) -> Column:
 
 
 def day_from_path(path: Column) -> Column:
-    """The day under which a file is stored."""
+    """The day under which a file is stored; null for a file that lies outside the layout."""
     parts = [F.regexp_extract(path, _DAY_FOLDERS, group) for group in (1, 2, 3)]
     return F.concat_ws("-", *parts).try_cast("date")
 

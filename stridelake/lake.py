@@ -4,20 +4,26 @@
 
     {root}/accounts/*/bronze/...     raw files, one per account and day or per recording
     {root}/raw/{category}            raw tables of whole records, partitioned by day
+    {root}/manifests/{category}      the files that the raw tables hold copies of
     {root}/silver/{table}            typed tables, partitioned by month
     {root}/quarantine/{name}         rows and files that a job set aside, with reasons
     {root}/live/{job}                tables and checkpoints of the streaming jobs
+    {root}/sync                      the progress of the scheduled sync
+    {root}/_scratch                  intermediate results of running jobs
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridelake.filesystem import qualified
-from stridelake.schemas import RAW_TABLES, SAMPLE_KEY, TYPED_TABLES
+from stridelake.schemas import INT, LONG, RAW_TABLES, SAMPLE_KEY, TEXT, TYPED_TABLES, struct_of
 from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import DayTable, MonthTable
+from stridelake.sources.partitioned import BucketedMonthTable, BucketTable, DayTable, MonthTable
+from stridelake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +32,14 @@ class Lake:
     """A data root on any filesystem that the session can reach.
 
     ``file_root`` is for a tree of raw files that lies elsewhere, such as in a read-only archive.
+    Tables that streams keep are cut into ``buckets``. Choose their number once per lake, so that a
+    bucket of one month's samples holds a few gigabytes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, file_root: str | None = None, buckets: int = 4
+    ):
+        self.buckets = buckets
         self.spark = spark
         self.root = qualified(spark, root)
         self.file_root = qualified(spark, file_root or root)
@@ -38,6 +49,10 @@ class Lake:
         """An empty lake in shared scratch space that lasts as long as the application."""
         return cls(spark, Scratch(spark, "lake").path)
 
+    def scratch(self, label: str) -> Scratch:
+        """Working space under the root, which all executors can reach."""
+        return Scratch(self.spark, label, f"{self.root}/_scratch")
+
     def raw(self, category: str) -> DayTable:
         """The raw table of one category."""
         return DayTable(self.spark, f"{self.root}/raw/{category}", RAW_TABLES[category])
@@ -48,6 +63,35 @@ class Lake:
         key = [column for column in SAMPLE_KEY if column in schema.names]
         return MonthTable(self.spark, f"{self.root}/silver/{name}", schema, sort_by=key)
 
+    def versioned(
+        self,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order: Sequence[str],
+        in_force: VersionedTable | None = None,
+    ) -> VersionedTable:
+        """A table of appended versions, in buckets within months if it has a ``month``."""
+        bucketed = StructType([*schema, *struct_of(bucket=INT)])
+        kind = BucketedMonthTable if "month" in schema.names else BucketTable
+        stored = kind(self.spark, path, bucketed, sort_by=keys)
+        return VersionedTable(stored, [*keys, *stored.levels[:-1]], order, self.buckets, in_force)
+
+    def streamed(self, name: str) -> VersionedTable:
+        """The rows that a stream has brought for ``fit_records`` or ``activity_metrics``.
+
+        A device sample remembers the ``path`` of its file. A chart sample remembers its
+        ``response_id``, and counts while that is the newest of its activity.
+        """
+        folder = f"{self.root}/live/{name}"
+        origin, documents = struct_of(path=TEXT), None
+        if name == "activity_metrics":
+            origin = struct_of(response_id=LONG)
+            newest = struct_of(activity_id=LONG, response_id=LONG)
+            documents = self.versioned(f"{folder}/documents", newest, ["activity_id"], origin.names)
+        schema = StructType([*TYPED_TABLES[name], *origin])
+        return self.versioned(f"{folder}/table", schema, SAMPLE_KEY, origin.names, documents)
+
     def quarantine(self, name: str, rows: DataFrame, run: str) -> int:
         """Set rows aside and return their number. A repeated ``run`` replaces its own rows."""
         written = Observation()

@@ -9,7 +9,7 @@ from stridelake.functions.json_values import json_kind, members
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.ordered import ChunkedOrder, following, previous, sum_before
 from stridelake.operators.shape import union_relaxed
-from stridelake.plans.ingest import attach_documents, attach_recordings, requested_keys
+from stridelake.plans.ingest import choose_documents, choose_recordings, requested_keys
 from stridelake.plans.merging import compare_records, day_changes
 from stridelake.plans.transforms import STORED_ORDER
 from stridelake.plans.validation import accepted, check_feed, check_responses
@@ -68,8 +68,8 @@ def listing_delays(feed: DataFrame) -> DataFrame:
 def attached_payloads(logs: ServiceLogs) -> DataFrame:
     """For each listed key, the response and the download that an ingest would take for it."""
     keys = requested_keys(accepted(check_feed(logs.feed)))
-    answered = attach_documents(keys, logs.responses).select(*RAW_KEY, F.col("seq").alias("answer"))
-    fetched = attach_recordings(answered, logs.downloads).select(*RAW_KEY, "answer", "seq")
+    answered = choose_documents(keys, logs.responses).select(*RAW_KEY, F.col("seq").alias("answer"))
+    fetched = choose_recordings(answered, logs.downloads).select(*RAW_KEY, "answer", "seq")
     return fetched.toDF(*RAW_KEY, "response_id", "download_id")
 
 

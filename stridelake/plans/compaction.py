@@ -1,24 +1,80 @@
-"""Move many small raw files into day-partitioned raw tables that a cluster reads well."""
+"""Keep raw tables, which a cluster reads well, in step with many small raw files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridelake.filesystem import exists, touch
 from stridelake.functions.json_values import as_integer, value_digest
-from stridelake.functions.paths import id_from_path
+from stridelake.functions.paths import day_from_path, id_from_path
+from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.json_rows import explode_json_arrays
-from stridelake.operators.shape import union_relaxed
+from stridelake.operators.shape import conform, empty_frame, union_relaxed
 from stridelake.plans.validation import record_id
-from stridelake.schemas import ACCOUNT_DAY, CATEGORIES, ID_JSON, RAW_KEY, RECORDINGS
-from stridelake.sources.tree import has_tree, list_tree, read_files
+from stridelake.schemas import ACCOUNT_DAY, CATEGORIES, ID_JSON, INT, RAW_KEY, RECORDINGS, struct_of
+from stridelake.scratch import Scratch
+from stridelake.sources.partitioned import MonthTable, Partition
+from stridelake.sources.tree import LISTING, has_tree, list_tree, read_paths, read_tree
 
 logger = logging.getLogger(__name__)
 
+_MANIFEST = StructType([*LISTING, *struct_of(year=INT, month=INT)])
+
+
+class RawLayer:
+    """One category's raw table, held against its file tree as that is now.
+
+    The table has landed records, and copies of the files' records, marked ``from_tree``. A manifest
+    has the size and time that each file had when it was copied. Copies are valid only while their
+    file is unchanged. ``pending`` lists the new and rewritten files, and ``changed`` also the
+    removed.
+    """
+
+    def __init__(self, lake: Lake, category: str, scratch: Scratch):
+        self._lake, self._category = lake, category
+        self.table = lake.raw(category)
+        self.manifest = MonthTable(lake.spark, f"{lake.root}/manifests/{category}", _MANIFEST)
+        self.is_compacted = bool(self.manifest.partitions())
+        self.has_files = has_tree(lake.spark, lake.file_root)
+        self.listing = empty_frame(lake.spark, _MANIFEST)
+        if self.has_files:
+            listing = scratch.materialize(list_tree(lake.spark, lake.file_root, category))
+            self.listing = listing.withColumns(year_month(day_from_path(F.col("path"))))
+        self.changed = self.pending = self.listing
+        if self.is_compacted:
+            copied = self.manifest.read()
+            differing = self.listing.subtract(copied).union(copied.subtract(self.listing))
+            self.changed = scratch.materialize(differing)
+            self.pending = self.changed.join(self.listing, LISTING.names, "left_semi")
+
+    def pending_files(self) -> DataFrame:
+        """The files that have no valid copy, with their content."""
+        root = self._lake.file_root
+        if self.has_files and not self.is_compacted:
+            return read_tree(self.listing, root, self._category)
+        if self.pending.isEmpty():
+            return read_paths(self._lake.spark, root, self._category, [])
+        oldest = self.pending.agg(F.min("modified_ns")).first()[0]
+        recent = read_tree(self.pending, root, self._category, oldest)
+        return recent.join(self.pending, "path", "left_semi")
+
+    def valid_records(self, days: Collection[Partition] | None = None) -> DataFrame:
+        """The table's landed records, and its copies of files that have not changed."""
+        changed = self.changed.select(F.col("path").alias("changed"))
+        is_stale = F.col("from_tree") & (F.col("path") == F.col("changed"))
+        return self.table.read(days).join(changed, is_stale, "left_anti")
+
+    def not_hidden(
+        self, records: DataFrame, days: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """Those records of files that no landed record of their account, day and id replaces."""
+        landed = self.table.read(days).where(F.col("from_tree").isNull())
+        return records.join(landed.select(*RAW_KEY), RAW_KEY, "left_anti")
+
 
 def file_records(files: DataFrame, category: str) -> DataFrame:
     """The records in raw files: each element of a JSON file, or each whole recording.
@@ -52,44 +108,41 @@ def file_keys(files: DataFrame, category: str) -> DataFrame:
 
 
 def store_files(lake: Lake, category: str, files: DataFrame) -> int:
-    """Append the records of raw files to their raw table, and return their number."""
+    """Add the records of files that lie outside the tree to their raw table, and count them."""
     count = lake.raw(category).append(file_records(files, category))
     logger.info("%s: %d records taken over from files", category, count)
     return count
 
 
 def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int]:
-    """Copy the lake's file tree into its raw tables, and return the records added per category.
+    """Bring the raw tables in step with the file tree, and return the records copied per category.
 
-    The files stay where they are. Those whose path the table already holds are not read again, so
-    a second run completes an interrupted one and never undoes what an ingest has landed since.
+    Only new and rewritten files are read, and only their days and those of removed files are
+    written. Landed records stay, and so do the files. The manifest is written last, so a second
+    run completes an interrupted one.
     """
     counts = {}
     for category in categories:
-        held = lake.raw(category).read().select("path").distinct()
-        pending = list_tree(lake.spark, lake.file_root, category).join(held, "path", "left_anti")
-        files = read_files(pending, lake.file_root, category)
-        counts[category] = store_files(lake, category, files)
-        touch(lake.spark, _marker(lake, category))
+        with lake.scratch("compact") as scratch:
+            counts[category] = _copy_changes(RawLayer(lake, category, scratch), category)
+        logger.info("%s: %d records copied from files", category, counts[category])
     return counts
 
 
-def lives_in_files(lake: Lake, category: str) -> bool:
-    """Whether a category's raw layer is still its file tree, as no compaction has finished."""
-    return has_tree(lake.spark, lake.file_root) and not exists(lake.spark, _marker(lake, category))
-
-
-def take_over_files(lake: Lake, categories: Sequence[str]) -> None:
-    """Make the raw tables the raw layer, before anything is landed in them."""
-    for category in categories:
-        if lives_in_files(lake, category):
-            compact(lake, [category])
-        else:
-            touch(lake.spark, _marker(lake, category))
-
-
-def _marker(lake: Lake, category: str) -> str:
-    return f"{lake.raw(category).path}/_COMPACTED"
+def _copy_changes(layer: RawLayer, category: str) -> int:
+    changed = layer.changed.withColumn("day", day_from_path(F.col("path")))
+    if not (days := layer.table.partitions_of(changed)):
+        return 0
+    records = layer.not_hidden(file_records(layer.pending_files(), category), days)
+    copies = conform(records.withColumn("from_tree", F.lit(True)), layer.table.schema)
+    kept = layer.valid_records(days)
+    kept_count = kept.count()
+    written = layer.table.replace_partitions(kept.unionByName(copies), days)
+    months = layer.manifest.partitions_of(changed)
+    layer.manifest.replace_partitions(
+        layer.listing.where(layer.manifest.belongs_in(months)), months
+    )
+    return written - kept_count
 
 
 def current_records(lake: Lake, category: str) -> DataFrame:

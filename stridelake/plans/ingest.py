@@ -1,7 +1,8 @@
 """Land the service logs in the raw tables.
 
 Every landing is idempotent and works from the stored state alone, so the way to recover from a stop
-at any point is to run the same command again.
+at any point is to run the same command again. Logs of payloads are cut down to the requested
+activities as they are scanned; winners are chosen on their ids, and only their payloads are moved.
 """
 
 import logging
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from stridelake.functions.json_values import value_digest
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
-from stridelake.operators.dedup import keep_first, keep_last
-from stridelake.operators.shape import report_frame
-from stridelake.plans.compaction import stored_keys, take_over_files
+from stridelake.operators.dedup import keep_last
+from stridelake.operators.joins import broadcast_if_small
+from stridelake.operators.shape import report_frame, union_relaxed
+from stridelake.plans.compaction import compact, stored_keys
 from stridelake.plans.merging import MergeCounts, merge_records, with_raw_path
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.schemas import (
@@ -29,7 +31,6 @@ from stridelake.schemas import (
     SUMMARIES,
     struct_of,
 )
-from stridelake.scratch import Scratch
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.partitioned import MonthTable
 
@@ -62,9 +63,9 @@ def ingest(
     if unknown := set(categories) - set(CATEGORIES):
         raise ValueError(f"unknown categories {sorted(unknown)}; choose from {CATEGORIES}")
     run = f"{first}_to_{last}"
-    take_over_files(lake, categories)
+    compact(lake, categories)
     counts = {}
-    with Scratch(lake.spark, "ingest") as scratch:
+    with lake.scratch("ingest") as scratch:
         checked = scratch.materialize(select_date_range(logs.feed, first, last))
         lake.quarantine("listings", rejected(checked), run)
         listings = accepted(checked)
@@ -80,10 +81,10 @@ def ingest(
 
 def ingest_by_month(lake: Lake, feed: DataFrame) -> DataFrame:
     """Land summaries one month of syncs at a time, and return a ledger of what each changed."""
-    take_over_files(lake, [SUMMARIES])
+    compact(lake, [SUMMARIES])
     keys = stored_keys(lake, [SUMMARIES]).count()
     ledger = []
-    with Scratch(lake.spark, "syncs") as scratch:
+    with lake.scratch("syncs") as scratch:
         checked = check_feed(feed).drop("record").withColumns(year_month(F.col("fetched_at")))
         syncs = MonthTable(lake.spark, f"{scratch.path}/syncs", checked.schema)
         syncs.append(checked)
@@ -107,8 +108,7 @@ def select_date_range(feed: DataFrame, first: date, last: date) -> DataFrame:
 
 def land_summaries(lake: Lake, listings: DataFrame) -> MergeCounts:
     """Store the latest listing of each account, day and id in place of the whole stored summary."""
-    records = with_raw_path(listings, SUMMARIES)
-    counts = merge_records(lake.raw(SUMMARIES), records, redelivered=True)
+    counts = merge_records(lake, SUMMARIES, listings, redelivered=True)
     logger.info("%s: %s", SUMMARIES, counts)
     return counts
 
@@ -118,14 +118,15 @@ def land_details(lake: Lake, listings: DataFrame, responses: DataFrame, run: str
 
     Without a usable response the request is reported, and a stored document stays.
     """
-    requested = attach_documents(requested_keys(listings), responses)
-    with Scratch(lake.spark, "details") as scratch:
-        digest = value_digest(F.parse_json("payload"))
-        documents = scratch.materialize(requested.withColumn("digest", digest))
+    with lake.scratch("details") as scratch:
+        requests = scratch.materialize(choose_documents(requested_keys(listings), responses))
+        unanswered = requests.where(F.col("seq").isNull())
         reason = F.lit("no_usable_response").alias("reason")
-        unanswered = documents.where(F.col("seq").isNull()).select(*RAW_KEY, reason)
-        lake.quarantine("detail_requests", unanswered, run)
-        counts = merge_records(lake.raw(DETAILS), with_raw_path(documents, DETAILS))
+        lake.quarantine("detail_requests", unanswered.select(*RAW_KEY, reason), run)
+        fetched = _fetch(requests, responses.withColumnRenamed("response_id", "seq"))
+        documents = fetched.withColumn("digest", value_digest(F.parse_json("payload")))
+        incoming = scratch.materialize(union_relaxed([documents, unanswered]))
+        counts = merge_records(lake, DETAILS, incoming)
     logger.info("%s: %s", DETAILS, counts)
     return counts
 
@@ -136,15 +137,16 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     A recording is written once: the table is only ever appended to.
     """
     table = lake.raw(RECORDINGS)
-    days = table.partitions_of(listings)
-
-    def missing() -> DataFrame:
-        return requested_keys(listings).join(table.read(days), RAW_KEY, "left_anti")
-
-    fetched = attach_recordings(missing(), downloads).where(F.col("seq").isNotNull())
-    records = with_raw_path(fetched, RECORDINGS).withColumn("digest", F.sha2("content", 256))
-    count = table.append(records)
-    lake.quarantine("recording_requests", missing().withColumn("reason", F.lit("no_download")), run)
+    stored = table.read(table.partitions_of(listings))
+    missing = requested_keys(listings).join(stored, RAW_KEY, "left_anti")
+    with lake.scratch("recordings") as scratch:
+        requests = scratch.materialize(choose_recordings(missing, downloads))
+        unanswered = requests.where(F.col("seq").isNull())
+        reason = F.lit("no_download").alias("reason")
+        lake.quarantine("recording_requests", unanswered.select(*RAW_KEY, reason), run)
+        fetched = _fetch(requests, downloads.withColumnRenamed("download_id", "seq"))
+        records = with_raw_path(fetched, RECORDINGS).withColumn("digest", F.sha2("content", 256))
+        count = table.append(records)
     logger.info("%s: %d recordings added", RECORDINGS, count)
     return count
 
@@ -154,16 +156,32 @@ def requested_keys(listings: DataFrame) -> DataFrame:
     return listings.select(*RAW_KEY).distinct()
 
 
-def attach_documents(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each key its activity's latest usable response, whose id is ``seq``; null if none."""
-    answers = accepted(check_responses(responses)).withColumnRenamed("response_id", "seq")
-    return keys.join(keep_last(answers, ["activity_id"], ["seq"]), "activity_id", "left")
+def choose_documents(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each key the id of its activity's latest usable response as ``seq``; null if none."""
+    usable = accepted(check_responses(_only(responses, keys, "activity_id")))
+    latest = usable.groupBy("activity_id").agg(F.max("response_id").alias("seq"))
+    return keys.join(latest, "activity_id", "left")
+
+
+def choose_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Give each key the id of its activity's first successful download as ``seq``; null if none."""
+    successful = _only(downloads, keys, "activity_id").where(F.col("content").isNotNull())
+    first = successful.groupBy("activity_id").agg(F.min("download_id").alias("seq"))
+    return keys.join(first, "activity_id", "left")
+
+
+def _fetch(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The answered requests, each with one delivery of the log row that its ``seq`` names."""
+    delivered = keep_last(_only(log, requests, "seq"), ["seq"], ["fetched_at"])
+    return requests.join(delivered.drop("activity_id"), "seq")
 
 
-def attach_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Give each key its activity's first successful download, whose id is ``seq``; null if none."""
-    answers = downloads.where(F.col("content").isNotNull()).withColumnRenamed("download_id", "seq")
-    return keys.join(keep_first(answers, ["activity_id"], ["seq"]), "activity_id", "left")
+def _only(log: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The log's rows with a wanted value. Their range lets the scan skip whole row groups."""
+    values = wanted.select(column).dropna().distinct()
+    count, low, high = values.agg(F.count("*"), F.min(column), F.max(column)).first()
+    in_range = log.where(F.col(column).between(low, high))
+    return in_range.join(broadcast_if_small(values, count), column, "left_semi")
 
 
 def _as_date(value: date | str) -> date:

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import total
 from stridelake.functions.paths import raw_path
+from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.shape import conform
 from stridelake.schemas import ACCOUNT_DAY, RAW_KEY
-from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import DayTable
 
 _OUTCOMES = ("inserted", "updated", "unchanged")
 
@@ -77,13 +76,16 @@ def day_changes(comparison: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(table: DayTable, incoming: DataFrame, redelivered: bool = False) -> MergeCounts:
+def merge_records(
+    lake: Lake, category: str, incoming: DataFrame, redelivered: bool = False
+) -> MergeCounts:
     """Apply ``incoming``, as :func:`compare_records` describes it, to a raw table.
 
     Days are independent of each other: an activity that moved to another day stands on both.
     Set ``redelivered`` if a row may come more than once, which costs a shuffle of the new records.
     """
-    with Scratch(table.spark, "merge") as scratch:
+    table, incoming = lake.raw(category), with_raw_path(incoming, category)
+    with lake.scratch("merge") as scratch:
         touched = table.read(table.partitions_of(incoming))
         comparison = scratch.materialize(compare_records(incoming, touched))
         needs_write = F.col("needs_write")

@@ -1,37 +1,52 @@
-"""Rebuild the typed tables from the raw layer.
+"""Build the typed tables from the raw layer, or from a caller's own list of raw files.
 
-A category is read from the file tree until that is compacted, and from its raw table afterwards.
-Raw data is never changed, and a table stays as it was if its rebuild fails.
+The raw layer is the file tree as it is now together with the landed records. A file that is
+unchanged since it was compacted is taken from its raw table, which reads faster. Raw data is never
+changed, and a table stays as it was if its rebuild fails.
 """
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stridelake import schemas
+from stridelake.functions.paths import account_from_path
 from stridelake.lake import Lake
+from stridelake.operators.shape import report_frame, union_relaxed
 from stridelake.plans import transforms
-from stridelake.plans.compaction import file_records, lives_in_files
-from stridelake.scratch import Scratch, materialize
+from stridelake.plans.compaction import RawLayer, file_records
+from stridelake.schemas import DETAILS, INT, RECORDINGS, SUMMARIES, TEXT, struct_of
+from stridelake.scratch import Scratch
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.tree import list_tree, read_files
+from stridelake.sources.tree import list_paths, read_paths
 
 logger = logging.getLogger(__name__)
 
+SOURCES = {"activities": SUMMARIES, "fit_records": RECORDINGS, "activity_metrics": DETAILS}
+
+_JSON_SCHEMAS = {SUMMARIES: schemas.SUMMARY_JSON, DETAILS: schemas.DETAIL_JSON}
 _RUN = "rebuild"
 
 
+@dataclass(frozen=True)
+class Built:
+    """A typed table that is stored nowhere and, if it comes from recordings, those skipped."""
+
+    rows: DataFrame
+    skipped: DataFrame | None = None
+
+
 def rebuild(lake: Lake, tables: Sequence[str] = tuple(schemas.TYPED_TABLES)) -> dict[str, int]:
     """Replace typed tables whole, stopping at the first error, and return their row counts."""
-    if unknown := set(tables) - set(_BUILDERS):
-        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(_BUILDERS)}")
+    if unknown := set(tables) - set(SOURCES):
+        raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(SOURCES)}")
     counts = {}
     for name in tables:
-        with Scratch(lake.spark, name) as scratch:
-            counts[name] = lake.typed(name).replace(_BUILDERS[name](lake, scratch))
+        with lake.scratch(name) as scratch:
+            counts[name] = lake.typed(name).replace(_typed_rows(lake, name, scratch))
         logger.info("%s: %d rows written", name, counts[name])
     return counts
 
@@ -43,15 +58,46 @@ def refresh(lake: Lake, name: str) -> DataFrame:
     held, and whether the month was ``rewritten``.
     """
     table = lake.typed(name)
-    with Scratch(lake.spark, name) as scratch:
-        fresh = scratch.materialize(_BUILDERS[name](lake, scratch))
-        changes = materialize(_month_changes(table.read(), fresh, table.sort_by))
-        months = table.partitions_of(changes.where("rewritten"))
-        table.replace_partitions(fresh.where(table.belongs_in(months)), months)
+    with lake.scratch(name) as scratch:
+        fresh = scratch.materialize(_typed_rows(lake, name, scratch))
+        changes = _month_changes(table.read(), fresh, table.sort_by)
+        changes = report_frame(lake.spark, changes.collect(), changes.schema)
+        if months := table.partitions_of(changes.where("rewritten")):
+            table.replace_partitions(fresh.where(table.belongs_in(months)), months)
     logger.info("%s: %d months rewritten", name, len(months))
     return changes
 
 
+def build_from_files(lake: Lake, name: str, paths: Sequence[str]) -> Built:
+    """Build a typed table from just these files, of which the later in the list wins a duplicate.
+
+    Paths are relative to the lake's file root. A missing or malformed JSON file is an error, while
+    a missing or bad recording is skipped and reported. No file and no stored table changes.
+    """
+    spark, category = lake.spark, SOURCES[name]
+    ranks = {path: rank for rank, path in enumerate(paths)}
+    listed = list_paths(spark, lake.file_root, list(ranks))
+    missing = sorted(ranks.keys() - {path for path, _, _ in listed})
+    ranked = report_frame(spark, ranks.items(), struct_of(path=TEXT, file_rank=INT))
+    records = _parsed(read_paths(spark, lake.file_root, category, listed), category)
+    if category != RECORDINGS:
+        if missing:
+            raise FileNotFoundError(
+                f"{len(missing)} listed files are missing, such as {missing[0]}"
+            )
+        typed = transforms.typed_activities if category == SUMMARIES else transforms.typed_metrics
+        return Built(typed(records.join(ranked, "path"), order=["file_rank", "position"]))
+
+    decoded = lake.scratch(name).materialize(decode_recordings(records))
+    absent = report_frame(spark, zip(missing), struct_of(path=TEXT)).withColumns(
+        {"account_id": account_from_path(F.col("path")), "reason": F.lit("missing")}
+    )
+    skipped = union_relaxed([bad_files(decoded), absent])
+    if count := skipped.count():
+        logger.warning("%s: %d listed recordings skipped", name, count)
+    return Built(transforms.typed_fit_records(decoded.join(ranked, "path"), "file_rank"), skipped)
+
+
 def _month_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     place = F.struct("year", "month", *key).alias("place")
     paired = old.select(place, F.struct("*").alias("old")).join(
@@ -67,40 +113,31 @@ def _month_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return counts.withColumn("rewritten", differences > 0)
 
 
-def _tree_files(lake: Lake, category: str) -> DataFrame:
-    return read_files(list_tree(lake.spark, lake.file_root, category), lake.file_root, category)
-
-
-def _json_records(lake: Lake, category: str, schema: StructType) -> DataFrame:
-    if lives_in_files(lake, category):
-        return transforms.parse_files(_tree_files(lake, category), schema)
-    return transforms.parse_payloads(lake.raw(category).read(), schema)
-
+def _parsed(files: DataFrame, category: str) -> DataFrame:
+    if category == RECORDINGS:
+        return file_records(files, category)
+    return transforms.parse_files(files, _JSON_SCHEMAS[category])
 
-def _activities(lake: Lake, _: Scratch) -> DataFrame:
-    return transforms.typed_activities(_json_records(lake, schemas.SUMMARIES, schemas.SUMMARY_JSON))
 
+def _raw_records(lake: Lake, category: str, scratch: Scratch) -> DataFrame:
+    layer = RawLayer(lake, category, scratch)
+    stored = layer.valid_records()
+    if category != RECORDINGS:
+        stored = transforms.parse_payloads(stored, _JSON_SCHEMAS[category])
+    fresh = layer.not_hidden(_parsed(layer.pending_files(), category))
+    return fresh.unionByName(stored.select(fresh.columns))
 
-def _fit_records(lake: Lake, scratch: Scratch) -> DataFrame:
-    if lives_in_files(lake, schemas.RECORDINGS):
-        recordings = file_records(_tree_files(lake, schemas.RECORDINGS), schemas.RECORDINGS)
-    else:
-        recordings = lake.raw(schemas.RECORDINGS).read()
-    decoded = scratch.materialize(decode_recordings(recordings))
-    lake.quarantine("recordings", bad_files(decoded), _RUN)
-    return transforms.typed_fit_records(decoded)
 
-
-def _activity_metrics(lake: Lake, scratch: Scratch) -> DataFrame:
-    documents = scratch.materialize(_json_records(lake, schemas.DETAILS, schemas.DETAIL_JSON))
+def _typed_rows(lake: Lake, name: str, scratch: Scratch) -> DataFrame:
+    records = _raw_records(lake, SOURCES[name], scratch)
+    if SOURCES[name] == SUMMARIES:
+        return transforms.typed_activities(records)
+    if SOURCES[name] == RECORDINGS:
+        decoded = scratch.materialize(decode_recordings(records))
+        lake.quarantine("recordings", bad_files(decoded), _RUN)
+        return transforms.typed_fit_records(decoded)
+    documents = scratch.materialize(records)
     without_id = documents.where(F.col("activity_id").isNull())
     lake.quarantine("documents_without_id", without_id.select(*transforms.STORED_ORDER), _RUN)
     lake.quarantine("unknown_metric_keys", transforms.unknown_metric_keys(documents), _RUN)
     return transforms.typed_metrics(documents)
-
-
-_BUILDERS = {
-    "activities": _activities,
-    "fit_records": _fit_records,
-    "activity_metrics": _activity_metrics,
-}

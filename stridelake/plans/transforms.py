@@ -41,7 +41,7 @@ def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumn("record", F.col("record").dropFields("activityId"))
 
 
-def typed_activities(summaries: DataFrame) -> DataFrame:
+def typed_activities(summaries: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """One row per activity. Summaries without id share one row.
 
     A measure that is neither a number nor numeric text fails the job; a bad start time is null.
@@ -52,7 +52,7 @@ def typed_activities(summaries: DataFrame) -> DataFrame:
         for key, column in schemas.SUMMARY_MEASURES.items()
     ]
     typed = summaries.select(
-        *STORED_ORDER,
+        *order,
         "activity_id",
         "account_id",
         as_text(member(record["activityType"], "typeKey")).alias("activity_type"),
@@ -60,7 +60,7 @@ def typed_activities(summaries: DataFrame) -> DataFrame:
         parse_wall_clock(as_text(record["startTimeGMT"])).alias("start_time_utc"),
         *measures,
     )
-    latest = keep_last(typed, ["activity_id"], STORED_ORDER)
+    latest = keep_last(typed, ["activity_id"], order)
     return conform(latest.withColumns(year_month(F.col("start_time_local"))), schemas.ACTIVITIES)
 
 
@@ -68,7 +68,7 @@ def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) ->
     """One row per activity and millisecond, from detail documents. Values are not rescaled."""
     descriptors = F.transform(
         "record.metricDescriptors",
-        lambda entry: F.struct(entry["key"].alias("key"), entry["metricsIndex"].alias("index")),
+        lambda entry: F.struct(as_text(entry.key).alias("key"), entry.metricsIndex.alias("index")),
     )
     shaped = documents.where(F.col("activity_id").isNotNull()).select(
         *order,
@@ -78,25 +78,28 @@ def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) ->
     )
     samples = pivot_by_descriptor(shaped, schemas.DESCRIPTOR_COLUMNS)
     timed = samples.withColumn("timestamp", from_epoch_millis(F.col("timestamp")))
-    latest = keep_last(timed, schemas.SAMPLE_KEY, [*order, "sample_no"])
-    return conform(latest.withColumns(year_month(F.col("timestamp"))), schemas.ACTIVITY_METRICS)
+    dated = timed.withColumns(year_month(F.col("timestamp")))
+    return conform(_last_samples(dated, [*order, "sample_no"]), schemas.ACTIVITY_METRICS)
+
+
+def typed_fit_records(decoded: DataFrame, order: str = "path") -> DataFrame:
+    """One row per activity and second, from decoded recordings."""
+    return conform(_last_samples(decoded_samples(decoded, order), [order]), schemas.FIT_RECORDS)
 
 
-def typed_fit_records(decoded: DataFrame) -> DataFrame:
-    """One row per activity and second, from decoded recordings.
+def _last_samples(samples: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deduplicate in the table's own order, so that one shuffle serves the write as well.
 
-    Decoding leaves one sample per time and file, and an activity has at most one file per day, so
-    no key is hot. A single shuffle into the table's own order then serves the write as well.
+    The copies of a sample come from the few records of one activity, so no key is hot.
     """
     place = ["year", "month", *schemas.SAMPLE_KEY]
-    ranged = decoded_samples(decoded).repartitionByRange(*place)
-    return conform(keep_last(ranged, place, ["path"]), schemas.FIT_RECORDS)
+    return keep_last(samples.repartitionByRange(*place), place, order)
 
 
 def unknown_metric_keys(documents: DataFrame) -> DataFrame:
     """Descriptor keys that have no column, as new sensors do, with the documents that name them."""
     known = F.lit(list(schemas.DESCRIPTOR_COLUMNS))
-    unknown = F.array_except(F.col("record.metricDescriptors.key"), known)
+    unknown = F.array_except(F.transform("record.metricDescriptors.key", as_text), known)
     return (
         documents.select("activity_id", F.explode(unknown).alias("metric_key"))
         .dropna()

@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.analytics import inventory
 from stridelake.lake import Lake
+from stridelake.operators.shape import union_relaxed
 from stridelake.plans import sql
 from stridelake.plans.ingest import ingest
-from stridelake.plans.rebuild import rebuild
+from stridelake.plans.rebuild import SOURCES, build_from_files, rebuild
 from stridelake.queries.lakes import lake_with_tree, lake_with_typed_tables
 from stridelake.schemas import DETAILS, RECORDINGS, SUMMARIES, TYPED_TABLES
-from stridelake.sources.datasets import load_logs
+from stridelake.sources.datasets import load_files, load_logs
 
 ACTIVITIES_BY_TYPE = """
     SELECT activity_type,
@@ -59,6 +61,19 @@ def rebuild_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.month_totals({name: lake.typed(name).read() for name in TYPED_TABLES})
 
 
+def build_from_file_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Build each table from its files by age and again in reverse, with checksums per activity."""
+    lake, figures = lake_with_tree(spark, folder), []
+    for name, category in SOURCES.items():
+        by_age = load_files(spark, folder, category).orderBy("modified_at", "path")
+        paths = by_age.select("path").toArrow()["path"].to_pylist()
+        for order, listed in (("oldest_first", paths), ("newest_first", paths[::-1])):
+            built = build_from_files(lake, name, listed)
+            sums = inventory.checksums(name, built.rows, ["activity_id"])
+            figures.append(sums.select(F.lit(order).alias("list_order"), "*"))
+    return union_relaxed(figures)
+
+
 def feed_to_sql(spark: SparkSession, folder: str) -> DataFrame:
     """From an empty lake: ingest the logs, rebuild, and total activities and samples by sport."""
     lake = Lake.temporary(spark)

@@ -96,7 +96,7 @@ SUMMARY_JSON = struct_of(
     **dict.fromkeys(SUMMARY_MEASURES, JSON),
 )
 ID_JSON = struct_of(activityId=JSON)
-_DESCRIPTORS = ArrayType(struct_of(metricsIndex=LONG, key=TEXT))
+_DESCRIPTORS = ArrayType(struct_of(metricsIndex=LONG, key=JSON))
 DESCRIPTORS_JSON = struct_of(activityId=JSON, metricDescriptors=_DESCRIPTORS)
 DETAIL_JSON = struct_of(
     activityId=JSON,
@@ -114,12 +114,13 @@ JSON_FILES = struct_of(path=TEXT, account_id=LONG, modified_at=TIME, content=TEX
 BINARY_FILES = struct_of(path=TEXT, account_id=LONG, modified_at=TIME, content=BYTES)
 
 # Raw tables. ``path`` and ``position`` order the copies of a record; ``seq`` and ``fetched_at``
-# name the log row that brought it, and are null for a record taken over from a file.
+# name the log row that brought it, and are null for a record taken over from a file. ``from_tree``
+# is true if that file lies in the lake's tree, whose changes the record then follows; else null.
 _RAW_RECORD = dict(
     account_id=LONG, day=DATE, activity_id=LONG, path=TEXT, position=INT, seq=LONG, fetched_at=TIME
 )
-RAW_JSON = struct_of(**_RAW_RECORD, digest=TEXT, payload=TEXT)
-RAW_BINARY = struct_of(**_RAW_RECORD, digest=TEXT, content=BYTES)
+RAW_JSON = struct_of(**_RAW_RECORD, from_tree=FLAG, digest=TEXT, payload=TEXT)
+RAW_BINARY = struct_of(**_RAW_RECORD, from_tree=FLAG, digest=TEXT, content=BYTES)
 RAW_TABLES = {SUMMARIES: RAW_JSON, DETAILS: RAW_JSON, RECORDINGS: RAW_BINARY}
 ACCOUNT_DAY = ["account_id", "day"]
 RAW_KEY = [*ACCOUNT_DAY, "activity_id"]

@@ -1,4 +1,4 @@
-"""Parquet tables in Hive-style folders, partitioned by month or by day.
+"""Parquet tables in Hive-style folders, partitioned by month, by day or by bucket.
 
 Every replacement goes through Spark's partition overwrite, which writes to a hidden staging folder
 and swaps partitions in only once all tasks have succeeded. A failed job leaves the table as it was.
@@ -18,20 +18,16 @@ from pyspark.sql.types import StructType
 
 from stridelake.filesystem import glob
 from stridelake.operators.shape import conform, empty_frame
-from stridelake.session import session_defaults
 
 # The values in one partition's folder names, such as ("2025", "01").
 Partition = tuple[str, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Files cost time however small they are, so a write to many partitions should not be one task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 @dataclass(frozen=True)
-class CalendarTable(ABC):
-    """A table whose folders start with ``year=YYYY/month=MM``.
+class PartitionedTable(ABC):
+    """A table with one level of folders for each of its ``levels``.
 
     With ``sort_by``, rows are written in that order within a partition, which keeps an activity's
     samples together for compression, data skipping and map-side aggregation.
@@ -49,7 +45,7 @@ class CalendarTable(ABC):
         return self._stored(len(self.levels))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in. The calendar bounds their number."""
+        """The partitions that ``rows`` belong in. Calendar and buckets bound their number."""
         places = rows.select(*self._partition_columns()).distinct()
         return set(places.select(*self._folder_names()).collect())
 
@@ -63,13 +59,28 @@ class CalendarTable(ABC):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        months = self._stored(depth=2)
+        depth = min(len(self.levels), 2)
+        folders = self._stored(depth)
         if partitions is not None:
-            months &= {partition[:2] for partition in partitions}
-        if not months:
+            folders &= {partition[:depth] for partition in partitions}
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, sorted(months))).select(*self.schema.names)
+        rows = reader.parquet(*map(self._folder, sorted(folders))).select(*self.schema.names)
+        is_exact = partitions is None or depth == len(self.levels)
+        return rows if is_exact else rows.where(self.belongs_in(partitions))
+
+    def files(self, partitions: Collection[Partition]) -> list[tuple[Partition, str]]:
+        """The data files of some partitions, each with its partition."""
+        return [
+            (partition, path)
+            for partition in partitions
+            for path in glob(self.spark, f"{self._folder(partition)}/*.parquet")
+        ]
+
+    def append_and_locate(self, rows: DataFrame) -> set[Partition]:
+        """Add rows without touching a stored file, and return the partitions that took some."""
+        return self._write(rows, "append")[1]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file, and return their number."""
@@ -132,8 +143,7 @@ class CalendarTable(ABC):
             # Under the default number, a commit would publish what a killed append left behind.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         )
-        with session_defaults(rows.sparkSession, _WRITE_SETTINGS):
-            writer.partitionBy(*self.levels).parquet(self.path)
+        writer.partitionBy(*self.levels).parquet(self.path)
         figures = written.get
         return figures["rows"], {tuple(name.split("/")) for name in figures["partitions"]}
 
@@ -152,7 +162,7 @@ class CalendarTable(ABC):
             self.spark.catalog.dropTempView(view)
 
 
-class MonthTable(CalendarTable):
+class MonthTable(PartitionedTable):
     """A table partitioned by its integer columns ``year`` and ``month``, which may be null."""
 
     levels = ("year", "month")
@@ -161,16 +171,28 @@ class MonthTable(CalendarTable):
         return [F.col("year"), F.lpad("month", 2, "0")]
 
 
-class DayTable(CalendarTable):
+class BucketedMonthTable(MonthTable):
+    """A table partitioned by month and then by its integer column ``bucket``."""
+
+    levels = ("year", "month", "bucket")
+
+    def _level_values(self) -> list[Column]:
+        return [*super()._level_values(), F.col("bucket")]
+
+
+class BucketTable(PartitionedTable):
+    """A table partitioned by its integer column ``bucket``."""
+
+    levels = ("bucket",)
+
+    def _level_values(self) -> list[Column]:
+        return [F.col("bucket")]
+
+
+class DayTable(PartitionedTable):
     """A table under ``year=YYYY/month=MM/day=YYYY-MM-DD`` folders, by its date column ``day``."""
 
     levels = ("year", "month", "day")
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        rows = super().read(partitions)
-        if partitions is None:
-            return rows
-        return rows.where(F.col("day").cast("string").isin([day for _, _, day in partitions]))
-
     def _level_values(self) -> list[Column]:
         return [F.year("day"), F.lpad(F.month("day"), 2, "0"), F.col("day")]

@@ -6,8 +6,8 @@ import lzma
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,13 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 from stridelake.functions.geo import semicircles_to_degrees
 from stridelake.functions.times import from_epoch_seconds, year_month
 from stridelake.schemas import INT, LONG, TEXT, struct_of
-from stridelake.sources.fit_format import MISSING, DamagedRecording, is_bare, read_recording
+from stridelake.sources.fit_format import (
+    MISSING,
+    PIECE_BYTES,
+    DamagedRecording,
+    is_bare,
+    read_recording,
+)
 
 # The FIT clock starts at 1989-12-31 00:00:00 UTC.
 FIT_EPOCH_SECONDS = 631_065_600
@@ -48,11 +54,11 @@ _MEMBER = struct_of(status=TEXT, member_name=TEXT, size_bytes=LONG, sha256=TEXT)
 
 
 class Member(NamedTuple):
-    """The outcome of looking for the recording in downloaded content."""
+    """The outcome of looking for the recording in downloaded content, and what was read from it."""
 
     status: str
     name: str | None = None
-    data: bytes | None = None
+    data: Any = None
 
 
 class _Slice(NamedTuple):
@@ -62,17 +68,24 @@ class _Slice(NamedTuple):
     samples: np.ndarray
 
 
-def unpack(content: bytes | None) -> Member:
-    """The content itself if it is bare, else the archive's first entry named ``*.fit``."""
+def unpack(content: bytes | None, read: Callable[[BinaryIO], Any]) -> Member:
+    """Apply ``read`` to the content itself if it is bare, else to its first entry named ``*.fit``.
+
+    The entry is inflated as it is read, and to its end in any case, where its checksum is tested.
+    """
     if content is None:
         return Member("missing")
     if is_bare(content):
-        return Member("bare", data=content)
+        return Member("bare", data=read(io.BytesIO(content)))
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             for entry in archive.infolist():
                 if entry.filename.lower().endswith(".fit"):
-                    return Member("extracted", entry.filename, archive.read(entry))
+                    with archive.open(entry) as stream:
+                        data = read(stream)
+                        while stream.read(PIECE_BYTES):
+                            pass
+                    return Member("extracted", entry.filename, data)
     except _ARCHIVE_ERRORS:
         return Member("bad_archive")
     return Member("no_member")
@@ -101,15 +114,15 @@ def bad_files(decoded: DataFrame) -> DataFrame:
     return failed.select("path", "account_id", "reason", "size_bytes")
 
 
-def decoded_samples(decoded: DataFrame) -> DataFrame:
-    """One row per sample in real units, with the ``path`` of its recording."""
+def decoded_samples(decoded: DataFrame, origin: str = "path") -> DataFrame:
+    """One row per sample in real units, with the column ``origin`` of its recording."""
 
     def raw(name: str) -> Column:
         return F.nullif(F.col("sample")[name], F.lit(MISSING[name]))
 
-    exploded = decoded.select("path", "activity_id", F.explode("samples").alias("sample"))
+    exploded = decoded.select(origin, "activity_id", F.explode("samples").alias("sample"))
     return exploded.select(
-        "path",
+        origin,
         "activity_id",
         from_epoch_seconds(raw("timestamp") + FIT_EPOCH_SECONDS).alias("timestamp"),
         raw("heart_rate").cast("int").alias("heart_rate"),
@@ -126,17 +139,36 @@ def decoded_samples(decoded: DataFrame) -> DataFrame:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.string(), pa.int64(), pa.string()]
     for batch in batches:
-        figures = [_member_figures(unpack(content.as_py())) for content in batch["content"]]
+        members = [unpack(content.as_py(), _size_and_hash) for content in batch["content"]]
+        figures = [(status, name, *(data or (None, None))) for status, name, data in members]
         described = batch.drop_columns("content")
         for name, kind, values in zip(_MEMBER.names, kinds, zip(*figures)):
             described = described.append_column(name, pa.array(values, kind))
         yield described
 
 
-def _member_figures(member: Member) -> tuple[str, str | None, int | None, str | None]:
-    if member.data is None:
-        return member.status, None, None, None
-    return member.status, member.name, len(member.data), hashlib.sha256(member.data).hexdigest()
+def _size_and_hash(stream: BinaryIO) -> tuple[int, str]:
+    digest = hashlib.sha256()
+    while piece := stream.read(PIECE_BYTES):
+        digest.update(piece)
+    return stream.tell(), digest.hexdigest()
+
+
+def _last_samples(stream: BinaryIO) -> tuple[np.ndarray, Counter[int]] | None:
+    """The last sample of each time and the message counts, or ``None`` for a damaged recording."""
+
+    def last_per_time(samples: np.ndarray) -> np.ndarray:
+        _, from_end = np.unique(samples["timestamp"][::-1], return_index=True)
+        return samples[::-1][from_end]
+
+    pieces, counts = [], Counter()
+    try:
+        for samples, piece_counts in read_recording(stream):
+            pieces.append(last_per_time(samples))
+            counts += piece_counts
+    except DamagedRecording:
+        return None
+    return last_per_time(np.concatenate(pieces)) if pieces else np.empty(0), counts
 
 
 def _decode_file(
@@ -145,15 +177,10 @@ def _decode_file(
     nothing = np.empty(0), Counter()
     if activity_id is None:
         return "bad_name", *nothing
-    member = unpack(content)
-    if member.data is None:
-        return member.status, *nothing
-    try:
-        samples, counts = read_recording(member.data)
-    except DamagedRecording:
-        return "bad_recording", *nothing
-    _, from_end = np.unique(samples["timestamp"][::-1], return_index=True)
-    return None, samples[::-1][from_end], counts
+    member = unpack(content, _last_samples)
+    if member.data:
+        return None, *member.data
+    return "bad_recording" if member.status in ("bare", "extracted") else member.status, *nothing
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

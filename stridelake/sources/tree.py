@@ -1,28 +1,36 @@
-"""List, read and write a folder tree of very many small raw files, all on the executors.
+"""List, read and write a folder tree of very many small raw files.
 
-Spark's ``binaryFile`` source does not fit this tree. It gathers the whole listing in one process,
-where a file per activity soon runs out of room, and it silently omits empty files, which must be
-reported as damaged. Here the listing is itself a DataFrame, widened one folder level per stage.
+Contents are read by Spark's ``binaryFile`` source. That source silently omits empty files and names
+that start with ``_`` or ``.``, although they must be reported or taken in. So the executors also
+list the tree, one level of folders per stage, and the few omitted files are added from that
+listing.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
-from fnmatch import fnmatchcase
+from datetime import UTC, datetime
 from functools import partial
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.filesystem import exists, qualified
 from stridelake.functions.paths import ENDINGS, account_from_path, day_from_path
-from stridelake.schemas import RECORDINGS
+from stridelake.operators.shape import empty_frame, report_frame
+from stridelake.schemas import BYTES, LONG, RECORDINGS, TEXT, struct_of
+from stridelake.session import session_defaults
 
+LISTING = struct_of(path=TEXT, size=LONG, modified_ns=LONG)
+
+_CONTENTS = struct_of(path=TEXT, content=BYTES)
+_HIDDEN = r"(\A|/)[_.]|\._COPYING_/"
 _PATHS_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 16 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,35 +41,56 @@ def has_tree(spark: SparkSession, root: str) -> bool:
 
 
 def list_tree(spark: SparkSession, root: str, category: str) -> DataFrame:
-    """The ``path``, relative to the root, of every raw file of a category."""
-    days = f"{category}/year=*/month=*/day=*"
-    ending = ENDINGS[category]
-    stages = [[days], [f"*{ending}"]] if category == RECORDINGS else [[days + ending]]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Each file with a category's ending, at any depth below its folders, in :data:`LISTING`.
+
+    Paths are relative to the root. In the usual layout no task lists more than one folder of
+    accounts or one month of an account at a time.
+    """
     location = qualified(spark, root)
 
-    def descend(folders: DataFrame, patterns: Sequence[str]) -> DataFrame:
-        found = folders.mapInArrow(partial(_list, location, patterns), "path string")
-        return found.repartition(tasks, "path")
+    def descend(entries: DataFrame, levels: int | None) -> DataFrame:
+        return entries.mapInArrow(partial(_list, location, levels), LISTING)
 
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    owners = descend(top, ["accounts/*", "bronze"])
-    paths = owners.select(F.regexp_replace("path", r"\Aaccounts/.*", "$0/bronze").alias("path"))
-    for patterns in stages:
-        paths = descend(paths, patterns)
-    return paths
+    tops = report_frame(spark, [("accounts", None, None), ("bronze", None, None)], LISTING)
+    accounts = descend(tops.where(F.col("path") == "accounts").coalesce(1), 1).where("size IS NULL")
+    owners = accounts.withColumn("path", F.concat("path", F.lit("/bronze")))
+    entries = owners.union(tops.where(F.col("path") == "bronze"))
+    entries = entries.withColumn("path", F.concat("path", F.lit(f"/{category}")))
+    for levels in (2, None):
+        entries = descend(entries.repartition(_tasks(spark), "path"), levels)
+    return entries.where(F.col("path").endswith(ENDINGS[category]))
 
 
-def read_files(paths: DataFrame, root: str, category: str) -> DataFrame:
-    """The listed files as ``path``, ``account_id``, ``day`` and ``content``."""
-    reader = partial(_read, qualified(paths.sparkSession, root))
-    files = paths.select("path").mapInArrow(reader, "path string, content binary")
-    return files.select(
-        "path",
-        account_from_path(F.col("path")).alias("account_id"),
-        day_from_path(F.col("path")).alias("day"),
-        F.col("content").cast("binary" if category == RECORDINGS else "string"),
+def list_paths(spark: SparkSession, root: str, paths: Sequence[str]) -> list[tuple[str, int, int]]:
+    """The rows of :data:`LISTING` for those of the given paths that are files."""
+    found = _open(qualified(spark, root)).get_file_info(list(paths))
+    return [(path, file.size, file.mtime_ns) for path, file in zip(paths, found) if file.is_file]
+
+
+def read_tree(
+    listing: DataFrame, root: str, category: str, modified_since_ns: int | None = None
+) -> DataFrame:
+    """A category's files as ``path``, ``account_id``, ``day`` and ``content``, given its listing.
+
+    With ``modified_since_ns``, files that are clearly older are not opened.
+    """
+    spark, options = listing.sparkSession, {"pathGlobFilter": f"*{ENDINGS[category]}"}
+    if modified_since_ns is not None:
+        before = datetime.fromtimestamp(modified_since_ns // 10**9 - 1, UTC)
+        options |= {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
+    shared, own = (
+        _scan(spark, root, [f"{owner}bronze/{category}"], recursiveFileLookup="true", **options)
+        for owner in ("accounts/*/", "")
     )
+    return _completed(shared.union(own), listing, root, category)
+
+
+def read_paths(
+    spark: SparkSession, root: str, category: str, listed: Sequence[tuple[str, int, int]]
+) -> DataFrame:
+    """Like :func:`read_tree`, for just the files that :func:`list_paths` found."""
+    files = _scan(spark, root, [_literal(path) for path, _, _ in listed])
+    return _completed(files, report_frame(spark, listed, LISTING), root, category)
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -70,11 +99,53 @@ def write_tree(files: DataFrame, root: str) -> int:
     A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     spark = files.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("path", F.col("content").cast("binary")).repartition(tasks, "path")
+    spread = files.select("path", F.col("content").cast("binary")).repartition(
+        _tasks(spark), "path"
+    )
     return spread.mapInArrow(partial(_write, qualified(spark, root)), "path string").count()
 
 
+def _tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _scan(spark: SparkSession, root: str, patterns: Sequence[str], **options: str) -> DataFrame:
+    if not patterns:
+        return empty_frame(spark, _CONTENTS)
+    base = qualified(spark, root).removesuffix("/")
+    reader = spark.read.format("binaryFile").options(**options)
+    # By default Spark would start a task for each folder or file that it is given.
+    in_batches = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_tasks(spark))}
+    try:
+        with session_defaults(spark, in_batches):
+            files = reader.load([f"{_literal(base)}/{pattern}" for pattern in patterns])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_frame(spark, _CONTENTS)
+    return files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "content")
+
+
+def _completed(files: DataFrame, listing: DataFrame, root: str, category: str) -> DataFrame:
+    """Add the listed files that Spark's source omits, and the columns that a path implies."""
+    path = F.col("path")
+    files = files.where(~path.rlike(_HIDDEN))
+    omitted = listing.where(path.rlike(_HIDDEN) | (F.col("size") == 0))
+    if not omitted.isEmpty():
+        reader = partial(_read, qualified(listing.sparkSession, root))
+        files = files.union(omitted.mapInArrow(reader, _CONTENTS))
+    return files.select(
+        path,
+        account_from_path(path).alias("account_id"),
+        day_from_path(path).alias("day"),
+        F.col("content").cast("binary" if category == RECORDINGS else "string"),
+    )
+
+
 def _open(location: str) -> fs.FileSystem:
     """A filesystem rooted at a qualified Hadoop path."""
     scheme, _, rest = location.partition(":")
@@ -84,50 +155,37 @@ def _open(location: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(base, filesystem)
 
 
-def _matches(tree: fs.FileSystem, folder: str, names: Sequence[str]) -> Iterator[str]:
-    """The paths under a folder that match one name pattern per level."""
-    name, *deeper = names
-    if deeper and "*" not in name:
-        yield from _matches(tree, posixpath.join(folder, name), deeper)
-        return
+def _below(tree: fs.FileSystem, folder: str, levels: int | None) -> Iterator[dict]:
+    """The files within so many levels of a folder, and the folders, without a size, at the last."""
     try:
-        entries = tree.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        entries = tree.get_file_info(fs.FileSelector(folder, True, recursive=levels is None))
     except NotADirectoryError:
         return
     for entry in entries:
-        if fnmatchcase(entry.base_name, name):
-            yield from _matches(tree, entry.path, deeper) if deeper else [entry.path]
-
-
-def _paths(batches: Batches) -> Iterator[str]:
-    for batch in batches:
-        yield from batch["path"].to_pylist()
+        if entry.is_file:
+            yield {"path": entry.path, "size": entry.size, "modified_ns": entry.mtime_ns}
+        elif levels == 1:
+            yield {"path": entry.path}
+        elif levels:
+            yield from _below(tree, entry.path, levels - 1)
 
 
-def _list(location: str, patterns: Sequence[str], batches: Batches) -> Batches:
+def _list(location: str, levels: int | None, batches: Batches) -> Batches:
     tree = _open(location)
-    found = (
-        path
-        for folder in _paths(batches)
-        for pattern in patterns
-        for path in _matches(tree, folder, pattern.split("/"))
-    )
-    for paths in batched(found, _PATHS_PER_BATCH):
-        yield pa.record_batch({"path": paths})
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
+        found = (entry for folder in folders for entry in _below(tree, folder, levels))
+        for entries in batched(found, _PATHS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
 def _read(location: str, batches: Batches) -> Batches:
     tree = _open(location)
-    held, held_bytes = [], 0
-    for path in _paths(batches):
-        with tree.open_input_file(path) as source:
-            held.append({"path": path, "content": source.read()})
-            held_bytes += source.size()
-        if held_bytes >= _BYTES_PER_BATCH or len(held) >= _PATHS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with tree.open_input_file(path) as source:
+                yield pa.record_batch({"path": [path], "content": [source.read()]})
 
 
 def _write(location: str, batches: Batches) -> Batches:

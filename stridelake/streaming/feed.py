@@ -8,19 +8,18 @@ from stridelake.functions.numbers import divide_whole, total
 from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros, year_month
 from stridelake.lake import Lake
 from stridelake.plans.validation import accepted, check_feed, check_responses
-from stridelake.schemas import ACCOUNT_DAY, DATE, DOUBLE, INT, LONG, TIME, struct_of
-from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import MonthTable
+from stridelake.schemas import ACCOUNT_DAY, DATE, DOUBLE, FLAG, INT, LONG, TIME
 from stridelake.streaming.job import StreamJob
-from stridelake.streaming.sinks import ChangeLog
+
+_SUMMED = ("distance_m", "duration_sec")
 
 
 class DailyTotals(StreamJob):
     """Each account's totals per local day, counting only every activity's latest summary.
 
     The state remembers each activity's latest summary and all days on which it was ever listed.
-    A batch replaces those activities in the months of those days and totals the months afresh, so
-    a correction takes back exactly what earlier listings added.
+    A batch notes on which of those days its activities now count and totals just those days afresh,
+    so a correction takes back exactly what earlier listings added.
     """
 
     name = "daily_totals"
@@ -30,10 +29,13 @@ class DailyTotals(StreamJob):
         super().__init__(lake)
         day = dict(account_id=LONG, day=DATE)
         figures = dict(distance_m=DOUBLE, duration_sec=DOUBLE, year=INT, month=INT)
-        counted = struct_of(activity_id=LONG, **day, **figures)
-        totals = struct_of(**day, activity_count=LONG, **figures)
-        self.counted = MonthTable(lake.spark, f"{self.folder}/activities", counted)
-        self.totals = MonthTable(lake.spark, f"{self.folder}/table", totals)
+        keys = [*ACCOUNT_DAY, "activity_id"]
+        self.listed = self.table_by_batch(
+            "activities", keys, **day, activity_id=LONG, counts=FLAG, **figures
+        )
+        self.totals = self.table_by_batch(
+            "table", ACCOUNT_DAY, **day, activity_count=LONG, **figures
+        )
 
     def transform(self, feed: DataFrame) -> DataFrame:
         summary = F.struct(
@@ -43,27 +45,33 @@ class DailyTotals(StreamJob):
         )
         return (
             accepted(check_feed(feed))
-            .select("activity_id", "seq", "day", summary.alias("summary"))
+            .withColumns({"summary": summary, "day": F.struct(*ACCOUNT_DAY)})
             .groupBy("activity_id")
             .agg(F.max_by("summary", "seq").alias("summary"), F.collect_set("day").alias("days"))
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        month = year_month(F.col("day"))
-        with Scratch(self.lake.spark, self.name) as scratch:
-            updates = scratch.materialize(batch)
-            days = updates.select(F.explode("days").alias("day"))
-            months = self.counted.partitions_of(days.withColumns(month))
-            others = self.counted.read(months).join(updates, "activity_id", "left_anti")
-            latest = updates.select("activity_id", "summary.*").withColumns(month)
-            self.counted.replace_partitions(others.unionByName(latest), months)
-        sums = [total(name).alias(name) for name in ("distance_m", "duration_sec")]
-        by_day = self.counted.read(months).groupBy(*ACCOUNT_DAY, *month)
-        totals = by_day.agg(F.count("*").alias("activity_count"), *sums)
-        self.totals.replace_partitions(totals, months)
+        month, counts = year_month(F.col("day")), F.col("counts")
+        with self.lake.scratch(self.name) as scratch:
+            days = batch.select("activity_id", "summary", F.inline("days"))
+            is_current = F.struct(*ACCOUNT_DAY) == F.struct("summary.account_id", "summary.day")
+            updates = scratch.materialize(
+                days.withColumns({name: F.col("summary")[name] for name in _SUMMED}).withColumns(
+                    {**month, "counts": is_current, "batch": F.lit(batch_id)}
+                )
+            )
+            touched = self.listed.read(self.listed.write(updates))
+            totals = touched.join(updates, ACCOUNT_DAY, "left_semi").groupBy(*ACCOUNT_DAY, *month)
+            self.totals.write(
+                totals.agg(
+                    F.count_if(counts).alias("activity_count"),
+                    *(total(F.when(counts, F.col(name))).alias(name) for name in _SUMMED),
+                    F.lit(batch_id).alias("batch"),
+                )
+            )
 
     def result(self) -> DataFrame:
-        return self.totals.read().drop("year", "month")
+        return self.totals.read().where(F.col("activity_count") > 0).drop("year", "month", "batch")
 
 
 class SyncSessions(StreamJob):
@@ -80,7 +88,9 @@ class SyncSessions(StreamJob):
     def __init__(self, lake: Lake, gap_sec: int = 600):
         super().__init__(lake)
         self.gap_sec = gap_sec
-        slot = struct_of(
+        self.slots = self.table_by_batch(
+            "slots",
+            ["account_id", "slot"],
             account_id=LONG,
             slot=TIME,
             first_fetch=TIME,
@@ -88,7 +98,6 @@ class SyncSessions(StreamJob):
             row_count=LONG,
             rejected_rows=LONG,
         )
-        self.slots = ChangeLog(lake.spark, f"{self.folder}/slots", slot)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return (
@@ -106,13 +115,13 @@ class SyncSessions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.slots.write(batch, batch_id)
+        self.append(self.slots, batch, batch_id)
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("account_id").orderBy("slot")
         silence = F.col("first_fetch") - F.lag("last_fetch").over(in_order)
         return (
-            self.slots.latest(["account_id", "slot"])
+            self.slots.read()
             .withColumn("opens", silence > F.make_dt_interval(secs=F.lit(self.gap_sec)))
             .withColumn("session", F.count_if("opens").over(in_order))
             .groupBy("account_id", "session")
@@ -138,8 +147,8 @@ class DetailMatches(StreamJob):
     def __init__(self, lake: Lake, max_wait_sec: int = 3600):
         super().__init__(lake)
         self.max_wait = max_wait_sec * MICROS_PER_SECOND
-        match = struct_of(seq=LONG, response_id=LONG, activity_id=LONG, wait_sec=LONG)
-        self.log = ChangeLog(lake.spark, f"{self.folder}/log", match)
+        match = dict(seq=LONG, response_id=LONG, activity_id=LONG, wait_sec=LONG)
+        self.log = self.table_by_batch("log", ["seq", "response_id"], **match)
 
     def transform(self, feed: DataFrame, responses: DataFrame) -> DataFrame:
         fetched = epoch_micros(F.col("fetched_at"))
@@ -162,10 +171,10 @@ class DetailMatches(StreamJob):
         return matches.unionByName(listings, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(batch, batch_id)
+        self.append(self.log, batch, batch_id)
 
     def result(self) -> DataFrame:
         entries = self.log.read().drop("batch")
         matches = entries.where(F.col("response_id").isNotNull())
-        waiting = entries.where(F.col("response_id").isNull()).distinct()
+        waiting = entries.where(F.col("response_id").isNull())
         return matches.unionByName(waiting.join(matches, "seq", "left_anti"))

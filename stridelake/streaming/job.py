@@ -4,10 +4,14 @@ from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from stridelake.lake import Lake
+from stridelake.schemas import LONG, struct_of
 from stridelake.session import session_defaults
+from stridelake.sources.versioned import VersionedTable
 
 # State is never evicted, so it belongs on disk rather than on the heap.
 _STATE_SETTINGS = {
@@ -32,6 +36,16 @@ class StreamJob(ABC):
         self.lake = lake
         self.folder = f"{lake.root}/live/{self.name}"
 
+    def table_by_batch(self, name: str, keys: list[str], **columns: DataType) -> VersionedTable:
+        """One of the job's tables, in which a key's row from the latest ``batch`` counts."""
+        schema = struct_of(**columns, batch=LONG)
+        return self.lake.versioned(f"{self.folder}/{name}", schema, keys, order=["batch"])
+
+    def append(self, table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+        """Compute a batch's rows once, and add them to a :meth:`table_by_batch`."""
+        with self.lake.scratch(self.name) as scratch:
+            table.write(scratch.materialize(rows).withColumn("batch", F.lit(batch_id)))
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan over the job's inputs."""

@@ -1,4 +1,9 @@
-"""Live views of device samples: sliding summaries and spells of high heart rate."""
+"""Live views of device samples: sliding summaries and spells of high heart rate.
+
+Neither job keeps streaming state. What a late sample needs from the past lies in bucketed tables.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,82 +11,103 @@ from pyspark.sql.types import ArrayType
 
 from stridelake.analytics.timeline import IN_TIME, PAUSE_SEC, Timeline
 from stridelake.functions.numbers import positive
-from stridelake.functions.times import from_epoch_seconds
+from stridelake.functions.times import from_epoch_seconds, year_month
 from stridelake.lake import Lake
-from stridelake.schemas import DOUBLE, FLAG, INT, LONG, TIME, struct_of
+from stridelake.operators.joins import broadcast_if_small
+from stridelake.schemas import DOUBLE, FLAG, INT, LONG, struct_of
 from stridelake.streaming.job import StreamJob
-from stridelake.streaming.sinks import ChangeLog
 
 _CHUNK = ["activity_id", "chunk"]
 
-# To keep the state small, a reading is one number: its second, then a byte of heart rate.
-_BPM_BITS = 8
-
 
 class SampleWindows(StreamJob):
-    """Sensor figures over sliding windows of sample time. A late sample updates its windows."""
+    """Sensor figures over sliding windows of sample time. A late sample updates its windows.
+
+    A batch appends the sums of its own samples per chunk, a span of time that no window divides.
+    Reading adds up the chunks of each window.
+    """
 
     name = "sample_windows"
-    output_mode = "update"
 
-    def __init__(self, lake: Lake, length: str = "5 minutes", slide: str = "1 minute"):
+    def __init__(self, lake: Lake, length_sec: int = 300, slide_sec: int = 60):
+        if slide_sec > length_sec:
+            raise ValueError("windows must not slide by more than their length")
         super().__init__(lake)
-        self.length, self.slide = length, slide
-        window = struct_of(
-            activity_id=LONG,
-            window_start=TIME,
-            sample_count=LONG,
-            avg_heart_rate=DOUBLE,
-            avg_power=DOUBLE,
-            max_speed=DOUBLE,
+        self.length_sec, self.slide_sec = length_sec, slide_sec
+        self.chunk_sec = math.gcd(length_sec, slide_sec)
+        counts = dict.fromkeys(
+            [*_CHUNK, "samples", "beats", "with_beats", "watts", "with_watts"], LONG
         )
-        self.windows = ChangeLog(lake.spark, f"{self.folder}/windows", window)
+        self.sums = self.table_by_batch("sums", [*_CHUNK, "batch"], **counts, speed=DOUBLE)
 
     def transform(self, samples: DataFrame) -> DataFrame:
+        return Timeline(samples, self.chunk_sec).chunked()
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(*_CHUNK).agg(
+            F.count("*").alias("samples"),
+            F.sum(positive("heart_rate")).alias("beats"),
+            F.count(positive("heart_rate")).alias("with_beats"),
+            F.sum("power").alias("watts"),
+            F.count("power").alias("with_watts"),
+            F.max("speed").alias("speed"),
+        )
+        self.append(self.sums, sums, batch_id)
+
+    def result(self) -> DataFrame:
+        second = F.col("chunk") * self.chunk_sec
+        earliest = F.floor((second - self.length_sec) / self.slide_sec) + 1
+        windows = F.explode(F.sequence(earliest, F.floor(second / self.slide_sec)))
+        start = from_epoch_seconds(F.col("window") * self.slide_sec).alias("window_start")
         return (
-            samples.groupBy("activity_id", F.window("timestamp", self.length, self.slide))
+            self.sums.read()
+            .withColumn("window", windows)
+            .groupBy("activity_id", start)
             .agg(
-                F.count("*").alias("sample_count"),
-                F.avg(positive("heart_rate")).alias("avg_heart_rate"),
-                F.avg("power").alias("avg_power"),
+                F.sum("samples").alias("sample_count"),
+                F.try_divide(F.sum("beats"), F.sum("with_beats")).alias("avg_heart_rate"),
+                F.try_divide(F.sum("watts"), F.sum("with_watts")).alias("avg_power"),
                 F.max("speed").alias("max_speed"),
             )
-            .withColumn("window_start", F.col("window.start"))
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.write(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.windows.latest(["activity_id", "window_start"])
-
 
 class HeartRateEpisodes(StreamJob):
     """Unbroken spells at or above a heart rate, which a late sample may extend, join or split.
 
-    The state holds each hour of an activity as its own list of at most 3,600 readings. A batch
-    finds the runs of just the hours that it touched. Reading joins up the runs that meet at the
-    edge of an hour, of which there are at most two in each.
+    A batch appends its readings, reads back just the hours of the activities that it touched, and
+    finds their runs afresh. Reading joins up the runs that meet at the edge of an hour, of which
+    there are at most two in each.
     """
 
     name = "heart_rate_episodes"
-    output_mode = "update"
 
     def __init__(self, lake: Lake, min_bpm: int = 160, min_sec: int = 60, chunk_sec: int = 3600):
         if chunk_sec <= PAUSE_SEC:
             raise ValueError(f"a chunk must be longer than a pause of {PAUSE_SEC} seconds")
         super().__init__(lake)
         self.min_bpm, self.min_sec, self.chunk_sec = min_bpm, min_sec, chunk_sec
+        chunk = dict(activity_id=LONG, chunk=LONG)
+        reading = dict(second=LONG, heart_rate=INT, year=INT, month=INT)
         run = struct_of(start=LONG, end=LONG, samples=LONG, peak=INT, is_head=FLAG, is_tail=FLAG)
-        chunk = struct_of(activity_id=LONG, chunk=LONG, runs=ArrayType(run))
-        self.chunks = ChangeLog(lake.spark, f"{self.folder}/chunks", chunk)
+        self.readings = self.table_by_batch("readings", [*_CHUNK, "second"], **chunk, **reading)
+        self.chunks = self.table_by_batch("chunks", _CHUNK, **chunk, runs=ArrayType(run))
 
     def transform(self, samples: DataFrame) -> DataFrame:
-        reading = F.shiftleft("second", _BPM_BITS) + F.zeroifnull("heart_rate")
-        chunks = Timeline(samples, self.chunk_sec).chunked().groupBy(*_CHUNK)
-        return chunks.agg(F.collect_set(reading).alias("readings"))
+        timed = Timeline(samples, self.chunk_sec).chunked()
+        return timed.withColumns(year_month(F.col("timestamp")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self.lake.scratch(self.name) as scratch:
+            arrived = scratch.materialize(batch.withColumn("batch", F.lit(batch_id)))
+            stored = self.readings.read(self.readings.write(arrived))
+            touched = arrived.select(*_CHUNK).distinct()
+            count, first, last = touched.agg(F.count("*"), F.min("chunk"), F.max("chunk")).first()
+            in_range = stored.where(F.col("chunk").between(first, last))
+            readings = in_range.join(broadcast_if_small(touched, count), _CHUNK, "left_semi")
+            self.append(self.chunks, self._runs(readings), batch_id)
+
+    def _runs(self, readings: DataFrame) -> DataFrame:
         in_time, second, is_high = IN_TIME.within_chunk(), F.col("second"), F.col("is_high")
         gap = second - F.lag(second).over(in_time)
         marks = {
@@ -97,11 +123,8 @@ class HeartRateEpisodes(StreamJob):
             F.bool_or("is_head").alias("is_head"),
             F.bool_or("is_tail").alias("is_tail"),
         )
-        chunks = (
-            batch.select(*_CHUNK, F.explode("readings").alias("reading"))
-            .withColumn("second", F.shiftright("reading", _BPM_BITS))
-            .withColumn("heart_rate", F.pmod("reading", F.lit(2**_BPM_BITS)))
-            .withColumn("is_high", F.col("heart_rate") >= self.min_bpm)
+        return (
+            readings.withColumn("is_high", F.zeroifnull("heart_rate") >= self.min_bpm)
             .withColumns(marks)
             .withColumn("run_no", F.count_if("opens").over(in_time))
             .where(is_high)
@@ -110,10 +133,9 @@ class HeartRateEpisodes(StreamJob):
             .groupBy(*_CHUNK)
             .agg(F.collect_list("run").alias("runs"))
         )
-        self.chunks.write(chunks, batch_id)
 
     def result(self) -> DataFrame:
-        runs = self.chunks.latest(_CHUNK).select("activity_id", F.inline("runs"))
+        runs = self.chunks.read().select("activity_id", F.inline("runs"))
         at_edge = F.col("is_head") | F.col("is_tail")
         in_order = Window.partitionBy("activity_id").orderBy("start")
         soon_after = F.col("start") - F.lag("end").over(in_order) <= PAUSE_SEC

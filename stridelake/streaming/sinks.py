@@ -1,46 +1,22 @@
-"""Idempotent ways to apply a batch to a table."""
+"""An idempotent way to apply a batch to a table that batch jobs read as plain Parquet."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from stridelake.filesystem import exists
 from stridelake.operators.dedup import keep_last
-from stridelake.operators.shape import conform, empty_frame
-from stridelake.schemas import LONG, struct_of
+from stridelake.operators.shape import conform
 from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import CalendarTable, Partition
-
-
-@dataclass(frozen=True)
-class ChangeLog:
-    """A table with a folder of rows per batch. Writing costs no more than the batch is large."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Record a batch. A repeated batch replaces its own folder."""
-        conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-    def read(self) -> DataFrame:
-        """All rows, each with its ``batch``."""
-        schema = StructType([*self.schema, *struct_of(batch=LONG)])
-        if not exists(self.spark, self.path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that had one."""
-        return keep_last(self.read(), keys, ["batch"]).drop("batch")
+from stridelake.sources.partitioned import Partition, PartitionedTable
 
 
 def upsert_latest(
-    table: CalendarTable, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    table: PartitionedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    scratch: Scratch,
 ) -> None:
     """Keep for each key the last row in ``order``, whether that is a stored or a new one.
 
@@ -50,14 +26,13 @@ def upsert_latest(
     versions = [F.struct(*(F.col(f"{side}.{name}") for name in order)) for side in ("old", "new")]
     outdated = [*_same(keys), versions[0] >= versions[1]]
     latest = keep_last(conform(rows, table.schema), keys, order).alias("new")
-    with Scratch(table.spark, "upsert") as scratch:
-        stored = table.read(touched).alias("old")
-        winners = scratch.materialize(latest.join(stored, outdated, "left_anti"))
-        replace_keys(table, winners.select(*keys), winners, touched)
+    stored = table.read(touched).alias("old")
+    winners = scratch.materialize(latest.join(stored, outdated, "left_anti"))
+    replace_keys(table, winners.select(*keys), winners, touched)
 
 
 def replace_keys(
-    table: CalendarTable, keys: DataFrame, rows: DataFrame, within: Collection[Partition]
+    table: PartitionedTable, keys: DataFrame, rows: DataFrame, within: Collection[Partition]
 ) -> None:
     """Put ``rows`` in the place of whatever the partitions ``within`` hold under ``keys``.
 

@@ -2,22 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from stridelake import schemas
 from stridelake.functions.paths import ENDINGS
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
-from stridelake.plans.compaction import file_records, take_over_files
+from stridelake.plans.compaction import compact, file_records
 from stridelake.plans.merging import with_raw_path
 from stridelake.plans.transforms import parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
-from stridelake.schemas import INT, LONG, RAW_KEY, SAMPLE_KEY, TEXT, struct_of
-from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import MonthTable
 from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
 from stridelake.streaming.job import StreamJob
-from stridelake.streaming.sinks import ChangeLog, replace_keys, upsert_latest
+from stridelake.streaming.sinks import upsert_latest
 
 
 class SummaryLanding(StreamJob):
@@ -27,17 +23,18 @@ class SummaryLanding(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        take_over_files(lake, [schemas.SUMMARIES])
+        compact(lake, [schemas.SUMMARIES])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return check_feed(feed).drop("record")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.lake.spark, self.name) as scratch:
+        with self.lake.scratch(self.name) as scratch:
             checked = scratch.materialize(batch)
             self.lake.quarantine("listings", rejected(checked), f"{self.name}_{batch_id}")
             listings = with_raw_path(accepted(checked), schemas.SUMMARIES)
-            upsert_latest(self.lake.raw(schemas.SUMMARIES), listings, RAW_KEY, ["seq"])
+            table = self.lake.raw(schemas.SUMMARIES)
+            upsert_latest(table, listings, schemas.RAW_KEY, ["seq"], scratch)
 
     def result(self) -> DataFrame:
         return self.lake.raw(schemas.SUMMARIES).read()
@@ -46,25 +43,25 @@ class SummaryLanding(StreamJob):
 class LiveFitRecords(StreamJob):
     """Decode arriving recordings into a table that always equals a rebuild from those so far.
 
-    Each stored sample remembers the path of its file, so a late file wins only where it should.
+    A batch only appends. Each sample remembers the path of its file, so a late file wins only where
+    it should. SQL over the lake sees the samples as part of ``fit_records``.
     """
 
     name = "fit_records"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        schema = StructType([*schemas.FIT_RECORDS, *struct_of(path=TEXT)])
-        self.table = MonthTable(lake.spark, f"{self.folder}/table", schema, sort_by=SAMPLE_KEY)
+        self.table = lake.streamed(self.name)
 
     def transform(self, files: DataFrame) -> DataFrame:
         archives = files.where(F.col("path").endswith(ENDINGS[schemas.RECORDINGS]))
         return decode_recordings(file_records(archives, schemas.RECORDINGS))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.lake.spark, self.name) as scratch:
+        with self.lake.scratch(self.name) as scratch:
             decoded = scratch.materialize(batch)
             self.lake.quarantine("recordings", bad_files(decoded), f"{self.name}_{batch_id}")
-            upsert_latest(self.table, decoded_samples(decoded), SAMPLE_KEY, ["path"])
+            self.table.write(decoded_samples(decoded))
 
     def result(self) -> DataFrame:
         return self.table.read().drop("path")
@@ -73,55 +70,33 @@ class LiveFitRecords(StreamJob):
 class LiveActivityMetrics(StreamJob):
     """Hold the samples of each activity's newest usable detail document, and no others.
 
-    A log of the documents taken tells which response is current and in which months its samples
-    lie, so replacing one never searches the whole table. A batch enters that log last: if it fails
-    before, the retry does the same work again.
+    A batch only appends: first the ids of its responses, which retire the samples of older ones,
+    and then their own samples. SQL over the lake sees the samples as part of ``activity_metrics``.
     """
 
     name = "activity_metrics"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        months = ArrayType(struct_of(year=INT, month=INT))
-        taken = struct_of(activity_id=LONG, response_id=LONG, months=months)
-        self.documents = ChangeLog(lake.spark, f"{self.folder}/documents", taken)
-        self.table = MonthTable(
-            lake.spark, f"{self.folder}/table", schemas.ACTIVITY_METRICS, sort_by=SAMPLE_KEY
-        )
+        self.table = lake.streamed(self.name)
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return check_responses(responses)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        taken = self.documents.read().where(F.col("batch") < batch_id)
-        with Scratch(self.lake.spark, self.name) as scratch:
+        with self.lake.scratch(self.name) as scratch:
             checked = scratch.materialize(batch)
             self.lake.quarantine("responses", rejected(checked), f"{self.name}_{batch_id}")
-            newer = _newer_responses(accepted(checked), taken)
-            documents = parse_payloads(newer, schemas.DETAIL_JSON)
-            samples = scratch.materialize(typed_metrics(documents, order=["response_id"]))
-
-            replaced = newer.select("activity_id")
-            old_months = taken.join(replaced, "activity_id", "left_semi").select(F.inline("months"))
-            months = self.table.partitions_of(old_months.union(samples.select("year", "month")))
-            replace_keys(self.table, replaced, samples, months)
-
-            spans = F.collect_set(F.struct("year", "month")).alias("months")
-            entries = newer.join(samples.groupBy("activity_id").agg(spans), "activity_id", "left")
-            self.documents.write(entries, batch_id)
+            latest = keep_last(accepted(checked), ["activity_id"], ["response_id"])
+            documents = scratch.materialize(parse_payloads(latest, schemas.DETAIL_JSON))
+            responses = documents.select("activity_id", "response_id")
+            samples = typed_metrics(documents, order=["response_id"])
+            self.table.in_force.write(responses)
+            self.table.write(samples.join(responses, "activity_id"))
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("response_id")
 
     def current_responses(self) -> DataFrame:
         """The ``response_id`` in force for each activity, also if it has no samples."""
-        return self.documents.latest(["activity_id"]).drop("months")
-
-
-def _newer_responses(responses: DataFrame, taken: DataFrame) -> DataFrame:
-    latest = keep_last(responses, ["activity_id"], ["response_id"]).alias("new")
-    outdated = [
-        F.col("old.activity_id") == F.col("new.activity_id"),
-        F.col("old.response_id") >= F.col("new.response_id"),
-    ]
-    return latest.join(taken.alias("old"), outdated, "left_anti")
+        return self.table.in_force.read()

@@ -1,12 +1,15 @@
 """The recordings here are made up, and the damaged ones are damaged on purpose."""
 
+import io
 import struct
+import tracemalloc
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stridelake.sources.fit_format import MISSING, DamagedRecording, checksum_holds, read_recording
+from stridelake.sources.fit_format import MISSING, Checksum, DamagedRecording, read_recording
 from stridelake.sources.recordings import unpack
 from tests import plain
 from tests.builders import archive, fit_block, fit_definition, fit_message, recording
@@ -14,10 +17,25 @@ from tests.builders import archive, fit_block, fit_definition, fit_message, reco
 repeatable = settings(deadline=None, database=None, derandomize=True)
 
 
+def pieces(data):
+    return list(read_recording(io.BytesIO(data)))
+
+
+def whole(stream):
+    return stream.read()
+
+
+def checksum_holds(block):
+    checksum = Checksum()
+    for start in range(0, len(block), 1000):
+        checksum.add(block[start : start + 1000])
+    return checksum.holds()
+
+
 def raw_samples(data):
-    samples, _ = read_recording(data)
     return [
         {name: int(sample[name]) for name in MISSING if sample[name] != MISSING[name]}
+        for samples, _ in pieces(data)
         for sample in samples
     ]
 
@@ -56,7 +74,8 @@ def test_chained_blocks_decode_as_a_plain_reading_does(chain):
     data = b"".join(chain)
     messages = plain.messages_of(data)
     assert raw_samples(data) == [values for number, values in messages if number == 20]
-    assert sorted(read_recording(data)[1].elements()) == sorted(number for number, _ in messages)
+    counts = sum((counts for _, counts in pieces(data)), Counter())
+    assert sorted(counts.elements()) == sorted(number for number, _ in messages)
 
 
 def test_short_times_roll_over_and_follow_any_message():
@@ -87,12 +106,41 @@ def test_short_times_roll_over_and_follow_any_message():
 )
 def test_any_damage_spoils_the_whole_recording(data):
     with pytest.raises(DamagedRecording):
-        read_recording(data)
+        pieces(data)
+
+
+def test_definitions_and_short_times_carry_over_from_piece_to_piece():
+    padding = [255, 251]
+    data = fit_block(
+        fit_definition(["timestamp"], message=21),
+        fit_message({"timestamp": 0}),
+        fit_definition(["power"], local=1, extra_sizes=padding),
+        *(fit_message({"power": at}, 0xA0 | at % 32) + bytes(sum(padding)) for at in range(6000)),
+    )
+    assert len(pieces(data)) == 3
+    assert raw_samples(data) == [{"timestamp": at, "power": at} for at in range(6000)]
+
+
+@pytest.mark.parametrize("start", [b"", struct.pack("<BBHI4s", 12, 16, 100, 1 << 31, b".FIT")])
+def test_a_highly_compressed_member_is_never_held_whole(start):
+    content = archive({"1.fit": start + bytes(100 << 20)})
+
+    def is_refused(stream):
+        with pytest.raises(DamagedRecording):
+            list(read_recording(stream))
+        return True
+
+    tracemalloc.start()
+    try:
+        assert unpack(content, is_refused).data
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
 
 
 def test_the_first_member_is_taken_in_any_case():
     content = archive({"x.txt": b"0", "z/B.Fit": b"1", "a.fit": b"2"})
-    assert unpack(content) == ("extracted", "z/B.Fit", b"1")
+    assert unpack(content, whole) == ("extracted", "z/B.Fit", b"1")
 
 
 def test_no_damaged_byte_makes_unpacking_raise_or_return_other_data():
@@ -101,4 +149,4 @@ def test_no_damaged_byte_makes_unpacking_raise_or_return_other_data():
     for at in range(len(content)):
         for flip in (0x01, 0x04, 0x80, 0xFF):
             damaged = content[:at] + bytes([content[at] ^ flip]) + content[at + 1 :]
-            assert unpack(damaged).data in (None, data)
+            assert unpack(damaged, whole).data in (None, data)

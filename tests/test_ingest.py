@@ -1,4 +1,6 @@
 import json
+import random
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -6,20 +8,27 @@ from pyspark.sql import functions as F
 
 from stridelake.plans.compaction import compact, stored_keys
 from stridelake.plans.ingest import ingest
-from stridelake.schemas import CATEGORIES, DETAILS, RECORDINGS, SUMMARIES
+from stridelake.plans.sql import run_sql
+from stridelake.plans.sync import SyncReport, sync
+from stridelake.schemas import CATEGORIES, DETAILS, FEED, RECORDINGS, SUMMARIES
 from stridelake.sources.datasets import ServiceLogs
 from tests.builders import (
     data_files,
     document,
     download,
+    frame,
+    listing,
     local_path,
     logs,
     put,
     raw_file,
+    recording,
     response,
     summary,
 )
 from tests.compare import assert_rows, rows_of
+from tests.event_log import logged_tasks
+from tests.odd_dataset import TIME_AND_RATE
 
 FIFTH, SIXTH = date(2025, 1, 5), date(2025, 1, 6)
 
@@ -127,3 +136,54 @@ def test_compacting_again_adds_new_files_and_undoes_no_landing(lake):
     put(lake, raw_file(SUMMARIES, "2025-01-06", [summary(2)]))
     assert compact(lake, [SUMMARIES]) == {SUMMARIES: 1}
     assert payloads(lake, SUMMARIES) == [summary(1, name="feed"), summary(2)]
+
+
+def test_only_requested_payloads_are_parsed_or_moved_and_a_replay_moves_no_blob(
+    spark, lake, tmp_path
+):
+    size = 200_000
+    blobs = [random.Random(seed).randbytes(size) for seed in range(30)]
+    answers = [response(at, at, {"activityId": at, "x": b.hex()}) for at, b in enumerate(blobs)]
+    downloads = [download(at, at, blob) for at, blob in enumerate(blobs)]
+    for name, rows in vars(logs(spark, [summary(0), summary(29)], answers, downloads)).items():
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+    stored = ServiceLogs(
+        *(spark.read.parquet(str(tmp_path / n)) for n in ServiceLogs.__match_args__)
+    )
+    guarded = F.when(F.col("activity_id").isin(0, 29), F.col("payload"))
+    guarded = stored.responses.withColumn("payload", guarded.otherwise(F.raise_error("unasked")))
+
+    def shuffled_bytes(category):
+        with logged_tasks(spark, tmp_path) as tasks:
+            ingest(lake, replace(stored, responses=guarded), FIFTH, FIFTH, [category])
+        return sum(task.shuffled_bytes for task in tasks)
+
+    assert shuffled_bytes(DETAILS) < 20 * size
+    assert size < shuffled_bytes(RECORDINGS) < 10 * size
+    assert shuffled_bytes(RECORDINGS) < size / 10
+
+
+def test_a_sync_takes_up_late_rows_once_and_recovers_from_a_failed_run(spark, lake):
+    def service(feed, *answers):
+        return replace(logs(spark, [], *answers), feed=frame(spark, FEED, feed))
+
+    feed = [listing(at, summary(1, distance=5)) for at in (-70, 90)] + [listing(3, "[]")] * 2
+    assert sync(lake, service(feed)) == SyncReport(1, 4, 2, 1, 1)
+
+    feed += [listing(63, summary(1, distance=4)), listing(64, None)]
+    answers = [response(1, 1, document(1, TIME_AND_RATE, (0, 99)))], [download(1, 1, recording(98))]
+    grown = service(feed, *answers)
+    lost = grown.downloads.withColumn("content", F.raise_error("log lost").cast("binary"))
+    with pytest.raises(Exception, match="log lost"):
+        sync(lake, replace(grown, downloads=lost))
+    assert sync(lake, grown) == SyncReport(2, 2, 1, 0, 0)
+
+    assert rows_of(lake.quarantined("listings").distinct(), "seq", "run") == [
+        (3, "sync_1"),
+        (64, "sync_2"),
+    ]
+    statement = """
+        SELECT a.distance_m, m.heart_rate, f.heart_rate FROM activities a
+        JOIN activity_metrics m USING (activity_id) JOIN fit_records f USING (activity_id)
+    """
+    assert run_sql(lake, statement).collect() == [(5, 99, 98)]

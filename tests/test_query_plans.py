@@ -1,16 +1,26 @@
 """Properties of physical plans that decide whether a job holds up on a large table."""
 
 import re
+from collections import defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from stridelake import schemas
 from stridelake.analytics import reports
+from stridelake.analytics.starts import shared_outings
+from stridelake.operators.similar_sets import SetIndex
 from stridelake.plans import transforms
+from stridelake.plans.rebuild import rebuild
 from stridelake.queries import recordings
 from stridelake.queries.reports import long_runs_in_month
 from stridelake.sources.datasets import load, load_files
+from tests.builders import NOON, document, frame, put, raw_file
 from tests.compare import rows_of
+from tests.event_log import logged_tasks
+from tests.odd_dataset import TIME_AND_RATE
 
 
 @pytest.fixture
@@ -36,14 +46,46 @@ def test_one_month_is_read_from_its_partition_alone(spark, odd_folder, plan_of):
         (schemas.DETAILS, schemas.DETAIL_JSON, transforms.typed_metrics),
     ],
 )
-def test_json_is_parsed_and_shuffled_once(spark, odd_folder, plan_of, category, schema, transform):
+def test_json_is_parsed_once_in_the_jvm(spark, odd_folder, plan_of, category, schema, transform):
     files = load_files(spark, odd_folder, category)
     plan = plan_of(transform(transforms.parse_files(files, schema)))
-    assert plan.count("from_json(") == plan.count("hashpartitioning(") == 1
-    assert "row_number(), 1, Partial" in plan
+    assert plan.count("from_json(") == plan.count("partitioning(") == 1
+    assert "row_number(), 1, Partial" in plan or category == schemas.DETAILS
     assert not re.search("Python|InArrow|InPandas", plan)
 
 
+def test_chart_samples_are_shuffled_once_on_their_way_into_the_table(spark, lake, tmp_path):
+    samples = [(1000 * at, 100) for at in range(5000)]
+    put(lake, raw_file(schemas.DETAILS, "2025-01-05", [document(1, TIME_AND_RATE, *samples)]))
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert rebuild(lake, ["activity_metrics"]) == {"activity_metrics": 5000}
+    assert 5000 <= sum(task.shuffled_rows for task in tasks) < 5100
+
+
+def assert_spread(spark, tmp_path, pairs, count):
+    """All pairs are there, and no task made more than a third of them."""
+    written = Observation()
+    with logged_tasks(spark, tmp_path) as tasks:
+        pairs.observe(written, F.count("*").alias("n")).write.format("noop").mode("append").save()
+    assert written.get["n"] == count * (count - 1) // 2
+    made = defaultdict(list)
+    for task in tasks:
+        made[task.stage].append(task.most_rows)
+    heavy = [rows for rows in made.values() if sum(rows) >= written.get["n"]]
+    assert heavy and all(max(rows) < sum(rows) / 3 for rows in heavy)
+
+
+def test_the_pairs_of_identical_routes_are_made_by_many_tasks(spark, tmp_path):
+    members = spark.range(3000).withColumn("item", F.explode(F.lit([1, 2, 3])))
+    assert_spread(spark, tmp_path, SetIndex.build(members, Fraction(4, 5)).pairs(), 3000)
+
+
+def test_the_pairs_of_a_mass_start_are_made_by_many_tasks(spark, tmp_path):
+    start = dict(start_time_utc=NOON, start_lat=48.0, start_lon=11.0)
+    rows = [dict(activity_id=at, account_id=at, **start) for at in range(3000)]
+    assert_spread(spark, tmp_path, shared_outings(frame(spark, schemas.ACTIVITIES, rows)), 3000)
+
+
 @pytest.mark.parametrize(
     "query",
     [

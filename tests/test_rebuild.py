@@ -1,13 +1,26 @@
 """Rebuilds from small trees. The damaged files in them are made up for these tests."""
 
-from datetime import datetime
+import json
+from datetime import date, datetime
 
 import pytest
 
 from stridelake.plans.compaction import compact
-from stridelake.plans.rebuild import rebuild, refresh
+from stridelake.plans.ingest import ingest
+from stridelake.plans.rebuild import SOURCES, build_from_files, rebuild, refresh
 from stridelake.schemas import DETAILS, RECORDINGS, SUMMARIES, TYPED_TABLES
-from tests.builders import archive, data_files, document, put, raw_file, recording, summary
+from tests.builders import (
+    archive,
+    data_files,
+    document,
+    download,
+    logs,
+    put,
+    raw_file,
+    recording,
+    response,
+    summary,
+)
 from tests.compare import assert_rows, rows_of
 from tests.odd_dataset import TIME_AND_RATE
 
@@ -41,7 +54,9 @@ def test_a_malformed_file_fails_the_run_and_leaves_all_tables(lake):
     rebuild(lake, ["activities"])
     before = data_files(lake.typed("activities"))
     put(lake, raw_file(RECORDINGS, "2025-01-05", recording(100), "/1.zip"))
-    for content in ['[{"activityId": 2', "", "[][]", "{}", "[7]", '[{"distance": "far"}]']:
+    breaks_out = '[{"activityId":1}]],"x":[[{"activityId":2}]'
+    cut_off, no_number = '[{"activityId": 2', '[{"distance": "far"}]'
+    for content in [cut_off, breaks_out, "", "[][]", "{}", "[7]", no_number]:
         damaged = put(lake, raw_file(SUMMARIES, "2025-01-06", content))
         with pytest.raises(Exception, match=r"day=06\.json"):
             rebuild(lake)
@@ -58,7 +73,9 @@ def test_a_sample_value_that_is_no_number_fails_the_run(lake):
 
 
 def test_files_and_compacted_tables_rebuild_alike_and_report_what_they_skip(lake):
-    chart = document(1, [*TIME_AND_RATE, "directMood"], (1452826800000.0, 145, 3))
+    chart = document(
+        1, [*TIME_AND_RATE, "directMood", 7, True, {"a": 1}], (1452826800000.0, 145, 3)
+    )
     put(
         lake,
         raw_file(SUMMARIES, "2025-01-05", [summary(1, distance=0.1), summary(7.0, calories="2")]),
@@ -74,7 +91,6 @@ def test_files_and_compacted_tables_rebuild_alike_and_report_what_they_skip(lake
     assert lake.typed("activity_metrics").partitions() == {("2016", "01")}
 
     compact(lake)
-    put(lake, raw_file(SUMMARIES, "2025-01-05", "no longer read"))
     rebuild(lake)
     assert {name: rows_of(lake.typed(name).read()) for name in TYPED_TABLES} == from_files
     assert rows_of(lake.quarantined("recordings"), "reason") == [("bad_archive",)]
@@ -82,6 +98,94 @@ def test_files_and_compacted_tables_rebuild_alike_and_report_what_they_skip(lake
     assert rows_of(lake.quarantined("unknown_metric_keys"), "metric_key") == [("directMood",)]
 
 
+def file_of(category, day, activity_id, heart_rate):
+    """A raw file of any category that gives one activity one heart rate."""
+    if category == RECORDINGS:
+        return raw_file(category, day, recording(heart_rate), f"/{activity_id}.zip")
+    chart = document(activity_id, TIME_AND_RATE, (0, heart_rate))
+    listed = summary(activity_id, averageHR=heart_rate)
+    return raw_file(category, day, [listed if category == SUMMARIES else chart])
+
+
+def heart_rates(rows):
+    return dict(
+        rows_of(rows, "activity_id", "avg_hr" if "avg_hr" in rows.columns else "heart_rate")
+    )
+
+
+@pytest.mark.parametrize(("name", "category"), SOURCES.items())
+def test_rebuilds_follow_the_files_after_an_ingest_and_keep_what_landed(
+    spark, lake, name, category
+):
+    service = logs(
+        spark,
+        [summary(1, averageHR=100)],
+        [response(1, 1, document(1, TIME_AND_RATE, (0, 100)))],
+        [download(1, 1, recording(100))],
+    )
+    put(lake, file_of(category, "2025-01-06", 2, 20), file_of(category, "2025-01-09", 5, 50))
+    vanishing = put(lake, file_of(category, "2025-01-07", 3, 30))
+    ingest(lake, service, date.min, date.max, [category])
+
+    vanishing.unlink()
+    rewritten, new = file_of(category, "2025-01-06", 2, 21), file_of(category, "2025-01-08", 4, 40)
+    on_landed_day = [file_of(category, "2025-01-05", 1, 10), file_of(category, "2025-01-05", 6, 60)]
+    if category != RECORDINGS:
+        both = [json.loads(file["content"])[0] for file in on_landed_day]
+        on_landed_day = [raw_file(category, "2025-01-05", both)]
+    imported = file_of(category, "2025-01-05", 7, 70)
+    imported["path"] = imported["path"].replace("year=", "old/year=")
+    put(lake, rewritten, new, imported, *on_landed_day)
+
+    expected = {1: 100, 2: 21, 4: 40, 5: 50, 6: 60, 7: 70}
+    rebuild(lake, [name])
+    assert heart_rates(lake.typed(name).read()) == expected
+    untouched = {file for file in data_files(lake.raw(category)).items() if "01-09" in file[0]}
+    assert compact(lake, [category]) == {category: 4}
+    compacted = data_files(lake.raw(category))
+    assert untouched and untouched < compacted.items()
+    ingest(lake, service, date.min, date.max, [category])
+    rebuild(lake, [name])
+    assert heart_rates(lake.typed(name).read()) == expected
+    assert data_files(lake.raw(category)) == compacted
+
+
+@pytest.mark.parametrize(("name", "category"), SOURCES.items())
+def test_the_order_of_a_list_of_files_decides_the_winner(lake, name, category):
+    files = [file_of(category, "2025-01-05", 1, 10), file_of(category, "2025-01-06", 1, 20)]
+    put(lake, *files, file_of(category, "2025-01-07", 2, 30))
+    paths = [file["path"] for file in files]
+    assert heart_rates(build_from_files(lake, name, paths).rows) == {1: 20}
+    assert heart_rates(build_from_files(lake, name, paths[::-1]).rows) == {1: 10}
+    nothing = build_from_files(lake, name, []).rows
+    assert (nothing.count(), nothing.columns) == (0, TYPED_TABLES[name].names)
+    assert not lake.typed(name).partitions()
+
+
+def test_a_missing_listed_file_is_an_error_unless_it_is_a_recording(lake):
+    empty = raw_file(RECORDINGS, "2025-01-05", b"", "/1.zip")
+    put(lake, empty)
+    with pytest.raises(FileNotFoundError, match="gone.json"):
+        build_from_files(lake, "activities", ["gone.json"])
+    skipped = build_from_files(lake, "fit_records", ["2.zip", empty["path"]]).skipped
+    assert rows_of(skipped, "path", "reason") == [
+        ("2.zip", "missing"), (empty["path"], "bad_archive")
+    ]
+
+
+def test_refreshing_samples_leaves_the_files_of_unchanged_months(lake):
+    put(lake, raw_file(RECORDINGS, "2025-01-05", recording(100), "/1.zip"))
+    rebuild(lake, ["fit_records"])
+    january = data_files(lake.typed("fit_records"))
+    put(
+        lake, raw_file(
+            RECORDINGS, "2025-02-01", recording(90, start=datetime(2025, 2, 1)), "/2.zip"
+        )
+    )
+    assert rows_of(refresh(lake, "fit_records"), "month", "rewritten") == [(1, False), (2, True)]
+    assert january.items() < data_files(lake.typed("fit_records")).items()
+
+
 def test_a_refresh_rewrites_only_changed_months_and_drops_emptied_ones(lake):
     table = lake.typed("activities")
     old = [summary(1), summary(2, "2024-12-01 08:00:00"), summary(None, None, calories=1)]

@@ -1,5 +1,6 @@
 """Partitioned tables, file trees and scratch space."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from stridelake.schemas import DATE, INT, LONG, struct_of
 from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import DayTable, MonthTable
-from stridelake.sources.tree import list_tree, read_files, write_tree
+from stridelake.sources.tree import list_tree, read_tree, write_tree
 from tests.builders import data_files, frame, local_path
 from tests.compare import assert_rows
 
@@ -75,12 +76,14 @@ def test_a_tree_round_trips_empty_and_oddly_named_files(spark, tmp_path):
     files = [
         (f"accounts/7/{folder}/1 (1)%20.zip", 7, b"\0\xff"),
         (f"accounts/7/{folder}/_2.zip", 7, b""),
+        (f"accounts/7/{folder}/.5.zip", 7, b"hidden"),
+        (f"accounts/7/{folder}/6.zip", 7, b""),
         (f"{folder}/3.zip", 0, b"own"),
     ]
     ignored = [(f"{folder}/4.zip.tmp", 0, b""), ("accounts/notes.txt", 0, b"")]
     rows = frame(spark, "path string, account_id long, content binary", files + ignored)
-    assert write_tree(rows, str(tmp_path)) == 5
-    found = read_files(list_tree(spark, str(tmp_path), "fit"), str(tmp_path), "fit")
+    assert write_tree(rows, str(tmp_path)) == 7
+    found = read_tree(list_tree(spark, str(tmp_path), "fit"), str(tmp_path), "fit")
     assert_rows(found, [(path, account, date(2025, 1, 5), data) for path, account, data in files])
     assert list_tree(spark, str(tmp_path / "absent"), "fit").isEmpty()
 
@@ -91,10 +94,45 @@ def test_no_file_is_written_outside_its_tree(spark, tmp_path):
     assert not (tmp_path / "x").exists()
 
 
-def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
-    named = spark.conf.get("spark.checkpoint.dir", None)
+def test_json_files_are_found_at_any_depth_and_pass_no_python_worker(spark, tmp_path, capsys):
+    root, folder = str(tmp_path / "odd [name]"), "accounts/7/bronze/activities"
+    usual = "year=2025/month=01/day=05.json"
+    days = {usual: date(2025, 1, 5), "top.json": None, f"import/old/{usual}": None}
+    files = [(f"{folder}/{name}", "[]") for name in days]
+    write_tree(frame(spark, "path string, content string", files), root)
     with Scratch(spark, "test") as scratch:
-        shared = named or spark.sparkContext.getCheckpointDir()
-        assert local_path(scratch.path).parent == local_path(shared)
-        assert scratch.materialize(spark.range(3)).count() == 3
-    assert not local_path(scratch.path).exists()
+        listing = scratch.materialize(list_tree(spark, root, "activities"))
+        assert_rows(listing.select("path", "size"), [(path, 2) for path, _ in files])
+        found = read_tree(listing, root, "activities")
+        assert_rows(found, [(f"{folder}/{name}", 7, day, "[]") for name, day in days.items()])
+        found.explain()
+    assert "InArrow" not in capsys.readouterr().out
+
+
+def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    with Scratch(session, "test") as scratch:
+        folder = local_path(scratch.path)
+        assert folder.parent == tmp_path
+        rows = session.range(3)
+        for _ in range(3):
+            rows = scratch.materialize(rows.union(rows), slot="loop")
+        assert (rows.count(), len(list(folder.iterdir()))) == (24, 1)
+    assert not folder.exists()
+
+
+def test_versions_are_resolved_when_read_and_compacted_once_they_pile_up(spark, lake):
+    schema = struct_of(key=LONG, version=LONG)
+    table = replace(lake.versioned(f"{lake.root}/t", schema, ["key"], ["version"]), max_writes=2)
+    table.write(frame(spark, schema, [(key, 5) for key in range(20)]))
+    first = data_files(table.stored)
+    table.write(frame(spark, schema, [(1, 7)]))
+    assert first.items() < data_files(table.stored).items()
+
+    ((bucket,),) = table.write(frame(spark, schema, [(1, 6), (1, 7)]))
+    assert_rows(table.read(), [(key, 7 if key == 1 else 5) for key in range(20)])
+    assert table.stored.read().count() == 20
+    rewritten = first.items() - data_files(table.stored).items()
+    assert {name.split("/")[0] for name, _ in rewritten} == {f"bucket={bucket}"}

@@ -8,12 +8,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from stridelake import schemas
+from stridelake.plans.sql import run_sql
 from stridelake.queries import expected_sql
 from stridelake.sources.datasets import load
 from stridelake.streaming.feed import DailyTotals, DetailMatches, SyncSessions
 from stridelake.streaming.samples import HeartRateEpisodes, SampleWindows
 from stridelake.streaming.tables import LiveActivityMetrics, LiveFitRecords, SummaryLanding
-from tests.builders import NOON, document, frame, listing, raw_file, recording, response, summary
+from tests.builders import (
+    NOON,
+    data_files,
+    document,
+    frame,
+    listing,
+    local_path,
+    raw_file,
+    recording,
+    response,
+    summary,
+)
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_dataset import TIME_AND_RATE
 
@@ -57,6 +69,8 @@ def test_arrival_order_and_restarts_do_not_matter(spark, lake, odd_folder, name,
         deliver(job, *parts, fail_once=half == 1)
     if "activity_feed" in tables:
         deliver(job, *shuffled)
+    else:
+        assert not local_path(f"{job.folder}/checkpoint/state").exists()
     assert not job.result().isEmpty()
     assert_matches_sql(job.result(), expected_sql()[name], odd_folder)
 
@@ -76,7 +90,7 @@ def test_a_day_that_loses_its_last_activity_leaves_the_totals(spark, lake):
     deliver(job, frame(spark, schemas.FEED, [listing(1, summary(1, distance=5))]))
     deliver(job, frame(spark, schemas.FEED, [listing(2, summary(1, "2024-12-31", distance=7))]))
     assert rows_of(job.result(), "activity_count", "distance_m") == [(1, 7.0)]
-    assert job.totals.partitions() == {("2024", "12")}
+    assert rows_of(job.totals.read(), "month", "activity_count") == [(1, 0), (12, 1)]
 
 
 def test_recordings_win_by_path_and_not_by_arrival(spark, lake):
@@ -86,11 +100,21 @@ def test_recordings_win_by_path_and_not_by_arrival(spark, lake):
 
     job, next_month = LiveFitRecords(lake), recording(40, start=NOON + timedelta(days=31))
     deliver(job, files(("2025-01-02", recording(20, 21))))
+    before = data_files(job.table.stored)
     late = [("2025-01-01", recording(10, 11, 12)), ("2025-01-03", recording(30) + next_month)]
     deliver(job, files(*late, ("2025-01-04", b"")), fail_once=True)
     assert job.result().schema == schemas.FIT_RECORDS
     assert [row.heart_rate for row in job.result().sort("timestamp").collect()] == [30, 21, 12, 40]
     assert rows_of(lake.quarantined("recordings"), "reason") == [("bad_archive",)]
+    assert before.items() < data_files(job.table.stored).items()
+
+    assert rows_of(run_sql(lake, "SELECT count(*) FROM fit_records")) == [(4,)]
+    rebuilt = [
+        dict(activity_id=i, timestamp=NOON, heart_rate=i, year=2025, month=1) for i in (1, 2)
+    ]
+    lake.typed("fit_records").replace(frame(spark, schemas.FIT_RECORDS, rebuilt))
+    seen = run_sql(lake, "SELECT heart_rate FROM fit_records WHERE month = 1")
+    assert rows_of(seen) == [(12,), (2,), (21,), (30,)]
 
 
 def test_a_newer_document_replaces_all_samples_in_any_month(spark, lake):
@@ -106,7 +130,13 @@ def test_a_newer_document_replaces_all_samples_in_any_month(spark, lake):
     deliver(job, responses((6, 1, [(5e9, 12)]), (4, 2, [(0, 21)]), (7, 3, [])), fail_once=True)
     assert rows_of(job.result(), "activity_id", "heart_rate") == [(1, 12.0), (2, 20.0)]
     assert_rows(job.current_responses(), [(1, 6), (2, 5), (3, 7)])
-    assert job.table.partitions() == {("1970", "01"), ("1970", "02")}
+
+    job.table.compact()
+    months = {partition[:2] for partition in job.table.stored.partitions()}
+    assert months == {("1970", "01"), ("1970", "02")}
+    lake.typed("activity_metrics").replace(frame(spark, schemas.ACTIVITY_METRICS, [(3,), (4,)]))
+    seen = run_sql(lake, "SELECT activity_id, heart_rate FROM activity_metrics")
+    assert rows_of(seen) == [(1, 12.0), (2, 20.0), (4, None)]
 
 
 def test_late_samples_join_and_then_split_an_episode(spark, lake):
