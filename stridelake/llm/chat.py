@@ -47,9 +47,9 @@ def format_windows(
     """The windows of conversations given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row has ``conv_id``; ``first_turn``, the place from 0 of its first new turn; ``text``;
-    ``loss_spans``, each a ``start`` from 0 and a ``length`` in code points; ``n_repeated``, how many
-    of its turns are context only; ``n_tokens``; and ``over_budget``. Up to ``history`` tokens are
-    repeated. ``tokens`` counts a turn's text, by default through :func:`estimated_tokens`.
+    ``loss_spans``, each a ``start`` from 0 and a ``length`` in code points; ``n_repeated``, how
+    many of its turns are context only; ``n_tokens``; and ``over_budget``. Up to ``history`` tokens
+    are repeated. ``tokens`` counts a turn's text, by default through :func:`estimated_tokens`.
 
     No turn is cut: one that does not fit beside the system turn gets a window of its own, marked
     ``over_budget``. The system turn is the first turn, if it has that role. A null role or text is
@@ -58,7 +58,9 @@ def format_windows(
     """
     placed = _placed(_numbered(turns, tokens, chunk_turns), budget, history)
     extents = placed.groupBy(*_WINDOW).agg(
-        F.min("place").alias("first_turn"), F.min("start").alias("opens"), F.max("end").alias("closes")
+        F.min("place").alias(
+            "first_turn"
+        ), F.min("start").alias("opens"), F.max("end").alias("closes")
     )
     # A turn can be history for windows up to two cells on, as history is at most one stride.
     offered = placed.withColumn("cell", F.explode(F.sequence("cell", F.col("cell") + 2)))
@@ -78,7 +80,7 @@ def format_windows(
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
-    """Parse windows back into the ``turns`` that are new in each and the ``targets`` of its mask."""
+    """Parse each window back into its new ``turns`` and the ``targets`` under its mask."""
 
     def parse(turn: Column) -> Column:
         role = F.substring_index(F.substring_index(turn, MESSAGE, 1), START, -1)

@@ -71,7 +71,9 @@ def compact_windows(texts: DataFrame, width: int, min_words: int, functions: int
                         "function": np.full(len(row), function, np.int8),
                         "key": key,
                         "is_first": ~pd.Index(key ^ row).duplicated(),
-                        **{name: (at - bounds[row]).astype(np.int32) for name, at in places.items()},
+                        **{
+                            name: (at - bounds[row]).astype(np.int32) for name, at in places.items()
+                        },
                     }
                 )
 
@@ -116,7 +118,7 @@ def candidates(borrowed: DataFrame, min_votes: int, max_gap: int) -> DataFrame:
 
 
 def keys_at_depth(intervals: DataFrame, depth: int) -> DataFrame:
-    """The ``key`` of each interval on which the ``weight`` of a document's intervals reaches a depth."""
+    """The ``key`` of each interval on which its document's total ``weight`` reaches a depth."""
 
     def join(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         deep = _reaches_depth(table, row_numbers(bounds), table["weight"].to_numpy(), depth)
@@ -170,7 +172,9 @@ def _reaches_depth(
 ) -> np.ndarray:
     """Which intervals hold a point at which the weights of their group add up to ``depth``."""
     first, last = intervals["first"].to_numpy(), intervals["last"].to_numpy()
-    _, events = np.unique(np.append(group << 32 | first, group << 32 | last + 1), return_inverse=True)
+    _, events = np.unique(
+        np.append(group << 32 | first, group << 32 | last + 1), return_inverse=True
+    )
     level = np.cumsum(np.bincount(events, np.append(weight, -weight)))
     deep_before = np.append(0, np.cumsum(level >= depth))
     opening, closing = np.split(events, 2)

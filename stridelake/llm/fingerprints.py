@@ -55,7 +55,9 @@ def weighted_terms(rows: DataFrame) -> DataFrame:
     words = F.array_remove(F.split(F.lower(text_or_empty()), r"[\x20\x09-\x0D]"), "")
     terms = evaluate_once(rows, "words", words)
     words = F.when(F.size("words") > 0, F.col("words")).otherwise(F.array(F.lit("")))
-    terms = evaluate_once(terms, "hashes", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
+    terms = evaluate_once(
+        terms, "hashes", F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
+    )
     run_ends = F.filter(
         F.sequence(F.lit(1), F.size("hashes")),
         lambda end: ~F.get("hashes", end - 1).eqNullSafe(F.get("hashes", end)),

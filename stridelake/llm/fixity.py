@@ -54,7 +54,7 @@ class MerkleTree:
         return tree
 
     def nodes(self, depth: int) -> DataFrame:
-        """The address and ``digest`` of each node at a depth. Leaves have their record's columns."""
+        """The address and ``digest`` of each node at a depth. A leaf has its record's columns."""
         return self.spark.read.parquet(self._path(depth))
 
     def root(self) -> str | None:
@@ -66,7 +66,7 @@ class MerkleTree:
 
 
 def differing_nodes(left: MerkleTree, right: MerkleTree, scratch: Scratch) -> list[DataFrame]:
-    """For each depth, the addresses at which two trees differ, with the ``left`` and ``right`` node.
+    """For each depth, the addresses where two trees differ, with the ``left`` and ``right`` node.
 
     Below a depth without differences, nothing is read.
     """

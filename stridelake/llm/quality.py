@@ -2,9 +2,9 @@
 
 A logistic regression on the shape of the text gives each document its own evidence. The share of
 good documents is then estimated per host and per path within a host, as a hierarchy of Beta priors:
-a path shrinks toward its host, and a host toward the corpus. How strongly is estimated from how much
-the groups really differ (empirical Bayes, by the method of moments), so sites that say nothing about
-quality change nothing. All of it is grouped aggregation; no text is shuffled.
+a path shrinks toward its host, and a host toward the corpus. How strongly is estimated from how
+much the groups really differ (empirical Bayes, by the method of moments), so sites that say nothing
+about quality change nothing. All of it is grouped aggregation; no text is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -70,7 +70,9 @@ def score_quality(
     host or path is the empty one, and an empty text is scored like a very short one. For other odd
     rows see :mod:`stridelake.llm.corpus`.
     """
-    sites = docs.select(F.col("doc_id").cast("long"), "text", host.alias("host"), path.alias("path"))
+    sites = docs.select(
+        F.col("doc_id").cast("long"), "text", host.alias("host"), path.alias("path")
+    )
     sites = one_row_per_id(sites.select("doc_id", *map(text_or_empty, ["host", "path", "text"])))
     with Scratch(docs.sparkSession, "quality") as scratch:
         schema = "doc_id long, host string, path string, features array<float>"
@@ -93,7 +95,7 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
 
 
 def with_site_priors(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Combine each row's ``evidence``, in log odds, with the posteriors of its ``host`` and ``path``.
+    """Combine each row's ``evidence``, in log odds, with its ``host`` and ``path`` posteriors.
 
     A row is left out of its own posteriors, so its evidence counts once.
     """
@@ -156,7 +158,7 @@ def _log_odds(probability: Column) -> Column:
 
 
 def _classifier(measured: DataFrame, labels: DataFrame, max_rows: int) -> Column:
-    """Fit on a sample of the labelled rows, and return the log odds as a function of ``features``."""
+    """Fit on a sample of the labelled rows, and return the log odds in terms of ``features``."""
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("label"))
     examples = measured.select("doc_id", "features").join(known.dropna(), "doc_id")
     sample = sample_by_id(examples, max_rows).toArrow()

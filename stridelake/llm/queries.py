@@ -48,13 +48,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality. With no URL at hand, its source is the host and its language the path."""
+    """Each document's quality. Lacking a URL, its source is the host and its language the path."""
     docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
     return quality.score_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is toxic, from a chain of the two labelled categories: spam and toxic."""
+    """Whether each document is toxic, from a chain of the labelled categories spam and toxic."""
     docs = load(spark, folder, "documents")
     labels = load(spark, folder, "labels").withColumn("spam", 1 - F.col("quality"))
     scores = toxicity.score_chain(docs, toxicity.fit_chain(docs, labels, ["spam", "toxic"]))

@@ -106,7 +106,9 @@ def fit_chain(
         unseen = np.zeros(len(label))
         for held_out in range(folds + 1):
             own = chosen.filter((pc.field("label") == name) & (pc.field("held_out") == held_out))
-            usable = [*pc.index_in(own["term"], terms).to_pylist(), *range(len(terms), len(columns))]
+            usable = [
+                *pc.index_in(own["term"], terms).to_pylist(), *range(len(terms), len(columns))
+            ]
             bias, weights = _fit(columns, usable, label, (fold_of != held_out) & ~np.isnan(label))
             predicted = _predict(columns, bias, weights, len(label))
             unseen[fold_of == held_out] = predicted[fold_of == held_out]
@@ -150,7 +152,9 @@ def _terms(texts: pa.Array, only: pa.StringArray | None = None) -> _Terms:
 
     def stem(length: int) -> pa.StringArray:
         longer = pc.if_else(pc.greater(pc.utf8_length(bare), length), bare, None)
-        return pc.binary_join_element_wise("starts", pc.utf8_slice_codeunits(longer, 0, length), " ")
+        return pc.binary_join_element_wise(
+            "starts", pc.utf8_slice_codeunits(longer, 0, length), " "
+        )
 
     ending = pc.binary_join_element_wise("ends", pc.utf8_slice_codeunits(words.vocabulary, -2), " ")
     kinds = [bare, *map(stem, _STEM_LENGTHS), ending]
@@ -214,7 +218,9 @@ def _telling_terms(examples: DataFrame, names: list[str], folds: int, limit: int
         )
         for name, held_out in models
     ]
-    base_rates = [(row.hits + 1) / (row.hits + row.misses + 2) for row in examples.agg(*tallies).first()]
+    base_rates = [
+        (row.hits + 1) / (row.hits + row.misses + 2) for row in examples.agg(*tallies).first()
+    ]
     with_base = [tally.withField("base", F.lit(rate)) for tally, rate in zip(tallies, base_rates)]
     counted = (
         examples.withColumn("term", F.explode("terms"))
@@ -239,7 +245,9 @@ def _fit(
     return bias, weights
 
 
-def _predict(columns: list[SparseColumn], bias: float, weights: np.ndarray, rows: int) -> np.ndarray:
+def _predict(
+    columns: list[SparseColumn], bias: float, weights: np.ndarray, rows: int
+) -> np.ndarray:
     log_odds = np.full(rows, bias)
     for place in np.flatnonzero(weights):
         holders, values = columns[place]

@@ -20,8 +20,8 @@ _NORMALISERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Latin, Cyrillic, dashes, quotes and common ideographs: NFC leaves these alone, and Arrow gives them
-# the same class and lower case as the tokenizers library. Other words go through that library.
+# Latin, Cyrillic, dashes, quotes and common ideographs: NFC leaves these alone, and Arrow gives
+# them the same class and lower case as the tokenizers library. Other words go through that library.
 _SETTLED = r"^[!-~\x{a1}-\x{12f}\x{131}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}\x{4e00}-\x{9fa5}]+$"
 # Merging in step takes one pass per merge, so longer words are merged one by one with a heap.
 _LONG_WORD_BYTES = 64
@@ -52,7 +52,9 @@ class Vocabulary:
         self._tokens = pa.array(sorted(ids, key=ids.get))
         self._inner_ids = np.array([ids[char] for char in _byte_alphabet()])
         self._final_ids = np.array([ids[char + word_end] for char in _byte_alphabet()])
-        self._pairs = pd.Index([ids[left] * len(ids) + ids[right] for left, right in model["merges"]])
+        self._pairs = pd.Index(
+            [ids[left] * len(ids) + ids[right] for left, right in model["merges"]]
+        )
         self._merged = np.array([ids[left + right] for left, right in model["merges"]])
 
     def encode_words(self, words: pa.StringArray) -> pa.ListArray:

@@ -1,7 +1,7 @@
 """Write web pages as WARC 1.1 files, and scan such files record by record.
 
-Each record is a gzip member of its own, as is usual for ``.warc.gz``. Tasks stream the files through
-PyArrow's filesystems, since Spark's binary source would hold a gigabyte file in one row.
+Each record is a gzip member of its own, as is usual for ``.warc.gz``. Tasks stream the files
+through PyArrow's filesystems, since Spark's binary source would hold a gigabyte file in one row.
 """
 
 import base64
@@ -55,7 +55,7 @@ class _Record(NamedTuple):
 def write_warc(
     pages: DataFrame, folder: str, crawled_at: datetime, max_file_bytes: int = 1 << 30
 ) -> DataFrame:
-    """Store ``page_id``, ``url`` and ``html`` in a new folder, and return each ``file`` and ``size``.
+    """Store ``page_id``, ``url`` and ``html`` in a new folder; return each ``file`` and ``size``.
 
     Every row becomes a ``resource`` record, repeated rows too, and a null URL or page is empty.
     A file takes its name only when complete, so a task that is run again replaces its own files.
@@ -82,7 +82,9 @@ def write_warc(
             yield pa.record_batch({"file": [name], "size": [size]})
 
     rows = pages.select("page_id", text_or_empty("url"), text_or_empty("html").cast("binary"))
-    return materialize(rows.toDF("page_id", "url", "html").mapInArrow(write, "file string, size long"))
+    return materialize(
+        rows.toDF("page_id", "url", "html").mapInArrow(write, "file string, size long")
+    )
 
 
 def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,8 +92,8 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     It has ``file``, relative to the folder, ``offset``, ``length``, the SHA-256 ``digest`` of its
     stored bytes, ``readable``, ``record_id`` and ``url``. Damage never stops the scan: the bytes up
-    to the next sound record form one unreadable row, so the rows of a file cover all of it. An empty
-    file has no rows.
+    to the next sound record form one unreadable row, so the rows of a file cover all of it. An
+    empty file has no rows.
     """
     root = qualified(spark, folder)
     uri = hadoop_path(spark, folder)[1].toUri().toASCIIString()
@@ -103,7 +105,9 @@ def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
                 for records in batched(_records(stream), 10_000):
                     yield pa.record_batch([[name] * len(records), *zip(*records)], schema=_RECORDS)
 
-    listed = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+    listed = spark.read.load(
+        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz"
+    )
     names = listed.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
     return names.mapInArrow(scan, from_arrow_schema(_RECORDS))
 
@@ -130,7 +134,9 @@ def _records(stream: BinaryIO) -> Iterator[_Record]:
     while offset < size:
         record = _sound_record(stream, offset)
         if not record:
-            starts = (at for at in _possible_starts(stream, offset + 1) if _sound_record(stream, at))
+            starts = (
+                at for at in _possible_starts(stream, offset + 1) if _sound_record(stream, at)
+            )
             record = _damaged_stretch(stream, offset, next(starts, size))
         yield record
         offset += record.length

@@ -43,7 +43,9 @@ class Words:
         """Given a list per vocabulary entry, join up the lists of each text's words."""
         values, bounds = flat(lists)
         lengths = np.diff(bounds)[self.codes]
-        return as_lists(values[ranges(bounds[self.codes], lengths)], bounds_of(lengths)[self.bounds])
+        return as_lists(
+            values[ranges(bounds[self.codes], lengths)], bounds_of(lengths)[self.bounds]
+        )
 
 
 def lowered_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
