@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.filesystem import hadoop_path
 from stridelake.session import session_defaults
 
-# Once a result is written, nothing reads the shuffle files behind it again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a result is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over between the JVM and Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -61,7 +65,7 @@ class Scratch:
         A loop names a ``slot``: the files of the slot's previous result go once this one is safe.
         """
         spark, target = rows.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
-        with session_defaults(spark, _FREE_SHUFFLE_FILES):
+        with session_defaults(spark, _WRITE_SETTINGS):
             rows.write.parquet(target)
         if slot in self._slots:
             self._filesystem.delete(hadoop_path(spark, self._slots[slot])[1], True)
