@@ -156,7 +156,7 @@ def raw_inventory(lake: Lake, categories: Sequence[str] = CATEGORIES) -> DataFra
     return union_relaxed(
         lake.raw(category)
         .read()
-        .select(F.lit(category).alias("category"), *RAW_KEY, "path", "position", "digest")
+        .select(F.lit(category).alias("category"), *RAW_KEY, "path", "position", "seq", "digest")
         for category in categories
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stridelake import schemas
 from stridelake.functions.paths import account_from_path
 from stridelake.lake import Lake
+from stridelake.operators.joins import broadcast_if_small
 from stridelake.operators.shape import report_frame, union_relaxed
 from stridelake.plans import transforms
 from stridelake.plans.compaction import RawLayer, file_records
@@ -22,13 +23,13 @@ from stridelake.schemas import DETAILS, INT, RECORDINGS, SUMMARIES, TEXT, struct
 from stridelake.scratch import Scratch
 from stridelake.sources.recordings import bad_files, decode_recordings
 from stridelake.sources.tree import list_paths, read_paths
+from stridelake.sources.upserts import replace_keys
 
 logger = logging.getLogger(__name__)
 
 SOURCES = {"activities": SUMMARIES, "fit_records": RECORDINGS, "activity_metrics": DETAILS}
 
 _JSON_SCHEMAS = {SUMMARIES: schemas.SUMMARY_JSON, DETAILS: schemas.DETAIL_JSON}
-_RUN = "rebuild"
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ def rebuild(lake: Lake, tables: Sequence[str] = tuple(schemas.TYPED_TABLES)) ->
     counts = {}
     for name in tables:
         with lake.scratch(name) as scratch:
-            counts[name] = lake.typed(name).replace(_typed_rows(lake, name, scratch))
+            counts[name] = lake.typed(name).replace(_all_rows(lake, name, scratch))
         logger.info("%s: %d rows written", name, counts[name])
     return counts
 
@@ -59,7 +60,7 @@ def refresh(lake: Lake, name: str) -> DataFrame:
     """
     table = lake.typed(name)
     with lake.scratch(name) as scratch:
-        fresh = scratch.materialize(_typed_rows(lake, name, scratch))
+        fresh = scratch.materialize(_all_rows(lake, name, scratch))
         changes = _month_changes(table.read(), fresh, table.sort_by)
         changes = report_frame(lake.spark, changes.collect(), changes.schema)
         if months := table.partitions_of(changes.where("rewritten")):
@@ -68,6 +69,20 @@ def refresh(lake: Lake, name: str) -> DataFrame:
     return changes
 
 
+def refresh_activities(lake: Lake, name: str, activities: DataFrame, run: str) -> None:
+    """Build the rows of just some ``activity_id`` values anew, from a compacted raw table.
+
+    Only their records are parsed, and only a month that loses a row is rewritten.
+    """
+    table, category = lake.typed(name), SOURCES[name]
+    raw, ids = lake.raw(category).read(), broadcast_if_small(activities.select("activity_id"))
+    stored = raw.join(ids, raw["activity_id"].eqNullSafe(ids["activity_id"]), "left_semi")
+    with lake.scratch(name) as scratch:
+        rows = _typed_rows(lake, category, _parsed_payloads(stored, category), scratch, run)
+        rows = scratch.materialize(rows)
+        replace_keys(table, ids, rows, table.partitions() | table.partitions_of(rows))
+
+
 def build_from_files(lake: Lake, name: str, paths: Sequence[str]) -> Built:
     """Build a typed table from just these files, of which the later in the list wins a duplicate.
 
@@ -79,7 +94,7 @@ def build_from_files(lake: Lake, name: str, paths: Sequence[str]) -> Built:
     listed = list_paths(spark, lake.file_root, list(ranks))
     missing = sorted(ranks.keys() - {path for path, _, _ in listed})
     ranked = report_frame(spark, ranks.items(), struct_of(path=TEXT, file_rank=INT))
-    records = _parsed(read_paths(spark, lake.file_root, category, listed), category)
+    records = _parsed_files(read_paths(spark, lake.file_root, category, listed), category)
     if category != RECORDINGS:
         if missing:
             raise FileNotFoundError(
@@ -113,31 +128,37 @@ def _month_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFr
     return counts.withColumn("rewritten", differences > 0)
 
 
-def _parsed(files: DataFrame, category: str) -> DataFrame:
+def _parsed_files(files: DataFrame, category: str) -> DataFrame:
     if category == RECORDINGS:
         return file_records(files, category)
     return transforms.parse_files(files, _JSON_SCHEMAS[category])
 
 
-def _raw_records(lake: Lake, category: str, scratch: Scratch) -> DataFrame:
+def _parsed_payloads(stored: DataFrame, category: str) -> DataFrame:
+    if category == RECORDINGS:
+        return stored
+    return transforms.parse_payloads(stored, _JSON_SCHEMAS[category])
+
+
+def _all_rows(lake: Lake, name: str, scratch: Scratch) -> DataFrame:
+    category = SOURCES[name]
     layer = RawLayer(lake, category, scratch)
-    stored = layer.valid_records()
-    if category != RECORDINGS:
-        stored = transforms.parse_payloads(stored, _JSON_SCHEMAS[category])
-    fresh = layer.not_hidden(_parsed(layer.pending_files(), category))
-    return fresh.unionByName(stored.select(fresh.columns))
+    fresh = layer.not_hidden(_parsed_files(layer.pending_files(), category))
+    stored = _parsed_payloads(layer.valid_records(), category).select(fresh.columns)
+    return _typed_rows(lake, category, fresh.unionByName(stored), scratch, "rebuild")
 
 
-def _typed_rows(lake: Lake, name: str, scratch: Scratch) -> DataFrame:
-    records = _raw_records(lake, SOURCES[name], scratch)
-    if SOURCES[name] == SUMMARIES:
+def _typed_rows(
+    lake: Lake, category: str, records: DataFrame, scratch: Scratch, run: str
+) -> DataFrame:
+    if category == SUMMARIES:
         return transforms.typed_activities(records)
-    if SOURCES[name] == RECORDINGS:
+    if category == RECORDINGS:
         decoded = scratch.materialize(decode_recordings(records))
-        lake.quarantine("recordings", bad_files(decoded), _RUN)
+        lake.quarantine("recordings", bad_files(decoded), run)
         return transforms.typed_fit_records(decoded)
     documents = scratch.materialize(records)
     without_id = documents.where(F.col("activity_id").isNull())
-    lake.quarantine("documents_without_id", without_id.select(*transforms.STORED_ORDER), _RUN)
-    lake.quarantine("unknown_metric_keys", transforms.unknown_metric_keys(documents), _RUN)
+    lake.quarantine("documents_without_id", without_id.select(*transforms.STORED_ORDER), run)
+    lake.quarantine("unknown_metric_keys", transforms.unknown_metric_keys(documents), run)
     return transforms.typed_metrics(documents)

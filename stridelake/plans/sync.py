@@ -1,8 +1,9 @@
 """The recurring job: take up what is new in the service logs and keep the typed tables current.
 
 Rows arrive late and out of order, so a cursor would miss some. The job remembers which row numbers
-of each log it has seen, 64 to a bit mask, and finds the new ones from the number column alone.
-Progress is written last, so the run after a failure takes up the same rows again.
+of each log it has seen, 64 to a bit mask, and finds the new ones from the number column alone. It
+also remembers a checksum of each activity's raw records, and builds typed rows anew only where that
+has changed. Progress is written last, so the run after a failure takes up the same rows again.
 """
 
 import logging
@@ -16,9 +17,9 @@ from stridelake.filesystem import glob
 from stridelake.lake import Lake
 from stridelake.operators.joins import broadcast_if_small
 from stridelake.operators.shape import empty_frame, union_relaxed
-from stridelake.plans.compaction import compact, stored_keys
+from stridelake.plans.compaction import compact, raw_inventory, stored_keys
 from stridelake.plans.ingest import land_details, land_recordings, land_summaries
-from stridelake.plans.rebuild import refresh
+from stridelake.plans.rebuild import SOURCES, rebuild, refresh_activities
 from stridelake.plans.validation import accepted, check_feed, rejected
 from stridelake.schemas import (
     DATE,
@@ -28,7 +29,6 @@ from stridelake.schemas import (
     RECORDINGS,
     SUMMARIES,
     TEXT,
-    TYPED_TABLES,
     struct_of,
 )
 from stridelake.scratch import Scratch
@@ -37,7 +37,8 @@ from stridelake.sources.datasets import ServiceLogs
 logger = logging.getLogger(__name__)
 
 _ROW_NUMBERS = {"feed": "seq", "responses": "response_id", "downloads": "download_id"}
-_MASKS = struct_of(log=TEXT, block=LONG, mask=LONG)
+# What a run changed: ``bits`` of a log's block of rows, or of a category's checksum of an activity.
+_PROGRESS = struct_of(source=TEXT, key=LONG, bits=LONG)
 _LISTED = struct_of(account_id=LONG, day=DATE, activity_id=LONG, seq=LONG)
 
 
@@ -59,14 +60,13 @@ def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
     being listed again.
     """
     folder = f"{lake.root}/sync"
-    markers = glob(lake.spark, f"{folder}/run-*/_SUCCESS")
-    finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-    run = len(finished) + 1
+    finished, progress = _finished_runs(lake, folder)
+    run = finished + 1
     label = f"sync_{run}"
     listed = lake.versioned(f"{folder}/listed", _LISTED, keys=RAW_KEY[::-1], order=["seq"])
     compact(lake)
     with lake.scratch("sync") as scratch:
-        unseen = scratch.materialize(_unseen_masks(logs, finished))
+        unseen = scratch.materialize(_unseen_rows(logs, progress))
         new = {name: _marked_rows(logs, name, unseen) for name in _ROW_NUMBERS}
         checked = scratch.materialize(check_feed(new["feed"]).drop("record"))
         new_rows = checked.count()
@@ -78,35 +78,59 @@ def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
         asking = _asking(listed.read(), checked, new, scratch)
         land_details(lake, asking, logs.responses, label)
         land_recordings(lake, asking, logs.downloads, label)
-        for name in TYPED_TABLES:
-            refresh(lake, name)
-        unseen.write.mode("overwrite").parquet(f"{folder}/run-{run}")
+
+        changed = scratch.materialize(_changed_activities(lake, progress))
+        for name, category in SOURCES.items():
+            activities = changed.where(F.col("source") == category).selectExpr("key AS activity_id")
+            if not finished:
+                rebuild(lake, [name])
+            elif not activities.isEmpty():
+                refresh_activities(lake, name, activities, label)
+        unseen.union(changed).write.mode("overwrite").parquet(f"{folder}/run-{run}")
     report = SyncReport(run, new_rows, new_rejects, *_pending(lake))
     logger.info("%s", report)
     return report
 
 
+def _finished_runs(lake: Lake, folder: str) -> tuple[int, DataFrame]:
+    markers = glob(lake.spark, f"{folder}/run-*/_SUCCESS")
+    if not markers:
+        return 0, empty_frame(lake.spark, _PROGRESS)
+    runs = [marker.removesuffix("/_SUCCESS") for marker in markers]
+    return len(runs), lake.spark.read.schema(_PROGRESS).parquet(*runs)
+
+
 def _block_and_bit(log: str) -> tuple[Column, Column]:
     number = _ROW_NUMBERS[log]
     return F.expr(f"{number} >> 6"), F.expr(f"1L << int({number} & 63)")
 
 
-def _unseen_masks(logs: ServiceLogs, finished: list[str]) -> DataFrame:
-    spark = logs.feed.sparkSession
-    visible = union_relaxed(
-        getattr(logs, log).select(F.lit(log), *_block_and_bit(log)).toDF(*_MASKS.names)
+def _unseen_rows(logs: ServiceLogs, progress: DataFrame) -> DataFrame:
+    visible = [
+        getattr(logs, log).select(F.lit(log), *_block_and_bit(log)).toDF(*_PROGRESS.names)
         for log in _ROW_NUMBERS
-    )
-    seen = spark.read.schema(_MASKS).parquet(*finished) if finished else empty_frame(spark, _MASKS)
-    unseen = F.bit_or("mask").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
-    both = union_relaxed([visible, seen.withColumnRenamed("mask", "seen")])
-    return both.groupBy("log", "block").agg(unseen.alias("mask")).where(F.col("mask") != 0)
+    ]
+    seen = progress.where(F.col("source").isin(*_ROW_NUMBERS)).withColumnRenamed("bits", "seen")
+    unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
+    return _differences([*visible, seen], unseen)
+
+
+def _changed_activities(lake: Lake, progress: DataFrame) -> DataFrame:
+    checksum = F.xxhash64("path", "position", "seq", "digest")
+    records = raw_inventory(lake).select("category", "activity_id", checksum).toDF(*_PROGRESS.names)
+    known = progress.where(F.col("source").isin(*SOURCES.values()))
+    return _differences([records, known], F.bit_xor("bits"))
+
+
+def _differences(parts: list[DataFrame], bits: Column) -> DataFrame:
+    merged = union_relaxed(parts).groupBy("source", "key").agg(bits.alias("bits"))
+    return merged.where(F.col("bits") != 0)
 
 
 def _marked_rows(logs: ServiceLogs, log: str, masks: DataFrame) -> DataFrame:
     block, bit = _block_and_bit(log)
-    own = broadcast_if_small(masks.where(F.col("log") == log).drop("log"))
-    is_marked = (block == F.col("block")) & (bit.bitwiseAND(F.col("mask")) != 0)
+    own = broadcast_if_small(masks.where(F.col("source") == log).drop("source"))
+    is_marked = (block == F.col("key")) & (bit.bitwiseAND(F.col("bits")) != 0)
     return getattr(logs, log).join(own, is_marked, "left_semi")
 
 

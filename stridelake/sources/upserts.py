@@ -1,4 +1,4 @@
-"""An idempotent way to apply a batch to a table that batch jobs read as plain Parquet."""
+"""Idempotent ways to change some keys of a table that readers take as plain Parquet."""
 
 from collections.abc import Collection, Sequence
 

@@ -12,8 +12,8 @@ from stridelake.plans.merging import with_raw_path
 from stridelake.plans.transforms import parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
+from stridelake.sources.upserts import upsert_latest
 from stridelake.streaming.job import StreamJob
-from stridelake.streaming.sinks import upsert_latest
 
 
 class SummaryLanding(StreamJob):

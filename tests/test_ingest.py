@@ -187,3 +187,11 @@ def test_a_sync_takes_up_late_rows_once_and_recovers_from_a_failed_run(spark, la
         JOIN activity_metrics m USING (activity_id) JOIN fit_records f USING (activity_id)
     """
     assert run_sql(lake, statement).collect() == [(5, 99, 98)]
+
+    samples = data_files(lake.typed("fit_records"))
+    put(lake, raw_file(SUMMARIES, "2025-01-07", [summary(None, distance=9)]))
+    moved = listing(91, summary(1, "2025-02-01 08:00:00", distance=6))
+    assert sync(lake, service([*feed, moved], answers[0])) == SyncReport(3, 1, 0, 0, 1)
+    held = lake.typed("activities").read()
+    assert rows_of(held, "activity_id", "month", "distance_m") == [(1, 2, 6), (None, 1, 9)]
+    assert data_files(lake.typed("fit_records")) == samples
