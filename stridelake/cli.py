@@ -26,7 +26,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        options.command(Lake(build_session(), options.root, options.file_root), options)
+        lake = Lake(build_session(), options.root, options.file_root, options.buckets)
+        options.command(lake, options)
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
         print(f"failed: {error}", file=sys.stderr)
         return 1
@@ -72,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stridelake", description=__doc__)
     parser.add_argument("--root", required=True, help="the lake's folder or URI")
     parser.add_argument("--file-root", help="where the raw files lie, if not under the root")
+    parser.add_argument("--buckets", type=int, help="cut a new lake's days into so many buckets")
     commands = parser.add_subparsers(required=True)
 
     command = commands.add_parser("compact", help="copy small raw files into the raw tables")

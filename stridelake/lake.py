@@ -19,30 +19,44 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.filesystem import qualified
+from stridelake.filesystem import exists, glob, qualified, touch
 from stridelake.schemas import INT, LONG, RAW_TABLES, SAMPLE_KEY, TEXT, TYPED_TABLES, struct_of
 from stridelake.scratch import Scratch
-from stridelake.sources.partitioned import BucketedMonthTable, BucketTable, DayTable, MonthTable
+from stridelake.sources.partitioned import (
+    BucketedDayTable,
+    BucketedMonthTable,
+    BucketTable,
+    DayTable,
+    MonthTable,
+)
 from stridelake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+_DEFAULT_STREAM_BUCKETS = 4
+
 
 class Lake:
     """A data root on any filesystem that the session can reach.
 
     ``file_root`` is for a tree of raw files that lies elsewhere, such as in a read-only archive.
-    Tables that streams keep are cut into ``buckets``. Choose their number once per lake, so that a
-    bucket of one month's samples holds a few gigabytes.
+
+    Give a large lake ``buckets`` when it is new, about one per gigabyte of a day's raw data. Each
+    raw day and each table of a stream is then cut into that many, so a correction rewrites only
+    its own bucket. The lake remembers the number.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, file_root: str | None = None, buckets: int = 4
+        self,
+        spark: SparkSession,
+        root: str,
+        file_root: str | None = None,
+        buckets: int | None = None,
     ):
-        self.buckets = buckets
         self.spark = spark
         self.root = qualified(spark, root)
         self.file_root = qualified(spark, file_root or root)
+        self.buckets = self._settle_buckets(buckets)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
@@ -55,7 +69,8 @@ class Lake:
 
     def raw(self, category: str) -> DayTable:
         """The raw table of one category."""
-        return DayTable(self.spark, f"{self.root}/raw/{category}", RAW_TABLES[category])
+        table = self.spark, f"{self.root}/raw/{category}", RAW_TABLES[category]
+        return BucketedDayTable(*table, buckets=self.buckets) if self.buckets else DayTable(*table)
 
     def typed(self, name: str) -> MonthTable:
         """One of the three typed tables."""
@@ -75,7 +90,8 @@ class Lake:
         bucketed = StructType([*schema, *struct_of(bucket=INT)])
         kind = BucketedMonthTable if "month" in schema.names else BucketTable
         stored = kind(self.spark, path, bucketed, sort_by=keys)
-        return VersionedTable(stored, [*keys, *stored.levels[:-1]], order, self.buckets, in_force)
+        buckets = self.buckets or _DEFAULT_STREAM_BUCKETS
+        return VersionedTable(stored, [*keys, *stored.levels[:-1]], order, buckets, in_force)
 
     def streamed(self, name: str) -> VersionedTable:
         """The rows that a stream has brought for ``fit_records`` or ``activity_metrics``.
@@ -105,3 +121,13 @@ class Lake:
     def quarantined(self, name: str) -> DataFrame:
         """The rows set aside under a name, with the ``run`` that found each."""
         return self.spark.read.parquet(f"{self.root}/quarantine/{name}")
+
+    def _settle_buckets(self, wanted: int | None) -> int | None:
+        markers = glob(self.spark, f"{self.root}/_buckets-*")
+        stored = int(markers[0].rpartition("-")[2]) if markers else None
+        if wanted in (None, stored):
+            return stored
+        if stored or any(exists(self.spark, f"{self.root}/{name}") for name in ("raw", "live")):
+            raise ValueError(f"the buckets of {self.root} can be chosen only while it is new")
+        touch(self.spark, f"{self.root}/_buckets-{wanted}")
+        return wanted

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.functions.json_values import as_integer, value_digest
-from stridelake.functions.paths import day_from_path, id_from_path
+from stridelake.functions.paths import account_from_path, day_from_path, id_from_path
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
@@ -130,7 +130,10 @@ def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int
 
 
 def _copy_changes(layer: RawLayer, category: str) -> int:
-    changed = layer.changed.withColumn("day", day_from_path(F.col("path")))
+    path = F.col("path")
+    changed = layer.changed.withColumns(
+        {"account_id": account_from_path(path), "day": day_from_path(path)}
+    )
     if not (days := layer.table.partitions_of(changed)):
         return 0
     records = layer.not_hidden(file_records(layer.pending_files(), category), days)

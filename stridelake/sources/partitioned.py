@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.filesystem import glob
+from stridelake.filesystem import exists, glob
 from stridelake.operators.shape import conform, empty_frame
 
 # The values in one partition's folder names, such as ("2025", "01").
@@ -59,10 +59,14 @@ class PartitionedTable(ABC):
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
+        # Whole months are quicker to list than their days one by one, unless those have buckets.
         depth = min(len(self.levels), 2)
-        folders = self._stored(depth)
-        if partitions is not None:
-            folders &= {partition[:depth] for partition in partitions}
+        if partitions is None:
+            folders = self._stored(depth)
+        else:
+            depth = len(self.levels) if "bucket" in self.levels else depth
+            wanted = {tuple(partition[:depth]) for partition in partitions}
+            folders = {folder for folder in wanted if exists(self.spark, self._folder(folder))}
         if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -124,13 +128,13 @@ class PartitionedTable(ABC):
         ]
 
     def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[Partition]]:
-        spread, levels = conform(rows, self.schema), self._partition_columns()
+        rows = conform(rows, self.schema)
+        columns = [*rows.drop(*self.levels).columns, *self._folder_names()]
         # Either way a large partition is shared among tasks and a small one makes few files.
         if self.sort_by:
-            spread = spread.orderBy(*levels, *self.sort_by)
+            placed = rows.orderBy(*self._partition_columns(), *self.sort_by).select(columns)
         else:
-            spread = spread.hint("rebalance", *levels)
-        placed = spread.select(*spread.drop(*levels).columns, *self._folder_names())
+            placed = rows.select(columns).hint("rebalance", *self.levels)
         written = Observation()
         observed = placed.observe(
             written,
@@ -196,3 +200,18 @@ class DayTable(PartitionedTable):
 
     def _level_values(self) -> list[Column]:
         return [F.year("day"), F.lpad(F.month("day"), 2, "0"), F.col("day")]
+
+
+@dataclass(frozen=True)
+class BucketedDayTable(DayTable):
+    """A day table whose days are cut into ``buckets`` of accounts, which are rewritten apart."""
+
+    buckets: int = 1
+
+    levels = (*DayTable.levels, "bucket")
+
+    def _partition_columns(self) -> list[str]:
+        return ["day", "account_id"]
+
+    def _level_values(self) -> list[Column]:
+        return [*super()._level_values(), F.pmod(F.xxhash64("account_id"), F.lit(self.buckets))]

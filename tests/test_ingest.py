@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stridelake.lake import Lake
 from stridelake.plans.compaction import compact, stored_keys
 from stridelake.plans.ingest import ingest
 from stridelake.plans.sql import run_sql
@@ -61,6 +62,21 @@ def test_a_correction_replaces_one_record_whole_and_rewrites_one_day(lake):
     assert [name.split("/")[2] for name, _ in untouched] == ["day=2025-01-06"]
 
 
+def test_in_a_bucketed_lake_a_correction_leaves_the_other_accounts_files(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), buckets=8)
+    put(
+        lake, *(raw_file(SUMMARIES, "2025-01-05", [summary(i)], account_id=i) for i in range(1, 20))
+    )
+    compact(lake, [SUMMARIES])
+    before = data_files(lake.raw(SUMMARIES))
+    land(Lake(spark, str(tmp_path)), SUMMARIES, [summary(1, name="new")])
+    assert len(before) > 4 and len(before.items() - data_files(lake.raw(SUMMARIES)).items()) == 1
+    stored = payloads(lake, SUMMARIES)
+    assert len(stored) == 19 and summary(1, name="new") in stored
+    with pytest.raises(ValueError, match="while it is new"):
+        Lake(spark, str(tmp_path), buckets=9)
+
+
 def test_a_replay_touches_no_file_even_with_keys_reordered(spark, lake):
     assert ingest(lake, full_logs(spark), FIFTH, SIXTH) == {SUMMARIES: 2, DETAILS: 1, RECORDINGS: 1}
     before = raw_files(lake)
