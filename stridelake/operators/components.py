@@ -6,6 +6,7 @@ every step, so even a long chain shrinks by a constant share each time, as in B
 Todor, "In-database connected component analysis" (2020).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -22,16 +23,18 @@ _LEADERS = struct_of(node=LONG, leader=LONG)
 _BATCHES_IN_MEMORY = 200
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``leader`` for every end of the edges ``(a, b)``. Ids are 64-bit integers.
 
     Nodes share a leader, which is one of them, exactly if a chain of edges connects them.
+    Tasks are filled up to about ``edges_per_task``, since fuller tasks need fewer steps.
     """
     with Scratch(edges.sparkSession, "components") as scratch:
         steps: list[DataFrame] = []
         edges = scratch.materialize(edges.select("a", "b"), slot="edges")
-        while not edges.isEmpty():
-            steps.append(scratch.materialize(_choose_leaders(edges, salt=len(steps))))
+        while count := edges.count():
+            filled = edges.coalesce(math.ceil(count / edges_per_task))
+            steps.append(scratch.materialize(_choose_leaders(filled, salt=len(steps))))
             edges = scratch.materialize(_contract(edges, steps[-1]), slot="edges")
         if not steps:
             return empty_frame(edges.sparkSession, _LEADERS)
