@@ -56,3 +56,5 @@ def in_parts(
         part = bounds_of(measure(batch[column]).to_numpy())[:-1] // size
         for start, end in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+    # A worker outlives its task, and would otherwise hold on to its peak memory.
+    pa.default_memory_pool().release_unused()
