@@ -55,26 +55,6 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(collect, "doc_id long, shingles array<long>")
 
 
-def best_partners(entries: DataFrame, min_matches: int) -> DataFrame:
-    """Within each ``tile``, each document's best ``partner`` below it and above it, by ``matches``."""
-
-    def search(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        ids, sketch = table["doc_id"].to_numpy(), _matrix(table["sketch"])
-        best, partner = np.zeros((2, 2, len(ids)), np.int64)
-        for low, high in _pairs(bounds):
-            matches = np.count_nonzero(sketch[low] == sketch[high], axis=1)
-            for side, (own, other) in enumerate([(low, high), (high, low)]):
-                better = matches > best[side, own]
-                best[side, own[better]] = matches[better]
-                partner[side, own[better]] = ids[other[better]]
-        found = best >= min_matches
-        owners = ids[found.nonzero()[1]]
-        return pa.table({"doc_id": owners, "partner": partner[found], "matches": best[found]})
-
-    schema = struct_of(doc_id=LONG, partner=LONG, matches=LONG)
-    return map_block_batches(entries, ["tile"], "doc_id", search, schema)
-
-
 def contenders(entries: DataFrame, min_matches: int) -> DataFrame:
     """The ``tile`` and ``doc_id`` of entries that match one of another ``cluster`` in their tile.
 
@@ -84,10 +64,12 @@ def contenders(entries: DataFrame, min_matches: int) -> DataFrame:
     def search(table: pa.Table, bounds: np.ndarray) -> pa.Table:
         cluster, coordinate = table["cluster"].to_numpy(), table["coordinate"].to_numpy()
         sketch, merged = _matrix(table["sketch"]), _matrix(table["merged"])
+        size, reach = table["n_shingles"].to_numpy(), table["reach"].to_numpy()
         contends = np.zeros(len(table), bool)
         for low, high in _pairs(bounds):
-            apart = cluster[low] != cluster[high]
-            low, high = low[apart], high[apart]
+            in_reach = (size[low] <= reach[high]) & (size[high] <= reach[low])
+            undecided = in_reach & (cluster[low] != cluster[high])
+            low, high = low[undecided], high[undecided]
             equal = sketch[low] == sketch[high]
             enough = np.count_nonzero(equal, axis=1) >= min_matches
             low, high = low[enough], high[enough]

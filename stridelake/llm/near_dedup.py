@@ -6,10 +6,13 @@ are candidates if they collide in at least ``min_matches`` of those lists.
 * **Prefix.** With all lists ordered by length, candidates must share a list that is not among the
   ``min_matches - 1`` longest of either. Only those short lists are merged. Most documents are alone
   in all of theirs and leave at once.
-* **Skip.** The long lists, which boilerplate creates, are never walked. Their collisions are counted
-  by probing the partner's coordinates, as in the DivideSkip algorithm of Li, Lu and Lu (2008).
-* **Spanning first.** A first pass confirms only each document's best partners within tiles of a
-  list, which joins up even a huge group of copies in linear time. The second pass is exhaustive,
+* **Skip.** The long lists, which boilerplate creates, are never walked. Their collisions are
+  counted by probing the partner's coordinates, as in the DivideSkip algorithm of Li, Lu and Lu
+  (2008).
+* **Size bound.** Shingles that no other candidate has limit the size of any set that a document can
+  be linked with. That rules out the many heavily edited copies of a text without pairing them.
+* **Hubs first.** A first pass confirms each document only against the most central documents of its
+  lists, which joins up even a huge group of copies in linear time. The second pass is exhaustive,
   but looks only at pairs from different clusters. No pass emits the pairs of a group.
 
 Every link is confirmed on the full sets.
@@ -35,15 +38,14 @@ class NearDedup:
     """Documents are linked if ``min_percent`` of their distinct shingles are common to both.
 
     With the defaults, a pair exactly at that similarity has too few matches once in 20 million
-    times, and a closer pair far more rarely. The two tile sizes change only the plan.
+    times, and a closer pair far more rarely. ``tile_sets`` changes only the plan.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     coordinates: int = 96
     min_matches: int = 48
-    spanning_tile: int = 128
-    exhaustive_tile: int = 1024
+    tile_sets: int = 1024
 
 
 def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
@@ -62,8 +64,9 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDedup = NearDedup()) ->
         prefixes = _prefixes(without_ids(worded, id_list(twins, "b")), settings, scratch)
         needed = texts.join(id_list(prefixes), "doc_id", "left_semi")
         sets = scratch.materialize(minhash.shingle_sets(needed, width))
+        prefixes = _with_hubs(_with_size_bound(prefixes, sets, settings, scratch), scratch)
 
-        tiles = _spanning_tiles(prefixes, settings)
+        tiles = _hub_tiles(prefixes)
         clusters = connected_components(minhash.confirmed_links(tiles, sets, settings.min_percent))
         tiles = _exhaustive_tiles(prefixes, clusters, settings, scratch)
         links = minhash.confirmed_links(tiles, sets, settings.min_percent)
@@ -100,7 +103,10 @@ def _postings(signed: DataFrame) -> DataFrame:
 
 
 def _prefixes(signed: DataFrame, settings: NearDedup, scratch: Scratch) -> DataFrame:
-    """The documents that have company in their ``prefix``: its lists' lengths and coordinates."""
+    """The documents that have company in their ``prefix``: its lists' lengths and coordinates.
+
+    ``popularity`` counts a document's collisions with all others.
+    """
     counted = _postings(signed).groupBy(*_LIST).agg(
         F.count("*").alias("length"), F.min("doc_id").alias("doc_id")
     )
@@ -111,7 +117,8 @@ def _prefixes(signed: DataFrame, settings: NearDedup, scratch: Scratch) -> DataF
     )
     spare = settings.coordinates - settings.min_matches
     loners = tally.where(F.col("value").isNull() & (F.col("length") > spare))
-    hopeful = signed.join(id_list(signed.join(loners, "doc_id", "left_anti")), "doc_id", "left_semi")
+    others = id_list(signed.join(loners, "doc_id", "left_anti"))
+    hopeful = signed.join(others, "doc_id", "left_semi")
 
     shared = tally.where(F.col("value").isNotNull()).drop("doc_id")
     longest_first = F.sort_array(F.collect_list(F.struct("length", "coordinate")), asc=False)
@@ -119,17 +126,52 @@ def _prefixes(signed: DataFrame, settings: NearDedup, scratch: Scratch) -> DataF
         _postings(hopeful)
         .join(shared, _LIST)
         .groupBy("doc_id")
-        .agg(F.slice(longest_first, settings.min_matches, spare + 1).alias("prefix"))
+        .agg(
+            F.slice(longest_first, settings.min_matches, spare + 1).alias("prefix"),
+            F.sum("length").alias("popularity"),
+        )
         .where(F.size("prefix") > 0)
     )
     return scratch.materialize(hopeful.drop("digest").join(prefixes, "doc_id"))
 
 
-def _sketch(kind: str, bits: int) -> Column:
-    """The low bits of each coordinate. They can overcount collisions, but never miss one."""
-    return F.transform(
-        "signature", lambda value: F.shiftright(F.shiftleft(value, 64 - bits), 64 - bits).cast(kind)
-    ).alias("sketch")
+def _with_size_bound(
+    prefixes: DataFrame, sets: DataFrame, settings: NearDedup, scratch: Scratch
+) -> DataFrame:
+    """Add ``reach``, the size of the largest set that could be linked, and drop the hopeless."""
+    unshared = (
+        sets.select("doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("unshared"))
+    )
+    size, percent = F.col("n_shingles"), settings.min_percent
+    reach = F.floor((size - F.zeroifnull("unshared")) * (100 + percent) / percent) - size
+    bounded = prefixes.join(unshared, "doc_id", "left").withColumn("reach", reach)
+    return scratch.materialize(bounded.where(100 * F.col("reach") >= percent * size))
+
+
+def _with_hubs(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Keep the lists that hold a set within ``reach``, and pick two of their ``hubs``.
+
+    A list's hub is its most popular document. The two are the most popular of these, and the one
+    met in most lists.
+    """
+    entries = _entries(prefixes, "n_shingles", "reach", "popularity")
+    central = F.max(F.struct("popularity", "doc_id")).alias("hub")
+    lists = entries.groupBy("list").agg(F.min("n_shingles").alias("smallest"), central)
+    hubs = F.array(F.max("hub").doc_id, F.max(F.struct(F.size("prefix"), "hub")).hub.doc_id)
+    narrowed = (
+        entries.join(scratch.materialize(lists), "list")
+        .where(F.col("smallest") <= F.col("reach"))
+        .groupBy("doc_id", "hub")
+        .agg(F.collect_list(F.struct("length", "coordinate")).alias("prefix"))
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_list("prefix")).alias("prefix"), hubs.alias("hubs"))
+    )
+    return scratch.materialize(prefixes.drop("prefix").join(narrowed, "doc_id"))
 
 
 def _block(blocks: Column) -> Column:
@@ -147,19 +189,10 @@ def _entries(prefixes: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _spanning_tiles(prefixes: DataFrame, settings: NearDedup) -> DataFrame:
-    """Tiles of two: each document with its best partner below it, and with its best above it."""
-    block = _block(F.ceil(F.col("length") / settings.spanning_tile))
-    entries = _entries(prefixes, _sketch("byte", 8)).select(
-        F.xxhash64("list", block).alias("tile"), "doc_id", "sketch"
-    )
-    pairs = (
-        minhash.best_partners(entries, settings.min_matches)
-        .groupBy("doc_id", F.col("partner") < F.col("doc_id"))
-        .agg(F.max(F.struct("matches", "partner")).partner.alias("partner"))
-        .select(F.least("doc_id", "partner").alias("a"), F.greatest("doc_id", "partner").alias("b"))
-        .distinct()
-    )
+def _hub_tiles(prefixes: DataFrame) -> DataFrame:
+    """Tiles of two: a document and one of its hubs."""
+    hubs = F.array_except("hubs", F.array("doc_id"))
+    pairs = prefixes.select(F.col("doc_id").alias("a"), F.explode(hubs).alias("b"))
     members = F.explode(F.array("a", "b")).alias("doc_id")
     return pairs.select(F.xxhash64("a", "b").alias("tile"), members)
 
@@ -173,6 +206,7 @@ def _exhaustive_tiles(
     pairs two blocks of the main cluster.
     """
     clustered = prefixes.join(clusters.toDF("doc_id", "leader"), "doc_id", "left")
+    sizes = "n_shingles", "reach"
     entries = _entries(
         clustered,
         F.coalesce("leader", "doc_id").alias("cluster"),
@@ -180,9 +214,11 @@ def _exhaustive_tiles(
         F.transform("signature", lambda _, at: F.array_contains("prefix.coordinate", at)).alias(
             "merged"
         ),
-        _sketch("int", 32),
+        # The low bits of each coordinate can overcount collisions, but never miss one.
+        F.transform("signature", lambda value: (value % (1 << 31)).cast("int")).alias("sketch"),
+        *sizes,
     )
-    block_places = settings.exhaustive_tile / 2
+    block_places = settings.tile_sets / 2
     mixed = scratch.materialize(
         entries.groupBy("list", "cluster")
         .agg(F.sum("places").alias("places"))
@@ -203,6 +239,6 @@ def _exhaustive_tiles(
         entries.join(mixed, "list")
         .withColumns({"own": own, "facing": F.explode(F.sequence(F.lit(0), reach - 1))})
         .where(F.col("own") != F.col("facing"))
-        .select(tile.alias("tile"), "doc_id", "cluster", "coordinate", "sketch", "merged")
+        .select(tile.alias("tile"), "doc_id", "cluster", "coordinate", "sketch", "merged", *sizes)
     )
     return minhash.contenders(tiled, settings.min_matches)
