@@ -23,6 +23,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file in one folder that matches a pattern, by name."""
+    filesystem, location = hadoop_path(spark, pattern)
+    return {s.getPath().getName(): s.getLen() for s in filesystem.globStatus(location) or []}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     filesystem, location = hadoop_path(spark, path)

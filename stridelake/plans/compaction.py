@@ -51,13 +51,17 @@ class RawLayer:
             self.changed = scratch.materialize(differing)
             self.pending = self.changed.join(self.listing, LISTING.names, "left_semi")
 
-    def pending_files(self) -> DataFrame:
-        """The files that have no valid copy, with their content."""
+    def pending_files(self, max_named: int = 10_000) -> DataFrame:
+        """The files that have no valid copy, with their content.
+
+        Up to ``max_named`` are opened by name. For more, Spark searches the tree for recent files.
+        """
         root = self._lake.file_root
         if self.has_files and not self.is_compacted:
             return read_tree(self.listing, root, self._category)
-        if self.pending.isEmpty():
-            return read_paths(self._lake.spark, root, self._category, [])
+        named = self.pending.select(LISTING.names).take(max_named + 1)
+        if len(named) <= max_named:
+            return read_paths(self._lake.spark, root, self._category, named)
         oldest = self.pending.agg(F.min("modified_ns")).first()[0]
         recent = read_tree(self.pending, root, self._category, oldest)
         return recent.join(self.pending, "path", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.filesystem import exists, glob
+from stridelake.filesystem import exists, file_sizes, glob
 from stridelake.operators.shape import conform, empty_frame
 
 # The values in one partition's folder names, such as ("2025", "01").
@@ -74,13 +74,9 @@ class PartitionedTable(ABC):
         is_exact = partitions is None or depth == len(self.levels)
         return rows if is_exact else rows.where(self.belongs_in(partitions))
 
-    def files(self, partitions: Collection[Partition]) -> list[tuple[Partition, str]]:
-        """The data files of some partitions, each with its partition."""
-        return [
-            (partition, path)
-            for partition in partitions
-            for path in glob(self.spark, f"{self._folder(partition)}/*.parquet")
-        ]
+    def files(self, partition: Partition) -> dict[str, int]:
+        """The bytes of each data file of a partition, by name."""
+        return file_sizes(self.spark, f"{self._folder(partition)}/*.parquet")
 
     def append_and_locate(self, rows: DataFrame) -> set[Partition]:
         """Add rows without touching a stored file, and return the partitions that took some."""

@@ -1,11 +1,12 @@
 """Tables that take changes as appended versions and resolve them when read.
 
 Writing costs what the change holds, and writing the same change twice does no harm. A partition is
-rewritten without its outdated versions only once enough writes have piled up in it.
+rewritten without its outdated versions only once the writes that have piled up in it cost a fair
+share of reading it, so the rewriting too stays in proportion to the changes.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from stridelake.sources.partitioned import Partition, PartitionedTable
 
 # Spark names all files of one write after the same UUID.
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+# What opening a file costs a reader, in bytes. Spark plans scans with the same figure.
+_OPEN_COST = 4 << 20
+_TOLERATED_OVERHEAD = 0.25
 
 
 @dataclass(frozen=True)
@@ -37,11 +41,7 @@ class VersionedTable:
     def write(self, rows: DataFrame) -> set[Partition]:
         """Append versions, and return the partitions that took some."""
         touched = self.stored.append_and_locate(self._bucketed(rows))
-        writes = defaultdict(set)
-        for partition, name in self.stored.files(touched):
-            writes[partition].update(_WRITE_ID.findall(name))
-        crowded = [partition for partition in writes if len(writes[partition]) > self.max_writes]
-        if crowded:
+        if crowded := [partition for partition in touched if self._is_crowded(partition)]:
             self.compact(crowded)
         return touched
 
@@ -58,6 +58,13 @@ class VersionedTable:
         partitions = self.stored.partitions() if partitions is None else partitions
         self.stored.replace_partitions(self._bucketed(self.read(partitions)), partitions)
 
+    def _is_crowded(self, partition: Partition) -> bool:
+        costs = Counter()
+        for name, size in self.stored.files(partition).items():
+            costs[_WRITE_ID.match(name)[1]] += size + _OPEN_COST
+        tolerated = max(costs.values()) * (1 + _TOLERATED_OVERHEAD)
+        return len(costs) > self.max_writes and costs.total() > tolerated
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)))
 

@@ -1,7 +1,9 @@
 import pytest
 
 from stridelake.cli import main
-from tests.builders import put, raw_file, summary
+from tests.builders import logs, put, raw_file, summary
+
+LOGS = ("activity_feed", "detail_responses", "fit_downloads")
 
 
 def test_commands_take_a_lake_from_files_and_logs_to_a_result(lake, odd_folder, tmp_path, capsys):
@@ -20,6 +22,14 @@ def test_commands_take_a_lake_from_files_and_logs_to_a_result(lake, odd_folder,
     assert lake.spark.read.parquet(str(tmp_path / "result")).count() == 3
 
 
+def test_a_sync_reports_its_run(spark, lake, tmp_path, capsys):
+    for name, rows in zip(LOGS, vars(logs(spark, [summary(1), None])).values()):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert main(["--root", lake.root, "--buckets", "2", "sync", "--logs", str(tmp_path)]) == 0
+    report = "run: 1, new_rows: 2, new_rejects: 1, pending_details: 1, pending_recordings: 1"
+    assert capsys.readouterr().out.splitlines() == report.split(", ")
+
+
 def test_a_failure_gives_a_message_and_exit_code_1(lake, capsys):
     assert main(["--root", lake.root, "query", "SELECT 1"]) == 1
     assert "no typed table" in capsys.readouterr().err

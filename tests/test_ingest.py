@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from dataclasses import replace
 from datetime import date, timedelta
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.lake import Lake
-from stridelake.plans.compaction import compact, stored_keys
+from stridelake.plans.compaction import RawLayer, compact, stored_keys
 from stridelake.plans.ingest import ingest
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import SyncReport, sync
@@ -154,6 +155,19 @@ def test_compacting_again_adds_new_files_and_undoes_no_landing(lake):
     assert payloads(lake, SUMMARIES) == [summary(1, name="feed"), summary(2)]
 
 
+def test_only_changed_files_are_pending_however_they_are_found(lake):
+    put(
+        lake, raw_file(SUMMARIES, "2025-01-05", [summary(1)]), raw_file(SUMMARIES, "2025-01-06", [])
+    )
+    compact(lake, [SUMMARIES])
+    restored = put(lake, raw_file(SUMMARIES, "2025-01-06", []))
+    os.utime(restored, (10**9, 10**9))
+    with lake.scratch("test") as scratch:
+        layer = RawLayer(lake, SUMMARIES, scratch)
+        for max_named in (0, 1):
+            assert rows_of(layer.pending_files(max_named), "day") == [(SIXTH,)]
+
+
 def test_only_requested_payloads_are_parsed_or_moved_and_a_replay_moves_no_blob(
     spark, lake, tmp_path
 ):
