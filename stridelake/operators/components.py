@@ -20,10 +20,11 @@ from stridelake.schemas import LONG, struct_of
 from stridelake.scratch import Scratch, materialize
 
 _LEADERS = struct_of(node=LONG, leader=LONG)
+_EDGES_PER_TASK = 1_000_000
 _BATCHES_IN_MEMORY = 200
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``leader`` for every end of the edges ``(a, b)``. Ids are 64-bit integers.
 
     Nodes share a leader, which is one of them, exactly if a chain of edges connects them.
@@ -47,12 +48,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
         return materialize(components)
 
 
-def label_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def label_groups(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
+) -> DataFrame:
     """For ``(node, weight)`` rows: the lowest node and total weight of each one's component.
 
     They come as ``group_id`` and ``group_size``. A node without edges is a group of its own.
     """
-    placed = nodes.join(connected_components(edges), "node", "left")
+    placed = nodes.join(connected_components(edges, edges_per_task), "node", "left")
     placed = placed.withColumn("leader", F.coalesce("leader", "node"))
     groups = placed.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.sum("weight").alias("group_size")

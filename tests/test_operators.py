@@ -169,7 +169,8 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_tasks(spark):
     edges += [tuple(chance.sample(range(4000, 5000), 2)) for _ in range(450)]
     nodes = range(-500, 5000)
     weights = frame(spark, "node long, weight long", [(node, 1) for node in nodes])
-    found = label_groups(weights, frame(spark, "a long, b long", edges).repartition(16))
+    spread = frame(spark, "a long, b long", edges).repartition(16)
+    found = label_groups(weights, spread, edges_per_task=100)
     assert_rows(found.drop("weight"), labelled(plain.components(nodes, edges)))
 
 
