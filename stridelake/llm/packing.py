@@ -68,13 +68,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         shard = shard.sort_by(order)
-        sequence, offset = sum_of_squares(shard["length"].to_pylist(), capacity)
+        lengths = shard["length"].to_pylist()
+        packings = (sum_of_squares(lengths, capacity, early) for early in (True, False))
+        sequence, offset = min(packings, key=lambda packing: packing[0].max())
         columns = shard["doc_id"], shard["piece"], sequence * shards + key[0].as_py(), offset
         return pa.table(list(columns), ["doc_id", "piece", "sequence_id", "offset"])
 
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard")
-    lengths = pieces.select(shard, "doc_id", "piece", "length")
-    return pieces.join(lengths.groupBy("shard").applyInArrow(place, _PLACES), ["doc_id", "piece"])
+    narrow = pieces.select(shard, "doc_id", "piece", "length")
+    return pieces.join(narrow.groupBy("shard").applyInArrow(place, _PLACES), ["doc_id", "piece"])
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -93,19 +95,22 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: list[int], capacity: int, opens_early: bool = True
+) -> tuple[np.ndarray, np.ndarray]:
     """The sequence, numbered from 0, and the offset for each length in turn.
 
-    Among equally good places the tightest wins. The rule is made for an endless stream and likes
-    to keep spare gaps; here the end is known, so once the open gaps add up to all that is still to
-    come, a sequence is opened only for a piece that fits nowhere.
+    Among equally good places the tightest wins. The rule is made for an endless stream and likes to
+    keep spare gaps; here the end is known, so once the open gaps add up to all that is still to
+    come, a sequence is opened only for a piece that fits nowhere. Without ``opens_early`` that
+    holds from the start, which tends to do better on few pieces.
     """
     if lengths and not 0 < min(lengths) <= max(lengths) <= capacity:
         raise ValueError(f"a piece must hold from 1 to {capacity} ids")
     with_gap: list[list[int]] = [[] for _ in range(capacity)]
     counts = np.zeros(capacity + 1)
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
-    opened, needed = 0, sum(lengths) / capacity
+    opened, needed = 0, sum(lengths) / capacity if opens_early else 0
     for item, length in enumerate(lengths):
         # Half the change of the sum if the gap ``length + i`` becomes ``i``. Neither a full nor an
         # unopened sequence counts as open, hence the corrections at both ends.
