@@ -206,14 +206,13 @@ def _exhaustive_tiles(
     pairs two blocks of the main cluster.
     """
     clustered = prefixes.join(clusters.toDF("doc_id", "leader"), "doc_id", "left")
+    merged = F.transform("signature", lambda _, at: F.array_contains("prefix.coordinate", at))
     sizes = "n_shingles", "reach"
     entries = _entries(
         clustered,
         F.coalesce("leader", "doc_id").alias("cluster"),
         F.expr(f"1 + n_shingles div {_SHINGLES_PER_PLACE} AS places"),
-        F.transform("signature", lambda _, at: F.array_contains("prefix.coordinate", at)).alias(
-            "merged"
-        ),
+        merged.alias("merged"),
         # The low bits of each coordinate can overcount collisions, but never miss one.
         F.transform("signature", lambda value: (value % (1 << 31)).cast("int")).alias("sketch"),
         *sizes,
@@ -233,11 +232,11 @@ def _exhaustive_tiles(
     in_main = F.col("cluster") == F.col("main")
     main_blocks, other_blocks = F.col("main_blocks"), F.col("other_blocks")
     own = F.when(in_main, other_blocks + _block(main_blocks)).otherwise(_block(other_blocks))
-    reach = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
+    faced = F.when(in_main, other_blocks).otherwise(other_blocks + main_blocks)
     tile = F.xxhash64("list", F.least("own", "facing"), F.greatest("own", "facing"))
     tiled = (
         entries.join(mixed, "list")
-        .withColumns({"own": own, "facing": F.explode(F.sequence(F.lit(0), reach - 1))})
+        .withColumns({"own": own, "facing": F.explode(F.sequence(F.lit(0), faced - 1))})
         .where(F.col("own") != F.col("facing"))
         .select(tile.alias("tile"), "doc_id", "cluster", "coordinate", "sketch", "merged", *sizes)
     )
