@@ -6,7 +6,6 @@ executor, and reading them back gives the optimizer true sizes and lets it prune
 
 import tempfile
 import uuid
-from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +28,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _single_machine_folder()
-
-
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="stridelake-")
+    return tempfile.gettempdir()
 
 
 class Scratch:

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from tests.odd_dataset import write_odd_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any dependence on the session zone shows.
@@ -20,7 +21,9 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     }
-    session = build_session("local[*]", settings)
+    # Workers inherit the working folder. Like executors, they must not find the package in it.
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
