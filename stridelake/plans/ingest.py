@@ -140,7 +140,7 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     stored = table.read(table.partitions_of(listings))
     missing = requested_keys(listings).join(stored, RAW_KEY, "left_anti")
     with lake.scratch("recordings") as scratch:
-        requests = scratch.materialize(choose_recordings(missing, downloads))
+        requests = scratch.materialize(choose_recordings(scratch.materialize(missing), downloads))
         unanswered = requests.where(F.col("seq").isNull())
         reason = F.lit("no_download").alias("reason")
         lake.quarantine("recording_requests", unanswered.select(*RAW_KEY, reason), run)
