@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridelake.llm import compact_windows
@@ -60,14 +60,9 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with Scratch(docs.sparkSession, "passages") as scratch:
         shared = _shared_windows(texts, search, scratch)
         near = scratch.materialize(_near_repeats(texts, shared, search, scratch))
-        exact = _exact_repeats(texts, _in_doubt(shared, near, search, scratch), search, scratch)
-
-        widest_first = Window.partitionBy("doc_id").orderBy(
-            "start_word", F.desc("end_word"), F.desc("similarity"), *near.columns[3:5]
-        )
-        covered = F.max("end_word").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-        found = near.unionByName(exact).withColumn("covered", F.coalesce(covered, F.lit(0)))
-        return materialize(found.where(F.col("end_word") > F.col("covered")).drop("covered"))
+        runs = _word_runs(texts, _in_doubt(shared, near, search, scratch), near, search)
+        exact = _exact_repeats(scratch.materialize(runs), search, scratch)
+        return materialize(_maximal(near.unionByName(exact), search.min_words))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -163,24 +158,45 @@ def _in_doubt(
     return scratch.materialize(doubtful.select("key", "doc_id", "first", "last"))
 
 
-def _exact_repeats(
-    texts: DataFrame, windows: DataFrame, search: PassageSearch, scratch: Scratch
+def _word_runs(
+    texts: DataFrame, windows: DataFrame, near: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    run_hash = F.xxhash64(F.slice("words", F.col("start") + 1, search.min_words))
-    runs = scratch.materialize(
+    """The hash of each ``run`` of words in the windows, and whether it is ``settled`` already."""
+    start = F.col("start")
+    starts = F.struct("start_word", (F.col("end_word") - search.min_words).alias("last"))
+    found = near.groupBy("doc_id").agg(F.collect_list(starts).alias("found"))
+    touching = F.filter(
+        "found", lambda p: (p.start_word <= F.col("last")) & (p.last >= F.col("first"))
+    )
+    settled = F.exists("found", lambda passage: start.between(passage.start_word, passage.last))
+    return (
         windows.join(_words_of(texts, windows, "doc_id"), "doc_id")
+        .join(found, "doc_id", "left")
+        .withColumns(
+            {
+                "found": F.coalesce(touching, F.array()),
+                "words": F.expr(f"slice(words, first + 1, last - first + {search.min_words})"),
+            }
+        )
         .withColumn("start", F.explode(F.sequence("first", "last")))
-        .select("key", run_hash.alias("run"), "doc_id", "start")
+        .withColumn(
+            "run", F.xxhash64(F.slice("words", start - F.col("first") + 1, search.min_words))
+        )
+        .select("key", "run", "doc_id", "start", settled.alias("settled"))
     )
+
+
+def _exact_repeats(runs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """The streaks of unsettled runs that an earlier document has too."""
     sources = scratch.materialize(
         runs.groupBy("key", "run")
         .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
         .where(F.col("source.doc_id") < F.col("last"))
     )
-    repeats = runs.join(sources, ["key", "run"]).withColumn("source_doc_id", F.col("source.doc_id"))
+    repeats = runs.where(~F.col("settled")).join(sources, ["key", "run"])
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start")
     return (
-        _borrowed(repeats)
+        _borrowed(repeats.withColumn("source_doc_id", F.col("source.doc_id")))
         .withColumn("streak", F.col("start") - F.row_number().over(in_order))
         .groupBy("doc_id", "source_doc_id", "streak")
         .agg(
@@ -193,6 +209,33 @@ def _exact_repeats(
     )
 
 
+def _maximal(passages: DataFrame, min_words: int) -> DataFrame:
+    """Merge passages whose runs continue one another, and drop those inside another."""
+
+    def covered(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.max("end_word").over(earlier))
+
+    start, source = F.col("start_word"), ["doc_id", "source_doc_id", "shift"]
+    along = Window.partitionBy(*source).orderBy(start, "end_word")
+    merged = (
+        passages.repartition("doc_id")
+        .withColumn("shift", F.col("source_start_word") - start)
+        .withColumn("opens", start + min_words > covered(along) + 1)
+        .withColumn("number", F.count_if("opens").over(along))
+        .groupBy(*source, "number")
+        .agg(
+            *(F.min(name).alias(name) for name in ("start_word", "source_start_word")),
+            *(F.max(name).alias(name) for name in ("end_word", "similarity")),
+        )
+    )
+    widest_first = Window.partitionBy("doc_id").orderBy(
+        start, F.desc("end_word"), F.desc("similarity"), "source_doc_id", "shift"
+    )
+    outermost = merged.withColumn("reaches_further", F.col("end_word") > covered(widest_first))
+    return outermost.where("reaches_further").select(passages.columns)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in in_parts(batches):
         texts = map(_without_words, part["text"].to_pylist(), part["spans"].to_pylist())
