@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.llm.arrays import in_parts
 from stridelake.llm.corpus import texts_of
-from stridelake.llm.lexicon import Lexicon
+from stridelake.llm.lexicon import Lexicon, publish
 from stridelake.llm.vocabulary import Vocabulary
 from stridelake.llm.words import Words
 
@@ -66,7 +66,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon | None = No
     Without a ``lexicon``, one is compiled from ``docs``. A null, empty or blank text has no ids;
     for other odd rows see :mod:`stridelake.llm.corpus`.
     """
-    name = (lexicon or compile_lexicon(docs, vocabulary)).publish(docs.sparkSession)
+    name = publish(lexicon or compile_lexicon(docs, vocabulary), docs.sparkSession)
     return texts_of(docs).mapInArrow(
         lambda batches: encode_batches(batches, vocabulary, name), "doc_id long, ids array<int>"
     )

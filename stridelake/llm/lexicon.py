@@ -65,18 +65,6 @@ class Lexicon:
         cells = chain([start, len(keys)], keys, targets, bounds, chain.from_iterable(outputs))
         return cls(np.fromiter(cells, _CELL))
 
-    def publish(self, spark: SparkSession) -> str:
-        """Have Spark copy the array to every executor, later ones too, and return its name."""
-        name = f"lexicon-{uuid.uuid4().hex}.bin"
-        filesystem, location = hadoop_path(spark, f"{Scratch(spark, 'lexicon').path}/{name}")
-        stream = filesystem.create(location)
-        try:
-            stream.write(self.cells.tobytes())
-        finally:
-            stream.close()
-        spark.sparkContext.addFile(location.toString())
-        return name
-
     @classmethod
     def mapped(cls, name: str) -> "Lexicon":
         """A published lexicon, mapped into memory from this machine's copy."""
@@ -101,3 +89,16 @@ class Lexicon:
         emitted = self._bounds[arcs + 1] - self._bounds[arcs]
         ids = self._outputs[ranges(self._bounds[arcs], emitted)].astype(np.int32)
         return known, as_lists(ids, bounds_of(emitted)[bounds_of(np.diff(bounds)[known])])
+
+
+def publish(lexicon: Lexicon, spark: SparkSession) -> str:
+    """Have Spark copy a lexicon to every executor, later ones too, and return its name there."""
+    name = f"lexicon-{uuid.uuid4().hex}.bin"
+    filesystem, location = hadoop_path(spark, f"{Scratch(spark, 'lexicon').path}/{name}")
+    stream = filesystem.create(location)
+    try:
+        stream.write(lexicon.cells.tobytes())
+    finally:
+        stream.close()
+    spark.sparkContext.addFile(location.toString())
+    return name
