@@ -18,15 +18,17 @@ from stridelake.llm.corpus import texts_of
 from stridelake.llm.lexicon import Lexicon, publish
 from stridelake.llm.vocabulary import Vocabulary
 from stridelake.llm.words import Words
+from stridelake.scratch import Scratch
 
-_PART_BYTES = 1 << 22
+_COUNTED_BYTES = 1 << 23
+_RANKED_PER_KEPT = 30
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """Each ``word`` of the corpus as it is written, with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches, size=2 * _PART_BYTES):
+        for part in in_parts(batches, size=_COUNTED_BYTES):
             words = Words.of(part["text"])
             yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
 
@@ -38,11 +40,14 @@ def compile_lexicon(
     docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000, max_word_bytes: int = 48
 ) -> Lexicon:
     """The lexicon of the most frequent words. Its bounds change the speed, never the ids."""
-    repeated = word_counts(docs).where(
-        (F.col("count") > 1) & (F.octet_length("word") <= max_word_bytes)
-    )
-    frequent = repeated.orderBy(F.desc("count"), "word").limit(max_words)
-    words = frequent.toArrow()["word"].combine_chunks().cast(pa.string())
+    count = F.col("count")
+    eligible = word_counts(docs).where((count > 1) & (F.octet_length("word") <= max_word_bytes))
+    with Scratch(docs.sparkSession, "word-counts") as scratch:
+        eligible = scratch.materialize(eligible)
+        # Only a bounded number of words can have this share of the total, however large that is.
+        least = (eligible.agg(F.sum(count)).first()[0] or 0) / (_RANKED_PER_KEPT * max_words)
+        frequent = eligible.where(count >= least).orderBy(count.desc(), "word").limit(max_words)
+        words = frequent.toArrow()["word"].combine_chunks().cast(pa.string())
     return Lexicon.compile(dict(zip(words.to_pylist(), vocabulary.encode_words(words).to_pylist())))
 
 
@@ -51,7 +56,7 @@ def encode_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Inside a task, turn ``doc_id`` and ``text`` into ``doc_id`` and ``ids``."""
     lexicon = Lexicon.mapped(lexicon_name) if lexicon_name else Lexicon.compile({})
-    for part in in_parts(batches, size=_PART_BYTES):
+    for part in in_parts(batches):
         words = Words.of(part["text"])
         known, stored = lexicon.look_up(words.vocabulary)
         merged = vocabulary.encode_words(words.vocabulary.filter(~known))
