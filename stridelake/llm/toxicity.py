@@ -30,6 +30,7 @@ from stridelake.scratch import Scratch
 
 _STEM_LENGTHS = range(3, 8)
 _RUN_LENGTH = 4
+_PART_BYTES = 1 << 20
 # A rate is a count per so many words, damped for short texts, and levels off at the highest.
 _PER_WORDS, _EXTRA_WORDS, _HIGHEST_RATE = 600, 300, 4
 
@@ -94,11 +95,12 @@ def fit_chain(
         )
         chosen = _telling_terms(examples, names, folds, max_terms).toArrow().sort_by("rank")
         terms = pa.array(sorted(set(chosen["term"].to_pylist())), pa.string())
-        rows = _with_term_numbers(examples, terms).toArrow().sort_by("doc_id")
+        rows = _with_only(examples, terms.to_pylist()).toArrow().sort_by("doc_id")
 
-    numbers, bounds = flat(rows["terms"])
+    numbers = pc.index_in(pc.list_flatten(rows["terms"]), terms).to_numpy()
+    rates, bounds = flat(rows["rates"])
     by_term, cuts = numbers.argsort(kind="stable"), np.bincount(numbers, None, len(terms)).cumsum()
-    entries = row_numbers(bounds), flat(rows["rates"])[0]
+    entries = row_numbers(bounds), rates
     columns = list(zip(*(np.split(values[by_term], cuts)[:-1] for values in entries)))
     fold_of, links = rows["fold"].to_numpy(), []
     for category, name in zip(categories, names):
@@ -125,7 +127,7 @@ def score_chain(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFr
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches):
+        for part in in_parts(batches, size=_PART_BYTES):
             _, numbers, rates, bounds = _terms(part["text"], chain.terms)
             rows, earlier, result = row_numbers(bounds), [], {"doc_id": part["doc_id"]}
             for link in chain.links:
@@ -179,27 +181,18 @@ def _terms(texts: pa.Array, only: pa.StringArray | None = None) -> _Terms:
 
 
 def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in in_parts(batches):
+    for part in in_parts(batches, size=_PART_BYTES):
         names, numbers, rates, bounds = _terms(part["text"])
         lists = {"terms": as_lists(names.take(numbers), bounds), "rates": as_lists(rates, bounds)}
         yield pa.record_batch({"doc_id": part["doc_id"], **lists})
 
 
-def _with_term_numbers(examples: DataFrame, terms: pa.StringArray) -> DataFrame:
-    """Keep only the given terms of each example, by number. That bounds the size of a row."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches, "terms"):
-            numbers = pc.index_in(part["terms"].flatten(), terms)
-            rates, bounds = flat(part["rates"])
-            kept = numbers.is_valid().to_numpy(zero_copy_only=False)
-            for name, values in (("terms", numbers.drop_null()), ("rates", rates[kept])):
-                lists = as_lists(values, bounds_of(kept)[bounds])
-                part = part.drop_columns(name).append_column(name, lists)
-            yield part
-
-    others = examples.drop("terms", "rates").schema.toDDL()
-    return examples.mapInArrow(number, f"{others}, terms array<int>, rates array<float>")
+def _with_only(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """Keep only the given terms of each example, which bounds the size of a row."""
+    kept = F.filter(F.arrays_zip("terms", "rates"), lambda entry: entry.terms.isin(terms))
+    return examples.withColumn("kept", kept).select(
+        *examples.drop("terms", "rates").columns, "kept.terms", "kept.rates"
+    )
 
 
 def _telling_terms(examples: DataFrame, names: list[str], folds: int, limit: int) -> DataFrame:
