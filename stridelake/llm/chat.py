@@ -3,7 +3,8 @@
 A turn is rendered as ``<|start|>role<|message|>text<|end|>``. Prefix sums of the turns' tokens lay
 each conversation along a line, and a fixed grid on that line decides which turns are new in which
 window, so no step walks through a conversation. Each window opens with the system turn, repeats as
-many turns before its own as fit, and puts only its new assistant texts under the loss mask.
+many turns before its own as fit, and puts only its new assistant texts under the loss mask. Windows
+are planned on token counts alone, and the texts join them last.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 _CONTROL = r"(?:\|\w+\|>|/?s>|/?SYS>>|/?INST\])"
 # About what a subword vocabulary makes one token of.
 _TOKEN = r"[\p{L}\p{M}]{1,4}|\S"
-_WINDOW = ["conv_id", "cell", "lone"]
+_IN_ORDER = ChunkedOrder(["conv_id"], ["turn", "role", "text"])
 
 
 def escape(text: Column | str) -> Column:
@@ -56,27 +57,11 @@ def format_windows(
     empty, a null ``turn`` comes last, and ties go by role and text. Repeated rows are separate
     turns, rows without a ``conv_id`` are left out, and other columns are ignored.
     """
-    placed = _placed(_numbered(turns, tokens, chunk_turns), budget, history)
-    extents = placed.groupBy(*_WINDOW).agg(
-        F.min("place").alias(
-            "first_turn"
-        ), F.min("start").alias("opens"), F.max("end").alias("closes")
-    )
-    # A turn can be history for windows up to two cells on, as history is at most one stride.
-    offered = placed.withColumn("cell", F.explode(F.sequence("cell", F.col("cell") + 2)))
-    is_new = F.col("start") >= F.col("opens")
-    fits = F.col("start") >= F.greatest(
-        F.col("opens") - F.col("reserve"), F.col("closes") - F.col("room")
-    )
-    members = (
-        offered.drop("lone")
-        .join(extents, ["conv_id", "cell"])
-        .where((F.col("end") <= F.col("closes")) & (is_new | fits) & ~F.col("is_system"))
-    )
-    openers = placed.where("is_system").join(extents.select("conv_id", "first_turn"), "conv_id")
-    columns = "conv_id", "first_turn", F.struct("place", "role", "text", "tokens").alias("turn")
-    grouped = members.select(*columns).union(openers.select(*columns)).groupBy(*columns[:2])
-    return _rendered(grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns")), budget)
+    numbered = _numbered(turns, tokens, chunk_turns)
+    members = _members(_placed(numbered.drop("role", "text"), budget, history))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text", "tokens")))
+    filled = members.join(numbered, ["conv_id", "place"]).groupBy("conv_id", "first_turn")
+    return _rendered(filled.agg(in_order.alias("turns")), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -96,7 +81,7 @@ def read_windows(windows: DataFrame) -> DataFrame:
 
 
 def _numbered(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> DataFrame:
-    """Escaped turns with their ``place``, the tokens ``before`` them and the ``system`` turn's.
+    """Escaped turns with their ``place``, their ``tokens`` and the tokens ``before`` them.
 
     Sums run in chunks of turn numbers, so a very long conversation is spread over many tasks.
     """
@@ -111,13 +96,10 @@ def _numbered(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> Data
         text_or_empty(),
         (F.greatest(counted, F.lit(0)) + framing).cast("long").alias("tokens"),
     )
-    order = ChunkedOrder(["conv_id"], ["turn", "role", "text"])
-    rows = order.scan(rows, place=sum_before(F.lit(1).cast("long")), before=sum_before(rows.tokens))
+    sums = {"place": sum_before(F.lit(1).cast("long")), "before": sum_before(F.col("tokens"))}
     is_system = (F.col("place") == 0) & (F.col("role") == "system")
-    rows = materialize(
-        rows.withColumns({"is_system": is_system, "role": escape("role"), "text": escape("text")})
-    )
-    return order.with_totals(rows, system=(F.max, F.col("tokens") * F.col("is_system").cast("int")))
+    finished = {"is_system": is_system, "role": escape("role"), "text": escape("text")}
+    return materialize(_IN_ORDER.scan(rows, **sums).withColumns(finished))
 
 
 def _placed(numbered: DataFrame, budget: int, history: int) -> DataFrame:
@@ -135,7 +117,8 @@ def _placed(numbered: DataFrame, budget: int, history: int) -> DataFrame:
     lone = (start < cell * stride) & ~F.col("is_system")
     # A first turn that is too long stays with the system turn, which would else be left alone.
     leads = lone & (start == 0)
-    return numbered.withColumns(
+    system = F.max, F.when(F.col("is_system"), F.col("tokens")).otherwise(0)
+    return _IN_ORDER.with_totals(numbered, system=system).withColumns(
         {
             "room": room,
             "reserve": reserve,
@@ -147,6 +130,30 @@ def _placed(numbered: DataFrame, budget: int, history: int) -> DataFrame:
     )
 
 
+def _members(placed: DataFrame) -> DataFrame:
+    """The ``place`` of every turn in each window, which ``conv_id`` and ``first_turn`` name."""
+    windows = materialize(
+        placed.groupBy("conv_id", "cell", "lone", "system").agg(
+            F.min("place").alias("first_turn"),
+            F.min("start").alias("opens"),
+            F.max("end").alias("closes"),
+        )
+    )
+    is_new = F.col("start") >= F.col("opens")
+    fits = F.col("start") >= F.greatest(
+        F.col("opens") - F.col("reserve"), F.col("closes") - F.col("room")
+    )
+    # A turn can be history for windows up to two cells on, as history is at most one stride.
+    spoken = (
+        placed.where(~F.col("is_system"))
+        .withColumn("cell", F.explode(F.sequence("cell", F.col("cell") + 2)))
+        .join(windows, ["conv_id", "cell"])
+        .where((F.col("end") <= F.col("closes")) & (is_new | fits))
+    )
+    retained = windows.where(F.col("system") > 0).select("conv_id", "first_turn", F.lit(0))
+    return spoken.select("conv_id", "first_turn", "place").union(retained)
+
+
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
     def advance(state: Column, turn: Column) -> Column:
         start = state.chars + len(START + MESSAGE) + F.length(turn.role)
