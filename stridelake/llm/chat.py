@@ -3,16 +3,17 @@
 A turn is rendered as ``<|start|>role<|message|>text<|end|>``. Prefix sums of the turns' tokens lay
 each conversation along a line, and a fixed grid on that line decides which turns are new in which
 window, so no step walks through a conversation. Each window opens with the system turn, repeats as
-many turns before its own as fit, and puts only its new assistant texts under the loss mask. Windows
-are planned on token counts alone, and the texts join them last.
+many turns before its own as fit, and puts only its new assistant texts under the loss mask.
+
+Texts are shuffled once, into chunks of turn numbers, so a very long conversation is spread over
+many tasks. Only a conversation of several chunks is shuffled again, by window.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.corpus import text_or_empty
-from stridelake.operators.ordered import ChunkedOrder, sum_before
-from stridelake.scratch import materialize
+from stridelake.operators.ordered import ChunkedOrder
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
@@ -49,19 +50,17 @@ def format_windows(
 
     A row has ``conv_id``; ``first_turn``, the place from 0 of its first new turn; ``text``;
     ``loss_spans``, each a ``start`` from 0 and a ``length`` in code points; ``n_repeated``, how
-    many of its turns are context only; ``n_tokens``; and ``over_budget``. Up to ``history`` tokens
-    are repeated. ``tokens`` counts a turn's text, by default through :func:`estimated_tokens`.
+    many of its turns are context only; ``n_tokens``; ``over_budget``; and ``is_last``, whether it
+    ends its conversation. Up to ``history`` tokens are repeated. ``tokens`` counts a turn's text,
+    by default through :func:`estimated_tokens`. ``chunk_turns`` changes only the plan.
 
     No turn is cut: one that does not fit beside the system turn gets a window of its own, marked
     ``over_budget``. The system turn is the first turn, if it has that role. A null role or text is
     empty, a null ``turn`` comes last, and ties go by role and text. Repeated rows are separate
     turns, rows without a ``conv_id`` are left out, and other columns are ignored.
     """
-    numbered = _numbered(turns, tokens, chunk_turns)
-    members = _members(_placed(numbered.drop("role", "text"), budget, history))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "role", "text", "tokens")))
-    filled = members.join(numbered, ["conv_id", "place"]).groupBy("conv_id", "first_turn")
-    return _rendered(filled.agg(in_order.alias("turns")), budget)
+    placed = _placed(_numbered(_counted(turns, tokens, chunk_turns)), budget, history)
+    return _rendered(_windows(_cells(placed)), budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -80,15 +79,12 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(new, parse), "targets": targets})
 
 
-def _numbered(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> DataFrame:
-    """Escaped turns with their ``place``, their ``tokens`` and the tokens ``before`` them.
-
-    Sums run in chunks of turn numbers, so a very long conversation is spread over many tasks.
-    """
+def _counted(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> DataFrame:
+    """Turns without nulls, each with its ``chunk`` and its ``tokens``, markers included."""
     counted = estimated_tokens(escape(text_or_empty())) if tokens is None else tokens
     framing = estimated_tokens(text_or_empty("role")) + len((START, MESSAGE, END))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
+    return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         turn.alias("turn"),
         F.floor(turn / chunk_turns).alias("chunk"),
@@ -96,62 +92,119 @@ def _numbered(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> Data
         text_or_empty(),
         (F.greatest(counted, F.lit(0)) + framing).cast("long").alias("tokens"),
     )
-    sums = {"place": sum_before(F.lit(1).cast("long")), "before": sum_before(F.col("tokens"))}
-    is_system = (F.col("place") == 0) & (F.col("role") == "system")
-    finished = {"is_system": is_system, "role": escape("role"), "text": escape("text")}
-    return materialize(_IN_ORDER.scan(rows, **sums).withColumns(finished))
+
+
+def _surroundings(counted: DataFrame) -> DataFrame:
+    """What each chunk needs of its conversation: what comes before, its length, its ``system``."""
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
+    chunks = (
+        counted.withColumn("opening", F.struct("turn", "role", system_text, "tokens"))
+        .groupBy("conv_id", "chunk")
+        .agg(
+            F.count("*").alias("turns"),
+            F.sum("tokens").alias("tokens"),
+            F.min("opening").alias("opening"),
+        )
+    )
+    earlier = _IN_ORDER.earlier_chunks()
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, n_turns = F.first("opening").over(whole), F.sum("turns").over(whole)
+    return chunks.select(
+        "conv_id",
+        "chunk",
+        F.zeroifnull(F.sum("turns").over(earlier)).alias("turns_before"),
+        F.zeroifnull(F.sum("tokens").over(earlier)).alias("tokens_before"),
+        n_turns.alias("n_turns"),
+        (n_turns > F.col("turns")).alias("is_split"),
+        F.when(first.role == "system", first).alias("system"),
+    )
+
+
+def _numbered(counted: DataFrame) -> DataFrame:
+    """Add each turn's ``place``, the tokens ``before`` it and its chunk's surroundings."""
+    so_far = _IN_ORDER.within_chunk().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_chunk = counted.withColumns(
+        {
+            "place": F.count("*").over(so_far) - 1,
+            "before": F.sum("tokens").over(so_far) - F.col("tokens"),
+        }
+    )
+    return in_chunk.join(_surroundings(counted), ["conv_id", "chunk"]).withColumns(
+        {
+            "place": F.col("turns_before") + F.col("place"),
+            "before": F.col("tokens_before") + F.col("before"),
+        }
+    )
 
 
 def _placed(numbered: DataFrame, budget: int, history: int) -> DataFrame:
-    """Add each turn's ``start`` and ``end`` after the system turn, and the window it is new in.
+    """Add each turn's ``start`` and ``end`` after the system turn, and its ``home`` cell.
 
     Cell c may use the ``room`` from c strides on, and owns the turns that end in the part of it
-    that no earlier cell reaches. A turn that starts before its cell's room is ``lone``.
+    that no earlier cell reaches. A turn that starts before its cell's room is ``lone``. A short
+    turn may be repeated up to the cell ``reach``.
     """
-    room = F.greatest(budget - F.col("system"), F.lit(1))
+    system = F.zeroifnull("system.tokens")
+    room = F.greatest(budget - system, F.lit(1))
     reserve = F.least(F.lit(history), F.floor(room / 2))
     stride = room - reserve
-    start = F.col("before") - F.col("system")
+    start = F.col("before") - system
     end = start + F.col("tokens")
-    cell = F.greatest(F.ceil((end - room) / stride), F.lit(0))
-    lone = (start < cell * stride) & ~F.col("is_system")
     # A first turn that is too long stays with the system turn, which would else be left alone.
-    leads = lone & (start == 0)
-    system = F.max, F.when(F.col("is_system"), F.col("tokens")).otherwise(0)
-    return _IN_ORDER.with_totals(numbered, system=system).withColumns(
+    home = F.when(start > 0, F.greatest(F.ceil((end - room) / stride), F.lit(0))).otherwise(0)
+    return numbered.withColumns(
         {
             "room": room,
             "reserve": reserve,
             "start": start,
             "end": end,
-            "cell": F.when(leads, 0).otherwise(cell),
-            "lone": lone & ~leads,
+            "home": home,
+            "lone": (start > 0) & (start < home * stride),
+            "reach": F.greatest(home, F.when(F.col("tokens") <= reserve, F.ceil(start / stride))),
         }
     )
 
 
-def _members(placed: DataFrame) -> DataFrame:
-    """The ``place`` of every turn in each window, which ``conv_id`` and ``first_turn`` name."""
-    windows = materialize(
-        placed.groupBy("conv_id", "cell", "lone", "system").agg(
-            F.min("place").alias("first_turn"),
-            F.min("start").alias("opens"),
-            F.max("end").alias("closes"),
-        )
+def _cells(placed: DataFrame) -> DataFrame:
+    """The ``turns`` that each cell owns or may repeat, in order. ``lone`` is null for the latter."""
+    lone = F.when(F.col("cell") == F.col("home"), F.col("lone")).alias("lone")
+    offered = placed.withColumn("cell", F.explode(F.sequence("home", "reach"))).withColumns(
+        {
+            "turn": F.struct("place", "role", "text", "tokens", "start", "end", lone),
+            "system": F.when(F.col("cell") > 0, F.col("system")),
+        }
     )
-    is_new = F.col("start") >= F.col("opens")
-    fits = F.col("start") >= F.greatest(
-        F.col("opens") - F.col("reserve"), F.col("closes") - F.col("room")
+    keys = "conv_id", "cell", "room", "reserve", "n_turns"
+    held = F.sort_array(F.collect_list("turn")).alias("turns"), F.first("system").alias("system")
+    # With the chunk among the keys, the rows are already where they belong.
+    in_place = offered.where(~F.col("is_split")).groupBy(*keys, "chunk").agg(*held).drop("chunk")
+    return in_place.union(offered.where("is_split").groupBy(*keys).agg(*held))
+
+
+def _windows(cells: DataFrame) -> DataFrame:
+    """One window for a cell's lone turn and one for its others, each with its escaped ``turns``."""
+
+    def escaped(turn: Column, place: Column) -> Column:
+        texts = (escape(turn[name]).alias(name) for name in ("role", "text"))
+        return F.struct(place.alias("place"), *texts, turn.tokens.alias("tokens"))
+
+    kinds = cells.withColumn("lone", F.explode(F.array_distinct(F.array_compact("turns.lone"))))
+    owned = kinds.withColumn("new", F.filter("turns", lambda turn: turn.lone == F.col("lone")))
+    first, last = F.get("new", 0), F.element_at("new", -1)
+    fitting = F.greatest(first.start - F.col("reserve"), last.end - F.col("room"))
+    spoken = F.filter(
+        "turns", lambda turn: turn.start.between(F.least(first.start, fitting), last.start)
     )
-    # A turn can be history for windows up to two cells on, as history is at most one stride.
-    spoken = (
-        placed.where(~F.col("is_system"))
-        .withColumn("cell", F.explode(F.sequence("cell", F.col("cell") + 2)))
-        .join(windows, ["conv_id", "cell"])
-        .where((F.col("end") <= F.col("closes")) & (is_new | fits))
+    turns = F.concat(
+        F.transform(F.array_compact(F.array("system")), lambda turn: escaped(turn, F.lit(0))),
+        F.transform(spoken, lambda turn: escaped(turn, turn.place)),
+    )
+    return owned.select(
+        "conv_id",
+        first.place.alias("first_turn"),
+        turns.alias("turns"),
+        (last.place + 1 == F.col("n_turns")).alias("is_last"),
     )
-    retained = windows.where(F.col("system") > 0).select("conv_id", "first_turn", F.lit(0))
-    return spoken.select("conv_id", "first_turn", "place").union(retained)
 
 
 def _rendered(windows: DataFrame, budget: int) -> DataFrame:
@@ -176,4 +229,5 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
         F.size(F.filter("turns.place", lambda at: at < F.col("first_turn"))).alias("n_repeated"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget).alias("over_budget"),
+        "is_last",
     )

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.llm import chat
+from stridelake.session import session_defaults
 from tests.builders import frame
+from tests.event_log import logged_tasks
 
 TURNS = "conv_id long, turn long, role string, text string, tokens int, start string"
 HOSTILE = [*"<>|\\[]/s \n😀", chat.START, chat.MESSAGE, chat.END, "</s>", "[INST]", "<\\|end|>"]
@@ -50,6 +52,7 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark, many_tasks
         assert [target for window in windows for target in window.targets] == answers
         costs = [size + 3 + -(-len(role) // 4) for role, _, size in talk]
         assert len(windows) == 1 or sum(costs) > budget
+        assert [window for window in windows if window.is_last] == windows[-1:]
         for window in windows:
             assert window.text.startswith(f"{chat.START}system") == has_system
             first, context = window.first_turn, max(window.n_repeated - has_system, 0)
@@ -59,6 +62,17 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark, many_tasks
             assert sum(costs[first - context : first]) <= history
             repeated += context
     assert repeated
+    assert found == by_conversation(chat.format_windows(turns, budget, history, F.col("tokens")))
+
+
+def test_texts_are_shuffled_once(spark, many_tasks, tmp_path):
+    chance, path = random.Random(3), str(tmp_path / "turns")
+    rows = [(at // 5, at % 5, "user", chance.randbytes(2000).hex()) for at in range(500)]
+    frame(spark, TURNS, rows).write.parquet(path)
+    no_broadcast = session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcast, logged_tasks(spark, tmp_path) as tasks:
+        chat.format_windows(spark.read.parquet(path)).write.format("noop").mode("append").save()
+    assert sum(task.shuffled_bytes for task in tasks) < 1.2 * sum(len(row[3]) for row in rows)
 
 
 def test_odd_rows(spark):
