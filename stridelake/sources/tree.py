@@ -16,8 +16,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.filesystem import exists, qualified
@@ -78,19 +77,24 @@ def read_tree(
     if modified_since_ns is not None:
         before = datetime.fromtimestamp(modified_since_ns // 10**9 - 1, UTC)
         options |= {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
-    shared, own = (
-        _scan(spark, root, [f"{owner}bronze/{category}"], recursiveFileLookup="true", **options)
-        for owner in ("accounts/*/", "")
-    )
-    return _completed(shared.union(own), listing, root, category)
+    owner = F.when(F.col("path").startswith("accounts/"), "accounts/*/").otherwise("")
+    owners, omits = listing.agg(F.collect_set(owner), F.bool_or(_is_omitted())).first()
+    folders = [f"{owner}bronze/{category}" for owner in owners]
+    files = _scan(spark, root, folders, recursiveFileLookup="true", **options)
+    return _described(_with_omitted(files, listing, root) if omits else files, category)
 
 
 def read_paths(
     spark: SparkSession, root: str, category: str, listed: Sequence[tuple[str, int, int]]
 ) -> DataFrame:
-    """Like :func:`read_tree`, for just the files that :func:`list_paths` found."""
+    """Like :func:`read_tree`, for just the files that :func:`list_paths` found.
+
+    A file that has gone since is an error, so that a job stops rather than take it for empty.
+    """
     files = _scan(spark, root, [_literal(path) for path, _, _ in listed])
-    return _completed(files, report_frame(spark, listed, LISTING), root, category)
+    if any(size == 0 or re.search(_HIDDEN, path) for path, size, _ in listed):
+        files = _with_omitted(files, report_frame(spark, listed, LISTING), root)
+    return _described(files, category)
 
 
 def write_tree(files: DataFrame, root: str) -> int:
@@ -120,24 +124,25 @@ def _scan(spark: SparkSession, root: str, patterns: Sequence[str], **options: st
     reader = spark.read.format("binaryFile").options(**options)
     # By default Spark would start a task for each folder or file that it is given.
     in_batches = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_tasks(spark))}
-    try:
-        with session_defaults(spark, in_batches):
-            files = reader.load([f"{_literal(base)}/{pattern}" for pattern in patterns])
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return empty_frame(spark, _CONTENTS)
-    return files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "content")
+    with session_defaults(spark, in_batches):
+        files = reader.load([f"{_literal(base)}/{pattern}" for pattern in patterns])
+    files = files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "content")
+    return files.where(~F.col("path").rlike(_HIDDEN))
+
+
+def _is_omitted() -> Column:
+    return F.col("path").rlike(_HIDDEN) | (F.col("size") == 0)
+
+
+def _with_omitted(files: DataFrame, listing: DataFrame, root: str) -> DataFrame:
+    """Add the listed files that Spark's source omits."""
+    reader = partial(_read, qualified(listing.sparkSession, root))
+    return files.union(listing.where(_is_omitted()).mapInArrow(reader, _CONTENTS))
 
 
-def _completed(files: DataFrame, listing: DataFrame, root: str, category: str) -> DataFrame:
-    """Add the listed files that Spark's source omits, and the columns that a path implies."""
+def _described(files: DataFrame, category: str) -> DataFrame:
+    """Add the columns that a path implies."""
     path = F.col("path")
-    files = files.where(~path.rlike(_HIDDEN))
-    omitted = listing.where(path.rlike(_HIDDEN) | (F.col("size") == 0))
-    if not omitted.isEmpty():
-        reader = partial(_read, qualified(listing.sparkSession, root))
-        files = files.union(omitted.mapInArrow(reader, _CONTENTS))
     return files.select(
         path,
         account_from_path(path).alias("account_id"),

@@ -4,12 +4,13 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stridelake.schemas import DATE, INT, LONG, struct_of
 from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import DayTable, MonthTable
-from stridelake.sources.tree import list_tree, read_tree, write_tree
+from stridelake.sources.tree import list_paths, list_tree, read_paths, read_tree, write_tree
 from tests.builders import data_files, frame, local_path
 from tests.compare import assert_rows
 
@@ -71,6 +72,17 @@ def test_day_tables_read_only_the_days_asked_for(spark, tmp_path):
     assert table.read([]).isEmpty()
 
 
+def test_a_file_that_goes_after_its_listing_does_not_hide_the_others(spark, tmp_path):
+    root, paths = str(tmp_path), [f"bronze/fit/year=2025/month=01/day=05/{n}.zip" for n in (1, 2)]
+    write_tree(frame(spark, "path string, content binary", [(path, b"x") for path in paths]), root)
+    listed = list_paths(spark, root, paths)
+    (tmp_path / paths[0]).unlink()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_paths(spark, root, "fit", listed)
+    again = read_paths(spark, root, "fit", list_paths(spark, root, paths))
+    assert_rows(again.select("path"), [(paths[1],)])
+
+
 def test_a_tree_round_trips_empty_and_oddly_named_files(spark, tmp_path):
     folder = "bronze/fit/year=2025/month=01/day=05"
     files = [
