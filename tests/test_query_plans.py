@@ -80,6 +80,16 @@ def test_the_pairs_of_identical_routes_are_made_by_many_tasks(spark, tmp_path):
     assert_spread(spark, tmp_path, SetIndex.build(members, Fraction(4, 5)).pairs(), 3000)
 
 
+def test_a_crowd_of_routes_becomes_one_family_without_being_paired(spark, tmp_path):
+    # All routes share nine cells. A third are identical, and the others each stray once.
+    cells = F.array_append(F.sequence(F.lit(1), F.lit(9)).cast("array<long>"), F.col("stray"))
+    routes = spark.range(3000).withColumn("stray", F.greatest("id", F.lit(1000)))
+    with logged_tasks(spark, tmp_path) as tasks:
+        index = SetIndex.build(routes.withColumn("item", F.explode(cells)), Fraction(4, 5))
+        assert rows_of(index.groups(), "group_id", "group_size") == [(0, 3000)] * 3000
+    assert max(task.most_rows for task in tasks) <= 20 * 3000
+
+
 def test_the_pairs_of_a_mass_start_are_made_by_many_tasks(spark, tmp_path):
     start = dict(start_time_utc=NOON, start_lat=48.0, start_lon=11.0)
     rows = [dict(activity_id=at, account_id=at, **start) for at in range(3000)]
