@@ -83,6 +83,15 @@ def test_a_file_that_goes_after_its_listing_does_not_hide_the_others(spark, tmp_
     assert_rows(again.select("path"), [(paths[1],)])
 
 
+@pytest.mark.parametrize("names", [["1 [a]{b}*?%20.zip", "_2.zip", "3.zip"], [".4 [a].zip"]])
+def test_oddly_named_files_can_be_opened_by_name(spark, tmp_path, names):
+    root, paths = str(tmp_path), [f"bronze/fit/year=2025/month=01/day=05/{name}" for name in names]
+    files = list(zip(paths, [b"one", b"two", b""]))
+    write_tree(frame(spark, "path string, content binary", files), root)
+    found = read_paths(spark, root, "fit", list_paths(spark, root, paths))
+    assert_rows(found.select("path", "content"), files)
+
+
 def test_a_tree_round_trips_empty_and_oddly_named_files(spark, tmp_path):
     folder = "bronze/fit/year=2025/month=01/day=05"
     files = [
