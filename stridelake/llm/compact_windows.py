@@ -134,21 +134,13 @@ def verified(aligned: DataFrame, width: int, min_words: int, min_percent: int) -
     stretches is trimmed to its first and last shingle that the source has too, and is a passage if
     ``min_words`` remain. Its ``similarity`` is that of its best stretch.
     """
-    span = min_words - width + 1
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, "words", size=1 << 16):
             own, bounds = shingle_hashes(*flat(part["words"]), width)
             other, _ = shingle_hashes(*flat(part["source_words"]), width)
-            rows = row_numbers(bounds)
-            tag = rows.view(np.uint64)
-            common, union, matched = _compare_stretches(own ^ tag, other ^ tag, span)
-            similar = _is_start(bounds, span) & (100 * common >= min_percent * union)
-            edges = np.flatnonzero(np.diff(similar, prepend=False, append=False))
-            best = np.maximum.reduceat(np.append(common / union, 0), edges)[::2]
-            start = matched[np.searchsorted(matched, edges[::2])]
-            end = matched[np.searchsorted(matched, edges[1::2] - 1 + span) - 1] + width
-            row = rows[start]
+            start, end, best = similar_runs(own, other, bounds, width, min_words, min_percent)
+            row = row_numbers(bounds)[start]
             origin = part["first"].to_numpy()[row] - bounds[row]
             found = {
                 "doc_id": part["doc_id"].take(row),
@@ -158,11 +150,75 @@ def verified(aligned: DataFrame, width: int, min_words: int, min_percent: int) -
                 "source_start_word": start + origin + part["shift"].to_numpy()[row],
                 "similarity": best,
             }
-            yield pa.record_batch(found).filter(end - start >= min_words)
+            yield pa.record_batch(found)
 
     return aligned.mapInArrow(verify, PASSAGES)
 
 
+def similar_runs(
+    own: np.ndarray,
+    other: np.ndarray,
+    bounds: np.ndarray,
+    width: int,
+    min_words: int,
+    min_percent: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and similarity of the passages in rows of facing shingles, by flat place."""
+    span, tag = min_words - width + 1, row_numbers(bounds).view(np.uint64)
+    common, union, matched = _compare_stretches(own ^ tag, other ^ tag, span)
+    similar = _is_start(bounds, span) & (100 * common >= min_percent * union)
+    edges, first, last = _trimmed_runs(similar, matched, span)
+    best = np.maximum.reduceat(np.append(common / union, 0), edges)[::2]
+    long = last - first + 1 >= span
+    return first[long], last[long] + width, best[long]
+
+
+def within_reach(
+    shingles: np.ndarray,
+    seen: np.ndarray,
+    bounds: np.ndarray,
+    span: int,
+    min_percent: int,
+    smallest: np.ndarray | int = 0,
+) -> np.ndarray:
+    """Which places would lie in a passage if one source had all the ``seen`` shingles.
+
+    No real source can do better, so the rest need not be compared with any. A stretch of a source
+    has at least ``smallest`` distinct shingles.
+    """
+    size = distinct_shingles(shingles, np.ones_like(seen), bounds, span)
+    common = distinct_shingles(shingles, seen, bounds, span)
+    union = size + np.maximum(smallest - common, 0)
+    hopeful = (common > 0) & (100 * common >= min_percent * union)
+    _, first, last = _trimmed_runs(hopeful, np.flatnonzero(seen), span)
+    long = last - first + 1 >= span
+    return inside(first[long], last[long] + 1, len(seen))
+
+
+def distinct_shingles(
+    shingles: np.ndarray, counted: np.ndarray, bounds: np.ndarray, span: int
+) -> np.ndarray:
+    """How many distinct ``counted`` shingles the stretch at each place has; 0 if none starts."""
+    places = np.flatnonzero(counted)
+    places = places[shingles[places].argsort(kind="stable")]
+    return _distinct(shingles[places], places, len(shingles), span) * _is_start(bounds, span)
+
+
+def inside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of so many places lie in one of the ranges, whose ends are excluded."""
+    opening, closing = (np.bincount(at, minlength=length + 1) for at in (starts, ends))
+    return np.cumsum(opening - closing)[:-1] > 0
+
+
+def _trimmed_runs(
+    stretches: np.ndarray, matched: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The edges of the runs of marked stretches, and each run's first and last matched place."""
+    edges = np.flatnonzero(np.diff(stretches, prepend=False, append=False))
+    first = matched[np.searchsorted(matched, edges[::2])]
+    return edges, first, matched[np.searchsorted(matched, edges[1::2] - 1 + span) - 1]
+
+
 def _is_start(bounds: np.ndarray, span: int) -> np.ndarray:
     return np.arange(bounds[-1]) + span <= np.repeat(bounds[1:], np.diff(bounds))
 
@@ -181,6 +237,14 @@ def _reaches_depth(
     return deep_before[closing] > deep_before[opening]
 
 
+def _distinct(values: np.ndarray, places: np.ndarray, length: int, span: int) -> np.ndarray:
+    """The number of distinct values in each stretch, given them sorted by value and place."""
+    # An occurrence counts for the stretches that hold it but not the one before it.
+    after_previous = np.append(0, np.where(np.diff(values) == 0, places[:-1] + 1, 0))
+    enters = np.bincount(np.maximum(places - span + 1, after_previous), minlength=length + 1)
+    return np.cumsum(enters - np.bincount(places + 1, minlength=length + 1))[:-1]
+
+
 def _compare_stretches(
     own: np.ndarray, other: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,15 +252,8 @@ def _compare_stretches(
     both = np.column_stack([own, other]).ravel()
     order = both.argsort(kind="stable")
     values, places, is_own = both[order], order >> 1, order & 1 == 0
-
-    def distinct(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-        # An occurrence counts for the stretches that hold it but not the one before it.
-        after_previous = np.append(0, np.where(np.diff(values) == 0, places[:-1] + 1, 0))
-        enters = np.bincount(np.maximum(places - span + 1, after_previous), minlength=len(own) + 1)
-        return np.cumsum(enters - np.bincount(places + 1, minlength=len(own) + 1))[:-1]
-
-    union = distinct(values, places)
-    apart = sum(distinct(values[side], places[side]) for side in (is_own, ~is_own))
+    union = _distinct(values, places, len(own), span)
+    apart = sum(_distinct(values[side], places[side], len(own), span) for side in (is_own, ~is_own))
     meet = (np.diff(values) == 0) & np.diff(is_own) & (np.diff(places) < span)
     matched = places[is_own & (np.append(meet, False) | np.append(False, meet))]
     return apart - union, union, np.sort(matched)

@@ -11,6 +11,11 @@ subsequences into a few *compact windows* with one min-hash each; see Peng, Wang
 4. The first holder of a min-hash may lack the rest of a passage. Where every function points to an
    earlier document and yet nothing was verified, all holders of that min-hash are compared by the
    hashes of their word runs. No exact repeat is therefore missed.
+5. The first holder may also be too heavily edited where a later one is not. Text that is still in
+   no passage, though enough functions point to earlier documents, is verified against all earlier
+   holders of its min-hashes until one matches. Holders with the same words count once, text with
+   too few repeated shingles to match anything is left out, and common min-hashes are cut into
+   tiles. No holder is left out for their number.
 """
 
 import re
@@ -21,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stridelake.llm import compact_windows
+from stridelake.llm import compact_windows, excerpts
 from stridelake.llm.arrays import in_parts
 from stridelake.llm.corpus import id_list, one_row_per_id, texts_of, without_ids
 from stridelake.scratch import Scratch, materialize
@@ -35,6 +40,9 @@ class PassageSearch:
 
     With the defaults, two runs exactly at that similarity agree in ``min_votes`` of the
     ``functions`` 99.5 times in 100, and a longer passage has many such chances.
+
+    A tile faces about ``tile_words`` of text with as many of its possible sources. That number may
+    change which of several sources is named, but no source is passed over because of it.
     """
 
     min_words: int = 50
@@ -42,6 +50,7 @@ class PassageSearch:
     min_percent: int = 75
     functions: int = 6
     min_votes: int = 2
+    tile_words: int = 1 << 16
 
     def __post_init__(self) -> None:
         if self.min_words <= self.shingle_words:
@@ -58,11 +67,17 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """
     texts = texts_of(docs)
     with Scratch(docs.sparkSession, "passages") as scratch:
-        shared = _shared_windows(texts, search, scratch)
-        near = scratch.materialize(_near_repeats(texts, shared, search, scratch))
-        runs = _word_runs(texts, _in_doubt(shared, near, search, scratch), near, search)
-        exact = _exact_repeats(scratch.materialize(runs), search, scratch)
-        return materialize(_maximal(near.unionByName(exact), search.min_words))
+        with Scratch(docs.sparkSession, "windows") as early:
+            shared = _shared_windows(texts, search, early)
+            near = scratch.materialize(_near_repeats(texts, shared, search, early))
+            unsure = early.materialize(_in_doubt(shared, near, search.functions, 1, search, early))
+            runs = early.materialize(_word_runs(texts, unsure, near, search))
+            found = near.unionByName(scratch.materialize(_exact_repeats(runs, search, early)))
+            windows = scratch.materialize(
+                _in_doubt(shared, found, search.min_votes, search.functions, search, early)
+            )
+        further = _further_repeats(texts, windows, found, search, scratch)
+        return materialize(_maximal(found.unionByName(further), search.min_words))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -83,7 +98,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _shared_windows(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
     """Windows whose min-hash an earlier document has, with that source and the ``shift`` to it.
 
-    Those of function 0 keep their ``key``, and include the sources' own windows.
+    The sources' own windows are included.
     """
     # Computed twice, which costs less than storing them.
     windows = compact_windows.compact_windows(
@@ -99,13 +114,12 @@ def _shared_windows(texts: DataFrame, search: PassageSearch, scratch: Scratch) -
         .where(F.col("source_doc_id") < F.col("last_doc_id"))
         .drop("last_doc_id")
     )
-    keyed = F.col("function") == 0
     return scratch.materialize(
-        windows.join(sources, "key")
-        .where(keyed | (F.col("doc_id") != F.col("source_doc_id")))
-        .select(
-            F.when(keyed, F.col("key")).alias("key"),
+        windows.join(sources, "key").select(
+            "function",
+            "key",
             "doc_id",
+            "anchor",
             "first",
             "last",
             "source_doc_id",
@@ -146,16 +160,24 @@ def _near_repeats(
 
 
 def _in_doubt(
-    shared: DataFrame, near: DataFrame, search: PassageSearch, scratch: Scratch
+    shared: DataFrame,
+    found: DataFrame,
+    depth: int,
+    functions: int,
+    search: PassageSearch,
+    scratch: Scratch,
 ) -> DataFrame:
-    """All windows with the key of one that might still hide an exact repeat."""
-    votes = _borrowed(shared).select("doc_id", "first", "last", F.lit(1).alias("weight"), "key")
-    settled = near.select(
-        "doc_id", "start_word", F.col("end_word") - search.min_words, F.lit(-1), F.lit(None)
-    )
-    keys = compact_windows.keys_at_depth(votes.union(settled), search.functions)
+    """All windows with the key of one, of the first ``functions``, that might still hide a repeat.
+
+    Such a window has a stretch in no passage at which ``depth`` functions point to earlier texts.
+    """
+    key = F.when(F.col("function") < functions, F.col("key")).alias("key")
+    votes = _borrowed(shared).select("doc_id", "first", "last", F.lit(1).alias("weight"), key)
+    last, veto = F.col("end_word") - search.min_words, F.lit(-search.functions)
+    settled = found.select("doc_id", "start_word", last, veto, F.lit(None))
+    keys = compact_windows.keys_at_depth(votes.union(settled), depth)
     doubtful = shared.join(scratch.materialize(keys.distinct()), "key", "left_semi")
-    return scratch.materialize(doubtful.select("key", "doc_id", "first", "last"))
+    return doubtful.select("key", "doc_id", "anchor", "first", "last")
 
 
 def _word_runs(
@@ -209,6 +231,111 @@ def _exact_repeats(runs: DataFrame, search: PassageSearch, scratch: Scratch) ->
     )
 
 
+def _further_repeats(
+    texts: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """Near repeats, of any earlier holder of a min-hash, that add to the passages ``found``."""
+    rule = search.shingle_words, search.min_words, search.min_percent
+    span = search.min_words - search.shingle_words + 1
+    regions = _regions(texts, windows, search, scratch)
+    marked = _with_history(regions, found, search, scratch)
+    wanted = scratch.materialize(excerpts.wanted_places(marked, *rule))
+
+    held = F.filter("wanted", lambda at: at.between(F.col("first"), F.col("last") + span - 1))
+    asking = scratch.materialize(
+        windows.join(wanted, "doc_id")
+        .withColumn("wanted", held)
+        .where(F.size("wanted") > 0)
+    )
+    holding = (
+        windows.join(asking.groupBy("key").agg(F.max("doc_id").alias("last_asker")), "key")
+        .where(F.col("doc_id") < F.col("last_asker"))
+        .select(*windows.columns, F.array().cast("array<int>").alias("wanted"))
+    )
+    origin = F.col("origin")
+    in_region = (F.col("first") >= origin) & (
+        F.col("last") + search.min_words <= origin + F.size("words")
+    )
+    cut = _excerpts(asking.unionByName(holding).join(regions, "doc_id").where(in_region), search)
+    # Sources with the same words count once, while each excerpt that wants a source stays.
+    position = F.struct("doc_id", "origin", "anchor")
+    distinct = (
+        cut.groupBy("key", "words", "wanted", F.when(F.size("wanted") > 0, position).alias("asker"))
+        .agg(F.min(position).alias("position"))
+        .drop("asker")
+    )
+    return excerpts.passages_in_tiles(_tiles(scratch.materialize(distinct), search, scratch), *rule)
+
+
+def _excerpts(intervals: DataFrame, search: PassageSearch) -> DataFrame:
+    """Narrow ``words`` and their ``origin`` to an interval of stretches and its margins."""
+    margin = excerpts.margin(search.min_words - search.shingle_words + 1, search.min_percent)
+    start = F.greatest(F.col("first") - margin, "origin")
+    length = F.col("last") + search.min_words + margin - start
+    words = F.slice("words", start - F.col("origin") + 1, length)
+    return intervals.withColumns({"words": words, "origin": start})
+
+
+def _regions(
+    texts: DataFrame, windows: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """Excerpts of where enough windows overlap, as they do in a repeat and in its source."""
+    own = windows.withColumns({"source_doc_id": F.col("doc_id"), "shift": F.lit(0)})
+    deep = compact_windows.candidates(own, search.min_votes, 2 * search.min_words)
+    deep = scratch.materialize(deep.select("doc_id", "first", "last"))
+    whole = deep.join(_words_of(texts, deep, "doc_id"), "doc_id").withColumn("origin", F.lit(0))
+    return scratch.materialize(_excerpts(whole, search).select("doc_id", "origin", "words"))
+
+
+def _with_history(
+    regions: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """Add the places ``seen`` in an earlier document, and the ``starts`` and ``ends`` found."""
+    shingles = excerpts.shingle_places(regions, search.shingle_words)
+    repeated = scratch.materialize(
+        shingles.groupBy("shingle")
+        .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id"))
+        .where(F.col("source_doc_id") < F.col("last_doc_id"))
+        .drop("last_doc_id")
+    )
+    seen = (
+        _borrowed(shingles.join(repeated, "shingle"))
+        .groupBy("doc_id", "origin")
+        .agg(F.collect_list("place").alias("seen"))
+    )
+    spans = found.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start_word", "end_word")).alias("spans")
+    )
+    return (
+        regions.join(seen, ["doc_id", "origin"])
+        .join(spans, "doc_id", "left")
+        .withColumn("starts", F.coalesce("spans.start_word", F.array()))
+        .withColumn("ends", F.coalesce("spans.end_word", F.array()))
+        .drop("spans")
+    )
+
+
+def _tiles(cut: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Deal each key's asking excerpts and its sources into blocks, and face each with each."""
+    asks, size = F.size("wanted") > 0, F.size("words") / search.tile_words
+    blocks = cut.groupBy("key").agg(
+        F.ceil(F.sum(F.when(asks, size))).alias("asking"),
+        F.ceil(F.sum(F.when(~asks, size))).alias("offered"),
+    )
+
+    def by_side(asker: str, source: str) -> Column:
+        return F.when(asks, F.col(asker)).otherwise(F.col(source))
+
+    own = F.pmod(F.xxhash64("key", "position"), by_side("asking", "offered"))
+    facing = F.explode(F.sequence(F.lit(0), by_side("offered", "asking") - 1))
+    tile = F.xxhash64("key", by_side("own", "facing"), by_side("facing", "own"))
+    return (
+        cut.join(scratch.materialize(blocks.dropna()), "key")
+        .withColumns({"own": own, "facing": facing})
+        .select(tile.alias("tile"), "position", "position.*", "words", "wanted")
+    )
+
+
 def _maximal(passages: DataFrame, min_words: int) -> DataFrame:
     """Merge passages whose runs continue one another, and drop those inside another."""
 

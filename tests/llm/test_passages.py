@@ -1,17 +1,20 @@
 from collections import defaultdict
+from itertools import combinations, groupby
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stridelake.llm import queries
 from stridelake.llm.compact_windows import cartesian_nodes
-from stridelake.llm.passages import cut_passages, repeated_passages
+from stridelake.llm.passages import PassageSearch, cut_passages, repeated_passages
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import (
     CLASHING,
     ODD_TEXTS,
     documents,
+    edited,
     prose,
     shingles_of,
     stored_texts,
@@ -35,6 +38,23 @@ def assert_complete_and_sound(texts, passages):
                 assert any(start <= at <= end - 50 for start, end in spans[doc_id])
 
 
+def nearly_repeated_words(texts):
+    """The words in passages, by comparing all pairs of texts that are aligned word for word."""
+    shingles = [[tuple(text[at : at + 5]) for at in range(len(text) - 4)] for text in texts]
+    stretches = [[set(row[at : at + 46]) for at in range(len(row) - 45)] for row in shingles]
+    words = set()
+    for source, doc_id in combinations(range(len(texts)), 2):
+        facing = zip(stretches[doc_id], stretches[source])
+        similar = [4 * len(own & other) >= 3 * len(own | other) for own, other in facing]
+        for is_similar, run in groupby(range(len(similar)), similar.__getitem__):
+            starts = list(run)
+            places = range(starts[0], starts[-1] + 46)
+            same = [at for at in places if shingles[doc_id][at] == shingles[source][at]]
+            if is_similar and same[-1] + 5 - same[0] >= 50:
+                words |= {(doc_id, at) for at in range(same[0], same[-1] + 5)}
+    return words
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.integers(0, 1000), unique=True, max_size=60), st.integers(2, 9))
 def test_windows_are_the_wide_subtrees_of_the_cartesian_tree(values, span):
@@ -83,6 +103,45 @@ def test_planted_passages_are_found_to_the_word_and_cut(spark, many_tasks):
     assert dict(rows_of(cut_passages(docs, passages))) == left
 
 
+def test_a_near_repeat_is_found_behind_a_first_holder_that_does_not_match(spark):
+    def changed(words, at):
+        return [*words[:at], f"other{at}", *words[at + 1 :]]
+
+    # Made-up passages. Their first holder is edited, or has only pieces, or has the pieces first.
+    texts, expected = [], []
+    for seed in range(12):
+        clean = prose(seed, 60)
+        pieces = [word for at in range(40, -1, -10) for word in [*clean[at : at + 20], f"gap{at}"]]
+        holders = [[changed(clean, 20), clean], [pieces, clean], [pieces + clean]][seed % 3]
+        texts += [*holders, changed(clean, 40)]
+        expected.append((len(texts) - 1, 0, 60, len(texts) - 2, len(holders[-1]) - 60, 41 / 51))
+    passages = repeated_passages(documents(spark, texts))
+    assert_rows(passages.where(passages.doc_id.isin([row[0] for row in expected])), expected)
+
+
+@pytest.mark.parametrize("tiling", [{}, {"tile_words": 500}])
+def test_edited_copies_against_brute_force(spark, many_tasks, tiling):
+    # Made-up families of copies, of which the first is the most heavily edited.
+    texts = [
+        prose(f"before {seed}", 20)
+        + edited(prose(seed // 25, 130), seed, 1 + seed % 4 if seed % 25 else 8)
+        + prose(f"after {seed}", 20)
+        for seed in range(100)
+    ]
+    docs = documents(spark, texts)
+    passages = repeated_passages(docs, PassageSearch(**tiling))
+    spans = rows_of(passages, "doc_id", "start_word", "end_word")
+    found = {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
+    expected = nearly_repeated_words(texts)
+    assert (len(found & expected), len(found - expected)) == (len(expected), 0)
+    for doc_id, start, end, source, source_start, _ in rows_of(passages):
+        assert source < doc_id and end - start >= 50
+        for at in range(end - start - 49):
+            own = shingles_of(texts[doc_id][start + at :][:50])
+            other = shingles_of(texts[source][source_start + at :][:50])
+            assert len(own & other) >= 0.75 * len(own | other)
+
+
 def test_odd_rows(odd_docs):
     passages = repeated_passages(odd_docs)
     assert_rows(passages, [(1 << 62, 0, 60_000, 6, 0, 1.0)])
