@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import schemas
@@ -22,7 +22,7 @@ from stridelake.plans.compaction import RawLayer, file_records
 from stridelake.schemas import DETAILS, INT, RECORDINGS, SUMMARIES, TEXT, struct_of
 from stridelake.scratch import Scratch
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.tree import list_paths, read_paths
+from stridelake.sources.tree import list_paths, look_up, read_listing, read_paths
 from stridelake.sources.upserts import replace_keys
 
 logger = logging.getLogger(__name__)
@@ -83,28 +83,35 @@ def refresh_activities(lake: Lake, name: str, activities: DataFrame, run: str) -
         replace_keys(table, ids, rows, table.partitions() | table.partitions_of(rows))
 
 
-def build_from_files(lake: Lake, name: str, paths: Sequence[str]) -> Built:
+def build_from_files(
+    lake: Lake,
+    name: str,
+    paths: Sequence[str] | DataFrame,
+    order: Sequence[Column | str] = ("path",),
+) -> Built:
     """Build a typed table from just these files, of which the later in the list wins a duplicate.
 
+    A long list is best given as a frame with a ``path`` column, which counts as sorted by ``order``
+    and is never collected.
+
     Paths are relative to the lake's file root. A missing or malformed JSON file is an error, while
     a missing or bad recording is skipped and reported. No file and no stored table changes.
     """
-    spark, category = lake.spark, SOURCES[name]
-    ranks = {path: rank for rank, path in enumerate(paths)}
-    listed = list_paths(spark, lake.file_root, list(ranks))
-    missing = sorted(ranks.keys() - {path for path, _, _ in listed})
-    ranked = report_frame(spark, ranks.items(), struct_of(path=TEXT, file_rank=INT))
-    records = _parsed_files(read_paths(spark, lake.file_root, category, listed), category)
+    category = SOURCES[name]
+    if isinstance(paths, DataFrame):
+        files, ranked, missing = _files_in_frame(lake, category, paths, order)
+    else:
+        files, ranked, missing = _files_in_list(lake, category, paths)
+    records = _parsed_files(files, category)
     if category != RECORDINGS:
-        if missing:
-            raise FileNotFoundError(
-                f"{len(missing)} listed files are missing, such as {missing[0]}"
-            )
+        count, example = missing.agg(F.count("*"), F.min("path")).first()
+        if count:
+            raise FileNotFoundError(f"{count} listed files are missing, such as {example}")
         typed = transforms.typed_activities if category == SUMMARIES else transforms.typed_metrics
         return Built(typed(records.join(ranked, "path"), order=["file_rank", "position"]))
 
     decoded = lake.scratch(name).materialize(decode_recordings(records))
-    absent = report_frame(spark, zip(missing), struct_of(path=TEXT)).withColumns(
+    absent = missing.withColumns(
         {"account_id": account_from_path(F.col("path")), "reason": F.lit("missing")}
     )
     skipped = union_relaxed([bad_files(decoded), absent])
@@ -113,6 +120,36 @@ def build_from_files(lake: Lake, name: str, paths: Sequence[str]) -> Built:
     return Built(transforms.typed_fit_records(decoded.join(ranked, "path"), "file_rank"), skipped)
 
 
+def _files_in_list(
+    lake: Lake, category: str, paths: Sequence[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The files that are there, the ``file_rank`` of each path, and the paths that are missing."""
+    spark, ranks = lake.spark, {path: rank for rank, path in enumerate(paths)}
+    listed = list_paths(spark, lake.file_root, list(ranks))
+    missing = sorted(ranks.keys() - {path for path, _, _ in listed})
+    return (
+        read_paths(spark, lake.file_root, category, listed),
+        report_frame(spark, ranks.items(), struct_of(path=TEXT, file_rank=INT)),
+        report_frame(spark, zip(missing), struct_of(path=TEXT)),
+    )
+
+
+def _files_in_frame(
+    lake: Lake, category: str, paths: DataFrame, order: Sequence[Column | str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`_files_in_list`, with all the work done by the executors."""
+    scratch = lake.scratch(category)
+    # These ids rise along the sorted partitions, so no single task has to number all the rows.
+    numbered = paths.orderBy(*order, "path").select(
+        "path", F.monotonically_increasing_id().alias("file_rank")
+    )
+    last = F.max("file_rank").alias("file_rank")
+    ranked = scratch.materialize(numbered).groupBy("path").agg(last)
+    listing = scratch.materialize(look_up(ranked, lake.file_root))
+    missing = listing.where(F.col("size").isNull()).select("path")
+    return read_listing(listing, lake.file_root, category), ranked, missing
+
+
 def _month_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     place = F.struct("year", "month", *key).alias("place")
     paired = old.select(place, F.struct("*").alias("old")).join(

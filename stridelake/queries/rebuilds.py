@@ -65,10 +65,10 @@ def build_from_file_list(spark: SparkSession, folder: str) -> DataFrame:
     """Build each table from its files by age and again in reverse, with checksums per activity."""
     lake, figures = lake_with_tree(spark, folder), []
     for name, category in SOURCES.items():
-        by_age = load_files(spark, folder, category).orderBy("modified_at", "path")
-        paths = by_age.select("path").toArrow()["path"].to_pylist()
-        for order, listed in (("oldest_first", paths), ("newest_first", paths[::-1])):
-            built = build_from_files(lake, name, listed)
+        files = load_files(spark, folder, category).select("modified_at", "path")
+        for order, direction in (("oldest_first", F.asc), ("newest_first", F.desc)):
+            by_age = [direction("modified_at"), direction("path")]
+            built = build_from_files(lake, name, files, by_age)
             sums = inventory.checksums(name, built.rows, ["activity_id"])
             figures.append(sums.select(F.lit(order).alias("list_order"), "*"))
     return union_relaxed(figures)

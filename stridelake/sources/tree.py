@@ -3,7 +3,8 @@
 Contents are read by Spark's ``binaryFile`` source. That source silently omits empty files and names
 that start with ``_`` or ``.``, although they must be reported or taken in. So the executors also
 list the tree, one level of folders per stage, and the few omitted files are added from that
-listing.
+listing. That source also needs all paths in one process, so the files that a table of paths names
+are looked up and read by the executors alone.
 """
 
 import posixpath
@@ -66,6 +67,13 @@ def list_paths(spark: SparkSession, root: str, paths: Sequence[str]) -> list[tup
     return [(path, file.size, file.mtime_ns) for path, file in zip(paths, found) if file.is_file]
 
 
+def look_up(paths: DataFrame, root: str) -> DataFrame:
+    """A row of :data:`LISTING` for each ``path``, without a size if it is not a file."""
+    spark = paths.sparkSession
+    spread = paths.select("path").repartition(_tasks(spark), "path")
+    return spread.mapInArrow(partial(_look_up, qualified(spark, root)), LISTING)
+
+
 def read_tree(
     listing: DataFrame, root: str, category: str, modified_since_ns: int | None = None
 ) -> DataFrame:
@@ -97,6 +105,14 @@ def read_paths(
     return _described(files, category)
 
 
+def read_listing(listing: DataFrame, root: str, category: str) -> DataFrame:
+    """Like :func:`read_paths`, for just the files that :func:`look_up` found."""
+    spark = listing.sparkSession
+    spread = listing.where("size IS NOT NULL").select("path").repartition(_tasks(spark), "path")
+    files = spread.mapInArrow(partial(_read, qualified(spark, root)), _CONTENTS)
+    return _described(files, category)
+
+
 def write_tree(files: DataFrame, root: str) -> int:
     """Write each row's ``content`` to its ``path`` under a root, and return the number of files.
 
@@ -185,6 +201,15 @@ def _list(location: str, levels: int | None, batches: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
+def _look_up(location: str, batches: Batches) -> Batches:
+    tree = _open(location)
+    for batch in batches:
+        found = tree.get_file_info(batch["path"].to_pylist())
+        sizes = pa.array([file.size if file.is_file else None for file in found], pa.int64())
+        times = pa.array([file.mtime_ns for file in found], pa.int64())
+        yield pa.record_batch({"path": batch["path"], "size": sizes, "modified_ns": times})
+
+
 def _read(location: str, batches: Batches) -> Batches:
     tree = _open(location)
     for batch in batches:

@@ -173,6 +173,22 @@ def test_a_missing_listed_file_is_an_error_unless_it_is_a_recording(lake):
     ]
 
 
+def test_a_frame_of_paths_counts_in_its_order_and_may_name_any_file(spark, lake):
+    def listed(*paths):
+        return spark.createDataFrame(list(enumerate(paths)), "place int, path string")
+
+    usual = file_of(RECORDINGS, "2025-01-05", 1, 10)
+    elsewhere = file_of(RECORDINGS, "2025-01-06", 1, 20) | {"path": "_imports/1.zip"}
+    put(lake, usual, elsewhere, file_of(RECORDINGS, "2025-01-07", 2, 30))
+    paths = listed(elsewhere["path"], usual["path"], "3.zip", elsewhere["path"])
+    built = build_from_files(lake, "fit_records", paths, ["place"])
+    assert heart_rates(built.rows) == {1: 20}
+    assert rows_of(built.skipped, "path", "reason") == [("3.zip", "missing")]
+    assert build_from_files(lake, "activities", listed()).rows.isEmpty()
+    with pytest.raises(FileNotFoundError, match="gone.json"):
+        build_from_files(lake, "activities", listed("gone.json"))
+
+
 def test_refreshing_samples_leaves_the_files_of_unchanged_months(lake):
     put(lake, raw_file(RECORDINGS, "2025-01-05", recording(100), "/1.zip"))
     rebuild(lake, ["fit_records"])
