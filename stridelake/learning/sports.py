@@ -20,19 +20,17 @@ from stridelake.scratch import materialize
 _UNKNOWN = -1.0
 
 
-def classify_sport(
-    activities: DataFrame, trees: int = 20, depth: int = 7, max_sports: int = 100
-) -> Predictions:
+def classify_sport(activities: DataFrame, trees: int = 20, depth: int = 7) -> Predictions:
     """A random forest's verdict on the held-out and the untyped activities, with its confidence.
 
-    Types are free text, so the forest learns to tell only the ``max_sports`` most common apart.
+    The forest learns from every training row and type, so its size grows with the number of types.
     The baseline always names the sport that is most common in training.
     """
     described = activities.select("activity_id", "activity_type", _features().alias("features"))
     training, others = split_off_training(described, F.col("activity_type").isNotNull())
     by_count = training.groupBy("activity_type").count().orderBy(F.desc("count"), "activity_type")
-    names, counts = zip(*by_count.take(max_sports))
-    sports = StringIndexerModel.from_labels(list(names), "activity_type", "label", "skip")
+    names, counts = zip(*by_count.collect())
+    sports = StringIndexerModel.from_labels(list(names), "activity_type", "label")
     examples = sports.transform(in_fixed_order(training, sum(counts)))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED).fit(examples)
     verdicts = forest.transform(others).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.timeline import Timeline
 from stridelake.learning import calories, heart_rate, outliers, sports, workouts
+from stridelake.operators.shape import conform
 from stridelake.queries import models, places
 from stridelake.schemas import ACTIVITIES, FIT_RECORDS
 from stridelake.sources.datasets import load
@@ -40,6 +41,18 @@ def test_sports_beat_the_commonest_and_ignore_held_out_labels(activities):
     assert_rows(again.drop("actual_type"), rows_of(predictions.rows.drop("actual_type")))
 
 
+def test_a_rare_sport_is_learnt_beside_a_hundred_commoner_ones(spark):
+    rare = F.col("id") >= 2000
+    made_up = spark.range(2015).select(
+        F.col("id").alias("activity_id"),
+        F.when(rare, "rare").otherwise(F.expr("'sport ' || (id div 20)")).alias("activity_type"),
+        F.when(rare, 9000).otherwise(600).alias("duration_sec"),
+        F.when(rare, 90_000).otherwise(1000).alias("distance_m"),
+    )
+    rows = sports.classify_sport(conform(made_up, ACTIVITIES)).rows
+    assert rows_of(rows.where("actual_type = 'rare'"), "predicted_type") == [("rare",)] * 3
+
+
 def test_calories_beat_a_flat_rate_and_ignore_held_out_labels(activities):
     predictions = calories.predict_calories(activities)
     wanted = activities.where(f"duration_sec > 0 AND ({HELD_OUT} OR nvl(calories, 0) <= 0)")
