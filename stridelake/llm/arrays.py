@@ -43,6 +43,12 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.as_buffer(), np.uint8), bounds
 
 
+def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """The inverse of :func:`utf8_bytes`."""
+    offsets = pa.py_buffer(bounds.astype(np.int32))
+    return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
+
+
 def in_parts(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 21
 ) -> Iterator[pa.RecordBatch]:

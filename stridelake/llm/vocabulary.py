@@ -27,6 +27,11 @@ _SETTLED = r"^[!-~\x{a1}-\x{12f}\x{131}-\x{24f}\x{400}-\x{45f}\x{2010}-\x{2027}\
 _LONG_WORD_BYTES = 64
 
 
+def tokenizer_file(path: str | Path | None, default: str) -> Path:
+    """The given file, or else the one named ``default`` in the folder ``TOKENIZER_DIR``."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], default))
+
+
 class Vocabulary:
     """A ``tokenizers`` file for BPE with word ends that lower-cases and drops white space.
 
@@ -36,7 +41,7 @@ class Vocabulary:
     """
 
     def __init__(self, path: str | Path | None = None):
-        source = Path(path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        source = tokenizer_file(path, "word_bpe_49k.json")
         spec = json.loads(source.read_text("utf-8"))
         model, normaliser = spec["model"], spec["normalizer"] or {}
         word_end = model.get("end_of_word_suffix")
@@ -50,8 +55,8 @@ class Vocabulary:
 
         ids = model["vocab"] | self._special
         self._tokens = pa.array(sorted(ids, key=ids.get))
-        self._inner_ids = np.array([ids[char] for char in _byte_alphabet()])
-        self._final_ids = np.array([ids[char + word_end] for char in _byte_alphabet()])
+        self._inner_ids = np.array([ids[char] for char in byte_alphabet()])
+        self._final_ids = np.array([ids[char + word_end] for char in byte_alphabet()])
         self._pairs = pd.Index(
             [ids[left] * len(ids) + ids[right] for left, right in model["merges"]]
         )
@@ -159,7 +164,7 @@ class Vocabulary:
                 offer(left)
 
 
-def _byte_alphabet() -> list[str]:
+def byte_alphabet() -> list[str]:
     """The character that spells each byte: itself if it is visible, else the next from U+0100."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
