@@ -61,7 +61,7 @@ def fill_in_middle(
     ``spm_percent`` of the rearranged texts get, starts with the suffix. ``plain`` is unchanged.
 
     Cuts fall between units: words with the white space before them, and white space at the end.
-    Cuts and form follow from the SHA-256 of ``seed`` and ``doc_id``, so a rerun gives the same rows.
+    Cuts and form follow from the SHA-256 of ``seed`` and ``doc_id``, so reruns give the same rows.
     Equal cuts give an empty middle. A null or empty text is plain and empty, and a text that holds
     a marker stays plain. For other odd rows see :mod:`stridelake.llm.corpus`.
     """
@@ -100,7 +100,8 @@ def _scatter(markers: Markers, batches: Batches) -> Batches:
         firsts = np.searchsorted(edges, bounds)
         n = np.diff(firsts)
         drawn = np.sort([part[name].to_numpy() % (n + 1) for name in ("one", "other")], axis=0)
-        cuts = np.vstack([bounds[:-1], edges[firsts[:-1] + np.where(is_plain, n, drawn)], bounds[1:]])
+        inner = edges[firsts[:-1] + np.where(is_plain, n, drawn)]
+        cuts = np.vstack([bounds[:-1], inner, bounds[1:]])
 
         marked = np.outer([len(mark) for mark in marks], ~is_plain)
         prefix, middle, suffix = np.diff(cuts, axis=0) + marked

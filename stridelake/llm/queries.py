@@ -8,15 +8,28 @@ plainly, for DuckDB and with no regard for scale.
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.llm import bpe, exact_dedup, near_dedup, packing, passages, quality, toxicity
+from stridelake.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    infilling,
+    near_dedup,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from stridelake.llm.corpus import texts_of
+from stridelake.llm.token_groups import TokenizerPair
 from stridelake.llm.vocabulary import Vocabulary
 
 EXACT_DUPLICATES_SQL = (files(__package__) / "sql/exact_duplicates.sql").read_text("utf-8")
 NEAR_DUPLICATES_SQL = (files(__package__) / "sql/near_duplicates.sql").read_text("utf-8")
+INFILLED_TEXTS_SQL = (files(__package__) / "sql/infilled_texts.sql").read_text("utf-8")
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -71,3 +84,36 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of 50 words or more that repeat an earlier document, with their sources."""
     return passages.repeated_passages(load(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how common those links are."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = alignment.align_tokenizers(load(spark, folder, "documents"), TokenizerPair(), digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def infilled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle cut, with digests of the new and the restored text."""
+    samples = infilling.fill_in_middle(load(spark, folder, "documents"))
+    restored = infilling.restore_texts(samples.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns'."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    patterns = "assign", "access", "hex"
+    return secret_scan.scan_secrets(load(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in patterns),
+        F.sha2(spelled(of_kind(*patterns)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )

@@ -1,5 +1,6 @@
 """Texts that are made up for the tests, and plain versions of what the operators do to them."""
 
+import hashlib
 import random
 import re
 import string
@@ -36,6 +37,17 @@ def stored_texts(folder):
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
 
 
+def dataset(folder, **tables):
+    """Store frames as the tables of a dataset, and return its folder."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text.translate(_TO_LOWER))
 
