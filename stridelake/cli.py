@@ -1,4 +1,4 @@
-"""Keep a lake of fitness activities: compact, ingest, sync, rebuild and query."""
+"""Keep a lake of fitness activities: compact, ingest, sync, rebuild, vacuum and query."""
 
 import argparse
 import logging
@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stridelake.lake import Lake
-from stridelake.plans.compaction import compact
+from stridelake.plans.compaction import compact, vacuum
 from stridelake.plans.ingest import ingest
 from stridelake.plans.rebuild import rebuild, refresh
 from stridelake.plans.sql import run_sql
@@ -56,6 +56,10 @@ def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
             _print_counts(rebuild(lake, [name]))
 
 
+def _vacuum(lake: Lake, options: argparse.Namespace) -> None:
+    _print_counts(vacuum(lake, options.max_dead_share))
+
+
 def _query(lake: Lake, options: argparse.Namespace) -> None:
     result = run_sql(lake, options.sql)
     if options.output:
@@ -93,9 +97,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("rebuild", help="rebuild typed tables from the raw layer")
     command.add_argument("--table", action="append", choices=TYPED_TABLES, help="by default all")
-    command.add_argument("--changed-months", action="store_true", help="leave equal months alone")
+    command.add_argument("--changed-months", action="store_true", help="redo only what changed")
     command.set_defaults(command=_rebuild)
 
+    command = commands.add_parser("vacuum", help="free the space of replaced raw records")
+    command.add_argument(
+        "--max-dead-share", type=float, default=0.2, help="the share that a day may keep"
+    )
+    command.set_defaults(command=_vacuum)
+
     command = commands.add_parser("query", help="run Spark SQL over the typed tables")
     command.add_argument("sql")
     command.add_argument("--rows", type=int, default=100, help="how many rows to print")

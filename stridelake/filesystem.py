@@ -1,5 +1,9 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -7,8 +11,8 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop filesystem that holds a path, and the path as that filesystem knows it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    filesystem = location.getFileSystem(_settings(spark))
     return filesystem, filesystem.makeQualified(location)
 
 
@@ -23,6 +27,23 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
 
 
+def children(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched page by page. A missing folder has none."""
+    filesystem, location = hadoop_path(spark, folder)
+    if filesystem.exists(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie at or below a path."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        return 0
+    return filesystem.getContentSummary(location).getFileCount()
+
+
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The bytes of each file in one folder that matches a pattern, by name."""
     filesystem, location = hadoop_path(spark, pattern)
@@ -35,7 +56,74 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at a path."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.isFile(location)
+
+
+def last_number(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """The last of some paths that are numbered from 1 without gaps, found without a listing."""
+    beyond = 1
+    while exists(spark, path_of(beyond)):
+        beyond *= 2
+    doubtful = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect_left(doubtful, True, key=lambda n: not exists(spark, path_of(n)))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     filesystem, location = hadoop_path(spark, path)
     filesystem.createNewFile(location)
+
+
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    filesystem, location = hadoop_path(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    stream = filesystem.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"another writer has published {path}")
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What :func:`publish_json` wrote."""
+    filesystem, location = hadoop_path(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, also between filesystems."""
+    ends = *hadoop_path(spark, source), *hadoop_path(spark, target)
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(*ends, False, _settings(spark))
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move a table's folders and data files into another. A new folder takes a single rename."""
+    filesystem, location = hadoop_path(spark, source)
+
+    def merge(folder: Any, into: Any) -> None:
+        for entry in filesystem.listStatus(folder):
+            path = entry.getPath()
+            if (name := path.getName()).startswith("_"):
+                continue
+            place = into.suffix(f"/{name}")
+            if entry.isDirectory() and filesystem.exists(place):
+                merge(path, place)
+            elif not filesystem.rename(path, place):
+                raise OSError(f"cannot move {path} to {place}")
+
+    merge(location, hadoop_path(spark, target)[1])
+
+
+def _settings(spark: SparkSession) -> Any:
+    """The storage settings that the session's own readers and writers get."""
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -35,6 +35,11 @@ def day_from_path(path: Column) -> Column:
     return F.concat_ws("-", *parts).try_cast("date")
 
 
+def account_day(path: Column) -> dict[str, Column]:
+    """The columns ``account_id`` and ``day`` that a path implies."""
+    return {"account_id": account_from_path(path), "day": day_from_path(path)}
+
+
 def id_from_path(path: Column) -> Column:
     """The activity id in a recording's name: 1 to 18 digits without a leading zero, else null."""
     return F.regexp_extract(path, r"(?:\A|/)([1-9][0-9]{0,17})\.zip\z", 1).try_cast("long")

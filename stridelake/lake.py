@@ -4,8 +4,12 @@
 
     {root}/accounts/*/bronze/...     raw files, one per account and day or per recording
     {root}/raw/{category}            raw tables of whole records, partitioned by day
+    {root}/claims/{category}         the stored records that an ingest has listed
+    {root}/changes/{category}        what each landing added, removed and claimed
     {root}/manifests/{category}      the files that the raw tables hold copies of
+    {root}/feeds/{name}              the rows of a feed by local day
     {root}/silver/{table}            typed tables, partitioned by month
+    {root}/lineage/{table}           the files behind each activity, and the months that it fills
     {root}/quarantine/{name}         rows and files that a job set aside, with reasons
     {root}/live/{job}                tables and checkpoints of the streaming jobs
     {root}/sync                      the progress of the scheduled sync
@@ -20,7 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridelake.filesystem import exists, glob, qualified, touch
-from stridelake.schemas import INT, LONG, RAW_TABLES, SAMPLE_KEY, TEXT, TYPED_TABLES, struct_of
+from stridelake.schemas import (
+    FLAG,
+    INT,
+    LONG,
+    RAW_TABLES,
+    SAMPLE_KEY,
+    TEXT,
+    TYPED_TABLES,
+    struct_of,
+)
 from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import (
     BucketedDayTable,
@@ -29,6 +42,7 @@ from stridelake.sources.partitioned import (
     DayTable,
     MonthTable,
 )
+from stridelake.sources.records import CLAIMS, RawTable
 from stridelake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -41,9 +55,9 @@ class Lake:
 
     ``file_root`` is for a tree of raw files that lies elsewhere, such as in a read-only archive.
 
-    Give a large lake ``buckets`` when it is new, about one per gigabyte of a day's raw data. Each
-    raw day and each table of a stream is then cut into that many, so a correction rewrites only
-    its own bucket. The lake remembers the number.
+    A large lake may get ``buckets`` when it is new, about one per gigabyte of a day's raw data.
+    Each raw day and each table of a stream is then cut into that many, so a job reads, and a vacuum
+    rewrites, only the buckets concerned. The lake remembers the number.
     """
 
     def __init__(
@@ -67,10 +81,15 @@ class Lake:
         """Working space under the root, which all executors can reach."""
         return Scratch(self.spark, label, f"{self.root}/_scratch")
 
-    def raw(self, category: str) -> DayTable:
+    def raw(self, category: str) -> RawTable:
         """The raw table of one category."""
-        table = self.spark, f"{self.root}/raw/{category}", RAW_TABLES[category]
-        return BucketedDayTable(*table, buckets=self.buckets) if self.buckets else DayTable(*table)
+        schema = StructType([*RAW_TABLES[category], *struct_of(is_marker=FLAG)])
+        table = self.spark, f"{self.root}/raw/{category}", schema
+        return RawTable(
+            BucketedDayTable(*table, buckets=self.buckets) if self.buckets else DayTable(*table),
+            MonthTable(self.spark, f"{self.root}/claims/{category}", CLAIMS),
+            f"{self.root}/changes/{category}",
+        )
 
     def typed(self, name: str) -> MonthTable:
         """One of the three typed tables."""
@@ -97,13 +116,14 @@ class Lake:
         """The rows that a stream has brought for ``fit_records`` or ``activity_metrics``.
 
         A device sample remembers the ``path`` of its file. A chart sample remembers its
-        ``response_id``, and counts while that is the newest of its activity.
+        ``response_id``, and counts while that is the newest of its activity. ``arrival`` numbers
+        the batch that brought a row.
         """
         folder = f"{self.root}/live/{name}"
-        origin, documents = struct_of(path=TEXT), None
+        origin, documents = struct_of(path=TEXT, arrival=LONG), None
         if name == "activity_metrics":
-            origin = struct_of(response_id=LONG)
-            newest = struct_of(activity_id=LONG, response_id=LONG)
+            origin = struct_of(response_id=LONG, arrival=LONG)
+            newest = StructType([*struct_of(activity_id=LONG), *origin])
             documents = self.versioned(f"{folder}/documents", newest, ["activity_id"], origin.names)
         schema = StructType([*TYPED_TABLES[name], *origin])
         return self.versioned(f"{folder}/table", schema, SAMPLE_KEY, origin.names, documents)

@@ -1,83 +1,161 @@
 """Keep raw tables, which a cluster reads well, in step with many small raw files."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stridelake.filesystem import glob, touch
 from stridelake.functions.json_values import as_integer, value_digest
-from stridelake.functions.paths import account_from_path, day_from_path, id_from_path
+from stridelake.functions.paths import account_day, day_from_path, id_from_path
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.json_rows import explode_json_arrays
-from stridelake.operators.shape import conform, empty_frame, union_relaxed
+from stridelake.operators.shape import union_relaxed
 from stridelake.plans.validation import record_id
-from stridelake.schemas import ACCOUNT_DAY, CATEGORIES, ID_JSON, INT, RAW_KEY, RECORDINGS, struct_of
+from stridelake.schemas import (
+    ACCOUNT_DAY,
+    CATEGORIES,
+    ID_JSON,
+    INT,
+    RAW_KEY,
+    RECORDINGS,
+    TEXT,
+    struct_of,
+)
 from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import MonthTable, Partition
-from stridelake.sources.tree import LISTING, has_tree, list_tree, read_paths, read_tree
+from stridelake.sources.records import Days
+from stridelake.sources.tree import LISTING, FileTree, changed_files, has_tree, paths_in, raw_files
 
 logger = logging.getLogger(__name__)
 
-_MANIFEST = StructType([*LISTING, *struct_of(year=INT, month=INT)])
+_MANIFEST = StructType([*LISTING, *struct_of(file_digest=TEXT, year=INT, month=INT)])
 
 
 class RawLayer:
     """One category's raw table, held against its file tree as that is now.
 
     The table has landed records, and copies of the files' records, marked ``from_tree``. A manifest
-    has the size and time that each file had when it was copied. Copies are valid only while their
-    file is unchanged. ``pending`` lists the new and rewritten files, and ``changed`` also the
-    removed.
+    has the size, time and digest that each file had when it was copied. A copy is valid while its
+    file is unchanged, and for good once an ingest has claimed it. A file with a new time and the
+    old size, as after a move to another store, is compared by digest. The tree is listed once.
     """
 
     def __init__(self, lake: Lake, category: str, scratch: Scratch):
-        self._lake, self._category = lake, category
-        self.table = lake.raw(category)
-        self.manifest = MonthTable(lake.spark, f"{lake.root}/manifests/{category}", _MANIFEST)
-        self.is_compacted = bool(self.manifest.partitions())
+        self._category, self._scratch = category, scratch
+        self._manifest = MonthTable(lake.spark, f"{lake.root}/manifests/{category}", _MANIFEST)
+        self._compactions = self._manifest.note().get("compactions", 0)
+        self._tree = FileTree(lake.file_root, scratch)
+        self._files = self._tree.category(category)
+        self.table, self.listing = lake.raw(category), self._files.listing
         self.has_files = has_tree(lake.spark, lake.file_root)
-        self.listing = empty_frame(lake.spark, _MANIFEST)
-        if self.has_files:
-            listing = scratch.materialize(list_tree(lake.spark, lake.file_root, category))
-            self.listing = listing.withColumns(year_month(day_from_path(F.col("path"))))
-        self.changed = self.pending = self.listing
-        if self.is_compacted:
-            copied = self.manifest.read()
-            differing = self.listing.subtract(copied).union(copied.subtract(self.listing))
-            self.changed = scratch.materialize(differing)
-            self.pending = self.changed.join(self.listing, LISTING.names, "left_semi")
-
-    def pending_files(self, max_named: int = 10_000) -> DataFrame:
-        """The files that have no valid copy, with their content.
-
-        Up to ``max_named`` are opened by name. For more, Spark searches the tree for recent files.
-        """
-        root = self._lake.file_root
-        if self.has_files and not self.is_compacted:
-            return read_tree(self.listing, root, self._category)
-        named = self.pending.select(LISTING.names).take(max_named + 1)
-        if len(named) <= max_named:
-            return read_paths(self._lake.spark, root, self._category, named)
-        oldest = self.pending.agg(F.min("modified_ns")).first()[0]
-        recent = read_tree(self.pending, root, self._category, oldest)
-        return recent.join(self.pending, "path", "left_semi")
-
-    def valid_records(self, days: Collection[Partition] | None = None) -> DataFrame:
-        """The table's landed records, and its copies of files that have not changed."""
-        changed = self.changed.select(F.col("path").alias("changed"))
-        is_stale = F.col("from_tree") & (F.col("path") == F.col("changed"))
-        return self.table.read(days).join(changed, is_stale, "left_anti")
-
-    def not_hidden(
-        self, records: DataFrame, days: Collection[Partition] | None = None
-    ) -> DataFrame:
-        """Those records of files that no landed record of their account, day and id replaces."""
-        landed = self.table.read(days).where(F.col("from_tree").isNull())
-        return records.join(landed.select(*RAW_KEY), RAW_KEY, "left_anti")
+        self._has_copies = bool(self._compactions or self._unsettled_landings())
+        # The files that the manifest is wrong about, and whether their content ``is_changed``.
+        self._touched = self._compare() if self.has_files or self._has_copies else None
+
+    def days_of(self, files: DataFrame) -> set[Partition]:
+        """The partitions of the raw table that belong to each ``path``."""
+        return self.table.days_of(files.withColumns(account_day(F.col("path"))))
+
+    def pending_files(self, among: DataFrame | None = None) -> DataFrame:
+        """The files that have no valid copy, all or ``among`` some paths, with their content."""
+        if self._touched is None:
+            files = self._tree.open([])
+        elif among is None and not self._has_copies:
+            files = self._files
+        else:
+            files = self._tree.open(paths_in(self._pending(among)))
+        return raw_files(files.contents(), self._category)
+
+    def valid_records(self, days: Days = None) -> DataFrame:
+        """The table's landed and claimed records, and its copies of files that have not changed."""
+        return self.table.read(days, without=self._stale(days))
+
+    def not_hidden(self, records: DataFrame, days: Days = None) -> DataFrame:
+        """Those records of files whose account, day and id have no landed or claimed record."""
+        if self._touched is None:
+            return records
+        owned = self.table.holdings(days).where("is_owned")
+        return records.join(owned.select(*RAW_KEY), RAW_KEY, "left_anti")
+
+    def activities_in(self, files: DataFrame) -> DataFrame:
+        """The ``activity_id`` of each record that some paths hold now, or held when copied."""
+        if self._category == RECORDINGS:
+            return files.select(id_from_path(F.col("path")).alias("activity_id"))
+        copies = self.table.keys(self.days_of(files)).join(files, "path", "left_semi")
+        fresh = file_keys(self.pending_files(files), self._category)
+        return copies.select("activity_id").union(fresh.select("activity_id"))
+
+    def compact(self) -> int:
+        """Land the pending files in place of the stale copies, and return the records copied."""
+        if self._touched is None:
+            return 0
+        count, noted = 0, self._touched.where(~F.col("is_changed"))
+        if days := self.days_of(self._touched.where("is_changed")):
+            files = self.pending_files().withColumn("file_digest", F.sha2("content", 256))
+            files = self._scratch.materialize(files)
+            copies = self.not_hidden(file_records(files, self._category), days)
+            touch(self._scratch.spark, f"{self._intent()}-{self.table.landings() + 1}")
+            count = self.table.land(copies.withColumn("from_tree", F.lit(True)), self._stale(days))
+            copied = self.listing.join(files.select("path", "file_digest"), "path")
+            noted = noted.select(copied.columns).union(copied)
+
+        month = year_month(day_from_path(F.col("path")))
+        months = self._manifest.partitions_of(self._touched.withColumns(month))
+        with self._manifest.swap(months) as staging:
+            others = self._manifest.read(months).join(self._touched, "path", "left_anti")
+            staging.table.append(others.union(noted.withColumns(month).select(others.columns)))
+            staging.note["compactions"] = self._compactions + 1
+        self._compactions, self._has_copies, self._touched = self._compactions + 1, True, None
+        return count
+
+    def _intent(self) -> str:
+        return f"{self._manifest.path}/_landings/{self._compactions + 1}/landing"
+
+    def _unsettled_landings(self) -> list[int]:
+        """The landings of compactions that stopped before they had written the manifest."""
+        markers = glob(self._scratch.spark, f"{self._intent()}-*")
+        numbers = [int(marker.rpartition("-")[2]) for marker in markers]
+        return [number for number in numbers if number <= self.table.landings()]
+
+    def _compare(self) -> DataFrame | None:
+        digest, is_changed = F.col("file_digest"), {"is_changed": F.col("file_digest").isNull()}
+        if not self._has_copies:
+            unknown = self.listing.withColumn("file_digest", F.lit(None).cast(TEXT))
+            return unknown.withColumns(is_changed)
+
+        copied = self._manifest.read().drop("year", "month")
+        for number in self._unsettled_landings():
+            unsettled = self.table.changes(number - 1, number).select("path").distinct()
+            unknown = unsettled.withColumn("size", F.lit(-1))
+            copied = union_relaxed([copied.join(unsettled, "path", "left_anti"), unknown])
+        if_same_size = F.when(F.col("size") == F.col("earlier.size"), F.col("earlier.file_digest"))
+        differing = changed_files(self.listing, copied).withColumn("file_digest", if_same_size)
+        touched, count, n_doubtful = self._scratch.measure(
+            differing.drop("earlier"), F.count("*"), F.count(digest)
+        )
+        if n_doubtful:
+            contents = self._tree.open(paths_in(touched.where(digest.isNotNull()))).contents()
+            hashed = contents.select("path", F.sha2("content", 256).alias("now"))
+            if_same = F.when(digest == F.col("now"), digest)
+            compared = touched.join(hashed, "path", "left").withColumn("file_digest", if_same)
+            touched = self._scratch.materialize(compared.drop("now"))
+        return touched.withColumns(is_changed) if count else None
+
+    def _pending(self, among: DataFrame | None) -> DataFrame:
+        pending = self._touched.where(F.col("is_changed") & F.col("size").isNotNull())
+        return pending if among is None else pending.join(among.select("path"), "path", "left_semi")
+
+    def _stale(self, days: Days) -> DataFrame | None:
+        """The unclaimed copies of files that have changed or gone."""
+        if self._touched is None or not self._has_copies:
+            return None
+        following = self.table.holdings(days).where(~F.col("is_owned"))
+        return following.join(self._touched.where("is_changed"), "path", "left_semi")
 
 
 def file_records(files: DataFrame, category: str) -> DataFrame:
@@ -113,7 +191,7 @@ def file_keys(files: DataFrame, category: str) -> DataFrame:
 
 def store_files(lake: Lake, category: str, files: DataFrame) -> int:
     """Add the records of files that lie outside the tree to their raw table, and count them."""
-    count = lake.raw(category).append(file_records(files, category))
+    count = lake.raw(category).land(file_records(files, category))
     logger.info("%s: %d records taken over from files", category, count)
     return count
 
@@ -121,35 +199,23 @@ def store_files(lake: Lake, category: str, files: DataFrame) -> int:
 def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int]:
     """Bring the raw tables in step with the file tree, and return the records copied per category.
 
-    Only new and rewritten files are read, and only their days and those of removed files are
-    written. Landed records stay, and so do the files. The manifest is written last, so a second
-    run completes an interrupted one.
+    Only new and rewritten files are read and copied. Landed and claimed records stay, and so do
+    the files. The manifest is written last, so a second run completes an interrupted one.
     """
     counts = {}
     for category in categories:
         with lake.scratch("compact") as scratch:
-            counts[category] = _copy_changes(RawLayer(lake, category, scratch), category)
+            counts[category] = RawLayer(lake, category, scratch).compact()
         logger.info("%s: %d records copied from files", category, counts[category])
     return counts
 
 
-def _copy_changes(layer: RawLayer, category: str) -> int:
-    path = F.col("path")
-    changed = layer.changed.withColumns(
-        {"account_id": account_from_path(path), "day": day_from_path(path)}
-    )
-    if not (days := layer.table.partitions_of(changed)):
-        return 0
-    records = layer.not_hidden(file_records(layer.pending_files(), category), days)
-    copies = conform(records.withColumn("from_tree", F.lit(True)), layer.table.schema)
-    kept = layer.valid_records(days)
-    kept_count = kept.count()
-    written = layer.table.replace_partitions(kept.unionByName(copies), days)
-    months = layer.manifest.partitions_of(changed)
-    layer.manifest.replace_partitions(
-        layer.listing.where(layer.manifest.belongs_in(months)), months
-    )
-    return written - kept_count
+def vacuum(lake: Lake, max_dead_share: float = 0.2) -> dict[str, int]:
+    """Rewrite the raw days in which replaced records or small files have piled up.
+
+    Returns the number of partitions rewritten per category.
+    """
+    return {name: lake.raw(name).vacuum(max_dead_share).count() for name in CATEGORIES}
 
 
 def current_records(lake: Lake, category: str) -> DataFrame:
@@ -158,11 +224,13 @@ def current_records(lake: Lake, category: str) -> DataFrame:
     return keep_last(identified, RAW_KEY, ["position"])
 
 
-def raw_inventory(lake: Lake, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def raw_inventory(
+    lake: Lake, categories: Sequence[str] = CATEGORIES, days: Days = None
+) -> DataFrame:
     """Every record of the raw tables with its ``category``, without reading any content."""
     return union_relaxed(
         lake.raw(category)
-        .read()
+        .keys(days)
         .select(F.lit(category).alias("category"), *RAW_KEY, "path", "position", "seq", "digest")
         for category in categories
     )

@@ -2,7 +2,8 @@
 
 Every landing is idempotent and works from the stored state alone, so the way to recover from a stop
 at any point is to run the same command again. Logs of payloads are cut down to the requested
-activities as they are scanned; winners are chosen on their ids, and only their payloads are moved.
+activities as they are scanned, however many those are; winners are chosen on their ids, and only
+their payloads are moved. Every listed key keeps its record, whatever becomes of the raw files.
 """
 
 import logging
@@ -16,9 +17,10 @@ from stridelake.functions.json_values import value_digest
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
-from stridelake.operators.joins import broadcast_if_small
+from stridelake.operators.membership import KeySet
 from stridelake.operators.shape import report_frame, union_relaxed
 from stridelake.plans.compaction import compact, stored_keys
+from stridelake.plans.feed_index import FeedIndex, in_date_range
 from stridelake.plans.merging import MergeCounts, merge_records, with_raw_path
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.schemas import (
@@ -31,7 +33,7 @@ from stridelake.schemas import (
     SUMMARIES,
     struct_of,
 )
-from stridelake.sources.datasets import ServiceLogs
+from stridelake.sources.datasets import NamedLogs, ServiceLogs
 from stridelake.sources.partitioned import MonthTable
 
 logger = logging.getLogger(__name__)
@@ -58,6 +60,8 @@ def ingest(
 
     Summaries go first, then details, then recordings, and the first error stops the run. Returns
     a count for each: the valid listings, the account days changed, and the recordings added.
+
+    Of named logs, only the feed rows of those days and the rows not seen before are parsed.
     """
     first, last = _as_date(since), date.today() if until is None else _as_date(until)
     if unknown := set(categories) - set(CATEGORIES):
@@ -66,9 +70,12 @@ def ingest(
     compact(lake, categories)
     counts = {}
     with lake.scratch("ingest") as scratch:
-        checked = scratch.materialize(select_date_range(logs.feed, first, last))
-        lake.quarantine("listings", rejected(checked), run)
-        listings = accepted(checked)
+        if isinstance(logs, NamedLogs):
+            listings = FeedIndex(lake, logs.name).select(logs.feed, first, last, scratch)
+        else:
+            checked = scratch.materialize(select_date_range(logs.feed, first, last))
+            lake.quarantine("listings", rejected(checked), run)
+            listings = accepted(checked)
         if SUMMARIES in categories:
             counts[SUMMARIES] = land_summaries(lake, listings).offered
         if DETAILS in categories:
@@ -102,8 +109,7 @@ def ingest_by_month(lake: Lake, feed: DataFrame) -> DataFrame:
 def select_date_range(feed: DataFrame, first: date, last: date) -> DataFrame:
     """Check a feed, and keep its valid rows of a range of local days along with all its rejects."""
     checked = check_feed(feed).drop("record")
-    in_range = F.col("day").between(first.isoformat(), last.isoformat())
-    return checked.where(in_range | F.col("reject_reason").isNotNull())
+    return checked.where(in_date_range(first, last) | F.col("reject_reason").isNotNull())
 
 
 def land_summaries(lake: Lake, listings: DataFrame) -> MergeCounts:
@@ -134,19 +140,23 @@ def land_details(lake: Lake, listings: DataFrame, responses: DataFrame, run: str
 def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run: str) -> int:
     """Store the first download of each listed activity, unchecked, and return how many were new.
 
-    A recording is written once: the table is only ever appended to.
+    A recording is written once. One that a file has brought is claimed, even if it is damaged.
     """
-    table = lake.raw(RECORDINGS)
-    stored = table.read(table.partitions_of(listings))
-    missing = requested_keys(listings).join(stored, RAW_KEY, "left_anti")
+    table, is_claimed = lake.raw(RECORDINGS), ~F.col("is_owned")
+    held = requested_keys(listings).join(table.holdings(table.days_of(listings)), RAW_KEY, "left")
     with lake.scratch("recordings") as scratch:
-        requests = scratch.materialize(choose_recordings(scratch.materialize(missing), downloads))
+        held, n_claimed = scratch.measure(held, F.count_if(is_claimed))
+        missing = held.where(F.col("is_owned").isNull()).select(*RAW_KEY)
+        requests, count = scratch.measure(choose_recordings(missing, downloads), F.count("seq"))
         unanswered = requests.where(F.col("seq").isNull())
         reason = F.lit("no_download").alias("reason")
         lake.quarantine("recording_requests", unanswered.select(*RAW_KEY, reason), run)
-        fetched = _fetch(requests, downloads.withColumnRenamed("download_id", "seq"))
-        records = with_raw_path(fetched, RECORDINGS).withColumn("digest", F.sha2("content", 256))
-        count = table.append(records)
+        added = None
+        if count:
+            fetched = _fetch(requests, downloads.withColumnRenamed("download_id", "seq"))
+            added = with_raw_path(fetched, RECORDINGS).withColumn("digest", F.sha2("content", 256))
+        if count or n_claimed:
+            table.land(added, claimed=held.where(is_claimed) if n_claimed else None)
     logger.info("%s: %d recordings added", RECORDINGS, count)
     return count
 
@@ -177,11 +187,8 @@ def _fetch(requests: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _only(log: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The log's rows with a wanted value. Their range lets the scan skip whole row groups."""
-    values = wanted.select(column).dropna().distinct()
-    count, low, high = values.agg(F.count("*"), F.min(column), F.max(column)).first()
-    in_range = log.where(F.col(column).between(low, high))
-    return in_range.join(broadcast_if_small(values, count), column, "left_semi")
+    """The log's rows with a wanted value."""
+    return KeySet(wanted.select(column).dropna()).select(log)
 
 
 def _as_date(value: date | str) -> date:

@@ -1,7 +1,7 @@
-"""Upsert whole JSON records into a raw table, rewriting only the days that change.
+"""Upsert whole JSON records into a raw table, writing only the records that change.
 
-Records are compared by digest, so finding out what changes moves no payload, and landing the same
-input a second time writes nothing.
+Records are compared by digest, so finding out what changes moves no payload. A listed record that
+is stored already is claimed instead of written, and landing the same input again writes nothing.
 """
 
 from dataclasses import dataclass
@@ -13,10 +13,11 @@ from stridelake.functions.numbers import total
 from stridelake.functions.paths import raw_path
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
-from stridelake.operators.shape import conform
 from stridelake.schemas import ACCOUNT_DAY, RAW_KEY
 
 _OUTCOMES = ("inserted", "updated", "unchanged")
+# What a merge needs to know of a stored copy. The first field orders the copies of a key.
+_COPY = ("position", "landing", "path", "seq", "is_owned", "version")
 
 
 @dataclass(frozen=True)
@@ -77,32 +78,51 @@ def day_changes(comparison: DataFrame) -> DataFrame:
 
 
 def merge_records(
-    lake: Lake, category: str, incoming: DataFrame, redelivered: bool = False
+    lake: Lake,
+    category: str,
+    incoming: DataFrame,
+    redelivered: bool = False,
+    by_version: bool = False,
 ) -> MergeCounts:
     """Apply ``incoming``, as :func:`compare_records` describes it, to a raw table.
 
     Days are independent of each other: an activity that moved to another day stands on both.
     Set ``redelivered`` if a row may come more than once, which costs a shuffle of the new records.
+    With ``by_version``, a row replaces the stored record just if its ``seq`` is the higher one.
     """
     table, incoming = lake.raw(category), with_raw_path(incoming, category)
+    held = table.holdings(table.days_of(incoming))
+    stored = held.select(*RAW_KEY, "digest", F.struct(*_COPY).alias("position"))
+    comparison = compare_records(incoming, stored).withColumnRenamed("last_position", "last")
+    outcome, seq = F.col("outcome"), F.col("seq")
+    is_newer = F.coalesce(seq > F.col("last.version"), seq.isNotNull())
+    if by_version:
+        by_seq = F.when(outcome == "inserted", outcome).when(is_newer, "updated")
+        comparison = comparison.withColumn("outcome", by_seq)
+    confirming = F.when((outcome == "unchanged") & is_newer, seq)
+    is_listed = (F.col("offered") > 0) & ~_is_fresh()
+    is_claimed = is_listed & (~F.col("last.is_owned") | confirming.isNotNull())
+
     with lake.scratch("merge") as scratch:
-        touched = table.read(table.partitions_of(incoming))
-        comparison = scratch.materialize(compare_records(incoming, touched))
-        needs_write = F.col("needs_write")
-        figures = day_changes(comparison).agg(
-            table.partitions_where(needs_write),
-            *map(total, ("offered", *_OUTCOMES, "dropped")),
-            F.count_if(needs_write),
-        )
-        days, *counts = figures.first()
-        if days:
-            edits = comparison.where(_is_edited())
-            kept = _surviving(table.read(days), edits)
-            fresh = incoming.join(edits.where(_is_fresh()), [*RAW_KEY, "seq"], "left_semi")
-            if redelivered:
-                fresh = keep_last(fresh, RAW_KEY, ["seq"])
-            table.replace_partitions(kept.unionByName(conform(fresh, table.schema)), days)
-        return MergeCounts(*counts)
+        comparison, n_claimed = scratch.measure(comparison, F.count_if(is_claimed))
+        totals = map(total, ("offered", *_OUTCOMES, "dropped"))
+        figures = day_changes(comparison).agg(*totals, F.count_if("needs_write"))
+        counts = MergeCounts(*figures.collect()[0])
+        added = removed = claimed = None
+        if counts.inserted or counts.updated:
+            added = incoming.join(comparison.where(_is_fresh()), [*RAW_KEY, "seq"], "left_semi")
+            added = keep_last(added, RAW_KEY, ["seq"]) if redelivered else added
+        if counts.dropped:
+            removed = _obsolete(stored, comparison.where(_is_edited()))
+        elif counts.updated:
+            removed = comparison.where(outcome == "updated").select(*RAW_KEY, "last.*")
+        if n_claimed:
+            confirmed = F.col("last").withField("seq", confirming)
+            claimed = comparison.where(is_claimed).withColumn("last", confirmed)
+            claimed = claimed.select(*RAW_KEY, "last.*")
+        if counts.days_changed or n_claimed:
+            table.land(added, removed, claimed)
+    return counts
 
 
 def _is_fresh() -> Column:
@@ -113,11 +133,12 @@ def _is_edited() -> Column:
     return _is_fresh() | (F.col("dropped") > 0)
 
 
-def _surviving(stored: DataFrame, edits: DataFrame) -> DataFrame:
+def _obsolete(stored: DataFrame, edits: DataFrame) -> DataFrame:
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"edit.{name}")) for name in RAW_KEY]
     is_obsolete = (
         _is_fresh()
         | F.col("edit.activity_id").isNull()
-        | (F.col("old.position") != F.col("edit.last_position"))
+        | (F.col("old.position") != F.col("edit.last"))
     )
-    return stored.alias("old").join(edits.alias("edit"), [*same_key, is_obsolete], "left_anti")
+    obsolete = stored.alias("old").join(edits.alias("edit"), [*same_key, is_obsolete], "left_semi")
+    return obsolete.select(*RAW_KEY, "position.*")

@@ -1,35 +1,36 @@
-"""Build the typed tables from the raw layer, or from a caller's own list of raw files.
+"""Build the typed tables from what a lake holds, or from a caller's own list of raw files.
 
-The raw layer is the file tree as it is now together with the landed records. A file that is
-unchanged since it was compacted is taken from its raw table, which reads faster. Raw data is never
-changed, and a table stays as it was if its rebuild fails.
+A lake holds the file tree as it is now, the landed and claimed records, and what streams have
+brought. A file that is unchanged since it was compacted is taken from its raw table, which reads
+faster. Raw data is never changed, and a table stays as it was if its job fails.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake import schemas
+from stridelake.functions.numbers import total
 from stridelake.functions.paths import account_from_path
 from stridelake.lake import Lake
-from stridelake.operators.joins import broadcast_if_small
-from stridelake.operators.shape import report_frame, union_relaxed
+from stridelake.operators.membership import KeySet
+from stridelake.operators.shape import empty_frame, report_frame, union_relaxed
 from stridelake.plans import transforms
-from stridelake.plans.compaction import RawLayer, file_records
-from stridelake.schemas import DETAILS, INT, RECORDINGS, SUMMARIES, TEXT, struct_of
+from stridelake.plans.building import TableBuilder, Traced, parsed_files
+from stridelake.plans.lineage import as_entries, of_kind
+from stridelake.schemas import INT, LONG, RECORDINGS, SOURCES, SUMMARIES, TEXT, struct_of
 from stridelake.scratch import Scratch
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.tree import list_paths, look_up, read_listing, read_paths
-from stridelake.sources.upserts import replace_keys
+from stridelake.sources.tree import FileTree, changed_files, paths_in, raw_files
 
 logger = logging.getLogger(__name__)
 
-SOURCES = {"activities": SUMMARIES, "fit_records": RECORDINGS, "activity_metrics": DETAILS}
-
-_JSON_SCHEMAS = {SUMMARIES: schemas.SUMMARY_JSON, DETAILS: schemas.DETAIL_JSON}
+_MONTH = ["year", "month"]
+_DIFFERENCES = ["rows_added", "rows_removed", "rows_changed"]
+_MONTH_CHANGES = struct_of(year=INT, month=INT, **dict.fromkeys(_DIFFERENCES, LONG))
 
 
 @dataclass(frozen=True)
@@ -40,47 +41,72 @@ class Built:
     skipped: DataFrame | None = None
 
 
-def rebuild(lake: Lake, tables: Sequence[str] = tuple(schemas.TYPED_TABLES)) -> dict[str, int]:
+def rebuild(lake: Lake, tables: Sequence[str] = tuple(SOURCES)) -> dict[str, int]:
     """Replace typed tables whole, stopping at the first error, and return their row counts."""
     if unknown := set(tables) - set(SOURCES):
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(SOURCES)}")
     counts = {}
     for name in tables:
         with lake.scratch(name) as scratch:
-            counts[name] = lake.typed(name).replace(_all_rows(lake, name, scratch))
+            counts[name] = replace_table(TableBuilder(lake, name, scratch), "rebuild")
         logger.info("%s: %d rows written", name, counts[name])
     return counts
 
 
+def replace_table(builder: TableBuilder, run: str) -> int:
+    """Swap in a whole new table together with its lineage, and return its number of rows."""
+    table, (rows, entries) = builder.table, builder.build(run)
+    with table.swap(table.partitions()) as staging:
+        count = staging.table.append(rows)
+        entries += [_month_entries(staging.table.read()), as_entries("file", builder.layer.listing)]
+        staging.note.update(builder.lineage.extend(entries, builder.inputs, anew=True))
+    return count
+
+
 def refresh(lake: Lake, name: str) -> DataFrame:
-    """Bring a typed table to the state of a rebuild, rewriting only the months that differ.
+    """Bring a typed table to the state of a rebuild, at the cost of what has changed.
 
     Returns, for each month of the old or the new table, the rows added, removed, changed and now
     held, and whether the month was ``rewritten``.
     """
-    table = lake.typed(name)
     with lake.scratch(name) as scratch:
-        fresh = scratch.materialize(_all_rows(lake, name, scratch))
-        changes = _month_changes(table.read(), fresh, table.sort_by)
-        changes = report_frame(lake.spark, changes.collect(), changes.schema)
-        if months := table.partitions_of(changes.where("rewritten")):
-            table.replace_partitions(fresh.where(table.belongs_in(months)), months)
-    logger.info("%s: %d months rewritten", name, len(months))
-    return changes
-
-
-def refresh_activities(lake: Lake, name: str, activities: DataFrame, run: str) -> None:
-    """Build the rows of just some ``activity_id`` values anew, from a compacted raw table.
-
-    Only their records are parsed, and only a month that loses a row is rewritten.
+        builder = TableBuilder(lake, name, scratch)
+        lineage = builder.lineage
+        changes = update_table(builder, f"refresh_{lineage.generation}_{lineage.runs + 1}")
+    held = lake.typed(name).read().groupBy(_MONTH).agg(F.count("*").alias("row_count"))
+    figures = [total(column).alias(column) for column in (*_DIFFERENCES, "row_count")]
+    months = union_relaxed([changes, held]).groupBy(_MONTH).agg(*figures)
+    months = months.withColumn("rewritten", sum(map(F.col, _DIFFERENCES)) > 0)
+    return report_frame(lake.spark, months.collect(), months.schema)
+
+
+def update_table(builder: TableBuilder, run: str) -> DataFrame:
+    """Build anew the activities that a file, a landing or a stream has touched since the last run.
+
+    The lineage names their other records, which may win or lose now, and their months. Nothing else
+    is parsed or compared. A table without lineage is computed whole, once. Returns the rows added,
+    removed and changed in each month that was looked at.
     """
-    table, category = lake.typed(name), SOURCES[name]
-    raw, ids = lake.raw(category).read(), broadcast_if_small(activities.select("activity_id"))
-    stored = raw.join(ids, raw["activity_id"].eqNullSafe(ids["activity_id"]), "left_semi")
-    with lake.scratch(name) as scratch:
-        rows = _typed_rows(lake, category, _parsed_payloads(stored, category), scratch, run)
-        rows = scratch.materialize(rows)
-        replace_keys(table, ids, rows, table.partitions() | table.partitions_of(rows))
+    scratch, lineage, table = builder.scratch, builder.lineage, builder.table
+    if not lineage.runs:
+        rows, entries = builder.build(run)
+        entries.append(as_entries("file", builder.layer.listing))
+        return _swap_months(builder, Traced(scratch.materialize(rows), entries), table.read(), None)
+
+    touched = _touched_files(builder)
+    if touched is None and builder.inputs == lineage.inputs:
+        return empty_frame(scratch.spark, _MONTH_CHANGES)
+    news = scratch.materialize(_news(builder, touched).distinct())
+    ids = news.where("is_record").select("activity_id").distinct()
+    activities = KeySet(ids)
+    known = scratch.materialize(lineage.of(activities).where(F.col("kind").isin("record", "month")))
+    paths = news.select("path").union(of_kind(known, "record").select("path")).dropna()
+    rows, entries = builder.build(run, activities.select, paths)
+    # An activity that is gone needs an entry too, to replace its earlier ones.
+    entries.append(as_entries("record", ids))
+    entries += [] if touched is None else [as_entries("file", touched)]
+    old = activities.select(table.read(table.partitions_of(of_kind(known, "month"))))
+    return _swap_months(builder, Traced(scratch.materialize(rows), entries), old, activities)
 
 
 def build_from_files(
@@ -88,21 +114,28 @@ def build_from_files(
     name: str,
     paths: Sequence[str] | DataFrame,
     order: Sequence[Column | str] = ("path",),
+    scratch: Scratch | None = None,
 ) -> Built:
     """Build a typed table from just these files, of which the later in the list wins a duplicate.
 
     A long list is best given as a frame with a ``path`` column, which counts as sorted by ``order``
-    and is never collected.
+    and is opened in bounded batches.
 
     Paths are relative to the lake's file root. A missing or malformed JSON file is an error, while
-    a missing or bad recording is skipped and reported. No file and no stored table changes.
+    a missing or bad recording is skipped and reported. No file and no stored table changes. The
+    result lasts as long as ``scratch``, by default until the application ends.
     """
-    category = SOURCES[name]
+    category, scratch = SOURCES[name], scratch or lake.scratch(name)
     if isinstance(paths, DataFrame):
-        files, ranked, missing = _files_in_frame(lake, category, paths, order)
+        # These ids rise along the sorted partitions, so no single task has to number all the rows.
+        ranks = F.monotonically_increasing_id().alias("file_rank")
+        numbered = scratch.materialize(paths.orderBy(*order, "path").select("path", ranks))
     else:
-        files, ranked, missing = _files_in_list(lake, category, paths)
-    records = _parsed_files(files, category)
+        numbered = report_frame(lake.spark, enumerate(paths), struct_of(file_rank=LONG, path=TEXT))
+    ranked = numbered.groupBy("path").agg(F.max("file_rank").alias("file_rank"))
+    files = FileTree(lake.file_root, scratch).open(paths_in(numbered), missing_ok=True)
+    missing = ranked.join(files.listing, "path", "left_anti").select("path")
+    records = parsed_files(raw_files(files.contents(), category), category)
     if category != RECORDINGS:
         count, example = missing.agg(F.count("*"), F.min("path")).first()
         if count:
@@ -110,7 +143,7 @@ def build_from_files(
         typed = transforms.typed_activities if category == SUMMARIES else transforms.typed_metrics
         return Built(typed(records.join(ranked, "path"), order=["file_rank", "position"]))
 
-    decoded = lake.scratch(name).materialize(decode_recordings(records))
+    decoded = scratch.materialize(decode_recordings(records))
     absent = missing.withColumns(
         {"account_id": account_from_path(F.col("path")), "reason": F.lit("missing")}
     )
@@ -120,82 +153,68 @@ def build_from_files(
     return Built(transforms.typed_fit_records(decoded.join(ranked, "path"), "file_rank"), skipped)
 
 
-def _files_in_list(
-    lake: Lake, category: str, paths: Sequence[str]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The files that are there, the ``file_rank`` of each path, and the paths that are missing."""
-    spark, ranks = lake.spark, {path: rank for rank, path in enumerate(paths)}
-    listed = list_paths(spark, lake.file_root, list(ranks))
-    missing = sorted(ranks.keys() - {path for path, _, _ in listed})
-    return (
-        read_paths(spark, lake.file_root, category, listed),
-        report_frame(spark, ranks.items(), struct_of(path=TEXT, file_rank=INT)),
-        report_frame(spark, zip(missing), struct_of(path=TEXT)),
-    )
+def _touched_files(builder: TableBuilder) -> DataFrame | None:
+    """The files that have come, changed or gone since the table was built, if any."""
+    if not (builder.inputs.has_files or builder.lineage.inputs.has_files):
+        return None
+    differing = changed_files(builder.layer.listing, builder.lineage.files()).drop("earlier")
+    touched, count = builder.scratch.measure(differing, F.count("*"))
+    return touched if count else None
 
 
-def _files_in_frame(
-    lake: Lake, category: str, paths: DataFrame, order: Sequence[Column | str]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Like :func:`_files_in_list`, with all the work done by the executors."""
-    scratch = lake.scratch(category)
-    # These ids rise along the sorted partitions, so no single task has to number all the rows.
-    numbered = paths.orderBy(*order, "path").select(
-        "path", F.monotonically_increasing_id().alias("file_rank")
-    )
-    last = F.max("file_rank").alias("file_rank")
-    ranked = scratch.materialize(numbered).groupBy("path").agg(last)
-    listing = scratch.materialize(look_up(ranked, lake.file_root))
-    missing = listing.where(F.col("size").isNull()).select("path")
-    return read_listing(listing, lake.file_root, category), ranked, missing
+def _news(builder: TableBuilder, touched: DataFrame | None) -> DataFrame:
+    """Each ``path`` to look at again and, where ``is_record``, an ``activity_id`` to build anew."""
+    since, now = builder.lineage.inputs, builder.inputs
+    landed = builder.layer.table.changes(since.landings, now.landings)
+    records = [landed.select("activity_id", "path")]
+    if now.arrivals > since.arrivals:
+        records.append(builder.stream.activities(since.arrivals))
+    if touched is not None:
+        records.append(builder.lineage.activities_in(KeySet(touched.select("path"))))
+        records.append(builder.layer.activities_in(touched))
+    parts = [part.withColumn("is_record", F.lit(True)) for part in records]
+    return union_relaxed(parts if touched is None else [*parts, touched.select("path")])
 
 
-def _month_changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    place = F.struct("year", "month", *key).alias("place")
-    paired = old.select(place, F.struct("*").alias("old")).join(
-        new.select(place, F.struct("*").alias("new")), "place", "full"
+def _swap_months(
+    builder: TableBuilder, new: Traced, old: DataFrame, activities: KeySet | None
+) -> DataFrame:
+    """Put ``new`` in the place of the ``old`` rows of some ``activities``, by default of all.
+
+    A month in which rows were only added gets further files. Any other that differs is replaced.
+    """
+    table = builder.table
+    place = F.struct(*_MONTH, *table.sort_by)
+    compared = _month_changes(old, new.rows, place)
+    figures = compared.select(F.struct(*table.folder_names()).alias("folder"), "*").collect()
+    replaced = {tuple(row.folder) for row in figures if row.rows_removed or row.rows_changed}
+    extended = {tuple(row.folder) for row in figures if row.rows_added} - replaced
+
+    parts = [new.rows.where(table.belongs_in(replaced))] if replaced else []
+    if replaced and activities:
+        parts.append(activities.reject(table.read(replaced)))
+    if extended:
+        held, is_held = old.select(place.alias("held")), place == F.col("held")
+        parts.append(new.rows.where(table.belongs_in(extended)).join(held, is_held, "left_anti"))
+    with table.swap(replaced) as staging:
+        if parts:
+            staging.table.append(reduce(DataFrame.unionByName, parts))
+        entries = [*new.entries, _month_entries(new.rows)]
+        staging.note.update(builder.lineage.extend(entries, builder.inputs, anew=not activities))
+    logger.info("%s: %d months replaced, %d extended", table.path, len(replaced), len(extended))
+    return report_frame(table.spark, (row[1:] for row in figures), _MONTH_CHANGES)
+
+
+def _month_changes(old: DataFrame, new: DataFrame, place: Column) -> DataFrame:
+    paired = old.select(place.alias("place"), F.struct("*").alias("old")).join(
+        new.select(place.alias("place"), F.struct("*").alias("new")), "place", "full"
     )
-    counts = paired.groupBy("place.year", "place.month").agg(
+    return paired.groupBy("place.year", "place.month").agg(
         F.count_if(F.col("old").isNull()).alias("rows_added"),
         F.count_if(F.col("new").isNull()).alias("rows_removed"),
         F.count_if(F.col("old") != F.col("new")).alias("rows_changed"),
-        F.count("new").alias("row_count"),
     )
-    differences = F.col("rows_added") + F.col("rows_removed") + F.col("rows_changed")
-    return counts.withColumn("rewritten", differences > 0)
-
-
-def _parsed_files(files: DataFrame, category: str) -> DataFrame:
-    if category == RECORDINGS:
-        return file_records(files, category)
-    return transforms.parse_files(files, _JSON_SCHEMAS[category])
-
 
-def _parsed_payloads(stored: DataFrame, category: str) -> DataFrame:
-    if category == RECORDINGS:
-        return stored
-    return transforms.parse_payloads(stored, _JSON_SCHEMAS[category])
 
-
-def _all_rows(lake: Lake, name: str, scratch: Scratch) -> DataFrame:
-    category = SOURCES[name]
-    layer = RawLayer(lake, category, scratch)
-    fresh = layer.not_hidden(_parsed_files(layer.pending_files(), category))
-    stored = _parsed_payloads(layer.valid_records(), category).select(fresh.columns)
-    return _typed_rows(lake, category, fresh.unionByName(stored), scratch, "rebuild")
-
-
-def _typed_rows(
-    lake: Lake, category: str, records: DataFrame, scratch: Scratch, run: str
-) -> DataFrame:
-    if category == SUMMARIES:
-        return transforms.typed_activities(records)
-    if category == RECORDINGS:
-        decoded = scratch.materialize(decode_recordings(records))
-        lake.quarantine("recordings", bad_files(decoded), run)
-        return transforms.typed_fit_records(decoded)
-    documents = scratch.materialize(records)
-    without_id = documents.where(F.col("activity_id").isNull())
-    lake.quarantine("documents_without_id", without_id.select(*transforms.STORED_ORDER), run)
-    lake.quarantine("unknown_metric_keys", transforms.unknown_metric_keys(documents), run)
-    return transforms.typed_metrics(documents)
+def _month_entries(rows: DataFrame) -> DataFrame:
+    return as_entries("month", rows.select("activity_id", *_MONTH).distinct())

@@ -1,44 +1,48 @@
 """The recurring job: take up what is new in the service logs and keep the typed tables current.
 
-Rows arrive late and out of order, so a cursor would miss some. The job remembers which row numbers
-of each log it has seen, 64 to a bit mask, and finds the new ones from the number column alone. It
-also remembers a checksum of each activity's raw records, and builds typed rows anew only where that
-has changed. Progress is written last, so the run after a failure takes up the same rows again.
+The job remembers which row numbers of each log it has seen, and finds the new ones from the number
+column alone. From there on its work follows the news: landings read the days that they touch, the
+typed tables follow the landings' change feeds, and the counts of missing payloads are kept per day
+and taken again only for days in those feeds. Progress is written last, so the run after a failure
+takes up the same rows again.
 """
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.filesystem import glob
+from stridelake.filesystem import last_number, publish_json, read_json
 from stridelake.lake import Lake
-from stridelake.operators.joins import broadcast_if_small
-from stridelake.operators.shape import empty_frame, union_relaxed
-from stridelake.plans.compaction import compact, raw_inventory, stored_keys
+from stridelake.operators.masks import as_masks, merge_masks, numbers_in, subtract_masks
+from stridelake.operators.membership import KeySet
+from stridelake.operators.shape import union_relaxed
+from stridelake.plans.building import TableBuilder
+from stridelake.plans.compaction import RawLayer, raw_inventory
 from stridelake.plans.ingest import land_details, land_recordings, land_summaries
-from stridelake.plans.rebuild import SOURCES, rebuild, refresh_activities
+from stridelake.plans.rebuild import replace_table, update_table
 from stridelake.plans.validation import accepted, check_feed, rejected
 from stridelake.schemas import (
+    CATEGORIES,
     DATE,
     DETAILS,
     LONG,
     RAW_KEY,
     RECORDINGS,
+    SOURCES,
     SUMMARIES,
     TEXT,
     struct_of,
 )
 from stridelake.scratch import Scratch
 from stridelake.sources.datasets import ServiceLogs
+from stridelake.sources.runs import RunLog
 
 logger = logging.getLogger(__name__)
 
 _ROW_NUMBERS = {"feed": "seq", "responses": "response_id", "downloads": "download_id"}
-# What a run changed: ``bits`` of a log's block of rows, or of a category's checksum of an activity.
-_PROGRESS = struct_of(source=TEXT, key=LONG, bits=LONG)
+_SEEN = struct_of(log=TEXT, block=LONG, bits=LONG)
 _LISTED = struct_of(account_id=LONG, day=DATE, activity_id=LONG, seq=LONG)
 
 
@@ -53,97 +57,101 @@ class SyncReport:
     pending_recordings: int
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """``pending`` has the missing documents and recordings by day, as of the ``landings``."""
+
+    run: int = 0
+    landings: dict[str, int] = field(default_factory=dict)
+    pending: dict[str, list[int]] = field(default_factory=dict)
+
+
 def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
     """Reach the state that ingesting the whole logs and rebuilding would, from the new rows only.
 
     The first run is the backfill. A late recording or a newer document lands without its activity
     being listed again.
     """
-    folder = f"{lake.root}/sync"
-    finished, progress = _finished_runs(lake, folder)
-    run = finished + 1
-    label = f"sync_{run}"
-    listed = lake.versioned(f"{folder}/listed", _LISTED, keys=RAW_KEY[::-1], order=["seq"])
-    compact(lake)
-    with lake.scratch("sync") as scratch:
-        unseen = scratch.materialize(_unseen_rows(logs, progress))
-        new = {name: _marked_rows(logs, name, unseen) for name in _ROW_NUMBERS}
-        checked = scratch.materialize(check_feed(new["feed"]).drop("record"))
-        new_rows = checked.count()
-        new_rejects = lake.quarantine("listings", rejected(checked), label)
-
-        listed.write(accepted(checked))
-        latest = accepted(checked).join(listed.read(), _LISTED.names, "left_semi")
-        land_summaries(lake, scratch.materialize(latest))
-        asking = _asking(listed.read(), checked, new, scratch)
-        land_details(lake, asking, logs.responses, label)
-        land_recordings(lake, asking, logs.downloads, label)
+    spark, folder = lake.spark, f"{lake.root}/sync"
+
+    def progress_file(run: int) -> str:
+        return f"{folder}/progress-{run}.json"
 
-        changed = scratch.materialize(_changed_activities(lake, progress))
+    finished = last_number(spark, progress_file)
+    progress = _Progress(**read_json(spark, progress_file(finished))) if finished else _Progress()
+    seen = RunLog(spark, f"{folder}/seen", _SEEN, merge_masks, _SEEN.names[:2])
+    label = f"sync_{finished + 1}"
+    with lake.scratch("sync") as scratch:
+        layers = {category: RawLayer(lake, category, scratch) for category in CATEGORIES}
+        for layer in layers.values():
+            layer.compact()
+        unseen = scratch.materialize(subtract_masks(_visible_rows(logs), seen.read(finished)))
+        new = _marked_rows(logs, unseen) if finished else logs
+        new_rows, new_rejects = _land_news(lake, logs, new, scratch, label)
         for name, category in SOURCES.items():
-            activities = changed.where(F.col("source") == category).selectExpr("key AS activity_id")
-            if not finished:
-                rebuild(lake, [name])
-            elif not activities.isEmpty():
-                refresh_activities(lake, name, activities, label)
-        unseen.union(changed).write.mode("overwrite").parquet(f"{folder}/run-{run}")
-    report = SyncReport(run, new_rows, new_rejects, *_pending(lake))
+            builder = TableBuilder(lake, name, scratch, layers[category])
+            (update_table if builder.lineage.runs else replace_table)(builder, label)
+        progress = _advance(lake, progress)
+        seen.write(progress.run, unseen)
+        publish_json(spark, progress_file(progress.run), asdict(progress))
+    pending = map(sum, zip((0, 0), *progress.pending.values()))
+    report = SyncReport(progress.run, new_rows, new_rejects, *pending)
     logger.info("%s", report)
     return report
 
 
-def _finished_runs(lake: Lake, folder: str) -> tuple[int, DataFrame]:
-    markers = glob(lake.spark, f"{folder}/run-*/_SUCCESS")
-    if not markers:
-        return 0, empty_frame(lake.spark, _PROGRESS)
-    runs = [marker.removesuffix("/_SUCCESS") for marker in markers]
-    return len(runs), lake.spark.read.schema(_PROGRESS).parquet(*runs)
-
-
-def _block_and_bit(log: str) -> tuple[Column, Column]:
-    number = _ROW_NUMBERS[log]
-    return F.expr(f"{number} >> 6"), F.expr(f"1L << int({number} & 63)")
-
-
-def _unseen_rows(logs: ServiceLogs, progress: DataFrame) -> DataFrame:
-    visible = [
-        getattr(logs, log).select(F.lit(log), *_block_and_bit(log)).toDF(*_PROGRESS.names)
-        for log in _ROW_NUMBERS
-    ]
-    seen = progress.where(F.col("source").isin(*_ROW_NUMBERS)).withColumnRenamed("bits", "seen")
-    unseen = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("seen"))))
-    return _differences([*visible, seen], unseen)
-
-
-def _changed_activities(lake: Lake, progress: DataFrame) -> DataFrame:
-    checksum = F.xxhash64("path", "position", "seq", "digest")
-    records = raw_inventory(lake).select("category", "activity_id", checksum).toDF(*_PROGRESS.names)
-    known = progress.where(F.col("source").isin(*SOURCES.values()))
-    return _differences([records, known], F.bit_xor("bits"))
-
-
-def _differences(parts: list[DataFrame], bits: Column) -> DataFrame:
-    merged = union_relaxed(parts).groupBy("source", "key").agg(bits.alias("bits"))
-    return merged.where(F.col("bits") != 0)
-
-
-def _marked_rows(logs: ServiceLogs, log: str, masks: DataFrame) -> DataFrame:
-    block, bit = _block_and_bit(log)
-    own = broadcast_if_small(masks.where(F.col("source") == log).drop("source"))
-    is_marked = (block == F.col("key")) & (bit.bitwiseAND(F.col("bits")) != 0)
-    return getattr(logs, log).join(own, is_marked, "left_semi")
-
-
-def _asking(
-    listed: DataFrame, checked: DataFrame, new: Mapping[str, DataFrame], scratch: Scratch
-) -> DataFrame:
-    """All listed keys of the activities that any log has news about."""
-    sources = accepted(checked), new["responses"], new["downloads"]
-    news = union_relaxed(rows.select("activity_id") for rows in sources)
-    return scratch.materialize(listed.join(news.distinct(), "activity_id", "left_semi"))
-
-
-def _pending(lake: Lake) -> tuple[int, int]:
-    held = stored_keys(lake).groupBy(*RAW_KEY).agg(F.collect_set("category").alias("held"))
-    lacking = [F.count_if(~F.array_contains("held", name)) for name in (DETAILS, RECORDINGS)]
-    return tuple(held.where(F.array_contains("held", SUMMARIES)).agg(*lacking).first())
+def _visible_rows(logs: ServiceLogs) -> DataFrame:
+    return union_relaxed(
+        as_masks(getattr(logs, log), number).withColumn("log", F.lit(log))
+        for log, number in _ROW_NUMBERS.items()
+    )
+
+
+def _marked_rows(logs: ServiceLogs, masks: DataFrame) -> ServiceLogs:
+    marked = {
+        log: KeySet(numbers_in(masks.where(F.col("log") == log), number)).select(getattr(logs, log))
+        for log, number in _ROW_NUMBERS.items()
+    }
+    return ServiceLogs(**marked)
+
+
+def _land_news(
+    lake: Lake, logs: ServiceLogs, new: ServiceLogs, scratch: Scratch, label: str
+) -> tuple[int, int]:
+    """Land all that the ``new`` rows bear on, and count the new feed rows and their rejects."""
+    checked, n_rows = scratch.measure(check_feed(new.feed).drop("record"), F.count("*"))
+    n_rejects, listings = lake.quarantine("listings", rejected(checked), label), accepted(checked)
+    listed = lake.versioned(f"{lake.root}/sync/listed", _LISTED, RAW_KEY[::-1], order=["seq"])
+    if n_rows > n_rejects:
+        listed.write(listings)
+
+    sources = listings, new.responses, new.downloads
+    news = KeySet(scratch.materialize(union_relaxed(s.select("activity_id") for s in sources)))
+    asking, n_asking = scratch.measure(listed.read(among=news.select), F.count("*"))
+    if n_rows > n_rejects:
+        latest = listings.join(asking, _LISTED.names, "left_semi")
+        land_summaries(lake, scratch.materialize(latest))
+    if n_asking:
+        land_details(lake, asking, logs.responses, label)
+        land_recordings(lake, asking, logs.downloads, label)
+    return n_rows, n_rejects
+
+
+def _advance(lake: Lake, progress: _Progress) -> _Progress:
+    """Count the missing payloads again on the days that any job has changed since the last run."""
+    tables = {category: lake.raw(category) for category in CATEGORIES}
+    stored, days, pending = tables[SUMMARIES].stored, None, {}
+    if progress.run:
+        feeds = union_relaxed(tables[c].changes(after) for c, after in progress.landings.items())
+        days = {partition[:3] for partition in stored.partitions_of(feeds)}
+        names = {day[-1] for day in days}
+        pending = {day: counts for day, counts in progress.pending.items() if day not in names}
+
+    is_held = [F.bool_or(F.col("category") == name).alias(name) for name in CATEGORIES]
+    keys = raw_inventory(lake, days=days).groupBy(RAW_KEY).agg(*is_held)
+    listed = keys.where(F.col(SUMMARIES) & F.col("activity_id").isNotNull())
+    lacking = [F.count_if(~F.col(category)) for category in (DETAILS, RECORDINGS)]
+    for day, *counts in listed.groupBy(stored.folder_names()[2]).agg(*lacking).collect():
+        pending[day] = counts
+    landings = {category: table.landings() for category, table in tables.items()}
+    return _Progress(progress.run + 1, landings, pending)

@@ -42,7 +42,18 @@ def parse_payloads(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def typed_activities(summaries: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
-    """One row per activity. Summaries without id share one row.
+    """One row per activity, from parsed summaries."""
+    return last_activities(typed_summaries(summaries, order), order)
+
+
+def last_activities(typed: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
+    """The last of each activity's typed summaries. Those without id share one row."""
+    latest = keep_last(typed, ["activity_id"], order)
+    return conform(latest.withColumns(year_month(F.col("start_time_local"))), schemas.ACTIVITIES)
+
+
+def typed_summaries(summaries: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
+    """Each summary in typed columns, beside the columns of its ``order``.
 
     A measure that is neither a number nor numeric text fails the job; a bad start time is null.
     """
@@ -51,7 +62,7 @@ def typed_activities(summaries: DataFrame, order: Sequence[str] = STORED_ORDER)
         require_number(record[key], F.concat(F.lit(f"{key} in "), "path")).alias(column)
         for key, column in schemas.SUMMARY_MEASURES.items()
     ]
-    typed = summaries.select(
+    return summaries.select(
         *order,
         "activity_id",
         "account_id",
@@ -60,8 +71,6 @@ def typed_activities(summaries: DataFrame, order: Sequence[str] = STORED_ORDER)
         parse_wall_clock(as_text(record["startTimeGMT"])).alias("start_time_utc"),
         *measures,
     )
-    latest = keep_last(typed, ["activity_id"], order)
-    return conform(latest.withColumns(year_month(F.col("start_time_local"))), schemas.ACTIVITIES)
 
 
 def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
@@ -84,7 +93,12 @@ def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) ->
 
 def typed_fit_records(decoded: DataFrame, order: str = "path") -> DataFrame:
     """One row per activity and second, from decoded recordings."""
-    return conform(_last_samples(decoded_samples(decoded, order), [order]), schemas.FIT_RECORDS)
+    return last_fit_records(decoded_samples(decoded, order), order)
+
+
+def last_fit_records(samples: DataFrame, order: str = "path") -> DataFrame:
+    """The last of the device samples of each activity and second."""
+    return conform(_last_samples(samples, [order]), schemas.FIT_RECORDS)
 
 
 def _last_samples(samples: DataFrame, order: Sequence[str]) -> DataFrame:

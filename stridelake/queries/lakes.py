@@ -10,7 +10,7 @@ from stridelake.operators.shape import union_relaxed
 from stridelake.plans.compaction import store_files
 from stridelake.schemas import CATEGORIES, TYPED_TABLES
 from stridelake.sources.datasets import FILE_TABLES, load, load_files
-from stridelake.sources.tree import write_tree
+from stridelake.sources.export import write_tree
 
 
 def lake_with_tree(

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.json_values import as_number, as_text, member, members
+from stridelake.lake import Lake
 from stridelake.operators.shape import evaluate_once, report_frame, union_relaxed
 from stridelake.plans.compaction import compact, current_records, daily_record_counts, stored_keys
+from stridelake.plans.feed_index import FeedIndex
 from stridelake.plans.ingest import ingest, ingest_by_month
 from stridelake.plans.transforms import parse_payloads
 from stridelake.queries.lakes import lake_with_raw_tables, lake_with_tree
@@ -115,8 +117,47 @@ def compact_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return daily_record_counts(lake)
 
 
-def _landed(spark: SparkSession, folder: str, category: str) -> DataFrame:
-    """Land one category of the whole feed, and read back the current record of every key."""
+def claimed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest over the tree, and list the files' records that would now outlive their files.
+
+    ``confirmed_by`` numbers the log row that equals the record; null if the key was only listed.
+    """
+    lake = lake_with_tree(spark, folder)
+    ingest(lake, load_logs(spark, folder), date.min, date.max)
+    return union_relaxed(
+        lake.raw(category)
+        .claims.read()
+        .select(F.lit(category).alias("category"), *RAW_KEY, F.col("seq").alias("confirmed_by"))
+        for category in CATEGORIES
+    )
+
+
+def summary_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What landing the feed did to the stored summaries: each record added, removed or claimed."""
+    changes = _ingested(spark, folder, SUMMARIES).raw(SUMMARIES).changes(after=1)
+    return changes.select("change", *RAW_KEY, "position", "seq")
+
+
+def vacuum_raw_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed, free the space of all replaced summaries, and report each rewritten day."""
+    rewritten = _ingested(spark, folder, SUMMARIES).raw(SUMMARIES).vacuum()
+    return rewritten.select(F.to_date("day").alias("day"), "records_kept", "records_dropped")
+
+
+def index_feed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the summaries, and read each local day's number of feed rows from the feed's index."""
+    lake, logs = Lake.temporary(spark), load_logs(spark, folder)
+    ingest(lake, logs, date.min, date.max, [SUMMARIES])
+    return FeedIndex(lake, logs.name).days()
+
+
+def _ingested(spark: SparkSession, folder: str, category: str) -> Lake:
+    """A lake whose first landing is one category's stored files, and its second the whole feed."""
     lake = lake_with_raw_tables(spark, folder, [category])
     ingest(lake, load_logs(spark, folder), date.min, date.max, [category])
-    return current_records(lake, category)
+    return lake
+
+
+def _landed(spark: SparkSession, folder: str, category: str) -> DataFrame:
+    """Land one category of the whole feed, and read back the current record of every key."""
+    return current_records(_ingested(spark, folder, category), category)

@@ -10,9 +10,10 @@ from stridelake.lake import Lake
 from stridelake.operators.shape import union_relaxed
 from stridelake.plans import sql
 from stridelake.plans.ingest import ingest
-from stridelake.plans.rebuild import SOURCES, build_from_files, rebuild
+from stridelake.plans.lineage import Lineage
+from stridelake.plans.rebuild import build_from_files, rebuild
 from stridelake.queries.lakes import lake_with_tree, lake_with_typed_tables
-from stridelake.schemas import DETAILS, RECORDINGS, SUMMARIES, TYPED_TABLES
+from stridelake.schemas import DETAILS, RECORDINGS, SOURCES, SUMMARIES, TYPED_TABLES
 from stridelake.sources.datasets import load_files, load_logs
 
 ACTIVITIES_BY_TYPE = """
@@ -74,6 +75,13 @@ def build_from_file_list(spark: SparkSession, folder: str) -> DataFrame:
     return union_relaxed(figures)
 
 
+def file_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each summary file with the activities that it holds, and the month where each ended up."""
+    lake = lake_with_tree(spark, folder, [SUMMARIES])
+    rebuild(lake, ["activities"])
+    return Lineage(lake, "activities").trace()
+
+
 def feed_to_sql(spark: SparkSession, folder: str) -> DataFrame:
     """From an empty lake: ingest the logs, rebuild, and total activities and samples by sport."""
     lake = Lake.temporary(spark)

@@ -115,12 +115,13 @@ BINARY_FILES = struct_of(path=TEXT, account_id=LONG, modified_at=TIME, content=B
 
 # Raw tables. ``path`` and ``position`` order the copies of a record; ``seq`` and ``fetched_at``
 # name the log row that brought it, and are null for a record taken over from a file. ``from_tree``
-# is true if that file lies in the lake's tree, whose changes the record then follows; else null.
+# is true if that file lies in the lake's tree, whose changes the record follows until an ingest
+# claims it; else null. ``landing`` numbers the write that added the record.
 _RAW_RECORD = dict(
     account_id=LONG, day=DATE, activity_id=LONG, path=TEXT, position=INT, seq=LONG, fetched_at=TIME
 )
-RAW_JSON = struct_of(**_RAW_RECORD, from_tree=FLAG, digest=TEXT, payload=TEXT)
-RAW_BINARY = struct_of(**_RAW_RECORD, from_tree=FLAG, digest=TEXT, content=BYTES)
+RAW_JSON = struct_of(**_RAW_RECORD, from_tree=FLAG, landing=LONG, digest=TEXT, payload=TEXT)
+RAW_BINARY = struct_of(**_RAW_RECORD, from_tree=FLAG, landing=LONG, digest=TEXT, content=BYTES)
 RAW_TABLES = {SUMMARIES: RAW_JSON, DETAILS: RAW_JSON, RECORDINGS: RAW_BINARY}
 ACCOUNT_DAY = ["account_id", "day"]
 RAW_KEY = [*ACCOUNT_DAY, "activity_id"]
@@ -158,6 +159,7 @@ TYPED_TABLES = {
     "fit_records": FIT_RECORDS,
     "activity_metrics": ACTIVITY_METRICS,
 }
+SOURCES = {"activities": SUMMARIES, "fit_records": RECORDINGS, "activity_metrics": DETAILS}
 SAMPLE_KEY = ["activity_id", "timestamp"]
 
 HEART_ZONES = struct_of(zone_id=LONG, zone_name=TEXT, low_bpm=INT, high_bpm=INT)

@@ -6,9 +6,9 @@ executor, and reading them back gives the optimizer true sizes and lets it prune
 
 import tempfile
 import uuid
-from typing import Self
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stridelake.filesystem import hadoop_path
 from stridelake.session import session_defaults
@@ -44,6 +44,7 @@ class Scratch:
         self._filesystem.mkdirs(self._folder)
         self._filesystem.deleteOnExit(self._folder)
         self._slots: dict[str, str] = {}
+        self.spark = spark
         self.path: str = self._folder.toString()
 
     def __enter__(self) -> Self:
@@ -53,12 +54,16 @@ class Scratch:
         self._filesystem.delete(self._folder, True)
         self._filesystem.cancelDeleteOnExit(self._folder)
 
+    def new_folder(self) -> str:
+        """A path in this space that nothing uses yet."""
+        return f"{self.path}/{uuid.uuid4().hex}"
+
     def materialize(self, rows: DataFrame, slot: str | None = None) -> DataFrame:
         """Compute ``rows`` now, and return them without their lineage.
 
         A loop names a ``slot``: the files of the slot's previous result go once this one is safe.
         """
-        spark, target = rows.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
+        spark, target = rows.sparkSession, self.new_folder()
         with session_defaults(spark, _WRITE_SETTINGS):
             rows.write.parquet(target)
         if slot in self._slots:
@@ -67,6 +72,12 @@ class Scratch:
             self._slots[slot] = target
         return spark.read.schema(rows.schema).parquet(target)
 
+    def measure(self, rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+        """The materialized ``rows``, followed by aggregates that are taken on the way."""
+        observed, names = Observation(), [f"figure_{place}" for place in range(len(aggregates))]
+        named = [value.alias(name) for value, name in zip(aggregates, names)]
+        return self.materialize(rows.observe(observed, *named)), *map(observed.get.get, names)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them until the application ends."""

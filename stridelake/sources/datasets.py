@@ -1,11 +1,13 @@
 """Read a dataset: a folder with one ``{table}.parquet`` for each log, file set and typed table."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import schemas
+from stridelake.filesystem import qualified
 from stridelake.functions.paths import ENDINGS, day_from_path
 
 _SCHEMAS = {
@@ -35,17 +37,25 @@ class ServiceLogs:
     downloads: DataFrame
 
 
+@dataclass(frozen=True)
+class NamedLogs(ServiceLogs):
+    """Logs in which a row number always means the same row, so that a lake may index them."""
+
+    name: str
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of a dataset, with its declared schema."""
     return spark.read.schema(_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
 
 
-def load_logs(spark: SparkSession, folder: str) -> ServiceLogs:
-    """The three service logs of a dataset."""
-    return ServiceLogs(
+def load_logs(spark: SparkSession, folder: str) -> NamedLogs:
+    """The three service logs of a dataset, named after its folder."""
+    return NamedLogs(
         feed=load(spark, folder, "activity_feed"),
         responses=load(spark, folder, "detail_responses"),
         downloads=load(spark, folder, "fit_downloads"),
+        name=hashlib.sha256(qualified(spark, folder).encode()).hexdigest()[:16],
     )
 
 

@@ -1,28 +1,59 @@
 """Parquet tables in Hive-style folders, partitioned by month, by day or by bucket.
 
-Every replacement goes through Spark's partition overwrite, which writes to a hidden staging folder
-and swaps partitions in only once all tasks have succeeded. A failed job leaves the table as it was.
-The swap is one rename per partition, not a transaction, and a table has one writer at a time.
+A change that must happen whole is a *swap*. The new rows are first written to a hidden staging
+folder. Publishing one marker file then decides the swap: it names that folder and the partitions to
+be replaced. Only after that are those partitions overwritten with nothing and the staged files
+moved in. A stop before the marker leaves the old table. After it, readers take what is not in place
+yet from the staging folder, and the next writer ends the move. A table has one writer at a time.
 """
 
 import secrets
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, ClassVar, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridelake.filesystem import exists, file_sizes, glob
+from stridelake.filesystem import (
+    count_files,
+    exists,
+    file_sizes,
+    glob,
+    hadoop_path,
+    last_number,
+    move_data,
+    publish_json,
+    read_json,
+    touch,
+)
 from stridelake.operators.shape import conform, empty_frame
 
 # The values in one partition's folder names, such as ("2025", "01").
 Partition = tuple[str, ...]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Spark starts a job to list more folders than this.
+_FEW_FOLDERS = 32
+
+
+class Staging(NamedTuple):
+    """The empty ``table`` that takes a swap's new rows, and the ``note`` to publish with them."""
+
+    table: "PartitionedTable"
+    note: dict[str, Any]
+
+
+@dataclass(frozen=True)
+class _Swap:
+    number: int = 0
+    staged: str = ""
+    replaced: Sequence[Sequence[str]] = ()
+    note: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -41,38 +72,41 @@ class PartitionedTable(ABC):
     levels: ClassVar[tuple[str, ...]]
 
     def partitions(self) -> set[Partition]:
-        """The partitions that are stored."""
-        return self._stored(len(self.levels))
+        """The partitions that the table has."""
+        stored, swap = self._stored(len(self.levels)), self._last_swap()
+        if staged := self._staged(swap):
+            return stored - self._outgoing(swap) | staged.partitions()
+        return stored
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in. Calendar and buckets bound their number."""
         places = rows.select(*self._partition_columns()).distinct()
-        return set(places.select(*self._folder_names()).collect())
-
-    def partitions_where(self, condition: Column) -> Column:
-        """An aggregate that lists the partitions of the rows that meet a condition."""
-        return F.collect_set(F.when(condition, F.struct(*self._folder_names())))
+        return set(map(tuple, places.select(*self.folder_names()).collect()))
 
     def belongs_in(self, partitions: Collection[Partition]) -> Column:
         """A filter for the rows that belong in one of ``partitions``."""
-        return F.concat_ws("/", *self._folder_names()).isin(["/".join(p) for p in partitions])
+        return F.concat_ws("/", *self.folder_names()).isin(["/".join(p) for p in partitions])
+
+    def folder_names(self) -> list[Column]:
+        """A row's partition, as one column per level."""
+        return [
+            F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)).alias(level)
+            for level, value in zip(self.levels, self._level_values())
+        ]
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A table that was never written is empty."""
-        # Whole months are quicker to list than their days one by one, unless those have buckets.
-        depth = min(len(self.levels), 2)
-        if partitions is None:
-            folders = self._stored(depth)
-        else:
-            depth = len(self.levels) if "bucket" in self.levels else depth
-            wanted = {tuple(partition[:depth]) for partition in partitions}
-            folders = {folder for folder in wanted if exists(self.spark, self._folder(folder))}
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, sorted(folders))).select(*self.schema.names)
-        is_exact = partitions is None or depth == len(self.levels)
-        return rows if is_exact else rows.where(self.belongs_in(partitions))
+        """All rows, or those of some partitions. A table that was never written is empty.
+
+        A partition without its bucket stands for all buckets.
+        """
+        rows, swap = self._read_stored(partitions), self._last_swap()
+        if staged := self._staged(swap):
+            return rows.where(~self.belongs_in(self._outgoing(swap))).union(staged.read(partitions))
+        return rows
+
+    def note(self) -> dict[str, Any]:
+        """What the last swap published along with its rows."""
+        return self._last_swap().note
 
     def files(self, partition: Partition) -> dict[str, int]:
         """The bytes of each data file of a partition, by name."""
@@ -80,26 +114,108 @@ class PartitionedTable(ABC):
 
     def append_and_locate(self, rows: DataFrame) -> set[Partition]:
         """Add rows without touching a stored file, and return the partitions that took some."""
-        return self._write(rows, "append")[1]
+        return self._write(rows)[1]
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without touching a stored file, and return their number."""
-        return self._write(rows, "append")[0]
+        return self._write(rows)[0]
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         """Make ``rows`` the whole content of ``partitions``, and return their number.
 
         ``rows`` may be computed from those same partitions. All others stay untouched.
         """
-        count, written = self._write(rows, "overwrite")
-        if emptied := set(partitions) - written:
-            self._overwrite_with_nothing(emptied)
-        return count
+        with self.swap(partitions) as staging:
+            return staging.table.append(rows)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
         return self.replace_partitions(rows, self.partitions())
 
+    @contextmanager
+    def swap(self, replaced: Collection[Partition] = ()) -> Iterator[Staging]:
+        """Replace some partitions, or none, by what the block stages: all of it or nothing."""
+        last, name = self._last_swap(), f"_staged-{uuid.uuid4().hex}"
+        swap = _Swap(last.number + 1, name, sorted(map(list, replaced)))
+        filesystem, folder = hadoop_path(self.spark, f"{self.path}/{name}")
+        filesystem.mkdirs(folder)
+        try:
+            yield Staging(replace(self, path=f"{self.path}/{name}"), swap.note)
+            # Not sooner, because the block may be reading the files that this moves.
+            self._finish(last)
+        except BaseException:
+            filesystem.delete(folder, True)
+            raise
+        publish_json(self.spark, self._marker(swap.number), asdict(swap))
+        self._finish(swap)
+        filesystem.delete(folder, True)
+
+    def _marker(self, number: int, kind: str = "json") -> str:
+        return f"{self.path}/_swaps/{number}.{kind}"
+
+    def _last_swap(self) -> _Swap:
+        number = last_number(self.spark, self._marker)
+        return _Swap(**read_json(self.spark, self._marker(number))) if number else _Swap()
+
+    def _staged(self, swap: _Swap) -> Self | None:
+        """What a stopped swap has left in its staging folder."""
+        path = f"{self.path}/{swap.staged}"
+        return replace(self, path=path) if swap.staged and exists(self.spark, path) else None
+
+    def _outgoing(self, swap: _Swap) -> set[Partition]:
+        """The partitions whose folders may still hold rows from before a swap."""
+        if swap.replaced and not exists(self.spark, self._marker(swap.number, "cleared")):
+            return set(map(tuple, swap.replaced))
+        return set()
+
+    def _finish(self, swap: _Swap) -> None:
+        if staged := self._staged(swap):
+            if outgoing := self._outgoing(swap):
+                self._clear(outgoing)
+                touch(self.spark, self._marker(swap.number, "cleared"))
+            move_data(self.spark, staged.path, self.path)
+
+    def _clear(self, partitions: set[Partition]) -> None:
+        """Empty some partitions, a whole year or month at a time where nothing in it stays."""
+        stored, depths = self._stored(len(self.levels)), range(1, len(self.levels) + 1)
+        staying = {partition[:depth] for partition in stored - partitions for depth in depths}
+        widest = {
+            next(partition[:depth] for depth in depths if partition[:depth] not in staying)
+            for partition in stored & partitions
+        }
+        for folder in sorted(widest):
+            if count_files(self.spark, self._folder(folder)):
+                self._overwrite_with_nothing(folder)
+
+    def _overwrite_with_nothing(self, folder: Partition) -> None:
+        view, levels = f"partitions_{uuid.uuid4().hex}", self.levels[len(folder) - 1 :]
+        columns = ", ".join(f"{name} string" for name in ("unused", *levels))
+        reader = self.spark.read.schema(columns).option("partitionOverwriteMode", "static")
+        reader.parquet(self._folder(folder[:-1])).createTempView(view)
+        named, blanks = ", ".join([f"{levels[0]} = :value", *levels[1:]]), ["''"] * len(levels)
+        nothing = f"SELECT {', '.join(blanks)} WHERE false"
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE {view} PARTITION ({named}) {nothing}", args={"value": folder[-1]}
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def _read_stored(self, partitions: Collection[Partition] | None) -> DataFrame:
+        # Whole months are quicker to list than many of their days, unless those have buckets.
+        depth = min(len(self.levels), 2)
+        by_month = len(partitions or ()) > _FEW_FOLDERS and "bucket" not in self.levels
+        if partitions is None:
+            folders = self._stored(depth)
+        else:
+            wanted = {tuple(p[:depth] if by_month else p) for p in partitions}
+            folders = {folder for folder in wanted if exists(self.spark, self._folder(folder))}
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*map(self._folder, sorted(folders))).select(*self.schema.names)
+        return rows.where(self.belongs_in(partitions)) if by_month else rows
+
     def _stored(self, depth: int) -> set[Partition]:
         return {
             tuple(name.partition("=")[2] for name in folder.split("/")[-depth:])
@@ -117,15 +233,10 @@ class PartitionedTable(ABC):
     def _level_values(self) -> list[Column]:
         """A row's value for each level of folders."""
 
-    def _folder_names(self) -> list[Column]:
-        return [
-            F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)).alias(level)
-            for level, value in zip(self.levels, self._level_values())
-        ]
-
-    def _write(self, rows: DataFrame, mode: str) -> tuple[int, set[Partition]]:
+    def _write(self, rows: DataFrame) -> tuple[int, set[Partition]]:
+        self._finish(self._last_swap())
         rows = conform(rows, self.schema)
-        columns = [*rows.drop(*self.levels).columns, *self._folder_names()]
+        columns = [*rows.drop(*self.levels).columns, *self.folder_names()]
         # Either way a large partition is shared among tasks and a small one makes few files.
         if self.sort_by:
             placed = rows.orderBy(*self._partition_columns(), *self.sort_by).select(columns)
@@ -137,30 +248,13 @@ class PartitionedTable(ABC):
             F.count("*").alias("rows"),
             F.collect_set(F.concat_ws("/", *self.levels)).alias("partitions"),
         )
-        writer = (
-            observed.write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            # Under the default number, a commit would publish what a killed append left behind.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        )
+        # Under the default number, a commit would publish what a killed append left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = observed.write.mode("append").options(**attempt)
         writer.partitionBy(*self.levels).parquet(self.path)
         figures = written.get
         return figures["rows"], {tuple(name.split("/")) for name in figures["partitions"]}
 
-    def _overwrite_with_nothing(self, partitions: Collection[Partition]) -> None:
-        """Overwrite partitions by name, since a dynamic overwrite skips those without rows."""
-        view = f"partitions_{uuid.uuid4().hex}"
-        columns = ", ".join(f"{name} string" for name in ("unused", *self.levels))
-        reader = self.spark.read.schema(columns).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path).createTempView(view)
-        named = ", ".join(f"{level} = :{level}" for level in self.levels)
-        statement = f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT '' WHERE false"
-        try:
-            for partition in partitions:
-                self.spark.sql(statement, args=dict(zip(self.levels, partition)))
-        finally:
-            self.spark.catalog.dropTempView(view)
-
 
 class MonthTable(PartitionedTable):
     """A table partitioned by its integer columns ``year`` and ``month``, which may be null."""

@@ -1,231 +1,278 @@
-"""List, read and write a folder tree of very many small raw files.
+"""List and read very many small files, through the session's own storage settings.
 
-Contents are read by Spark's ``binaryFile`` source. That source silently omits empty files and names
-that start with ``_`` or ``.``, although they must be reported or taken in. So the executors also
-list the tree, one level of folders per stage, and the few omitted files are added from that
-listing. That source also needs all paths in one process, so the files that a table of paths names
-are looked up and read by the executors alone.
+Spark's ``binaryFile`` source lists folders on the executors and reads the files there, but holds
+all their names in one process. So it is given a bounded batch of files at a time, cut by the file
+counts that the storage reports. One batch serves for both listing and reading. Several are written
+to scratch space one after the other.
+
+That source leaves out two kinds of file that must not be missed. Empty files are in its index, and
+are taken from there. Hidden names show as a shortfall against the count: only then are they looked
+for, a hidden folder is loaded by its own name, and a hidden file through a plainly named copy.
 """
 
 import posixpath
 import re
-import uuid
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
-from functools import partial
-from itertools import batched
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import batched, chain, compress
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.filesystem import exists, qualified
-from stridelake.functions.paths import ENDINGS, account_from_path, day_from_path
+from stridelake.filesystem import (
+    children,
+    copy_file,
+    count_files,
+    exists,
+    glob,
+    hadoop_path,
+    is_file,
+    qualified,
+)
+from stridelake.functions.paths import ENDINGS, account_day
 from stridelake.operators.shape import empty_frame, report_frame
 from stridelake.schemas import BYTES, LONG, RECORDINGS, TEXT, struct_of
+from stridelake.scratch import Scratch
 from stridelake.session import session_defaults
 
-LISTING = struct_of(path=TEXT, size=LONG, modified_ns=LONG)
+# An empty file has the time 0, since its size says all about it.
+LISTING = struct_of(path=TEXT, size=LONG, modified_ms=LONG)
 
 _CONTENTS = struct_of(path=TEXT, content=BYTES)
-_HIDDEN = r"(\A|/)[_.]|\._COPYING_/"
-_PATHS_PER_BATCH = 10_000
-
-Batches = Iterator[pa.RecordBatch]
+# The names of the files that Spark does not read, and of the folders that it does not enter.
+_HIDDEN_FILE = r"(_[^/=]*|\.[^/]*|[^/]*\._COPYING_)"
+_HIDDEN_FOLDER = rf"(?!_metadata|_common_metadata){_HIDDEN_FILE}"
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+_REQUESTS_AT_ONCE, _PLACES_PER_THREAD = 32, 256
+
+
+class Files(NamedTuple):
+    """A stored :data:`LISTING`, and a function that gives each ``path`` with its ``content``."""
+
+    listing: DataFrame
+    contents: Callable[[], DataFrame]
+
+
+class FileTree:
+    """The files below a root, by relative path. Results last as long as the scratch space."""
+
+    def __init__(self, root: str, scratch: Scratch, batch_files: int = 100_000):
+        self._spark, self._scratch, self._batch_files = scratch.spark, scratch, batch_files
+        self._root = qualified(self._spark, root).removesuffix("/")
+
+    def category(self, category: str) -> Files:
+        """Each file with a category's ending, at any depth below that folder of any account."""
+        accounts = children(self._spark, self._address("accounts"))
+        owners = chain([""], (f"accounts/{name}/" for name in accounts))
+        return self.find((f"{owner}bronze/{category}" for owner in owners), ENDINGS[category])
+
+    def find(self, folders: Iterable[str] = ("",), ending: str = "") -> Files:
+        """Each file with an ending at any depth below some folders, which need not exist."""
+        batches = self._found(folders, ending)
+        first, second = next(batches, None), next(batches, None)
+        if not second:
+            return first or self._no_files()
+        listing = self._gathered(chain([first, second], batches), with_contents=False).listing
+        return Files(listing, lambda: self.open(paths_in(listing)).contents())
+
+    def open(self, paths: Iterable[str], missing_ok: bool = False) -> Files:
+        """The files at distinct paths. One that has gone is an error, unless ``missing_ok``."""
+        batches = (self._opened(some, missing_ok) for some in batched(paths, self._batch_files))
+        first, second = next(batches, None), next(batches, None)
+        if not second:
+            return first or self._no_files()
+        return self._gathered(chain([first, second], batches), with_contents=True)
+
+    def _address(self, path: str) -> str:
+        return f"{self._root}/{path}"
+
+    def _no_files(self) -> Files:
+        return Files(empty_frame(self._spark, LISTING), lambda: empty_frame(self._spark, _CONTENTS))
+
+    def _ask[T](self, question: Callable[[SparkSession, str], T], places: Sequence[str]) -> list[T]:
+        """The storage's answer about each place. Many are asked side by side."""
+
+        def answers(some: Sequence[str]) -> list[T]:
+            return [question(self._spark, self._address(place)) for place in some]
+
+        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+            return list(chain(*pool.map(answers, batched(places, _PLACES_PER_THREAD))))
+
+    def _counted(self, places: Iterable[str]) -> Iterator[tuple[str, int]]:
+        """Places with their number of files. A folder too large for a batch gives its entries."""
+        for some in batched(places, _REQUESTS_AT_ONCE * _PLACES_PER_THREAD):
+            for place, count in zip(some, self._ask(count_files, some)):
+                if count > self._batch_files:
+                    names = children(self._spark, self._address(place))
+                    yield from self._counted(posixpath.join(place, name) for name in names)
+                elif count:
+                    yield place, count
+
+    def _batches(self, places: Iterable[str]) -> Iterator[tuple[list[str], int]]:
+        batch, total = [], 0
+        for place, count in self._counted(places):
+            if total + count > self._batch_files:
+                yield batch, total
+                batch, total = [], 0
+            batch.append(place)
+            total += count
+        if batch:
+            yield batch, total
+
+    def _found(self, places: Iterable[str], ending: str) -> Iterator[Files]:
+        for batch, expected in self._batches(places):
+            files, count = self._load(batch, ending)
+            yield files
+            if count < expected:
+                yield from self._found(chain.from_iterable(map(self._hidden_below, batch)), ending)
+
+    def _opened(self, paths: Sequence[str], missing_ok: bool) -> Files:
+        try:
+            return self._load(paths)[0]
+        except AnalysisException as error:
+            if not missing_ok or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        present = list(compress(paths, self._ask(is_file, paths)))
+        return self._load(present)[0] if present else self._no_files()
+
+    def _load(self, places: Sequence[str], ending: str = "") -> tuple[Files, int]:
+        """One batch, and how many files it has with any ending."""
+        hidden = {place for place in places if self._is_hidden_file(place)}
+        visible = [place for place in places if place not in hidden]
+        parts = [self._scanned(visible, ending)] if visible else []
+        parts += [self._copied(sorted(hidden), ending)] if hidden else []
+        listing, count, n_empty = self._scratch.measure(
+            reduce(DataFrame.union, (part.listing for part in parts)),
+            F.count("*"),
+            F.count_if(F.col("size") == 0),
+        )
+        listing = listing.where(F.col("path").endswith(ending))
+
+        def contents() -> DataFrame:
+            empty = [listing.where("size = 0").select("path", F.lit(b""))] if n_empty else []
+            return reduce(DataFrame.union, [*(part.contents() for part in parts), *empty])
+
+        return Files(listing, contents), count
+
+    def _scanned(self, places: Sequence[str], ending: str) -> Files:
+        files = _binary_files(self._spark, map(self._address, places))
+        start = len(re.sub(_SCHEME_AND_HOST, "", self._root)) + 1
+        path = F.substr(F.regexp_replace("path", _SCHEME_AND_HOST, ""), F.lit(start + 1))
+        # Size and time are those from before the reading, so a change in between is noticed later.
+        filled = files.select(
+            path.alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.unix_millis("_metadata.file_modification_time").alias("modified_ms"),
+        )
+        indexed = [(name[start:], 0, 0) for name in _indexed(files) if not _has_hidden_name(name)]
+        both = filled.union(report_frame(self._spark, indexed, LISTING))
+        listing = both.groupBy("path").agg(*(F.max(name).alias(name) for name in LISTING.names[1:]))
+        wanted = files.where(F.col("_metadata.file_name").endswith(ending))
+        return Files(listing, lambda: wanted.select(path.alias("path"), "content"))
+
+    def _copied(self, paths: Sequence[str], ending: str) -> Files:
+        spark, listed = self._spark, []
+        for path in paths:
+            filesystem, location = hadoop_path(spark, self._address(path))
+            status = filesystem.getFileStatus(location)
+            listed.append((path, status.getLen(), status.getLen() and status.getModificationTime()))
+
+        def contents() -> DataFrame:
+            wanted = [path for path, size, _ in listed if size and path.endswith(ending)]
+            if not wanted:
+                return empty_frame(spark, _CONTENTS)
+            folder, names = self._scratch.new_folder(), list(map(str, range(len(wanted))))
+            for name, path in zip(names, wanted):
+                copy_file(spark, self._address(path), f"{folder}/{name}")
+            copies = _binary_files(spark, [folder]).select("_metadata.file_name", "content")
+            named = report_frame(spark, zip(names, wanted), struct_of(file_name=TEXT, path=TEXT))
+            return copies.join(named, "file_name").select(_CONTENTS.names)
+
+        return Files(report_frame(spark, listed, LISTING), contents)
+
+    def _is_hidden_file(self, path: str) -> bool:
+        return _has_hidden_name(path) and is_file(self._spark, self._address(path))
+
+    def _hidden_below(self, folder: str) -> Iterator[str]:
+        """The outermost files and folders that Spark skips when it loads a folder."""
+        address = self._address(folder).removesuffix("/")
+        level = _literal(address)
+        while _has_match(self._spark, f"{level}/*"):
+            for match in glob(self._spark, f"{level}/{{[_.]*,[!_.]*._COPYING_}}"):
+                *above, name = match[len(address) + 1 :].split("/")
+                if not any(re.fullmatch(_HIDDEN_FOLDER, part) for part in above):
+                    path = posixpath.join(folder, *above, name)
+                    if re.fullmatch(_HIDDEN_FOLDER, name) or self._is_hidden_file(path):
+                        yield path
+            level += "/*"
+
+    def _gathered(self, batches: Iterable[Files], with_contents: bool) -> Files:
+        listing, contents = self._scratch.new_folder(), self._scratch.new_folder()
+        for files in batches:
+            files.listing.write.mode("append").parquet(listing)
+            if with_contents:
+                files.contents().write.mode("append").parquet(contents)
+        return Files(
+            self._spark.read.schema(LISTING).parquet(listing),
+            lambda: self._spark.read.schema(_CONTENTS).parquet(contents),
+        )
 
 
 def has_tree(spark: SparkSession, root: str) -> bool:
-    """Whether raw files were ever stored under a root."""
+    """Whether raw files are stored under a root."""
     return exists(spark, f"{root}/accounts") or exists(spark, f"{root}/bronze")
 
 
-def list_tree(spark: SparkSession, root: str, category: str) -> DataFrame:
-    """Each file with a category's ending, at any depth below its folders, in :data:`LISTING`.
-
-    Paths are relative to the root. In the usual layout no task lists more than one folder of
-    accounts or one month of an account at a time.
-    """
-    location = qualified(spark, root)
-
-    def descend(entries: DataFrame, levels: int | None) -> DataFrame:
-        return entries.mapInArrow(partial(_list, location, levels), LISTING)
-
-    tops = report_frame(spark, [("accounts", None, None), ("bronze", None, None)], LISTING)
-    accounts = descend(tops.where(F.col("path") == "accounts").coalesce(1), 1).where("size IS NULL")
-    owners = accounts.withColumn("path", F.concat("path", F.lit("/bronze")))
-    entries = owners.union(tops.where(F.col("path") == "bronze"))
-    entries = entries.withColumn("path", F.concat("path", F.lit(f"/{category}")))
-    for levels in (2, None):
-        entries = descend(entries.repartition(_tasks(spark), "path"), levels)
-    return entries.where(F.col("path").endswith(ENDINGS[category]))
-
-
-def list_paths(spark: SparkSession, root: str, paths: Sequence[str]) -> list[tuple[str, int, int]]:
-    """The rows of :data:`LISTING` for those of the given paths that are files."""
-    found = _open(qualified(spark, root)).get_file_info(list(paths))
-    return [(path, file.size, file.mtime_ns) for path, file in zip(paths, found) if file.is_file]
-
+def paths_in(rows: DataFrame) -> Iterator[str]:
+    """The distinct values of ``path``, fetched one partition at a time."""
+    return (row.path for row in rows.select("path").distinct().toLocalIterator())
 
-def look_up(paths: DataFrame, root: str) -> DataFrame:
-    """A row of :data:`LISTING` for each ``path``, without a size if it is not a file."""
-    spark = paths.sparkSession
-    spread = paths.select("path").repartition(_tasks(spark), "path")
-    return spread.mapInArrow(partial(_look_up, qualified(spark, root)), LISTING)
 
+def changed_files(listing: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The new, rewritten and removed files, each with its ``earlier`` row.
 
-def read_tree(
-    listing: DataFrame, root: str, category: str, modified_since_ns: int | None = None
-) -> DataFrame:
-    """A category's files as ``path``, ``account_id``, ``day`` and ``content``, given its listing.
-
-    With ``modified_since_ns``, files that are clearly older are not opened.
-    """
-    spark, options = listing.sparkSession, {"pathGlobFilter": f"*{ENDINGS[category]}"}
-    if modified_since_ns is not None:
-        before = datetime.fromtimestamp(modified_since_ns // 10**9 - 1, UTC)
-        options |= {"modifiedAfter": f"{before:%Y-%m-%dT%H:%M:%S}", "timeZone": "UTC"}
-    owner = F.when(F.col("path").startswith("accounts/"), "accounts/*/").otherwise("")
-    owners, omits = listing.agg(F.collect_set(owner), F.bool_or(_is_omitted())).first()
-    folders = [f"{owner}bronze/{category}" for owner in owners]
-    files = _scan(spark, root, folders, recursiveFileLookup="true", **options)
-    return _described(_with_omitted(files, listing, root) if omits else files, category)
-
-
-def read_paths(
-    spark: SparkSession, root: str, category: str, listed: Sequence[tuple[str, int, int]]
-) -> DataFrame:
-    """Like :func:`read_tree`, for just the files that :func:`list_paths` found.
-
-    A file that has gone since is an error, so that a job stops rather than take it for empty.
+    A removed file has no size.
     """
-    files = _scan(spark, root, [_literal(path) for path, _, _ in listed])
-    if any(size == 0 or re.search(_HIDDEN, path) for path, size, _ in listed):
-        files = _with_omitted(files, report_frame(spark, listed, LISTING), root)
-    return _described(files, category)
+    paired = listing.join(earlier.select("path", F.struct("*").alias("earlier")), "path", "full")
+    same = [F.col(name).eqNullSafe(F.col("earlier")[name]) for name in LISTING.names[1:]]
+    return paired.where(~(same[0] & same[1]))
 
 
-def read_listing(listing: DataFrame, root: str, category: str) -> DataFrame:
-    """Like :func:`read_paths`, for just the files that :func:`look_up` found."""
-    spark = listing.sparkSession
-    spread = listing.where("size IS NOT NULL").select("path").repartition(_tasks(spark), "path")
-    files = spread.mapInArrow(partial(_read, qualified(spark, root)), _CONTENTS)
-    return _described(files, category)
+def raw_files(contents: DataFrame, category: str) -> DataFrame:
+    """A category's files as ``path``, ``account_id``, ``day`` and ``content``."""
+    content = F.col("content").cast("binary" if category == RECORDINGS else "string")
+    described = contents.withColumns(account_day(F.col("path")))
+    return described.select("path", "account_id", "day", content)
 
 
-def write_tree(files: DataFrame, root: str) -> int:
-    """Write each row's ``content`` to its ``path`` under a root, and return the number of files.
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
 
-    A file gets its name only when it is complete, so a lost or repeated task does no harm.
-    """
-    spark = files.sparkSession
-    spread = files.select("path", F.col("content").cast("binary")).repartition(
-        _tasks(spark), "path"
-    )
-    return spread.mapInArrow(partial(_write, qualified(spark, root)), "path string").count()
+def _has_hidden_name(path: str) -> bool:
+    return bool(re.fullmatch(_HIDDEN_FILE, posixpath.basename(path)))
 
 
-def _tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _indexed(files: DataFrame) -> list[str]:
+    """The paths of ``inputFiles``, fetched in one call instead of one per file."""
+    strings = getattr(files.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    uris = strings.join("  ", files._jdf.inputFiles()).split()
+    return [unquote(re.sub(_SCHEME_AND_HOST, "", uri)) for uri in uris]
 
 
-def _literal(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _has_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = hadoop_path(spark, pattern)
+    return bool(filesystem.globStatus(location))
 
 
-def _scan(spark: SparkSession, root: str, patterns: Sequence[str], **options: str) -> DataFrame:
-    if not patterns:
-        return empty_frame(spark, _CONTENTS)
-    base = qualified(spark, root).removesuffix("/")
-    reader = spark.read.format("binaryFile").options(**options)
+def _binary_files(spark: SparkSession, addresses: Iterable[str]) -> DataFrame:
     # By default Spark would start a task for each folder or file that it is given.
-    in_batches = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(_tasks(spark))}
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    in_batches = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with session_defaults(spark, in_batches):
-        files = reader.load([f"{_literal(base)}/{pattern}" for pattern in patterns])
-    files = files.select(F.substr("path", F.lit(len(base) + 2)).alias("path"), "content")
-    return files.where(~F.col("path").rlike(_HIDDEN))
-
-
-def _is_omitted() -> Column:
-    return F.col("path").rlike(_HIDDEN) | (F.col("size") == 0)
-
-
-def _with_omitted(files: DataFrame, listing: DataFrame, root: str) -> DataFrame:
-    """Add the listed files that Spark's source omits."""
-    reader = partial(_read, qualified(listing.sparkSession, root))
-    return files.union(listing.where(_is_omitted()).mapInArrow(reader, _CONTENTS))
-
-
-def _described(files: DataFrame, category: str) -> DataFrame:
-    """Add the columns that a path implies."""
-    path = F.col("path")
-    return files.select(
-        path,
-        account_from_path(path).alias("account_id"),
-        day_from_path(path).alias("day"),
-        F.col("content").cast("binary" if category == RECORDINGS else "string"),
-    )
-
-
-def _open(location: str) -> fs.FileSystem:
-    """A filesystem rooted at a qualified Hadoop path."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.SubTreeFileSystem(rest, fs.LocalFileSystem())
-    filesystem, base = fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
-    return fs.SubTreeFileSystem(base, filesystem)
-
-
-def _below(tree: fs.FileSystem, folder: str, levels: int | None) -> Iterator[dict]:
-    """The files within so many levels of a folder, and the folders, without a size, at the last."""
-    try:
-        entries = tree.get_file_info(fs.FileSelector(folder, True, recursive=levels is None))
-    except NotADirectoryError:
-        return
-    for entry in entries:
-        if entry.is_file:
-            yield {"path": entry.path, "size": entry.size, "modified_ns": entry.mtime_ns}
-        elif levels == 1:
-            yield {"path": entry.path}
-        elif levels:
-            yield from _below(tree, entry.path, levels - 1)
-
-
-def _list(location: str, levels: int | None, batches: Batches) -> Batches:
-    tree = _open(location)
-    for batch in batches:
-        yield batch.filter(batch["size"].is_valid())
-        folders = batch["path"].filter(batch["size"].is_null()).to_pylist()
-        found = (entry for folder in folders for entry in _below(tree, folder, levels))
-        for entries in batched(found, _PATHS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
-
-
-def _look_up(location: str, batches: Batches) -> Batches:
-    tree = _open(location)
-    for batch in batches:
-        found = tree.get_file_info(batch["path"].to_pylist())
-        sizes = pa.array([file.size if file.is_file else None for file in found], pa.int64())
-        times = pa.array([file.mtime_ns for file in found], pa.int64())
-        yield pa.record_batch({"path": batch["path"], "size": sizes, "modified_ns": times})
-
-
-def _read(location: str, batches: Batches) -> Batches:
-    tree = _open(location)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            with tree.open_input_file(path) as source:
-                yield pa.record_batch({"path": [path], "content": [source.read()]})
-
-
-def _write(location: str, batches: Batches) -> Batches:
-    tree, unfinished = _open(location), f".{uuid.uuid4().hex}.tmp"
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            if posixpath.isabs(path) or ".." in path.split("/"):
-                raise ValueError(f"path leads out of the tree: {path}")
-            tree.create_dir(posixpath.dirname(path))
-            with tree.open_output_stream(path + unfinished) as sink:
-                sink.write(content.as_buffer())
-            tree.move(path + unfinished, path)
-        yield batch.select(["path"])
+        literal = list(map(_literal, addresses))
+        return spark.read.load(literal, "binaryFile", recursiveFileLookup=True)

@@ -7,7 +7,7 @@ share of reading it, so the rewriting too stays in proportion to the changes.
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,11 +45,15 @@ class VersionedTable:
             self.compact(crowded)
         return touched
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The rows that count. Filters on keys reach the files."""
-        rows = keep_last(self.stored.read(partitions).drop("bucket"), self.keys, self.order)
+    def read(
+        self,
+        partitions: Collection[Partition] | None = None,
+        among: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+    ) -> DataFrame:
+        """The rows that count, ``among`` some versions. Filters on keys reach the files."""
+        rows = keep_last(among(self.stored.read(partitions)).drop("bucket"), self.keys, self.order)
         if self.in_force:
-            valid = self.in_force.read(self.in_force._same_buckets(partitions))
+            valid = self.in_force.read(self.in_force._same_buckets(partitions), among)
             rows = rows.join(valid, valid.columns, "left_semi").select(rows.columns)
         return rows
 

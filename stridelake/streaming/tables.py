@@ -8,11 +8,11 @@ from stridelake.functions.paths import ENDINGS
 from stridelake.lake import Lake
 from stridelake.operators.dedup import keep_last
 from stridelake.plans.compaction import compact, file_records
-from stridelake.plans.merging import with_raw_path
+from stridelake.plans.handover import StreamedSamples
+from stridelake.plans.merging import merge_records
 from stridelake.plans.transforms import parse_payloads, typed_metrics
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
-from stridelake.sources.upserts import upsert_latest
 from stridelake.streaming.job import StreamJob
 
 
@@ -32,9 +32,8 @@ class SummaryLanding(StreamJob):
         with self.lake.scratch(self.name) as scratch:
             checked = scratch.materialize(batch)
             self.lake.quarantine("listings", rejected(checked), f"{self.name}_{batch_id}")
-            listings = with_raw_path(accepted(checked), schemas.SUMMARIES)
-            table = self.lake.raw(schemas.SUMMARIES)
-            upsert_latest(table, listings, schemas.RAW_KEY, ["seq"], scratch)
+            listings = accepted(checked)
+            merge_records(self.lake, schemas.SUMMARIES, listings, redelivered=True, by_version=True)
 
     def result(self) -> DataFrame:
         return self.lake.raw(schemas.SUMMARIES).read()
@@ -61,10 +60,10 @@ class LiveFitRecords(StreamJob):
         with self.lake.scratch(self.name) as scratch:
             decoded = scratch.materialize(batch)
             self.lake.quarantine("recordings", bad_files(decoded), f"{self.name}_{batch_id}")
-            self.table.write(decoded_samples(decoded))
+            StreamedSamples(self.lake, self.name).add(decoded_samples(decoded))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("path")
+        return self.table.read().drop("path", "arrival")
 
 
 class LiveActivityMetrics(StreamJob):
@@ -90,13 +89,12 @@ class LiveActivityMetrics(StreamJob):
             latest = keep_last(accepted(checked), ["activity_id"], ["response_id"])
             documents = scratch.materialize(parse_payloads(latest, schemas.DETAIL_JSON))
             responses = documents.select("activity_id", "response_id")
-            samples = typed_metrics(documents, order=["response_id"])
-            self.table.in_force.write(responses)
-            self.table.write(samples.join(responses, "activity_id"))
+            samples = typed_metrics(documents, ["response_id"]).join(responses, "activity_id")
+            StreamedSamples(self.lake, self.name).add(samples, responses)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("response_id")
+        return self.table.read().drop("response_id", "arrival")
 
     def current_responses(self) -> DataFrame:
         """The ``response_id`` in force for each activity, also if it has no samples."""
-        return self.table.in_force.read()
+        return self.table.in_force.read().drop("arrival")

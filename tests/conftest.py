@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import chdir
 from pathlib import Path
 
@@ -35,6 +36,21 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Treat every table as too large to broadcast."""
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """An address of the test's folder that only the session's storage settings resolve."""
+    store = uuid.uuid4().hex
+    with session_defaults(spark, {f"fs.viewfs.mounttable.{store}.link./data": tmp_path.as_uri()}):
+        yield f"viewfs://{store}/data"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -11,6 +11,8 @@ class Task(NamedTuple):
     shuffled_rows: int
     shuffled_bytes: int
     most_rows: int
+    read_rows: int
+    written_bytes: int
 
 
 @contextmanager
@@ -43,4 +45,6 @@ def _task(event):
     figures = event["Task Info"]["Accumulables"]
     outputs = [int(f["Update"]) for f in figures if f.get("Name") == "number of output rows"]
     shuffled = written["Shuffle Records Written"], written["Shuffle Bytes Written"]
-    return Task(event["Stage ID"], *shuffled, max(outputs, default=0))
+    read = event["Task Metrics"]["Input Metrics"]["Records Read"]
+    stored = event["Task Metrics"]["Output Metrics"]["Bytes Written"]
+    return Task(event["Stage ID"], *shuffled, max(outputs, default=0), read, stored)

@@ -17,6 +17,7 @@ def test_commands_take_a_lake_from_files_and_logs_to_a_result(lake, odd_folder,
     assert landed == "activities: 2\nactivity_details: 1\nfit: 2\n"
     assert run("rebuild") == "activities: 3\nfit_records: 1\nactivity_metrics: 2\n"
     assert "true" not in run("rebuild", "--table", "fit_records", "--changed-months")
+    assert run("vacuum") == "activities: 0\nactivity_details: 0\nfit: 0\n"
     assert "|77 " in run("query", "SELECT activity_id FROM activities WHERE year = 2024")
     run("query", "SELECT * FROM activities", "--output", str(tmp_path / "result"))
     assert lake.spark.read.parquet(str(tmp_path / "result")).count() == 3

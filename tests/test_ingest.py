@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridelake.lake import Lake
-from stridelake.plans.compaction import RawLayer, compact, stored_keys
+from stridelake.plans.compaction import RawLayer, compact, stored_keys, vacuum
 from stridelake.plans.ingest import ingest
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import SyncReport, sync
@@ -53,12 +53,16 @@ def full_logs(spark):
     return logs(spark, listed, [response(1, 1, document(1, []))], [download(1, 2, b"bytes")])
 
 
-def test_a_correction_replaces_one_record_whole_and_rewrites_one_day(lake):
+def test_a_correction_replaces_one_record_whole_and_a_vacuum_rewrites_one_day(lake):
     listed = [summary(1, name="old", extra=1), summary(2), summary(3, "2025-01-06")]
     assert land(lake, SUMMARIES, listed) == 3
     before = data_files(lake.raw(SUMMARIES))
     assert land(lake, SUMMARIES, [summary(1, name="draft"), summary(1, name="new")]) == 2
     assert payloads(lake, SUMMARIES) == [summary(1, name="new"), *listed[1:]]
+    assert before.items() < data_files(lake.raw(SUMMARIES)).items()
+    assert rows_of(lake.raw(SUMMARIES).vacuum()) == [("2025", "01", "2025-01-05", 2, 1)]
+    assert payloads(lake, SUMMARIES) == [summary(1, name="new"), *listed[1:]]
+    assert lake.raw(SUMMARIES).stored.read().count() == 3
     untouched = before.items() & data_files(lake.raw(SUMMARIES)).items()
     assert [name.split("/")[2] for name, _ in untouched] == ["day=2025-01-06"]
 
@@ -71,6 +75,7 @@ def test_in_a_bucketed_lake_a_correction_leaves_the_other_accounts_files(spark,
     compact(lake, [SUMMARIES])
     before = data_files(lake.raw(SUMMARIES))
     land(Lake(spark, str(tmp_path)), SUMMARIES, [summary(1, name="new")])
+    assert vacuum(lake, max_dead_share=0)[SUMMARIES] == 1
     assert len(before) > 4 and len(before.items() - data_files(lake.raw(SUMMARIES)).items()) == 1
     stored = payloads(lake, SUMMARIES)
     assert len(stored) == 19 and summary(1, name="new") in stored
@@ -155,17 +160,15 @@ def test_compacting_again_adds_new_files_and_undoes_no_landing(lake):
     assert payloads(lake, SUMMARIES) == [summary(1, name="feed"), summary(2)]
 
 
-def test_only_changed_files_are_pending_however_they_are_found(lake):
-    put(
-        lake, raw_file(SUMMARIES, "2025-01-05", [summary(1)]), raw_file(SUMMARIES, "2025-01-06", [])
-    )
+def test_only_changed_files_are_pending_whatever_their_times(lake):
+    same = put(lake, raw_file(SUMMARIES, "2025-01-05", [summary(1)]))
+    put(lake, raw_file(SUMMARIES, "2025-01-06", [summary(2)]))
     compact(lake, [SUMMARIES])
-    restored = put(lake, raw_file(SUMMARIES, "2025-01-06", []))
-    os.utime(restored, (10**9, 10**9))
+    restored = put(lake, raw_file(SUMMARIES, "2025-01-06", [summary(3)]))
+    for file in (same, restored):
+        os.utime(file, (10**9, 10**9))
     with lake.scratch("test") as scratch:
-        layer = RawLayer(lake, SUMMARIES, scratch)
-        for max_named in (0, 1):
-            assert rows_of(layer.pending_files(max_named), "day") == [(SIXTH,)]
+        assert rows_of(RawLayer(lake, SUMMARIES, scratch).pending_files(), "day") == [(SIXTH,)]
 
 
 def test_only_requested_payloads_are_parsed_or_moved_and_a_replay_moves_no_blob(

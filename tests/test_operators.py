@@ -14,12 +14,15 @@ from stridelake.operators.blocks import apply_to_blocks
 from stridelake.operators.components import label_groups
 from stridelake.operators.dedup import keep_first, keep_last
 from stridelake.operators.joins import asof_join, join_across_owners
+from stridelake.operators.masks import as_masks, numbers_in, subtract_masks
+from stridelake.operators.membership import KeySet
 from stridelake.operators.neighbours import nearest_neighbours
 from stridelake.operators.proximity import link_nearby_points
 from stridelake.operators.quantiles import exact_quantiles
 from stridelake.operators.shape import conform, empty_frame, union_relaxed
 from stridelake.operators.similar_sets import SetIndex
 from stridelake.schemas import DOUBLE, LONG, TEXT, struct_of
+from stridelake.session import session_defaults
 from tests import plain
 from tests.builders import NOON, frame
 from tests.compare import assert_rows, rows_of
@@ -231,3 +234,22 @@ def test_nearest_neighbours_are_exact_across_blocks_ties_and_copies(spark):
     pairs = {(a, b): gap for a, _, b, gap in rows_of(found)}
     assert len(pairs) == len(expected)
     assert all(a != b and math.isclose(gap, apart(a, b)) for (a, b), gap in pairs.items())
+
+
+@pytest.mark.parametrize(("threshold", "max_blocks"), [("10m", 1), ("-1", 1), ("-1", 1000)])
+def test_a_key_set_filters_exactly_also_through_a_crowded_filter(spark, threshold, max_blocks):
+    rows = [(at or None, f"n{at % 7}" if at % 5 else None, at) for at in range(-1000, 1000)]
+    wanted = [row for row in rows if row[2] % 3 == 0]
+    keys = frame(spark, "id long, name string", [*wanted, *wanted, (5000, "absent")])
+    table = frame(spark, "id int, name string, payload long", rows)
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        members, nobody = KeySet(keys, max_blocks), KeySet(keys.limit(0))
+        assert_rows(members.select(table), wanted)
+        assert_rows(members.reject(table), set(rows) - set(wanted))
+        assert (nobody.select(table).count(), nobody.reject(table).count()) == (0, len(rows))
+
+
+def test_masks_hold_any_row_numbers(spark):
+    numbers, seen = [-(1 << 63), -65, -1, 0, 63, 63, 64, (1 << 63) - 1], [-1, 64, 700]
+    masks = [as_masks(frame(spark, "seq long", zip(some)), "seq") for some in (numbers, seen)]
+    assert_rows(numbers_in(subtract_masks(*masks), "seq"), zip(set(numbers) - set(seen)))

@@ -7,8 +7,8 @@ import pytest
 
 from stridelake.plans.compaction import compact
 from stridelake.plans.ingest import ingest
-from stridelake.plans.rebuild import SOURCES, build_from_files, rebuild, refresh
-from stridelake.schemas import DETAILS, RECORDINGS, SUMMARIES, TYPED_TABLES
+from stridelake.plans.rebuild import build_from_files, rebuild, refresh
+from stridelake.schemas import DETAILS, RECORDINGS, SOURCES, SUMMARIES, TYPED_TABLES
 from tests.builders import (
     archive,
     data_files,

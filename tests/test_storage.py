@@ -5,12 +5,17 @@ from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.schemas import DATE, INT, LONG, struct_of
 from stridelake.scratch import Scratch
+from stridelake.sources import partitioned
+from stridelake.sources import tree as trees
+from stridelake.sources.export import write_tree
 from stridelake.sources.partitioned import DayTable, MonthTable
-from stridelake.sources.tree import list_paths, list_tree, read_paths, read_tree, write_tree
+from stridelake.sources.runs import RunLog
+from stridelake.sources.tree import FileTree, raw_files
 from tests.builders import data_files, frame, local_path
 from tests.compare import assert_rows
 
@@ -25,6 +30,12 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "test") as scratch:
+        yield scratch
+
+
 def test_months_are_padded_on_disk_and_integers_when_read(table):
     assert {("2025", "01"), ("2026", "12")} < table.partitions()
     assert_rows(table.read(), ROWS)
@@ -56,6 +67,48 @@ def test_a_failed_write_changes_nothing(table):
     assert data_files(table) == before
 
 
+@pytest.mark.parametrize("step", ["publish_json", "_overwrite_with_nothing", "touch", "move_data"])
+def test_a_stop_at_any_step_of_a_swap_leaves_one_whole_table(spark, table, monkeypatch, step):
+    owner = MonthTable if step.startswith("_") else partitioned
+    whole_step, new = getattr(owner, step), [(7, 2024, 6), (8, 2025, 1)]
+
+    def stop_half_way(*arguments):
+        if step == "_overwrite_with_nothing":
+            whole_step(*arguments)
+        if step == "move_data":
+            source, target = (local_path(f"{folder}/year=2024") for folder in arguments[1:])
+            source.rename(target)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, stop_half_way)
+        table.replace(frame(spark, MONTHLY, new))
+    left = ROWS if step == "publish_json" else new
+    assert_rows(table.read(), left)
+    assert table.partitions() == table.partitions_of(frame(spark, MONTHLY, left))
+
+    january = [("2025", "01")]
+    table.replace_partitions(table.read(january), january)
+    assert_rows(spark.read.parquet(table.path), left)
+
+
+def test_of_two_writers_at_once_the_later_fails(spark, table):
+    with pytest.raises(FileExistsError), table.swap(table.partitions()):
+        table.replace(frame(spark, MONTHLY, ROWS[:1]))
+    assert_rows(table.read(), ROWS[:1])
+
+
+def test_a_run_log_folds_its_folders_and_forgets_a_retried_run(spark, tmp_path):
+    schema = struct_of(value=LONG)
+    log = RunLog(spark, str(tmp_path), schema, DataFrame.distinct, ["value"], fan_in=2)
+    log.write(1, frame(spark, schema, [(99,)]))
+    for run in range(1, 7):
+        log.write(run, frame(spark, schema, [(0,), (run,)]))
+        assert log.last() == run
+    assert_rows(log.read(6), zip([0, 0, 1, 2, 3, 4, 5, 6]))
+    assert {name.split("/")[-2] for name in log.read(6).inputFiles()} == {"run-4", "run-6"}
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, table):
     others = {name: time for name, time in data_files(table).items() if "year=202" not in name}
     months = [("2025", "01"), ("2026", "12")]
@@ -72,41 +125,62 @@ def test_day_tables_read_only_the_days_asked_for(spark, tmp_path):
     assert table.read([]).isEmpty()
 
 
-def test_a_file_that_goes_after_its_listing_does_not_hide_the_others(spark, tmp_path):
+def test_a_file_that_goes_after_its_listing_does_not_hide_the_others(spark, tmp_path, scratch):
     root, paths = str(tmp_path), [f"bronze/fit/year=2025/month=01/day=05/{n}.zip" for n in (1, 2)]
     write_tree(frame(spark, "path string, content binary", [(path, b"x") for path in paths]), root)
-    listed = list_paths(spark, root, paths)
     (tmp_path / paths[0]).unlink()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        read_paths(spark, root, "fit", listed)
-    again = read_paths(spark, root, "fit", list_paths(spark, root, paths))
-    assert_rows(again.select("path"), [(paths[1],)])
+        FileTree(root, scratch).open(paths)
+    again = FileTree(root, scratch).open(paths, missing_ok=True)
+    assert_rows(again.contents().select("path"), [(paths[1],)])
 
 
 @pytest.mark.parametrize("names", [["1 [a]{b}*?%20.zip", "_2.zip", "3.zip"], [".4 [a].zip"]])
-def test_oddly_named_files_can_be_opened_by_name(spark, tmp_path, names):
+def test_oddly_named_files_can_be_opened_by_name(spark, tmp_path, scratch, names):
     root, paths = str(tmp_path), [f"bronze/fit/year=2025/month=01/day=05/{name}" for name in names]
     files = list(zip(paths, [b"one", b"two", b""]))
     write_tree(frame(spark, "path string, content binary", files), root)
-    found = read_paths(spark, root, "fit", list_paths(spark, root, paths))
-    assert_rows(found.select("path", "content"), files)
+    assert_rows(FileTree(root, scratch).open(paths).contents(), files)
 
 
-def test_a_tree_round_trips_empty_and_oddly_named_files(spark, tmp_path):
+def test_a_tree_round_trips_empty_and_oddly_named_files(spark, tmp_path, scratch, mounted):
     folder = "bronze/fit/year=2025/month=01/day=05"
     files = [
         (f"accounts/7/{folder}/1 (1)%20.zip", 7, b"\0\xff"),
         (f"accounts/7/{folder}/_2.zip", 7, b""),
         (f"accounts/7/{folder}/.5.zip", 7, b"hidden"),
         (f"accounts/7/{folder}/6.zip", 7, b""),
+        (f"accounts/7/{folder}/é +%41.zip", 7, b""),
+        (f"accounts/7/{folder}/_metadata.zip", 7, b"indexed but not read"),
+        (f"accounts/7/{folder}/_a=b.zip", 7, b"not hidden"),
         (f"{folder}/3.zip", 0, b"own"),
     ]
     ignored = [(f"{folder}/4.zip.tmp", 0, b""), ("accounts/notes.txt", 0, b"")]
     rows = frame(spark, "path string, account_id long, content binary", files + ignored)
-    assert write_tree(rows, str(tmp_path)) == 7
-    found = read_tree(list_tree(spark, str(tmp_path), "fit"), str(tmp_path), "fit")
+    assert write_tree(rows, str(tmp_path)) == 10
+    found = raw_files(FileTree(mounted, scratch).category("fit").contents(), "fit")
     assert_rows(found, [(path, account, date(2025, 1, 5), data) for path, account, data in files])
-    assert list_tree(spark, str(tmp_path / "absent"), "fit").isEmpty()
+    assert FileTree(str(tmp_path / "absent"), scratch).category("fit").listing.isEmpty()
+
+
+@pytest.mark.parametrize(("batch_files", "loaded"), [(9, [7, 1]), (4, [4, 3, 1])])
+def test_each_file_is_listed_once_and_in_a_bounded_batch(
+    spark, tmp_path, scratch, monkeypatch, batch_files, loaded
+):
+    paths = [*(f"crowded/{name}" for name in range(6)), "small/a", "small/_old/b"]
+    write_tree(frame(spark, "path string, content string", zip(paths, paths)), str(tmp_path))
+    load, sizes = trees._binary_files, []
+
+    def counting(*arguments):
+        files = load(*arguments)
+        sizes.append(len(files.inputFiles()))
+        return files
+
+    monkeypatch.setattr(trees, "_binary_files", counting)
+    found = FileTree(str(tmp_path), scratch, batch_files).find(["crowded", "small"])
+    assert sizes == loaded
+    assert_rows(found.contents(), [(path, path.encode()) for path in paths])
+    assert max(sizes) <= batch_files
 
 
 def test_no_file_is_written_outside_its_tree(spark, tmp_path):
@@ -115,18 +189,19 @@ def test_no_file_is_written_outside_its_tree(spark, tmp_path):
     assert not (tmp_path / "x").exists()
 
 
-def test_json_files_are_found_at_any_depth_and_pass_no_python_worker(spark, tmp_path, capsys):
+def test_json_files_are_found_at_any_depth_and_pass_no_python_worker(
+    spark, tmp_path, scratch, capsys
+):
     root, folder = str(tmp_path / "odd [name]"), "accounts/7/bronze/activities"
     usual = "year=2025/month=01/day=05.json"
     days = {usual: date(2025, 1, 5), "top.json": None, f"import/old/{usual}": None}
     files = [(f"{folder}/{name}", "[]") for name in days]
     write_tree(frame(spark, "path string, content string", files), root)
-    with Scratch(spark, "test") as scratch:
-        listing = scratch.materialize(list_tree(spark, root, "activities"))
-        assert_rows(listing.select("path", "size"), [(path, 2) for path, _ in files])
-        found = read_tree(listing, root, "activities")
-        assert_rows(found, [(f"{folder}/{name}", 7, day, "[]") for name, day in days.items()])
-        found.explain()
+    listing, contents = FileTree(root, scratch).category("activities")
+    assert_rows(listing.select("path", "size"), [(path, 2) for path, _ in files])
+    found = raw_files(contents(), "activities")
+    assert_rows(found, [(f"{folder}/{name}", 7, day, "[]") for name, day in days.items()])
+    found.explain()
     assert "InArrow" not in capsys.readouterr().out
 
 
