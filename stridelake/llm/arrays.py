@@ -49,6 +49,21 @@ def as_strings(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
     return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each row's numbers as one binary value, which the JVM moves faster than a list."""
+    buffers = None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`packed`, for numbers of a NumPy ``kind``."""
+    rows = column.cast(pa.binary())
+    rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+    joined = pc.binary_join(as_lists(rows, np.array([0, len(rows)])), b"")[0]
+    values = np.frombuffer(joined.as_buffer(), kind)
+    return values, bounds_of(pc.binary_length(rows).to_numpy()) // values.itemsize
+
+
 def in_parts(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 21
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stridelake.llm.arrays import as_lists, bounds_of, row_numbers
+from stridelake.llm.arrays import packed, row_numbers, unpacked
 
 # A bitmap as a Spark column: the 32-bit place of each word, and the words, both little-endian.
 BITMAP = "struct<places: binary, words: binary>"
@@ -35,14 +35,14 @@ class Bitmaps:
     @classmethod
     def from_arrow(cls, column: pa.ChunkedArray) -> Self:
         """The bitmaps of a :data:`BITMAP` column, numbered by row."""
-        places, bounds = _unpacked(pc.struct_field(column, "places"), "<u4")
-        words, _ = _unpacked(pc.struct_field(column, "words"), "<u8")
+        places, bounds = unpacked(pc.struct_field(column, "places"), "<u4")
+        words, _ = unpacked(pc.struct_field(column, "words"), "<u8")
         return cls(row_numbers(bounds) << 32 | places, words)
 
     def to_arrow(self, numbers: np.ndarray) -> pa.StructArray:
         """A :data:`BITMAP` for each of some rising numbers, which include all that have a bit."""
         bounds = np.append(np.searchsorted(self.keys, numbers << 32), len(self.keys))
-        fields = _packed(self.keys.astype("<u4"), bounds), _packed(self.words.astype("<u8"), bounds)
+        fields = packed(self.keys.astype("<u4"), bounds), packed(self.words.astype("<u8"), bounds)
         return pa.StructArray.from_arrays(fields, ["places", "words"])
 
     def numbers(self) -> np.ndarray:
@@ -63,15 +63,3 @@ class Bitmaps:
         order = keys.argsort(kind="stable")
         firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         return cls(keys[order[firsts]], np.bitwise_or.reduceat(words[order], firsts))
-
-
-def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
-    buffers = None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpacked(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = column.cast(pa.binary()).combine_chunks()
-    joined = pc.binary_join(as_lists(rows, np.array([0, len(rows)])), b"")[0]
-    values = np.frombuffer(joined.as_buffer(), kind)
-    return values, bounds_of(pc.binary_length(rows).to_numpy()) // values.itemsize

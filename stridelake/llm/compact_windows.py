@@ -4,14 +4,17 @@ A *stretch* is a fixed number of consecutive shingles, named by the place where
 of stretches run from ``first`` to ``last``, both included.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridelake.llm.arrays import as_lists, flat, in_parts, row_numbers
+from stridelake.llm.arrays import in_parts, packed, row_numbers, unpacked
 from stridelake.llm.words import lowered_word_hashes, permutations, shingle_hashes
 from stridelake.operators.blocks import map_block_batches
 from stridelake.schemas import LONG, struct_of
@@ -20,11 +23,34 @@ PASSAGES = (
     "doc_id long, start_word long, end_word long,"
     " source_doc_id long, source_start_word long, similarity double"
 )
+# A ``words`` column is binary, with a hash of so many bytes for each word.
+WORD_BYTES = 4
 
 _WINDOWS = "doc_id long, function byte, key long, is_first boolean, anchor int, first int, last int"
 _LOW_HALF = (1 << 32) - 1
 
 
+class Rule(NamedTuple):
+    """Runs of ``min_words`` are similar if they share ``min_percent`` of their shingles."""
+
+    width: int
+    min_words: int
+    min_percent: int
+
+    @property
+    def span(self) -> int:
+        """The shingles in a stretch."""
+        return self.min_words - self.width + 1
+
+    @property
+    def margin(self) -> int:
+        """The words on either side of a similar stretch that tell whether it is in a passage.
+
+        A run of so many stretches is long enough even after both its ends are trimmed.
+        """
+        return 2 * (self.span * (100 - self.min_percent) // 100)
+
+
 def cartesian_nodes(
     hashes: np.ndarray, is_start: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,18 +74,18 @@ def cartesian_nodes(
     return places[opens], starts[opens], starts[closes]
 
 
-def compact_windows(texts: DataFrame, width: int, min_words: int, functions: int) -> DataFrame:
+def compact_windows(texts: DataFrame, rule: Rule, functions: int) -> DataFrame:
     """One row per hash ``function`` and interval of stretches that share the min-hash ``key``.
 
     ``anchor`` is the place of the shingle with that hash, and ``is_first`` marks a document's first
     window of each key.
     """
-    multipliers, span = permutations(functions), min_words - width + 1
+    multipliers, span = permutations(functions), rule.span
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, size=1 << 20):
-            shingles, bounds = shingle_hashes(*lowered_word_hashes(part["text"]), width)
-            rows, is_start = row_numbers(bounds), _is_start(bounds, span)
+            shingles, bounds = shingle_hashes(*lowered_word_hashes(part["text"]), rule.width)
+            rows, is_start = row_numbers(bounds), stretch_starts(bounds, span)
             for function, multiplier in enumerate(multipliers):
                 hashes = shingles * multiplier
                 anchor, first, last = cartesian_nodes(hashes, is_start, span)
@@ -81,65 +107,65 @@ def compact_windows(texts: DataFrame, width: int, min_words: int, functions: int
 
 
 def word_lists(texts: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``words`` in order, each as a 32-bit hash."""
+    """``doc_id`` and its ``words`` in order."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
             hashes, bounds = lowered_word_hashes(part["text"])
-            words = as_lists(hashes.astype(np.int32), bounds)
+            words = packed(hashes.astype(f"<u{WORD_BYTES}"), bounds)
             yield pa.record_batch({"doc_id": part["doc_id"], "words": words})
 
-    return texts.mapInArrow(convert, "doc_id long, words array<int>")
+    return texts.mapInArrow(convert, "doc_id long, words binary")
 
 
-def candidates(borrowed: DataFrame, min_votes: int, max_gap: int) -> DataFrame:
-    """Join each document's windows that name one source, keeping those where enough overlap.
+def word_count(words: str) -> Column:
+    """The length of a ``words`` column."""
+    return F.expr(f"octet_length({words}) div {WORD_BYTES}")
 
-    Kept windows with the same ``shift`` to the source merge across gaps of up to ``max_gap``.
-    """
-    schema = struct_of(doc_id=LONG, source_doc_id=LONG, shift=LONG, first=LONG, last=LONG)
 
-    def join(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        pair = row_numbers(bounds)
-        voted = _reaches_depth(table, pair, np.ones(len(table)), min_votes)
-        order = np.lexsort((table["shift"].to_numpy(), pair))
-        order = order[voted[order]]
-        table, pair = table.take(order), pair[order]
-        shift, first, last = (table[name].to_numpy().astype(np.int64) for name in schema.names[2:])
-        diagonal = np.cumsum((np.diff(pair, prepend=-1) != 0) | (np.diff(shift, prepend=0) != 0))
-        reached = np.maximum.accumulate(diagonal << 32 | last)
-        opens = (diagonal << 32 | first) > np.append(0, reached)[:-1] + max_gap
-        ids = {name: table[name].filter(opens) for name in schema.names[:2]}
-        ends = reached[np.roll(opens, -1)] & _LOW_HALF
-        return pa.table({**ids, "shift": shift[opens], "first": first[opens], "last": ends})
+def slice_words(words: str, start: Column, length: Column) -> Column:
+    """Part of a ``words`` column, counted from 0."""
+    offset, size = (WORD_BYTES * number.cast("int") for number in (start, length))
+    return F.substring(words, offset + 1, size)
 
-    narrow = borrowed.select(*schema.names)
-    return map_block_batches(narrow, ["doc_id", "source_doc_id"], "first", join, schema)
 
+def shingles_of(words: pa.Array | pa.ChunkedArray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and bounds of the shingles of a ``words`` column."""
+    return shingle_hashes(*unpacked(words, f"<u{WORD_BYTES}"), rule.width)
 
-def keys_at_depth(intervals: DataFrame, depth: int) -> DataFrame:
-    """The ``key`` of each interval on which its document's total ``weight`` reaches a depth."""
+
+def regions(shared: DataFrame, min_votes: int, max_gap: int) -> DataFrame:
+    """Join each document's windows with one another, keeping those where enough overlap.
+
+    Kept windows of one ``family`` merge into a region across gaps of up to ``max_gap``.
+    """
+    schema = struct_of(doc_id=LONG, family=LONG, first=LONG, last=LONG)
 
     def join(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        deep = _reaches_depth(table, row_numbers(bounds), table["weight"].to_numpy(), depth)
-        return table.select(["key"]).filter(deep).drop_null()
+        ids, family, first, last = (table[name].to_numpy().astype(int) for name in schema.names)
+        order = np.lexsort((family, ids))
+        order = order[_reaches_depth(first, last, row_numbers(bounds), min_votes)[order]]
+        ids, family, first, last = ids[order], family[order], first[order], last[order]
+        group = np.cumsum(np.diff([ids, family], prepend=-1).any(axis=0)) + 1
+        reached = np.maximum.accumulate(group << 32 | last)
+        opens = (group << 32 | first) > np.append(0, reached)[:-1] + max_gap
+        ends = reached[np.roll(opens, -1)] & _LOW_HALF
+        return pa.table([ids[opens], family[opens], first[opens], ends], schema.names)
 
-    return map_block_batches(intervals, ["doc_id"], "first", join, struct_of(key=LONG))
+    return map_block_batches(shared.select(*schema.names), ["doc_id"], "first", join, schema)
 
 
-def verified(aligned: DataFrame, width: int, min_words: int, min_percent: int) -> DataFrame:
-    """The passages within candidates, given their ``words`` and as many ``source_words``.
+def verified(aligned: DataFrame, rule: Rule, carried: Sequence[str]) -> DataFrame:
+    """The passages in ``words`` from ``first`` on, against as many ``source_words`` at a ``shift``.
 
-    Every stretch is compared with its counterpart by exact Jaccard similarity. A run of similar
-    stretches is trimmed to its first and last shingle that the source has too, and is a passage if
-    ``min_words`` remain. Its ``similarity`` is that of its best stretch.
+    Each comes with the ``carried`` columns of its row.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches, "words", size=1 << 16):
-            own, bounds = shingle_hashes(*flat(part["words"]), width)
-            other, _ = shingle_hashes(*flat(part["source_words"]), width)
-            start, end, best = similar_runs(own, other, bounds, width, min_words, min_percent)
+        for part in in_parts(batches, "words", size=WORD_BYTES << 16):
+            own, bounds = shingles_of(part["words"], rule)
+            other, _ = shingles_of(part["source_words"], rule)
+            start, end, similarity = similar_runs(own, other, bounds, rule)
             row = row_numbers(bounds)[start]
             origin = part["first"].to_numpy()[row] - bounds[row]
             found = {
@@ -148,69 +174,33 @@ def verified(aligned: DataFrame, width: int, min_words: int, min_percent: int) -
                 "end_word": end + origin,
                 "source_doc_id": part["source_doc_id"].take(row),
                 "source_start_word": start + origin + part["shift"].to_numpy()[row],
-                "similarity": best,
+                "similarity": similarity,
             }
-            yield pa.record_batch(found)
+            yield pa.record_batch(found | {name: part[name].take(row) for name in carried})
 
-    return aligned.mapInArrow(verify, PASSAGES)
+    schema = StructType([*StructType.fromDDL(PASSAGES), *aligned.select(*carried).schema])
+    return aligned.mapInArrow(verify, schema)
 
 
 def similar_runs(
-    own: np.ndarray,
-    other: np.ndarray,
-    bounds: np.ndarray,
-    width: int,
-    min_words: int,
-    min_percent: int,
+    own: np.ndarray, other: np.ndarray, bounds: np.ndarray, rule: Rule
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and similarity of the passages in rows of facing shingles, by flat place."""
-    span, tag = min_words - width + 1, row_numbers(bounds).view(np.uint64)
-    common, union, matched = _compare_stretches(own ^ tag, other ^ tag, span)
-    similar = _is_start(bounds, span) & (100 * common >= min_percent * union)
-    edges, first, last = _trimmed_runs(similar, matched, span)
-    best = np.maximum.reduceat(np.append(common / union, 0), edges)[::2]
-    long = last - first + 1 >= span
-    return first[long], last[long] + width, best[long]
-
-
-def within_reach(
-    shingles: np.ndarray,
-    seen: np.ndarray,
-    bounds: np.ndarray,
-    span: int,
-    min_percent: int,
-    smallest: np.ndarray | int = 0,
-) -> np.ndarray:
-    """Which places would lie in a passage if one source had all the ``seen`` shingles.
+    """Start, end and similarity of the passages in rows of facing shingles, by flat place.
 
-    No real source can do better, so the rest need not be compared with any. A stretch of a source
-    has at least ``smallest`` distinct shingles.
+    Every stretch is compared with its counterpart by exact Jaccard similarity. A run of similar
+    stretches is trimmed to its first and last shingle that the source has too, and is a passage if
+    a stretch remains. Its similarity is that of its worst stretch.
     """
-    size = distinct_shingles(shingles, np.ones_like(seen), bounds, span)
-    common = distinct_shingles(shingles, seen, bounds, span)
-    union = size + np.maximum(smallest - common, 0)
-    hopeful = (common > 0) & (100 * common >= min_percent * union)
-    _, first, last = _trimmed_runs(hopeful, np.flatnonzero(seen), span)
-    long = last - first + 1 >= span
-    return inside(first[long], last[long] + 1, len(seen))
-
-
-def distinct_shingles(
-    shingles: np.ndarray, counted: np.ndarray, bounds: np.ndarray, span: int
-) -> np.ndarray:
-    """How many distinct ``counted`` shingles the stretch at each place has; 0 if none starts."""
-    places = np.flatnonzero(counted)
-    places = places[shingles[places].argsort(kind="stable")]
-    return _distinct(shingles[places], places, len(shingles), span) * _is_start(bounds, span)
-
-
-def inside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Which of so many places lie in one of the ranges, whose ends are excluded."""
-    opening, closing = (np.bincount(at, minlength=length + 1) for at in (starts, ends))
-    return np.cumsum(opening - closing)[:-1] > 0
+    span = rule.span
+    common, union, matched = _compare_stretches(own, other, row_numbers(bounds), span)
+    similar = stretch_starts(bounds, span) & (100 * common >= rule.min_percent * union)
+    _, first, last = trimmed_runs(similar, matched, span)
+    first, last = np.stack([first, last])[:, last - first + 1 >= span]
+    inner = np.column_stack([first, last - span + 2]).ravel()
+    return first, last + rule.width, np.minimum.reduceat(common / union, inner)[::2]
 
 
-def _trimmed_runs(
+def trimmed_runs(
     stretches: np.ndarray, matched: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The edges of the runs of marked stretches, and each run's first and last matched place."""
@@ -219,19 +209,19 @@ def _trimmed_runs(
     return edges, first, matched[np.searchsorted(matched, edges[1::2] - 1 + span) - 1]
 
 
-def _is_start(bounds: np.ndarray, span: int) -> np.ndarray:
+def stretch_starts(bounds: np.ndarray, span: int) -> np.ndarray:
+    """At which places a whole stretch begins."""
     return np.arange(bounds[-1]) + span <= np.repeat(bounds[1:], np.diff(bounds))
 
 
 def _reaches_depth(
-    intervals: pa.Table, group: np.ndarray, weight: np.ndarray, depth: int
+    first: np.ndarray, last: np.ndarray, group: np.ndarray, depth: int
 ) -> np.ndarray:
-    """Which intervals hold a point at which the weights of their group add up to ``depth``."""
-    first, last = intervals["first"].to_numpy(), intervals["last"].to_numpy()
+    """Which intervals hold a point at which ``depth`` intervals of their group overlap."""
     _, events = np.unique(
         np.append(group << 32 | first, group << 32 | last + 1), return_inverse=True
     )
-    level = np.cumsum(np.bincount(events, np.append(weight, -weight)))
+    level = np.cumsum(np.bincount(events, np.repeat([1, -1], len(first))))
     deep_before = np.append(0, np.cumsum(level >= depth))
     opening, closing = np.split(events, 2)
     return deep_before[closing] > deep_before[opening]
@@ -246,12 +236,14 @@ def _distinct(values: np.ndarray, places: np.ndarray, length: int, span: int) ->
 
 
 def _compare_stretches(
-    own: np.ndarray, other: np.ndarray, span: int
+    own: np.ndarray, other: np.ndarray, rows: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Intersection and union sizes of all facing stretches, and the own places matched nearby."""
-    both = np.column_stack([own, other]).ravel()
-    order = both.argsort(kind="stable")
-    values, places, is_own = both[order], order >> 1, order & 1 == 0
+    # A hash gives up its low bits for its place, so that one plain sort orders by both.
+    bits = (2 * len(own)).bit_length()
+    tagged = (np.column_stack([own, other]).view(np.int64) >> bits) + rows[:, None]
+    both = np.sort(tagged.ravel() << bits | np.arange(2 * len(own)))
+    values, places, is_own = both >> bits, (both & (1 << bits) - 1) >> 1, both & 1 == 0
     union = _distinct(values, places, len(own), span)
     apart = sum(_distinct(values[side], places[side], len(own), span) for side in (is_own, ~is_own))
     meet = (np.diff(values) == 0) & np.diff(is_own) & (np.diff(places) < span)

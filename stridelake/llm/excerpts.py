@@ -1,202 +1,334 @@
-"""The array steps that look for a passage's source among all holders of its min-hashes.
+"""The array steps that choose, within a family of excerpts, which pairs to verify.
 
-An *excerpt* is the ``words`` of a document from the place ``origin`` on. Its ``wanted`` places,
-counted from the document's start, are the shingles that could be in a passage but are in none yet.
+An *excerpt* is the ``words`` of a document from the place ``origin`` on. A shingle is *seen* if an
+earlier document of the family has it. A stretch is *wanted* while enough of its shingles are seen
+for a match and no passage covers them. Wanted stretches are settled in rounds of growing quota:
+
+* Each probes its rarest shingle, and meets the first holder and about ``quota`` others, by lot.
+* Each also probes the shingles that have at most ``quota`` holders, and so meets them all. No
+  source that is left has those, so from the next round on they no longer count as seen.
+
+A stretch that many sources match is covered at once, and one that none matches runs out of seen
+shingles after meeting the holders of a few rare ones. No source is passed over. The rounds depend
+on nothing but the family, so they end alike in one task and in joins over many.
+
+A source stretch that repeats a shingle has fewer distinct ones, and can match with fewer in common.
+Such *repetitive* holders are counted and probed apart, so that they loosen the bound for no other.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import chain, count, pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stridelake.llm.arrays import as_lists, bounds_of, flat, in_parts, ranges, row_numbers
+from stridelake.llm.arrays import bounds_of, in_parts, ranges, row_numbers
 from stridelake.llm.compact_windows import (
     PASSAGES,
-    distinct_shingles,
-    inside,
+    WORD_BYTES,
+    Rule,
+    cartesian_nodes,
+    shingles_of,
     similar_runs,
-    within_reach,
+    stretch_starts,
+    trimmed_runs,
 )
-from stridelake.llm.words import shingle_hashes
+from stridelake.llm.words import permutations
 from stridelake.operators.blocks import map_block_batches
 
-# These bound how much is compared at a time, not how much is compared.
-_HOLDERS_PER_STEP = 64
-_PART_SIZE = 1 << 16
+_PART_WORDS = 1 << 16
+# A source is compared over at most about so many places around the probe that found it.
+_CELL = 512
+_EXCERPT = "doc_id long, origin long, family long"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def margin(span: int, min_percent: int) -> int:
-    """The words on either side of a similar stretch that tell whether it is part of a passage.
+class Probes(NamedTuple):
+    """Probed places, each with the range to compare. ``kind`` 1 asks for repetitive holders."""
 
-    A run that goes on for so many stretches is long enough even after both its ends are trimmed.
-    """
-    return 2 * (span * (100 - min_percent) // 100)
+    kind: np.ndarray
+    at: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
-def shingle_places(excerpts: DataFrame, width: int) -> DataFrame:
-    """One row per ``shingle`` of the excerpts, with its ``place`` in the document."""
+def rounds() -> Iterator[tuple[int, int]]:
+    """The previous and the own quota of each round. The first meets only first holders."""
+    return pairwise(chain([0, 0], (4 * 16**number for number in count())))
 
-    def spread(batches: Batches) -> Batches:
-        for part in in_parts(batches, "words", size=1 << 18):
-            shingles, bounds = shingle_hashes(*flat(part["words"]), width)
-            rows = row_numbers(bounds)
-            place = (np.arange(len(rows)) + _offsets(part, bounds)[rows]).astype(np.int32)
-            named = {name: part[name].take(rows) for name in ("doc_id", "origin")}
-            yield pa.record_batch({**named, "shingle": shingles.view(np.int64), "place": place})
 
-    return excerpts.mapInArrow(spread, "doc_id long, origin long, shingle long, place int")
+class _Shingles:
+    """All shingles of some excerpts in a row. Their ``keys`` differ from family to family."""
 
+    def __init__(self, excerpts: pa.RecordBatch | pa.Table, rule: Rule):
+        hashes, self.bounds = shingles_of(excerpts["words"], rule)
+        self.rows, everywhere = row_numbers(self.bounds), np.arange(len(hashes))
+        self.keys = hashes.view(np.int64) ^ excerpts["family"].to_numpy()[self.rows]
+        self.offsets = excerpts["origin"].to_numpy() - self.bounds[:-1]
+        self.ids = excerpts["doc_id"].to_numpy()
+        self._seeds = _mixed(self.ids) + excerpts["origin"].to_numpy().view(np.uint64)
 
-def wanted_places(excerpts: DataFrame, width: int, min_words: int, min_percent: int) -> DataFrame:
-    """The ``wanted`` places of the excerpts that have any.
+        self.codes = pd.factorize(self.keys)[0]
+        self.by_code = np.sort(self.codes << 32 | everywhere) & 0xFFFFFFFF
+        self._is_again = np.diff((self.codes << 32 | self.rows)[self.by_code], prepend=-1) == 0
+        again = np.flatnonzero(self._is_again)
+        # An occurrence counts for the stretches that hold it but not the one before it.
+        back = np.minimum(everywhere - self.bounds[self.rows], rule.span - 1)
+        later, earlier = self.by_code[again], self.by_code[again - 1]
+        back[later] = np.minimum(back[later], later - earlier - 1)
+        self.back = back
+        self.sizes = _distinct(everywhere, back) * stretch_starts(self.bounds, rule.span)
+        short = np.flatnonzero((self.sizes > 0) & (self.sizes < rule.span))
+        self.is_repetitive = _inside(short, short + rule.span, len(hashes))
 
-    ``seen`` lists the places of the shingles that an earlier document has, and ``starts`` and
-    ``ends`` the document's passages so far.
-    """
-    span = min_words - width + 1
-
-    def find(batches: Batches) -> Batches:
-        for part in in_parts(batches, "words", size=_PART_SIZE):
-            shingles, bounds = shingle_hashes(*flat(part["words"]), width)
-            seen, offsets = _marked(part, "seen", bounds), _offsets(part, bounds)
-            (starts, row), (ends, _) = (_places(part, name, bounds) for name in ("starts", "ends"))
-            found = (at.clip(bounds[row], bounds[row + 1]) for at in (starts, ends - width + 1))
-            wanted = within_reach(shingles, seen, bounds, span, min_percent)
-            places = np.flatnonzero(wanted & ~inside(*found, len(seen)))
-            cuts = np.searchsorted(places, bounds)
-            lists = as_lists((places + offsets[row_numbers(cuts)]).astype(np.int32), cuts)
-            named = pa.record_batch({"doc_id": part["doc_id"], "wanted": lists})
-            yield named.filter(np.diff(cuts) > 0)
-
-    return excerpts.mapInArrow(find, "doc_id long, wanted array<int>")
-
-
-def passages_in_tiles(tiled: DataFrame, width: int, min_words: int, min_percent: int) -> DataFrame:
-    """The passages at ``wanted`` places. The sources are a ``tile``'s excerpts that want nothing.
-
-    A place is compared with the earlier documents that have its shingle, oldest first, until a
-    passage covers it or none is left. A place that none of them has, such as an edit, can still lie
-    inside a passage. It is compared with all that have the excerpt's ``anchor``, the min-hash.
-    """
-    span, schema = min_words - width + 1, StructType.fromDDL(PASSAGES)
-    fields, context = to_arrow_schema(schema), margin(span, min_percent)
-
-    def search(table: pa.Table, tiles: np.ndarray) -> Batches:
-        shingles, bounds = shingle_hashes(*flat(table["words"]), width)
-        rows, offsets = row_numbers(bounds), _offsets(table, bounds)
-        ids, is_source = table["doc_id"].to_numpy(), np.diff(flat(table["wanted"])[1]) == 0
-        tile, age = row_numbers(tiles)[rows], np.unique(ids, return_inverse=True)[1]
-        tagged = shingles ^ tile.view(np.uint64)
-        holders, low, high = _earlier_holders(tagged, age[rows], is_source[rows])
-        seen, anchors = low < high, table["anchor"].to_numpy() - offsets
-        sizes = distinct_shingles(shingles, is_source[rows], bounds, span)
-        smallest = np.minimum.reduceat(np.where(sizes > 0, sizes, span), bounds[tiles[:-1]])
-        wanted = _marked(table, "wanted", bounds)
-        wanted &= within_reach(shingles, seen, bounds, span, min_percent, smallest[tile])
-
-        left, step = np.flatnonzero(wanted), 1
-        while len(left):
-            probes = np.where(seen[left], left, anchors[rows[left]])
-            places, needed = np.unique(probes), _around(left, rows, bounds, span + context)
-            counts = np.minimum(high[places] - low[places], step)
-            for some in _parts(counts, rows[places]):
-                own = np.repeat(places[some], counts[some])
-                other = holders[ranges(low[places[some]], counts[some])]
-                for here, there, cuts in _aligned(own, other, rows, bounds, needed, span):
-                    start, end, best = similar_runs(
-                        shingles[here], shingles[there], cuts, width, min_words, min_percent
-                    )
-                    at, source, length = here[start], there[start], end - start
-                    wanted[ranges(at, length - width + 1)] = False
-                    word, source_word = at + offsets[rows[at]], source + offsets[rows[source]]
-                    found = ids[rows[at]], word, word + length, ids[rows[source]], source_word, best
-                    yield pa.record_batch(list(found), schema=fields)
-            low[places] += counts
-            left = left[wanted[left] & (low[probes] < high[probes])]
-            step = min(2 * step, _HOLDERS_PER_STEP)
-
-    def search_all(table: pa.Table, tiles: np.ndarray) -> pa.Table:
-        sizes, found = np.diff(flat(table["words"])[1][tiles]), []
-        for some in _parts(sizes, np.arange(len(sizes))):
-            cuts = tiles[some.start : some.stop + 1]
-            found += filter(len, search(table[cuts[0] : cuts[-1]], cuts - cuts[0]))
-        return pa.Table.from_batches(found, fields)
-
-    return map_block_batches(tiled, ["tile"], "position", search_all, schema)
-
-
-def _offsets(excerpts: pa.RecordBatch | pa.Table, bounds: np.ndarray) -> np.ndarray:
-    """For each excerpt, what turns a flat place of its shingles into a place in its document."""
-    return excerpts["origin"].to_numpy() - bounds[:-1]
-
-
-def _places(
-    excerpts: pa.RecordBatch | pa.Table, column: str, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A column's lists of places in documents as flat places, each with its row."""
-    places, cuts = flat(excerpts[column])
-    rows = row_numbers(cuts)
-    return places - _offsets(excerpts, bounds)[rows], rows
+    def places(self, at: np.ndarray) -> np.ndarray:
+        """Flat places as places in their documents."""
+        return at + self.offsets[self.rows[at]]
+
+    def lots(self) -> np.ndarray:
+        """A number below 2^32, which an excerpt draws anew only when it repeats a shingle."""
+        ranks = np.arange(len(self.keys))
+        occurrence = np.empty_like(ranks)
+        occurrence[self.by_code] = ranks - np.maximum.accumulate(ranks * ~self._is_again)
+        return (_mixed(self._seeds[self.rows] + occurrence.view(np.uint64)) >> 32).view(np.int64)
 
 
-def _marked(excerpts: pa.RecordBatch | pa.Table, column: str, bounds: np.ndarray) -> np.ndarray:
-    """Which shingles a column lists."""
-    marks = np.zeros(bounds[-1], bool)
-    marks[_places(excerpts, column, bounds)[0]] = True
-    return marks
+@dataclass(frozen=True)
+class _Askers:
+    """Some excerpts of a :class:`_Shingles`, whose places there are ``at``.
 
+    ``holders`` has a row for all holders of each seen shingle and one for the repetitive ones.
+    """
 
-def _earlier_holders(
-    shingles: np.ndarray, age: np.ndarray, is_source: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sources' places by shingle and age, and for each other place the range before it."""
-    entries = pd.factorize(shingles)[0] << 32 | age
-    holders = np.flatnonzero(is_source)
-    holders = holders[entries[holders].argsort(kind="stable")]
-    low, high = np.zeros((2, len(entries)), np.int64)
-    low[~is_source] = np.searchsorted(entries[holders], (entries - age)[~is_source])
-    high[~is_source] = np.searchsorted(entries[holders], entries[~is_source])
-    return holders, low, high
+    shingles: _Shingles
+    holders: np.ndarray
+    at: np.ndarray
+    bounds: np.ndarray
+
+    def only(self, rows: np.ndarray) -> Self:
+        lengths = np.diff(self.shingles.bounds)[rows]
+        at = ranges(self.shingles.bounds[rows], lengths)
+        return _Askers(self.shingles, self.holders, at, bounds_of(lengths))
+
+    def probes(self, found: np.ndarray, done: int, quota: int, rule: Rule) -> Probes:
+        """One round's probes, given the length in shingles of the passage ``found`` at a place."""
+        at, span, everywhere = self.at, rule.span, np.arange(len(self.at))
+        holders, back, sizes = self.holders[:, at], self.shingles.back[at], self.shingles.sizes[at]
+        live = [np.flatnonzero(counts > done) for counts in holders]
+        hopeful = []
+        for places, smallest in zip(live, (span, 0)):
+            common = _distinct(places, back)
+            union = sizes + np.maximum(smallest - common, 0)
+            hopeful.append((sizes > 0) & (100 * common >= rule.min_percent * union))
+        covered_to = np.maximum.accumulate(everywhere + found[at])
+        # A covered shingle may not have been probed, so a source that is left can still have it.
+        usable = holders[0] > done * (covered_to == everywhere)
+        edges, first, last = trimmed_runs(hopeful[0] | hopeful[1], np.flatnonzero(usable), span)
+        runs = edges.reshape(-1, 2)[last - first + 1 >= span]
+        possible = ranges(runs[:, 0], runs[:, 1] - runs[:, 0])
+
+        chosen = []
+        for kind, places in enumerate(live):
+            starts = possible[hopeful[kind][possible]]
+            ranks = np.searchsorted(places, starts), np.searchsorted(places, starts + span) - 1
+            wanted = starts[covered_to[places[ranks[0]]] <= places[ranks[1]]]
+            probed = self._probed(wanted, holders[kind], done, quota, rule)
+            chosen.append([np.full(len(probed[0]), kind), *probed])
+        return Probes(*map(np.concatenate, zip(*chosen)))
+
+    def _probed(
+        self, wanted: np.ndarray, holders: np.ndarray, done: int, quota: int, rule: Rule
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        span = rule.span
+        opens = np.diff(wanted, prepend=-span) >= span
+        low, high = wanted[opens], wanted[np.roll(opens, -1)] + span
+        zone, zones = ranges(low, high - low), row_numbers(bounds_of(high - low))
+        counts, is_wanted = holders[zone], np.zeros(len(zone), bool)
+        is_wanted[np.searchsorted(zone, wanted)] = True
+
+        # Counts of one magnitude tie and go by chance, so neighbouring stretches pick alike.
+        magnitude = np.where(counts > done, np.frexp(counts)[1], 63).astype(np.uint64)
+        rarity = magnitude << 58 | _mixed(self.shingles.places(self.at[zone])) >> 6
+        is_probed = (counts > done) & (counts <= quota)
+        is_probed[cartesian_nodes(rarity, is_wanted, span)[0]] = True
+
+        place, low, high = zone[is_probed], low[zones[is_probed]], high[zones[is_probed]]
+        cell, row = place - (place - low) % _CELL, np.searchsorted(self.bounds, place, "right")
+        low = np.maximum(np.maximum(low, cell - span) - rule.margin, self.bounds[row - 1])
+        high = np.minimum(np.minimum(high, cell + _CELL + span) + rule.margin, self.bounds[row])
+        return self.at[place], self.at[low], self.at[high - 1] + 1
+
+
+def passages_in_families(excerpts: DataFrame, rule: Rule) -> DataFrame:
+    """Run all rounds inside the tasks. Every ``family`` of the excerpts must fit in one."""
+    schema = StructType.fromDDL(PASSAGES)
+    fields = to_arrow_schema(schema)
+
+    def search(table: pa.Table, families: np.ndarray) -> pa.Table:
+        before = bounds_of(pc.binary_length(table["words"]).to_numpy())[families[:-1]]
+        cuts = families[np.flatnonzero(np.diff(before // (WORD_BYTES * _PART_WORDS), prepend=-1))]
+        by_age = [("doc_id", "ascending"), ("origin", "ascending")]
+        parts = (table[low:high].sort_by(by_age) for low, high in pairwise([*cuts, len(table)]))
+        return pa.Table.from_batches([pa.record_batch(_search(p, rule), fields) for p in parts])
+
+    return map_block_batches(excerpts, ["family"], "doc_id", search, schema)
+
+
+def shingle_holders(excerpts: DataFrame, rule: Rule) -> DataFrame:
+    """One row per shingle of the excerpts: ``key``, ``place``, ``lot`` and ``is_repetitive``."""
 
+    def spread(batches: Batches) -> Batches:
+        for part in in_parts(batches, "words", WORD_BYTES * _PART_WORDS):
+            shingles = _Shingles(part, rule)
+            yield pa.record_batch(
+                {
+                    **_excerpt_columns(part, shingles.rows),
+                    "key": shingles.keys,
+                    "place": shingles.places(np.arange(len(shingles.keys))),
+                    "lot": shingles.lots(),
+                    "is_repetitive": shingles.is_repetitive,
+                }
+            )
+
+    columns = "key long, place long, lot long, is_repetitive boolean"
+    return excerpts.mapInArrow(spread, f"{_EXCERPT}, {columns}")
+
+
+def probes(askers: DataFrame, done: int, quota: int, rule: Rule) -> DataFrame:
+    """One round's probes as rows, with ``place``, ``low`` and ``high`` counted in the document.
+
+    An excerpt comes with the ``place`` and numbers of holders of each shingle ``seen``, and the
+    passages ``found`` so far.
+    """
 
-def _around(places: np.ndarray, rows: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray:
-    """The start and end, in each row, of what lies between or near some places."""
-    start, end = needed = np.stack([bounds[1:], bounds[:-1]])
-    np.minimum.at(start, rows[places], places - radius + 1)
-    np.maximum.at(end, rows[places], places + radius)
-    return needed.clip(bounds[:-1], bounds[1:])
+    def choose(batches: Batches) -> Batches:
+        for part in in_parts(batches, "words", WORD_BYTES * _PART_WORDS):
+            shingles = _Shingles(part, rule)
+
+            def entries(column: str) -> tuple[np.ndarray, ...]:
+                rows = row_numbers(bounds_of(pc.list_value_length(part[column]).to_numpy()))
+                return shingles.offsets[rows], *map(np.asarray, part[column].flatten().flatten())
+
+            length = len(shingles.keys)
+            holders, found = np.zeros((2, length), np.int64), np.zeros(length, np.int64)
+            offsets, place, *counts = entries("seen")
+            holders[:, place - offsets] = counts
+            offsets, start, end = entries("found")
+            np.maximum.at(found, start - offsets, end - start - rule.width + 1)
+            everyone = _Askers(shingles, holders, np.arange(length), shingles.bounds)
+            kind, at, low, high = everyone.probes(found, done, quota, rule)
+            offsets = shingles.offsets[shingles.rows[at]]
+            yield pa.record_batch(
+                {
+                    **_excerpt_columns(part, shingles.rows[at]),
+                    "key": shingles.keys[at],
+                    "kind": kind.astype(np.int32),
+                    "place": at + offsets,
+                    "low": low + offsets,
+                    "high": high + offsets,
+                }
+            )
+
+    columns = "key long, kind int, place long, low long, high long"
+    return askers.mapInArrow(choose, f"{_EXCERPT}, {columns}")
+
+
+def _search(excerpts: pa.Table, rule: Rule) -> list[np.ndarray]:
+    """The passages of whole families, whose excerpts are in order of age."""
+    shingles = _Shingles(excerpts, rule)
+    codes, rows, bounds, ids = shingles.codes, shingles.rows, shingles.bounds, shingles.ids
+    counts = np.bincount(codes)
+    first_holder = shingles.by_code[bounds_of(counts)[:-1]]
+    is_seen = ids[rows[first_holder]][codes] < ids[rows]
+    counts = np.stack([counts, np.bincount(codes[shingles.is_repetitive], minlength=len(counts))])
+    askers = _Askers(shingles, counts[:, codes] * is_seen, np.arange(len(codes)), bounds)
+    lots, found, passages = shingles.lots(), np.zeros(len(codes), np.int64), []
+
+    for done, quota in rounds():
+        chosen = askers.probes(found, done, quota, rule)
+        if not len(chosen.at):
+            break
+        probe, holder = _holders_met(shingles, chosen, lots, counts, quota)
+        probe = np.append(np.arange(len(chosen.at)), probe)
+        holder = np.append(first_holder[codes[chosen.at]], holder)
+        meeting = Probes(*(column[probe] for column in chosen))
+        for here, there, cuts in _aligned(shingles, meeting, holder, rule):
+            own, other = shingles.keys[here], shingles.keys[there]
+            start, end, similarity = similar_runs(own, other, cuts, rule)
+            np.maximum.at(found, here[start], end - start - rule.width + 1)
+            passages.append((here[start], there[start], end - start, similarity))
+        askers = askers.only(np.unique(rows[chosen.at]))
+
+    nothing = [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
+    at, source, length, similarity = map(np.concatenate, zip(nothing, *passages))
+    order = np.lexsort((shingles.places(source), ids[rows[source]], -similarity, -length, at))
+    ends = (at + length)[order]
+    outermost = order[ends > np.append(0, np.maximum.accumulate(ends))[:-1]]
+    at, source, start = at[outermost], source[outermost], shingles.places(at[outermost])
+    sources = ids[rows[source]], shingles.places(source)
+    return [ids[rows[at]], start, start + length[outermost], *sources, similarity[outermost]]
+
+
+def _holders_met(
+    shingles: _Shingles, chosen: Probes, lots: np.ndarray, counts: np.ndarray, quota: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a probe's number and the place of a holder whose lot is drawn."""
+    asked = chosen.kind * counts.shape[1] + shingles.codes[chosen.at]
+    bars = np.zeros(counts.shape)
+    bars.ravel()[asked] = quota * 2.0**32 / counts.ravel()[asked]
+    is_drawn = lots < bars[:, shingles.codes]
+    is_drawn[1] &= shingles.is_repetitive
+    kind, holder = np.nonzero(is_drawn)
+    offered = np.sort((kind * counts.shape[1] + shingles.codes[holder]) << 32 | holder)
+    low, high = np.searchsorted(offered, asked << 32), np.searchsorted(offered, asked + 1 << 32)
+    return row_numbers(bounds_of(high - low)), offered[ranges(low, high - low)] & 0xFFFFFFFF
 
 
 def _aligned(
-    own: np.ndarray,
-    other: np.ndarray,
-    rows: np.ndarray,
-    bounds: np.ndarray,
-    needed: np.ndarray,
-    span: int,
+    shingles: _Shingles, chosen: Probes, holder: np.ndarray, rule: Rule
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each way that pairs of places align two rows, the facing places and their bounds."""
-    alignments = np.stack([rows[own], rows[other], other - own])
-    alignments = alignments[:, np.lexsort(alignments)]
-    row, source, shift = alignments[:, np.diff(alignments, prepend=-1).any(axis=0)]
-    start = np.maximum(needed[0, row], bounds[source] - shift)
-    lengths = np.minimum(needed[1, row], bounds[source + 1] - shift) - start
-    start, lengths, shift = np.stack([start, lengths, shift])[:, lengths >= span]
-    for some in _parts(lengths, np.arange(len(lengths))):
-        here = ranges(start[some], lengths[some])
-        yield here, here + np.repeat(shift[some], lengths[some]), bounds_of(lengths[some])
-
-
-def _parts(sizes: np.ndarray, groups: np.ndarray) -> list[slice]:
-    """Slices of items whose sizes add up to about a part. A group is never cut."""
-    opens = np.flatnonzero(np.diff(groups, prepend=-1))
-    part = bounds_of(sizes)[opens] // _PART_SIZE
-    cuts = [*opens[np.diff(part, prepend=-1) > 0], len(sizes)]
-    return [slice(start, end) for start, end in pairwise(cuts)]
+    """For each way that probes align a range with an earlier holder, the facing places."""
+    rows, bounds, shift = shingles.rows, shingles.bounds, holder - chosen.at
+    start = np.maximum(chosen.low, bounds[rows[holder]] - shift)
+    lengths = np.minimum(chosen.high, bounds[rows[holder] + 1] - shift) - start
+    is_earlier = shingles.ids[rows[holder]] < shingles.ids[rows[chosen.at]]
+    ways = np.stack([start, lengths, shift])[:, is_earlier & (lengths >= rule.span)]
+    ways = ways[:, np.lexsort(ways)]
+    start, lengths, shift = ways[:, np.diff(ways, prepend=-1).any(axis=0)]
+    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // _PART_WORDS, prepend=-1))
+    for low, high in pairwise([*cuts, len(start)]):
+        here = ranges(start[low:high], lengths[low:high])
+        there = here + np.repeat(shift[low:high], lengths[low:high])
+        yield here, there, bounds_of(lengths[low:high])
+
+
+def _excerpt_columns(excerpts: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    return {name: excerpts[name].take(rows) for name in ("doc_id", "origin", "family")}
+
+
+def _distinct(places: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """How many distinct shingles the stretch at each place has at some ``places``."""
+    steps = np.bincount(places - back[places], minlength=len(back) + 1)
+    steps[places + 1] -= 1
+    return np.cumsum(steps[:-1])
+
+
+def _inside(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of so many places lie in one of the ranges, whose ends are excluded."""
+    opening, closing = (np.bincount(at, minlength=length + 1) for at in (starts, ends))
+    return np.cumsum(opening - closing)[:-1] > 0
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    mixed = values.view(np.uint64)
+    for multiplier in permutations(2):
+        mixed = (mixed ^ mixed >> 31) * multiplier
+    return mixed

@@ -4,33 +4,33 @@ Under one hash function, the Cartesian tree of a text's shingle hashes sorts all
 subsequences into a few *compact windows* with one min-hash each; see Peng, Wang and Deng,
 "Near-duplicate sequence search at scale for large language model memorization evaluation" (2023).
 
-1. Windows are grouped by min-hash, and each points to the first document that has it. A passage in
-   a million documents thus makes a million rows and no pairs.
-2. An interval join finds where the windows of enough hash functions point to the same document.
-3. Those candidates are verified on their words.
-4. The first holder of a min-hash may lack the rest of a passage. Where every function points to an
-   earlier document and yet nothing was verified, all holders of that min-hash are compared by the
-   hashes of their word runs. No exact repeat is therefore missed.
-5. The first holder may also be too heavily edited where a later one is not. Text that is still in
-   no passage, though enough functions point to earlier documents, is verified against all earlier
-   holders of its min-hashes until one matches. Holders with the same words count once, text with
-   too few repeated shingles to match anything is left out, and common min-hashes are cut into
-   tiles. No holder is left out for their number.
+1. Windows are grouped by min-hash. A min-hash that several documents have joins the *family* of the
+   place where it first occurs, so a passage in a million documents makes no pairs.
+2. An interval join finds where a document's shared windows overlap under enough hash functions.
+   Those regions are cut out as excerpts, once per family. All other text is done with.
+3. An excerpt that equals an earlier one of its family is a passage, and needs no further look.
+4. The others are verified against the earlier excerpts of their family, which hold every one of
+   their min-hashes; :mod:`stridelake.llm.excerpts` tells how that avoids comparing all pairs.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stridelake.llm import compact_windows, excerpts
+from stridelake.llm import compact_windows, crowds, excerpts
 from stridelake.llm.arrays import in_parts
+from stridelake.llm.compact_windows import Rule, slice_words, word_count
 from stridelake.llm.corpus import id_list, one_row_per_id, texts_of, without_ids
+from stridelake.operators.joins import broadcast_if_small
 from stridelake.scratch import Scratch, materialize
 
+# The min-hashes that first occur within so many words of one document form a family.
+_FAMILY_WORDS = 512
 _WORD = re.compile(r"([^\x20\x09-\x0D]+)")
 
 
@@ -41,8 +41,8 @@ class PassageSearch:
     With the defaults, two runs exactly at that similarity agree in ``min_votes`` of the
     ``functions`` 99.5 times in 100, and a longer passage has many such chances.
 
-    A tile faces about ``tile_words`` of text with as many of its possible sources. That number may
-    change which of several sources is named, but no source is passed over because of it.
+    A family of up to ``tile_words`` is searched inside one task, and a larger one by joins. That
+    number changes only the plan.
     """
 
     min_words: int = 50
@@ -50,7 +50,7 @@ class PassageSearch:
     min_percent: int = 75
     functions: int = 6
     min_votes: int = 2
-    tile_words: int = 1 << 16
+    tile_words: int = 1 << 20
 
     def __post_init__(self) -> None:
         if self.min_words <= self.shingle_words:
@@ -61,23 +61,20 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     """The passages that repeat text of a document with a smaller id.
 
     A row has ``doc_id``, ``start_word`` from 0, the excluded ``end_word``, ``source_doc_id``,
-    ``source_start_word`` and ``similarity``. Passages may overlap, but none lies inside another.
+    ``source_start_word`` and the ``similarity`` of its least similar run. Passages may overlap, but
+    none lies inside another. Of the sources met that give one passage, the most similar is named,
+    and of those the earliest. Exact repeats are never missed.
+
     Words are compared with A to Z in lower case. Repeats within one document do not count, and a
     null or short text has no passage. For other odd rows see :mod:`stridelake.llm.corpus`.
     """
-    texts = texts_of(docs)
+    texts, rule = texts_of(docs), Rule(search.shingle_words, search.min_words, search.min_percent)
     with Scratch(docs.sparkSession, "passages") as scratch:
-        with Scratch(docs.sparkSession, "windows") as early:
-            shared = _shared_windows(texts, search, early)
-            near = scratch.materialize(_near_repeats(texts, shared, search, early))
-            unsure = early.materialize(_in_doubt(shared, near, search.functions, 1, search, early))
-            runs = early.materialize(_word_runs(texts, unsure, near, search))
-            found = near.unionByName(scratch.materialize(_exact_repeats(runs, search, early)))
-            windows = scratch.materialize(
-                _in_doubt(shared, found, search.min_votes, search.functions, search, early)
-            )
-        further = _further_repeats(texts, windows, found, search, scratch)
-        return materialize(_maximal(found.unionByName(further), search.min_words))
+        shared = _shared_windows(texts, rule, search.functions, scratch)
+        regions = compact_windows.regions(shared, search.min_votes, 2 * search.min_words)
+        cut = scratch.materialize(_excerpts(texts, scratch.materialize(regions), rule))
+        found = reduce(DataFrame.unionByName, _verified(cut, rule, search.tile_words, scratch))
+        return materialize(_maximal(found, search.min_words))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -95,272 +92,91 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return without_ids(docs, affected).unionByName(cut.select("text", "rest.*"))
 
 
-def _shared_windows(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Windows whose min-hash an earlier document has, with that source and the ``shift`` to it.
-
-    The sources' own windows are included.
-    """
+def _shared_windows(texts: DataFrame, rule: Rule, functions: int, scratch: Scratch) -> DataFrame:
+    """The windows whose min-hash another document has too, each with its ``family``."""
     # Computed twice, which costs less than storing them.
-    windows = compact_windows.compact_windows(
-        texts, search.shingle_words, search.min_words, search.functions
-    )
-    sources = scratch.materialize(
-        windows.groupBy("key")
-        .agg(
-            F.min("doc_id").alias("source_doc_id"),
-            F.max("doc_id").alias("last_doc_id"),
-            F.min_by("anchor", F.when(F.col("is_first"), F.col("doc_id"))).alias("source_anchor"),
-        )
-        .where(F.col("source_doc_id") < F.col("last_doc_id"))
-        .drop("last_doc_id")
+    windows = compact_windows.compact_windows(texts, rule, functions)
+    holders = windows.groupBy("key").agg(
+        F.min("doc_id").alias("first_id"),
+        F.max("doc_id").alias("last_id"),
+        F.min_by("anchor", F.when(F.col("is_first"), F.col("doc_id"))).alias("anchor"),
     )
-    return scratch.materialize(
-        windows.join(sources, "key").select(
-            "function",
-            "key",
-            "doc_id",
-            "anchor",
-            "first",
-            "last",
-            "source_doc_id",
-            (F.col("source_anchor") - F.col("anchor")).alias("shift"),
-        )
-    )
-
-
-def _borrowed(shared: DataFrame) -> DataFrame:
-    return shared.where(F.col("doc_id") != F.col("source_doc_id"))
-
+    family = F.xxhash64("first_id", F.floor(F.col("anchor") / _FAMILY_WORDS)).alias("family")
+    families = holders.where(F.col("first_id") < F.col("last_id")).select("key", family)
+    return windows.join(scratch.materialize(families), "key")
 
-def _words_of(texts: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The word lists of just the documents that a column of ``rows`` names."""
-    return compact_windows.word_lists(texts.join(id_list(rows, column), "doc_id", "left_semi"))
 
-
-def _near_repeats(
-    texts: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
-) -> DataFrame:
-    voted = compact_windows.candidates(_borrowed(shared), search.min_votes, search.min_words)
-    first, shift = F.col("first"), F.col("shift")
-    voted = voted.withColumn("first", F.greatest(first, -shift)).where(first <= F.col("last"))
-    voted = scratch.materialize(voted)
-
-    wanted = F.col("last") - first + search.min_words
-    sources = _words_of(texts, voted, "source_doc_id").toDF("source_doc_id", "source_words")
-    aligned = (
-        voted.join(sources, "source_doc_id")
-        .withColumn("source_words", F.slice("source_words", first + shift + 1, wanted))
-        .where(F.size("source_words") >= search.min_words)
-        .join(_words_of(texts, voted, "doc_id"), "doc_id")
-        .withColumn("words", F.slice("words", first + 1, F.size("source_words")))
-    )
-    return compact_windows.verified(
-        aligned, search.shingle_words, search.min_words, search.min_percent
+def _excerpts(texts: DataFrame, regions: DataFrame, rule: Rule) -> DataFrame:
+    """The ``words`` of each region and its margins, with their ``origin`` and a ``digest``."""
+    whole = compact_windows.word_lists(texts.join(id_list(regions), "doc_id", "left_semi"))
+    origin = F.greatest(F.col("first") - rule.margin, F.lit(0))
+    words = slice_words("words", origin, F.col("last") + rule.min_words + rule.margin - origin)
+    cut = regions.join(whole, "doc_id").select(
+        "doc_id", origin.alias("origin"), "family", words.alias("words")
     )
+    return cut.withColumns({"digest": F.xxhash64("family", "words"), "size": word_count("words")})
 
 
-def _in_doubt(
-    shared: DataFrame,
-    found: DataFrame,
-    depth: int,
-    functions: int,
-    search: PassageSearch,
-    scratch: Scratch,
-) -> DataFrame:
-    """All windows with the key of one, of the first ``functions``, that might still hide a repeat.
-
-    Such a window has a stretch in no passage at which ``depth`` functions point to earlier texts.
-    """
-    key = F.when(F.col("function") < functions, F.col("key")).alias("key")
-    votes = _borrowed(shared).select("doc_id", "first", "last", F.lit(1).alias("weight"), key)
-    last, veto = F.col("end_word") - search.min_words, F.lit(-search.functions)
-    settled = found.select("doc_id", "start_word", last, veto, F.lit(None))
-    keys = compact_windows.keys_at_depth(votes.union(settled), depth)
-    doubtful = shared.join(scratch.materialize(keys.distinct()), "key", "left_semi")
-    return doubtful.select("key", "doc_id", "anchor", "first", "last")
-
-
-def _word_runs(
-    texts: DataFrame, windows: DataFrame, near: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """The hash of each ``run`` of words in the windows, and whether it is ``settled`` already."""
-    start = F.col("start")
-    starts = F.struct("start_word", (F.col("end_word") - search.min_words).alias("last"))
-    found = near.groupBy("doc_id").agg(F.collect_list(starts).alias("found"))
-    touching = F.filter(
-        "found", lambda p: (p.start_word <= F.col("last")) & (p.last >= F.col("first"))
-    )
-    settled = F.exists("found", lambda passage: start.between(passage.start_word, passage.last))
-    return (
-        windows.join(_words_of(texts, windows, "doc_id"), "doc_id")
-        .join(found, "doc_id", "left")
-        .withColumns(
-            {
-                "found": F.coalesce(touching, F.array()),
-                "words": F.expr(f"slice(words, first + 1, last - first + {search.min_words})"),
-            }
+def _verified(cut: DataFrame, rule: Rule, tile_words: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The passages of the equal excerpts, of the small families and of the large ones."""
+    variants = scratch.materialize(
+        cut.groupBy("digest", "family", "size").agg(
+            F.min(F.struct("doc_id", "origin")).alias("first"), F.max("doc_id").alias("last_id")
         )
-        .withColumn("start", F.explode(F.sequence("first", "last")))
-        .withColumn(
-            "run", F.xxhash64(F.slice("words", start - F.col("first") + 1, search.min_words))
-        )
-        .select("key", "run", "doc_id", "start", settled.alias("settled"))
-    )
-
-
-def _exact_repeats(runs: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """The streaks of unsettled runs that an earlier document has too."""
-    sources = scratch.materialize(
-        runs.groupBy("key", "run")
-        .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last"))
-        .where(F.col("source.doc_id") < F.col("last"))
-    )
-    repeats = runs.where(~F.col("settled")).join(sources, ["key", "run"])
-    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start")
-    return (
-        _borrowed(repeats.withColumn("source_doc_id", F.col("source.doc_id")))
-        .withColumn("streak", F.col("start") - F.row_number().over(in_order))
-        .groupBy("doc_id", "source_doc_id", "streak")
-        .agg(
-            F.min("start").alias("start_word"),
-            (F.max("start") + search.min_words).alias("end_word"),
-            F.min_by("source.start", "start").alias("source_start_word"),
-            F.lit(1.0).alias("similarity"),
-        )
-        .drop("streak")
-    )
-
-
-def _further_repeats(
-    texts: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch
-) -> DataFrame:
-    """Near repeats, of any earlier holder of a min-hash, that add to the passages ``found``."""
-    rule = search.shingle_words, search.min_words, search.min_percent
-    span = search.min_words - search.shingle_words + 1
-    regions = _regions(texts, windows, search, scratch)
-    marked = _with_history(regions, found, search, scratch)
-    wanted = scratch.materialize(excerpts.wanted_places(marked, *rule))
-
-    held = F.filter("wanted", lambda at: at.between(F.col("first"), F.col("last") + span - 1))
-    asking = scratch.materialize(
-        windows.join(wanted, "doc_id")
-        .withColumn("wanted", held)
-        .where(F.size("wanted") > 0)
-    )
-    holding = (
-        windows.join(asking.groupBy("key").agg(F.max("doc_id").alias("last_asker")), "key")
-        .where(F.col("doc_id") < F.col("last_asker"))
-        .select(*windows.columns, F.array().cast("array<int>").alias("wanted"))
-    )
-    origin = F.col("origin")
-    in_region = (F.col("first") >= origin) & (
-        F.col("last") + search.min_words <= origin + F.size("words")
-    )
-    cut = _excerpts(asking.unionByName(holding).join(regions, "doc_id").where(in_region), search)
-    # Sources with the same words count once, while each excerpt that wants a source stays.
-    position = F.struct("doc_id", "origin", "anchor")
-    distinct = (
-        cut.groupBy("key", "words", "wanted", F.when(F.size("wanted") > 0, position).alias("asker"))
-        .agg(F.min(position).alias("position"))
-        .drop("asker")
-    )
-    return excerpts.passages_in_tiles(_tiles(scratch.materialize(distinct), search, scratch), *rule)
-
-
-def _excerpts(intervals: DataFrame, search: PassageSearch) -> DataFrame:
-    """Narrow ``words`` and their ``origin`` to an interval of stretches and its margins."""
-    margin = excerpts.margin(search.min_words - search.shingle_words + 1, search.min_percent)
-    start = F.greatest(F.col("first") - margin, "origin")
-    length = F.col("last") + search.min_words + margin - start
-    words = F.slice("words", start - F.col("origin") + 1, length)
-    return intervals.withColumns({"words": words, "origin": start})
-
-
-def _regions(
-    texts: DataFrame, windows: DataFrame, search: PassageSearch, scratch: Scratch
-) -> DataFrame:
-    """Excerpts of where enough windows overlap, as they do in a repeat and in its source."""
-    own = windows.withColumns({"source_doc_id": F.col("doc_id"), "shift": F.lit(0)})
-    deep = compact_windows.candidates(own, search.min_votes, 2 * search.min_words)
-    deep = scratch.materialize(deep.select("doc_id", "first", "last"))
-    whole = deep.join(_words_of(texts, deep, "doc_id"), "doc_id").withColumn("origin", F.lit(0))
-    return scratch.materialize(_excerpts(whole, search).select("doc_id", "origin", "words"))
-
-
-def _with_history(
-    regions: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch
-) -> DataFrame:
-    """Add the places ``seen`` in an earlier document, and the ``starts`` and ``ends`` found."""
-    shingles = excerpts.shingle_places(regions, search.shingle_words)
-    repeated = scratch.materialize(
-        shingles.groupBy("shingle")
-        .agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where(F.col("source_doc_id") < F.col("last_doc_id"))
-        .drop("last_doc_id")
-    )
-    seen = (
-        _borrowed(shingles.join(repeated, "shingle"))
-        .groupBy("doc_id", "origin")
-        .agg(F.collect_list("place").alias("seen"))
-    )
-    spans = found.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start_word", "end_word")).alias("spans")
-    )
-    return (
-        regions.join(seen, ["doc_id", "origin"])
-        .join(spans, "doc_id", "left")
-        .withColumn("starts", F.coalesce("spans.start_word", F.array()))
-        .withColumn("ends", F.coalesce("spans.end_word", F.array()))
-        .drop("spans")
-    )
-
-
-def _tiles(cut: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """Deal each key's asking excerpts and its sources into blocks, and face each with each."""
-    asks, size = F.size("wanted") > 0, F.size("words") / search.tile_words
-    blocks = cut.groupBy("key").agg(
-        F.ceil(F.sum(F.when(asks, size))).alias("asking"),
-        F.ceil(F.sum(F.when(~asks, size))).alias("offered"),
-    )
-
-    def by_side(asker: str, source: str) -> Column:
-        return F.when(asks, F.col(asker)).otherwise(F.col(source))
-
-    own = F.pmod(F.xxhash64("key", "position"), by_side("asking", "offered"))
-    facing = F.explode(F.sequence(F.lit(0), by_side("offered", "asking") - 1))
-    tile = F.xxhash64("key", by_side("own", "facing"), by_side("facing", "own"))
-    return (
-        cut.join(scratch.materialize(blocks.dropna()), "key")
-        .withColumns({"own": own, "facing": facing})
-        .select(tile.alias("tile"), "position", "position.*", "words", "wanted")
     )
+    repeated = variants.where(F.col("first.doc_id") < F.col("last_id"))
+    repeated = repeated.select(F.col("digest").alias("repeated"), "first")
+    is_copy = [F.col("digest") == F.col("repeated"), F.col("doc_id") > F.col("first.doc_id")]
+    yield cut.join(repeated, is_copy).select(
+        "doc_id",
+        F.col("origin").alias("start_word"),
+        (F.col("origin") + F.col("size")).alias("end_word"),
+        F.col("first.doc_id").alias("source_doc_id"),
+        F.col("first.origin").alias("source_start_word"),
+        F.lit(1.0).alias("similarity"),
+    )
+
+    distinct = cut.join(repeated, is_copy, "left_anti").drop("digest", "size")
+    sizes = variants.groupBy("family").agg(F.sum("size").alias("size"))
+    large = sizes.where(F.col("size") > tile_words).select("family")
+    large, n_large = scratch.measure(large, F.count("*"))
+    large = broadcast_if_small(large, n_large)
+    small = distinct.join(large, "family", "left_anti")
+    yield scratch.materialize(excerpts.passages_in_families(small, rule))
+    if n_large:
+        crowded = scratch.materialize(distinct.join(large, "family", "left_semi"))
+        yield from crowds.passages_in_crowds(crowded, rule, scratch)
 
 
 def _maximal(passages: DataFrame, min_words: int) -> DataFrame:
-    """Merge passages whose runs continue one another, and drop those inside another."""
+    """Drop the passages that lie inside another, and merge those that continue one another."""
 
     def covered(window: WindowSpec) -> Column:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.max("end_word").over(earlier))
 
+    def outermost(rows: DataFrame) -> DataFrame:
+        widest_first = Window.partitionBy("doc_id").orderBy(
+            start, F.desc("end_word"), F.desc("similarity"), "source_doc_id", "shift"
+        )
+        marked = rows.withColumn("reaches_further", F.col("end_word") > covered(widest_first))
+        return marked.where("reaches_further")
+
     start, source = F.col("start_word"), ["doc_id", "source_doc_id", "shift"]
     along = Window.partitionBy(*source).orderBy(start, "end_word")
+    shifted = passages.withColumn("shift", F.col("source_start_word") - start)
     merged = (
-        passages.repartition("doc_id")
-        .withColumn("shift", F.col("source_start_word") - start)
+        outermost(shifted)
         .withColumn("opens", start + min_words > covered(along) + 1)
         .withColumn("number", F.count_if("opens").over(along))
         .groupBy(*source, "number")
         .agg(
             *(F.min(name).alias(name) for name in ("start_word", "source_start_word")),
-            *(F.max(name).alias(name) for name in ("end_word", "similarity")),
+            F.max("end_word").alias("end_word"),
+            F.min("similarity").alias("similarity"),
         )
     )
-    widest_first = Window.partitionBy("doc_id").orderBy(
-        start, F.desc("end_word"), F.desc("similarity"), "source_doc_id", "shift"
-    )
-    outermost = merged.withColumn("reaches_further", F.col("end_word") > covered(widest_first))
-    return outermost.where("reaches_further").select(passages.columns)
+    return outermost(merged).select(passages.columns)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from itertools import combinations, groupby
 
@@ -5,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from stridelake.llm import queries
-from stridelake.llm.compact_windows import cartesian_nodes
+from stridelake.llm import excerpts, queries
+from stridelake.llm.compact_windows import Rule, cartesian_nodes, word_lists
 from stridelake.llm.passages import PassageSearch, cut_passages, repeated_passages
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import (
@@ -134,12 +136,60 @@ def test_edited_copies_against_brute_force(spark, many_tasks, tiling):
     found = {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
     expected = nearly_repeated_words(texts)
     assert (len(found & expected), len(found - expected)) == (len(expected), 0)
-    for doc_id, start, end, source, source_start, _ in rows_of(passages):
+    for doc_id, start, end, source, source_start, similarity in rows_of(passages):
         assert source < doc_id and end - start >= 50
+        shares = []
         for at in range(end - start - 49):
             own = shingles_of(texts[doc_id][start + at :][:50])
             other = shingles_of(texts[source][source_start + at :][:50])
-            assert len(own & other) >= 0.75 * len(own | other)
+            shares.append(len(own & other) / len(own | other))
+        assert min(shares) == similarity >= 0.75
+    if tiling:
+        assert_rows(passages, rows_of(repeated_passages(docs)))
+
+
+def test_recall_under_insertions_and_deletions(spark):
+    chance, texts = random.Random(4), []
+    for seed in range(60):
+        words = prose(seed // 6, 130)
+        for _ in range(1 + seed % 4):
+            at = chance.randrange(len(words))
+            words[at : at + 1] = chance.choice([[], [f"x{seed}x{at}", words[at]]])
+        texts.append(prose(f"before {seed}", 10) + words)
+    stretches = [
+        (doc_id, at, shingles_of(text[at : at + 50]))
+        for doc_id, text in enumerate(texts)
+        for at in range(10, len(text) - 49)
+    ]
+    expected = {
+        (doc_id, word)
+        for _, family in groupby(stretches, lambda stretch: stretch[0] // 6)
+        for (source, _, other), (doc_id, at, own) in combinations(family, 2)
+        if source < doc_id and 4 * len(own & other) >= 3 * len(own | other)
+        for word in range(at, at + 50)
+    }
+    spans = rows_of(repeated_passages(documents(spark, texts)), "doc_id", "start_word", "end_word")
+    found = {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
+    assert len(found & expected) >= 0.95 * len(expected) and not found - expected
+
+
+def test_a_source_that_repeats_itself_matches_with_fewer_shingles_in_common(spark):
+    # The second text has 37 of its 46 shingles from the first, which has no others.
+    cycle, ending = prose(1, 37) * 2, prose(2, 5)
+    texts = [cycle[:50], cycle[:40] + ending + cycle[36:41], ["ha"] * 700, ["oh"] + ["ha"] * 900]
+    expected = [(1, 0, 50, 0, 37 / 46)]
+    passages = repeated_passages(documents(spark, texts))
+    assert_rows(passages.where("doc_id = 1").drop("source_start_word"), expected)
+    assert_complete_and_sound(dict(enumerate(map(" ".join, texts))), passages)
+
+
+def test_the_passages_per_copy_stay_level_as_a_crowd_grows(spark):
+    def per_copy(copies):
+        docs = documents(spark, [edited(prose(0, 200), seed, 4) for seed in range(copies)])
+        family = word_lists(docs).withColumns(dict.fromkeys(["origin", "family"], F.lit(1 << 40)))
+        return excerpts.passages_in_families(family, Rule(5, 50, 75)).count() / copies
+
+    assert per_copy(1600) < 1.1 * per_copy(100)
 
 
 def test_odd_rows(odd_docs):
