@@ -43,6 +43,7 @@ from stridelake.llm.compact_windows import (
 from stridelake.llm.words import permutations
 from stridelake.operators.blocks import map_block_batches
 
+# This bounds how much is compared at a time, not how much is compared.
 _PART_WORDS = 1 << 16
 # A source is compared over at most about so many places around the probe that found it.
 _CELL = 512
@@ -62,7 +63,7 @@ class Probes(NamedTuple):
 
 def rounds() -> Iterator[tuple[int, int]]:
     """The previous and the own quota of each round. The first meets only first holders."""
-    return pairwise(chain([0, 0], (4 * 16**number for number in count())))
+    return pairwise(chain([0, 0], (4**number for number in count(1))))
 
 
 class _Shingles:
@@ -70,22 +71,23 @@ class _Shingles:
 
     def __init__(self, excerpts: pa.RecordBatch | pa.Table, rule: Rule):
         hashes, self.bounds = shingles_of(excerpts["words"], rule)
-        self.rows, everywhere = row_numbers(self.bounds), np.arange(len(hashes))
+        self.rows, everywhere = row_numbers(self.bounds).astype(np.int32), np.arange(len(hashes))
         self.keys = hashes.view(np.int64) ^ excerpts["family"].to_numpy()[self.rows]
         self.offsets = excerpts["origin"].to_numpy() - self.bounds[:-1]
         self.ids = excerpts["doc_id"].to_numpy()
         self._seeds = _mixed(self.ids) + excerpts["origin"].to_numpy().view(np.uint64)
 
         self.codes = pd.factorize(self.keys)[0]
-        self.by_code = np.sort(self.codes << 32 | everywhere) & 0xFFFFFFFF
+        self.by_code = np.sort(self.codes << 32 | everywhere).astype(np.int32)
         self._is_again = np.diff((self.codes << 32 | self.rows)[self.by_code], prepend=-1) == 0
         again = np.flatnonzero(self._is_again)
         # An occurrence counts for the stretches that hold it but not the one before it.
         back = np.minimum(everywhere - self.bounds[self.rows], rule.span - 1)
         later, earlier = self.by_code[again], self.by_code[again - 1]
         back[later] = np.minimum(back[later], later - earlier - 1)
-        self.back = back
-        self.sizes = _distinct(everywhere, back) * stretch_starts(self.bounds, rule.span)
+        self.back = back.astype(np.int16)
+        self.sizes = _distinct(everywhere, back).astype(np.int16)
+        self.sizes *= stretch_starts(self.bounds, rule.span)
         short = np.flatnonzero((self.sizes > 0) & (self.sizes < rule.span))
         self.is_repetitive = _inside(short, short + rule.span, len(hashes))
 
@@ -95,10 +97,10 @@ class _Shingles:
 
     def lots(self) -> np.ndarray:
         """A number below 2^32, which an excerpt draws anew only when it repeats a shingle."""
-        ranks = np.arange(len(self.keys))
+        ranks = np.arange(len(self.keys), dtype=np.uint32)
         occurrence = np.empty_like(ranks)
         occurrence[self.by_code] = ranks - np.maximum.accumulate(ranks * ~self._is_again)
-        return (_mixed(self._seeds[self.rows] + occurrence.view(np.uint64)) >> 32).view(np.int64)
+        return (_mixed(self._seeds[self.rows] + occurrence) >> 32).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -113,10 +115,10 @@ class _Askers:
     at: np.ndarray
     bounds: np.ndarray
 
-    def only(self, rows: np.ndarray) -> Self:
-        lengths = np.diff(self.shingles.bounds)[rows]
-        at = ranges(self.shingles.bounds[rows], lengths)
-        return _Askers(self.shingles, self.holders, at, bounds_of(lengths))
+    @classmethod
+    def of(cls, shingles: _Shingles, holders: np.ndarray, rows: np.ndarray) -> Self:
+        lengths = shingles.bounds[rows + 1] - shingles.bounds[rows]
+        return cls(shingles, holders, ranges(shingles.bounds[rows], lengths), bounds_of(lengths))
 
     def probes(self, found: np.ndarray, done: int, quota: int, rule: Rule) -> Probes:
         """One round's probes, given the length in shingles of the passage ``found`` at a place."""
@@ -167,17 +169,50 @@ class _Askers:
         return self.at[place], self.at[low], self.at[high - 1] + 1
 
 
+class _Holders:
+    """Who has each shingle, for whole families whose excerpts are in order of age."""
+
+    def __init__(self, shingles: _Shingles):
+        codes, ids, rows, lots = shingles.codes, shingles.ids, shingles.rows, shingles.lots()
+        counts = np.bincount(codes)
+        self._codes, self._first = codes, shingles.by_code[bounds_of(counts)[:-1]]
+        is_seen = ids[rows[self._first]][codes] < ids[rows]
+        repetitive = np.bincount(codes[shingles.is_repetitive], minlength=len(counts))
+        self.counts = np.array([counts, repetitive], np.int32)[:, codes] * is_seen
+
+        places, is_repeated = np.flatnonzero(shingles.is_repetitive), counts[codes] > 1
+        kinds = np.repeat([False, True], [is_repeated.sum(), len(places)])
+        places = np.append(np.flatnonzero(is_repeated), places).astype(np.int32)
+        tickets = (2 * codes[places] + kinds) << 32 | lots[places]
+        order = tickets.argsort()
+        self._tickets, self._places = tickets[order], places[order]
+
+    def met_by(self, chosen: Probes, quota: int) -> Iterator[tuple[Probes, np.ndarray]]:
+        """Each probe once for every holder that it meets, with their places, a part at a time."""
+        codes = self._codes[chosen.at]
+        bars = np.ceil(np.minimum(quota * 2.0**32 / self.counts[chosen.kind, chosen.at], 2.0**32))
+        lowest = (2 * codes + chosen.kind) << 32
+        starts, ends = np.searchsorted(self._tickets, [lowest, lowest + bars.astype(np.int64)])
+        for some in _parts(ends - starts + 1):
+            drawn = self._places[ranges(starts[some], (ends - starts)[some])]
+            probe = np.append(some, np.repeat(some, (ends - starts)[some]))
+            holders = np.append(self._first[codes[some]], drawn)
+            yield Probes(*(column[probe] for column in chosen)), holders
+
+
 def passages_in_families(excerpts: DataFrame, rule: Rule) -> DataFrame:
     """Run all rounds inside the tasks. Every ``family`` of the excerpts must fit in one."""
     schema = StructType.fromDDL(PASSAGES)
     fields = to_arrow_schema(schema)
 
     def search(table: pa.Table, families: np.ndarray) -> pa.Table:
-        before = bounds_of(pc.binary_length(table["words"]).to_numpy())[families[:-1]]
-        cuts = families[np.flatnonzero(np.diff(before // (WORD_BYTES * _PART_WORDS), prepend=-1))]
-        by_age = [("doc_id", "ascending"), ("origin", "ascending")]
-        parts = (table[low:high].sort_by(by_age) for low, high in pairwise([*cuts, len(table)]))
-        return pa.Table.from_batches([pa.record_batch(_search(p, rule), fields) for p in parts])
+        sizes = np.diff(bounds_of(pc.binary_length(table["words"]).to_numpy())[families])
+        by_age, found = [("doc_id", "ascending"), ("origin", "ascending")], []
+        for some in _parts(sizes // WORD_BYTES):
+            part = table[families[some[0]] : families[some[-1] + 1]].sort_by(by_age)
+            found += [pa.record_batch(columns, fields) for columns in _search(part, rule)]
+        pa.default_memory_pool().release_unused()
+        return pa.Table.from_batches(found, fields)
 
     return map_block_batches(excerpts, ["family"], "doc_id", search, schema)
 
@@ -193,7 +228,7 @@ def shingle_holders(excerpts: DataFrame, rule: Rule) -> DataFrame:
                     **_excerpt_columns(part, shingles.rows),
                     "key": shingles.keys,
                     "place": shingles.places(np.arange(len(shingles.keys))),
-                    "lot": shingles.lots(),
+                    "lot": shingles.lots().astype(np.int64),
                     "is_repetitive": shingles.is_repetitive,
                 }
             )
@@ -223,7 +258,7 @@ def probes(askers: DataFrame, done: int, quota: int, rule: Rule) -> DataFrame:
             holders[:, place - offsets] = counts
             offsets, start, end = entries("found")
             np.maximum.at(found, start - offsets, end - start - rule.width + 1)
-            everyone = _Askers(shingles, holders, np.arange(length), shingles.bounds)
+            everyone = _Askers.of(shingles, holders, np.arange(len(part)))
             kind, at, low, high = everyone.probes(found, done, quota, rule)
             offsets = shingles.offsets[shingles.rows[at]]
             yield pa.record_batch(
@@ -241,55 +276,38 @@ def probes(askers: DataFrame, done: int, quota: int, rule: Rule) -> DataFrame:
     return askers.mapInArrow(choose, f"{_EXCERPT}, {columns}")
 
 
-def _search(excerpts: pa.Table, rule: Rule) -> list[np.ndarray]:
+def _search(excerpts: pa.Table, rule: Rule) -> Iterator[list[np.ndarray]]:
     """The passages of whole families, whose excerpts are in order of age."""
     shingles = _Shingles(excerpts, rule)
-    codes, rows, bounds, ids = shingles.codes, shingles.rows, shingles.bounds, shingles.ids
-    counts = np.bincount(codes)
-    first_holder = shingles.by_code[bounds_of(counts)[:-1]]
-    is_seen = ids[rows[first_holder]][codes] < ids[rows]
-    counts = np.stack([counts, np.bincount(codes[shingles.is_repetitive], minlength=len(counts))])
-    askers = _Askers(shingles, counts[:, codes] * is_seen, np.arange(len(codes)), bounds)
-    lots, found, passages = shingles.lots(), np.zeros(len(codes), np.int64), []
-
-    for done, quota in rounds():
-        chosen = askers.probes(found, done, quota, rule)
-        if not len(chosen.at):
-            break
-        probe, holder = _holders_met(shingles, chosen, lots, counts, quota)
-        probe = np.append(np.arange(len(chosen.at)), probe)
-        holder = np.append(first_holder[codes[chosen.at]], holder)
-        meeting = Probes(*(column[probe] for column in chosen))
-        for here, there, cuts in _aligned(shingles, meeting, holder, rule):
-            own, other = shingles.keys[here], shingles.keys[there]
-            start, end, similarity = similar_runs(own, other, cuts, rule)
-            np.maximum.at(found, here[start], end - start - rule.width + 1)
-            passages.append((here[start], there[start], end - start, similarity))
-        askers = askers.only(np.unique(rows[chosen.at]))
-
-    nothing = [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
-    at, source, length, similarity = map(np.concatenate, zip(nothing, *passages))
-    order = np.lexsort((shingles.places(source), ids[rows[source]], -similarity, -length, at))
+    holders, found = _Holders(shingles), np.zeros(len(shingles.keys), np.int32)
+    for rows in _parts(np.diff(shingles.bounds)):
+        passages = []
+        for done, quota in rounds():
+            chosen = _Askers.of(shingles, holders.counts, rows).probes(found, done, quota, rule)
+            rows = np.unique(shingles.rows[chosen.at])
+            if not len(rows):
+                break
+            for meeting, holder in holders.met_by(chosen, quota):
+                for here, there, cuts in _aligned(shingles, meeting, holder, rule):
+                    own, other = shingles.keys[here], shingles.keys[there]
+                    start, end, similarity = similar_runs(own, other, cuts, rule)
+                    np.maximum.at(found, here[start], end - start - rule.width + 1)
+                    passages.append((here[start], there[start], end - start, similarity))
+        if passages:
+            yield _outermost(shingles, *map(np.concatenate, zip(*passages)))
+
+
+def _outermost(
+    shingles: _Shingles, at: np.ndarray, source: np.ndarray, length: np.ndarray, share: np.ndarray
+) -> list[np.ndarray]:
+    """The columns of those passages that lie inside no other of their excerpt."""
+    start, ids, rows = shingles.places(at), shingles.ids, shingles.rows
+    source_id, source_start = ids[rows[source]], shingles.places(source)
+    order = np.lexsort((source_start, source_id, -share, -length, at))
     ends = (at + length)[order]
-    outermost = order[ends > np.append(0, np.maximum.accumulate(ends))[:-1]]
-    at, source, start = at[outermost], source[outermost], shingles.places(at[outermost])
-    sources = ids[rows[source]], shingles.places(source)
-    return [ids[rows[at]], start, start + length[outermost], *sources, similarity[outermost]]
-
-
-def _holders_met(
-    shingles: _Shingles, chosen: Probes, lots: np.ndarray, counts: np.ndarray, quota: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a probe's number and the place of a holder whose lot is drawn."""
-    asked = chosen.kind * counts.shape[1] + shingles.codes[chosen.at]
-    bars = np.zeros(counts.shape)
-    bars.ravel()[asked] = quota * 2.0**32 / counts.ravel()[asked]
-    is_drawn = lots < bars[:, shingles.codes]
-    is_drawn[1] &= shingles.is_repetitive
-    kind, holder = np.nonzero(is_drawn)
-    offered = np.sort((kind * counts.shape[1] + shingles.codes[holder]) << 32 | holder)
-    low, high = np.searchsorted(offered, asked << 32), np.searchsorted(offered, asked + 1 << 32)
-    return row_numbers(bounds_of(high - low)), offered[ranges(low, high - low)] & 0xFFFFFFFF
+    kept = order[ends > np.append(0, np.maximum.accumulate(ends))[:-1]]
+    columns = ids[rows[at]], start, start + length, source_id, source_start, share
+    return [column[kept] for column in columns]
 
 
 def _aligned(
@@ -303,11 +321,15 @@ def _aligned(
     ways = np.stack([start, lengths, shift])[:, is_earlier & (lengths >= rule.span)]
     ways = ways[:, np.lexsort(ways)]
     start, lengths, shift = ways[:, np.diff(ways, prepend=-1).any(axis=0)]
-    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // _PART_WORDS, prepend=-1))
-    for low, high in pairwise([*cuts, len(start)]):
-        here = ranges(start[low:high], lengths[low:high])
-        there = here + np.repeat(shift[low:high], lengths[low:high])
-        yield here, there, bounds_of(lengths[low:high])
+    for some in _parts(lengths):
+        here = ranges(start[some], lengths[some])
+        yield here, here + np.repeat(shift[some], lengths[some]), bounds_of(lengths[some])
+
+
+def _parts(sizes: np.ndarray) -> list[np.ndarray]:
+    """The numbers of items, in runs whose sizes add up to about a part."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // _PART_WORDS)) + 1
+    return np.split(np.arange(len(sizes)), cuts)
 
 
 def _excerpt_columns(excerpts: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
