@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -55,7 +56,7 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of :func:`packed`, for numbers of a NumPy ``kind``."""
     rows = column.cast(pa.binary())
     rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows

@@ -1,12 +1,7 @@
 """Logistic regression on a bounded training sample."""
 
-from collections.abc import Sequence
-
 import numpy as np
 
-# The rows in which a feature is not zero, and its values there.
-SparseColumn = tuple[np.ndarray, np.ndarray]
-
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, without overflow."""
@@ -29,32 +24,3 @@ def fit_dense(
         if np.abs(step).max() < 1e-8:
             break
     return float(weights[0] - weights[1:] @ (centre / scale)), weights[1:] / scale
-
-
-def fit_sparse(
-    columns: Sequence[SparseColumn], labels: np.ndarray, lasso: float = 0.5, sweeps: int = 60
-) -> tuple[float, np.ndarray]:
-    """The bias and non-negative weights for many sparse features, by coordinate descent.
-
-    The lasso leaves most weights at zero, so a long text does not gather a score from noise.
-    """
-    bias, weights, log_odds = 0.0, np.zeros(len(columns)), np.zeros(len(labels))
-    for sweep in range(sweeps):
-        # One imagined negative row without features makes "no" the answer when labels are lacking.
-        predicted = sigmoid(np.append(log_odds, bias))
-        step = _newton_step(predicted.sum() - labels.sum(), predicted @ (1 - predicted))
-        bias += step
-        log_odds += step
-        for place in np.flatnonzero(weights) if sweep % 5 else range(len(columns)):
-            rows, values = columns[place]
-            predicted = sigmoid(log_odds[rows])
-            slope = values @ (predicted - labels[rows]) + lasso
-            step = _newton_step(slope, (values * values) @ (predicted * (1 - predicted)))
-            step = max(step, -weights[place])
-            weights[place] += step
-            log_odds[rows] += step * values
-    return bias, weights
-
-
-def _newton_step(slope: float, curvature: float) -> float:
-    return float(min(max(-slope / (curvature + 1e-3), -1), 1))

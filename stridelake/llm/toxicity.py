@@ -3,15 +3,16 @@
 Each category has a linear model over the rates of terms in a text and the probabilities of the
 categories before it; see Read et al., "Classifier chains for multi-label classification" (2011). A
 later model learns from out-of-fold probabilities, so it trusts an earlier one only as far as that
-deserves on unseen texts. Terms are chosen within the folds too.
+deserves on unseen texts.
 
-Spark extracts and ranks the terms of the training sample, the small models are fitted on the chosen
-terms, and scoring is one pass over the texts without a shuffle.
+Every term of the training sample may count for or against a category; :mod:`stridelake.llm.lasso`
+finds those that do, separately for each fold. Scoring is one pass over the texts without a shuffle.
 """
 
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.arrays import as_lists, bounds_of, flat, in_parts, row_numbers
+from stridelake.llm.arrays import bounds_of, in_parts, packed, row_numbers
 from stridelake.llm.corpus import id_list, sample_by_id, texts_of
-from stridelake.llm.linear import SparseColumn, fit_sparse, sigmoid
+from stridelake.llm.lasso import ENTRY, LassoModels
+from stridelake.llm.linear import sigmoid
 from stridelake.llm.words import Words
-from stridelake.operators.dedup import top_ranked
-from stridelake.operators.joins import broadcast_if_small
 from stridelake.scratch import Scratch
 
 _STEM_LENGTHS = range(3, 8)
@@ -48,8 +48,7 @@ class _Terms(NamedTuple):
 class Link:
     """One category's model, and how it did on the training rows that it had not seen.
 
-    ``weights`` has an entry per term of the chain, then two per earlier category: for its
-    probability and for the complement, since weights are never negative.
+    ``weights`` has an entry per term of the chain, then one per earlier category's probability.
     """
 
     category: str
@@ -72,14 +71,13 @@ def fit_chain(
     labels: DataFrame,
     categories: Sequence[str],
     folds: int = 3,
-    max_terms: int = 400,
     max_training_rows: int = 20_000,
 ) -> Chain:
     """Learn from ``labels``, which have ``doc_id`` and a column of 0 or 1 for each category.
 
-    At most ``max_training_rows`` labelled documents are used, and each model picks from its
-    ``max_terms`` most telling terms. A null label leaves the row out of that category only, and of
-    repeated labels the highest counts. A category without positive examples is never flagged.
+    At most ``max_training_rows`` labelled documents are used, with all their terms. A null label
+    leaves the row out of that category only, and of repeated labels the highest counts. A category
+    without positive examples, as with empty tables, is never flagged.
     """
     texts, names = texts_of(docs), [f"label_{place}" for place in range(len(categories))]
     highest = [F.max(F.col(c).cast("int")).alias(name) for c, name in zip(categories, names)]
@@ -88,35 +86,27 @@ def fit_chain(
         sample = sample_by_id(known.join(texts, "doc_id", "left_semi"), max_training_rows)
         fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(folds))
         sample = scratch.materialize(sample.withColumn("fold", fold))
-        examples = scratch.materialize(
-            texts.join(id_list(sample), "doc_id", "left_semi")
-            .mapInArrow(_list_terms, "doc_id long, terms array<string>, rates array<float>")
-            .join(broadcast_if_small(sample), "doc_id")
-        )
-        chosen = _telling_terms(examples, names, folds, max_terms).toArrow().sort_by("rank")
-        terms = pa.array(sorted(set(chosen["term"].to_pylist())), pa.string())
-        rows = _with_only(examples, terms.to_pylist()).toArrow().sort_by("doc_id")
-
-    numbers = pc.index_in(pc.list_flatten(rows["terms"]), terms).to_numpy()
-    rates, bounds = flat(rows["rates"])
-    by_term, cuts = numbers.argsort(kind="stable"), np.bincount(numbers, None, len(terms)).cumsum()
-    entries = row_numbers(bounds), rates
-    columns = list(zip(*(np.split(values[by_term], cuts)[:-1] for values in entries)))
-    fold_of, links = rows["fold"].to_numpy(), []
-    for category, name in zip(categories, names):
-        label = rows[name].cast(pa.float64()).to_numpy()
-        unseen = np.zeros(len(label))
-        for held_out in range(folds + 1):
-            own = chosen.filter((pc.field("label") == name) & (pc.field("held_out") == held_out))
-            usable = [
-                *pc.index_in(own["term"], terms).to_pylist(), *range(len(terms), len(columns))
-            ]
-            bias, weights = _fit(columns, usable, label, (fold_of != held_out) & ~np.isnan(label))
-            predicted = _predict(columns, bias, weights, len(label))
-            unseen[fold_of == held_out] = predicted[fold_of == held_out]
-        links.append(Link(category, bias, weights, *_precision_and_recall(unseen, label)))
-        columns += [(np.arange(len(label)), values) for values in (unseen, 1 - unseen)]
-    return Chain(terms, links)
+        rows = sample.toArrow().sort_by("doc_id")
+        examples = texts.join(id_list(sample), "doc_id", "left_semi")
+        features = scratch.materialize(_term_columns(examples, rows["doc_id"].to_numpy()))
+
+        # No row is in the fold numbered ``folds``, so the last model learns from all rows.
+        fold_of, unseen, fitted = rows["fold"].to_numpy(), {}, []
+        for name in names:
+            label = rows[name].cast(pa.float64()).to_numpy()
+            trains = (fold_of != np.arange(folds + 1)[:, None]) & ~np.isnan(label)
+            models = LassoModels(label, trains)
+            models.fit(features, unseen)
+            probability = sigmoid(models.log_odds[fold_of, np.arange(len(label))])
+            unseen[f"probability of {name}"] = probability
+            final = {key: weight[-1] for key, weight in models.weights.items() if weight[-1]}
+            fitted.append((models.bias[-1], final, _precision_and_recall(probability, label)))
+
+    terms, links = sorted({term for _, final, _ in fitted for term in final} - unseen.keys()), []
+    for place, (category, (bias, final, scores)) in enumerate(zip(categories, fitted)):
+        weights = np.array([final.get(name, 0.0) for name in [*terms, *list(unseen)[:place]]])
+        links.append(Link(category, float(bias), weights, *scores))
+    return Chain(pa.array(terms, pa.string()), links)
 
 
 def score_chain(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
@@ -134,7 +124,7 @@ def score_chain(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFr
                 from_terms = np.bincount(rows, link.weights[numbers] * rates, len(part))
                 from_earlier = sum(map(np.multiply, link.weights[len(chain.terms) :], earlier))
                 probability = sigmoid(link.bias + from_terms + from_earlier)
-                earlier += [probability, 1 - probability]
+                earlier.append(probability)
                 result[link.category] = probability >= threshold
                 result[f"{link.category}_probability"] = probability
             yield pa.record_batch(result)
@@ -180,72 +170,20 @@ def _terms(texts: pa.Array, only: pa.StringArray | None = None) -> _Terms:
     )
 
 
-def _list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in in_parts(batches, size=_PART_BYTES):
-        names, numbers, rates, bounds = _terms(part["text"])
-        lists = {"terms": as_lists(names.take(numbers), bounds), "rates": as_lists(rates, bounds)}
-        yield pa.record_batch({"doc_id": part["doc_id"], **lists})
-
-
-def _with_only(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """Keep only the given terms of each example, which bounds the size of a row."""
-    kept = F.filter(F.arrays_zip("terms", "rates"), lambda entry: entry.terms.isin(terms))
-    return examples.withColumn("kept", kept).select(
-        *examples.drop("terms", "rates").columns, "kept.terms", "kept.rates"
-    )
-
+def _term_columns(examples: DataFrame, ids: np.ndarray) -> DataFrame:
+    """Each term that several examples have, with its rates. Rows are numbered as in ``ids``."""
+    parts = examples.mapInArrow(partial(_invert, ids), "name string, entries binary")
+    columns = parts.groupBy("name").agg(F.listagg("entries").alias("entries"))
+    return columns.where(F.octet_length("entries") > ENTRY.itemsize)
 
-def _telling_terms(examples: DataFrame, names: list[str], folds: int, limit: int) -> DataFrame:
-    """For each ``label`` and ``held_out`` fold, the terms most surely tied to positive rows.
 
-    They are ranked by the likelihood ratio of their own rate of positives to the overall rate.
-    No row is in the fold numbered ``folds``, so that choice is made from all rows.
-    """
-    models = [(name, held_out) for name in names for held_out in range(folds + 1)]
-    tallies = [
-        F.struct(
-            F.lit(name).alias("label"),
-            F.lit(held_out).alias("held_out"),
-            F.count_if((F.col("fold") != held_out) & (F.col(name) == 1)).alias("hits"),
-            F.count_if((F.col("fold") != held_out) & (F.col(name) == 0)).alias("misses"),
-        )
-        for name, held_out in models
-    ]
-    base_rates = [
-        (row.hits + 1) / (row.hits + row.misses + 2) for row in examples.agg(*tallies).first()
-    ]
-    with_base = [tally.withField("base", F.lit(rate)) for tally, rate in zip(tallies, base_rates)]
-    counted = (
-        examples.withColumn("term", F.explode("terms"))
-        .groupBy("term")
-        .agg(F.array(*with_base).alias("tallies"))
-        .select("term", F.inline("tallies"))
-    )
-    hits, misses, base = F.col("hits"), F.col("misses"), F.col("base")
-    rate = (hits + base) / (hits + misses + 1)
-    strength = hits * F.log(rate / base) + misses * F.log((1 - rate) / (1 - base))
-    promising = counted.where((hits > 1) & (rate > base))
-    return top_ranked(promising, ["label", "held_out"], [strength.desc(), "term"], limit, "rank")
-
-
-def _fit(
-    columns: list[SparseColumn], usable: list[int], label: np.ndarray, trains: np.ndarray
-) -> tuple[float, np.ndarray]:
-    renumbered = np.cumsum(trains) - 1
-    own = [(renumbered[r[trains[r]]], v[trains[r]]) for r, v in map(columns.__getitem__, usable)]
-    weights = np.zeros(len(columns))
-    bias, weights[usable] = fit_sparse(own, label[trains])
-    return bias, weights
-
-
-def _predict(
-    columns: list[SparseColumn], bias: float, weights: np.ndarray, rows: int
-) -> np.ndarray:
-    log_odds = np.full(rows, bias)
-    for place in np.flatnonzero(weights):
-        holders, values = columns[place]
-        log_odds[holders] += weights[place] * values
-    return sigmoid(log_odds)
+def _invert(ids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in in_parts(batches, size=_PART_BYTES):
+        names, numbers, rates, bounds = _terms(part["text"])
+        rows = np.searchsorted(ids, part["doc_id"].to_numpy())[row_numbers(bounds)]
+        entries = np.rec.fromarrays([rows, rates], ENTRY)[numbers.argsort()]
+        cuts = bounds_of(np.bincount(numbers, minlength=len(names)))
+        yield pa.record_batch({"name": names, "entries": packed(entries, cuts)})
 
 
 def _precision_and_recall(probability: np.ndarray, label: np.ndarray) -> tuple[float, float]:

@@ -1,17 +1,23 @@
 """Quality and toxicity. All sites, insults and threats here are made up for the tests."""
 
 import random
+import string
+from collections import Counter
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.llm import quality, toxicity
+from stridelake.llm import quality, queries, toxicity
+from stridelake.llm.lasso import ENTRY, LassoModels
+from stridelake.llm.linear import sigmoid
 from stridelake.llm.queries import load
 from stridelake.scratch import Scratch
 from tests.builders import frame
-from tests.compare import rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.compare import assert_rows, rows_of
+from tests.llm.texts import ODD_TEXTS, dataset, documents, prose, stored_texts
 
 HELD_OUT = "doc_id % 4 = 0"
 
@@ -49,6 +55,47 @@ def test_sparse_sites_shrink_and_large_ones_decide_doubtful_documents(spark):
     assert 0.1 < found["new", "a"] < 0.5
 
 
+def test_the_query_equals_plain_posteriors_where_sources_differ(spark, corpus, tmp_path):
+    labels = load(spark, corpus, "labels")
+    is_farmed = (F.col("quality") == 0) & (F.col("doc_id") % 3 > 0)
+    docs = load(spark, corpus, "documents").join(labels, "doc_id", "left")
+    docs = docs.withColumn("source", F.when(is_farmed, "farm").otherwise(F.col("source")))
+    docs = docs.withColumn("lang", F.when(F.col("quality") == 0, "xx").otherwise(F.col("lang")))
+    scores = queries.quality_scores(spark, dataset(tmp_path, documents=docs, labels=labels))
+    rows = scores.join(docs.select("doc_id", "source", "lang"), "doc_id").toArrow().to_pandas()
+    own, rows["corpus"] = rows["text_quality"], 0
+
+    def posterior(prior, parent, level):
+        """Shrink the other documents of each row's group, by the spread between the groups."""
+        group, above = (rows.groupby(keys)["text_quality"] for keys in ([parent, level], parent))
+        n, mean = group.transform("size"), group.transform("mean")
+        freedom = 1 - n / above.transform("size")
+        excess = ((mean - above.transform("mean")) ** 2 - own.var(ddof=0) * freedom / n).sum()
+        strength = max(own.var(ddof=0) * freedom.sum() / excess - 1, 1)
+        return (n * mean - own + strength * prior) / (n - 1 + strength)
+
+    def odds(probability):
+        return probability / (1 - probability)
+
+    host = posterior(own.mean(), "corpus", "source")
+    path = posterior(host, "source", "lang")
+    combined = 1 / (1 + odds(own.mean()) / odds(own) / odds(path))
+    found = rows[["host_quality", "path_quality", "quality"]].to_numpy()
+    assert found == pytest.approx(pd.concat([host, path, combined], axis=1).to_numpy(), abs=1e-5)
+    assert rows["kept"].equals(combined >= 0.5) and path.max() - path.min() > 0.5
+
+
+def test_conflicting_labels_are_averaged_for_quality_and_the_highest_is_toxic(spark):
+    docs = documents(spark, [["rude", "words"]] * 40)
+    votes = [(doc_id, vote, vote) for doc_id in range(40) for vote in (1, 0, 0, 0, None)]
+    labels = frame(spark, "doc_id long, quality int, toxic int", votes)
+    scores = quality.score_quality(docs, labels, F.lit(None), F.lit(None))
+    assert scores.first().text_quality == pytest.approx(0.25, abs=0.05)
+    assert toxicity.score_chain(docs, toxicity.fit_chain(docs, labels, ["toxic"])).first().toxic
+    untrained = toxicity.fit_chain(docs.limit(0), labels.limit(0), ["quality", "toxic"])
+    assert not toxicity.score_chain(docs, untrained).first().toxic
+
+
 def test_hosts_and_sections_of_urls(spark):
     urls = ["https://WWW.Example.org/en/1?x=/y/", "http://example.org/page", "not a url", None]
     parts = quality.url_host(F.col("url")), quality.url_section(F.col("url"))
@@ -102,3 +149,61 @@ def test_a_rarely_labelled_category_learns_from_the_one_before(spark):
         )
 
     assert recall(["toxic"]) < 0.7 and recall(["insult", "toxic"]) > 0.95
+
+
+def test_the_query_equals_a_plain_pass_through_the_fitted_chain(spark, corpus):
+    labels = load(spark, corpus, "labels").withColumn("spam", 1 - F.col("quality"))
+    chain = toxicity.fit_chain(load(spark, corpus, "documents"), labels, ["spam", "toxic"])
+    expected, terms = [], chain.terms.to_pylist()
+    for doc_id, text in stored_texts(corpus).items():
+        words, counts = text.split(), Counter()
+        for word, run in groupby(words):
+            bare, repeats = word.lower().strip(string.punctuation), len(list(run))
+            stems = [f"starts {bare[:length]}" for length in range(3, min(len(bare), 8))]
+            own = [bare, *stems, f"ends {word[-2:]}", *["word in a row"] * (repeats >= 4)]
+            counts.update(own * repeats)
+        features = [min(600 * counts[term] / (len(words) + 300), 4) for term in terms]
+        features = np.array(features, np.float32).tolist()
+        for link in chain.links:
+            features.append(float(sigmoid(link.bias + link.weights @ features)))
+        expected.append((doc_id, features[-1] >= 0.5, features[-1], features[-2]))
+    assert_rows(queries.toxicity_scores(spark, corpus), expected)
+
+
+def test_the_working_set_reaches_the_fit_over_all_features_and_sees_no_held_out_label(spark):
+    chance = np.random.default_rng(1)
+    values = (chance.random((300, 600)) < np.repeat([0.2, 0.05], [20, 580])).astype(np.float32)
+    labels = (values[:, :10].sum(axis=1) > values[:, 10:20].sum(axis=1)).astype(float)
+    columns = [[(row, 1) for row in np.flatnonzero(column)] for column in values.T]
+    features = [(str(at), np.array(column, ENTRY).tobytes()) for at, column in enumerate(columns)]
+    trains = np.arange(300) < [[250], [300]]
+    models = LassoModels(labels, trains)
+    models.fit(frame(spark, "name string, entries binary", features), {})
+
+    for model, rows in enumerate(trains):
+        design = np.vstack([np.column_stack([np.ones(300), values])[rows], np.eye(601)[0]])
+        target, penalties = np.append(labels[rows], 0), np.append(0, np.full(600, 0.5))
+
+        def loss(weights):
+            log_odds = design @ weights
+            cost = penalties @ np.maximum(weights, -4 * weights)
+            return np.logaddexp(0, log_odds).sum() - target @ log_odds + cost
+
+        plain, rate = np.zeros(601), 4 / np.linalg.norm(design, 2) ** 2
+        for _ in range(10_000):
+            plain -= rate * ((sigmoid(design @ plain) - target) @ design)
+            plain -= plain.clip(-4 * rate * penalties, rate * penalties)
+        fitted = [models.weights.get(str(at), np.zeros(2))[model] for at in range(600)]
+        assert loss(np.array([models.bias[model], *fitted])) == pytest.approx(loss(plain), rel=0.01)
+        assert min(fitted[:10]) > 0 > np.mean(fitted[10:20])
+
+
+def test_a_thousand_distinct_toxic_words_are_all_learnt(spark):
+    chance = random.Random(6)
+    insults = ["".join(chance.choices("aeinorstld", k=8)) for _ in range(1000)]
+    texts = [prose(at, 20) + [chance.choice(insults)] * (at % 3 > 0) for at in range(16_000)]
+    labels = frame(spark, "doc_id long, label int", [(at, at % 3 and 1) for at in range(16_000)])
+    docs = documents(spark, [text[-20:] for text in texts])
+    chain = toxicity.fit_chain(docs, labels.where(f"NOT {HELD_OUT}"), ["label"])
+    judged = toxicity.score_chain(docs, chain)
+    assert min(precision_and_recall(judged, "label", "doc_id % 3 > 0")) >= 0.9
