@@ -2,27 +2,43 @@
 
 Each replica is read once, where it lies, into a stored tree: records are hashed into blocks of file
 offsets, blocks into regions, regions into files, files into shelves and shelves into one root. Two
-trees are compared from the root down, and only the children of differing nodes are ever joined.
+trees are compared from the root down. Only the shelves that differ are read, and only the children
+of differing nodes are ever joined. Every file counts, whatever its name or format.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridelake.llm.warc import scan_warc
+from stridelake.filesystem import exists
+from stridelake.llm.warc import RECORDS, scan_warc
 from stridelake.operators.joins import broadcast_if_small
+from stridelake.schemas import LONG, TEXT, struct_of
 from stridelake.scratch import Scratch, materialize
+from stridelake.sources.partitioned import Partition, PartitionedTable
 
 # A node at depth d is named by the first d + 1 of these.
 _ADDRESS = ("root", "shelf", "file_key", "region", "block", "offset")
-_LEAVES = len(_ADDRESS) - 1
+_FILES, _LEAVES = _ADDRESS.index("file_key"), len(_ADDRESS) - 1
+
+
+class _ShelfTable(PartitionedTable):
+    levels = ("shelf",)
+
+    def _level_values(self) -> list[Column]:
+        return [F.col("shelf")]
 
 
 @dataclass(frozen=True)
 class MerkleTree:
-    """A tree stored as one Parquet table per depth. Trees to be compared must be built alike."""
+    """A tree stored as one table per depth, from the files down partitioned by shelf.
+
+    Trees to be compared must be built alike.
+    """
 
     spark: SparkSession
     folder: str
@@ -36,7 +52,9 @@ class MerkleTree:
         block_bytes: int = 1 << 16,
         fan_out: int = 256,
     ) -> Self:
-        """Hash the WARC files below ``replica`` into a tree in the new ``folder``."""
+        """Hash the files below ``replica`` into a tree in the new ``folder``."""
+        if exists(spark, folder):
+            raise FileExistsError(f"{folder} exists already")
         tree = cls(spark, folder)
         address = {
             "root": F.lit(0),
@@ -45,22 +63,36 @@ class MerkleTree:
             "region": F.expr(f"offset div {block_bytes * fan_out}"),
             "block": F.expr(f"offset div {block_bytes}"),
         }
-        scan_warc(spark, replica).withColumns(address).write.parquet(tree._path(_LEAVES))
+        with Scratch(spark, "replica") as scratch:
+            tree._shelved(_LEAVES).append(scan_warc(spark, replica, scratch).withColumns(address))
         for depth in reversed(range(_LEAVES)):
             child = F.struct(F.col(_ADDRESS[depth + 1]).alias("place"), "digest")
             digest = F.sha2(F.to_json(F.sort_array(F.collect_list(child))), 256).alias("digest")
             parents = tree.nodes(depth + 1).groupBy(*_ADDRESS[: depth + 1]).agg(digest)
-            parents.write.parquet(tree._path(depth))
+            if depth >= _FILES:
+                tree._shelved(depth).append(parents)
+            else:
+                parents.write.parquet(tree._path(depth))
         return tree
 
-    def nodes(self, depth: int) -> DataFrame:
-        """The address and ``digest`` of each node at a depth. A leaf has its record's columns."""
+    def nodes(self, depth: int, shelves: Collection[Partition] | None = None) -> DataFrame:
+        """The address and ``digest`` of each node at a depth, in all or below some ``shelves``.
+
+        A leaf has its record's columns.
+        """
+        if depth >= _FILES:
+            return self._shelved(depth).read(shelves)
         return self.spark.read.parquet(self._path(depth))
 
     def root(self) -> str | None:
-        """The digest of the whole replica, or ``None`` if it has no bytes."""
+        """The digest of the whole replica, or ``None`` if it has no files."""
         return next((row.digest for row in self.nodes(0).collect()), None)
 
+    def _shelved(self, depth: int) -> _ShelfTable:
+        address = struct_of(**dict.fromkeys(_ADDRESS[: min(depth + 1, _LEAVES)], LONG))
+        schema = StructType([*address, *(RECORDS if depth == _LEAVES else struct_of(digest=TEXT))])
+        return _ShelfTable(self.spark, self._path(depth), schema)
+
     def _path(self, depth: int) -> str:
         return f"{self.folder}/depth-{depth}"
 
@@ -68,13 +100,16 @@ class MerkleTree:
 def differing_nodes(left: MerkleTree, right: MerkleTree, scratch: Scratch) -> list[DataFrame]:
     """For each depth, the addresses where two trees differ, with the ``left`` and ``right`` node.
 
-    Below a depth without differences, nothing is read.
+    Of a shelf without differences, nothing is read.
     """
     found: list[DataFrame] = []
+    shelves = None
     for depth in range(_LEAVES + 1):
+        if depth == _FILES:
+            shelves = [(str(row.shelf),) for row in found[-1].select("shelf").collect()]
         address = list(_ADDRESS[: depth + 1])
         sides = [
-            tree.nodes(depth).select(*address, F.struct("*").alias(side))
+            tree.nodes(depth, shelves).select(*address, F.struct("*").alias(side))
             for side, tree in (("left", left), ("right", right))
         ]
         if found and found[-1].isEmpty():
@@ -93,8 +128,9 @@ def locate_damage(left: MerkleTree, right: MerkleTree) -> DataFrame:
 
     ``left_state`` and ``right_state`` are ``sound``, ``corrupt`` (no readable record), ``missing``
     (no record starts there) or ``shifted`` (it has the other side's record, but elsewhere in the
-    file). Two sound sides hold different versions. A row also has the ``record_id``, ``url`` and
-    ``length`` of the record, taken from a sound side if there is one, and both digests.
+    file). Two sound sides hold different versions. A range of a file that is no WARC file is
+    ``opaque``, as it cannot vouch for itself. A row also has the ``record_id``, ``url`` and
+    ``length`` of the record, taken from a sound side or else the longer one, and both digests.
     """
     with Scratch(left.spark, "fixity") as scratch:
         leaves = differing_nodes(left, right, scratch)[-1]
@@ -103,6 +139,7 @@ def locate_damage(left: MerkleTree, right: MerkleTree) -> DataFrame:
             F.coalesce(
                 F.when(F.col("left.readable"), F.col("left")),
                 F.when(F.col("right.readable"), F.col("right")),
+                F.when(F.col("right.length") > F.col("left.length"), F.col("right")),
                 "left",
                 "right",
             ),
@@ -120,7 +157,10 @@ def locate_damage(left: MerkleTree, right: MerkleTree) -> DataFrame:
 
 
 def audit_replicas(spark: SparkSession, left: str, right: str) -> DataFrame:
-    """Build the trees of two folders of WARC files, and :func:`locate_damage` between them."""
+    """Build the trees of two folders, and :func:`locate_damage` between them.
+
+    Two empty folders agree, and give no rows.
+    """
     with Scratch(spark, "trees") as scratch:
         return locate_damage(
             MerkleTree.build(spark, left, f"{scratch.path}/left"),
@@ -130,10 +170,12 @@ def audit_replicas(spark: SparkSession, left: str, right: str) -> DataFrame:
 
 def _state(side: str) -> Column:
     is_the_record = F.col(f"{side}.digest") == F.col("record.digest")
+    is_emptied = (F.col(f"{side}.length") == 0) & ~is_the_record
     return (
         F.when(is_the_record & F.col(f"{side}.readable"), "sound")
         .when(F.col(f"{side}_has_it") & F.col("record.readable"), "shifted")
-        .when(F.col(side).isNull(), "missing")
+        .when(F.col(side).isNull() | is_emptied, "missing")
+        .when(F.col(f"{side}.readable").isNull(), "opaque")
         .when(F.col(f"{side}.readable"), "sound")
         .otherwise("corrupt")
     )

@@ -1,7 +1,8 @@
 """Write web pages as WARC 1.1 files, and scan such files record by record.
 
 Each record is a gzip member of its own, as is usual for ``.warc.gz``. Tasks stream the files
-through PyArrow's filesystems, since Spark's binary source would hold a gigabyte file in one row.
+through PyArrow's filesystems, since Spark's binary source holds a whole file in one row. A scan
+falls back on that source, and its limit of 2 GB a file, for a store that PyArrow cannot open.
 """
 
 import base64
@@ -10,8 +11,9 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import batched, chain, count
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
@@ -23,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stridelake.filesystem import hadoop_path, qualified
+from stridelake.filesystem import exists, hadoop_path
 from stridelake.llm.arrays import in_parts
 from stridelake.llm.corpus import text_or_empty
-from stridelake.scratch import materialize
+from stridelake.scratch import Scratch, materialize
+from stridelake.sources.tree import FileTree
 
-_GZIP_START, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
-_CHUNK_BYTES, _HEADER_BYTES = 1 << 13, 1 << 16
+_GZIP_START, _GZIP_FORMAT, _RECORD_START = b"\x1f\x8b\x08", 31, b"WARC/"
+_BLANK_LINE = b"\r\n\r\n"
+_CHUNK_BYTES, _HEADER_BYTES, _RANGE_BYTES = 1 << 13, 1 << 16, 1 << 16
 _RECORDS = pa.schema(
     {
         "file": pa.string(),
@@ -41,13 +45,14 @@ _RECORDS = pa.schema(
         "url": pa.string(),
     }
 )
+RECORDS = from_arrow_schema(_RECORDS)
 
 
 class _Record(NamedTuple):
     offset: int
     length: int
     digest: str
-    readable: bool
+    readable: bool | None
     record_id: str | None = None
     url: str | None = None
 
@@ -58,7 +63,8 @@ def write_warc(
     """Store ``page_id``, ``url`` and ``html`` in a new folder; return each ``file`` and ``size``.
 
     Every row becomes a ``resource`` record, repeated rows too, and a null URL or page is empty.
-    A file takes its name only when complete, so a task that is run again replaces its own files.
+    Other columns are ignored, and no pages give no files. A file takes its name only when complete,
+    so a task that is run again replaces its own files.
     """
     spark, date = pages.sparkSession, f"{crawled_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     hadoop, location = hadoop_path(spark, folder)
@@ -87,29 +93,51 @@ def write_warc(
     )
 
 
-def scan_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at any depth below a folder.
+def scan_warc(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> DataFrame:
+    """Rows that cover every byte of every file at any depth below a folder, hidden ones too.
 
-    It has ``file``, relative to the folder, ``offset``, ``length``, the SHA-256 ``digest`` of its
-    stored bytes, ``readable``, ``record_id`` and ``url``. Damage never stops the scan: the bytes up
-    to the next sound record form one unreadable row, so the rows of a file cover all of it. An
-    empty file has no rows.
+    A row has ``file``, relative to the folder, ``offset``, ``length``, the SHA-256 ``digest`` of
+    its stored bytes, ``readable``, ``record_id`` and ``url``. A ``.warc`` or ``.warc.gz`` file has
+    a row per record. Damage never stops the scan: the bytes up to the next sound record form one
+    unreadable row. Any other file is cut into ranges of 64 KiB, and an empty file is one empty
+    range; for those ``readable`` is null. A missing folder is an error.
     """
-    root = qualified(spark, folder)
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    files = FileTree(folder, scratch or Scratch(spark, "warc")).find()
     uri = hadoop_path(spark, folder)[1].toUri().toASCIIString()
+    try:
+        fs.FileSystem.from_uri(uri)
+    except (OSError, pa.ArrowException):
+        return files.contents().mapInArrow(_scan_contents, RECORDS)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    names = files.listing.select("path").repartition(tasks)
+    return names.mapInArrow(partial(_scan_streams, uri), RECORDS)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = fs.FileSystem.from_uri(uri)
-        for name in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            with io.BufferedReader(filesystem.open_input_file(f"{base}/{name}"), 1 << 20) as stream:
-                for records in batched(_records(stream), 10_000):
-                    yield pa.record_batch([[name] * len(records), *zip(*records)], schema=_RECORDS)
 
-    listed = spark.read.load(
-        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz"
-    )
-    names = listed.select(F.substr("path", F.lit(len(root) + 2)).alias("file"))
-    return names.mapInArrow(scan, from_arrow_schema(_RECORDS))
+def _scan_streams(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, base = fs.FileSystem.from_uri(uri)
+    for name in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        with io.BufferedReader(filesystem.open_input_file(f"{base}/{name}"), 1 << 20) as stream:
+            yield from _scan(name, stream)
+
+
+def _scan_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        yield from _scan(name.as_py(), pa.BufferReader(content.as_buffer()))
+
+
+def _scan(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
+    size = stream.seek(0, io.SEEK_END)
+    if size and name.lower().endswith(".warc.gz"):
+        rows = _records(stream, size, _GZIP_START, _zipped_record)
+    elif size and name.lower().endswith(".warc"):
+        rows = _records(stream, size, _RECORD_START, _plain_record)
+    else:
+        starts = range(0, max(size, 1), _RANGE_BYTES)
+        rows = (_stretch(stream, at, min(at + _RANGE_BYTES, size), None) for at in starts)
+    for some in batched(rows, 10_000):
+        yield pa.record_batch([[name] * len(some), *zip(*some)], schema=_RECORDS)
 
 
 def _member(page_id: int | None, url: str, html: bytes, date: str) -> bytes:
@@ -129,20 +157,20 @@ def _member(page_id: int | None, url: str, html: bytes, date: str) -> bytes:
     return zlib.compress(record, level=1, wbits=_GZIP_FORMAT)
 
 
-def _records(stream: BinaryIO) -> Iterator[_Record]:
-    offset, size = 0, stream.seek(0, io.SEEK_END)
+def _records(
+    stream: BinaryIO, size: int, opening: bytes, read: Callable[[BinaryIO, int], _Record | None]
+) -> Iterator[_Record]:
+    offset = 0
     while offset < size:
-        record = _sound_record(stream, offset)
+        record = read(stream, offset)
         if not record:
-            starts = (
-                at for at in _possible_starts(stream, offset + 1) if _sound_record(stream, at)
-            )
-            record = _damaged_stretch(stream, offset, next(starts, size))
+            starts = (at for at in _places_of(opening, stream, offset + 1) if read(stream, at))
+            record = _stretch(stream, offset, next(starts, size), False)
         yield record
         offset += record.length
 
 
-def _sound_record(stream: BinaryIO, offset: int) -> _Record | None:
+def _zipped_record(stream: BinaryIO, offset: int) -> _Record | None:
     """The record at an offset, if a whole gzip member with a right checksum holds one there."""
     stream.seek(offset)
     inflater, digest, head, length = zlib.decompressobj(_GZIP_FORMAT), hashlib.sha256(), b"", 0
@@ -156,26 +184,60 @@ def _sound_record(stream: BinaryIO, offset: int) -> _Record | None:
         used = len(chunk) - len(inflater.unused_data)
         digest.update(chunk[:used])
         length += used
-    if not head.startswith(b"WARC/"):
+    if not head.startswith(_RECORD_START):
         return None
-    lines = head[: head.find(b"\r\n\r\n")].decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
-    names = fields.get("warc-record-id"), fields.get("warc-target-uri")
-    return _Record(offset, length, digest.hexdigest(), True, *names)
+    return _Record(offset, length, digest.hexdigest(), True, *_names(_fields(head)))
 
 
-def _possible_starts(stream: BinaryIO, offset: int) -> Iterator[int]:
+def _plain_record(stream: BinaryIO, offset: int) -> _Record | None:
+    """The record at an offset, if it has its stated length and, if it states one, its SHA-1."""
+    size = stream.seek(0, io.SEEK_END)
+    stream.seek(offset)
+    header, blank, _ = stream.read(_HEADER_BYTES).partition(_BLANK_LINE)
+    fields = _fields(header)
+    length = re.fullmatch("[0-9]{1,18}", fields.get("content-length", ""))
+    if not (header.startswith(_RECORD_START) and blank and length):
+        return None
+    start = offset + len(header + blank)
+    if (end := start + int(length[0])) > size:
+        return None
+    digest, block = hashlib.sha256(header + blank), hashlib.sha1()
+    for chunk in _chunks(stream, start, end):
+        digest.update(chunk)
+        block.update(chunk)
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    spellings = block.hexdigest(), base64.b32encode(block.digest()).decode().lower()
+    if stream.read(len(blank)) != blank or (algorithm == "sha1" and stated not in spellings):
+        return None
+    digest.update(blank)
+    return _Record(offset, end + len(blank) - offset, digest.hexdigest(), True, *_names(fields))
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    lines = head.partition(_BLANK_LINE)[0].decode(errors="replace").split("\r\n")
+    return {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+
+
+def _names(fields: dict[str, str]) -> tuple[str | None, str | None]:
+    return fields.get("warc-record-id"), fields.get("warc-target-uri")
+
+
+def _places_of(opening: bytes, stream: BinaryIO, offset: int) -> Iterator[int]:
     for position in count(offset, _CHUNK_BYTES):
         stream.seek(position)
-        chunk = stream.read(_CHUNK_BYTES + len(_GZIP_START) - 1)
-        yield from (position + found.start() for found in re.finditer(_GZIP_START, chunk))
+        chunk = stream.read(_CHUNK_BYTES + len(opening) - 1)
+        yield from (position + found.start() for found in re.finditer(opening, chunk))
         if len(chunk) <= _CHUNK_BYTES:
             return
 
 
-def _damaged_stretch(stream: BinaryIO, start: int, end: int) -> _Record:
+def _chunks(stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
     stream.seek(start)
+    return (stream.read(min(_CHUNK_BYTES, end - at)) for at in range(start, end, _CHUNK_BYTES))
+
+
+def _stretch(stream: BinaryIO, start: int, end: int, readable: bool | None) -> _Record:
     digest = hashlib.sha256()
-    for position in range(start, end, _CHUNK_BYTES):
-        digest.update(stream.read(min(_CHUNK_BYTES, end - position)))
-    return _Record(start, end - start, digest.hexdigest(), False)
+    for chunk in _chunks(stream, start, end):
+        digest.update(chunk)
+    return _Record(start, end - start, digest.hexdigest(), readable)

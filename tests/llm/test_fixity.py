@@ -1,6 +1,7 @@
 """The pages here are made up, and the replicas are damaged on purpose."""
 
 import gzip
+import random
 import shutil
 from datetime import UTC, datetime
 
@@ -82,6 +83,42 @@ def test_each_kind_of_damage_is_located_through_its_branch_alone(spark, primary,
     assert opened[2] == 4 and opened[4] == len({(row[0], row[1] // 4096) for row in expected})
 
 
+def test_random_damage_in_any_file_against_a_byte_comparison(spark, primary, tmp_path, mounted):
+    chance, zipped = random.Random(1), min(primary.iterdir()).read_bytes()
+    contents = dict.fromkeys(["a.warc.gz", "_b.warc.gz", "_c/.d/e.warc.gz", "same.warc.gz"], zipped)
+    contents |= {"plain.warc": gzip.decompress(zipped), ".index.cdx": chance.randbytes(300_000)}
+    flips = {(name, chance.randrange(len(data))) for name, data in [*contents.items()] * 12}
+    flips = {(name, at) for name, at in flips if name != "same.warc.gz"}
+    for name, data in contents.items():
+        damaged = bytes(byte ^ 4 * ((name, at) in flips) for at, byte in enumerate(data))
+        for side, content in (("left", data), ("right", damaged)):
+            (tmp_path / side / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / side / name).write_bytes(content)
+    (tmp_path / "right" / "_SUCCESS").touch()
+
+    report = fixity.audit_replicas(spark, str(tmp_path / "left"), f"{mounted}/right").collect()
+    states = {(row.file, row.left_state, row.right_state) for row in report}
+    assert states >= {("_SUCCESS", "missing", "opaque"), ("plain.warc", "sound", "corrupt")}
+    located = [
+        {(name, at) for name, at in flips if name == row.file and 0 <= at - row.offset < row.length}
+        for row in report
+        if row.length
+    ]
+    assert all(located) and set().union(*located) == flips
+    assert all(row.url for row in report if ".warc" in row.file)
+
+
+def test_the_descent_opens_only_the_shelves_that_differ(spark, primary, tmp_path):
+    mirror = shutil.copytree(primary, tmp_path / "mirror")
+    (mirror / "extra.txt").write_text("only here")
+    trees = [tree_of(spark, side, tmp_path / f"tree of {side.name}") for side in (primary, mirror)]
+    own = f"shelf={trees[1].nodes(5).where('readable IS NULL').first().shelf}"
+    others = [file for file in tmp_path.glob("*/*/shelf=*/*.parquet") if file.parent.name != own]
+    for file in others:
+        file.write_bytes(b"spoilt")
+    assert others and rows_of(fixity.locate_damage(*trees), "file") == [("extra.txt",)]
+
+
 def test_no_pages_give_no_files_and_no_findings(spark, tmp_path):
     assert warc.write_warc(frame(spark, PAGES, []), f"{tmp_path}/w", CRAWLED_AT).isEmpty()
     assert fixity.audit_replicas(spark, f"{tmp_path}/w", f"{tmp_path}/w").isEmpty()
