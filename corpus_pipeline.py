@@ -3,7 +3,9 @@
 A stage takes the session, the documents that its predecessor kept and the dataset folder. All but
 the last return the columns that they were given. Each result is written to the shared checkpoint
 folder and read again, so a lost executor costs at most the stage that was running. Odd rows are
-treated as :mod:`stridelake.llm.corpus` states.
+treated as :mod:`stridelake.llm.corpus` states. Beside ``doc_id`` and ``text``, documents need
+``source`` and ``lang``, which give the quality priors, and ``n_chars``, which is kept up to date.
+All three may be null.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,17 +9,20 @@ Texts are shuffled once, into chunks of turn numbers, so a very long conversatio
 many tasks. Only a conversation of several chunks is shuffled again, by window.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.llm.corpus import text_or_empty
+from stridelake.llm.token_bounds import token_bounds
 from stridelake.operators.ordered import ChunkedOrder
 
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
 
 # Control strings of this and other common templates, without their opening bracket.
 _CONTROL = r"(?:\|\w+\|>|/?s>|/?SYS>>|/?INST\])"
-# About what a subword vocabulary makes one token of.
+# About what a subword vocabulary makes one token of, in the name of a role.
 _TOKEN = r"[\p{L}\p{M}]{1,4}|\S"
 _IN_ORDER = ChunkedOrder(["conv_id"], ["turn", "role", "text"])
 
@@ -34,32 +37,33 @@ def unescape(text: Column | str) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\(?=\\*+{_CONTROL})", "$1")
 
 
-def estimated_tokens(text: Column | str) -> Column:
-    """A token per four letters of a word, and per digit or sign."""
-    return F.regexp_count(text, F.lit(_TOKEN))
-
-
 def format_windows(
     turns: DataFrame,
     budget: int = 2048,
     history: int = 256,
     tokens: Column | None = None,
     chunk_turns: int = 256,
+    vocabulary: str | Path | None = None,
 ) -> DataFrame:
     """The windows of conversations given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row has ``conv_id``; ``first_turn``, the place from 0 of its first new turn; ``text``;
     ``loss_spans``, each a ``start`` from 0 and a ``length`` in code points; ``n_repeated``, how
     many of its turns are context only; ``n_tokens``; ``over_budget``; and ``is_last``, whether it
-    ends its conversation. Up to ``history`` tokens are repeated. ``tokens`` counts a turn's text,
-    by default through :func:`estimated_tokens`. ``chunk_turns`` changes only the plan.
+    ends its conversation. Up to ``history`` tokens are repeated. ``chunk_turns`` changes only the
+    plan.
+
+    A turn costs the bound that :mod:`stridelake.llm.token_bounds` gives for it as rendered, so a
+    window that is not marked fits the budget under that ``vocabulary``. For fuller windows or
+    another tokenizer, give each text's exact count as ``tokens``; a marker then costs one token.
 
     No turn is cut: one that does not fit beside the system turn gets a window of its own, marked
     ``over_budget``. The system turn is the first turn, if it has that role. A null role or text is
     empty, a null ``turn`` comes last, and ties go by role and text. Repeated rows are separate
-    turns, rows without a ``conv_id`` are left out, and other columns are ignored.
+    turns, rows without a ``conv_id`` are left out, and other columns are ignored. No turns give no
+    windows.
     """
-    placed = _placed(_numbered(_counted(turns, tokens, chunk_turns)), budget, history)
+    placed = _placed(_numbered(_counted(turns, tokens, chunk_turns, vocabulary)), budget, history)
     return _rendered(_windows(_cells(placed)), budget)
 
 
@@ -79,19 +83,31 @@ def read_windows(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"turns": F.transform(new, parse), "targets": targets})
 
 
-def _counted(turns: DataFrame, tokens: Column | None, chunk_turns: int) -> DataFrame:
+def _counted(
+    turns: DataFrame, tokens: Column | None, chunk_turns: int, vocabulary: str | Path | None
+) -> DataFrame:
     """Turns without nulls, each with its ``chunk`` and its ``tokens``, markers included."""
-    counted = estimated_tokens(escape(text_or_empty())) if tokens is None else tokens
-    framing = estimated_tokens(text_or_empty("role")) + len((START, MESSAGE, END))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        turn.alias("turn"),
-        F.floor(turn / chunk_turns).alias("chunk"),
-        text_or_empty("role"),
-        text_or_empty(),
-        (F.greatest(counted, F.lit(0)) + framing).cast("long").alias("tokens"),
-    )
+    chunk, role = F.floor(turn / chunk_turns).alias("chunk"), text_or_empty("role")
+    columns = "conv_id", turn.alias("turn"), chunk, role, text_or_empty()
+    turns = turns.where(F.col("conv_id").isNotNull())
+    if tokens is not None:
+        framing = F.regexp_count(role, F.lit(_TOKEN)) + len((START, MESSAGE, END))
+        cost = (F.greatest(tokens, F.lit(0)) + framing).cast("long")
+        return turns.select(*columns, cost.alias("tokens"))
+
+    keys = ["conv_id", "chunk"]
+    turns = turns.select(*columns).withColumn("digest", F.xxhash64("role", "text"))
+    rendered = _turn(escape("role"), escape("text"))
+    bounds = token_bounds(turns, [*keys, "digest"], rendered, vocabulary)
+    # Joined by chunk, the texts are shuffled to just where their windows need them.
+    by_digest = F.map_from_entries(F.collect_list(F.struct("digest", "tokens"))).alias("tokens")
+    counted = turns.join(bounds.groupBy(keys).agg(by_digest), keys)
+    return counted.withColumn("tokens", F.element_at("tokens", F.col("digest"))).drop("digest")
+
+
+def _turn(role: Column, text: Column) -> Column:
+    return F.concat(F.lit(START), role, F.lit(MESSAGE), text, F.lit(END))
 
 
 def _surroundings(counted: DataFrame) -> DataFrame:
@@ -216,7 +232,7 @@ def _rendered(windows: DataFrame, budget: int) -> DataFrame:
         return F.struct((start + span.length + len(END)).alias("chars"), spans.alias("spans"))
 
     def render(turn: Column) -> Column:
-        return F.concat(F.lit(START), turn.role, F.lit(MESSAGE), turn.text, F.lit(END))
+        return _turn(turn.role, turn.text)
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     nothing = F.struct(F.lit(0).alias("chars"), no_spans.alias("spans"))

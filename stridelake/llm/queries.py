@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stridelake.llm import (
     alignment,
     bpe,
+    chat,
     exact_dedup,
+    fingerprints,
     infilling,
     near_dedup,
     packing,
@@ -26,10 +28,12 @@ from stridelake.llm import (
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.token_groups import TokenizerPair
 from stridelake.llm.vocabulary import Vocabulary
+from stridelake.scratch import materialize
 
 EXACT_DUPLICATES_SQL = (files(__package__) / "sql/exact_duplicates.sql").read_text("utf-8")
 NEAR_DUPLICATES_SQL = (files(__package__) / "sql/near_duplicates.sql").read_text("utf-8")
 INFILLED_TEXTS_SQL = (files(__package__) / "sql/infilled_texts.sql").read_text("utf-8")
+CONVERSATION_DIGESTS_SQL = (files(__package__) / "sql/conversation_digests.sql").read_text("utf-8")
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -117,3 +121,70 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(spelled(of_kind(*patterns)), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
     )
+
+
+def fingerprint_likeness(texts: DataFrame, edited: DataFrame, links: DataFrame) -> DataFrame:
+    """How alike the fingerprints of each text, its edited version and another document are.
+
+    ``texts`` and ``edited`` have one ``text`` per ``doc_id``, and ``links`` has each document's
+    ``n_chars`` and the other document as ``next_id``. No documents give no rows.
+    """
+    edited = edited.withColumn("edited_sha256", F.sha2("text", 256))
+    originals = materialize(fingerprints.fingerprint_documents(texts))
+    edits = materialize(fingerprints.fingerprint_texts(edited, ["doc_id", "edited_sha256"]))
+    return (
+        links.join(originals.toDF("next_id", "next_fingerprint"), "next_id")
+        .join(originals, "doc_id")
+        .join(edits.withColumnRenamed("fingerprint", "edited_fingerprint"), "doc_id")
+        .select(
+            "doc_id",
+            F.col("n_chars").cast("long"),
+            "edited_sha256",
+            "fingerprint",
+            "edited_fingerprint",
+            fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+            fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+        )
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and the masked text that parse back from them.
+
+    SHA-256 is sequential, so this, unlike the formatting, gathers each conversation in one place.
+    """
+    windows = chat.read_windows(chat.format_windows(turns))
+
+    def spelled(turn: Column) -> Column:
+        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
+
+    parts = windows.select(
+        "conv_id",
+        "first_turn",
+        ((F.col("first_turn") == 0) & F.col("is_last")).alias("is_whole"),
+        F.size("turns").alias("n_turns"),
+        F.array_join(F.transform("turns", spelled), "").alias("turns"),
+        F.array_join("targets", "").alias("loss"),
+        F.length("text").alias("formatted_chars"),
+    ).withColumn("loss_chars", F.length("loss"))
+
+    # A conversation of one window is digested before the shuffle, and any other after it.
+    def early(name: str) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name))
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("first_turn", name)))[name], "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    return (
+        parts.withColumns({name: early(name) for name in ("turns", "loss")})
+        .groupBy("conv_id", "is_whole")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            digest("turns").alias("turns_sha256"),
+            F.sum("loss_chars").alias("loss_chars"),
+            digest("loss").alias("loss_sha256"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+        )
+        .drop("is_whole")
+    )

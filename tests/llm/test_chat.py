@@ -6,9 +6,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.llm import chat
+from stridelake.llm import chat, queries
+from stridelake.llm.token_bounds import token_bounds
 from stridelake.session import session_defaults
 from tests.builders import frame
+from tests.compare import assert_matches_sql, rows_of
 from tests.event_log import logged_tasks
 
 TURNS = "conv_id long, turn long, role string, text string, tokens int, start string"
@@ -22,6 +24,54 @@ def by_conversation(windows):
     return found
 
 
+def plain_windows(costs, has_system, budget, history):
+    """Each window's first new turn and its numbers of new and repeated turns, found in a walk."""
+    room = max(budget - costs[0] * has_system, 1)
+    reserve = min(history, room // 2)
+    starts = [sum(costs[has_system:at]) for at in range(len(costs) + 1)]
+    groups, frame_start = defaultdict(list), 0
+    for at in range(len(costs)):
+        while starts[at] and starts[at + 1] > frame_start + room:
+            frame_start += room - reserve
+        groups[frame_start, starts[at] < frame_start].append(at)
+    windows = []
+    for new in groups.values():
+        earliest = max(starts[new[0]] - reserve, starts[new[-1] + 1] - room)
+        repeated = [at for at in range(new[0]) if at < has_system or starts[at] >= earliest]
+        windows.append((new[0], len(new), len(repeated)))
+    return windows
+
+
+def test_the_token_bound_is_never_too_low_and_exact_for_common_words(spark, tokenizer):
+    chance = random.Random(1)
+    pieces = [*"  \n'.7é中😀İȺ\u0323\u0301\u0958\u0344\U0001d160", "the", "House", "s", "re", "qz"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 6))) for _ in range(5000)]
+    texts += ["The quick brown fox jumps over the lazy dog."] * 3
+    rows = frame(spark, "text string", zip(texts))
+    bounds = dict(rows_of(token_bounds(rows, ["text"], F.col("text"))))
+    counts = {text: len(tokenizer.encode(text, add_special_tokens=False)) for text in texts}
+    assert all(bounds[text] >= count for text, count in counts.items())
+    assert bounds[texts[-1]] == counts[texts[-1]] == 10
+
+
+def test_no_unmarked_window_exceeds_the_budget_in_real_tokens(spark, data_dir, tokenizer):
+    chance, ideographs = random.Random(2), list(map(chr, range(0x4E00, 0x9FA5)))
+    chinese = [(-2, at, "user", "".join(chance.choices(ideographs, k=90))) for at in range(80)]
+    turns = queries.load(spark, str(data_dir / "sf0.1"), "conversations")
+    windows = chat.format_windows(turns.union(frame(spark, TURNS, chinese).select(turns.columns)))
+    rows = windows.where("NOT over_budget").collect()
+    encoded = tokenizer.encode_batch([row.text for row in rows], add_special_tokens=False)
+    assert all(len(real) <= row.n_tokens <= 2048 for real, row in zip(encoded, rows))
+    assert {row.conv_id for row in rows if row.first_turn} > {-2}
+
+
+def test_conversations_read_back_as_they_went_in(spark, corpus):
+    turns = queries.load(spark, corpus, "conversations")
+    digests = queries.conversation_digests(turns).drop("formatted_chars")
+    assert_matches_sql(digests, queries.CONVERSATION_DIGESTS_SQL, corpus)
+    assert queries.conversation_digests(turns.limit(0)).isEmpty()
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     chance = random.Random(1)
     texts = ["".join(chance.choices(HOSTILE, k=8)) for _ in range(3000)] + ["a < b \\ [c] &"]
@@ -52,6 +102,8 @@ def test_windows_keep_the_budget_and_train_on_each_answer_once(spark, many_tasks
         assert [target for window in windows for target in window.targets] == answers
         costs = [size + 3 + -(-len(role) // 4) for role, _, size in talk]
         assert len(windows) == 1 or sum(costs) > budget
+        chosen = [(w.first_turn, len(w.turns), w.n_repeated) for w in windows]
+        assert chosen == plain_windows(costs, has_system, budget, history)
         assert [window for window in windows if window.is_last] == windows[-1:]
         for window in windows:
             assert window.text.startswith(f"{chat.START}system") == has_system

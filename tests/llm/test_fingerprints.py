@@ -8,9 +8,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from stridelake.llm.fingerprints import fingerprint_documents, likeness
+from stridelake.llm.queries import fingerprint_likeness
 from tests.builders import frame
 from tests.compare import rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, prose, sha256
 
 
 def lowest_samples(text, samples):
@@ -72,3 +73,17 @@ def test_odd_rows(odd_docs):
     assert found.keys() == ODD_TEXTS.keys() and set(map(len, found.values())) == {32}
     assert found[-5] == found[1] == found[2] != found[3] == found[5] != found[4]
     assert fingerprint_documents(odd_docs.limit(0), samples=8).isEmpty()
+
+
+def test_each_text_is_compared_with_its_edited_version_and_its_neighbour(spark):
+    texts = [" ".join(prose(seed, 40)) for seed in (1, 1, 2)]
+    edits = [texts[0], texts[1][:100], ""]
+    links = [(at, len(text), (at + 1) % 3) for at, text in enumerate(texts)]
+    links = frame(spark, "doc_id long, n_chars int, next_id long", links)
+    found = fingerprint_likeness(documents(spark, texts), documents(spark, edits), links)
+    rows = found.orderBy("doc_id").collect()
+    for row, edit, following in zip(rows, edits, [*rows[1:], rows[0]], strict=True):
+        assert row.edited_sha256 == sha256(edit)
+        assert row.near_edited == np.mean(agreements(row.fingerprint, row.edited_fingerprint))
+        assert row.near_next == np.mean(agreements(row.fingerprint, following.fingerprint))
+    assert rows[0].near_edited == rows[0].near_next == 1 > rows[1].near_edited > rows[1].near_next
