@@ -182,7 +182,7 @@ def _placed(numbered: DataFrame, budget: int, history: int) -> DataFrame:
 
 
 def _cells(placed: DataFrame) -> DataFrame:
-    """The ``turns`` that each cell owns or may repeat, in order. ``lone`` is null for the latter."""
+    """The ``turns`` that each cell owns or may repeat, in order. The latter have no ``lone``."""
     lone = F.when(F.col("cell") == F.col("home"), F.col("lone")).alias("lone")
     offered = placed.withColumn("cell", F.explode(F.sequence("home", "reach"))).withColumns(
         {
