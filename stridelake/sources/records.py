@@ -52,7 +52,10 @@ class RawTable:
 
     def landings(self) -> int:
         """The number of the last landing; 0 before the first."""
-        return self.stored.note().get("landings", 0)
+        number = self.stored.note().get("landings", 0)
+        if not number and self.stored.partitions():
+            raise ValueError(f"{self.path} has records but lacks the _swaps folder of its landings")
+        return number
 
     def read(self, days: Days = None, without: DataFrame | None = None) -> DataFrame:
         """The records that count, ``without`` those at some addresses. They are not shuffled."""
@@ -100,7 +103,7 @@ class RawTable:
         claims are made, and announced, again.
         """
         note, schema = self.stored.note(), self.stored.schema
-        number, rows, entries = note.get("landings", 0) + 1, [], []
+        number, rows, entries = self.landings() + 1, [], []
         if added is not None:
             rows.append(conform(added.withColumn("landing", F.lit(number)), schema))
         if removed is not None:

@@ -119,6 +119,12 @@ def test_the_copies_of_a_stopped_compaction_still_follow_their_files(lake, monke
     assert payloads(lake, SUMMARIES) == [summary(1)]
 
 
+def test_records_that_no_landing_accounts_for_are_refused_rather_than_overlooked(lake):
+    local_path(f"{lake.raw(SUMMARIES).path}/year=2025/month=01/day=2025-01-05").mkdir(parents=True)
+    with pytest.raises(ValueError, match="_swaps"):
+        rebuild(lake, ["activities"])
+
+
 def test_a_second_ingest_parses_only_its_day_and_unseen_rows(spark, lake, tmp_path):
     def named(rows, readable):
         frame(spark, FEED, rows).write.mode("append").parquet(str(tmp_path / "feed"))
