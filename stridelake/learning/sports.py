@@ -1,62 +1,59 @@
 """Tell an activity's sport from its figures, to fill missing types and question wrong ones."""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.numbers import positive
-from stridelake.learning.fitting import (
-    SEED,
-    Predictions,
-    as_vector,
-    in_fixed_order,
-    split_off_training,
-)
-from stridelake.scratch import materialize
+from stridelake.functions.numbers import clamp, positive
+from stridelake.learning.decision_tree import DecisionTree
+from stridelake.learning.fitting import Predictions, split_off_training
 
-# Every feature is at least 0 when it is known, so a tree can split the unknown ones off.
-_UNKNOWN = -1.0
+# Logarithms are held within this bound, and an unknown figure gets the bin below all others.
+_MAX_LOG = 16.0
 
 
-def classify_sport(activities: DataFrame, trees: int = 20, depth: int = 7) -> Predictions:
-    """A random forest's verdict on the held-out and the untyped activities, with its confidence.
+def classify_sport(activities: DataFrame, depth: int = 7, min_leaf: int = 3) -> Predictions:
+    """A decision tree's verdict on the held-out and the untyped activities, with its confidence.
 
-    The forest learns from every training row and type, so its size grows with the number of types.
-    The baseline always names the sport that is most common in training.
+    The tree learns from every training row and type, and has at most ``2 ** depth`` leaves however
+    many types there are. The baseline always names the sport that is most common in training.
     """
-    described = activities.select("activity_id", "activity_type", _features().alias("features"))
-    training, others = split_off_training(described, F.col("activity_type").isNotNull())
-    by_count = training.groupBy("activity_type").count().orderBy(F.desc("count"), "activity_type")
-    names, counts = zip(*by_count.collect())
-    sports = StringIndexerModel.from_labels(list(names), "activity_type", "label")
-    examples = sports.transform(in_fixed_order(training, sum(counts)))
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED).fit(examples)
-    verdicts = forest.transform(others).select(
+    label = F.col("activity_type").alias("label")
+    described = activities.select("activity_id", label, _bins().alias("bins"))
+    training, others = split_off_training(described, F.col("label").isNotNull())
+    commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first().label
+    tree = DecisionTree.fit(training, depth, min_leaf)
+    verdicts = tree.predict(others).select(
         "activity_id",
-        F.col("activity_type").alias("actual_type"),
-        F.get(F.lit(sports.labels), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        F.lit(sports.labels[0]).alias("baseline"),
+        F.col("label").alias("actual_type"),
+        F.col("prediction").alias("predicted_type"),
+        "confidence",
+        F.lit(commonest).alias("baseline"),
     )
 
     def accuracy(guess: Column) -> Column:
         return F.avg((guess == F.col("actual_type")).cast("double"))
 
-    return Predictions.assess(materialize(verdicts), "predicted_type", "accuracy", accuracy)
+    return Predictions.assess(verdicts, "predicted_type", "accuracy", accuracy)
 
 
-def _features() -> Column:
-    duration, distance = positive("duration_sec"), positive("distance_m")
-    features = [
-        duration,
-        distance,
-        distance / duration,
-        positive("avg_hr"),
-        positive("max_hr"),
-        positive("calories") / duration,
-        F.col("elevation_gain_m") / distance,
-        F.col("start_lat").isNotNull().cast("double"),
+def _bins() -> Column:
+    """Each figure in steps of its logarithm, so that no pass over the data has to place them."""
+
+    def log(name: str) -> Column:
+        return F.log(positive(name))
+
+    duration, distance = log("duration_sec"), log("distance_m")
+    steps = [
+        (duration, 0.1),
+        (distance, 0.1),
+        (distance - duration, 0.05),
+        (log("avg_hr"), 0.025),
+        (log("max_hr"), 0.025),
+        (log("calories") - duration, 0.05),
+        (log("elevation_gain_m") - distance, 0.1),
+    ]
+    bins = [
+        F.floor(F.coalesce(clamp(figure, -_MAX_LOG, _MAX_LOG), F.lit(-_MAX_LOG - 1)) / step)
+        for figure, step in steps
     ]
-    return as_vector([F.coalesce(feature, F.lit(_UNKNOWN)) for feature in features])
+    return F.array(*(part.cast("int") for part in (*bins, F.col("start_lat").isNotNull())))
