@@ -14,7 +14,7 @@ from stridelake.functions.numbers import total
 from stridelake.operators.blocks import map_block_batches
 from stridelake.operators.ordered import following, previous
 from stridelake.schemas import SAMPLE_KEY
-from stridelake.scratch import Scratch
+from stridelake.scratch import result_scratch
 
 _POSITION = ["position_lat", "position_lon"]
 
@@ -75,7 +75,7 @@ def simplify_tracks(
 
 def _split_long_tracks(points: DataFrame, tolerance: float, task_points: int) -> DataFrame:
     """Give each point its ``segment``. A split point ends one and, as a copy, opens the next."""
-    scratch, second = Scratch(points.sparkSession, "tracks"), F.col("second")
+    scratch, second = result_scratch(points.sparkSession, "tracks"), F.col("second")
     here = F.struct(second, F.col("position_lon").alias("x"), F.col("position_lat").alias("y"))
     ends = F.min(here).alias("head"), F.max(here).alias("tail")
     sizes = points.groupBy("activity_id").count()

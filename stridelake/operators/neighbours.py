@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.blocks import apply_to_blocks
 from stridelake.operators.dedup import top_ranked
 from stridelake.schemas import DOUBLE, INT, LONG, struct_of
-from stridelake.scratch import Scratch, materialize
+from stridelake.scratch import materialize, result_scratch
 
 _QUANTILES = 256
 _PASSES_OVER_AXES = 3
@@ -76,7 +76,7 @@ def _cut_into_blocks(
 ) -> tuple[DataFrame, Cuts]:
     """The points in their final blocks, and the bounds at which blocks were cut in each step."""
     cuts: Cuts = []
-    scratch = Scratch(points.sparkSession, "blocks")
+    scratch = result_scratch(points.sparkSession, "blocks")
     fractions = [step / _QUANTILES for step in range(_QUANTILES)]
     for step, axis in enumerate(list(axes) * _PASSES_OVER_AXES):
         oversize = points.groupBy("block").count().where(F.col("count") > block_rows)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.components import label_groups
-from stridelake.scratch import Scratch, materialize
+from stridelake.scratch import Scratch, materialize, result_scratch
 
 _AXES = ("x", "y", "z")
 
@@ -96,7 +96,7 @@ def _linked_cubes(pairs: DataFrame, members: DataFrame) -> DataFrame:
     ]
     proven = _within_hop([a["witness"][axis] - b["witness"][axis] for axis in _AXES])
     links = pairs.select("cubes").limit(0)
-    bits, scratch = _CUBE_BITS, Scratch(pairs.sparkSession, "cubes")
+    bits, scratch = _CUBE_BITS, result_scratch(pairs.sparkSession, "cubes")
     while True:
         possible = scratch.materialize(pairs.where(_within_hop(gaps)), slot="possible")
         links = links.union(possible.where(proven).select("cubes")).distinct()

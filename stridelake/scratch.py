@@ -6,6 +6,8 @@ executor, and reading them back gives the optimizer true sizes and lets it prune
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +21,7 @@ _WRITE_SETTINGS = {
     # A batch is held several times over between the JVM and Python, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
+_RESULTS_FOLDER = "spark.stridelake.resultsFolder"
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -79,6 +82,22 @@ class Scratch:
         return self.materialize(rows.observe(observed, *named)), *map(observed.get.get, names)
 
 
+@contextmanager
+def results_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, what the reports and operators called in it keep behind a result.
+
+    A session that lives long should write or collect each result inside such a block. A scope
+    covers the whole session, so give each thread a session of its own; an inner scope does nothing.
+    """
+    with Scratch(spark, "scope") as scope, session_defaults(spark, {_RESULTS_FOLDER: scope.path}):
+        yield
+
+
+def result_scratch(spark: SparkSession, label: str) -> Scratch:
+    """Space that a returned frame reads. It lasts as long as the scope, or else the application."""
+    return Scratch(spark, label, spark.conf.get(_RESULTS_FOLDER, None))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them until the application ends."""
-    return Scratch(rows.sparkSession, "rows").materialize(rows)
+    """Compute ``rows`` now and keep them in a :func:`result_scratch`."""
+    return result_scratch(rows.sparkSession, "rows").materialize(rows)
