@@ -1,4 +1,4 @@
-"""Keep a lake of fitness activities: compact, ingest, sync, rebuild, vacuum and query."""
+"""Keep a lake of fitness activities: compact, ingest, sync, rebuild, retire, vacuum and query."""
 
 import argparse
 import logging
@@ -14,6 +14,7 @@ from stridelake.lake import Lake
 from stridelake.plans.compaction import compact, vacuum
 from stridelake.plans.ingest import ingest
 from stridelake.plans.rebuild import rebuild, refresh
+from stridelake.plans.retirement import adopt, plan_retirement
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import sync
 from stridelake.schemas import TYPED_TABLES
@@ -56,6 +57,17 @@ def _rebuild(lake: Lake, options: argparse.Namespace) -> None:
             _print_counts(rebuild(lake, [name]))
 
 
+def _retire(lake: Lake, options: argparse.Namespace) -> None:
+    if options.adopt or options.adopt_until:
+        _print_counts(adopt(lake, options.adopt_until))
+    with lake.scratch("retirement") as scratch:
+        plan = plan_retirement(lake, scratch)
+        if options.output:
+            plan.write.parquet(options.output)
+        files = dict(plan.groupBy("is_retirable").count().collect())
+    _print_counts({"files_retirable": files.get(True, 0), "files_needed": files.get(False, 0)})
+
+
 def _vacuum(lake: Lake, options: argparse.Namespace) -> None:
     _print_counts(vacuum(lake, options.max_dead_share))
 
@@ -100,6 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--changed-months", action="store_true", help="redo only what changed")
     command.set_defaults(command=_rebuild)
 
+    command = commands.add_parser("retire", help="find the raw files that the lake can do without")
+    adoption = command.add_mutually_exclusive_group()
+    adoption.add_argument("--adopt", action="store_true", help="first claim all their records")
+    adoption.add_argument("--adopt-until", type=date.fromisoformat, help="or those up to this day")
+    command.add_argument("--output", help="write a row per file to this new Parquet folder")
+    command.set_defaults(command=_retire)
+
     command = commands.add_parser("vacuum", help="free the space of replaced raw records")
     command.add_argument(
         "--max-dead-share", type=float, default=0.2, help="the share that a day may keep"

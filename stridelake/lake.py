@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 
 from stridelake.filesystem import exists, glob, qualified, touch
 from stridelake.schemas import (
-    FLAG,
     INT,
     LONG,
     RAW_TABLES,
@@ -34,7 +33,7 @@ from stridelake.schemas import (
     TYPED_TABLES,
     struct_of,
 )
-from stridelake.scratch import Scratch
+from stridelake.scratch import Scratch, result_scratch
 from stridelake.sources.partitioned import (
     BucketedDayTable,
     BucketedMonthTable,
@@ -42,7 +41,7 @@ from stridelake.sources.partitioned import (
     DayTable,
     MonthTable,
 )
-from stridelake.sources.records import CLAIMS, RawTable
+from stridelake.sources.records import CLAIMS, MARKER, RawTable
 from stridelake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -74,8 +73,8 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in shared scratch space that lasts as long as the application."""
-        return cls(spark, Scratch(spark, "lake").path)
+        """An empty lake in shared scratch space that lasts as long as other results do."""
+        return cls(spark, result_scratch(spark, "lake").path)
 
     def scratch(self, label: str) -> Scratch:
         """Working space under the root, which all executors can reach."""
@@ -83,7 +82,7 @@ class Lake:
 
     def raw(self, category: str) -> RawTable:
         """The raw table of one category."""
-        schema = StructType([*RAW_TABLES[category], *struct_of(is_marker=FLAG)])
+        schema = StructType([*RAW_TABLES[category], *MARKER])
         table = self.spark, f"{self.root}/raw/{category}", schema
         return RawTable(
             BucketedDayTable(*table, buckets=self.buckets) if self.buckets else DayTable(*table),

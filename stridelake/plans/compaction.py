@@ -79,8 +79,10 @@ class RawLayer:
         """Those records of files whose account, day and id have no landed or claimed record."""
         if self._touched is None:
             return records
-        owned = self.table.holdings(days).where("is_owned")
-        return records.join(owned.select(*RAW_KEY), RAW_KEY, "left_anti")
+        owned = self.table.holdings(days).where("is_owned").dropna(subset="activity_id")
+        # As a struct, the key of an adopted file whose path names no day matches too.
+        key = F.struct(*RAW_KEY)
+        return records.join(owned.select(key.alias("owned")), key == F.col("owned"), "left_anti")
 
     def activities_in(self, files: DataFrame) -> DataFrame:
         """The ``activity_id`` of each record that some paths hold now, or held when copied."""

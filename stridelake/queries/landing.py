@@ -12,6 +12,8 @@ from stridelake.operators.shape import evaluate_once, report_frame, union_relaxe
 from stridelake.plans.compaction import compact, current_records, daily_record_counts, stored_keys
 from stridelake.plans.feed_index import FeedIndex
 from stridelake.plans.ingest import ingest, ingest_by_month
+from stridelake.plans.retirement import plan_retirement
+from stridelake.plans.revisions import revised_records
 from stridelake.plans.transforms import parse_payloads
 from stridelake.queries.lakes import lake_with_raw_tables, lake_with_tree
 from stridelake.schemas import (
@@ -25,7 +27,7 @@ from stridelake.schemas import (
     TEXT,
     struct_of,
 )
-from stridelake.scratch import materialize
+from stridelake.scratch import materialize, result_scratch
 from stridelake.sources.datasets import load, load_logs
 
 
@@ -132,6 +134,19 @@ def claimed_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def retirable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest over the tree, and count for each file the records that would stay or go with it."""
+    lake = lake_with_tree(spark, folder)
+    ingest(lake, load_logs(spark, folder), date.min, date.max)
+    return plan_retirement(lake, result_scratch(spark, "retirement"))
+
+
+def revised_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed, and name the fields that it changed in each summary that was stored before."""
+    revised = revised_records(_ingested(spark, folder, SUMMARIES), SUMMARIES, after=1)
+    return revised.drop("before", "payload")
+
+
 def summary_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     """What landing the feed did to the stored summaries: each record added, removed or claimed."""
     changes = _ingested(spark, folder, SUMMARIES).raw(SUMMARIES).changes(after=1)

@@ -3,6 +3,7 @@
 A *landing* adds records and, for each record that it replaces or drops, a deletion marker: a row in
 the same day that has the record's address and no payload. Readers leave out what is marked, so a
 correction costs one record however large its day is. :meth:`RawTable.vacuum` frees the space later.
+Until then the table can also be read as it stood after any earlier landing.
 
 Two narrow tables lie beside the payloads. The *ledger* names the stored records that an ingest has
 listed without having to write them. It makes a file's copy outlive that file, and keeps the number
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.times import year_month
 from stridelake.operators.membership import KeySet
 from stridelake.operators.shape import conform, empty_frame, report_frame
-from stridelake.schemas import DATE, INT, LONG, TEXT, struct_of
+from stridelake.schemas import DATE, FLAG, INT, LONG, TEXT, struct_of
 from stridelake.sources.partitioned import DayTable, MonthTable, Partition
 
 # No two stored records agree in these.
@@ -29,6 +30,8 @@ ADDRESS = ["landing", "path", "position", "activity_id"]
 _ENTRY = dict(account_id=LONG, day=DATE, activity_id=LONG, path=TEXT, position=INT, seq=LONG)
 CLAIMS = struct_of(**_ENTRY, landing=LONG, year=INT, month=INT)
 CHANGES = struct_of(landing=LONG, change=TEXT, **_ENTRY)
+# A marker's own columns. ``removed_by`` numbers the landing that wrote it.
+MARKER = struct_of(is_marker=FLAG, removed_by=LONG)
 
 Days = Collection[Partition] | None
 
@@ -57,9 +60,14 @@ class RawTable:
             raise ValueError(f"{self.path} has records but lacks the _swaps folder of its landings")
         return number
 
-    def read(self, days: Days = None, without: DataFrame | None = None) -> DataFrame:
-        """The records that count, ``without`` those at some addresses. They are not shuffled."""
-        records, gone = self._split(days)
+    def read(
+        self, days: Days = None, without: DataFrame | None = None, as_of: int | None = None
+    ) -> DataFrame:
+        """The records that count, ``without`` those at some addresses. They are not shuffled.
+
+        ``as_of`` names an earlier landing, back to the last one before a vacuum dropped a record.
+        """
+        records, gone = self._split(days, as_of)
         if without is not None:
             gone = without.select(ADDRESS) if gone is None else gone.union(without.select(ADDRESS))
         return records if gone is None else KeySet(gone).reject(records)
@@ -80,11 +88,13 @@ class RawTable:
         newest log row that brought or confirmed the record, and is null if none did.
         """
         claims = self.claims.read(days if days is None else {day[:2] for day in days})
-        claimed = claims.groupBy(ADDRESS).agg(
+        # As a struct, the address of a record without an id matches too.
+        address = F.struct(*ADDRESS)
+        claimed = claims.groupBy(address.alias("address")).agg(
             F.max("seq").alias("confirmed"), F.lit(True).alias("is_claimed")
         )
         keys = self.keys(days)
-        return keys.join(claimed, ADDRESS, "left").select(
+        return keys.join(claimed, address == F.col("address"), "left").select(
             *keys.columns,
             F.coalesce("is_claimed", F.col("from_tree").isNull()).alias("is_owned"),
             F.greatest("seq", "confirmed").alias("version"),
@@ -107,8 +117,8 @@ class RawTable:
         if added is not None:
             rows.append(conform(added.withColumn("landing", F.lit(number)), schema))
         if removed is not None:
-            markers = removed.select(*_ENTRY, "landing", F.lit(True).alias("is_marker"))
-            rows.append(conform(markers, schema))
+            marker = {"is_marker": F.lit(True), "removed_by": F.lit(number)}
+            rows.append(conform(removed.select(*_ENTRY, "landing").withColumns(marker), schema))
         if claimed is not None:
             entries.append(claimed.withColumn("change", F.lit("claimed")))
         with self.stored.swap() as staging:
@@ -117,7 +127,9 @@ class RawTable:
                 change = F.when(F.col("is_marker"), "removed").otherwise("added")
                 entries.append(staging.table.read().withColumn("change", change))
             counts = self._announce(number, entries)
-            staging.note.update(landings=number, markers=note.get("markers", 0) + counts["removed"])
+            markers = note.get("markers", 0) + counts["removed"]
+            staging.note.update(note, landings=number, markers=markers)
+            staging.note.setdefault("oldest", number - 1)
         if claimed is not None:
             self.claims.append(claimed.withColumns(year_month(F.col("day"))))
         return counts["added"]
@@ -157,14 +169,21 @@ class RawTable:
                 staging.table.append(self.read(days))
                 dropped = sum(row.records_dropped for row in due)
                 staging.note.update(note, markers=note["markers"] - dropped)
+                if dropped:
+                    staging.note["oldest"] = note["landings"]
         return report_frame(self.stored.spark, due, figures.schema)
 
-    def _split(self, days: Days) -> tuple[DataFrame, DataFrame | None]:
+    def _split(self, days: Days, as_of: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """All stored records, and the marked addresses unless the table has no marker."""
-        rows = self.stored.read(days)
-        if not self.stored.note().get("markers"):
-            return rows.drop("is_marker"), None
-        records = rows.where(F.col("is_marker").isNull()).drop("is_marker")
+        rows, note = self.stored.read(days), self.stored.note()
+        if as_of is not None:
+            newest = self.landings()
+            if not (oldest := note.get("oldest", newest)) <= as_of <= newest:
+                raise ValueError(f"{self.path} can be read as of landings {oldest} to {newest}")
+            rows = rows.where(F.coalesce("removed_by", "landing") <= as_of)
+        if not note.get("markers"):
+            return rows.drop(*MARKER.names), None
+        records = rows.where(F.col("is_marker").isNull()).drop(*MARKER.names)
         return records, rows.where("is_marker").select(ADDRESS)
 
     def _announce(self, number: int, entries: list[DataFrame]) -> dict[str, int]:
