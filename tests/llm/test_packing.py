@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stridelake.llm import packing, queries
 from tests.compare import assert_rows, rows_of
@@ -39,6 +40,19 @@ def test_a_corpus_is_packed_within_a_percent_of_the_bound(spark, corpus, tokeniz
     assert len(sequences) <= 1.01 * math.ceil(sum(sequences) / 2048)
 
 
+def test_many_shards_need_hardly_more_sequences_than_one(spark, corpus, vocabulary):
+    lengths = packing.cut_pieces(queries.load(spark, corpus, "documents"), vocabulary).drop("ids")
+    copies = lengths.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400))))
+    pieces = copies.withColumn("doc_id", F.xxhash64("doc_id", "copy"))
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    sharded, whole = (
+        packing.pack(pieces, **size).select("sequence_id").distinct().count()
+        for size in ({}, {"shard_pieces": count})
+    )
+    assert count > 8 * 50_000
+    assert sharded <= 1.001 * whole and sharded <= 1.001 * tokens / 2048
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
     def squares(gaps):
         return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap)
