@@ -17,7 +17,7 @@ from stridelake.plans.rebuild import rebuild, refresh
 from stridelake.plans.retirement import adopt, plan_retirement
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import sync
-from stridelake.schemas import TYPED_TABLES
+from stridelake.schemas import CATEGORIES, TYPED_TABLES
 from stridelake.session import build_session
 from stridelake.sources.datasets import load_logs
 
@@ -72,6 +72,11 @@ def _vacuum(lake: Lake, options: argparse.Namespace) -> None:
     _print_counts(vacuum(lake, options.max_dead_share))
 
 
+def _upgrade(lake: Lake, _: argparse.Namespace) -> None:
+    _print_counts({category: lake.raw(category).upgrade() for category in CATEGORIES})
+    compact(lake)
+
+
 def _query(lake: Lake, options: argparse.Namespace) -> None:
     result = run_sql(lake, options.sql)
     if options.output:
@@ -125,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.set_defaults(command=_vacuum)
 
+    command = commands.add_parser("upgrade", help="number the landings of older raw tables")
+    command.set_defaults(command=_upgrade)
+
     command = commands.add_parser("query", help="run Spark SQL over the typed tables")
     command.add_argument("sql")
     command.add_argument("--rows", type=int, default=100, help="how many rows to print")

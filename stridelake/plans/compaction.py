@@ -215,8 +215,10 @@ def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int
 def vacuum(lake: Lake, max_dead_share: float = 0.2) -> dict[str, int]:
     """Rewrite the raw days in which replaced records or small files have piled up.
 
-    Returns the number of partitions rewritten per category.
+    Crowded months of the ledgers are folded too. Returns the raw partitions rewritten per category.
     """
+    for name in CATEGORIES:
+        logger.info("%s: %d months of the ledger folded", name, lake.raw(name).fold_ledger())
     return {name: lake.raw(name).vacuum(max_dead_share).count() for name in CATEGORIES}
 
 

@@ -7,6 +7,7 @@ moved in. A stop before the marker leaves the old table. After it, readers take
 yet from the staging folder, and the next writer ends the move. A table has one writer at a time.
 """
 
+import re
 import secrets
 import uuid
 from abc import ABC, abstractmethod
@@ -36,6 +37,9 @@ from stridelake.operators.shape import conform, empty_frame
 # The values in one partition's folder names, such as ("2025", "01").
 Partition = tuple[str, ...]
 
+# Spark names all files of one write after the same UUID.
+WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark starts a job to list more folders than this.
 _FEW_FOLDERS = 32

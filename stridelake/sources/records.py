@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridelake.functions.times import year_month
+from stridelake.operators.dedup import keep_last
 from stridelake.operators.membership import KeySet
 from stridelake.operators.shape import conform, empty_frame, report_frame
 from stridelake.schemas import DATE, FLAG, INT, LONG, TEXT, struct_of
-from stridelake.sources.partitioned import DayTable, MonthTable, Partition
+from stridelake.sources.partitioned import WRITE_ID, DayTable, MonthTable, Partition
 
 # No two stored records agree in these.
 ADDRESS = ["landing", "path", "position", "activity_id"]
@@ -57,7 +58,7 @@ class RawTable:
         """The number of the last landing; 0 before the first."""
         number = self.stored.note().get("landings", 0)
         if not number and self.stored.partitions():
-            raise ValueError(f"{self.path} has records but lacks the _swaps folder of its landings")
+            raise ValueError(f"{self.path} needs an upgrade, or has lost its _swaps folder")
         return number
 
     def read(
@@ -147,7 +148,7 @@ class RawTable:
         Nothing changes for a reader, and records keep their addresses. Returns the folder names of
         each rewritten partition, with its ``records_kept`` and ``records_dropped``.
         """
-        write_id = F.regexp_extract(F.input_file_name(), r"/part-\d+-([0-9a-f-]{36})[^/]*$", 1)
+        write_id = F.regexp_extract(F.input_file_name(), f"/{WRITE_ID.pattern}[^/]*$", 1)
         dead = F.count("is_marker")
         records = F.count("*") - dead
         is_due = (dead > max_dead_share * records) | (F.count_distinct("write") > max_writes)
@@ -173,6 +174,41 @@ class RawTable:
                     staging.note["oldest"] = note["landings"]
         return report_frame(self.stored.spark, due, figures.schema)
 
+    def fold_ledger(self, max_writes: int = 16) -> int:
+        """Rewrite the ledger's months that have taken too many writes, and return their number.
+
+        Each record that still counts keeps its newest claim, so :meth:`holdings` does not change.
+        """
+        months = {
+            month
+            for month in self.claims.partitions()
+            if len({WRITE_ID.match(name)[1] for name in self.claims.files(month)}) > max_writes
+        }
+        if months:
+            days = [day for day in self.stored.partitions() if day[:2] in months]
+            address = F.struct(*ADDRESS)
+            held = self.keys(days).select(address.alias("address"))
+            claims = self.claims.read(months).join(held, address == F.col("address"), "left_semi")
+            self.claims.replace_partitions(keep_last(claims, ADDRESS, ["seq"]), months)
+        return len(months)
+
+    def upgrade(self) -> int:
+        """Turn a table from before landings were numbered into its first, and count the records.
+
+        Landed records are kept. Copies of files are left to the next compaction, which also notes
+        the files' digests. The change is one swap, and a table that needs none is left alone.
+        """
+        if self.stored.note() or not (days := self.stored.partitions()):
+            return 0
+        rows = self.stored.read()
+        if not rows.dropna(subset="landing").isEmpty():
+            raise ValueError(f"{self.path} has numbered landings; restore its _swaps folder")
+        with self.stored.swap(days) as staging:
+            staging.table.append(rows.where("from_tree IS NULL").withColumn("landing", F.lit(1)))
+            counts = self._announce(1, [staging.table.read().withColumn("change", F.lit("added"))])
+            staging.note.update(landings=1, markers=0, oldest=1)
+        return counts["added"]
+
     def _split(self, days: Days, as_of: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """All stored records, and the marked addresses unless the table has no marker."""
         rows, note = self.stored.read(days), self.stored.note()

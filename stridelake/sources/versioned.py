@@ -5,7 +5,6 @@ rewritten without its outdated versions only once the writes that have piled up
 share of reading it, so the rewriting too stays in proportion to the changes.
 """
 
-import re
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -14,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.dedup import keep_last
-from stridelake.sources.partitioned import Partition, PartitionedTable
+from stridelake.sources.partitioned import WRITE_ID, Partition, PartitionedTable
 
-# Spark names all files of one write after the same UUID.
-_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 # What opening a file costs a reader, in bytes. Spark plans scans with the same figure.
 _OPEN_COST = 4 << 20
 _TOLERATED_OVERHEAD = 0.25
@@ -65,7 +62,7 @@ class VersionedTable:
     def _is_crowded(self, partition: Partition) -> bool:
         costs = Counter()
         for name, size in self.stored.files(partition).items():
-            costs[_WRITE_ID.match(name)[1]] += size + _OPEN_COST
+            costs[WRITE_ID.match(name)[1]] += size + _OPEN_COST
         tolerated = max(costs.values()) * (1 + _TOLERATED_OVERHEAD)
         return len(costs) > self.max_writes and costs.total() > tolerated
 
