@@ -11,13 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from stridelake.lake import Lake
-from stridelake.plans.compaction import compact, vacuum
+from stridelake.plans.compaction import compact, upgrade, vacuum
 from stridelake.plans.ingest import ingest
 from stridelake.plans.rebuild import rebuild, refresh
 from stridelake.plans.retirement import adopt, plan_retirement
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import sync
-from stridelake.schemas import CATEGORIES, TYPED_TABLES
+from stridelake.schemas import TYPED_TABLES
 from stridelake.session import build_session
 from stridelake.sources.datasets import load_logs
 
@@ -73,8 +73,7 @@ def _vacuum(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _upgrade(lake: Lake, _: argparse.Namespace) -> None:
-    _print_counts({category: lake.raw(category).upgrade() for category in CATEGORIES})
-    compact(lake)
+    _print_counts(upgrade(lake))
 
 
 def _query(lake: Lake, options: argparse.Namespace) -> None:

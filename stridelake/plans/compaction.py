@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.filesystem import glob, touch
 from stridelake.functions.json_values import as_integer, value_digest
+from stridelake.functions.numbers import divide_whole
 from stridelake.functions.paths import account_day, day_from_path, id_from_path
 from stridelake.functions.times import year_month
 from stridelake.lake import Lake
@@ -21,6 +23,7 @@ from stridelake.schemas import (
     CATEGORIES,
     ID_JSON,
     INT,
+    LONG,
     RAW_KEY,
     RECORDINGS,
     TEXT,
@@ -47,7 +50,7 @@ class RawLayer:
 
     def __init__(self, lake: Lake, category: str, scratch: Scratch):
         self._category, self._scratch = category, scratch
-        self._manifest = MonthTable(lake.spark, f"{lake.root}/manifests/{category}", _MANIFEST)
+        self._manifest = _manifest(lake, category)
         self._compactions = self._manifest.note().get("compactions", 0)
         self._tree = FileTree(lake.file_root, scratch)
         self._files = self._tree.category(category)
@@ -222,6 +225,22 @@ def vacuum(lake: Lake, max_dead_share: float = 0.2) -> dict[str, int]:
     return {name: lake.raw(name).vacuum(max_dead_share).count() for name in CATEGORIES}
 
 
+def upgrade(lake: Lake) -> dict[str, int]:
+    """Convert raw tables from before landings were numbered, and count the records converted.
+
+    Every record stays as it is. The manifest is converted too, since copying the files anew would
+    bring back what ingests have dropped. That comes first, so no job sees copies without it.
+    """
+    counts = dict.fromkeys(CATEGORIES, 0)
+    for category in CATEGORIES:
+        table, manifest = lake.raw(category), _manifest(lake, category)
+        if table.needs_upgrade():
+            if not manifest.note():
+                _upgrade_manifest(manifest)
+            counts[category] = table.number_records()
+    return counts
+
+
 def current_records(lake: Lake, category: str) -> DataFrame:
     """The last stored record of each account, day and id in one raw table."""
     identified = lake.raw(category).read().where(F.col("activity_id").isNotNull())
@@ -263,3 +282,16 @@ def daily_record_counts(lake: Lake) -> DataFrame:
         F.count_distinct("account_id").alias("account_count"),
         F.sum(F.col("records") - F.col("with_id")).alias("records_without_id"),
     )
+
+
+def _manifest(lake: Lake, category: str) -> MonthTable:
+    return MonthTable(lake.spark, f"{lake.root}/manifests/{category}", _MANIFEST)
+
+
+def _upgrade_manifest(manifest: MonthTable) -> None:
+    """An older manifest has no digests, and has its times in nanoseconds."""
+    older = replace(manifest, schema=StructType([*_MANIFEST, *struct_of(modified_ns=LONG)]))
+    modified = F.coalesce("modified_ms", divide_whole(F.col("modified_ns"), 1_000_000))
+    with manifest.swap(manifest.partitions()) as staging:
+        staging.table.append(older.read().withColumn("modified_ms", modified))
+        staging.note["compactions"] = 1

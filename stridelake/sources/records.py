@@ -192,19 +192,17 @@ class RawTable:
             self.claims.replace_partitions(keep_last(claims, ADDRESS, ["seq"]), months)
         return len(months)
 
-    def upgrade(self) -> int:
-        """Turn a table from before landings were numbered into its first, and count the records.
+    def needs_upgrade(self) -> bool:
+        """Whether the table has records that no landing accounts for."""
+        return not self.stored.note() and bool(self.stored.partitions())
 
-        Landed records are kept. Copies of files are left to the next compaction, which also notes
-        the files' digests. The change is one swap, and a table that needs none is left alone.
-        """
-        if self.stored.note() or not (days := self.stored.partitions()):
-            return 0
+    def number_records(self) -> int:
+        """Make all records of an older table its first landing, in one swap, and count them."""
         rows = self.stored.read()
         if not rows.dropna(subset="landing").isEmpty():
             raise ValueError(f"{self.path} has numbered landings; restore its _swaps folder")
-        with self.stored.swap(days) as staging:
-            staging.table.append(rows.where("from_tree IS NULL").withColumn("landing", F.lit(1)))
+        with self.stored.swap(self.stored.partitions()) as staging:
+            staging.table.append(rows.withColumn("landing", F.lit(1)))
             counts = self._announce(1, [staging.table.read().withColumn("change", F.lit("added"))])
             staging.note.update(landings=1, markers=0, oldest=1)
         return counts["added"]

@@ -6,7 +6,9 @@ import pytest
 
 from stridelake.cli import main
 from stridelake.lake import Lake
+from stridelake.plans.compaction import compact, upgrade
 from stridelake.schemas import SUMMARIES
+from stridelake.sources.partitioned import MonthTable
 from tests.builders import local_path, put, raw_file, summary
 from tests.compare import rows_of
 from tests.test_ingest import land
@@ -24,20 +26,28 @@ def test_a_folded_ledger_keeps_the_newest_claim_of_each_record_that_counts(lake)
     assert rows_of(table.holdings()) == held
 
 
-def test_an_upgrade_keeps_landed_records_and_copies_the_files_anew(spark, lake, tmp_path):
-    put(lake, raw_file(SUMMARIES, "2025-01-05", [summary(1), summary(2)]))
+def test_an_upgrade_keeps_each_record_and_revives_no_dropped_one(spark, lake, tmp_path):
+    def copied(name, *left_out):
+        ignored = shutil.ignore_patterns("_swaps", *left_out)
+        copy = shutil.copytree(local_path(lake.root), tmp_path / name, ignore=ignored)
+        return Lake(spark, str(copy))
+
+    put(lake, raw_file(SUMMARIES, "2025-01-05", [summary(1), summary(1), summary(2), {}]))
     land(lake, SUMMARIES, [summary(2, distance=5), summary(3)])
     records = lake.raw(SUMMARIES).read().drop("landing")
-    older = Lake(spark, str(tmp_path / "older"))
+    older = copied("older", "raw", "changes", "manifests")
+    manifest = spark.read.parquet(f"{lake.root}/manifests/{SUMMARIES}").selectExpr(
+        "path", "size", "modified_ms * 1000000 + 999 AS modified_ns", "year", "month"
+    )
+    MonthTable(spark, f"{older.root}/manifests/{SUMMARIES}", manifest.schema).append(manifest)
     table = older.raw(SUMMARIES)
     table.stored.append(records)
     with pytest.raises(ValueError, match="needs an upgrade"):
         table.landings()
-    assert main(["--root", older.root, "--file-root", lake.root, "upgrade"]) == 0
+    assert main(["--root", older.root, "upgrade"]) == 0
+    assert not any(compact(older).values()) and not any(upgrade(older).values())
     assert rows_of(table.read().drop("landing")) == rows_of(records)
-    assert (table.upgrade(), table.landings()) == (0, 2)
+    assert table.landings() == 1
 
-    copy = tmp_path / "incomplete"
-    shutil.copytree(local_path(lake.root), copy, ignore=shutil.ignore_patterns("_swaps"))
     with pytest.raises(ValueError, match="restore its _swaps"):
-        Lake(spark, str(copy)).raw(SUMMARIES).upgrade()
+        upgrade(copied("incomplete"))
