@@ -1,4 +1,4 @@
-"""Keep a lake of fitness activities: compact, ingest, sync, rebuild, retire, vacuum and query."""
+"""Keep a lake of fitness activities: land raw data, look after it, rebuild tables and query."""
 
 import argparse
 import logging
@@ -15,9 +15,11 @@ from stridelake.plans.compaction import compact, upgrade, vacuum
 from stridelake.plans.ingest import ingest
 from stridelake.plans.rebuild import rebuild, refresh
 from stridelake.plans.retirement import adopt, plan_retirement
+from stridelake.plans.rollback import landing_history, roll_back
 from stridelake.plans.sql import run_sql
 from stridelake.plans.sync import sync
-from stridelake.schemas import TYPED_TABLES
+from stridelake.plans.verification import repair, verify
+from stridelake.schemas import CATEGORIES, TYPED_TABLES
 from stridelake.session import build_session
 from stridelake.sources.datasets import load_logs
 
@@ -68,6 +70,33 @@ def _retire(lake: Lake, options: argparse.Namespace) -> None:
     _print_counts({"files_retirable": files.get(True, 0), "files_needed": files.get(False, 0)})
 
 
+def _verify(lake: Lake, options: argparse.Namespace) -> None:
+    with lake.scratch("verify") as scratch:
+        faults = scratch.materialize(verify(lake, payloads=not options.keys_only))
+        if options.output:
+            faults.write.parquet(options.output)
+        counts = dict(faults.groupBy("problem").count().collect())
+    _print_counts(counts or {"faults": 0})
+    if counts:
+        raise ValueError(f"the raw tables have {sum(counts.values())} faulty records")
+
+
+def _repair(lake: Lake, options: argparse.Namespace) -> None:
+    repairs = repair(lake, load_logs(lake.spark, options.logs) if options.logs else None)
+    for category, counts in repairs.items():
+        _print_counts({f"{category} {name}": count for name, count in asdict(counts).items()})
+    if left := sum(counts.left for counts in repairs.values()):
+        raise ValueError(f"{left} faulty records have no source to be restored from")
+
+
+def _history(lake: Lake, options: argparse.Namespace) -> None:
+    landing_history(lake, options.category).sort("landing", ascending=False).show(options.rows)
+
+
+def _rollback(lake: Lake, options: argparse.Namespace) -> None:
+    _print_counts(asdict(roll_back(lake, options.category, options.to)))
+
+
 def _vacuum(lake: Lake, options: argparse.Namespace) -> None:
     _print_counts(vacuum(lake, options.max_dead_share))
 
@@ -123,6 +152,25 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="write a row per file to this new Parquet folder")
     command.set_defaults(command=_retire)
 
+    command = commands.add_parser("verify", help="hold the raw tables against their change feeds")
+    command.add_argument("--keys-only", action="store_true", help="do not read any payload")
+    command.add_argument("--output", help="write a row per fault to this new Parquet folder")
+    command.set_defaults(command=_verify)
+
+    command = commands.add_parser("repair", help="restore faulty records from logs and files")
+    command.add_argument("--logs", help="the folder that holds the three logs")
+    command.set_defaults(command=_repair)
+
+    command = commands.add_parser("history", help="show what the last landings of a raw table did")
+    command.add_argument("category", choices=CATEGORIES)
+    command.add_argument("--rows", type=int, default=100, help="how many landings to print")
+    command.set_defaults(command=_history)
+
+    command = commands.add_parser("rollback", help="undo the last landings of a raw table")
+    command.add_argument("category", choices=CATEGORIES)
+    command.add_argument("--to", required=True, type=int, help="the last landing to keep")
+    command.set_defaults(command=_rollback)
+
     command = commands.add_parser("vacuum", help="free the space of replaced raw records")
     command.add_argument(
         "--max-dead-share", type=float, default=0.2, help="the share that a day may keep"

@@ -215,6 +215,14 @@ def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int
     return counts
 
 
+def last_compaction(lake: Lake, category: str) -> int:
+    """The number of the last landing that followed the file tree; 0 if none did."""
+    markers = glob(lake.spark, f"{_manifest(lake, category).path}/_landings/*/landing-*")
+    numbers = (int(marker.rpartition("-")[2]) for marker in markers)
+    landings = lake.raw(category).landings()
+    return max((number for number in numbers if number <= landings), default=0)
+
+
 def vacuum(lake: Lake, max_dead_share: float = 0.2) -> dict[str, int]:
     """Rewrite the raw days in which replaced records or small files have piled up.
 

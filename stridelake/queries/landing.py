@@ -14,6 +14,7 @@ from stridelake.plans.feed_index import FeedIndex
 from stridelake.plans.ingest import ingest, ingest_by_month
 from stridelake.plans.retirement import plan_retirement
 from stridelake.plans.revisions import revised_records
+from stridelake.plans.rollback import roll_back
 from stridelake.plans.transforms import parse_payloads
 from stridelake.queries.lakes import lake_with_raw_tables, lake_with_tree
 from stridelake.schemas import (
@@ -159,6 +160,15 @@ def vacuum_raw_days(spark: SparkSession, folder: str) -> DataFrame:
     return rewritten.select(F.to_date("day").alias("day"), "records_kept", "records_dropped")
 
 
+def roll_back_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the feed, undo that, and tell of each summary then held whether it had to come back."""
+    lake = _ingested(spark, folder, SUMMARIES)
+    roll_back(lake, SUMMARIES, to=1)
+    return describe_summaries(lake.raw(SUMMARIES).read()).select(
+        *RAW_KEY, "position", "distance_m", (F.col("landing") > 1).alias("was_restored")
+    )
+
+
 def index_feed_days(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the summaries, and read each local day's number of feed rows from the feed's index."""
     lake, logs = Lake.temporary(spark), load_logs(spark, folder)

@@ -27,6 +27,8 @@ from stridelake.sources.partitioned import WRITE_ID, DayTable, MonthTable, Parti
 
 # No two stored records agree in these.
 ADDRESS = ["landing", "path", "position", "activity_id"]
+# How the change feed names a record. A record that replaces another may take its place.
+PLACE = ["account_id", "day", "activity_id", "path", "position"]
 
 _ENTRY = dict(account_id=LONG, day=DATE, activity_id=LONG, path=TEXT, position=INT, seq=LONG)
 CLAIMS = struct_of(**_ENTRY, landing=LONG, year=INT, month=INT)
@@ -73,6 +75,17 @@ class RawTable:
             gone = without.select(ADDRESS) if gone is None else gone.union(without.select(ADDRESS))
         return records if gone is None else KeySet(gone).reject(records)
 
+    def removed_since(self, landing: int, days: Days = None) -> DataFrame:
+        """The records that counted after a landing and were ``removed_by`` a later one."""
+        records, _ = self._split(days, landing)
+        markers = self.stored.read(days).where(F.col("removed_by") > landing)
+        address = F.struct(*ADDRESS)
+        removals = markers.groupBy(address.alias("address")).agg(
+            F.min("removed_by").alias("removed_by")
+        )
+        removed = KeySet(markers.select(ADDRESS)).select(records)
+        return removed.join(removals, address == F.col("address")).drop("address")
+
     def keys(self, days: Days = None) -> DataFrame:
         """The records that count, without their payloads."""
         records, gone = self._split(days)
