@@ -13,6 +13,7 @@ documents, and one more bit plane per binary digit of their further links.
 3. The counts travel to the postings, whose bits hand them back to the documents.
 
 Texts are read and encoded once and never shuffled. A pair in every document has one row per shard.
+Shards share no document, so a stored index grows by appending: see :func:`index_pairs`.
 """
 
 from collections.abc import Iterator
@@ -32,9 +33,10 @@ from stridelake.llm.arrays import as_lists, bounds_of, flat, in_parts, ranges, r
 from stridelake.llm.bitmaps import BITMAP, Bitmaps
 from stridelake.llm.corpus import texts_of
 from stridelake.llm.token_groups import TokenizerPair
+from stridelake.operators.membership import KeySet
 from stridelake.scratch import Scratch, materialize
 
-_SHARD_BYTES, _PART_WORDS = 6 << 20, 1 << 17
+_SHARD_BYTES, _PART_WORDS, _BITMAP_BYTES = 6 << 20, 1 << 17, 1 << 17
 _PAIR = ["a_id", "b_id"]
 _SIZES, _SCORES = ("n_a", "n_b", "n_groups"), ("n_links", "n_best", "count_sum")
 # A row is either a document or a posting, and has nulls in the other's columns.
@@ -72,18 +74,51 @@ def align_tokenizers(
     are 0 and its groups empty. Pairs that tie for an A id are all best. For other odd rows see
     :mod:`stridelake.llm.corpus`.
     """
-    schema = StructType.fromDDL(_INDEX)
-    rows = texts_of(docs).mapInArrow(partial(_index, tokenizers, to_arrow_schema(schema)), schema)
-    with Scratch(docs.sparkSession, "alignment") as scratch:
-        rows = scratch.materialize(rows if groups is None else rows.withColumn("groups", groups))
-        postings = rows.where(F.col("a_id").isNotNull())
+    index = index_pairs(docs, tokenizers)
+    with Scratch(docs.sparkSession, "pairs") as scratch:
+        stored = index if groups is None else index.withColumn("groups", groups)
+        return rate_links(scratch.materialize(stored))
+
+
+def index_pairs(
+    docs: DataFrame, tokenizers: TokenizerPair, known: DataFrame | None = None
+) -> DataFrame:
+    """The inverted index of some documents, to be written as a table and read back.
+
+    Documents whose id is in the stored index ``known`` are neither encoded nor indexed again, so
+    the result can be appended to it. Both must come from the same tokenizers. Odd rows are treated
+    as by :func:`align_tokenizers`.
+    """
+    texts, schema = texts_of(docs), StructType.fromDDL(_INDEX)
+    if known is not None:
+        texts = KeySet(materialize(known.select("doc_id").dropna())).reject(texts)
+    return texts.mapInArrow(partial(_index, tokenizers, to_arrow_schema(schema)), schema)
+
+
+def rate_links(index: DataFrame) -> Alignment:
+    """Rate all pairs and documents of a stored index, without reading any text."""
+    with Scratch(index.sparkSession, "alignment") as scratch:
+        postings = index.where(F.col("a_id").isNotNull())
         pairs = materialize(_rated_pairs(postings, scratch))
-        documents = rows.where(F.col("doc_id").isNotNull())
+        documents = index.where(F.col("doc_id").isNotNull())
         scored = documents.join(_scores(postings, pairs), ["shard", "number"], "left")
         figures = scored.select("doc_id", *_SIZES, *_SCORES, "groups").fillna(0, _SCORES)
         return Alignment(materialize(figures), pairs)
 
 
+def documents_linking(index: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that links a wanted ``a_id`` and ``b_id``, with its ``n_links`` of that pair.
+
+    Only the postings of those pairs are decoded. A repeated pair counts once, and one that is null
+    or in no document of the stored index gives no row.
+    """
+    wanted = KeySet(pairs.select(_PAIR).dropna())
+    postings = wanted.select(index.select("shard", *_PAIR, "holders", "planes"))
+    links = postings.mapInArrow(_links, "shard long, number long, a_id int, b_id int, n_links long")
+    documents = index.select("shard", "number", "doc_id").dropna()
+    return links.join(documents, ["shard", "number"]).select("doc_id", *_PAIR, "n_links")
+
+
 def parse_groups(groups: Column | str) -> Column:
     """Spelled groups as an array with the ids ``a`` and ``b`` of each."""
 
@@ -129,6 +164,20 @@ def _score_shard(postings: pa.Table, rated: pa.Table) -> pa.Table:
     return pa.table({"shard": shard, "number": numbers, **dict(zip(_SCORES, sums))})
 
 
+def _links(batches: Batches) -> Batches:
+    for batch in batches:
+        words = pc.struct_field(batch["holders"], "words")
+        for part in in_parts([batch.append_column("words", words)], "words", _BITMAP_BYTES):
+            members = (Bitmaps.from_arrow(part[name]).members() for name in ("holders", "planes"))
+            posting, bit = map(np.concatenate, zip(*members))
+            cells, cell_of = np.unique(posting << 32 | bit & 0xFFFFFFFF, return_inverse=True)
+            n_links = np.zeros(len(cells), np.int64)
+            np.add.at(n_links, cell_of, 1 << (bit >> 32))
+            keys = part.select(["shard", *_PAIR]).take(cells >> 32)
+            numbered = keys.add_column(1, "number", pa.array(cells & 0xFFFFFFFF))
+            yield numbered.append_column("n_links", pa.array(n_links))
+
+
 def _index(tokenizers: TokenizerPair, schema: pa.Schema, batches: Batches) -> Batches:
     for shard in in_parts(batches, size=_SHARD_BYTES):
         for columns in _index_shard(tokenizers, shard):

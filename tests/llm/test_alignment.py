@@ -11,10 +11,17 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stridelake.llm import queries
-from stridelake.llm.alignment import align_tokenizers, parse_groups
+from stridelake.llm.alignment import (
+    align_tokenizers,
+    documents_linking,
+    index_pairs,
+    parse_groups,
+    rate_links,
+)
 from stridelake.llm.bitmaps import Bitmaps
 from stridelake.llm.token_groups import TokenizerPair
 from stridelake.llm.vocabulary import tokenizer_file
+from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, dataset, documents, sha256, stored_texts
 
@@ -96,6 +103,27 @@ def test_awkward_texts_in_several_shards(spark, many_tasks, plain_groups):
     assert groups[3000] == []
 
 
+def test_a_grown_index_rates_and_finds_links_like_one_built_at_once(spark, plain_groups, tmp_path):
+    chance, folder, index = random.Random(2), str(tmp_path / "index"), None
+    texts = ["".join(chance.choices(AWKWARD, k=chance.randint(0, 9))) for _ in range(400)]
+    texts += ["x " * 300, "=" * 700]
+    for size in (150, len(texts), len(texts)):
+        grown = documents(spark, texts[:size]).repartition(2)
+        index_pairs(grown, TokenizerPair(), index).write.mode("append").parquet(folder)
+        index = spark.read.parquet(folder)
+    groups = dict(enumerate(map(plain_groups, texts)))
+    (rows, pairs), rated = brute_force(groups), rate_links(index)
+    assert_rows(rated.documents.drop("groups"), [row[:-1] for row in rows])
+    assert_rows(rated.pairs, pairs)
+
+    links = Counter((i, *link) for i, own in groups.items() for g in own for link in product(*g))
+    wanted = {pair[:2] for pair in pairs[::2]} | {links.most_common(1)[0][0][1:]}
+    asked = frame(spark, "a_id long, b_id long", [*wanted, *wanted, (None, None), (-1, -1)])
+    expected = [(*link, count) for link, count in links.items() if link[1:] in wanted]
+    assert_rows(documents_linking(index, asked), expected)
+    assert documents_linking(index, asked.limit(0)).isEmpty()
+
+
 def test_odd_rows(spark, odd_docs, plain_groups, tmp_path):
     rows, _ = brute_force({doc_id: plain_groups(text) for doc_id, text in ODD_TEXTS.items()})
     assert_rows(queries.aligned_tokens(spark, dataset(tmp_path, documents=odd_docs)), rows)
