@@ -25,6 +25,8 @@ from stridelake.llm.arrays import as_strings, bounds_of, in_parts, utf8_bytes
 from stridelake.llm.corpus import text_or_empty, texts_of
 from stridelake.schemas import TEXT, struct_of
 
+UNITS = ("word", "line", "character")
+
 _SAMPLES = "doc_id long, n long, form string, prefix_chars long, middle_chars long, text string"
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,6 +54,7 @@ def fill_in_middle(
     percent: int = 50,
     spm_percent: int = 80,
     markers: Markers = Markers(),
+    unit: str = "word",
 ) -> DataFrame:
     """Rearrange about ``percent`` of the documents, and return all of them.
 
@@ -60,11 +63,16 @@ def fill_in_middle(
     has prefix, suffix and middle in that order, each behind its marker. ``spm``, which
     ``spm_percent`` of the rearranged texts get, starts with the suffix. ``plain`` is unchanged.
 
-    Cuts fall between units: words with the white space before them, and white space at the end.
+    Cuts fall between units. A ``word`` takes the white space before it, and white space at the end
+    is one too. A ``line``, which suits source code, ends after a line feed or with the text. A
+    ``character`` is a code point, which teaches a model to complete a word that is half typed.
+
     Cuts and form follow from the SHA-256 of ``seed`` and ``doc_id``, so reruns give the same rows.
     Equal cuts give an empty middle. A null or empty text is plain and empty, and a text that holds
     a marker stays plain. For other odd rows see :mod:`stridelake.llm.corpus`.
     """
+    if unit not in UNITS:
+        raise ValueError(f"unknown unit {unit!r}; choose from {UNITS}")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), "doc_id"), 256)
     draws = [F.conv(F.substring(digest, at, 8), 16, 10).cast("long") for at in (1, 9, 17, 25)]
     text = F.col("text")
@@ -73,7 +81,7 @@ def fill_in_middle(
         is_plain |= text.contains(marker)
     form = F.when(is_plain, "plain").when(draws[3] % 100 < spm_percent, "spm").otherwise("psm")
     drawn = texts_of(docs).withColumns({"form": form, "one": draws[0], "other": draws[1]})
-    return drawn.mapInArrow(partial(_scatter, markers), _SAMPLES)
+    return drawn.mapInArrow(partial(_scatter, markers, unit), _SAMPLES)
 
 
 def restore_texts(samples: DataFrame, markers: Markers = Markers()) -> DataFrame:
@@ -91,12 +99,12 @@ def restore_texts(samples: DataFrame, markers: Markers = Markers()) -> DataFrame
     )
 
 
-def _scatter(markers: Markers, batches: Batches) -> Batches:
+def _scatter(markers: Markers, unit: str, batches: Batches) -> Batches:
     marks = [np.frombuffer(marker.encode(), np.uint8) for marker in astuple(markers)]
     for part in in_parts(batches):
         data, bounds = utf8_bytes(part["text"].cast(pa.string()))
         is_plain, is_spm = _has_form(part, "plain"), _has_form(part, "spm")
-        edges = _unit_edges(data, bounds)
+        edges = _unit_edges(data, bounds, unit)
         firsts = np.searchsorted(edges, bounds)
         n = np.diff(firsts)
         drawn = np.sort([part[name].to_numpy() % (n + 1) for name in ("one", "other")], axis=0)
@@ -148,11 +156,16 @@ def _has_form(part: pa.RecordBatch, form: str) -> np.ndarray:
     return pc.equal(part["form"], form).to_numpy(zero_copy_only=False)
 
 
-def _unit_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """All places between units: where white space follows a word, and where texts meet."""
-    is_white = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+def _unit_edges(data: np.ndarray, bounds: np.ndarray, unit: str) -> np.ndarray:
+    """All places between units, which include those where texts meet."""
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:-1] = is_white[1:] & ~is_white[:-1]
+    if unit == "word":
+        is_white = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+        is_edge[1:-1] = is_white[1:] & ~is_white[:-1]
+    elif unit == "line":
+        is_edge[1:] = data == 0x0A
+    else:
+        is_edge[:-1] = data >> 6 != 0b10
     is_edge[bounds] = True
     return np.flatnonzero(is_edge)
 

@@ -9,9 +9,15 @@ from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, sha256
 
+UNITS = {
+    "word": r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+",
+    "line": r"[^\n]*\n|[^\n]+",
+    "character": r"(?s).",
+}
 
-def plain_sample(doc_id, text, percent=50, markers=Markers()):
-    units = re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text)
+
+def plain_sample(doc_id, text, percent=50, markers=Markers(), unit="word"):
+    units = re.findall(UNITS[unit], text)
     draws = [int(sha256(f"42:{doc_id}")[at : at + 8], 16) for at in (0, 8, 16, 24)]
     if not text or draws[2] % 100 >= percent or any(m in text for m in vars(markers).values()):
         return doc_id, len(units), "plain", None, None, text
@@ -26,18 +32,20 @@ def test_a_corpus_against_plain_sql(spark, corpus):
     assert_matches_sql(queries.infilled_texts(spark, corpus), queries.INFILLED_TEXTS_SQL, corpus)
 
 
+@pytest.mark.parametrize("unit", UNITS)
 @pytest.mark.parametrize("markers", [Markers(), Markers("⟨pre⟩", "<|middle|>", "<S>")])
-def test_awkward_texts_are_rearranged_and_restored(spark, markers):
+def test_awkward_texts_are_rearranged_and_restored(spark, markers, unit):
     chance, pieces = random.Random(1), [*" \t\n\v\xa0\0aé中😀<>PSM", "<P", "<S>", "word "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 12))) for _ in range(4000)]
-    samples = fill_in_middle(documents(spark, texts), percent=80, markers=markers)
-    assert_rows(samples, [plain_sample(*row, 80, markers) for row in enumerate(texts)])
+    samples = fill_in_middle(documents(spark, texts), percent=80, markers=markers, unit=unit)
+    assert_rows(samples, [plain_sample(*row, 80, markers, unit) for row in enumerate(texts)])
     assert_rows(restore_texts(samples, markers).select("doc_id", "text"), enumerate(texts))
 
 
-def test_odd_rows(odd_docs):
-    samples = fill_in_middle(odd_docs, percent=100)
-    assert_rows(samples, [plain_sample(*row, 100) for row in ODD_TEXTS.items()])
+@pytest.mark.parametrize("unit", UNITS)
+def test_odd_rows(odd_docs, unit):
+    samples = fill_in_middle(odd_docs, percent=100, unit=unit)
+    assert_rows(samples, [plain_sample(*row, 100, unit=unit) for row in ODD_TEXTS.items()])
     assert dict(rows_of(restore_texts(samples), "doc_id", "text")) == ODD_TEXTS
     assert restore_texts(fill_in_middle(odd_docs.limit(0))).isEmpty()
 
@@ -61,3 +69,8 @@ def test_a_damaged_sample_restores_to_null_and_keeps_its_columns(spark):
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="mistaken"):
         Markers("|p|", "|m|", "|s|")
+
+
+def test_an_unknown_unit_is_refused(odd_docs):
+    with pytest.raises(ValueError, match="unknown unit"):
+        fill_in_middle(odd_docs, unit="byte")
