@@ -90,3 +90,8 @@ def test_a_root_that_spans_several_stores_is_not_taken_for_one_mount(spark, tmp_
     with session_defaults(spark, settings):
         assert mounted_path(spark, "viewfs://nested/data/plain") == str(tmp_path / "plain")
         assert mounted_path(spark, "viewfs://nested/data/lake") is None
+
+
+def test_a_retirement_is_planned_for_every_file(crowded, scratch):
+    plan = plan_retirement(crowded, scratch, [SUMMARIES])
+    assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
