@@ -24,7 +24,7 @@ from stridelake.plans.lineage import as_entries, of_kind
 from stridelake.schemas import INT, LONG, RECORDINGS, SOURCES, SUMMARIES, TEXT, struct_of
 from stridelake.scratch import Scratch
 from stridelake.sources.recordings import bad_files, decode_recordings
-from stridelake.sources.tree import FileTree, changed_files, paths_in, raw_files
+from stridelake.sources.tree import FileTree, changed_files, raw_files
 
 logger = logging.getLogger(__name__)
 
@@ -119,7 +119,7 @@ def build_from_files(
     """Build a typed table from just these files, of which the later in the list wins a duplicate.
 
     A long list is best given as a frame with a ``path`` column, which counts as sorted by ``order``
-    and is opened in bounded batches.
+    and is never held whole in one process.
 
     Paths are relative to the lake's file root. A missing or malformed JSON file is an error, while
     a missing or bad recording is skipped and reported. No file and no stored table changes. The
@@ -133,7 +133,7 @@ def build_from_files(
     else:
         numbered = report_frame(lake.spark, enumerate(paths), struct_of(file_rank=LONG, path=TEXT))
     ranked = numbered.groupBy("path").agg(F.max("file_rank").alias("file_rank"))
-    files = FileTree(lake.file_root, scratch).open(paths_in(numbered), missing_ok=True)
+    files = FileTree(lake.file_root, scratch).open_rows(numbered, missing_ok=True)
     missing = ranked.join(files.listing, "path", "left_anti").select("path")
     records = parsed_files(raw_files(files.contents(), category), category)
     if category != RECORDINGS:

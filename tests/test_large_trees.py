@@ -92,6 +92,14 @@ def test_a_root_that_spans_several_stores_is_not_taken_for_one_mount(spark, tmp_
         assert mounted_path(spark, "viewfs://nested/data/lake") is None
 
 
+def test_a_long_list_of_files_is_opened_by_tasks(spark, crowded):
+    paths = [path_of(n) for n in [*IDS[1:], 2]]
+    built = build_from_files(crowded, "activities", frame(spark, "path string", zip(paths)))
+    assert_rows(built.rows.select("activity_id"), list(zip(IDS[1:])))
+    with pytest.raises(FileNotFoundError, match="3 listed files are missing"):
+        build_from_files(crowded, "activities", [*paths, "no.json", "accounts", f"./{paths[0]}"])
+
+
 def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     plan = plan_retirement(crowded, scratch, [SUMMARIES])
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
