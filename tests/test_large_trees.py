@@ -100,6 +100,15 @@ def test_a_long_list_of_files_is_opened_by_tasks(spark, crowded):
         build_from_files(crowded, "activities", [*paths, "no.json", "accounts", f"./{paths[0]}"])
 
 
+def test_compaction_copies_only_the_files_that_changed(tmp_path, crowded):
+    assert compact(crowded, [SUMMARIES]) == {SUMMARIES: len(IDS)}
+    lay_out(tmp_path, summaries(IDS[3:], distance=2.0))
+    for number in IDS:
+        os.utime(tmp_path / path_of(number), (1, 1))
+    assert compact(crowded, [SUMMARIES]) == {SUMMARIES: len(IDS[3:])}
+    assert crowded.raw(SUMMARIES).read().count() == len(IDS)
+
+
 def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     plan = plan_retirement(crowded, scratch, [SUMMARIES])
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
