@@ -30,7 +30,7 @@ from stridelake.schemas import CATEGORIES, DETAILS, RAW_KEY, RECORDINGS, SUMMARI
 from stridelake.scratch import Scratch
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.records import PLACE
-from stridelake.sources.tree import FileTree, paths_in, raw_files
+from stridelake.sources.tree import FileTree, raw_files
 
 logger = logging.getLogger(__name__)
 
@@ -170,7 +170,7 @@ def _repair(lake: Lake, category: str, logs: ServiceLogs | None, scratch: Scratc
 
 
 def _from_files(lake: Lake, category: str, wanted: DataFrame, scratch: Scratch) -> DataFrame:
-    files = FileTree(lake.file_root, scratch).open(paths_in(wanted), missing_ok=True)
+    files = FileTree(lake.file_root, scratch).open_rows(wanted, missing_ok=True)
     records = file_records(raw_files(files.contents(), category), category).drop("record")
     place, follows_file = F.struct(*PLACE), F.when(~F.col("is_claimed"), True)
     asked = wanted.select(place.alias("place"), follows_file.alias("from_tree"))

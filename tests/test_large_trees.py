@@ -112,3 +112,12 @@ def test_compaction_copies_only_the_files_that_changed(tmp_path, crowded):
 def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     plan = plan_retirement(crowded, scratch, [SUMMARIES])
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
+
+
+def test_lost_records_are_restored_from_many_files(crowded):
+    compact(crowded, [SUMMARIES])
+    stored = crowded.raw(SUMMARIES).stored
+    with stored.swap(stored.partitions()) as staging:
+        staging.note.update(stored.note())
+    repair(crowded, categories=[SUMMARIES])
+    assert_rows(crowded.raw(SUMMARIES).read().select("activity_id"), list(zip(IDS)))
