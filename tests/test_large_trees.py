@@ -121,3 +121,9 @@ def test_lost_records_are_restored_from_many_files(crowded):
         staging.note.update(stored.note())
     repair(crowded, categories=[SUMMARIES])
     assert_rows(crowded.raw(SUMMARIES).read().select("activity_id"), list(zip(IDS)))
+
+
+def test_a_rebuild_finds_many_files_outside_the_layout(tmp_path, crowded):
+    files = summaries(range(100, 150))
+    lay_out(tmp_path, {path.replace("year=", "import/old/"): files[path] for path in files})
+    assert rebuild(crowded, ["activities"]) == {"activities": 90}
