@@ -123,6 +123,12 @@ def test_lost_records_are_restored_from_many_files(crowded):
     assert_rows(crowded.raw(SUMMARIES).read().select("activity_id"), list(zip(IDS)))
 
 
+def test_a_refresh_takes_up_many_new_files(tmp_path, crowded):
+    rebuild(crowded, ["activities"])
+    lay_out(tmp_path, summaries(range(100, 150)))
+    assert_rows(refresh(crowded, "activities").select("rows_added", "row_count"), [(50, 90)])
+
+
 def test_a_rebuild_finds_many_files_outside_the_layout(tmp_path, crowded):
     files = summaries(range(100, 150))
     lay_out(tmp_path, {path.replace("year=", "import/old/"): files[path] for path in files})
