@@ -129,6 +129,13 @@ def test_a_refresh_takes_up_many_new_files(tmp_path, crowded):
     assert_rows(refresh(crowded, "activities").select("rows_added", "row_count"), [(50, 90)])
 
 
+def test_many_empty_recordings_are_all_quarantined(tmp_path, crowded):
+    paths = [f"accounts/{n}/bronze/fit/imported/{n}.zip" for n in IDS]
+    lay_out(tmp_path, dict.fromkeys(paths, b""))
+    assert rebuild(crowded, ["fit_records"]) == {"fit_records": 0}
+    assert_rows(crowded.quarantined("recordings").select("path"), list(zip(paths)))
+
+
 def test_a_rebuild_finds_many_files_outside_the_layout(tmp_path, crowded):
     files = summaries(range(100, 150))
     lay_out(tmp_path, {path.replace("year=", "import/old/"): files[path] for path in files})
