@@ -129,6 +129,11 @@ def test_a_refresh_takes_up_many_new_files(tmp_path, crowded):
     assert_rows(refresh(crowded, "activities").select("rows_added", "row_count"), [(50, 90)])
 
 
+def test_a_rebuild_traces_every_file(crowded):
+    assert rebuild(crowded, ["activities"]) == {"activities": len(IDS)}
+    assert_rows(Lineage(crowded, "activities").trace(), [(path_of(n), n, 2025, 1) for n in IDS])
+
+
 def test_many_empty_recordings_are_all_quarantined(tmp_path, crowded):
     paths = [f"accounts/{n}/bronze/fit/imported/{n}.zip" for n in IDS]
     lay_out(tmp_path, dict.fromkeys(paths, b""))
