@@ -145,3 +145,11 @@ def test_a_rebuild_finds_many_files_outside_the_layout(tmp_path, crowded):
     files = summaries(range(100, 150))
     lay_out(tmp_path, {path.replace("year=", "import/old/"): files[path] for path in files})
     assert rebuild(crowded, ["activities"]) == {"activities": 90}
+
+
+def test_one_malformed_file_among_many_leaves_the_old_table(tmp_path, crowded):
+    rebuild(crowded, ["activities"])
+    lay_out(tmp_path, {path_of(99): b'[{"activityId": 99, "'})
+    with pytest.raises(Exception, match="malformed JSON array"):
+        rebuild(crowded, ["activities"])
+    assert crowded.typed("activities").read().count() == len(IDS)
