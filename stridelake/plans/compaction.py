@@ -52,7 +52,7 @@ class RawLayer:
         self._category, self._scratch = category, scratch
         self._manifest = _manifest(lake, category)
         self._compactions = self._manifest.note().get("compactions", 0)
-        self._tree = FileTree(lake.file_root, scratch)
+        self._tree = FileTree(lake.file_root, scratch, single_pass=True)
         self._files = self._tree.category(category)
         self.table, self.listing = lake.raw(category), self._files.listing
         self.has_files = has_tree(lake.spark, lake.file_root)
@@ -65,7 +65,10 @@ class RawLayer:
         return self.table.days_of(files.withColumns(account_day(F.col("path"))))
 
     def pending_files(self, among: DataFrame | None = None) -> DataFrame:
-        """The files that have no valid copy, all or ``among`` some paths, with their content."""
+        """The files that have no valid copy, all or ``among`` some paths, with their content.
+
+        Each use reads them again, so store what is made of them.
+        """
         if self._touched is None:
             files = self._tree.open([])
         elif among is None and not self._has_copies:

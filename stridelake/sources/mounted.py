@@ -64,15 +64,10 @@ class MountedFolder:
         return self._scratch.materialize(_entries(dealt, partial(_at, self._root, missing_ok)))
 
     def read(self, listing: DataFrame) -> DataFrame:
-        """Each listed ``path`` with its ``content``.
-
-        The files are read now and once. Left lazy, they would pass for as small as their listing
-        and might be broadcast.
-        """
+        """Each listed ``path`` with its ``content``, which is read anew at every use."""
         count, size = listing.agg(F.count("*"), F.sum("size")).first()
         dealt = self._dealt(listing, count, size or 0)
-        contents = dealt.mapInArrow(partial(_contents, self._root), from_arrow_schema(_CONTENTS))
-        return self._scratch.materialize(contents)
+        return dealt.mapInArrow(partial(_contents, self._root), from_arrow_schema(_CONTENTS))
 
     def _dealt(self, paths: DataFrame, count: int, size: int = 0) -> DataFrame:
         busy = min(count / _FEWEST_PER_TASK, self._scratch.spark.sparkContext.defaultParallelism)

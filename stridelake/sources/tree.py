@@ -63,10 +63,18 @@ class Files(NamedTuple):
 
 
 class FileTree:
-    """The files below a root, by relative path. Results last as long as the scratch space."""
+    """The files below a root, by relative path. Results last as long as the scratch space.
 
-    def __init__(self, root: str, scratch: Scratch, batch_files: int = 100_000):
+    Contents that tasks read are stored first. Left lazy, they would pass for as small as their
+    listing and might be broadcast. A caller that goes through them in a ``single_pass``, and not
+    on a side of a join that can be broadcast, is spared that copy.
+    """
+
+    def __init__(
+        self, root: str, scratch: Scratch, batch_files: int = 100_000, single_pass: bool = False
+    ):
         self._spark, self._scratch, self._batch_files = scratch.spark, scratch, batch_files
+        self._single_pass = single_pass
         self._root = qualified(self._spark, root).removesuffix("/")
         mount = mounted_path(self._spark, root)
         self._mounted = MountedFolder(mount, scratch) if mount else None
@@ -111,7 +119,11 @@ class FileTree:
         return None
 
     def _read_by_tasks(self, listing: DataFrame) -> Files:
-        return Files(listing, lambda: self._mounted.read(listing))
+        def contents() -> DataFrame:
+            rows = self._mounted.read(listing)
+            return rows if self._single_pass else self._scratch.materialize(rows)
+
+        return Files(listing, contents)
 
     def _in_batches(self, folders: Iterable[str], ending: str) -> Files:
         batches = self._found(folders, ending)

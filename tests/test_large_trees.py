@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 
 import pytest
 
@@ -20,6 +21,7 @@ from stridelake.sources.mounted import MountedFolder
 from stridelake.sources.tree import FileTree
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
+from tests.event_log import logged_tasks
 
 IDS = range(1, 41)
 
@@ -58,6 +60,14 @@ def summaries(numbers, distance=1.0):
     return {path_of(n): json.dumps([{"activityId": n, **fields}]).encode() for n in numbers}
 
 
+def lay_out_bulky(root):
+    """Summaries with a long note that does not compress. Returns their bytes."""
+    notes = {n: random.Random(n).randbytes(50_000).hex() for n in IDS}
+    files = {path_of(n): json.dumps([{"activityId": n, "note": notes[n]}]).encode() for n in IDS}
+    lay_out(root, files)
+    return sum(map(len, files.values()))
+
+
 def test_tasks_find_the_files_that_spark_finds(tmp_path, scratch, mounted, monkeypatch):
     names = ["1 [a]{b}*?%20", "_2", ".3", "é +%41", "_old/4", "a/b/c/d/5", "6.zip/7", *IDS]
     files = {f"accounts/7/bronze/fit/x{name}.zip": b"" for name in names[:5]}
@@ -114,6 +124,14 @@ def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
 
 
+def test_a_retirement_plan_makes_one_working_copy_of_the_files(spark, tmp_path, crowded, scratch):
+    size = lay_out_bulky(tmp_path)
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert plan_retirement(crowded, scratch, [SUMMARIES]).count() == len(IDS)
+    # The other copy is the raw table.
+    assert size < sum(task.written_bytes for task in tasks) < 2.5 * size
+
+
 def test_lost_records_are_restored_from_many_files(crowded):
     compact(crowded, [SUMMARIES])
     stored = crowded.raw(SUMMARIES).stored
