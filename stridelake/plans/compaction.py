@@ -109,13 +109,15 @@ class RawLayer:
             copies = self.not_hidden(file_records(files, self._category), days)
             touch(self._scratch.spark, f"{self._intent()}-{self.table.landings() + 1}")
             count = self.table.land(copies.withColumn("from_tree", F.lit(True)), self._stale(days))
-            copied = self.listing.join(files.select("path", "file_digest"), "path")
+            # Paths compress so well that a listing of a million files would still be broadcast.
+            copied = self.listing.hint("merge").join(files.select("path", "file_digest"), "path")
             noted = noted.select(copied.columns).union(copied)
 
         month = year_month(day_from_path(F.col("path")))
         months = self._manifest.partitions_of(self._touched.withColumns(month))
         with self._manifest.swap(months) as staging:
-            others = self._manifest.read(months).join(self._touched, "path", "left_anti")
+            touched = self._touched.hint("merge")
+            others = self._manifest.read(months).join(touched, "path", "left_anti")
             staging.table.append(others.union(noted.withColumns(month).select(others.columns)))
             staging.note["compactions"] = self._compactions + 1
         self._compactions, self._has_copies, self._touched = self._compactions + 1, True, None
@@ -148,7 +150,7 @@ class RawLayer:
         )
         if n_doubtful:
             contents = self._tree.open_rows(touched.where(digest.isNotNull())).contents()
-            hashed = contents.select("path", F.sha2("content", 256).alias("now"))
+            hashed = contents.select("path", F.sha2("content", 256).alias("now")).hint("merge")
             if_same = F.when(digest == F.col("now"), digest)
             compared = touched.join(hashed, "path", "left").withColumn("file_digest", if_same)
             touched = self._scratch.materialize(compared.drop("now"))

@@ -119,6 +119,14 @@ def test_compaction_copies_only_the_files_that_changed(tmp_path, crowded):
     assert crowded.raw(SUMMARIES).read().count() == len(IDS)
 
 
+def test_compaction_does_not_broadcast_its_listing(spark, tmp_path, crowded):
+    (log := tmp_path / "log").mkdir()
+    with logged_tasks(spark, log):
+        assert compact(crowded, [SUMMARIES]) == {SUMMARIES: len(IDS)}
+    (events,) = (path.read_text() for path in log.glob("[!.]*"))
+    assert events.count("SortMergeJoin") and not events.count("BroadcastExchange")
+
+
 def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     plan = plan_retirement(crowded, scratch, [SUMMARIES])
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
