@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stridelake.sources import fit_format
 from stridelake.sources.fit_format import MISSING, Checksum, DamagedRecording, read_recording
 from stridelake.sources.recordings import unpack
 from tests import plain
@@ -150,3 +151,9 @@ def test_no_damaged_byte_makes_unpacking_raise_or_return_other_data():
         for flip in (0x01, 0x04, 0x80, 0xFF):
             damaged = content[:at] + bytes([content[at] ^ flip]) + content[at + 1 :]
             assert unpack(damaged, whole).data in (None, data)
+
+
+def test_a_definition_that_recordings_share_is_worked_out_once(monkeypatch):
+    assert [sample["heart_rate"] for sample in raw_samples(recording(90))] == [90]
+    monkeypatch.setattr(fit_format, "SAMPLE_FIELDS", {})
+    assert [sample.get("heart_rate") for sample in raw_samples(recording(91, 92))] == [91, 92]
