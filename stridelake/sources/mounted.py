@@ -70,8 +70,12 @@ class MountedFolder:
         return dealt.mapInArrow(partial(_contents, self._root), from_arrow_schema(_CONTENTS))
 
     def _dealt(self, paths: DataFrame, count: int, size: int = 0) -> DataFrame:
-        busy = min(count / _FEWEST_PER_TASK, self._scratch.spark.sparkContext.defaultParallelism)
+        cores = self._scratch.spark.sparkContext.defaultParallelism
+        busy = min(count / _FEWEST_PER_TASK, cores)
         tasks = max(1, busy, count / _MOST_PER_TASK, size / _BYTES_PER_TASK)
+        # The tasks are equally long, so one more than there are cores would double the time.
+        if tasks > cores:
+            tasks = cores * math.ceil(tasks / cores)
         return paths.select("path").repartition(math.ceil(tasks), "path")
 
 

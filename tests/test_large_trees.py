@@ -93,6 +93,14 @@ def test_a_large_folder_is_walked_in_several_rounds(tmp_path, scratch):
     assert_rows(listing.select("path", "size"), [(path, 1) for path in files])
 
 
+def test_the_last_files_to_be_read_are_shared_among_all_cores(spark, tmp_path, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    lay_out(tmp_path, {str(n): b"" for n in range(32 * cores + 1)})
+    listing = spark.range(32 * cores + 1).selectExpr("string(id) AS path", "1048576L AS size")
+    contents = MountedFolder(str(tmp_path), scratch).read(listing)
+    assert contents.rdd.getNumPartitions() == 2 * cores
+
+
 def test_a_root_that_spans_several_stores_is_not_taken_for_one_mount(spark, tmp_path):
     links = {"data": tmp_path, "data/lake/accounts": tmp_path / "elsewhere"}
     lay_out(tmp_path, dict.fromkeys(["lake/1", "plain/1", "elsewhere/1"], b""))
