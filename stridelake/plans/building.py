@@ -64,11 +64,12 @@ class TableBuilder:
         self._lake.quarantine("recordings", bad_files(decoded), run)
         samples, files = decoded_samples(decoded), decoded.select("activity_id", "path")
         sources = decoded.where(F.col("reason").isNull()).select(files.columns)
+        ties = []
         if self.stream.arrivals:
             # Where the raw layer has the same path, that file stands for it as it is now.
             held = KeySet(files.select("path"))
-            streamed = self.stream.samples(only=lambda rows: held.reject(only(rows)))
-            samples = samples.unionByName(streamed)
+            streamed = self.stream.candidates(only=lambda rows: held.reject(only(rows)))
+            samples, ties = samples.unionByName(streamed, allowMissingColumns=True), ["arrival"]
             sources = sources.union(streamed.select(files.columns))
         origins = sources.groupBy("activity_id").agg(
             F.max("path").alias("path"), F.min("path").alias("first_path")
@@ -76,7 +77,7 @@ class TableBuilder:
         mixed = KeySet(origins.where(F.col("path") != F.col("first_path")).select("activity_id"))
         entries = {"record": files, "origin": origins, "sample": mixed.select(samples)}
         traced = [as_entries(kind, rows) for kind, rows in entries.items()]
-        return Traced(transforms.last_fit_records(samples), traced)
+        return Traced(transforms.last_fit_records(samples, ties=ties), traced)
 
     def _chart_samples(
         self, records: DataFrame, versions: DataFrame, only: Filter, run: str
@@ -90,10 +91,12 @@ class TableBuilder:
             newer = self.scratch.materialize(self.stream.newer_than(versions, only=only))
             replaced = KeySet(newer.select("activity_id"))
             current, versions = replaced.reject(documents), versions.union(newer)
-            streamed = self.stream.samples(only=replaced.select).drop("response_id")
-        rows = transforms.typed_metrics(current)
+            streamed = self.stream.candidates(only=replaced.select).drop("response_id", "arrival")
+        samples = transforms.chart_samples(current)
+        if streamed is not None:
+            samples = samples.unionByName(streamed, allowMissingColumns=True)
         entries = [as_entries("record", documents), as_entries("origin", versions)]
-        return Traced(rows if streamed is None else rows.unionByName(streamed), entries)
+        return Traced(transforms.last_metrics(samples), entries)
 
 
 def parsed_files(files: DataFrame, category: str) -> DataFrame:

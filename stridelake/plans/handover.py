@@ -9,7 +9,7 @@ the last number with the table. SQL then merges in only the batches beyond that
 plain table when there are none.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +37,17 @@ class StreamedSamples:
         self._table = lake.streamed(name)
         self.arrivals = last_number(lake.spark, self._marker)
 
-    def add(self, samples: DataFrame, documents: DataFrame | None = None) -> None:
-        """Store one more batch. It counts once it is whole, and storing it twice does no harm."""
+    def add(
+        self, samples: DataFrame, documents: DataFrame | None = None, last_by: Sequence[str] = ()
+    ) -> None:
+        """Store one more batch. It counts once it is whole, and storing it twice does no harm.
+
+        ``last_by`` decides among the batch's own samples of one activity and time.
+        """
         arrival = self.arrivals + 1
         if documents is not None:
             self._table.in_force.write(documents.withColumn("arrival", F.lit(arrival)))
-        self._table.write(samples.withColumn("arrival", F.lit(arrival)))
+        self._table.write(samples.withColumn("arrival", F.lit(arrival)), last_by)
         touch(self._lake.spark, self._marker(arrival))
         self.arrivals = arrival
 
@@ -50,6 +55,10 @@ class StreamedSamples:
         """The winning samples of the batches ``after`` a mark, with their path or response."""
         return self._table.read(among=self._among(after, only)).drop("arrival")
 
+    def candidates(self, after: int = 0, only: Filter = all_rows) -> DataFrame:
+        """All that :meth:`samples` chooses from, each with its ``arrival``."""
+        return self._table.candidates(self._among(after, only))
+
     def activities(self, after: int) -> DataFrame:
         """Each ``activity_id`` that the batches ``after`` a mark have brought something for."""
         stored = (self._table.in_force or self._table).stored.read()
@@ -98,7 +107,6 @@ def _merge_recordings(stored: DataFrame, stream: StreamedSamples, lineage: Linea
         .join(own, key == F.col("key"), "left")
         .select(*stored.columns, F.coalesce("own_path", "usual_path").alias("path"))
     )
-    rivals = stream.samples(mark).withColumn("is_new", F.lit(True))
-    merged = rivals.unionByName(contested, allowMissingColumns=True)
-    winners = keep_last(merged, ["year", "month", *SAMPLE_KEY], ["path", "is_new"])
+    merged = stream.candidates(mark).unionByName(contested, allowMissingColumns=True)
+    winners = keep_last(merged, ["year", "month", *SAMPLE_KEY], ["path", "arrival"])
     return activities.reject(stored).union(winners.select(stored.columns))

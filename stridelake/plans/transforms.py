@@ -75,6 +75,11 @@ def typed_summaries(summaries: DataFrame, order: Sequence[str] = STORED_ORDER) -
 
 def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """One row per activity and millisecond, from detail documents. Values are not rescaled."""
+    return last_metrics(chart_samples(documents, order), order)
+
+
+def chart_samples(documents: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
+    """Each sample in typed columns, beside its document's ``order`` and its ``sample_no``."""
     descriptors = F.transform(
         "record.metricDescriptors",
         lambda entry: F.struct(as_text(entry.key).alias("key"), entry.metricsIndex.alias("index")),
@@ -87,8 +92,12 @@ def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) ->
     )
     samples = pivot_by_descriptor(shaped, schemas.DESCRIPTOR_COLUMNS)
     timed = samples.withColumn("timestamp", from_epoch_millis(F.col("timestamp")))
-    dated = timed.withColumns(year_month(F.col("timestamp")))
-    return conform(_last_samples(dated, [*order, "sample_no"]), schemas.ACTIVITY_METRICS)
+    return timed.withColumns(year_month(F.col("timestamp")))
+
+
+def last_metrics(samples: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
+    """The last of the chart samples of each activity and millisecond."""
+    return conform(_last_samples(samples, [*order, "sample_no"]), schemas.ACTIVITY_METRICS)
 
 
 def typed_fit_records(decoded: DataFrame, order: str = "path") -> DataFrame:
@@ -96,9 +105,11 @@ def typed_fit_records(decoded: DataFrame, order: str = "path") -> DataFrame:
     return last_fit_records(decoded_samples(decoded, order), order)
 
 
-def last_fit_records(samples: DataFrame, order: str = "path") -> DataFrame:
-    """The last of the device samples of each activity and second."""
-    return conform(_last_samples(samples, [order]), schemas.FIT_RECORDS)
+def last_fit_records(
+    samples: DataFrame, order: str = "path", ties: Sequence[str] = ()
+) -> DataFrame:
+    """The last of the device samples of each activity and second, by ``order``, then ``ties``."""
+    return conform(_last_samples(samples, [order, *ties]), schemas.FIT_RECORDS)
 
 
 def _last_samples(samples: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -35,9 +35,16 @@ class VersionedTable:
     in_force: "VersionedTable | None" = None
     max_writes: int = 16
 
-    def write(self, rows: DataFrame) -> set[Partition]:
-        """Append versions, and return the partitions that took some."""
-        touched = self.stored.append_and_locate(self._bucketed(rows))
+    def write(self, rows: DataFrame, last_by: Sequence[str] = ()) -> set[Partition]:
+        """Append versions, and return the partitions that took some.
+
+        With ``last_by``, only each key's last row is written, chosen in the write's own shuffle.
+        """
+        rows = self._bucketed(rows)
+        if last_by:
+            place = list(dict.fromkeys([*self.stored.levels, *self.keys]))
+            rows = keep_last(rows.repartitionByRange(*place), place, last_by)
+        touched = self.stored.append_and_locate(rows)
         if crowded := [partition for partition in touched if self._is_crowded(partition)]:
             self.compact(crowded)
         return touched
@@ -49,16 +56,28 @@ class VersionedTable:
     ) -> DataFrame:
         """The rows that count, ``among`` some versions. Filters on keys reach the files."""
         rows = keep_last(among(self.stored.read(partitions)).drop("bucket"), self.keys, self.order)
-        if self.in_force:
-            valid = self.in_force.read(self.in_force._same_buckets(partitions), among)
-            rows = rows.join(valid, valid.columns, "left_semi").select(rows.columns)
-        return rows
+        return self._still_in_force(rows, partitions, among)
+
+    def candidates(self, among: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The versions that :meth:`read` chooses from, for a caller that ranks them anyway."""
+        return self._still_in_force(among(self.stored.read()).drop("bucket"), None, among)
 
     def compact(self, partitions: Collection[Partition] | None = None) -> None:
         """Rewrite some partitions, by default all, with only the rows that count."""
         partitions = self.stored.partitions() if partitions is None else partitions
         self.stored.replace_partitions(self._bucketed(self.read(partitions)), partitions)
 
+    def _still_in_force(
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] | None,
+        among: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        if not self.in_force:
+            return rows
+        valid = self.in_force.read(self.in_force._same_buckets(partitions), among)
+        return rows.join(valid, valid.columns, "left_semi").select(rows.columns)
+
     def _is_crowded(self, partition: Partition) -> bool:
         costs = Counter()
         for name, size in self.stored.files(partition).items():
@@ -67,7 +86,8 @@ class VersionedTable:
         return len(costs) > self.max_writes and costs.total() > tolerated
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets)))
+        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+        return rows.withColumn("bucket", bucket.cast("int"))
 
     def _same_buckets(self, others: Collection[Partition] | None) -> list[Partition] | None:
         if others is None:

@@ -10,7 +10,7 @@ from stridelake.operators.dedup import keep_last
 from stridelake.plans.compaction import compact, file_records
 from stridelake.plans.handover import StreamedSamples
 from stridelake.plans.merging import merge_records
-from stridelake.plans.transforms import parse_payloads, typed_metrics
+from stridelake.plans.transforms import chart_samples, parse_payloads
 from stridelake.plans.validation import accepted, check_feed, check_responses, rejected
 from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
 from stridelake.streaming.job import StreamJob
@@ -89,8 +89,8 @@ class LiveActivityMetrics(StreamJob):
             latest = keep_last(accepted(checked), ["activity_id"], ["response_id"])
             documents = scratch.materialize(parse_payloads(latest, schemas.DETAIL_JSON))
             responses = documents.select("activity_id", "response_id")
-            samples = typed_metrics(documents, ["response_id"]).join(responses, "activity_id")
-            StreamedSamples(self.lake, self.name).add(samples, responses)
+            samples = chart_samples(documents, ["response_id"])
+            StreamedSamples(self.lake, self.name).add(samples, responses, last_by=["sample_no"])
 
     def result(self) -> DataFrame:
         return self.table.read().drop("response_id", "arrival")
