@@ -191,14 +191,14 @@ def _swap_months(
     extended = {tuple(row.folder) for row in figures if row.rows_added} - replaced
 
     parts = [new.rows.where(table.belongs_in(replaced))] if replaced else []
-    if replaced and activities:
-        parts.append(activities.reject(table.read(replaced)))
     if extended:
         held, is_held = old.select(place.alias("held")), place == F.col("held")
         parts.append(new.rows.where(table.belongs_in(extended)).join(held, is_held, "left_anti"))
     with table.swap(replaced) as staging:
         if parts:
             staging.table.append(reduce(DataFrame.unionByName, parts))
+        if replaced and activities:
+            staging.table.carry_over(activities.reject(table.read(replaced)))
         entries = [*new.entries, _month_entries(new.rows)]
         staging.note.update(builder.lineage.extend(entries, builder.inputs, anew=not activities))
     logger.info("%s: %d months replaced, %d extended", table.path, len(replaced), len(extended))

@@ -124,6 +124,10 @@ class PartitionedTable(ABC):
         """Add rows without touching a stored file, and return their number."""
         return self._write(rows)[0]
 
+    def carry_over(self, rows: DataFrame) -> int:
+        """As :meth:`append`, without a shuffle, for rows read from a table of the same layout."""
+        return self._write(rows, is_placed=True)[0]
+
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
         """Make ``rows`` the whole content of ``partitions``, and return their number.
 
@@ -237,12 +241,14 @@ class PartitionedTable(ABC):
     def _level_values(self) -> list[Column]:
         """A row's value for each level of folders."""
 
-    def _write(self, rows: DataFrame) -> tuple[int, set[Partition]]:
+    def _write(self, rows: DataFrame, is_placed: bool = False) -> tuple[int, set[Partition]]:
         self._finish(self._last_swap())
         rows = conform(rows, self.schema)
         columns = [*rows.drop(*self.levels).columns, *self.folder_names()]
-        # Either way a large partition is shared among tasks and a small one makes few files.
-        if self.sort_by:
+        # In each way a large partition is shared among tasks and a small one makes few files.
+        if is_placed:
+            placed = rows.select(columns).sortWithinPartitions(*self.levels, *self.sort_by)
+        elif self.sort_by:
             placed = rows.orderBy(*self._partition_columns(), *self.sort_by).select(columns)
         else:
             placed = rows.select(columns).hint("rebalance", *self.levels)

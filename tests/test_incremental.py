@@ -100,6 +100,17 @@ def test_a_rewritten_file_loses_the_activities_that_it_no_longer_holds(lake):
     assert not lake.typed("activities").partitions()
 
 
+def test_a_refresh_does_not_shuffle_the_rows_that_a_month_keeps(spark, lake, tmp_path):
+    put(lake, raw_file("fit", "2025-01-05", recording(*[100] * 5000), "/1.zip"))
+    put(lake, raw_file("fit", "2025-01-05", recording(20), "/2.zip"))
+    rebuild(lake, ["fit_records"])
+    put(lake, raw_file("fit", "2025-01-06", recording(21), "/2.zip"))
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert_rows(refresh(lake, "fit_records"), [(2025, 1, 0, 0, 1, 5001, True)])
+    assert heart_rates(lake.typed("fit_records").read()) == {1: 100, 2: 21}
+    assert sum(task.shuffled_rows for task in tasks) < 100
+
+
 def test_a_sync_with_one_new_row_reads_no_untouched_day(spark, lake, tmp_path):
     history = range(1, 5001)
     feed = [listing(at, summary(at, f"2024-0{1 + at % 6}-05 08:00:00")) for at in history]
