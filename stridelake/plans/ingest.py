@@ -4,6 +4,8 @@ Every landing is idempotent and works from the stored state alone, so the way to
 at any point is to run the same command again. Logs of payloads are cut down to the requested
 activities as they are scanned, however many those are; winners are chosen on their ids, and only
 their payloads are moved. Every listed key keeps its record, whatever becomes of the raw files.
+
+Lists of keys are joined to each other by a shuffle, since a broadcast takes one through the driver.
 """
 
 import logging
@@ -143,7 +145,8 @@ def land_recordings(lake: Lake, listings: DataFrame, downloads: DataFrame, run:
     A recording is written once. One that a file has brought is claimed, even if it is damaged.
     """
     table, is_claimed = lake.raw(RECORDINGS), ~F.col("is_owned")
-    held = requested_keys(listings).join(table.holdings(table.days_of(listings)), RAW_KEY, "left")
+    stored = table.holdings(table.days_of(listings)).drop("digest")
+    held = requested_keys(listings).join(stored.hint("merge"), RAW_KEY, "left")
     with lake.scratch("recordings") as scratch:
         held, n_claimed = scratch.measure(held, F.count_if(is_claimed))
         missing = held.where(F.col("is_owned").isNull()).select(*RAW_KEY)
@@ -170,14 +173,14 @@ def choose_documents(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each key the id of its activity's latest usable response as ``seq``; null if none."""
     usable = accepted(check_responses(_only(responses, keys, "activity_id")))
     latest = usable.groupBy("activity_id").agg(F.max("response_id").alias("seq"))
-    return keys.join(latest, "activity_id", "left")
+    return keys.join(latest.hint("merge"), "activity_id", "left")
 
 
 def choose_recordings(keys: DataFrame, downloads: DataFrame) -> DataFrame:
     """Give each key the id of its activity's first successful download as ``seq``; null if none."""
     successful = _only(downloads, keys, "activity_id").where(F.col("content").isNotNull())
     first = successful.groupBy("activity_id").agg(F.min("download_id").alias("seq"))
-    return keys.join(first, "activity_id", "left")
+    return keys.join(first.hint("merge"), "activity_id", "left")
 
 
 def _fetch(requests: DataFrame, log: DataFrame) -> DataFrame:

@@ -140,5 +140,6 @@ def _obsolete(stored: DataFrame, edits: DataFrame) -> DataFrame:
         | F.col("edit.activity_id").isNull()
         | (F.col("old.position") != F.col("edit.last"))
     )
-    obsolete = stored.alias("old").join(edits.alias("edit"), [*same_key, is_obsolete], "left_semi")
+    edits = edits.hint("merge").alias("edit")
+    obsolete = stored.alias("old").join(edits, [*same_key, is_obsolete], "left_semi")
     return obsolete.select(*RAW_KEY, "position.*")

@@ -93,7 +93,7 @@ class RawTable:
         if gone is None:
             return keys
         same = [F.col(f"own.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in ADDRESS]
-        return keys.alias("own").join(gone.alias("gone"), same, "left_anti")
+        return keys.alias("own").join(gone.hint("merge").alias("gone"), same, "left_anti")
 
     def holdings(self, days: Days = None) -> DataFrame:
         """:meth:`keys`, with what the ledger says.
@@ -108,7 +108,8 @@ class RawTable:
             F.max("seq").alias("confirmed"), F.lit(True).alias("is_claimed")
         )
         keys = self.keys(days)
-        return keys.join(claimed, address == F.col("address"), "left").select(
+        # A ledger is mostly paths, which take so little space that a long one passes for small.
+        return keys.join(claimed.hint("merge"), address == F.col("address"), "left").select(
             *keys.columns,
             F.coalesce("is_claimed", F.col("from_tree").isNull()).alias("is_owned"),
             F.greatest("seq", "confirmed").alias("version"),

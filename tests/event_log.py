@@ -1,6 +1,7 @@
 """What the tasks of a block of code did, read from Spark's event log."""
 
 import json
+import re
 import uuid
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -39,6 +40,15 @@ def logged_tasks(spark, folder):
         tasks.extend(_task(event) for event in map(json.loads, log) if "Task Metrics" in event)
 
 
+def broadcast_columns(folder):
+    """The names of the columns that any plan logged in ``folder`` would broadcast."""
+    lines = [line for log in folder.glob("[!.]*") for line in log.read_text().splitlines()]
+    plans = "".join(json.loads(line).get("physicalPlanDescription", "") for line in lines)
+    assert plans
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plans)
+    return set(re.findall(r"(\w+)#\d", "".join(inputs)))
+
+
 def _task(event):
     """``most_rows`` is the largest output of any one operator in the task."""
     written = event["Task Metrics"]["Shuffle Write Metrics"]

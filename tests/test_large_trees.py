@@ -9,19 +9,20 @@ import pytest
 from stridelake.filesystem import mounted_path
 from stridelake.lake import Lake
 from stridelake.plans.compaction import compact
+from stridelake.plans.ingest import ingest
 from stridelake.plans.lineage import Lineage
 from stridelake.plans.rebuild import build_from_files, rebuild, refresh
 from stridelake.plans.retirement import plan_retirement
 from stridelake.plans.verification import repair
-from stridelake.schemas import SUMMARIES
+from stridelake.schemas import RECORDINGS, SUMMARIES
 from stridelake.scratch import Scratch
 from stridelake.session import session_defaults
 from stridelake.sources import tree as trees
 from stridelake.sources.mounted import MountedFolder
 from stridelake.sources.tree import FileTree
-from tests.builders import frame
+from tests.builders import frame, logs, put, raw_file, recording, summary
 from tests.compare import assert_rows, rows_of
-from tests.event_log import logged_tasks
+from tests.event_log import broadcast_columns, logged_tasks
 
 IDS = range(1, 41)
 
@@ -135,6 +136,18 @@ def test_compaction_does_not_broadcast_its_listing(spark, tmp_path, crowded):
     assert events.count("SortMergeJoin") and not events.count("BroadcastExchange")
 
 
+def test_an_ingest_does_not_broadcast_the_stored_records(spark, lake, tmp_path):
+    put(lake, raw_file(SUMMARIES, "2025-01-05", [summary(1), summary(1), summary(2)]))
+    put(lake, raw_file(RECORDINGS, "2025-01-05", recording(90), "/1.zip"))
+    service, categories = logs(spark, [summary(1), summary(2, distance=5)]), [SUMMARIES, RECORDINGS]
+    (log := tmp_path / "log").mkdir()
+    with logged_tasks(spark, log):
+        ingest(lake, service, "2025-01-05", "2025-01-05", categories)
+        held = [rows_of(lake.raw(c).holdings(), "activity_id", "is_owned") for c in categories]
+    assert held == [[(1, True), (2, True)], [(1, True)]]
+    assert not broadcast_columns(log) & {"path", "digest", "address", "last"}
+
+
 def test_a_retirement_is_planned_for_every_file(crowded, scratch):
     plan = plan_retirement(crowded, scratch, [SUMMARIES])
     assert_rows(plan.select("path", "records_at_risk"), [(path_of(n), 1) for n in IDS])
