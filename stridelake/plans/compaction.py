@@ -31,7 +31,7 @@ from stridelake.schemas import (
 )
 from stridelake.scratch import Scratch
 from stridelake.sources.partitioned import MonthTable, Partition
-from stridelake.sources.records import Days
+from stridelake.sources.records import ADDRESS, Days
 from stridelake.sources.tree import LISTING, FileTree, changed_files, has_tree, raw_files
 
 logger = logging.getLogger(__name__)
@@ -79,7 +79,10 @@ class RawLayer:
 
     def valid_records(self, days: Days = None) -> DataFrame:
         """The table's landed and claimed records, and its copies of files that have not changed."""
-        return self.table.read(days, without=self._stale(days))
+        if (stale := self._stale(days)) is not None:
+            # Leaving records out takes several passes over their addresses.
+            stale = self._scratch.materialize(stale.select(ADDRESS))
+        return self.table.read(days, without=stale)
 
     def not_hidden(self, records: DataFrame, days: Days = None) -> DataFrame:
         """Those records of files whose account, day and id have no landed or claimed record."""
@@ -165,7 +168,7 @@ class RawLayer:
         if self._touched is None or not self._has_copies:
             return None
         following = self.table.holdings(days).where(~F.col("is_owned"))
-        return following.join(self._touched.where("is_changed"), "path", "left_semi")
+        return following.join(self._touched.where("is_changed").hint("merge"), "path", "left_semi")
 
 
 def file_records(files: DataFrame, category: str) -> DataFrame:

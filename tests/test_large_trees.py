@@ -161,6 +161,16 @@ def test_a_retirement_plan_makes_one_working_copy_of_the_files(spark, tmp_path,
     assert size < sum(task.written_bytes for task in tasks) < 2.5 * size
 
 
+def test_a_rebuild_does_not_broadcast_the_vanished_files(spark, tmp_path, crowded):
+    ingest(crowded, logs(spark, [summary(1, distance=1.0)]), "2025-01-05", "2025-01-05")
+    for number in IDS:
+        (tmp_path / path_of(number)).unlink()
+    (log := tmp_path / "log").mkdir()
+    with logged_tasks(spark, log):
+        assert rebuild(crowded, ["activities"]) == {"activities": 1}
+    assert not broadcast_columns(log) & {"path", "address"}
+
+
 def test_lost_records_are_restored_from_many_files(crowded):
     compact(crowded, [SUMMARIES])
     stored = crowded.raw(SUMMARIES).stored
