@@ -1,6 +1,6 @@
 """Turn positional arrays into named columns, as each document's own descriptors direct."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def pivot_by_descriptor(documents: DataFrame, columns: Mapping[str, str]) -> Dat
 
     Indexes are resolved once per document, before the samples are exploded. Nothing is shuffled.
     """
+    return spread_samples(resolve_descriptors(documents, columns), columns.values())
+
+
+def resolve_descriptors(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace ``descriptors`` by one column per known key, which holds that key's index."""
     passed = [name for name in documents.columns if name not in ("descriptors", "samples")]
     descriptors = F.col("descriptors")
     latest_first = F.reverse(F.filter(descriptors, lambda entry: entry["key"].isin(*columns)))
@@ -27,12 +32,17 @@ def pivot_by_descriptor(documents: DataFrame, columns: Mapping[str, str]) -> Dat
         f"try_cast(get(_indexes, int(array_position(_keys, {key!r})) - 1) AS int) AS `{name}`"
         for key, name in columns.items()
     ]
-    values = [f"get(_values, `{name}`) AS `{name}`" for name in columns.values()]
     return (
         documents.withColumn("descriptors", latest_first)
         .withColumn("descriptors", index_owners)
         .withColumns({"_keys": descriptors["key"], "_indexes": descriptors["index"]})
         .selectExpr(*passed, *indexes, "samples")
-        .select("*", F.posexplode("samples").alias("sample_no", "_values"))
-        .selectExpr(*passed, "sample_no", *values)
     )
+
+
+def spread_samples(resolved: DataFrame, names: Collection[str]) -> DataFrame:
+    """One row per sample, in which each named column has the value at the index that it held."""
+    passed = resolved.drop(*names, "samples").columns
+    values = [f"get(_values, `{name}`) AS `{name}`" for name in names]
+    samples = resolved.select("*", F.posexplode("samples").alias("sample_no", "_values"))
+    return samples.selectExpr(*passed, "sample_no", *values)

@@ -82,17 +82,17 @@ class TableBuilder:
     def _chart_samples(
         self, records: DataFrame, versions: DataFrame, only: Filter, run: str
     ) -> Traced:
-        documents = current = self.scratch.materialize(records)
+        documents = current = self.scratch.materialize(transforms.resolved_documents(records))
         without_id = documents.where(F.col("activity_id").isNull()).select(*transforms.STORED_ORDER)
         self._lake.quarantine("documents_without_id", without_id, run)
-        self._lake.quarantine("unknown_metric_keys", transforms.unknown_metric_keys(documents), run)
+        self._lake.quarantine("unknown_metric_keys", transforms.count_unknown_keys(documents), run)
         streamed = None
         if self.stream.arrivals:
             newer = self.scratch.materialize(self.stream.newer_than(versions, only=only))
             replaced = KeySet(newer.select("activity_id"))
             current, versions = replaced.reject(documents), versions.union(newer)
             streamed = self.stream.candidates(only=replaced.select).drop("response_id", "arrival")
-        samples = transforms.chart_samples(current)
+        samples = transforms.resolved_samples(current)
         if streamed is not None:
             samples = samples.unionByName(streamed, allowMissingColumns=True)
         entries = [as_entries("record", documents), as_entries("origin", versions)]

@@ -5,10 +5,13 @@ column alone. From there on its work follows the news: landings read the days th
 typed tables follow the landings' change feeds, and the counts of missing payloads are kept per day
 and taken again only for days in those feeds. Progress is written last, so the run after a failure
 takes up the same rows again.
+
+Summaries, documents and recordings share no table, so the three are landed and typed side by side.
 """
 
 import logging
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +38,8 @@ from stridelake.schemas import (
     TEXT,
     struct_of,
 )
-from stridelake.scratch import Scratch
+from stridelake.scratch import Scratch, side_by_side
+from stridelake.session import session_defaults
 from stridelake.sources.datasets import ServiceLogs
 from stridelake.sources.runs import RunLog
 
@@ -44,6 +48,8 @@ logger = logging.getLogger(__name__)
 _ROW_NUMBERS = {"feed": "seq", "responses": "response_id", "downloads": "download_id"}
 _SEEN = struct_of(log=TEXT, block=LONG, bits=LONG)
 _LISTED = struct_of(account_id=LONG, day=DATE, activity_id=LONG, seq=LONG)
+# Late rows leave many tiny files. If each weighed 4 MB, the few large ones would share one task.
+_SCAN_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,17 @@ class _Progress:
     pending: dict[str, list[int]] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _News:
+    """The valid new ``listings``, and the listed keys that are ``asking`` for payloads again."""
+
+    listings: DataFrame
+    asking: DataFrame
+    n_rows: int
+    n_rejects: int
+    n_asking: int
+
+
 def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
     """Reach the state that ingesting the whole logs and rebuilding would, from the new rows only.
 
@@ -81,21 +98,25 @@ def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
     progress = _Progress(**read_json(spark, progress_file(finished))) if finished else _Progress()
     seen = RunLog(spark, f"{folder}/seen", _SEEN, merge_masks, _SEEN.names[:2])
     label = f"sync_{finished + 1}"
-    with lake.scratch("sync") as scratch:
+    with lake.scratch("sync") as scratch, session_defaults(spark, _SCAN_SETTINGS):
         layers = {category: RawLayer(lake, category, scratch) for category in CATEGORIES}
         for layer in layers.values():
             layer.compact()
         unseen = scratch.materialize(subtract_masks(_visible_rows(logs), seen.read(finished)))
         new = _marked_rows(logs, unseen) if finished else logs
-        new_rows, new_rejects = _land_news(lake, logs, new, scratch, label)
-        for name, category in SOURCES.items():
+        news = _take_news(lake, new, scratch, label)
+
+        def bring_up_to_date(name: str, category: str) -> None:
+            _land_news(lake, category, logs, news, scratch, label)
             builder = TableBuilder(lake, name, scratch, layers[category])
             (update_table if builder.lineage.runs else replace_table)(builder, label)
+
+        side_by_side(spark, [partial(bring_up_to_date, *source) for source in SOURCES.items()])
         progress = _advance(lake, progress)
         seen.write(progress.run, unseen)
         publish_json(spark, progress_file(progress.run), asdict(progress))
     pending = map(sum, zip((0, 0), *progress.pending.values()))
-    report = SyncReport(progress.run, new_rows, new_rejects, *pending)
+    report = SyncReport(progress.run, news.n_rows, news.n_rejects, *pending)
     logger.info("%s", report)
     return report
 
@@ -115,11 +136,11 @@ def _marked_rows(logs: ServiceLogs, masks: DataFrame) -> ServiceLogs:
     return ServiceLogs(**marked)
 
 
-def _land_news(
-    lake: Lake, logs: ServiceLogs, new: ServiceLogs, scratch: Scratch, label: str
-) -> tuple[int, int]:
-    """Land all that the ``new`` rows bear on, and count the new feed rows and their rejects."""
-    checked, n_rows = scratch.measure(check_feed(new.feed).drop("record"), F.count("*"))
+def _take_news(lake: Lake, new: ServiceLogs, scratch: Scratch, label: str) -> _News:
+    """Check and remember the ``new`` feed rows, and find all keys that any new row bears on."""
+    # New rows lie together in a few of the log's files, and parsing costs more than moving them.
+    feed = new.feed.hint("rebalance", "seq")
+    checked, n_rows = scratch.measure(check_feed(feed).drop("record"), F.count("*"))
     n_rejects, listings = lake.quarantine("listings", rejected(checked), label), accepted(checked)
     listed = lake.versioned(f"{lake.root}/sync/listed", _LISTED, RAW_KEY[::-1], order=["seq"])
     if n_rows > n_rejects:
@@ -128,13 +149,19 @@ def _land_news(
     sources = listings, new.responses, new.downloads
     news = KeySet(scratch.materialize(union_relaxed(s.select("activity_id") for s in sources)))
     asking, n_asking = scratch.measure(listed.read(among=news.select), F.count("*"))
-    if n_rows > n_rejects:
-        latest = listings.join(asking, _LISTED.names, "left_semi")
+    return _News(listings, asking, n_rows, n_rejects, n_asking)
+
+
+def _land_news(
+    lake: Lake, category: str, logs: ServiceLogs, news: _News, scratch: Scratch, label: str
+) -> None:
+    if category == SUMMARIES and news.n_rows > news.n_rejects:
+        latest = news.listings.join(news.asking, _LISTED.names, "left_semi")
         land_summaries(lake, scratch.materialize(latest))
-    if n_asking:
-        land_details(lake, asking, logs.responses, label)
-        land_recordings(lake, asking, logs.downloads, label)
-    return n_rows, n_rejects
+    elif category == DETAILS and news.n_asking:
+        land_details(lake, news.asking, logs.responses, label)
+    elif category == RECORDINGS and news.n_asking:
+        land_recordings(lake, news.asking, logs.downloads, label)
 
 
 def _advance(lake: Lake, progress: _Progress) -> _Progress:

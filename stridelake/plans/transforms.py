@@ -6,7 +6,7 @@ order wins whole, even if it is the stale one, which makes every rebuild repeata
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from stridelake.functions.json_values import as_integer, as_text, member, requir
 from stridelake.functions.times import from_epoch_millis, parse_wall_clock, year_month
 from stridelake.operators.dedup import keep_last
 from stridelake.operators.json_rows import explode_json_arrays
-from stridelake.operators.pivot import pivot_by_descriptor
+from stridelake.operators.pivot import pivot_by_descriptor, resolve_descriptors, spread_samples
 from stridelake.operators.shape import conform, evaluate_once
 from stridelake.sources.recordings import decoded_samples
 
@@ -80,17 +80,40 @@ def typed_metrics(documents: DataFrame, order: Sequence[str] = STORED_ORDER) ->
 
 def chart_samples(documents: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """Each sample in typed columns, beside its document's ``order`` and its ``sample_no``."""
+    shaped = _shaped_documents(documents.where(F.col("activity_id").isNotNull()), order)
+    return _timed(pivot_by_descriptor(shaped, schemas.DESCRIPTOR_COLUMNS))
+
+
+def resolved_documents(documents: DataFrame) -> DataFrame:
+    """Each document with the index of every metric, its ``unknown_keys`` and its ``samples``.
+
+    Descriptors are costly to read, so this is the form to store for several passes.
+    """
+    shaped = _shaped_documents(documents, STORED_ORDER)
+    described = shaped.withColumn("unknown_keys", _unknown(F.col("descriptors.key")))
+    return resolve_descriptors(described, schemas.DESCRIPTOR_COLUMNS)
+
+
+def resolved_samples(resolved: DataFrame) -> DataFrame:
+    """As :func:`chart_samples`, from :func:`resolved_documents`."""
+    identified = resolved.where(F.col("activity_id").isNotNull()).drop("unknown_keys")
+    return _timed(spread_samples(identified, schemas.DESCRIPTOR_COLUMNS.values()))
+
+
+def _shaped_documents(documents: DataFrame, order: Sequence[str]) -> DataFrame:
     descriptors = F.transform(
         "record.metricDescriptors",
         lambda entry: F.struct(as_text(entry.key).alias("key"), entry.metricsIndex.alias("index")),
     )
-    shaped = documents.where(F.col("activity_id").isNotNull()).select(
+    return documents.select(
         *order,
         "activity_id",
         descriptors.alias("descriptors"),
         F.col("record.activityDetailMetrics.metrics").alias("samples"),
     )
-    samples = pivot_by_descriptor(shaped, schemas.DESCRIPTOR_COLUMNS)
+
+
+def _timed(samples: DataFrame) -> DataFrame:
     timed = samples.withColumn("timestamp", from_epoch_millis(F.col("timestamp")))
     return timed.withColumns(year_month(F.col("timestamp")))
 
@@ -123,11 +146,19 @@ def _last_samples(samples: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def unknown_metric_keys(documents: DataFrame) -> DataFrame:
     """Descriptor keys that have no column, as new sensors do, with the documents that name them."""
-    known = F.lit(list(schemas.DESCRIPTOR_COLUMNS))
-    unknown = F.array_except(F.transform("record.metricDescriptors.key", as_text), known)
+    keys = F.transform("record.metricDescriptors.key", as_text)
+    return count_unknown_keys(documents, _unknown(keys))
+
+
+def count_unknown_keys(documents: DataFrame, unknown: Column | str = "unknown_keys") -> DataFrame:
+    """How many documents of each activity have a key in their list of ``unknown`` ones."""
     return (
         documents.select("activity_id", F.explode(unknown).alias("metric_key"))
         .dropna()
         .groupBy("activity_id", "metric_key")
         .agg(F.count("*").alias("document_count"))
     )
+
+
+def _unknown(keys: Column) -> Column:
+    return F.array_except(keys, F.lit(list(schemas.DESCRIPTOR_COLUMNS)))

@@ -6,10 +6,12 @@ executor, and reading them back gives the optimizer true sizes and lets it prune
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, Self
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stridelake.filesystem import hadoop_path
@@ -82,6 +84,18 @@ class Scratch:
         return self.materialize(rows.observe(observed, *named)), *map(observed.get.get, names)
 
 
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], object]]) -> None:
+    """Run independent jobs at once, so that each uses the cores that the others leave idle.
+
+    They run in the caller's job group. All have ended before the first one's error is raised.
+    """
+    # Settings belong to the session, so a job that is done must not take them from the others.
+    with session_defaults(spark, _WRITE_SETTINGS), ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    for job in running:
+        job.result()
+
+
 @contextmanager
 def results_scope(spark: SparkSession) -> Iterator[None]:
     """Free, when the block ends, what the reports and operators called in it keep behind a result.

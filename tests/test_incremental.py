@@ -3,9 +3,12 @@
 import os
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
+from threading import Barrier
 
 import pytest
 
+from stridelake.plans import ingest
 from stridelake.plans.compaction import compact
 from stridelake.plans.lineage import Lineage
 from stridelake.plans.rebuild import rebuild, refresh
@@ -130,3 +133,20 @@ def test_a_sync_with_one_new_row_reads_no_untouched_day(spark, lake, tmp_path):
         assert sync(lake, grown) == SyncReport(2, 1, 0, 4999, 4998)
     assert sum(task.read_rows + task.shuffled_rows for task in tasks) < len(history) / 5
     assert [lake.typed(name).read().count() for name in SOURCES] == [5001, 3, 2]
+
+
+def test_a_sync_lands_its_three_categories_at_the_same_time(spark, lake, monkeypatch):
+    all_begun = Barrier(3, timeout=10)
+
+    def together(landing, *arguments):
+        all_begun.wait()
+        return landing(*arguments)
+
+    for name in ("land_summaries", "land_details", "land_recordings"):
+        waiting = partial(together, getattr(ingest, name))
+        monkeypatch.setattr(f"stridelake.plans.sync.{name}", waiting)
+    answers = [response(1, 1, document(1, TIME_AND_RATE, (0, 99)))], [download(1, 1, recording(98))]
+    settings = spark.conf.getAll
+    assert sync(lake, logs(spark, [summary(1)], *answers)) == SyncReport(1, 1, 0, 0, 0)
+    assert [lake.typed(name).read().count() for name in SOURCES] == [1, 1, 1]
+    assert spark.conf.getAll == settings

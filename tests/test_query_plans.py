@@ -62,6 +62,18 @@ def test_chart_samples_are_shuffled_once_on_their_way_into_the_table(spark, lake
     assert 5000 <= sum(task.shuffled_rows for task in tasks) < 5100
 
 
+def test_a_rebuild_reads_the_descriptors_in_one_query(spark, lake, tmp_path):
+    stored = document(1, [*TIME_AND_RATE, "directMood"], (0, 100, 3))
+    put(lake, raw_file(schemas.DETAILS, "2025-01-05", [stored]))
+    (log := tmp_path / "log").mkdir()
+    with logged_tasks(spark, log):
+        rebuild(lake, ["activity_metrics"])
+    assert rows_of(lake.typed("activity_metrics").read(), "heart_rate") == [(100,)]
+    assert rows_of(lake.quarantined("unknown_metric_keys"), "metric_key") == [("directMood",)]
+    (events,) = (path.read_text().splitlines() for path in log.glob("[!.]*"))
+    assert sum("SQLExecutionStart" in e and "metricDescriptors" in e for e in events) == 1
+
+
 def assert_spread(spark, tmp_path, pairs, count):
     """All pairs are there, and no task made more than a third of them."""
     written = Observation()
