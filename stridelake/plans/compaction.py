@@ -46,17 +46,19 @@ class RawLayer:
     has the size, time and digest that each file had when it was copied. A copy is valid while its
     file is unchanged, and for good once an ingest has claimed it. A file with a new time and the
     old size, as after a move to another store, is compared by digest. The tree is listed once.
+
+    A caller that will read all pending files, as a rebuild or a compaction does, sets ``whole``.
     """
 
-    def __init__(self, lake: Lake, category: str, scratch: Scratch):
+    def __init__(self, lake: Lake, category: str, scratch: Scratch, whole: bool = False):
         self._category, self._scratch = category, scratch
         self._manifest = _manifest(lake, category)
         self._compactions = self._manifest.note().get("compactions", 0)
-        self._tree = FileTree(lake.file_root, scratch, single_pass=True)
-        self._files = self._tree.category(category)
-        self.table, self.listing = lake.raw(category), self._files.listing
-        self.has_files = has_tree(lake.spark, lake.file_root)
+        self.table, self.has_files = lake.raw(category), has_tree(lake.spark, lake.file_root)
         self._has_copies = bool(self._compactions or self._unsettled_landings())
+        self._tree = FileTree(lake.file_root, scratch, single_pass=True)
+        self._files = self._tree.category(category, whole and not self._has_copies)
+        self.listing = self._files.listing
         # The files that the manifest is wrong about, and whether their content ``is_changed``.
         self._touched = self._compare() if self.has_files or self._has_copies else None
 
@@ -218,7 +220,7 @@ def compact(lake: Lake, categories: Sequence[str] = CATEGORIES) -> dict[str, int
     counts = {}
     for category in categories:
         with lake.scratch("compact") as scratch:
-            counts[category] = RawLayer(lake, category, scratch).compact()
+            counts[category] = RawLayer(lake, category, scratch, whole=True).compact()
         logger.info("%s: %d records copied from files", category, counts[category])
     return counts
 

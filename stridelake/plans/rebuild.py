@@ -20,6 +20,7 @@ from stridelake.operators.membership import KeySet
 from stridelake.operators.shape import empty_frame, report_frame, union_relaxed
 from stridelake.plans import transforms
 from stridelake.plans.building import TableBuilder, Traced, parsed_files
+from stridelake.plans.compaction import RawLayer
 from stridelake.plans.lineage import as_entries, of_kind
 from stridelake.schemas import INT, LONG, RECORDINGS, SOURCES, SUMMARIES, TEXT, struct_of
 from stridelake.scratch import Scratch
@@ -48,7 +49,8 @@ def rebuild(lake: Lake, tables: Sequence[str] = tuple(SOURCES)) -> dict[str, int
     counts = {}
     for name in tables:
         with lake.scratch(name) as scratch:
-            counts[name] = replace_table(TableBuilder(lake, name, scratch), "rebuild")
+            layer = RawLayer(lake, SOURCES[name], scratch, whole=True)
+            counts[name] = replace_table(TableBuilder(lake, name, scratch, layer), "rebuild")
         logger.info("%s: %d rows written", name, counts[name])
     return counts
 

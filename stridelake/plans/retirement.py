@@ -32,7 +32,7 @@ def plan_retirement(
     """
     is_owned, plans = F.col("is_owned"), []
     for category in categories:
-        layer = RawLayer(lake, category, scratch)
+        layer = RawLayer(lake, category, scratch, whole=True)
         layer.compact()
         copies = layer.table.holdings().where("from_tree").groupBy("path")
         counts = copies.agg(

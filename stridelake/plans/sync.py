@@ -99,7 +99,7 @@ def sync(lake: Lake, logs: ServiceLogs) -> SyncReport:
     seen = RunLog(spark, f"{folder}/seen", _SEEN, merge_masks, _SEEN.names[:2])
     label = f"sync_{finished + 1}"
     with lake.scratch("sync") as scratch, session_defaults(spark, _SCAN_SETTINGS):
-        layers = {category: RawLayer(lake, category, scratch) for category in CATEGORIES}
+        layers = {kind: RawLayer(lake, kind, scratch, whole=True) for kind in CATEGORIES}
         for layer in layers.values():
             layer.compact()
         unseen = scratch.materialize(subtract_masks(_visible_rows(logs), seen.read(finished)))

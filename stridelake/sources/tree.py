@@ -79,8 +79,12 @@ class FileTree:
         mount = mounted_path(self._spark, root)
         self._mounted = MountedFolder(mount, scratch) if mount else None
 
-    def category(self, category: str) -> Files:
-        """Each file with a category's ending, at any depth below that folder of any account."""
+    def category(self, category: str, whole: bool = False) -> Files:
+        """Each file with a category's ending, at any depth below that folder of any account.
+
+        For a caller that will read the ``whole`` category, each batch is read while it is listed.
+        Opening its files by name later would bring every one of them to the driver twice more.
+        """
 
         def folders(accounts: Iterable[str]) -> Iterator[str]:
             owners = chain([""], (f"accounts/{name}/" for name in accounts))
@@ -89,7 +93,8 @@ class FileTree:
         ending = ENDINGS[category]
         if walked := self._walked(lambda root: folders(names_in(f"{root}/accounts")), ending):
             return walked
-        return self._in_batches(folders(children(self._spark, self._address("accounts"))), ending)
+        accounts = children(self._spark, self._address("accounts"))
+        return self._in_batches(folders(accounts), ending, whole)
 
     def find(self, folders: Iterable[str] = ("",), ending: str = "") -> Files:
         """Each file with an ending at any depth below some folders, which need not exist."""
@@ -125,13 +130,15 @@ class FileTree:
 
         return Files(listing, contents)
 
-    def _in_batches(self, folders: Iterable[str], ending: str) -> Files:
+    def _in_batches(self, folders: Iterable[str], ending: str, whole: bool = False) -> Files:
         batches = self._found(folders, ending)
         first, second = next(batches, None), next(batches, None)
         if not second:
             return first or self._no_files()
-        listing = self._gathered(chain([first, second], batches), with_contents=False).listing
-        return Files(listing, lambda: self.open(paths_in(listing)).contents())
+        files = self._gathered(chain([first, second], batches), with_contents=whole)
+        if whole:
+            return files
+        return Files(files.listing, lambda: self.open(paths_in(files.listing)).contents())
 
     def _address(self, path: str) -> str:
         return f"{self._root}/{path}"

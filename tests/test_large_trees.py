@@ -3,11 +3,13 @@
 import json
 import os
 import random
+from functools import partial
 
 import pytest
 
 from stridelake.filesystem import mounted_path
 from stridelake.lake import Lake
+from stridelake.plans import compaction
 from stridelake.plans.compaction import compact
 from stridelake.plans.ingest import ingest
 from stridelake.plans.lineage import Lineage
@@ -41,6 +43,22 @@ def crowded(spark, tmp_path, mounted, monkeypatch):
     return Lake(spark, mounted)
 
 
+@pytest.fixture
+def listed(monkeypatch):
+    """The files that Spark lists, on a store that counts as not mounted and is read in batches."""
+    load, names = trees._binary_files, []
+
+    def noting(*arguments):
+        files = load(*arguments)
+        names.extend(files.inputFiles())
+        return files
+
+    monkeypatch.setattr(trees, "_binary_files", noting)
+    monkeypatch.setattr(trees, "mounted_path", lambda *_: None)
+    monkeypatch.setattr(compaction, "FileTree", partial(FileTree, batch_files=2))
+    return names
+
+
 def keep_names_from_driver(monkeypatch):
     for name in ("_binary_files", "children", "count_files", "paths_in"):
         monkeypatch.setattr(trees, name, lambda *_: pytest.fail("file names reach the driver"))
@@ -111,6 +129,21 @@ def test_a_root_that_spans_several_stores_is_not_taken_for_one_mount(spark, tmp_
         assert mounted_path(spark, "viewfs://nested/data/lake") is None
 
 
+def test_a_rebuild_in_batches_lists_each_file_once(lake, tmp_path, listed):
+    recordings = {"1.zip": recording(90), "2.zip": b"", "_old/3.zip": recording(91)}
+    files = {f"accounts/1/bronze/fit/{name}": content for name, content in recordings.items()}
+    lay_out(tmp_path / "lake", files | summaries(IDS[:3]))
+    assert rebuild(lake) == {"activities": 3, "fit_records": 2, "activity_metrics": 0}
+    assert_rows(lake.quarantined("recordings").select("path"), [("accounts/1/bronze/fit/2.zip",)])
+    assert len(listed) == len(set(listed)) == 6
+
+
+def test_a_first_compaction_in_batches_lists_each_file_once(lake, tmp_path, listed):
+    lay_out(tmp_path / "lake", summaries(IDS[:3]))
+    assert compact(lake, [SUMMARIES]) == {SUMMARIES: 3}
+    assert len(listed) == len(set(listed)) == 3
+
+
 def test_a_long_list_of_files_is_opened_by_tasks(spark, crowded):
     paths = [path_of(n) for n in [*IDS[1:], 2]]
     built = build_from_files(crowded, "activities", frame(spark, "path string", zip(paths)))
