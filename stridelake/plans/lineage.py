@@ -97,7 +97,8 @@ class Lineage:
         records = of_kind(entries, "record").dropna(subset="path").distinct()
         months = of_kind(entries, "month").withColumnRenamed("activity_id", "owner")
         is_own = F.col("activity_id").eqNullSafe(F.col("owner"))
-        return records.join(months, is_own).select("path", "activity_id", "year", "month")
+        traced = records.join(months.hint("merge"), is_own)
+        return traced.select("path", "activity_id", "year", "month")
 
     def extend(self, entries: Iterable[DataFrame], inputs: Inputs, anew: bool) -> dict:
         """Write a further run, or start ``anew``, and return the note that makes it count."""
@@ -128,4 +129,5 @@ def _current_activities(entries: DataFrame) -> DataFrame:
     entries = entries.where(F.col("kind") != "file")
     last = entries.groupBy(F.col("activity_id").alias("owner")).agg(F.max("run").alias("last_run"))
     is_last = [F.col("activity_id").eqNullSafe(F.col("owner")), F.col("run") == F.col("last_run")]
-    return entries.join(last, is_last, "left_semi")
+    # Sorted ids compress so well that those of a million activities would still be broadcast.
+    return entries.join(last.hint("merge"), is_last, "left_semi")

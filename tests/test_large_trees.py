@@ -224,6 +224,15 @@ def test_a_rebuild_traces_every_file(crowded):
     assert_rows(Lineage(crowded, "activities").trace(), [(path_of(n), n, 2025, 1) for n in IDS])
 
 
+def test_tracing_files_broadcasts_no_activities(spark, tmp_path, crowded):
+    rebuild(crowded, ["activities"])
+    (log := tmp_path / "log").mkdir()
+    with logged_tasks(spark, log):
+        traced = Lineage(crowded, "activities").trace()
+        assert_rows(traced, [(path_of(n), n, 2025, 1) for n in IDS])
+    assert not broadcast_columns(log)
+
+
 def test_many_empty_recordings_are_all_quarantined(tmp_path, crowded):
     paths = [f"accounts/{n}/bronze/fit/imported/{n}.zip" for n in IDS]
     lay_out(tmp_path, dict.fromkeys(paths, b""))
