Match listings to details with less work per batch

Symptom: stream_match_details spent most of its CPU on validating the feed and on the join's state, and reserved 0.3 GB of disk even for a tiny input.
Evidence: Each batch parsed the feed once for the join and again for the waiting entries, every validity check unpacked the record anew, and the join kept four RocksDB stores per partition.
Fix: Validate the feed once and share the deduplication's shuffle; keep the join in one store, without preallocated files or a count of state rows in the progress report. Existing checkpoints keep their format.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1018 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.93 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2239 -> 1439 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.45 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 88 -> 88 MB; with hot keys, at 1 GB of input CPU 1219 -> 1059 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.93 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,17 +1,30 @@
 """Live views of the activity feed: daily totals, sync sessions and the wait for details."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stridelake.functions.json_values import as_number, member
 from stridelake.functions.numbers import divide_whole, total
 from stridelake.functions.times import MICROS_PER_SECOND, epoch_micros, year_month
 from stridelake.lake import Lake
+from stridelake.operators.shape import evaluate_once
 from stridelake.plans.validation import accepted, check_feed, check_responses
 from stridelake.schemas import ACCOUNT_DAY, DATE, DOUBLE, FLAG, INT, LONG, TIME
+from stridelake.session import session_defaults
 from stridelake.streaming.job import StreamJob
 
 _SUMMED = ("distance_m", "duration_sec")
+_ROCKSDB_JOIN_SETTINGS = {
+    # One store per partition instead of four. A checkpoint keeps the format that it began with.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Counting the state's rows for the progress report takes a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would reserve megabytes of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 class DailyTotals(StreamJob):
@@ -154,21 +167,27 @@ class DetailMatches(StreamJob):
         fetched = epoch_micros(F.col("fetched_at"))
         # With a slot of time in the join key, a much-listed activity meets only nearby responses.
         slot = F.floor(fetched / self.max_wait)
-        listings = accepted(check_feed(feed)).select(
+        # Copied into the filter, each check would unpack the record again.
+        checked = evaluate_once(check_feed(feed), "reject_reason", F.col("reject_reason"))
+        listings = accepted(checked).select(
             "seq", "activity_id", fetched.alias("listed"), slot.alias("slot")
         )
+        # Deduplication needs this shuffle anyway. Both uses read it, so the feed is parsed once.
+        # Spark would plan the two differently if a source column reached the union unrenamed.
+        listings = listings.withColumnRenamed("seq", "listing").repartition("listing")
         answers = accepted(check_responses(responses)).select(
             "response_id", "activity_id", fetched.alias("answered"), slot.alias("slot")
         )
         wait = F.col("answered") - F.col("listed")
         matches = (
-            listings.dropDuplicates(["seq"])
+            listings.dropDuplicates(["listing"])
             .withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
             .join(answers.dropDuplicates(["response_id"]), ["activity_id", "slot"])
             .where(wait.between(0, self.max_wait))
             .withColumn("wait_sec", divide_whole(wait, MICROS_PER_SECOND))
         )
-        return matches.unionByName(listings, allowMissingColumns=True)
+        entries = matches.unionByName(listings, allowMissingColumns=True)
+        return entries.withColumnRenamed("listing", "seq")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.append(self.log, batch, batch_id)
@@ -178,3 +197,10 @@ class DetailMatches(StreamJob):
         matches = entries.where(F.col("response_id").isNotNull())
         waiting = entries.where(F.col("response_id").isNull())
         return matches.unionByName(waiting.join(matches, "seq", "left_anti"))
+
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        spark = self.lake.spark
+        provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+        is_rocksdb = provider is None or provider.endswith(".RocksDBStateStoreProvider")
+        with session_defaults(spark, _ROCKSDB_JOIN_SETTINGS if is_rocksdb else {}):
+            return super().start(*streams, **trigger)

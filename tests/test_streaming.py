@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake import schemas
 from stridelake.plans.sql import run_sql
 from stridelake.queries import expected_sql
+from stridelake.session import session_defaults
 from stridelake.sources.datasets import load
 from stridelake.streaming.feed import DailyTotals, DetailMatches, SyncSessions
 from stridelake.streaming.samples import HeartRateEpisodes, SampleWindows
@@ -27,6 +28,7 @@ from tests.builders import (
     summary,
 )
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.event_log import logged_tasks
 from tests.odd_dataset import TIME_AND_RATE
 
 
@@ -75,6 +77,44 @@ def test_arrival_order_and_restarts_do_not_matter(spark, lake, odd_folder, name,
     assert_matches_sql(job.result(), expected_sql()[name], odd_folder)
 
 
+def deliver_logs(job, listings, responses):
+    spark = job.lake.spark
+    deliver(job, frame(spark, schemas.FEED, listings), frame(spark, schemas.RESPONSES, responses))
+
+
+def test_matching_reads_the_feed_once_and_joins_in_one_store(spark, lake, tmp_path):
+    job, unusable = DetailMatches(lake), [listing(seq, "[]") for seq in range(10, 1010)]
+    untimed = {**listing(2, summary(1)), "fetched_at": None}
+    feed = [*[listing(1, summary(1))] * 2, untimed, listing(3, None), listing(4, summary(2))]
+    answers = [*[response(7, 1, summary(1), after_sec=3600)] * 2, response(8, None, summary(2))]
+    with logged_tasks(spark, tmp_path) as tasks:
+        deliver_logs(job, [*feed, listing(None, summary(3)), *unusable], answers)
+    waiting = [(2, None, 1, None), (4, None, 2, None), (None, None, 3, None)]
+    assert_rows(job.result(), [(1, 7, 1, 3600), *waiting])
+    assert sum(task.read_rows for task in tasks) < 1.5 * len(unusable)
+    stores = local_path(f"{job.folder}/checkpoint/state").glob("*/0/**/1.changelog")
+    # One partition has a store for the deduplication of each log, and one for the join.
+    assert len(list(stores)) == 3
+
+
+@pytest.mark.parametrize(
+    ("setting", "value"),
+    [
+        ("join.stateFormatVersion", "2"),
+        (
+            "stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        ),
+    ],
+)
+def test_matching_resumes_from_state_in_another_format(spark, lake, setting, value):
+    job = DetailMatches(lake)
+    with session_defaults(spark, {f"spark.sql.streaming.{setting}": value}):
+        deliver_logs(job, [listing(1, summary(1))], [])
+    deliver_logs(job, [], [response(7, 1, summary(1), after_sec=5)])
+    assert_rows(job.result(), [(1, 7, 1, 5)])
+
+
 def test_a_late_listing_with_a_lower_seq_does_not_win(spark, lake):
     job = SummaryLanding(lake)
     deliver(job, frame(spark, schemas.FEED, [listing(5, summary(1)), listing(6, summary(2))]))
