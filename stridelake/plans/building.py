@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake import schemas
+from stridelake.functions.times import year_month
 from stridelake.lake import Lake
 from stridelake.operators.membership import KeySet
 from stridelake.plans import transforms
@@ -14,16 +15,20 @@ from stridelake.plans.handover import Filter, StreamedSamples, all_rows
 from stridelake.plans.lineage import Inputs, Lineage, as_entries
 from stridelake.schemas import DETAILS, RECORDINGS, SOURCES, SUMMARIES
 from stridelake.scratch import Scratch
-from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples
+from stridelake.sources.recordings import bad_files, decode_recordings, decoded_samples, sample_days
 
 _JSON_SCHEMAS = {SUMMARIES: schemas.SUMMARY_JSON, DETAILS: schemas.DETAIL_JSON}
 
 
 class Traced(NamedTuple):
-    """Typed rows, and the lineage entries that say where they come from."""
+    """Typed rows, and the lineage entries that say where they come from.
+
+    Samples also come with the ``months`` that each activity fills, which spares a pass over them.
+    """
 
     rows: DataFrame
     entries: list[DataFrame]
+    months: DataFrame | None = None
 
 
 class TableBuilder:
@@ -60,29 +65,33 @@ class TableBuilder:
         return self._chart_samples(records, versions, only, run)
 
     def _device_samples(self, recordings: DataFrame, only: Filter, run: str) -> Traced:
-        decoded = self.scratch.materialize(decode_recordings(recordings))
+        decoded = decode_recordings(recordings).withColumn("days", sample_days())
+        decoded = self.scratch.materialize(decoded)
         self._lake.quarantine("recordings", bad_files(decoded), run)
         samples, files = decoded_samples(decoded), decoded.select("activity_id", "path")
         sources = decoded.where(F.col("reason").isNull()).select(files.columns)
-        ties = []
+        months, ties = _months(decoded), []
         if self.stream.arrivals:
             # Where the raw layer has the same path, that file stands for it as it is now.
             held = KeySet(files.select("path"))
             streamed = self.stream.candidates(only=lambda rows: held.reject(only(rows)))
             samples, ties = samples.unionByName(streamed, allowMissingColumns=True), ["arrival"]
             sources = sources.union(streamed.select(files.columns))
+            months = months.union(streamed.select(months.columns))
         origins = sources.groupBy("activity_id").agg(
             F.max("path").alias("path"), F.min("path").alias("first_path")
         )
         mixed = KeySet(origins.where(F.col("path") != F.col("first_path")).select("activity_id"))
         entries = {"record": files, "origin": origins, "sample": mixed.select(samples)}
         traced = [as_entries(kind, rows) for kind, rows in entries.items()]
-        return Traced(transforms.last_fit_records(samples, ties=ties), traced)
+        return Traced(transforms.last_fit_records(samples, ties=ties), traced, months)
 
     def _chart_samples(
         self, records: DataFrame, versions: DataFrame, only: Filter, run: str
     ) -> Traced:
-        documents = current = self.scratch.materialize(transforms.resolved_documents(records))
+        resolved = transforms.resolved_documents(records)
+        dated = resolved.withColumn("days", transforms.resolved_days())
+        documents = current = self.scratch.materialize(dated)
         without_id = documents.where(F.col("activity_id").isNull()).select(*transforms.STORED_ORDER)
         self._lake.quarantine("documents_without_id", without_id, run)
         self._lake.quarantine("unknown_metric_keys", transforms.count_unknown_keys(documents), run)
@@ -92,11 +101,12 @@ class TableBuilder:
             replaced = KeySet(newer.select("activity_id"))
             current, versions = replaced.reject(documents), versions.union(newer)
             streamed = self.stream.candidates(only=replaced.select).drop("response_id", "arrival")
-        samples = transforms.resolved_samples(current)
+        samples, months = transforms.resolved_samples(current.drop("days")), _months(current)
         if streamed is not None:
             samples = samples.unionByName(streamed, allowMissingColumns=True)
+            months = months.union(streamed.select(months.columns))
         entries = [as_entries("record", documents), as_entries("origin", versions)]
-        return Traced(transforms.last_metrics(samples), entries)
+        return Traced(transforms.last_metrics(samples), entries, months)
 
 
 def parsed_files(files: DataFrame, category: str) -> DataFrame:
@@ -106,6 +116,16 @@ def parsed_files(files: DataFrame, category: str) -> DataFrame:
     return transforms.parse_files(files, _JSON_SCHEMAS[category])
 
 
+def _months(records: DataFrame) -> DataFrame:
+    """Each ``activity_id`` with the month of each of the ``days`` on which a record has samples.
+
+    A sample loses only to one of the same activity and time, so its month is filled either way.
+    """
+    identified = records.dropna(subset="activity_id")
+    days = identified.select("activity_id", F.explode("days").alias("day"))
+    return days.withColumns(year_month(F.date_from_unix_date("day"))).drop("day")
+
+
 def _parsed_payloads(stored: DataFrame, category: str) -> DataFrame:
     if category == RECORDINGS:
         return stored

@@ -57,10 +57,11 @@ def rebuild(lake: Lake, tables: Sequence[str] = tuple(SOURCES)) -> dict[str, int
 
 def replace_table(builder: TableBuilder, run: str) -> int:
     """Swap in a whole new table together with its lineage, and return its number of rows."""
-    table, (rows, entries) = builder.table, builder.build(run)
+    table, (rows, entries, months) = builder.table, builder.build(run)
     with table.swap(table.partitions()) as staging:
         count = staging.table.append(rows)
-        entries += [_month_entries(staging.table.read()), as_entries("file", builder.layer.listing)]
+        months = staging.table.read() if months is None else months
+        entries += [_month_entries(months), as_entries("file", builder.layer.listing)]
         staging.note.update(builder.lineage.extend(entries, builder.inputs, anew=True))
     return count
 
@@ -91,9 +92,10 @@ def update_table(builder: TableBuilder, run: str) -> DataFrame:
     """
     scratch, lineage, table = builder.scratch, builder.lineage, builder.table
     if not lineage.runs:
-        rows, entries = builder.build(run)
+        rows, entries, months = builder.build(run)
         entries.append(as_entries("file", builder.layer.listing))
-        return _swap_months(builder, Traced(scratch.materialize(rows), entries), table.read(), None)
+        new = Traced(scratch.materialize(rows), entries, months)
+        return _swap_months(builder, new, table.read(), None)
 
     touched = _touched_files(builder)
     if touched is None and builder.inputs == lineage.inputs:
@@ -103,12 +105,13 @@ def update_table(builder: TableBuilder, run: str) -> DataFrame:
     activities = KeySet(ids)
     known = scratch.materialize(lineage.of(activities).where(F.col("kind").isin("record", "month")))
     paths = news.select("path").union(of_kind(known, "record").select("path")).dropna()
-    rows, entries = builder.build(run, activities.select, paths)
+    rows, entries, months = builder.build(run, activities.select, paths)
     # An activity that is gone needs an entry too, to replace its earlier ones.
     entries.append(as_entries("record", ids))
     entries += [] if touched is None else [as_entries("file", touched)]
     old = activities.select(table.read(table.partitions_of(of_kind(known, "month"))))
-    return _swap_months(builder, Traced(scratch.materialize(rows), entries), old, activities)
+    new = Traced(scratch.materialize(rows), entries, months)
+    return _swap_months(builder, new, old, activities)
 
 
 def build_from_files(
@@ -201,7 +204,7 @@ def _swap_months(
             staging.table.append(reduce(DataFrame.unionByName, parts))
         if replaced and activities:
             staging.table.carry_over(activities.reject(table.read(replaced)))
-        entries = [*new.entries, _month_entries(new.rows)]
+        entries = [*new.entries, _month_entries(new.rows if new.months is None else new.months)]
         staging.note.update(builder.lineage.extend(entries, builder.inputs, anew=not activities))
     logger.info("%s: %d months replaced, %d extended", table.path, len(replaced), len(extended))
     return report_frame(table.spark, (row[1:] for row in figures), _MONTH_CHANGES)

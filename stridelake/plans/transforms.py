@@ -21,6 +21,8 @@ from stridelake.sources.recordings import decoded_samples
 
 STORED_ORDER = ("path", "position")
 
+_MILLIS_PER_DAY = 86_400_000
+
 
 def parse_files(files: DataFrame, schema: StructType) -> DataFrame:
     """The elements of JSON day files, each as a ``record`` of ``schema`` with its id."""
@@ -100,6 +102,19 @@ def resolved_samples(resolved: DataFrame) -> DataFrame:
     return _timed(spread_samples(identified, schemas.DESCRIPTOR_COLUMNS.values()))
 
 
+def resolved_days() -> Column:
+    """The distinct UTC days of a resolved document's samples, from 1970; null for one without time.
+
+    No time is an error here, since the document may never reach the table.
+    """
+
+    def day(values: Column) -> Column:
+        millis = F.get(values, F.col("timestamp")).try_cast("long")
+        return F.floor(millis / _MILLIS_PER_DAY)
+
+    return F.array_distinct(F.transform("samples", day))
+
+
 def _shaped_documents(documents: DataFrame, order: Sequence[str]) -> DataFrame:
     descriptors = F.transform(
         "record.metricDescriptors",

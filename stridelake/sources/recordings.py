@@ -30,6 +30,7 @@ from stridelake.sources.fit_format import (
 # The FIT clock starts at 1989-12-31 00:00:00 UTC.
 FIT_EPOCH_SECONDS = 631_065_600
 
+_SECONDS_PER_DAY = 86_400
 _SAMPLES_PER_SLICE = 4096
 _SAMPLES_PER_BATCH = 200_000
 
@@ -137,6 +138,16 @@ def decoded_samples(decoded: DataFrame, origin: str = "path") -> DataFrame:
     ).withColumns(year_month(F.col("timestamp")))
 
 
+def sample_days() -> Column:
+    """The distinct UTC days of a decoded slice's samples, from 1970; null for one without time."""
+
+    def day(time: Column) -> Column:
+        seconds = F.when(time != MISSING["timestamp"], time + FIT_EPOCH_SECONDS)
+        return F.floor(seconds / _SECONDS_PER_DAY)
+
+    return F.array_distinct(F.transform("samples.timestamp", day))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string(), pa.string(), pa.int64(), pa.string()]
     for batch in batches:
