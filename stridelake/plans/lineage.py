@@ -13,7 +13,7 @@ of five kinds:
 A run that builds an activity anew writes all of its entries, which replace those of earlier runs.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -83,9 +83,13 @@ class Lineage:
         """The listing of the tree that the table reflects."""
         return of_kind(_current_files(self._entries()), "file")
 
-    def of(self, activities: KeySet) -> DataFrame:
-        """The entries of some activities."""
-        return _current_activities(activities.select(self._entries()))
+    def of(self, activities: KeySet, without: Sequence[str] = ()) -> DataFrame:
+        """The entries of some activities, ``without`` some kinds, which the scans then skip.
+
+        ``record`` cannot be left out, since it alone tells of the run in which an activity went.
+        """
+        entries = self._entries().where(F.col("kind").isin(sorted(_COLUMNS.keys() - without)))
+        return _current_activities(activities.select(entries))
 
     def activities_in(self, files: KeySet) -> DataFrame:
         """Each ``activity_id`` that one of some paths has ever had a record of."""

@@ -8,7 +8,6 @@ faster. Raw data is never changed, and a table stays as it was if its job fails.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,18 +99,25 @@ def update_table(builder: TableBuilder, run: str) -> DataFrame:
     touched = _touched_files(builder)
     if touched is None and builder.inputs == lineage.inputs:
         return empty_frame(scratch.spark, _MONTH_CHANGES)
-    news = scratch.materialize(_news(builder, touched).distinct())
-    ids = news.where("is_record").select("activity_id").distinct()
+    news = _news(builder, touched)
+    if touched is not None:
+        # A change feed is cheap to read again, but files would be parsed again.
+        news = scratch.materialize(news.distinct())
+    ids = scratch.materialize(news.where("is_record").select("activity_id").distinct())
     activities = KeySet(ids)
-    known = scratch.materialize(lineage.of(activities).where(F.col("kind").isin("record", "month")))
+    folder = F.when(F.col("kind") == "month", F.concat_ws("/", *table.folder_names()))
+    known, folders = scratch.measure(
+        lineage.of(activities, without=["origin", "sample"]), F.collect_set(folder)
+    )
     paths = news.select("path").union(of_kind(known, "record").select("path")).dropna()
     rows, entries, months = builder.build(run, activities.select, paths)
     # An activity that is gone needs an entry too, to replace its earlier ones.
     entries.append(as_entries("record", ids))
     entries += [] if touched is None else [as_entries("file", touched)]
-    old = activities.select(table.read(table.partitions_of(of_kind(known, "month"))))
     new = Traced(scratch.materialize(rows), entries, months)
-    return _swap_months(builder, new, old, activities)
+    old = activities.select(table.read({tuple(name.split("/")) for name in folders}))
+    # The old rows are needed twice, and finding them takes a scan of whole months.
+    return _swap_months(builder, new, scratch.materialize(old) if folders else old, activities)
 
 
 def build_from_files(
@@ -195,13 +201,13 @@ def _swap_months(
     replaced = {tuple(row.folder) for row in figures if row.rows_removed or row.rows_changed}
     extended = {tuple(row.folder) for row in figures if row.rows_added} - replaced
 
-    parts = [new.rows.where(table.belongs_in(replaced))] if replaced else []
+    rows = new.rows.where(table.belongs_in(replaced | extended))
     if extended:
-        held, is_held = old.select(place.alias("held")), place == F.col("held")
-        parts.append(new.rows.where(table.belongs_in(extended)).join(held, is_held, "left_anti"))
+        held = old.where(table.belongs_in(extended)).select(place.alias("held"))
+        rows = rows.join(held, place == F.col("held"), "left_anti")
     with table.swap(replaced) as staging:
-        if parts:
-            staging.table.append(reduce(DataFrame.unionByName, parts))
+        if replaced or extended:
+            staging.table.append(rows)
         if replaced and activities:
             staging.table.carry_over(activities.reject(table.read(replaced)))
         entries = [*new.entries, _month_entries(new.rows if new.months is None else new.months)]

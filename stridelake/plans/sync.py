@@ -23,6 +23,7 @@ from stridelake.operators.membership import KeySet
 from stridelake.operators.shape import union_relaxed
 from stridelake.plans.building import TableBuilder
 from stridelake.plans.compaction import RawLayer, raw_inventory
+from stridelake.plans.handover import all_rows
 from stridelake.plans.ingest import land_details, land_recordings, land_summaries
 from stridelake.plans.rebuild import replace_table, update_table
 from stridelake.plans.validation import accepted, check_feed, rejected
@@ -143,12 +144,17 @@ def _take_news(lake: Lake, new: ServiceLogs, scratch: Scratch, label: str) -> _N
     checked, n_rows = scratch.measure(check_feed(feed).drop("record"), F.count("*"))
     n_rejects, listings = lake.quarantine("listings", rejected(checked), label), accepted(checked)
     listed = lake.versioned(f"{lake.root}/sync/listed", _LISTED, RAW_KEY[::-1], order=["seq"])
+    has_history = bool(listed.stored.partitions())
     if n_rows > n_rejects:
         listed.write(listings)
 
-    sources = listings, new.responses, new.downloads
-    news = KeySet(scratch.materialize(union_relaxed(s.select("activity_id") for s in sources)))
-    asking, n_asking = scratch.measure(listed.read(among=news.select), F.count("*"))
+    # In a backfill every listed key is new, so there is nothing to filter.
+    among = all_rows
+    if has_history:
+        sources = listings, new.responses, new.downloads
+        ids = scratch.materialize(union_relaxed(s.select("activity_id") for s in sources))
+        among = KeySet(ids).select
+    asking, n_asking = scratch.measure(listed.read(among=among), F.count("*"))
     return _News(listings, asking, n_rows, n_rejects, n_asking)
 
 

@@ -9,9 +9,10 @@ from threading import Barrier
 import pytest
 
 from stridelake.plans import ingest
+from stridelake.plans.building import TableBuilder
 from stridelake.plans.compaction import compact
 from stridelake.plans.lineage import Lineage
-from stridelake.plans.rebuild import rebuild, refresh
+from stridelake.plans.rebuild import rebuild, refresh, update_table
 from stridelake.plans.sync import SyncReport, sync
 from stridelake.schemas import FEED, SOURCES, SUMMARIES
 from tests.builders import (
@@ -114,6 +115,36 @@ def test_a_refresh_does_not_shuffle_the_rows_that_a_month_keeps(spark, lake, tmp
     assert sum(task.shuffled_rows for task in tasks) < 100
 
 
+def test_a_refresh_reads_a_month_that_it_extends_once(spark, lake, tmp_path):
+    def files(day, content, *activities):
+        return [raw_file("fit", day, content, f"/{activity}.zip") for activity in activities]
+
+    put(lake, *files("2025-01-05", recording(10), 1, 3))
+    put(lake, *files("2025-01-05", recording(*[100] * 5000), 2))
+    rebuild(lake, ["fit_records"])
+    put(lake, *files("2025-01-06", recording(10, 11), 1, 3))
+    with logged_tasks(spark, tmp_path) as tasks, lake.scratch("update") as scratch:
+        changes = update_table(TableBuilder(lake, "fit_records", scratch), "update")
+    assert_rows(changes, [(2025, 1, 2, 0, 0)])
+    assert lake.typed("fit_records").read().count() == 5004
+    assert sum(task.read_rows for task in tasks) < 6000
+
+
+def test_refreshes_follow_summaries_without_id_or_time_and_repeated_ones(lake):
+    odd = [summary(None), summary(1, None), *[summary(2)] * 2]
+    put(lake, raw_file(SUMMARIES, "2025-01-05", odd))
+    rebuild(lake, ["activities"])
+    put(lake, raw_file(SUMMARIES, "2025-01-05", [*odd, summary(3), summary(4, None)]))
+    extended = [(2025, 1, 1, 0, 0, 3, True), (None, None, 1, 0, 0, 2, True)]
+    assert_rows(refresh(lake, "activities"), extended)
+    put(lake, raw_file(SUMMARIES, "2025-01-05", [summary(3)]))
+    emptied = [(2025, 1, 0, 2, 0, 1, True), (None, None, 0, 2, 0, 0, True)]
+    assert_rows(refresh(lake, "activities"), emptied)
+    assert rows_of(Lineage(lake, "activities").trace(), "activity_id", "month") == [(3, 1)]
+    put(lake, raw_file(SUMMARIES, "2025-01-06", []))
+    assert_rows(refresh(lake, "activities"), [(2025, 1, 0, 0, 0, 1, False)])
+
+
 def test_a_sync_with_one_new_row_reads_no_untouched_day(spark, lake, tmp_path):
     history = range(1, 5001)
     feed = [listing(at, summary(at, f"2024-0{1 + at % 6}-05 08:00:00")) for at in history]
